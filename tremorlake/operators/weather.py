@@ -1,0 +1,176 @@
+"""Work on the hourly readings themselves, and weather for events that have no record."""
+
+from datetime import timedelta
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from tremorlake.functions.events import event_time, has_position, on_the_map
+from tremorlake.functions.geo import on_globe
+from tremorlake.functions.hourly import reading_times, series_length, zip_hourly
+from tremorlake.functions.times import HOUR, parse_reading_time, parse_record_time, time_bucket, utc_date
+from tremorlake.operators.enrich import ARCHIVE, FORECAST, filter_enrichable, has_all_measures, skip_enriched
+from tremorlake.operators.keyed import greatest_per_key, least_per_key, union_all
+from tremorlake.operators.proximity import Reach, in_space_time, search_nearby
+from tremorlake.schemas import HOURLY, MEASURES
+from tremorlake.scratch import materialize
+
+POSITION = ("latitude", "longitude")
+
+LEAD_UP = timedelta(hours=6)
+FALLBACK_METRES = 50_000
+FALLBACK_WINDOW = timedelta(hours=3)
+_RECORDS_PER_BOX = 256
+
+
+def flatten_hourly_readings(responses: DataFrame) -> DataFrame:
+    """One row per array position of every successful response, and whether that reading is ``complete``."""
+    readings = responses.where(F.col("http_status") == 200).select(
+        "response_id", "source", *POSITION, F.posexplode(zip_hourly(F.col("hourly"))).alias("position", "reading")
+    )
+    time_text = F.col("reading.time")
+    return readings.select(
+        "response_id",
+        "position",
+        "source",
+        *POSITION,
+        time_text.alias("time_text"),
+        parse_reading_time(time_text).alias("reading_time"),
+        *[F.col("reading")[name].alias(name) for name in MEASURES],
+    ).withColumn("complete", F.col("reading_time").isNotNull() & has_all_measures())
+
+
+def _timed_readings(responses: DataFrame) -> DataFrame:
+    """Readings with a place and time. Of several for one place and time, the greatest ``precedence`` holds."""
+    readings = flatten_hourly_readings(responses.where(has_position())).where(F.col("reading_time").isNotNull())
+    return readings.withColumn("precedence", F.struct("response_id", (-F.col("position")).alias("earliness")))
+
+
+def response_health(responses: DataFrame) -> DataFrame:
+    """Responses and their readings per source, day and the first thing that is wrong with them."""
+    hourly, status, first_hours = F.col("hourly"), F.col("http_status"), F.col("first_hours")
+    lengths = [series_length(hourly, name) for name in HOURLY.names]
+    condition = (
+        F.when(status.isNull(), "timeout")
+        .when(status != 200, "http_error")
+        .when(lengths[0] == 0, "empty")
+        .when(F.least(*lengths) != F.greatest(*lengths), "ragged")
+        .when(F.exists(first_hours, F.isnull), "bad_times")
+        .when(F.array_min(first_hours) != F.array_max(first_hours), "irregular")
+        .when(reduce(or_, (F.exists(hourly[name], F.isnull) for name in MEASURES)), "null_values")
+        .otherwise("sound")
+    )
+    # In a regular series every reading implies the same first hour.
+    implied = F.transform(reading_times(hourly), lambda time, index: F.unix_seconds(time) - index * HOUR.seconds)
+    groups = responses.withColumn("first_hours", implied).groupBy(
+        "source", utc_date("fetched_at").alias("fetch_date"), condition.alias("condition")
+    )
+    return groups.agg(F.count("*").alias("responses"), F.sum(lengths[0]).alias("readings"))
+
+
+def forecast_archive_error(responses: DataFrame) -> DataFrame:
+    """Per measure and day, how far forecast readings lie from archive readings of the same place and time."""
+    source = F.col("source")
+    answered = responses.where((F.col("http_status") == 200) & source.isin(FORECAST, ARCHIVE))
+    # Few places were asked of both services; only their series are unpacked.
+    shared = answered.groupBy(*POSITION).agg(F.every(source == FORECAST).alias("only_forecast"), F.every(source == ARCHIVE).alias("only_archive"))
+    compared = answered.join(shared.where(~F.col("only_forecast") & ~F.col("only_archive")), list(POSITION), "left_semi")
+
+    def latest(name: str) -> Column:
+        return F.max_by(F.struct(*MEASURES), F.when(source == name, F.col("precedence"))).alias(name)
+
+    pairs = _timed_readings(compared).groupBy(*POSITION, "reading_time").agg(latest(FORECAST), latest(ARCHIVE))
+    differences = [(F.col(FORECAST)[name] - F.col(ARCHIVE)[name]).alias(name) for name in MEASURES]
+    errors = pairs.select(utc_date("reading_time").alias("reading_date"), *differences)
+    error = F.col("error")
+    return (
+        errors.unpivot("reading_date", list(MEASURES), "measure", "error")
+        .where(error.isNotNull())
+        .groupBy("measure", "reading_date")
+        .agg(
+            F.count("*").alias("pairs"),
+            F.avg(error).alias("mean_error"),
+            F.avg(F.abs(error)).alias("mean_abs_error"),
+            F.sqrt(F.avg(error * error)).alias("rmse"),
+        )
+    )
+
+
+def weather_before_quake(events: DataFrame, responses: DataFrame, lead_up: timedelta = LEAD_UP) -> DataFrame:
+    """Each delivery's readings at its exact position in the ``lead_up`` that ends with the event, summarised.
+
+    Time is cut into blocks of that length, so a delivery meets only the readings of its own block and the one before.
+    """
+    readings = _timed_readings(responses).select(*POSITION, "reading_time", "precedence", *MEASURES)
+    latest = greatest_per_key(readings, [*POSITION, "reading_time"], "precedence").drop("precedence")
+    end, start, time = event_time(), event_time() - lead_up, F.col("reading_time")
+    deliveries = events.select(
+        "delivery_id", *POSITION, "time_ms", F.explode(F.array(*[time_bucket(t, lead_up) for t in (start, end)])).alias("block")
+    )
+    pairs = deliveries.join(latest.withColumn("block", time_bucket(time, lead_up)), [*POSITION, "block"])
+    temperature = F.col("temperature_2m")
+    measured_at = F.when(temperature.isNotNull(), time)
+    return pairs.where((time > start) & (time <= end)).groupBy("delivery_id").agg(
+        F.count("*").alias("readings"),
+        F.avg(temperature).alias("avg_temperature"),
+        F.min_by(temperature, measured_at).alias("first_temperature"),
+        F.max_by(temperature, measured_at).alias("last_temperature"),
+        F.min("relative_humidity_2m").alias("min_humidity"),
+        F.max("wind_speed_10m").alias("max_wind"),
+    )
+
+
+def nearest_weather_fallback(
+    events: DataFrame,
+    records: DataFrame,
+    metres: int = FALLBACK_METRES,
+    window: timedelta = FALLBACK_WINDOW,
+    leaf_size: int = _RECORDS_PER_BOX,
+) -> DataFrame:
+    """For each delivery without a record of its own, the closest complete record within reach, else nulls.
+
+    The least distance in whole metres wins, then the least time difference, then the least key.
+    """
+    waiting = skip_enriched(filter_enrichable(events.where(on_the_map())), records)
+    probes = materialize(in_space_time(waiting.select("delivery_id", *POSITION, "time_ms"), event_time()).drop("time_ms"))
+    timed = records.select("enrichment_key", *POSITION, *MEASURES, parse_record_time(F.col("quake_time")).alias("time"))
+    usable = timed.where(on_globe() & has_all_measures() & F.col("time").isNotNull())
+    distinct = least_per_key(usable, [*POSITION, "time"], "enrichment_key")
+    points = materialize(in_space_time(distinct, F.col("time")).drop("time"))
+
+    reach = Reach(metres + 0.5, window, window)
+    pairs = search_nearby(probes, points, reach, lambda boxes: _drop_beaten_boxes(boxes, reach), leaf_size).pairs
+    candidates = pairs.select(
+        "probe.delivery_id",
+        "point.enrichment_key",
+        _whole_metres("metres").alias("distance_m"),
+        *[f"point.{name}" for name in MEASURES],
+        _time_gap("point").alias("gap"),
+    ).where(F.col("distance_m") <= metres)
+    no_candidate = probes.select("delivery_id")
+    order = F.struct(F.col("distance_m").isNull(), "distance_m", "gap", "enrichment_key")
+    return least_per_key(union_all([candidates, no_candidate]), ["delivery_id"], order).drop("gap")
+
+
+def _whole_metres(distance: str) -> Column:
+    return F.floor(F.col(distance) + 0.5)
+
+
+def _time_gap(other: str) -> Column:
+    return F.abs(F.col(f"{other}.t") - F.col("probe.t"))
+
+
+def _drop_beaten_boxes(boxes: DataFrame, reach: Reach) -> DataFrame:
+    """Keep the boxes whose best case is no worse than a record that another box is sure to hold."""
+    time = F.col("probe.t")
+    least_gap = F.greatest(F.col("low.t") - time, time - F.col("high.t"), F.lit(0))
+    best_case = F.struct(_whole_metres("near").alias("metres"), least_gap.alias("gap"))
+    # A box's first and last record are known to exist, somewhere within its far distance.
+    sure_gap = F.least(*[F.when(F.col(f"{end}.t").between(reach.earliest(), reach.latest()), _time_gap(end)) for end in ("low", "high")])
+    sure_case = F.when(sure_gap.isNotNull(), F.struct(_whole_metres("far").alias("metres"), sure_gap.alias("gap")))
+    bounded = boxes.withColumn("bound", F.min(sure_case).over(Window.partitionBy("probe.delivery_id")))
+    one_distance = _whole_metres("near") == _whole_metres("far")
+    doubt = F.when(one_distance & (F.col("low.t") < F.col("high.t")), "time").otherwise("space")
+    return bounded.where(F.col("bound").isNull() | (best_case <= F.col("bound"))).withColumn("doubt", doubt)
