@@ -6,10 +6,13 @@ from pyspark.sql import functions as F
 EARTH_RADIUS_M = 6_371_000.0
 CELL_DIGITS = 2
 
+# A GeoJSON position puts longitude first.
+POSITION_PARTS = ("longitude", "latitude", "depth")
+
 
 def point_coordinates(coordinates: Column) -> dict[str, Column]:
-    """The parts of a GeoJSON position, which puts longitude first. A part that a short list lacks is null."""
-    return {name: F.get(coordinates, index) for index, name in enumerate(("longitude", "latitude", "depth"))}
+    """The parts of a GeoJSON position. A part that a short list lacks is null."""
+    return {name: F.get(coordinates, index) for index, name in enumerate(POSITION_PARTS)}
 
 
 def snap_coordinate(degrees: Column | str, digits: int = CELL_DIGITS) -> Column:

@@ -5,7 +5,8 @@ from datetime import timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tremorlake.functions.times import hour_distance, parse_reading_time
+from tremorlake.functions.binding import let
+from tremorlake.functions.times import HOUR, format_request_time, hour_distance, parse_reading_time, time_bucket
 from tremorlake.schemas import HOURLY, MEASURES
 
 MATCH_TOLERANCE = timedelta(hours=999)
@@ -16,9 +17,9 @@ def series_length(hourly: Column, name: str) -> Column:
     return F.coalesce(F.array_size(hourly[name]), F.lit(0))
 
 
-def reading_times(hourly: Column) -> Column:
+def reading_times(texts: Column) -> Column:
     """The time texts as timestamps, null where one is not valid."""
-    return F.transform(hourly["time"], parse_reading_time)
+    return F.transform(texts, parse_reading_time)
 
 
 def zip_hourly(hourly: Column) -> Column:
@@ -34,12 +35,22 @@ def measures_at(hourly: Column, position: Column) -> dict[str, Column]:
 def nearest_reading(hourly: Column, event_time: Column, tolerance: timedelta = MATCH_TOLERANCE) -> Column:
     """``(distance_seconds, position, reading_time)`` of the reading nearest the start of the event's hour.
 
-    It must lie strictly within ``tolerance``, and the first position wins a tie. The measures play no part.
+    It must lie strictly within ``tolerance``, and the first position wins a tie. The measures play no part. Usually
+    the hour itself is there and is found by its text; only otherwise is the whole series parsed.
     """
+    texts, hour = hourly["time"], time_bucket(event_time, HOUR)
 
     def candidate(time: Column, position: Column) -> Column:
         distance = hour_distance(event_time, time)
         fields = F.struct(distance.alias("distance_seconds"), position.alias("position"), time.alias("reading_time"))
         return F.when(distance < tolerance.total_seconds(), fields)
 
-    return F.array_min(F.transform(reading_times(hourly), candidate))
+    def position_of(hour_text: Column) -> Column:
+        spellings = (hour_text, F.substring_index(hour_text, ":", 2))
+        return F.least(*[F.nullif(F.array_position(texts, text), F.lit(0)) for text in spellings]).cast("int") - 1
+
+    def choose(exact: Column) -> Column:
+        searched = F.array_min(F.transform(reading_times(texts), candidate))
+        return F.when(exact.isNotNull(), candidate(hour, exact)).otherwise(searched)
+
+    return F.when(texts.isNotNull(), let(let(format_request_time(hour), position_of), choose))

@@ -1,35 +1,55 @@
-"""Strict reading of JSON text: a value of the wrong type is null and affects no other value."""
+"""Strict reading of JSON text: a value of the wrong type is null and affects no other value.
+
+Spark's parsers stop after the first value, so they would accept ``{}{}`` or ``{} junk``. The text is therefore parsed
+as the first element of an array, followed by a mark that proves that nothing trails it.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, LongType, StringType
+from pyspark.sql.types import ArrayType, DataType, StructField, StructType
+
+from tremorlake.functions.binding import let
+from tremorlake.schemas import BOOLEAN, DOUBLE, LONG, TEXT, record
+
+# Where the parsed object lies in what ``json_document`` returns.
+ROOT = "$[0]"
 
-_END_MARK = "end of text"
+_END_MARK = "end_of_text"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "irregular"}
 
 # How schema_of_variant begins for the JSON values that each column type accepts.
-_ACCEPTED_TYPES = {
-    StringType(): ("STRING",),
-    LongType(): ("BIGINT",),
-    DoubleType(): ("BIGINT", "DECIMA", "DOUBLE"),
-}
+_ACCEPTED_TYPES = {TEXT: ("STRING",), LONG: ("BIGINT",), DOUBLE: ("BIGINT", "DECIMA", "DOUBLE")}
+
+
+def _marked(text: Column) -> Column:
+    return F.concat(F.lit("["), F.when(text.rlike(r"\A\s*\{"), text), F.lit(f',{{"{_END_MARK}":true}}]'))
 
 
-def json_object(text: Column) -> Column:
-    """The text as a variant if it is exactly one well-formed JSON object, else null.
+def json_document(text: Column) -> Column:
+    """A variant with all of the text's members at ``ROOT``; null unless it is exactly one well-formed JSON object."""
 
-    Spark stops reading after the first value, so it would accept ``{}{}`` or ``{} junk``. Parsing the text as the
-    first element of an array, followed by a mark, proves that nothing trails it.
+    def checked(parsed: Column) -> Column:
+        return F.when(F.try_variant_get(parsed, f"$[1].{_END_MARK}", "boolean"), parsed)
 
-    The result is a one-row generator, to be selected as a column of its own. Filters on its members then stay above
-    it instead of each parsing the text again.
+    return let(F.try_parse_json(_marked(text)), checked)
+
+
+def json_record(text: Column, schema: StructType) -> Column:
+    """The members that ``schema`` names, read faster than from a document; null where ``json_document`` is.
+
+    Spark would accept any value as a string, and lose a whole array over one wrong element. Declare strings and array
+    elements as variants, and read them with ``json_scalar``.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
+    items = ArrayType(StructType([*schema.fields, StructField(_END_MARK, BOOLEAN)]))
+    envelope = F.concat(F.lit('{"items":'), _marked(text), F.lit("}"))
 
-    def first_element(array: Column) -> Column:
-        whole = text.rlike(r"\A\s*\{") & (F.try_variant_get(array, "$[1]", "string") == _END_MARK)
-        return F.when(whole, json_member(array, "$[0]"))
+    def checked(parsed: Column) -> Column:
+        # Spark flags a wrongly typed value just like broken syntax, so only a second parse tells the two apart.
+        complete = F.get(parsed["items"], 1)[_END_MARK]
+        well_formed = F.when(parsed["irregular"].isNull(), complete).otherwise(json_document(text).isNotNull())
+        return F.when(well_formed, F.get(parsed["items"], 0))
 
-    return F.explode(F.transform(F.array(wrapped), first_element))
+    return let(F.from_json(envelope, record(items=items, irregular=TEXT), _STRICT), checked)
 
 
 def json_member(document: Column, path: str) -> Column:
@@ -37,10 +57,14 @@ def json_member(document: Column, path: str) -> Column:
     return F.try_variant_get(document, path, "variant")
 
 
-def json_value(document: Column, path: str, kind: DataType) -> Column:
-    """The string, integer or number at ``path``; null if it is absent or of another JSON type."""
-    found_type = F.substring(F.schema_of_variant(json_member(document, path)), 1, 6)
-    return F.when(found_type.isin(*_ACCEPTED_TYPES[kind]), F.try_variant_get(document, path, kind.simpleString()))
+def json_array(document: Column, path: str) -> Column:
+    """The elements at ``path`` as variants; null unless it holds an array."""
+    return F.try_variant_get(document, path, "array<variant>")
+
+
+def json_scalar(value: Column, kind: DataType) -> Column:
+    """A variant as a string, integer or number; null if it is of another JSON type."""
+    return F.when(F.substring(F.schema_of_variant(value), 1, 6).isin(*_ACCEPTED_TYPES[kind]), value.try_cast(kind))
 
 
 def json_line(value: Column) -> Column:

@@ -8,6 +8,7 @@ from typing import Literal, Protocol
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tremorlake.functions.binding import computed_once
 from tremorlake.functions.events import (
     enrichment_key,
     event_date,
@@ -90,8 +91,8 @@ def match_nearest_hour(series: DataFrame, time: Column, tolerance: timedelta = M
     before its values are looked at, and a runner-up is never tried.
     """
     hourly, position = F.col("hourly"), F.col("position")
-    # A generator, so that later filters don't repeat the search.
-    matched = series.select("*", F.inline_outer(F.array(nearest_reading(hourly, time, tolerance))))
+    nearest = series.withColumn("nearest", computed_once(nearest_reading(hourly, time, tolerance)))
+    matched = nearest.select("*", "nearest.*").drop("nearest")
     aligned = position.isNotNull() & (position < F.least(*[series_length(hourly, name) for name in MEASURES]))
     return matched.withColumns({**measures_at(hourly, position), "aligned": aligned}).drop("hourly")
 

@@ -1,17 +1,28 @@
-"""From feed responses to JSON lines, and from JSON lines to flat events.
+"""From feed responses to JSON lines, and from JSON lines or typed features to flat events.
 
-*Events*, the input of most operators, have one row per delivery: the columns of ``extract_event_fields`` and a
-``delivery_id`` of any orderable type that is unique and greater for later deliveries.
+*Events*, the input of most operators, have one row per delivery: the columns that ``parse_event_lines`` and
+``extract_event_fields`` both add, and a ``delivery_id`` of any orderable type that is unique and greater for later
+deliveries. Coordinates are unrounded, and times are epoch milliseconds.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
+from tremorlake.functions.binding import computed_once
 from tremorlake.functions.events import event_time, has_position, has_time, is_older_than_yesterday
-from tremorlake.functions.geo import point_coordinates
-from tremorlake.functions.json_values import json_line, json_member, json_object, json_value
+from tremorlake.functions.geo import POSITION_PARTS, point_coordinates
+from tremorlake.functions.json_values import (
+    ROOT,
+    json_array,
+    json_document,
+    json_line,
+    json_member,
+    json_record,
+    json_scalar,
+)
 from tremorlake.functions.times import HOUR, time_bucket, utc_date
-from tremorlake.schemas import DOUBLE, FEATURE, LONG, PROPERTIES, TEXT
+from tremorlake.schemas import DOUBLE, FEATURE, LONG, PROPERTIES, TEXT, VARIANT, record
 
 LANDED, NO_EVENTS, FAILED = 200, 204, 500
 
@@ -29,22 +40,29 @@ _PROPERTY_COLUMNS = {
     "event_type": "type",
 }
 
+_UNCHECKED_FEATURE = record(
+    id=VARIANT,
+    properties=record(**{field.name: VARIANT if field.dataType == TEXT else field.dataType for field in PROPERTIES}),
+    geometry=record(coordinates=ArrayType(VARIANT)),
+)
+
 # The years 1 to 9999 in epoch milliseconds. A time beyond them can't be a timestamp and would stop a job.
 _TIME_LIMITS_MS = (-62_135_596_800_000, 253_402_300_799_999)
 
 
 def with_document(responses: DataFrame) -> DataFrame:
     """Replace ``body`` by ``document``, which is null unless the request succeeded and gave one JSON object."""
-    return responses.withColumn("document", json_object(F.when(F.col("http_status") == 200, F.col("body")))).drop("body")
+    body = F.when(F.col("http_status") == 200, F.col("body"))
+    return responses.withColumn("document", computed_once(json_document(body))).drop("body")
 
 
 def read_responses(responses: DataFrame) -> DataFrame:
     """Replace ``body`` by the array of ``features`` and a ``status_code``: landed, no events or failed."""
-    document, features = F.col("document"), F.col("features")
-    member = json_member(document, "$.features")
-    nothing = document.isNotNull() & (member.isNull() | F.is_variant_null(member) | (F.array_size(features) == 0))
-    status = F.when(F.array_size(features) > 0, LANDED).when(nothing, NO_EVENTS).otherwise(FAILED)
-    parsed = with_document(responses).withColumn("features", F.try_variant_get(document, "$.features", "array<variant>"))
+    document, count, path = F.col("document"), F.array_size("features"), f"{ROOT}.features"
+    member = json_member(document, path)
+    nothing = document.isNotNull() & (member.isNull() | F.is_variant_null(member) | (count == 0))
+    status = F.when(count > 0, LANDED).when(nothing, NO_EVENTS).otherwise(FAILED)
+    parsed = with_document(responses).withColumn("features", json_array(document, path))
     return parsed.withColumn("status_code", status).drop("document")
 
 
@@ -63,52 +81,42 @@ def explode_features(responses: DataFrame, keep_empty: bool = False) -> DataFram
     explode = F.posexplode_outer if keep_empty else F.posexplode
     feature = F.col("feature")
     elements = read_responses(responses).select("*", explode("features").alias("position", "feature"))
-    return elements.withColumns(
-        {
-            "id": json_value(feature, "$.id", TEXT),
-            "time_ms": json_value(feature, "$.properties.time", LONG),
-            "line": json_line(feature),
-        }
-    ).drop("features", "feature")
+    values = {
+        "id": json_scalar(json_member(feature, "$.id"), TEXT),
+        "time_ms": json_scalar(json_member(feature, "$.properties.time"), LONG),
+        "line": json_line(feature),
+    }
+    return elements.withColumns(values).drop("features", "feature")
 
 
 def format_event_lines(raw: DataFrame) -> DataFrame:
-    """Replace the typed feature columns by one JSON ``line``; the inverse of ``parse_event_lines``."""
+    """Replace the typed feature columns by one JSON ``line``, from which ``parse_event_lines`` gets them back."""
     return raw.withColumn("line", json_line(F.struct(*FEATURE.names))).drop(*FEATURE.names)
 
 
 def parse_event_lines(lines: DataFrame) -> DataFrame:
-    """Add the typed feature columns of each ``line``, and whether it is ``malformed``. No line is dropped."""
-    document = F.col("document")
-
-    def property_value(name: str) -> Column:
-        value = json_value(document, f"$.properties.{name}", PROPERTIES[name].dataType)
-        return (F.when(value.between(*_TIME_LIMITS_MS), value) if name == "time" else value).alias(name)
-
-    elements = F.try_variant_get(document, "$.geometry.coordinates", "array<variant>")
-    geometry = F.struct(
-        json_value(document, "$.geometry.type", TEXT).alias("type"),
-        F.transform(elements, lambda element: json_value(element, "$", DOUBLE)).alias("coordinates"),
-    )
-    columns = {
-        "malformed": document.isNull(),
-        "id": json_value(document, "$.id", TEXT),
-        "properties": F.struct(*map(property_value, PROPERTIES.names)),
-        "geometry": geometry,
-    }
-    return lines.withColumn("document", json_object(F.col("line"))).withColumns(columns).drop("document")
+    """Add the event columns of each ``line``, and whether it is ``malformed``. No line is dropped."""
+    feature = F.col("feature")
+    columns = {"id": feature["id"], **_event_columns(feature["properties"], feature["geometry"])}
+    texts = ["id", *[column for column, member in _PROPERTY_COLUMNS.items() if PROPERTIES[member].dataType == TEXT]]
+    columns |= {name: json_scalar(columns[name], TEXT) for name in texts}
+    columns |= {name: json_scalar(columns[name], DOUBLE) for name in POSITION_PARTS}
+    columns["time_ms"] = F.when(columns["time_ms"].between(*_TIME_LIMITS_MS), columns["time_ms"])
+    parsed = lines.withColumn("feature", computed_once(json_record(F.col("line"), _UNCHECKED_FEATURE)))
+    return parsed.withColumns({"malformed": feature.isNull(), **columns}).drop("feature")
 
 
 def extract_event_fields(raw: DataFrame) -> DataFrame:
-    """Flatten ``properties`` and ``geometry``. Coordinates stay unrounded and times stay epoch milliseconds."""
-    coordinates = F.col("geometry.coordinates")
-    properties = {column: F.col("properties")[member] for column, member in _PROPERTY_COLUMNS.items()}
-    flat = raw.withColumns({"coordinates": coordinates, **point_coordinates(coordinates), **properties})
-    return flat.drop("properties", "geometry")
+    """Replace the ``properties`` and ``geometry`` of typed features by the event columns."""
+    return raw.withColumns(_event_columns(F.col("properties"), F.col("geometry"))).drop("properties", "geometry")
 
 
-def events_from_lines(lines: DataFrame) -> DataFrame:
-    return extract_event_fields(parse_event_lines(lines))
+def _event_columns(properties: Column, geometry: Column) -> dict[str, Column]:
+    return {
+        "has_coordinates": geometry["coordinates"].isNotNull(),
+        **point_coordinates(geometry["coordinates"]),
+        **{column: properties[member] for column, member in _PROPERTY_COLUMNS.items()},
+    }
 
 
 def triage_lines(lines: DataFrame) -> DataFrame:
@@ -120,7 +128,7 @@ def triage_lines(lines: DataFrame) -> DataFrame:
         .otherwise("ok")
     )
     columns = {"status": status, "event_time": event_time(), "arrival_date": utc_date("arrived_at")}
-    return events_from_lines(lines).withColumns(columns)
+    return parse_event_lines(lines).withColumns(columns)
 
 
 def landing_health(lines: DataFrame) -> DataFrame:

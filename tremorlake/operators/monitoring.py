@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from tremorlake.functions.binding import computed_once
 from tremorlake.functions.events import enrichment_key, event_date, event_time, has_time, is_older_than_yesterday
-from tremorlake.functions.json_values import json_object
+from tremorlake.functions.json_values import ROOT, json_document, json_member
 from tremorlake.functions.times import DAY, time_bucket, utc_date
 from tremorlake.operators.ingest import with_document
 from tremorlake.operators.keyed import union_all
@@ -84,7 +85,7 @@ def schema_audit(lines: DataFrame) -> DataFrame:
     documents = lines.select(
         F.col("arrived_at").alias("first_seen"),
         F.col("arrived_at").alias("last_seen"),
-        json_object(F.col("line")).alias("document"),
+        computed_once(json_member(json_document(F.col("line")), ROOT)).alias("document"),
     )
     shapes = documents.where(document.isNotNull()).groupBy(F.schema_of_variant(document).alias("shape"))
     examples = shapes.agg(F.count("*").alias("line_count"), *seen, F.to_json(F.first(document)).alias("example"))

@@ -26,7 +26,7 @@ _TIMELINE_BLOCK = timedelta(minutes=5)
 
 def filter_located(events: DataFrame) -> DataFrame:
     """Events with a coordinate list and a time. Unlike in enrichment, a short list and time 0 pass."""
-    return events.where(F.col("coordinates").isNotNull() & F.col("time_ms").isNotNull())
+    return events.where(F.col("has_coordinates") & F.col("time_ms").isNotNull())
 
 
 def standardize_events(events: DataFrame) -> DataFrame:

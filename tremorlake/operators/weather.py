@@ -7,12 +7,13 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tremorlake.functions.binding import computed_once, let
 from tremorlake.functions.events import event_time, has_position, on_the_map
 from tremorlake.functions.geo import on_globe
 from tremorlake.functions.hourly import reading_times, series_length, zip_hourly
-from tremorlake.functions.times import HOUR, parse_reading_time, parse_record_time, time_bucket, utc_date
+from tremorlake.functions.times import HOUR, format_request_time, microseconds, parse_reading_time, parse_record_time, time_bucket, utc_date
 from tremorlake.operators.enrich import ARCHIVE, FORECAST, filter_enrichable, has_all_measures, skip_enriched
-from tremorlake.operators.keyed import greatest_per_key, least_per_key, union_all
+from tremorlake.operators.keyed import greatest_per_key, join_null_safe, least_per_key, union_all
 from tremorlake.operators.proximity import Reach, in_space_time, search_nearby
 from tremorlake.schemas import HOURLY, MEASURES
 from tremorlake.scratch import materialize
@@ -25,11 +26,10 @@ FALLBACK_WINDOW = timedelta(hours=3)
 _RECORDS_PER_BOX = 256
 
 
-def flatten_hourly_readings(responses: DataFrame) -> DataFrame:
+def flatten_hourly_readings(responses: DataFrame, *carried: str) -> DataFrame:
     """One row per array position of every successful response, and whether that reading is ``complete``."""
-    readings = responses.where(F.col("http_status") == 200).select(
-        "response_id", "source", *POSITION, F.posexplode(zip_hourly(F.col("hourly"))).alias("position", "reading")
-    )
+    elements = F.posexplode(zip_hourly(F.col("hourly"))).alias("position", "reading")
+    readings = responses.where(F.col("http_status") == 200).select("response_id", "source", *POSITION, *carried, elements)
     time_text = F.col("reading.time")
     return readings.select(
         "response_id",
@@ -39,35 +39,46 @@ def flatten_hourly_readings(responses: DataFrame) -> DataFrame:
         time_text.alias("time_text"),
         parse_reading_time(time_text).alias("reading_time"),
         *[F.col("reading")[name].alias(name) for name in MEASURES],
+        *carried,
     ).withColumn("complete", F.col("reading_time").isNotNull() & has_all_measures())
 
 
-def _timed_readings(responses: DataFrame) -> DataFrame:
-    """Readings with a place and time. Of several for one place and time, the greatest ``precedence`` holds."""
-    readings = flatten_hourly_readings(responses.where(has_position())).where(F.col("reading_time").isNotNull())
-    return readings.withColumn("precedence", F.struct("response_id", (-F.col("position")).alias("earliness")))
+def _timed(readings: DataFrame) -> DataFrame:
+    """The readings with a valid time. Of several for one place and time, the greatest ``precedence`` holds."""
+    timed = readings.withColumn("reading_time", computed_once(F.col("reading_time"))).dropna(subset="reading_time")
+    return timed.withColumn("precedence", F.struct("response_id", (-F.col("position")).alias("earliness")))
 
 
 def response_health(responses: DataFrame) -> DataFrame:
-    """Responses and their readings per source, day and the first thing that is wrong with them."""
-    hourly, status, first_hours = F.col("hourly"), F.col("http_status"), F.col("first_hours")
+    """Responses and their readings per source, day and the first thing that is wrong with them.
+
+    A day's responses nearly all list the same hours, so they are counted per list before any time is parsed.
+    """
+    hourly, status = F.col("hourly"), F.col("http_status")
     lengths = [series_length(hourly, name) for name in HOURLY.names]
-    condition = (
+    broken = (
         F.when(status.isNull(), "timeout")
         .when(status != 200, "http_error")
         .when(lengths[0] == 0, "empty")
         .when(F.least(*lengths) != F.greatest(*lengths), "ragged")
-        .when(F.exists(first_hours, F.isnull), "bad_times")
-        .when(F.array_min(first_hours) != F.array_max(first_hours), "irregular")
-        .when(reduce(or_, (F.exists(hourly[name], F.isnull) for name in MEASURES)), "null_values")
-        .otherwise("sound")
     )
+    alike = responses.groupBy(
+        "source",
+        utc_date("fetched_at").alias("fetch_date"),
+        broken.alias("broken"),
+        hourly["time"].alias("times"),
+        reduce(or_, (F.exists(hourly[name], F.isnull) for name in MEASURES)).alias("has_nulls"),
+    ).agg(F.count("*").alias("responses"), F.sum(lengths[0]).alias("readings"))
+
+    def timing(first_hours: Column) -> Column:
+        irregular = F.array_min(first_hours) != F.array_max(first_hours)
+        return F.when(F.exists(first_hours, F.isnull), "bad_times").when(irregular, "irregular")
+
     # In a regular series every reading implies the same first hour.
-    implied = F.transform(reading_times(hourly), lambda time, index: F.unix_seconds(time) - index * HOUR.seconds)
-    groups = responses.withColumn("first_hours", implied).groupBy(
-        "source", utc_date("fetched_at").alias("fetch_date"), condition.alias("condition")
-    )
-    return groups.agg(F.count("*").alias("responses"), F.sum(lengths[0]).alias("readings"))
+    implied = F.transform(reading_times(F.col("times")), lambda time, index: F.unix_seconds(time) - index * HOUR.seconds)
+    condition = F.coalesce("broken", let(implied, timing), F.when(F.col("has_nulls"), "null_values"), F.lit("sound"))
+    conditions = alike.groupBy("source", "fetch_date", condition.alias("condition"))
+    return conditions.agg(F.sum("responses").alias("responses"), F.sum("readings").alias("readings"))
 
 
 def forecast_archive_error(responses: DataFrame) -> DataFrame:
@@ -81,7 +92,7 @@ def forecast_archive_error(responses: DataFrame) -> DataFrame:
     def latest(name: str) -> Column:
         return F.max_by(F.struct(*MEASURES), F.when(source == name, F.col("precedence"))).alias(name)
 
-    pairs = _timed_readings(compared).groupBy(*POSITION, "reading_time").agg(latest(FORECAST), latest(ARCHIVE))
+    pairs = _timed(flatten_hourly_readings(compared)).groupBy(*POSITION, "reading_time").agg(latest(FORECAST), latest(ARCHIVE))
     differences = [(F.col(FORECAST)[name] - F.col(ARCHIVE)[name]).alias(name) for name in MEASURES]
     errors = pairs.select(utc_date("reading_time").alias("reading_date"), *differences)
     error = F.col("error")
@@ -101,15 +112,24 @@ def forecast_archive_error(responses: DataFrame) -> DataFrame:
 def weather_before_quake(events: DataFrame, responses: DataFrame, lead_up: timedelta = LEAD_UP) -> DataFrame:
     """Each delivery's readings at its exact position in the ``lead_up`` that ends with the event, summarised.
 
-    Time is cut into blocks of that length, so a delivery meets only the readings of its own block and the one before.
+    Readings outside the times that a position's events span are dropped by their text, before parsing and shuffling.
+    Time is then cut into blocks, so that a delivery meets only the readings of its own block and the one before.
     """
-    readings = _timed_readings(responses).select(*POSITION, "reading_time", "precedence", *MEASURES)
-    latest = greatest_per_key(readings, [*POSITION, "reading_time"], "precedence").drop("precedence")
-    end, start, time = event_time(), event_time() - lead_up, F.col("reading_time")
-    deliveries = events.select(
-        "delivery_id", *POSITION, "time_ms", F.explode(F.array(*[time_bucket(t, lead_up) for t in (start, end)])).alias("block")
+    time, end = F.col("reading_time"), event_time()
+    start = F.timestamp_micros(F.unix_micros(end) - microseconds(lead_up))
+    deliveries = events.where(has_position() & F.col("time_ms").isNotNull()).select("delivery_id", *POSITION, "time_ms")
+    spans = deliveries.groupBy(*POSITION).agg(
+        F.substring_index(format_request_time(F.min(start)), ":", 2).alias("first_text"),
+        format_request_time(F.max(end)).alias("last_text"),
+    )
+    readings = flatten_hourly_readings(join_null_safe(responses, spans, POSITION), "first_text", "last_text")
+    wanted = _timed(readings.where(F.col("time_text").between(F.col("first_text"), F.col("last_text"))))
+    latest = greatest_per_key(wanted.select(*POSITION, time, "precedence", *MEASURES), [*POSITION, "reading_time"], "precedence")
+
+    blocks = F.explode(F.array(time_bucket(start, lead_up), time_bucket(end, lead_up)))
+    pairs = deliveries.withColumn("block", blocks).join(
+        latest.withColumn("block", time_bucket(time, lead_up)), [*POSITION, "block"]
     )
-    pairs = deliveries.join(latest.withColumn("block", time_bucket(time, lead_up)), [*POSITION, "block"])
     temperature = F.col("temperature_2m")
     measured_at = F.when(temperature.isNotNull(), time)
     return pairs.where((time > start) & (time <= end)).groupBy("delivery_id").agg(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tremorlake.functions.events import has_position, has_time
 from tremorlake.lake import Lake
 from tremorlake.operators import enrich
-from tremorlake.operators.ingest import events_from_lines
+from tremorlake.operators.ingest import parse_event_lines
 from tremorlake.schemas import MEASURES
 from tremorlake.scratch import materialize
 from tremorlake.sources.folder import Folder
@@ -71,12 +71,12 @@ def enrich_latest_landing(
     if lines is None:
         log.info("no lines landed on %s or the day before; nothing to enrich", today)
         return None
-    return enrich_events(events_from_lines(lines), service, lake, today)
+    return enrich_events(parse_event_lines(lines), service, lake, today)
 
 
 def backfill(spark: SparkSession, service: enrich.WeatherService, lake: Lake, today: date) -> Enrichment:
     """Enrich whatever earlier runs missed, on every landing date."""
-    return enrich_events(events_from_lines(read_landing(spark, lake.landing)), service, lake, today)
+    return enrich_events(parse_event_lines(read_landing(spark, lake.landing)), service, lake, today)
 
 
 def refresh_from_archive(spark: SparkSession, service: enrich.WeatherService, lake: Lake) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tremorlake.lake import Lake
 from tremorlake.operators import transform
-from tremorlake.operators.ingest import events_from_lines
+from tremorlake.operators.ingest import parse_event_lines
 from tremorlake.operators.monitoring import changed_dates
 from tremorlake.scratch import materialize, temporary_results
 from tremorlake.sources.folder import on_dates
@@ -20,7 +20,7 @@ log = logging.getLogger(__name__)
 
 def read_inputs(spark: SparkSession, lake: Lake) -> tuple[DataFrame, DataFrame]:
     """All landed events and all weather records."""
-    return events_from_lines(read_landing(spark, lake.landing)), read_weather(spark, lake.weather)
+    return parse_event_lines(read_landing(spark, lake.landing)), read_weather(spark, lake.weather)
 
 
 def _joinable(events: DataFrame, records: DataFrame) -> tuple[DataFrame, DataFrame]:

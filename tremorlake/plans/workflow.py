@@ -10,7 +10,7 @@ from tremorlake.functions.times import as_utc, lookback_bounds
 from tremorlake.lake import Lake
 from tremorlake.operators.dashboard import daily_overview
 from tremorlake.operators.enrich import WeatherService
-from tremorlake.operators.ingest import events_from_lines
+from tremorlake.operators.ingest import parse_event_lines
 from tremorlake.operators.quality import QualityError, quality_report
 from tremorlake.plans.enrich import enrich_events
 from tremorlake.plans.ingest import Fetched, land
@@ -70,7 +70,7 @@ def run_daily(
     run_id = run_id or f"daily-{today}"
     land(fetched, lake, run_id)
     with temporary_results(spark):
-        enrich_events(events_from_lines(fetched.features.select("delivery_id", "line")), service, lake, today)
+        enrich_events(parse_event_lines(fetched.features.select("delivery_id", "line")), service, lake, today)
     run_workflow(spark, lake, run_id, options)
     time_range = lookback_bounds(now)
     return daily_overview(read_gold(spark, lake.gold.name, time_range), time_range)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tremorlake.operators import enrich, monitoring, weather
-from tremorlake.operators.ingest import events_from_lines
+from tremorlake.operators.ingest import parse_event_lines
 from tremorlake.plans import enrich as jobs
 from tremorlake.queries.replay import SNAPSHOT_TIME, new_lake, recorded_weather, restore
 from tremorlake.schemas import MEASURES, WEATHER_RECORD
@@ -26,7 +26,7 @@ def enrich_latest_landing(spark: SparkSession, data_dir: str, now: datetime = SN
 def enrichment_run_outcomes(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME) -> DataFrame:
     """What an enrichment run would do with each line of the latest landing day, as counts. Nothing is stored."""
     snapshot = Snapshot(spark, data_dir)
-    events = events_from_lines(enrich.latest_arrivals(snapshot.lines(), now.date()))
+    events = parse_event_lines(enrich.latest_arrivals(snapshot.lines(), now.date()))
     outcomes = enrich.enrichment_outcomes(events, snapshot.table("weather_records"), recorded_weather(snapshot), now.date())
     return enrich.enrichment_summary(outcomes)
 
@@ -74,7 +74,7 @@ def orphan_weather_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weather records whose event is in neither the raw history nor the recent landing files."""
     snapshot = Snapshot(spark, data_dir)
     records = snapshot.table("weather_records")
-    return monitoring.orphan_weather_records(records, snapshot.events(), events_from_lines(snapshot.lines()))
+    return monitoring.orphan_weather_records(records, snapshot.events(), parse_event_lines(snapshot.lines()))
 
 
 def flatten_hourly_readings(spark: SparkSession, data_dir: str) -> DataFrame:

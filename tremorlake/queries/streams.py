@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tremorlake.operators.ingest import events_from_lines
+from tremorlake.operators.ingest import parse_event_lines
 from tremorlake.queries.replay import SNAPSHOT_TIME, catch_up, new_lake, recorded_weather, restore
 from tremorlake.schemas import WEATHER_RECORD
 from tremorlake.sources.files import Files
@@ -44,7 +44,7 @@ def stream_latest_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of current versions that the landed lines leave."""
     lake = new_lake(spark)
     table = versions.versions_table(f"{lake.derived}/versions")
-    events = events_from_lines(Snapshot(spark, data_dir).lines(streaming=True))
+    events = parse_event_lines(Snapshot(spark, data_dir).lines(streaming=True))
     versions.stream_current_versions(events, table, catch_up(lake)).awaitTermination()
     return table.read(spark).drop("event_date").withColumnRenamed("delivery_id", "line_id")
 

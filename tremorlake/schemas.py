@@ -12,10 +12,11 @@ from pyspark.sql.types import (
     StructField,
     StructType,
     TimestampType,
+    VariantType,
 )
 
 TEXT, INT, LONG, DOUBLE = StringType(), IntegerType(), LongType(), DoubleType()
-BOOLEAN, DATE, TIMESTAMP = BooleanType(), DateType(), TimestampType()
+BOOLEAN, DATE, TIMESTAMP, VARIANT = BooleanType(), DateType(), TimestampType(), VariantType()
 
 
 def record(**fields: DataType) -> StructType:
