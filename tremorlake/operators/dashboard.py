@@ -43,13 +43,12 @@ def magnitude_distribution(gold: DataFrame, time_range: TimeRange | None = None,
 
 
 def temperature_vs_magnitude(gold: DataFrame, time_range: TimeRange | None = None) -> DataFrame:
-    """Temperature and magnitude of the rows that have both, hottest first.
-
-    Magnitude breaks ties, which also lets the sort spread one common temperature over several tasks.
-    """
+    """Temperature and magnitude of the rows that have both, hottest first and then by magnitude."""
     temperature, magnitude = F.col("temperature_2m"), F.col("magnitude")
     pairs = time_filter(gold, time_range).where(temperature.isNotNull() & magnitude.isNotNull())
-    return pairs.select(temperature, magnitude).orderBy(temperature.desc(), magnitude)
+    # The last key orders nothing visible, but lets the sort spread the copies of one pair over several tasks.
+    keyed = pairs.select(temperature, magnitude, F.spark_partition_id().alias("origin"))
+    return keyed.orderBy(temperature.desc(), magnitude, "origin").drop("origin")
 
 
 def daily_overview(gold: DataFrame, time_range: TimeRange | None = None) -> DataFrame:

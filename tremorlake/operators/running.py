@@ -59,8 +59,10 @@ def with_running(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **t
 
 
 def in_even_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Cut the rows into blocks of similar size, however they are distributed. Storing them fixes the cut."""
-    return materialize(rows.repartitionByRange(*keys, *order).withColumn("block", F.spark_partition_id()))
+    """Cut the rows into blocks of similar length, however they are distributed. Storing them fixes the cut."""
+    # With a given count, adaptive execution doesn't merge blocks of copies merely because they compress well.
+    count = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return materialize(rows.repartitionByRange(count, *keys, *order).withColumn("block", F.spark_partition_id()))
 
 
 def value_ranks(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:

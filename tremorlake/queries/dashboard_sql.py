@@ -84,7 +84,7 @@ SELECT region, CAST(row_number() OVER (PARTITION BY region ORDER BY magnitude DE
 FROM events QUALIFY rank <= 3
 """
 
-BUSIEST_LOCATIONS = """
+APPROX_BUSIEST_LOCATIONS = """
 SELECT location, count(*) AS approx_rows, CAST(sum(count(*)) OVER () AS BIGINT) AS total_rows
 FROM gold_quakes WHERE location IS NOT NULL GROUP BY location QUALIFY approx_rows >= total_rows * 0.0015
 """

@@ -24,6 +24,7 @@ _RESTORE = {
     "processed": lambda snapshot, lake: write_processed(snapshot.stored_table("processed_quakes"), lake.processed),
     "gold": lambda snapshot, lake: append_gold(snapshot.table("gold_quakes"), lake.gold),
 }
+LAYERS = tuple(_RESTORE)
 
 
 def new_lake(spark: SparkSession) -> Lake:
@@ -31,7 +32,7 @@ def new_lake(spark: SparkSession) -> Lake:
 
 
 def restore(snapshot: Snapshot, layers: Sequence[str], lake: Lake | None = None) -> Lake:
-    """Store the snapshot's rows, unchanged, as these layers of a lake: landing, weather, processed or gold."""
+    """Store the snapshot's rows, unchanged, as some of the ``LAYERS`` of a lake, by default a new one."""
     lake = lake or new_lake(snapshot.spark)
     for layer in layers:
         _RESTORE[layer](snapshot, lake)

@@ -16,6 +16,7 @@ from tremorlake.schemas import INT, TEXT
 
 Reply = tuple[int | None, str | None]
 
+CONNECTIONS = 8
 _TIMEOUT_SECONDS = 30
 
 
@@ -35,7 +36,7 @@ class HttpClient:
     """Sends requests from ``connections`` tasks, which is therefore the most a service sees at once."""
 
     get: Callable[[str], Reply] = http_get
-    connections: int = 8
+    connections: int = CONNECTIONS
     attempts: int = 3
     backoff_seconds: float = 1.0
 

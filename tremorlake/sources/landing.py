@@ -1,6 +1,6 @@
 """The raw layer: uncompressed JSON lines in ``yyyy/MM/dd`` folders of their arrival date.
 
-A line is stored exactly as it came, with no sequence number. Delivery order is kept by the files instead: their names
+A line is stored as it came, with no sequence number. Delivery order is kept by the files instead: their names
 sort in that order, and so do the lines within each.
 """
 
@@ -18,6 +18,9 @@ from tremorlake.sources.files import Files
 _STAGED_NAME = re.compile(r"ingest_date=(\d+)-(\d\d)-(\d\d)/part-(\d+)-(.+)\.txt")
 _DATE_IN_PATH = r".*/(\d{4}/\d\d/\d\d)/"
 
+# Readers drop a byte-order mark that opens a file, so the marks that open a line are stored doubled.
+_MARK = "\ufeff"
+
 
 def write_landing(lines: DataFrame, path: str, batch_id: str | None = None) -> None:
     """Append ``(delivery_id, arrived_at, line)`` rows, neither checked nor deduplicated.
@@ -25,7 +28,8 @@ def write_landing(lines: DataFrame, path: str, batch_id: str | None = None) -> N
     Range partitioning spreads a busy date over many tasks and numbers their files in delivery order.
     """
     order = ["ingest_date", "delivery_id"]
-    dated = lines.select(utc_date("arrived_at").alias("ingest_date"), "delivery_id", "line")
+    text = _replace_marks(F.col("line"), rf"\A{_MARK}+", "$0$0")
+    dated = lines.select(utc_date("arrived_at").alias("ingest_date"), "delivery_id", text.alias("line"))
     ordered = dated.repartitionByRange(*order).sortWithinPartitions(*order).drop("delivery_id")
     stamp = f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
 
@@ -60,7 +64,7 @@ def _as_lines(text: DataFrame, order_in_file: Column) -> DataFrame:
         F.when(day_start != time_bucket(written, DAY), day_start).otherwise(written).alias("arrived_at"),
         file["file_path"].alias("file_path"),
         folder.alias("folder"),
-        F.col("value").alias("line"),
+        _replace_marks(F.col("value"), rf"\G{_MARK}{_MARK}?", _MARK).alias("line"),
     )
 
 
@@ -73,5 +77,9 @@ def read_latest_landing(spark: SparkSession, path: str, today: date) -> DataFram
     return None
 
 
+def _replace_marks(line: Column, pattern: str, replacement: str) -> Column:
+    return F.when(line.startswith(_MARK), F.regexp_replace(line, pattern, replacement)).otherwise(line)
+
+
 def _day_folder(path: str, day: date) -> str:
     return f"{path}/{day:%Y/%m/%d}"
