@@ -66,7 +66,7 @@ def test_a_failed_computation_appends_nothing_and_can_be_repeated(spark, folder)
 
 def test_a_failed_move_takes_back_the_files_before_it(spark, folder):
     before = data_files(folder.path)
-    with failing(Files, "move", OSError("disk"), call=2, matching=".parquet"), pytest.raises(OSError):
+    with failing(Files, "move", OSError("disk"), call=2, matching="day="), pytest.raises(OSError):
         folder.append(rows(spark, [(7, FIRST), (8, THIRD)]))
     assert data_files(folder.path) == before
 

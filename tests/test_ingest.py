@@ -18,7 +18,7 @@ from tremorlake.queries.ingest import ingest_feed_to_landing
 from tremorlake.schemas import FEED_RESPONSE, LONG, TEXT, record
 from tremorlake.sources import http
 from tremorlake.sources.feed import FeedError, HttpFeed, RecordedFeed, read_event_feed
-from tremorlake.sources.landing import read_landing, read_latest_landing, write_landing
+from tremorlake.sources.landing import read_landing, read_latest_landing, read_raw_events, write_landing
 from tremorlake.sources.snapshot import Snapshot
 
 RANGE = TimeRange(at("2024-01-01"), at("2024-01-03 12:00"))
@@ -109,6 +109,12 @@ def test_typed_features_survive_the_round_trip_through_json(spark, odd_dir):
     assert_same_rows(parse_event_lines(format_event_lines(raw)).drop("line", "malformed"), extract_event_fields(raw))
 
 
+def test_the_raw_layer_can_be_explored_with_an_inferred_schema(spark, lake):
+    write_landing(lines(spark, [feature(felt=3)]), lake.landing)
+    assert tuples(read_raw_events(spark, lake.landing).select("id", "properties.mag")) == [("a", 1.21)]
+    assert tuples(read_raw_events(spark, lake.landing, schema=None).select("properties.felt")) == [(3,)]
+
+
 def test_a_wrong_value_spoils_nothing_else(spark):
     texts = [feature(7, position=("east", 10.0, [3]), mag="1.5", place=["x"]), feature(time=1.5e12), feature(time=10**18)]
     parsed = parse_event_lines(lines(spark, texts))

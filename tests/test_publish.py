@@ -30,7 +30,7 @@ from tremorlake.plans.workflow import Options, run_daily, run_workflow
 from tremorlake.schemas import FEED_RESPONSE, GOLD, PROCESSED, WEATHER_RECORD, WEATHER_RESPONSE
 from tremorlake.sources.files import Files
 from tremorlake.sources.landing import read_landing, write_landing
-from tremorlake.sources.tables import Table, gold_table
+from tremorlake.sources.tables import Table, append_to_catalog, gold_table, read_gold
 from tremorlake.sources.weather_service import RecordedWeather
 from tremorlake.sources.weather_store import write_weather
 
@@ -52,9 +52,16 @@ def test_appending_creates_the_table_and_matches_columns_by_name(spark, lake, pr
     assert bag(gold.read(spark)) == bag(rows.union(rows), *GOLD.names)
 
 
+def test_a_table_that_the_catalog_manages_can_be_published_to(spark, lake):
+    name, rows = lake.gold.name.replace(".", "_"), processed(spark, layer_row("a"), layer_row(None, None))
+    for _ in range(2):
+        append_to_catalog(rows, name, "parquet")
+    assert bag(read_gold(spark, name)) == bag(rows.union(rows), *GOLD.names)
+
+
 def test_new_only_publishes_no_row_twice_even_after_a_stop(spark, lake):
     rows = processed(spark, layer_row("a"), layer_row("a"), layer_row(None, None), layer_row("b", OTHER_DAY))
-    with failing(Files, "move", Killed(), call=2, matching=".parquet"), pytest.raises(Killed):
+    with failing(Files, "move", Killed(), call=2, matching="quake_date="), pytest.raises(Killed):
         publish.publish_new(rows, lake.gold)
     for _ in range(2):
         publish.publish_new(rows, lake.gold)

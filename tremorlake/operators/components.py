@@ -10,7 +10,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tremorlake.operators.keyed import join_null_safe
@@ -20,6 +20,14 @@ from tremorlake.scratch import materialize
 EDGES_PER_MERGE = 2_000_000
 
 
+def describe_components(nodes: DataFrame, edges: DataFrame, *totals: Column) -> DataFrame:
+    """Every ``node`` with aggregates over the ``nodes`` of its component. One without edges is a component alone."""
+    labelled = nodes.join(connected_components(edges), "node", "left")
+    members = labelled.withColumn("component", F.coalesce("component", "node"))
+    components = members.groupBy("component").agg(*totals)
+    return join_null_safe(members.select("node", "component"), components, ["component"]).drop("component")
+
+
 def connected_components(edges: DataFrame, edges_per_merge: int = EDGES_PER_MERGE) -> DataFrame:
     """``(node, component)`` for every node of the ``(source, target)`` edges. A component is named by any member."""
     levels = []
@@ -43,8 +51,9 @@ def connected_components(edges: DataFrame, edges_per_merge: int = EDGES_PER_MERG
 
 def _local_roots(edges: DataFrame, step: int, edges_per_merge: int) -> DataFrame:
     node_type = edges.schema["source"].dataType
-    ends = [F.struct(F.col(a).alias("source"), F.col(b).alias("target")) for a, b in (edges.columns, edges.columns[::-1])]
-    neighbourhoods = edges.select(F.inline(F.array(*ends))).hint("rebalance", "source").sortWithinPartitions("source")
+    reverse = F.struct(F.col("target").alias("source"), F.col("source").alias("target"))
+    both_ways = edges.select(F.inline(F.array(F.struct("source", "target"), reverse)))
+    neighbourhoods = both_ways.hint("rebalance", "source").sortWithinPartitions("source")
     priorities = {f"{end}_priority": F.xxhash64(end, F.lit(step)) for end in ("source", "target")}
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

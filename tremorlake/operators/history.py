@@ -3,14 +3,18 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tremorlake.functions.events import event_date, has_time
-from tremorlake.operators.components import connected_components
-from tremorlake.operators.keyed import greatest_per_key, join_null_safe
+from tremorlake.functions.events import event_date, has_plausible_magnitude, has_time
+from tremorlake.functions.geo import snap_coordinate
+from tremorlake.functions.times import utc_date
+from tremorlake.operators.components import describe_components
+from tremorlake.operators.keyed import greatest_per_key
 from tremorlake.operators.running import in_even_blocks, running_max, running_sum, with_running
 from tremorlake.scratch import materialize
 
 REVISED_COLUMNS = ("magnitude", "longitude", "latitude", "time_ms")
 
+_ARRIVAL = ("arrived_at", "delivery_id")
+
 
 def last_deliveries(events: DataFrame, *columns: str) -> DataFrame:
     """``id`` and ``columns`` of each event's last delivery."""
@@ -28,27 +32,32 @@ def daily_magnitude(versions: DataFrame) -> DataFrame:
     """Events and their mean and greatest magnitude per day."""
     days = versions.where(has_time()).groupBy(event_date().alias("quake_day"))
     return days.agg(
-        F.count("*").alias("events"), F.avg("magnitude").alias("avg_magnitude"), F.max("magnitude").alias("max_magnitude")
+        F.count("*").alias("events"),
+        F.avg("magnitude").alias("avg_magnitude"),
+        F.max("magnitude").alias("max_magnitude"),
     )
 
 
+def _in_order_of_arrival(events: DataFrame, *columns: Column | str) -> DataFrame:
+    """The deliveries of each id, cut into blocks for ``with_running``."""
+    named = events.where(F.col("id").isNotNull()).select("id", *_ARRIVAL, *columns)
+    return in_even_blocks(named, ["id"], _ARRIVAL)
+
+
 def revision_history(events: DataFrame) -> DataFrame:
     """One row per run of deliveries that agree on magnitude, position and time, with its period of validity."""
-    order = ["arrived_at", "delivery_id"]
-    state, version = F.col("state"), F.col("version")
-    states = events.where(F.col("id").isNotNull()).select("id", *order, F.struct(*REVISED_COLUMNS).alias("state"))
-    blocks = in_even_blocks(states, ["id"], order)
-    compared = with_running(blocks, ["id"], order, previous=running_max(F.struct(*order, state)))
-    opens = (~state.eqNullSafe(F.col("previous.state"))).cast("int")
-    numbered = with_running(compared.withColumn("opens", opens), ["id"], order, opened=running_sum(F.col("opens")))
+    state, opens = F.col("state"), F.col("opens")
+    blocks = _in_order_of_arrival(events, F.struct(*REVISED_COLUMNS).alias("state"))
+    compared = with_running(blocks, ["id"], _ARRIVAL, previous=running_max(F.struct(*_ARRIVAL, state)))
+    marked = compared.withColumn("opens", (~state.eqNullSafe(F.col("previous.state"))).cast("int"))
+    numbered = with_running(marked, ["id"], _ARRIVAL, opened=running_sum(opens))
 
     # A delivery counts toward its own version, and one that opens a version also ends the version before.
-    number = (F.col("opened") + F.col("opens")).cast("int")
-    ends_previous = (F.col("opens") == 1) & (number > 1)
-    steps = F.when(ends_previous, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))
-    entries = numbered.withColumn("step", F.explode(steps)).withColumn("version", number - F.col("step"))
+    number = (F.col("opened") + opens).cast("int")
+    steps_back = F.sequence(F.lit(0), F.when(number > 1, opens).otherwise(0))
+    entries = numbered.withColumn("step", F.explode(steps_back))
     own = F.col("step") == 0
-    return entries.groupBy("id", version).agg(
+    return entries.groupBy("id", (number - F.col("step")).alias("version")).agg(
         *[F.max(F.when(own, state[name])).alias(name) for name in REVISED_COLUMNS],
         F.min(F.when(own, F.col("arrived_at"))).alias("valid_from"),
         F.min(F.when(~own, F.col("arrived_at"))).alias("valid_to"),
@@ -56,30 +65,63 @@ def revision_history(events: DataFrame) -> DataFrame:
     )
 
 
+def redelivery_profile(events: DataFrame) -> DataFrame:
+    """Per arrival date, the deliveries that bring a new id, a newer version, the known one, or an outdated one."""
+    # Inside a struct, a missing update time compares as the oldest.
+    version, known = F.col("version"), F.col("known")
+    blocks = _in_order_of_arrival(events, F.struct("updated_ms").alias("version"))
+    compared = with_running(blocks, ["id"], _ARRIVAL, known=running_max(version))
+    return compared.groupBy(utc_date("arrived_at").alias("arrival_date")).agg(
+        F.count("*").alias("deliveries"),
+        F.count_if(known.isNull()).alias("new_events"),
+        F.count_if(version > known).alias("revisions"),
+        F.count_if(version == known).alias("repeats"),
+        F.count_if(version < known).alias("outdated"),
+    )
+
+
+def revision_drift(events: DataFrame) -> DataFrame:
+    """Per network, how far its events' current versions lie from those that were delivered first."""
+    magnitude = F.when(has_plausible_magnitude(), F.col("magnitude")).alias("magnitude")
+    cell_day = F.struct(snap_coordinate("latitude"), snap_coordinate("longitude"), event_date()).alias("cell_day")
+    versions = events.select("id", *_ARRIVAL, "updated_ms", "net", magnitude, cell_day)
+    first = F.min_by(F.struct("magnitude", "cell_day"), F.struct(*_ARRIVAL)).alias("first")
+    change = F.col("magnitude") - F.col("first.magnitude")
+    networks = current_versions(versions, first).groupBy("net")
+    return networks.agg(
+        F.count("*").alias("events"),
+        F.count_if(F.col("cell_day") != F.col("first.cell_day")).alias("moved_cell_or_day"),
+        F.count_if(change != 0).alias("changed_magnitude"),
+        F.avg(change).alias("mean_change"),
+        F.avg(F.abs(change)).alias("mean_abs_change"),
+        F.max(F.abs(change)).alias("max_abs_change"),
+    )
+
+
 def alias_groups(events: DataFrame) -> DataFrame:
     """Every name under which an event was delivered, with the least name of all those linked to it.
 
     A delivery links its ``id`` and its ``ids``. Each name is tied to the first, so long lists add no pairs.
     """
-    names = F.concat(F.array("id"), F.split(F.coalesce("ids", F.lit("")), ","))
-    named = events.select("delivery_id", F.array_distinct(F.filter(names, lambda name: name != "")).alias("names"))
+    pieces = F.concat(F.array("id"), F.split(F.coalesce("ids", F.lit("")), ","))
+    named = events.select("delivery_id", F.filter(pieces, lambda name: name != "").alias("names"))
     mentions = named.select(
-        "delivery_id", F.get("names", 0).alias("first"), F.posexplode("names").alias("position", "alias")
+        "delivery_id", F.get("names", 0).alias("source"), F.posexplode("names").alias("position", "target")
     )
     # A delivery is counted at its first name only.
     counted = F.when(F.col("position") == 0, F.col("delivery_id"))
     links = materialize(
-        mentions.groupBy("first", "alias").agg(F.count(counted).alias("deliveries"), F.max(counted).alias("last"))
+        mentions.groupBy("source", "target").agg(F.count(counted).alias("deliveries"), F.max(counted).alias("last"))
     )
-    edges = links.where(F.col("first") != F.col("alias")).select(F.col("first").alias("source"), F.col("alias").alias("target"))
-    components = connected_components(edges).withColumnRenamed("node", "alias")
-
-    aliases = links.groupBy("alias").agg(F.sum("deliveries").alias("deliveries"), F.max("last").alias("last"))
-    members = aliases.join(components, "alias", "left").withColumn("component", F.coalesce("component", "alias"))
-    groups = members.groupBy("component").agg(
-        F.min("alias").alias("event_id"),
+    aliases = links.groupBy(F.col("target").alias("node")).agg(
+        F.sum("deliveries").alias("deliveries"), F.max("last").alias("last")
+    )
+    edges = links.where(F.col("source") != F.col("target")).select("source", "target")
+    return describe_components(
+        aliases,
+        edges,
+        F.min("node").alias("event_id"),
         F.count("*").alias("aliases"),
         F.sum("deliveries").alias("deliveries"),
         F.max("last").alias("last_delivery_id"),
-    )
-    return join_null_safe(members.select("alias", "component"), groups, ["component"]).drop("component")
+    ).withColumnRenamed("node", "alias")

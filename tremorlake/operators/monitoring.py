@@ -4,7 +4,7 @@ import json
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -13,7 +13,7 @@ from tremorlake.functions.events import enrichment_key, event_date, event_time,
 from tremorlake.functions.json_values import ROOT, json_document, json_member
 from tremorlake.functions.times import DAY, time_bucket, utc_date
 from tremorlake.operators.ingest import with_document
-from tremorlake.operators.keyed import union_all
+from tremorlake.operators.keyed import join_null_safe, union_all
 from tremorlake.operators.running import exact_quantiles, running_max, with_running
 from tremorlake.operators.transform import CELL_DAY, cell_day_sizes, joinable_quakes, joinable_weather
 from tremorlake.schemas import TEXT, record
@@ -106,19 +106,22 @@ def weather_coverage_by_day(events: DataFrame, records: DataFrame) -> DataFrame:
 
     Both sides are counted together, key by key and then cell by cell, so the join itself is never formed.
     """
-    quakes = joinable_quakes(events).select(*CELL_DAY, enrichment_key().alias("key"), F.lit(True).alias("is_quake"))
-    weather = joinable_weather(records).select(*CELL_DAY, "enrichment_key", F.lit(False).alias("is_quake"))
     deliveries, has_record = F.col("deliveries"), F.col("has_record")
+    quakes = joinable_quakes(events).select(*CELL_DAY, enrichment_key().alias("key"), F.lit(False).alias("is_record"))
+    weather = joinable_weather(records).select(*CELL_DAY, "enrichment_key", F.lit(True).alias("is_record"))
 
-    def deliveries_if(condition):
+    def deliveries_if(condition: Column) -> Column:
         return F.sum(F.when(condition, deliveries).otherwise(0))
 
     keys = quakes.union(weather).groupBy(*CELL_DAY, "key")
-    cells = keys.agg(F.count_if("is_quake").alias("deliveries"), F.some(~F.col("is_quake")).alias("has_record"))
-    days = cells.groupBy(*CELL_DAY).agg(
-        F.sum(deliveries).alias("deliveries"), deliveries_if(has_record).alias("own"), F.some(has_record).alias("has_record")
+    per_key = keys.agg(F.count_if(~F.col("is_record")).alias("deliveries"), F.some("is_record").alias("has_record"))
+    per_cell = per_key.groupBy(*CELL_DAY).agg(
+        F.sum(deliveries).alias("deliveries"),
+        deliveries_if(has_record).alias("own"),
+        F.some(has_record).alias("has_record"),
     )
-    return days.where(deliveries > 0).groupBy("quake_date").agg(
+    days = per_cell.where(deliveries > 0).groupBy("quake_date")
+    return days.agg(
         F.sum(deliveries).alias("deliveries"),
         F.sum("own").alias("with_own"),
         (deliveries_if(has_record) - F.sum("own")).alias("with_borrowed"),
@@ -126,6 +129,24 @@ def weather_coverage_by_day(events: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
+def own_weather_lost(events: DataFrame, records: DataFrame) -> DataFrame:
+    """The deliveries that have a record under their key but don't meet it in the join, and the first reason why.
+
+    Enrichment skips them for good, so they stay without their weather until the record is repaired.
+    """
+    quakes = joinable_quakes(events).withColumn("enrichment_key", enrichment_key())
+    usable = joinable_weather(records).select("enrichment_key", "weather_latitude", "weather_longitude", "weather_date")
+    stored = records.select("enrichment_key").join(usable, "enrichment_key", "left")
+    same_cell = (F.col("latitude") == F.col("weather_latitude")) & (F.col("longitude") == F.col("weather_longitude"))
+    cause = (
+        F.when(F.col("weather_date").isNull(), "unusable_record")
+        .when(~same_cell, "other_cell")
+        .when(F.col("quake_date") != F.col("weather_date"), "other_day")
+    )
+    own = join_null_safe(quakes, stored, ["enrichment_key"])
+    return own.select("delivery_id", "enrichment_key", *CELL_DAY, cause.alias("cause")).dropna(subset="cause")
+
+
 def orphan_weather_records(records: DataFrame, *event_sets: DataFrame) -> DataFrame:
     """The records whose key belongs to no event of any of the sets."""
     timed = [events.where(F.col("time_ms").isNotNull()) for events in event_sets]
@@ -136,7 +157,8 @@ def orphan_weather_records(records: DataFrame, *event_sets: DataFrame) -> DataFr
 
 def join_fanout(events: DataFrame, records: DataFrame) -> DataFrame:
     """The cell-days where several records multiply the deliveries, and their share of all joined rows."""
-    sizes = materialize(cell_day_sizes(joinable_quakes(events), joinable_weather(records), F.count_distinct("id").alias("events")))
+    distinct_ids = F.count_distinct("id").alias("events")
+    sizes = materialize(cell_day_sizes(joinable_quakes(events), joinable_weather(records), distinct_ids))
     all_rows = sizes.select(F.sum("joined_rows")).scalar()
     return sizes.where(F.col("records") > 1).withColumn("share", F.col("joined_rows") / all_rows)
 

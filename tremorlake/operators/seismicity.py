@@ -2,6 +2,7 @@
 
 import math
 from datetime import timedelta
+from functools import partial
 from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,7 +18,7 @@ from tremorlake.functions.events import (
 )
 from tremorlake.functions.geo import hundredths, on_globe, square_index
 from tremorlake.functions.times import DAY, microseconds, utc_date
-from tremorlake.operators.components import connected_components
+from tremorlake.operators.components import describe_components
 from tremorlake.operators.history import last_deliveries
 from tremorlake.operators.keyed import join_null_safe, union_all
 from tremorlake.operators.proximity import SPACE_AND_TIME, Reach, in_space_time, search_nearby
@@ -34,7 +35,7 @@ SPIKE_PRIOR_DAYS = 7
 _EVENTS_PER_BOX = 2048
 _HALF_MAGNITUDE_BIN = 0.05
 
-# A cell and day as one number. The strides leave room for every coordinate in hundredths and its neighbours.
+# These leave room for every coordinate in hundredths and its neighbours.
 _LATITUDE_STRIDE = 40_000
 _DAY_STRIDE = _LATITUDE_STRIDE * 20_000
 
@@ -55,14 +56,19 @@ def magnitude_frequency(events: DataFrame) -> DataFrame:
 
 
 def activity_spike_days(gold: DataFrame) -> DataFrame:
-    """The days on which a one-degree square had several events, and over three times its daily mean of the week before."""
-    area = [square_index("latitude", 1).alias("lat_floor"), square_index("longitude", 1).alias("lon_floor")]
-    events = gold.where(has_event_key() & on_globe()).select(*area, *EVENT_KEY).distinct()
-    days = events.groupBy("lat_floor", "lon_floor", utc_date("quake_time").alias("quake_day")).agg(F.count("*").alias("events"))
-    week_before = Window.partitionBy("lat_floor", "lon_floor").orderBy(F.unix_date("quake_day")).rangeBetween(-SPIKE_PRIOR_DAYS, -1)
-    count = F.col("events")
+    """The days on which a one-degree square had several events, and over three times its last week's daily mean."""
+    area = {"lat_floor": square_index("latitude", 1), "lon_floor": square_index("longitude", 1)}
+    events = gold.where(has_event_key() & on_globe()).withColumns(area).select(*area, *EVENT_KEY).distinct()
+    days = events.groupBy(*area, utc_date("quake_time").alias("quake_day")).agg(F.count("*").alias("events"))
+    week_before = Window.partitionBy(*area).orderBy(F.unix_date("quake_day")).rangeBetween(-SPIKE_PRIOR_DAYS, -1)
+    count, prior = F.col("events"), F.col("prior_events")
     compared = days.withColumn("prior_events", F.zeroifnull(F.sum(count).over(week_before)))
-    return compared.where((count >= SPIKE_MIN_EVENTS) & (count * SPIKE_PRIOR_DAYS > F.col("prior_events") * SPIKE_FACTOR))
+    return compared.where((count >= SPIKE_MIN_EVENTS) & (count * SPIKE_PRIOR_DAYS > prior * SPIKE_FACTOR))
+
+
+def _node_number(day, y, x):
+    """A day and a cell, in hundredths of a degree, as one number. Takes columns or plain integers."""
+    return day * _DAY_STRIDE + y * _LATITUDE_STRIDE + x
 
 
 def swarm_clusters(events: DataFrame) -> DataFrame:
@@ -70,26 +76,23 @@ def swarm_clusters(events: DataFrame) -> DataFrame:
 
     The graph has one node per cell and day, however many deliveries share it, and at most 13 edges per node.
     """
-    day = event_date()
-    node = F.unix_date(day).cast("long") * _DAY_STRIDE + hundredths("latitude") * _LATITUDE_STRIDE + hundredths("longitude")
-    deliveries = events.where(on_the_map()).select("delivery_id", day.alias("day"), node.alias("node"))
+    node = _node_number(F.unix_date(event_date()).cast("long"), hundredths("latitude"), hundredths("longitude"))
+    deliveries = events.where(on_the_map()).select("delivery_id", event_date().alias("day"), node.alias("node"))
     nodes = materialize(
         deliveries.groupBy("node", "day").agg(F.min("delivery_id").alias("first"), F.count("*").alias("deliveries"))
     )
-    steps = [d * _DAY_STRIDE + y * _LATITUDE_STRIDE + x for d, y, x in product((-1, 0, 1), repeat=3)]
+    steps = [_node_number(*step) for step in product((-1, 0, 1), repeat=3)]
     forward = F.explode(F.array(*[F.col("node") + step for step in steps if step > 0]))
     neighbours = nodes.select(F.col("node").alias("source"), forward.alias("target"))
-    edges = neighbours.join(nodes, F.col("target") == F.col("node"), "left_semi")
-
-    members = nodes.join(connected_components(edges), "node", "left").withColumn("component", F.coalesce("component", "node"))
-    swarms = members.groupBy("component").agg(
+    swarms = describe_components(
+        nodes,
+        neighbours.join(nodes, F.col("target") == F.col("node"), "left_semi"),
         F.min("first").alias("swarm_id"),
         F.sum("deliveries").alias("swarm_size"),
         F.min("day").alias("first_day"),
         F.max("day").alias("last_day"),
     )
-    swarm_of_node = join_null_safe(members.select("node", "component"), swarms, ["component"]).drop("component")
-    return join_null_safe(deliveries.drop("day"), swarm_of_node, ["node"]).drop("node")
+    return join_null_safe(deliveries.drop("day"), swarms, ["node"]).drop("node")
 
 
 def aftershock_counts(
@@ -103,37 +106,48 @@ def aftershock_counts(
     Inside a swarm whole boxes of events are counted at once, so the work doesn't grow with the number of pairs.
     """
     latest = last_deliveries(events, "latitude", "longitude", "time_ms", "magnitude")
-    points = materialize(in_space_time(latest.where(on_the_map() & has_plausible_magnitude()), event_time()).drop("time_ms"))
+    usable = latest.where(on_the_map() & has_plausible_magnitude())
+    points = materialize(in_space_time(usable, event_time()).drop("time_ms"))
     mainshocks = points.where(F.col("magnitude") >= strong)
-    first_day_end = F.col("probe.t") + microseconds(DAY)
-
-    def smaller(other: str) -> Column:
-        return F.col(f"{other}.magnitude") < F.col("probe.magnitude")
-
-    def later(other: str) -> Column:
-        return F.col(f"{other}.t") > F.col("probe.t")
-
-    def on_first_day(other: str) -> Column:
-        return F.col(f"{other}.t") <= first_day_end
-
-    def judge(boxes: DataFrame) -> DataFrame:
-        one_period = later("low") & (F.col("high.t") <= reach.latest()) & (on_first_day("low") == on_first_day("high"))
-        doubt = F.when(F.col("far") > reach.metres, "space").when(~smaller("high"), "magnitude").when(~one_period, "time")
-        return boxes.where(smaller("low") & later("high")).withColumn("doubt", doubt)
+    axes = {**SPACE_AND_TIME, "magnitude": ("magnitude",)}
+    nearby = search_nearby(mainshocks, points.drop("id"), reach, partial(_judge_boxes, reach=reach), leaf_size, axes)
 
     def tally(rows: DataFrame, other: str, size: Column) -> DataFrame:
-        first_day = F.when(on_first_day(other), size).alias("first_day")
+        first_day = F.when(_on_first_day(other), size).alias("first_day")
         largest = F.col(f"{other}.magnitude").alias("largest")
         return rows.select("probe.id", "probe.magnitude", size.alias("aftershocks"), first_day, largest)
 
-    nearby = search_nearby(mainshocks, points.drop("id"), reach, judge, leaf_size, {**SPACE_AND_TIME, "magnitude": ("magnitude",)})
     tallies = [
-        tally(nearby.pairs.where(smaller("point") & later("point")), "point", F.lit(1).cast("long")),
+        tally(nearby.pairs.where(_smaller("point") & _later("point")), "point", F.lit(1).cast("long")),
         tally(nearby.boxes, "high", F.col("size")),
         mainshocks.select("id", "magnitude"),
     ]
-    return union_all(tallies).groupBy("id", "magnitude").agg(
+    per_mainshock = union_all(tallies).groupBy("id", "magnitude")
+    return per_mainshock.agg(
         F.zeroifnull(F.sum("aftershocks")).alias("aftershocks"),
         F.zeroifnull(F.sum("first_day")).alias("first_day"),
         F.max("largest").alias("largest_aftershock"),
     )
+
+
+def _judge_boxes(boxes: DataFrame, reach: Reach) -> DataFrame:
+    """A box counts whole if all of it is near, smaller, and in either the first day or the rest of the period."""
+    in_period = _later("low") & (F.col("high.t") <= reach.latest())
+    doubt = (
+        F.when(F.col("far") > reach.metres, "space")
+        .when(~_smaller("high"), "magnitude")
+        .when(~in_period | (_on_first_day("low") != _on_first_day("high")), "time")
+    )
+    return boxes.where(_smaller("low") & _later("high")).withColumn("doubt", doubt)
+
+
+def _smaller(other: str) -> Column:
+    return F.col(f"{other}.magnitude") < F.col("probe.magnitude")
+
+
+def _later(other: str) -> Column:
+    return F.col(f"{other}.t") > F.col("probe.t")
+
+
+def _on_first_day(other: str) -> Column:
+    return F.col(f"{other}.t") <= F.col("probe.t") + microseconds(DAY)

@@ -2,6 +2,7 @@
 
 from datetime import timedelta
 from functools import reduce
+from http import HTTPStatus
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,7 +13,16 @@ from tremorlake.functions.events import event_time, has_position, on_the_map
 from tremorlake.functions.geo import on_globe
 from tremorlake.functions.hourly import reading_times, series_length, zip_hourly
 from tremorlake.functions.times import HOUR, format_request_time, microseconds, parse_reading_time, parse_record_time, time_bucket, utc_date
-from tremorlake.operators.enrich import ARCHIVE, FORECAST, filter_enrichable, has_all_measures, skip_enriched
+from tremorlake.operators.enrich import (
+    ARCHIVE,
+    FORECAST,
+    REQUEST_KEY,
+    by_request,
+    filter_enrichable,
+    has_all_measures,
+    skip_enriched,
+)
+from tremorlake.operators.history import current_versions
 from tremorlake.operators.keyed import greatest_per_key, join_null_safe, least_per_key, union_all
 from tremorlake.operators.proximity import Reach, in_space_time, search_nearby
 from tremorlake.schemas import HOURLY, MEASURES
@@ -81,18 +91,34 @@ def response_health(responses: DataFrame) -> DataFrame:
     return conditions.agg(F.sum("responses").alias("responses"), F.sum("readings").alias("readings"))
 
 
+def retry_backlog(responses: DataFrame) -> DataFrame:
+    """The requests that were never answered, with their attempts and whether the last failure may pass."""
+    status, last_status = F.col("http_status"), F.col("last_status")
+    requests = by_request(responses).groupBy(*REQUEST_KEY)
+    history = requests.agg(
+        F.count("*").alias("attempts"),
+        F.min("fetched_at").alias("first_attempt"),
+        F.max("fetched_at").alias("last_attempt"),
+        F.max_by(status, "response_id").alias("last_status"),
+        F.count_if(status == 200).alias("answers"),
+    )
+    transient = last_status.isNull() | (last_status == HTTPStatus.TOO_MANY_REQUESTS.value) | (last_status >= 500)
+    return history.where(F.col("answers") == 0).drop("answers").withColumn("worth_retrying", transient)
+
+
 def forecast_archive_error(responses: DataFrame) -> DataFrame:
     """Per measure and day, how far forecast readings lie from archive readings of the same place and time."""
     source = F.col("source")
-    answered = responses.where((F.col("http_status") == 200) & source.isin(FORECAST, ARCHIVE))
-    # Few places were asked of both services; only their series are unpacked.
-    shared = answered.groupBy(*POSITION).agg(F.every(source == FORECAST).alias("only_forecast"), F.every(source == ARCHIVE).alias("only_archive"))
-    compared = answered.join(shared.where(~F.col("only_forecast") & ~F.col("only_archive")), list(POSITION), "left_semi")
+    answered = responses.where((F.col("http_status") == 200) & source.isin(FORECAST, ARCHIVE) & has_position())
+    # Few places were asked of both services, and only their series are unpacked.
+    places = answered.groupBy(*POSITION).agg(F.count_if(source == FORECAST).alias("forecasts"), F.count("*").alias("n"))
+    compared = join_null_safe(answered, places.where("forecasts BETWEEN 1 AND n - 1"), POSITION, "left_semi")
 
     def latest(name: str) -> Column:
         return F.max_by(F.struct(*MEASURES), F.when(source == name, F.col("precedence"))).alias(name)
 
-    pairs = _timed(flatten_hourly_readings(compared)).groupBy(*POSITION, "reading_time").agg(latest(FORECAST), latest(ARCHIVE))
+    readings = _timed(flatten_hourly_readings(compared))
+    pairs = readings.groupBy(*POSITION, "reading_time").agg(latest(FORECAST), latest(ARCHIVE))
     differences = [(F.col(FORECAST)[name] - F.col(ARCHIVE)[name]).alias(name) for name in MEASURES]
     errors = pairs.select(utc_date("reading_time").alias("reading_date"), *differences)
     error = F.col("error")
@@ -174,6 +200,30 @@ def nearest_weather_fallback(
     return least_per_key(union_all([candidates, no_candidate]), ["delivery_id"], order).drop("gap")
 
 
+def events_with_best_weather(events: DataFrame, records: DataFrame) -> DataFrame:
+    """The current version of every event on the map, exactly once, with the best weather that the store has for it.
+
+    ``weather_source`` is own for a complete record under its key, nearby for the closest other one, and else none.
+    """
+    columns = ("id", "delivery_id", "time_ms", *POSITION, "magnitude", "location")
+    latest = current_versions(events.select(*columns, "updated_ms")).select(*columns)
+    current = materialize(filter_enrichable(latest.where(on_the_map())))
+    complete = records.where(has_all_measures())
+    own = current.select("delivery_id", "enrichment_key").join(complete, "enrichment_key")
+    weather = union_all(
+        [
+            own.select("delivery_id", "enrichment_key", *MEASURES, F.lit("own").alias("weather_source")),
+            nearest_weather_fallback(current, complete).withColumn(
+                "weather_source", F.when(F.col("enrichment_key").isNull(), "none").otherwise("nearby")
+            ),
+        ]
+    )
+    described = current.drop("enrichment_key").join(weather, "delivery_id").withColumn("event_time", event_time())
+    return described.select(
+        "id", "event_time", *POSITION, "magnitude", "location", "weather_source", "enrichment_key", "distance_m", *MEASURES
+    )
+
+
 def _whole_metres(distance: str) -> Column:
     return F.floor(F.col(distance) + 0.5)
 

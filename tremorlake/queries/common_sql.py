@@ -132,6 +132,14 @@ READINGS = f"""readings AS (
 SOURCE = f"CASE WHEN event_date >= {TODAY} - 1 THEN 'forecast' ELSE 'archive' END"
 
 
+def current_versions(events: str) -> str:
+    """Defines ``current_versions``: the newest version of each id."""
+    return f"""current_versions AS (
+    SELECT * FROM {events} WHERE id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY id ORDER BY updated_ms DESC NULLS LAST, delivery_id DESC) = 1
+)"""
+
+
 def matches(events: str, source: str = SOURCE) -> str:
     """Defines ``matches``: the rows of a SELECT, each with the id of its answer and its nearest reading."""
     return f"""{READINGS}, answered AS (

@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tremorlake.functions.events import event_time
 from tremorlake.operators import enrich, monitoring, weather
 from tremorlake.operators.ingest import parse_event_lines
 from tremorlake.plans import enrich as jobs
@@ -16,6 +17,11 @@ from tremorlake.sources.weather_service import StoredAnswers
 from tremorlake.sources.weather_store import read_weather
 
 
+def _routed(snapshot: Snapshot, now: datetime) -> DataFrame:
+    waiting = enrich.skip_enriched(enrich.filter_enrichable(snapshot.events()), snapshot.table("weather_records"))
+    return enrich.route_requests(waiting, now.date())
+
+
 def enrich_latest_landing(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME) -> DataFrame:
     """Enrich the latest landing folder, and list the records that this adds to the store."""
     snapshot = Snapshot(spark, data_dir)
@@ -50,8 +56,7 @@ def refresh_weather_from_archive(spark: SparkSession, data_dir: str) -> DataFram
 def lookup_weather_requests(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME) -> DataFrame:
     """Send each distinct request of the events without weather once, and list it with its stored answer's id."""
     snapshot = Snapshot(spark, data_dir)
-    waiting = enrich.skip_enriched(enrich.filter_enrichable(snapshot.events()), snapshot.table("weather_records"))
-    requests = enrich.distinct_requests(enrich.route_requests(waiting, now.date()))
+    requests = enrich.distinct_requests(_routed(snapshot, now))
     service = StoredAnswers(recorded_weather(snapshot), new_lake(spark).weather_answers, now.date())
     answered = enrich.lookup_weather(requests.withColumnRenamed("hourly", "variables"), service.respond(requests))
     return answered.drop("hourly").withColumnRenamed("variables", "hourly")
@@ -102,3 +107,20 @@ def nearest_weather_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     """For deliveries without a record of their own, the closest one within 50 km and three hours."""
     snapshot = Snapshot(spark, data_dir)
     return weather.nearest_weather_fallback(snapshot.events(), snapshot.table("weather_records"))
+
+
+def events_awaiting_weather(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME) -> DataFrame:
+    """The work of the next backfill: each delivery whose key isn't stored, and the service that it goes to."""
+    routed = _routed(Snapshot(spark, data_dir), now)
+    return routed.select("delivery_id", "enrichment_key", event_time().alias("event_time"), *enrich.REQUEST_KEY)
+
+
+def weather_retry_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weather requests that have only ever failed, and which of them are worth sending again."""
+    return weather.retry_backlog(Snapshot(spark, data_dir).table("weather_responses"))
+
+
+def events_with_best_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per event with its own or the closest weather: the join without lost or multiplied events."""
+    snapshot = Snapshot(spark, data_dir)
+    return weather.events_with_best_weather(snapshot.events(), snapshot.table("weather_records"))

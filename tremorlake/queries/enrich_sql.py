@@ -11,6 +11,7 @@ from tremorlake.queries.common_sql import (
     RECORD_COLUMNS,
     SOURCE,
     TODAY,
+    current_versions,
     matches,
     metres,
     new_records,
@@ -147,16 +148,53 @@ WHERE reading_time > event_time - INTERVAL 6 HOUR AND reading_time <= event_time
 GROUP BY delivery_id
 """
 
-NEAREST_WEATHER_FALLBACK = f"""
-WITH {HISTORY}, waiting AS (SELECT * FROM history WHERE {ON_GLOBE} AND time_ms <> 0 AND {_NOT_DONE}),
-usable AS (SELECT *, {record_time("quake_time")} AS time FROM weather_records WHERE {ON_GLOBE} AND {HAS_MEASURES}),
-closest AS (
+
+def _closest(events: str) -> str:
+    """Defines ``closest``: the nearest usable record for those of the ``events`` that have one in reach."""
+    return f"""usable AS (
+    SELECT *, {record_time("quake_time")} AS time FROM weather_records WHERE {ON_GLOBE} AND {HAS_MEASURES}
+), closest AS (
     SELECT delivery_id, r.enrichment_key, CAST(round({metres("e", "r")}) AS BIGINT) AS distance_m, {MEASURES}
-    FROM waiting e JOIN usable r ON time BETWEEN event_time - INTERVAL 3 HOUR AND event_time + INTERVAL 3 HOUR
+    FROM {events} e JOIN usable r ON time BETWEEN event_time - INTERVAL 3 HOUR AND event_time + INTERVAL 3 HOUR
     WHERE distance_m <= 50000
     QUALIFY row_number() OVER (
         PARTITION BY delivery_id ORDER BY distance_m, abs(epoch_us(time) - time_ms * 1000), r.enrichment_key
     ) = 1
-)
+)"""
+
+
+NEAREST_WEATHER_FALLBACK = f"""
+WITH {HISTORY}, waiting AS (SELECT * FROM history WHERE {ON_GLOBE} AND time_ms <> 0 AND {_NOT_DONE}),
+{_closest("waiting")}
 SELECT * FROM (SELECT delivery_id FROM waiting) LEFT JOIN closest USING (delivery_id)
 """
+
+EVENTS_WITH_BEST_WEATHER = f"""
+WITH {HISTORY}, {current_versions("history")},
+mapped AS (SELECT * FROM current_versions WHERE {ON_GLOBE} AND time_ms <> 0), {_closest("mapped")},
+own AS (
+    SELECT delivery_id, enrichment_key, NULL AS distance_m, {MEASURES}
+    FROM mapped JOIN weather_records USING (enrichment_key) WHERE {HAS_MEASURES}
+), best AS (
+    SELECT *, 'own' AS source FROM own UNION ALL SELECT *, 'nearby' FROM closest ANTI JOIN own USING (delivery_id)
+)
+SELECT id, event_time, latitude, longitude, magnitude, location, coalesce(source, 'none') AS weather_source,
+    best.enrichment_key, distance_m, {MEASURES}
+FROM mapped LEFT JOIN best USING (delivery_id)
+"""
+
+EVENTS_AWAITING_WEATHER = f"""
+WITH {HISTORY}
+SELECT delivery_id, enrichment_key, event_time, {SOURCE} AS source, latitude, longitude,
+    if(source = 'archive', event_date, NULL) AS start_date
+FROM history WHERE {ENRICHABLE} AND {_NOT_DONE}
+"""
+
+WEATHER_RETRY_BACKLOG = f"""
+SELECT source, latitude, longitude, if(source = 'archive', start_date, NULL) AS start_date, count(*) AS attempts,
+    {utc("min(fetched_at)")} AS first_attempt, {utc("max(fetched_at)")} AS last_attempt,
+    last(http_status ORDER BY response_id) AS last_status,
+    coalesce(last_status = 429 OR last_status >= 500, true) AS worth_retrying
+FROM weather_responses WHERE source IN ('forecast', 'archive')
+GROUP BY 1, 2, 3, 4 HAVING count(*) FILTER (http_status = 200) = 0
+"""

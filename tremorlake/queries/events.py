@@ -18,6 +18,16 @@ def event_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.revision_history(Snapshot(spark, data_dir).events())
 
 
+def redelivery_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each day's traffic is news, and how much repeats or is already outdated."""
+    return history.redelivery_profile(Snapshot(spark, data_dir).events())
+
+
+def revision_drift_by_network(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each network's first reports can be trusted."""
+    return history.revision_drift(Snapshot(spark, data_dir).events())
+
+
 def event_alias_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The several ids of one event, resolved to the least of them."""
     return history.alias_groups(Snapshot(spark, data_dir).events())

@@ -1,13 +1,21 @@
 """What the event queries return, in DuckDB SQL."""
 
-from tremorlake.queries.common_sql import GOLD, HISTORY, LAST_DELIVERIES, ON_GLOBE, hundredths, label, metres
+from tremorlake.queries.common_sql import (
+    GOLD,
+    HISTORY,
+    LAST_DELIVERIES,
+    ON_GLOBE,
+    current_versions,
+    hundredths,
+    label,
+    metres,
+    snap,
+)
 
 LATEST_EVENT_VERSIONS = f"""
-WITH {HISTORY}
-SELECT id, delivery_id, event_time, longitude, latitude, depth, magnitude, location, status,
-    count(*) OVER (PARTITION BY id) AS deliveries
-FROM history WHERE id IS NOT NULL
-QUALIFY row_number() OVER (PARTITION BY id ORDER BY updated_ms DESC NULLS LAST, delivery_id DESC) = 1
+WITH {HISTORY}, {current_versions("history")}
+SELECT id, delivery_id, event_time, longitude, latitude, depth, magnitude, location, status, deliveries
+FROM current_versions JOIN (SELECT id, count(*) AS deliveries FROM history GROUP BY id) USING (id)
 """
 
 EVENT_REVISION_HISTORY = f"""
@@ -23,6 +31,33 @@ SELECT id, version, magnitude, longitude, latitude, time_ms, min(arrived_at) AS
 FROM numbered GROUP BY id, version, magnitude, longitude, latitude, time_ms
 """
 
+REDELIVERY_PROFILE = f"""
+WITH {HISTORY}, compared AS (
+    SELECT CAST(arrived_at AS DATE) AS arrival_date, coalesce(CAST(updated_ms AS HUGEINT), -(1::HUGEINT << 70)) AS version,
+        max(version) OVER (
+            PARTITION BY id ORDER BY arrived_at, delivery_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+        ) AS known
+    FROM history WHERE id IS NOT NULL
+)
+SELECT arrival_date, count(*) AS deliveries, count(*) FILTER (known IS NULL) AS new_events,
+    count(*) FILTER (version > known) AS revisions, count(*) FILTER (version = known) AS repeats,
+    count(*) FILTER (version < known) AS outdated
+FROM compared GROUP BY arrival_date
+"""
+
+REVISION_DRIFT_BY_NETWORK = f"""
+WITH {HISTORY}, reports AS (
+    SELECT *, if(magnitude BETWEEN -3 AND 10, magnitude, NULL) AS size,
+        ({snap("latitude")}, {snap("longitude")}, event_date) AS cell_day
+    FROM history
+), {current_versions("reports")},
+firsts AS (SELECT * FROM reports QUALIFY row_number() OVER (PARTITION BY id ORDER BY arrived_at, delivery_id) = 1)
+SELECT c.net, count(*) AS events, count(*) FILTER (c.cell_day IS DISTINCT FROM f.cell_day) AS moved_cell_or_day,
+    count(*) FILTER (c.size <> f.size) AS changed_magnitude, avg(c.size - f.size) AS mean_change,
+    avg(abs(c.size - f.size)) AS mean_abs_change, max(abs(c.size - f.size)) AS max_abs_change
+FROM current_versions c JOIN firsts f USING (id) GROUP BY c.net
+"""
+
 EVENT_ALIAS_GROUPS = f"""
 WITH RECURSIVE {HISTORY}, named AS (
     SELECT * FROM (SELECT delivery_id, unnest([id] || string_split(coalesce(ids, ''), ',')) AS alias FROM history)

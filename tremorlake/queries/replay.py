@@ -2,8 +2,10 @@
 
 import uuid
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 from tremorlake.lake import Lake
@@ -34,8 +36,10 @@ def new_lake(spark: SparkSession) -> Lake:
 def restore(snapshot: Snapshot, layers: Sequence[str], lake: Lake | None = None) -> Lake:
     """Store the snapshot's rows, unchanged, as some of the ``LAYERS`` of a lake, by default a new one."""
     lake = lake or new_lake(snapshot.spark)
-    for layer in layers:
-        _RESTORE[layer](snapshot, lake)
+    with_callers_job_group = inheritable_thread_target(snapshot.spark)
+    with ThreadPoolExecutor() as pool:
+        for job in [pool.submit(with_callers_job_group(_RESTORE[layer]), snapshot, lake) for layer in layers]:
+            job.result()
     return lake
 
 

@@ -8,13 +8,12 @@ from tremorlake.queries.common_sql import (
     MEASURES,
     PROCESSED,
     cell_days,
+    current_versions,
     new_records,
     snap,
     utc,
 )
 
-_IS_CURRENT = "row_number() OVER (PARTITION BY id ORDER BY updated_ms DESC NULLS LAST, delivery_id DESC) = 1"
-
 STREAM_LANDING_DELIVERY = f"SELECT strftime({utc('arrived_at')}, '%Y/%m/%d') AS folder, line FROM raw_lines"
 
 STREAM_LANDING_HEALTH = f"""
@@ -29,15 +28,14 @@ FROM checked GROUP BY arrival_hour
 STREAM_INCREMENTAL_ENRICHMENT = f"WITH {HISTORY}, {new_records('history', order='ASC')} SELECT * FROM new_records"
 
 STREAM_LATEST_VERSIONS = f"""
-WITH {LINES}
-SELECT id, delivery_id AS line_id, updated_ms, time_ms, magnitude, longitude, latitude
-FROM lines WHERE id IS NOT NULL QUALIFY {_IS_CURRENT}
+WITH {LINES}, {current_versions("lines")}
+SELECT id, delivery_id AS line_id, updated_ms, time_ms, magnitude, longitude, latitude FROM current_versions
 """
 
 STREAM_DAILY_MAGNITUDE = f"""
-WITH {HISTORY}, versions AS (SELECT * FROM history WHERE id IS NOT NULL QUALIFY {_IS_CURRENT})
+WITH {HISTORY}, {current_versions("history")}
 SELECT event_date AS quake_day, count(*) AS events, avg(magnitude) AS avg_magnitude, max(magnitude) AS max_magnitude
-FROM versions WHERE time_ms <> 0 GROUP BY quake_day
+FROM current_versions WHERE time_ms <> 0 GROUP BY quake_day
 """
 
 STREAM_QUAKE_WEATHER_JOIN = f"""

@@ -23,6 +23,12 @@ def standardize_quakes(spark: SparkSession, data_dir: str) -> DataFrame:
     return transform.standardize_events(Snapshot(spark, data_dir).events()).select("delivery_id", *transform.QUAKE_COLUMNS, key)
 
 
+def standardize_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weather records as the join sees them: snapped to their cell, with a typed time and date."""
+    weather = transform.standardize_weather(Snapshot(spark, data_dir).table("weather_records"))
+    return weather.select("enrichment_key", *transform.WEATHER_COLUMNS)
+
+
 def transform_to_processed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the processed layer from the JSON of the raw history and the weather store, and list it."""
     snapshot = Snapshot(spark, data_dir)
@@ -51,6 +57,12 @@ def weather_coverage_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.weather_coverage_by_day(snapshot.events(), snapshot.table("weather_records"))
 
 
+def own_weather_lost_in_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The deliveries whose own weather record lies in another cell or day, or can't be joined at all."""
+    snapshot = Snapshot(spark, data_dir)
+    return monitoring.own_weather_lost(snapshot.events(), snapshot.table("weather_records"))
+
+
 def register_processed_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register the processed folder in the catalog, and summarise each date of the table read by name."""
     table = restore(Snapshot(spark, data_dir), ["processed"]).processed

@@ -24,6 +24,12 @@ SELECT delivery_id, id, {snap("h.latitude")} AS latitude, {snap("h.longitude")}
 FROM history h WHERE coordinates IS NOT NULL AND time_ms IS NOT NULL
 """
 
+STANDARDIZE_WEATHER = f"""
+WITH {HISTORY}, {cell_days(records="(FROM weather_records WHERE quake_time IS NOT NULL)")}
+SELECT enrichment_key, weather_latitude, weather_longitude, weather_time, weather_date, {MEASURES}
+FROM weather WHERE weather_latitude + weather_longitude IS NOT NULL
+"""
+
 TRANSFORM_TO_PROCESSED = f"WITH {HISTORY}, {cell_days()} SELECT {PROCESSED_COLUMNS} FROM pairs"
 
 TRANSFORM_ONE_PER_EVENT = f"""{TRANSFORM_TO_PROCESSED}
@@ -47,6 +53,15 @@ SELECT quake_date, count(*) AS deliveries, count(*) FILTER (own) AS with_own, co
 FROM quakes LEFT JOIN matched USING (delivery_id) GROUP BY quake_date
 """
 
+OWN_WEATHER_LOST_IN_JOIN = f"""
+WITH {HISTORY}, {cell_days()}
+SELECT delivery_id, enrichment_key, quake_date, latitude, longitude,
+    CASE WHEN weather_date IS NULL OR weather_latitude + weather_longitude IS NULL THEN 'unusable_record'
+        WHEN (latitude, longitude) <> (weather_latitude, weather_longitude) THEN 'other_cell' ELSE 'other_day' END AS cause
+FROM quakes JOIN weather ON own_key = enrichment_key
+WHERE delivery_id NOT IN (SELECT delivery_id FROM pairs WHERE own_key = enrichment_key)
+"""
+
 REGISTER_PROCESSED_TABLE = f"""
 WITH {PROCESSED}
 SELECT quake_date, count(*) AS row_count, count(DISTINCT id) AS event_count,

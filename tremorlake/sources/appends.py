@@ -1,7 +1,7 @@
 """Appends that happen once, however often a job is stopped and started.
 
-Spark writes the batch beside its target. A note then lists where each file belongs, and the files are moved there.
-Before the note exists the target is untouched; after it, a restart only moves the files that are still waiting.
+Spark writes the batch beside its target. A note then marks it as complete, and its files are moved in. Before the
+note exists the target is untouched; after it, a restart only moves the files that are still waiting.
 """
 
 import uuid
@@ -18,45 +18,23 @@ def journal_of(target: str) -> str:
     return f"{target.rstrip('/')}.journal"
 
 
-def append_once(
-    spark: SparkSession,
-    target: str,
-    batch_id: str | None,
-    write: Callable[[str], None],
-    place: Callable[[str], str] | None = None,
-) -> None:
+def append_once(spark: SparkSession, target: str, batch_id: str | None, write: Callable[[str], None]) -> None:
     """Add the files that ``write(folder)`` produces to ``target``, unless ``batch_id`` was added before.
 
-    Without a ``batch_id`` every call appends. ``place`` maps a written file's relative path to its final one.
+    Without a ``batch_id`` every call appends.
     """
     files = Files(spark, target)
-    entry = f"{journal_of(target)}/appends/batch-{quote(batch_id or uuid.uuid4().hex, safe='')}"
-    note = f"{entry}/files.json"
+    attempt = f"attempt-{uuid.uuid4().hex}"
+    entry = f"{journal_of(target)}/appends/{'batch-' + quote(batch_id, safe='') if batch_id else attempt}"
+    note = f"{entry}/complete.json"
     files.make_folder(target)
     if files.exists(note):
-        plan = files.read_note(note)
-        staged = f"{entry}/{plan['attempt']}"
-        _move_all(files, staged, target, {name: plan["places"][name] for name in files.walk(staged)})
+        files.merge(f"{entry}/{files.read_note(note)}", target)
         return
 
-    attempt = f"attempt-{uuid.uuid4().hex}"
     staged = f"{entry}/{attempt}"
     write(staged)
-    places = {name: place(name) if place else name for name in files.walk(staged)}
     if batch_id:
-        files.write_note(note, {"attempt": attempt, "places": places})
-    _move_all(files, staged, target, places)
+        files.write_note(note, attempt)
+    files.merge(staged, target)
     files.remove(staged if batch_id else entry)
-
-
-def _move_all(files: Files, staged: str, target: str, places: dict[str, str]) -> None:
-    """Move every file, or take back those already moved when one fails."""
-    moved = []
-    try:
-        for name, final_name in places.items():
-            files.move(f"{staged}/{name}", f"{target}/{final_name}")
-            moved.append(name)
-    except Exception:
-        for name in moved:
-            files.move(f"{target}/{places[name]}", f"{staged}/{name}")
-        raise

@@ -38,6 +38,18 @@ class Files:
         if not self._system.rename(self._path(source), self._path(target)):
             raise OSError(f"could not move {source} to {target}")
 
+    def merge(self, source: str, target: str) -> None:
+        """Move what ``source`` holds into ``target``, or take back what was moved when one step fails."""
+        moved = []
+        try:
+            for name in list(self._missing(source, target)):
+                self.move(f"{source}/{name}", f"{target}/{name}")
+                moved.append(name)
+        except Exception:
+            for name in moved:
+                self.move(f"{target}/{name}", f"{source}/{name}")
+            raise
+
     def remove(self, path: str) -> None:
         """Only for what the caller wrote itself in this run."""
         self._system.delete(self._path(path), True)
@@ -59,6 +71,14 @@ class Files:
         finally:
             stream.close()
 
+    def _missing(self, source: str, target: str) -> Iterator[str]:
+        """The files and whole folders below ``source`` that ``target`` lacks."""
+        for name, is_folder in self._entries(source):
+            if not self.exists(f"{target}/{name}"):
+                yield name
+            elif is_folder:
+                yield from (f"{name}/{inner}" for inner in self._missing(f"{source}/{name}", f"{target}/{name}"))
+
     def _entries(self, folder: str) -> list[tuple[str, bool]]:
         if not self.exists(folder):
             return []

@@ -84,7 +84,8 @@ class Folder:
             stored, written = self.dates(spark), staged.dates(spark)
             emptied = (stored if dates is None else stored.intersection(dates)) - written
             plan = {"added": written - stored, "replaced": written & stored, "emptied": emptied}
-        files.write_note(f"{entry}/plan.json", {step: [day and str(day) for day in days] for step, days in plan.items()})
+        as_text = {step: [day and day.isoformat() for day in days] for step, days in plan.items()}
+        files.write_note(f"{entry}/plan.json", as_text)
         self._apply(spark, entry)
         files.remove(f"{entry}/plan.json")
         files.remove(entry)
@@ -121,8 +122,9 @@ class Folder:
             writer = self._writer(staged.read(spark, plan["replaced"])).partitionBy(self.date_column)
             writer.option("partitionOverwriteMode", "dynamic").save(self.path)
         for day in plan["added"]:
-            for name in files.names(staged._subfolder(day)):
-                files.move(f"{staged._subfolder(day)}/{name}", f"{self._subfolder(day)}/{name}")
+            if not files.exists(self._subfolder(day)):
+                files.move(staged._subfolder(day), self._subfolder(day))
+            files.merge(staged._subfolder(day), self._subfolder(day))
         for day in plan["emptied"]:
             self._writer(no_rows(spark, self.schema).drop(self.date_column)).save(self._subfolder(day))
 

@@ -10,8 +10,10 @@ from datetime import UTC, date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tremorlake.functions.times import DAY, parse_reading_time, time_bucket, utc_date
+from tremorlake.schemas import FEATURE
 from tremorlake.sources.appends import append_once
 from tremorlake.sources.files import Files
 
@@ -27,20 +29,19 @@ def write_landing(lines: DataFrame, path: str, batch_id: str | None = None) -> N
 
     Range partitioning spreads a busy date over many tasks and numbers their files in delivery order.
     """
-    order = ["ingest_date", "delivery_id"]
+    spark, order = lines.sparkSession, ["ingest_date", "delivery_id"]
     text = _replace_marks(F.col("line"), rf"\A{_MARK}+", "$0$0")
     dated = lines.select(utc_date("arrived_at").alias("ingest_date"), "delivery_id", text.alias("line"))
     ordered = dated.repartitionByRange(*order).sortWithinPartitions(*order).drop("delivery_id")
-    stamp = f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
 
     def write(staged: str) -> None:
-        ordered.write.partitionBy("ingest_date").option("compression", "none").text(staged)
+        files, written, stamp = Files(spark, path), f"{staged}/_written", f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
+        ordered.write.partitionBy("ingest_date").option("compression", "none").text(written)
+        for name in list(files.walk(written)):
+            year, month, day, part, suffix = _STAGED_NAME.fullmatch(name).groups()
+            files.move(f"{written}/{name}", f"{staged}/{year}/{month}/{day}/events-{stamp}-{part:0>9}-{suffix}.json")
 
-    def place(name: str) -> str:
-        year, month, day, part, suffix = _STAGED_NAME.fullmatch(name).groups()
-        return f"{year}/{month}/{day}/events-{stamp}-{int(part):09d}-{suffix}.json"
-
-    append_once(lines.sparkSession, path, batch_id, write, place)
+    append_once(spark, path, batch_id, write)
 
 
 def read_landing(spark: SparkSession, path: str, days: Iterable[date] | None = None) -> DataFrame:
@@ -49,6 +50,14 @@ def read_landing(spark: SparkSession, path: str, days: Iterable[date] | None = N
     return _as_lines(spark.read.text(folders, recursiveFileLookup=True), F.monotonically_increasing_id())
 
 
+def read_raw_events(spark: SparkSession, path: str, schema: StructType | None = FEATURE) -> DataFrame:
+    """The raw layer as nested features, for exploring. With ``schema=None`` every member is found by an extra scan.
+
+    Spark's JSON reader is lenient about types and trailing text, so the jobs use ``parse_event_lines`` instead.
+    """
+    return spark.read.json(path, schema, recursiveFileLookup=True)
+
+
 def follow_landing(spark: SparkSession, path: str) -> DataFrame:
     """The lines as a stream. A stream can't number the lines of a file, so their text orders them."""
     return _as_lines(spark.readStream.text(path, recursiveFileLookup=True), F.col("value"))

@@ -29,10 +29,9 @@ class Table:
         No file is copied, and every date takes its schema from the table.
         """
         folder = self.folder
-        database, name = self.name.split(".")
-        qualified = f"`{database}`.`{name}`"
+        database, qualified = _identifier(self.name.partition(".")[0]), _identifier(self.name)
         Files(spark, folder.path).make_folder(folder.path)
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {_quoted(folder.path.rpartition('/')[0])}")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {_quoted(folder.path.rpartition('/')[0])}")
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {qualified} ({folder.schema.toDDL()}) USING {folder.format} "
             f"PARTITIONED BY ({folder.date_column}) LOCATION {_quoted(folder.path)}"
@@ -44,6 +43,12 @@ class Table:
         return spark.table(self.name).select(*self.folder.schema.names)
 
 
+def _identifier(name: str) -> str:
+    if not re.fullmatch(r"\w+(\.\w+)*", name):
+        raise ValueError(f"not a plain name: {name!r}")
+    return ".".join(f"`{part}`" for part in name.split("."))
+
+
 def _quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
@@ -78,6 +83,15 @@ def append_gold(rows: DataFrame, table: Table, batch_id: str | None = None) -> N
     table.register(rows.sparkSession)
 
 
+def append_to_catalog(rows: DataFrame, name: str, provider: str) -> None:
+    """Append to a gold table that a catalog manages itself, such as one in a transactional format like Iceberg."""
+    spark = rows.sparkSession
+    definition = f"({GOLD.toDDL()}) USING {_identifier(provider)} PARTITIONED BY (quake_date)"
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {_identifier(name)} {definition}")
+    balanced = rows.to(GOLD).hint("rebalance", "quake_date")
+    balanced.select(*spark.table(name).columns).write.insertInto(name)
+
+
 def read_gold(spark: SparkSession, name: str, time_range: TimeRange | None = None) -> DataFrame:
     """A gold table or view of any catalog, optionally only the rows of a time range.
 
