@@ -143,12 +143,21 @@ def _weather_records(random: Random, events: list[tuple]) -> list[dict]:
     records = {}
     for name, longitude, latitude, time in random.sample(events, 260):
         key_time, text = f"{time:%Y-%m-%dT%H-%M-%S}", _iso(time)
-        odd_keys = [key_time, f"gone_{key_time}", f"{name}_2024-02-30T00-00-00", f"{name}_{key_time} ", f"a\n_{key_time}", ""]
+        odd_keys = [
+            key_time,
+            f"gone_{key_time}",
+            f"{name}_2024-02-30T00-00-00",
+            f"{name}_{key_time} ",
+            f"a\n_{key_time}",
+            "",
+        ]
         key = _sometimes(random, 0.3, odd_keys, f"{name}_{key_time}")
         records[key] = {
             "enrichment_key": key,
             "written_at": NOW + timedelta(hours=random.choice([-30, -1, -1, 0, 5])),
-            "quake_time": _sometimes(random, 0.15, [*JUNK_TIMES, text[:16], text[:19] + ".5", text + "\n", text[:19]], text),
+            "quake_time": _sometimes(
+                random, 0.15, [*JUNK_TIMES, text[:16], text[:19] + ".5", text + "\n", text[:19]], text
+            ),
             "latitude": latitude,
             "longitude": longitude,
             **{name: random.choice(READING_VALUES) for name in MEASURES},
@@ -159,7 +168,9 @@ def _weather_records(random: Random, events: list[tuple]) -> list[dict]:
 def _feed_responses(random: Random, features: list[dict]) -> list[dict]:
     responses = []
     for number in random.sample(range(1000), 70):
-        elements = [_sometimes(random, 0.1, [None, 7, "text", []], _mistyped(random, f)) for f in random.sample(features, 8)]
+        elements = [
+            _sometimes(random, 0.1, [None, 7, "text", []], _mistyped(random, f)) for f in random.sample(features, 8)
+        ]
         body = json.dumps({"features": elements}, indent=random.choice([None, 1]), ensure_ascii=random.random() < 0.5)
         odd_bodies = [None, body[:-9], body + "}", f"[{body}]", "{}", '{"Features": [1]}']
         odd_bodies += [f'{{"features": {value}}}' for value in ("null", "[]", "{}", '"[1]"', "[null]")]

@@ -73,7 +73,9 @@ def archive_answer(series: Mapping | None, position=(20.123, 10.456), day="2024-
     return {"response_id": 1, "fetched_at": NOW, "http_status": 200, "hourly": series, **request, **columns}
 
 
-def weather_record(key="a_2024-01-15T10-59-59", time="2024-01-15T10:59:59", position=(20.123, 10.456), **columns) -> dict:
+def weather_record(
+    key="a_2024-01-15T10-59-59", time="2024-01-15T10:59:59", position=(20.123, 10.456), **columns
+) -> dict:
     place = {"longitude": position[0], "latitude": position[1]}
     return {"enrichment_key": key, "quake_time": time, **place, **dict.fromkeys(schemas.MEASURES, 1.0), **columns}
 

@@ -57,5 +57,8 @@ def test_streams_follow_the_raw_layer(spark, lake, run):
 def test_a_snapshot_can_be_restored_and_queried(spark, lake, run, odd_dir, tmp_path):
     run("restore", "--snapshot", odd_dir)
     assert lake.gold.read(spark).count() == spark.read.parquet(f"{odd_dir}/gold_quakes.parquet").count()
-    cli.main(["query", "most_recent_quakes", "--snapshot", odd_dir, "--output", str(tmp_path / "out"), "--format", "json"], spark)
+    cli.main(
+        ["query", "most_recent_quakes", "--snapshot", odd_dir, "--output", str(tmp_path / "out"), "--format", "json"],
+        spark,
+    )
     assert spark.read.json(str(tmp_path / "out")).count() == 100

@@ -27,7 +27,9 @@ def gold(spark, rows):
 
 def test_the_default_range_is_the_last_30_days(spark):
     now = datetime.now(UTC)
-    rows = [layer_row(time=None, quake_time=now - timedelta(days=days), magnitude=days) for days in (-1.0, 0.1, 29.9, 30.1)]
+    rows = [
+        layer_row(time=None, quake_time=now - timedelta(days=days), magnitude=days) for days in (-1.0, 0.1, 29.9, 30.1)
+    ]
     assert bag(dashboard.event_geomap(gold(spark, rows)), "magnitude") == [(0.1,), (29.9,)]
 
 
@@ -39,7 +41,9 @@ def test_the_distribution_groups_before_it_rounds_unless_binned(spark):
 
 
 def test_a_range_reads_only_its_dates_and_the_rows_without_one(spark, lake):
-    rows = [layer_row(str(day), f"2024-01-{day} 00:00:00") for day in range(10, 20)] + [layer_row("undated", quake_date=None)]
+    rows = [
+        layer_row(str(day), f"2024-01-{day} 00:00:00") for day in range(10, 20)
+    ] + [layer_row("undated", quake_date=None)]
     append_gold(gold(spark, rows), lake.gold)
     shown = read_gold(spark, lake.gold.name, TimeRange(at("2024-01-14"), at("2024-01-16"))).select("id")
     assert bag(shown) == [("14",), ("15",), ("16",), ("undated",)]
@@ -59,19 +63,38 @@ def test_a_refresh_stores_each_panel_anew(spark, lake, format):
 
 def test_the_export_is_csv_that_other_readers_understand(spark, lake):
     # Made-up texts with everything that CSV has to escape.
-    texts = ["a,b", 'say "hi"', "back\\slash\\", "two\r\nlines", " padded ", "Z\u00e9\U0001f30b", "\\N", "#", "\x00", "", None]
-    rows = [layer_row(text, location=text, magnitude=0.1 + 0.2, weather_time=at("2024-01-15 10:00:00.000001")) for text in texts]
+    texts = [
+        "a,b",
+        'say "hi"',
+        "back\\slash\\",
+        "two\r\nlines",
+        " padded ",
+        "Z\u00e9\U0001f30b",
+        "\\N",
+        "#",
+        "\x00",
+        "",
+        None,
+    ]
+    rows = [
+        layer_row(text, location=text, magnitude=0.1 + 0.2, weather_time=at("2024-01-15 10:00:00.000001"))
+        for text in texts
+    ]
     append_gold(gold(spark, rows), lake.gold)
     assert bag(reports.export_gold(spark, lake.gold.name, lake.results, JANUARY)) == bag(gold(spark, rows))
     files = (io.StringIO(content.decode("utf-8"), newline="") for content in data_files(lake.results).values())
-    assert sorted(row["location"] for file in files for row in csv.DictReader(file)) == sorted(text or "" for text in texts)
+    assert sorted(
+        row["location"] for file in files for row in csv.DictReader(file)
+    ) == sorted(text or "" for text in texts)
 
 
 @pytest.mark.parametrize("data", ["sample_dir", "odd_dir"])
 def test_event_counts_are_within_five_percent(spark, request, data):
     folder = request.getfixturevalue(data)
     periods = defaultdict(list)
-    for name, time in tuples(Snapshot(spark, folder).table("gold_quakes").where("quake_time IS NOT NULL"), "id", "quake_time"):
+    for name, time in tuples(
+        Snapshot(spark, folder).table("gold_quakes").where("quake_time IS NOT NULL"), "id", "quake_time"
+    ):
         for period in (("day", f"{time:%Y-%m-%d}"), ("month", f"{time:%Y-%m}"), ("all", "all")):
             periods[period].append(name)
     estimates = queries.approx_daily_event_counts(spark, folder).collect()
@@ -90,7 +113,9 @@ def test_stored_sketches_answer_for_any_range_of_days(spark, tmp_path):
 
 def test_quantiles_are_within_one_percent_of_their_rank(spark, odd_dir):
     random = Random(1)
-    busy_day = [layer_row(time="2023-06-01", magnitude=random.expovariate(1), wind_speed_10m=None) for _ in range(30_000)]
+    busy_day = [
+        layer_row(time="2023-06-01", magnitude=random.expovariate(1), wind_speed_10m=None) for _ in range(30_000)
+    ]
     rows = Snapshot(spark, odd_dir).table("gold_quakes").union(gold(spark, busy_day).repartition(5))
     columns, values = ("magnitude", *MEASURES), defaultdict(list)
     for time, *numbers in tuples(rows.where("quake_time IS NOT NULL"), "quake_time", *columns):
@@ -98,7 +123,9 @@ def test_quantiles_are_within_one_percent_of_their_rank(spark, odd_dir):
             if number is not None:
                 values[time.date(), name].append(number)
     estimates = bag(statistics.approx_quantiles(rows))
-    assert [row[:3] for row in estimates] == [(*key, percent) for key in sorted(values) for percent in statistics.PERCENTS]
+    assert [row[:3] for row in estimates] == [
+        (*key, percent) for key in sorted(values) for percent in statistics.PERCENTS
+    ]
     for day, name, percent, count, value in estimates:
         numbers = values[day, name]
         assert count == len(numbers) and value in numbers
@@ -118,5 +145,7 @@ def test_the_sample_keeps_quiet_areas_and_gives_every_marker_the_same_chance(spa
 
     drawn = Counter()
     for seed in range(10):
-        drawn.update(row.magnitude < 100 for row in maps.stratified_sample(rows, JANUARY, seed=seed).where("y = 1").collect())
+        drawn.update(
+            row.magnitude < 100 for row in maps.stratified_sample(rows, JANUARY, seed=seed).where("y = 1").collect()
+        )
     assert drawn[True] == pytest.approx(drawn[False], rel=0.3)

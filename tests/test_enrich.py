@@ -121,7 +121,9 @@ def test_a_refresh_keeps_every_key_and_survives_a_stop(spark, lake):
         enrich.refresh_from_archive(spark, service(spark), lake)
     for _ in range(2):
         enrich.refresh_from_archive(spark, service(spark), lake)
-        assert stored(spark, lake, "enrichment_key", "temperature_2m") == [("a_2024-01-15T10-59-59", 1.0), ("other", None)]
+        assert stored(
+            spark, lake, "enrichment_key", "temperature_2m"
+        ) == [("a_2024-01-15T10-59-59", 1.0), ("other", None)]
 
 
 def test_a_remote_service_is_asked_once_per_request_and_again_only_after_a_failure(spark, lake, tmp_path):
@@ -135,14 +137,27 @@ def test_a_remote_service_is_asked_once_per_request_and_again_only_after_a_failu
     # The addresses are made up.
     remote = HttpWeather("https://weather.invalid/forecast", "https://weather.invalid/archive", HttpClient(get))
     answers = StoredAnswers(remote, lake.weather_answers, TODAY)
-    features = [feature("a"), feature("b"), feature("recent", "2024-01-30 10:00"), feature("refused", position=(1.0, 2.0))]
-    assert enrich.enrich_events(events(spark, features), answers, lake, TODAY).outcomes == {"enriched": 3, "lookup_failed": 1}
+    features = [
+        feature("a"),
+        feature("b"),
+        feature("recent", "2024-01-30 10:00"),
+        feature("refused", position=(1.0, 2.0)),
+    ]
+    assert enrich.enrich_events(
+        events(spark, features), answers, lake, TODAY
+    ).outcomes == {"enriched": 3, "lookup_failed": 1}
 
     sent = {(urlsplit(url).path, frozenset(parse_qsl(urlsplit(url).query))) for url in log.read_text().splitlines()}
-    place = {"latitude": "10.456", "longitude": "20.123", "hourly": "temperature_2m,relative_humidity_2m,wind_speed_10m"}
+    place = {
+        "latitude": "10.456",
+        "longitude": "20.123",
+        "hourly": "temperature_2m,relative_humidity_2m,wind_speed_10m",
+    }
     assert ("/forecast", frozenset({**place, "past_days": "1"}.items())) in sent
     assert ("/archive", frozenset({**place, "start_date": "2024-01-15", "end_date": "2024-01-15"}.items())) in sent
-    assert bag(spark.read.parquet(lake.weather_answers), "latitude", "http_status") == [(2.0, 400), *[(10.456, 200)] * 2]
+    assert bag(
+        spark.read.parquet(lake.weather_answers), "latitude", "http_status"
+    ) == [(2.0, 400), *[(10.456, 200)] * 2]
 
     assert enrich.enrich_events(events(spark, [*features, feature("c")]), answers, lake, TODAY).enriched == 1
     assert sorted(Counter(log.read_text().splitlines()).values()) == [1, 1, 2]

@@ -97,7 +97,9 @@ def test_rewrite_touches_only_its_dates(spark, folder):
     assert not data_files(f"{folder.path}.journal")
 
 
-@pytest.mark.parametrize(("owner", "method", "call"), [(DataFrameWriter, "save", 2), (Files, "move", 2), (Files, "remove", 1)])
+@pytest.mark.parametrize(
+    ("owner", "method", "call"), [(DataFrameWriter, "save", 2), (Files, "move", 2), (Files, "remove", 1)]
+)
 def test_a_stopped_rewrite_is_recovered_even_if_the_old_rows_are_gone(spark, folder, owner, method, call):
     with failing(owner, method, Killed(), call), pytest.raises(Killed):
         rewrite(spark, folder)

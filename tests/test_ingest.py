@@ -2,7 +2,7 @@
 
 import json
 import logging
-from datetime import timedelta
+from datetime import datetime, timedelta
 from pathlib import Path
 from urllib.error import HTTPError, URLError
 from urllib.parse import parse_qsl, urlsplit
@@ -22,7 +22,14 @@ from tremorlake.sources.landing import read_landing, read_latest_landing, read_r
 from tremorlake.sources.snapshot import Snapshot
 
 RANGE = TimeRange(at("2024-01-01"), at("2024-01-03 12:00"))
-FEED_TIMES = ["2023-12-31 23:59:59.999", "2024-01-01", "2024-01-02", "2024-01-03", "2024-01-03 12:00", "2024-01-03 12:00:00.001"]
+FEED_TIMES = [
+    "2023-12-31 23:59:59.999",
+    "2024-01-01",
+    "2024-01-02",
+    "2024-01-03",
+    "2024-01-03 12:00",
+    "2024-01-03 12:00:00.001",
+]
 FEED = [feature(time, time) for time in FEED_TIMES]
 
 
@@ -46,7 +53,9 @@ def test_every_element_lands_as_the_same_json_value(spark, request, data):
     responses = Snapshot(spark, folder).table("feed_responses")
     dates = {fetch_id: time.date() for fetch_id, time in tuples(responses, "fetch_id", "fetched_at")}
     expected = {
-        (row.fetch_id, position): (dates[row.fetch_id], member(item, ["id"], str), member(item, ["properties", "time"], int), item)
+        (row.fetch_id, position): (
+            dates[row.fetch_id], member(item, ["id"], str), member(item, ["properties", "time"], int), item
+        )
         for row in responses.collect()
         for position, item in enumerate(expected_features(row))
     }
@@ -79,8 +88,12 @@ def test_landing_appends_to_arrival_folders_and_reports(spark, lake, caplog):
 
 def test_files_keep_the_delivery_order_and_the_exact_text(spark, lake):
     # Made-up lines with the characters that text files are most likely to lose.
-    texts = ["\ufeffmark", "\ufeff\ufefftwo \ufeff\ufeff", "", "  padded\t", "e\u0301\u2028\x00", *[f"line {number * 7919 % 1000}" for number in range(3000)]]
-    small_pieces = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.files.maxPartitionBytes": "2000"}
+    texts = ["\ufeffmark", "\ufeff\ufefftwo \ufeff\ufeff", "", "  padded\t", "e\u0301\u2028\x00"]
+    texts += [f"line {number * 7919 % 1000}" for number in range(3000)]
+    small_pieces = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.files.maxPartitionBytes": "2000",
+    }
     with settings(spark, small_pieces):
         write_landing(lines(spark, texts[:2000]).repartition(5), lake.landing)
         write_landing(lines(spark, texts[2000:]), lake.landing)
@@ -116,7 +129,11 @@ def test_the_raw_layer_can_be_explored_with_an_inferred_schema(spark, lake):
 
 
 def test_a_wrong_value_spoils_nothing_else(spark):
-    texts = [feature(7, position=("east", 10.0, [3]), mag="1.5", place=["x"]), feature(time=1.5e12), feature(time=10**18)]
+    texts = [
+        feature(7, position=("east", 10.0, [3]), mag="1.5", place=["x"]),
+        feature(time=1.5e12),
+        feature(time=10**18),
+    ]
     parsed = parse_event_lines(lines(spark, texts))
     assert tuples(parsed, "malformed", "id", "longitude", "latitude", "time_ms", "magnitude", "location") == [
         (False, None, None, 10.0, ms("2024-01-15 10:59:59.123"), None, None),
@@ -129,7 +146,9 @@ def test_parsing_stores_usable_lines_and_quarantines_the_rest(spark, lake):
     ingest.parse_landing(lines(spark, [feature("old")], NOW - DAY), lake)
     for _ in range(2):
         ingest.parse_landing(today, lake)
-    assert bag(spark.read.parquet(f"{lake.derived}/events"), "id", "arrival_date") == [("a", TODAY), ("old", TODAY - DAY)]
+    assert bag(
+        spark.read.parquet(f"{lake.derived}/events"), "id", "arrival_date"
+    ) == [("a", TODAY), ("old", TODAY - DAY)]
     assert bag(spark.read.parquet(f"{lake.quarantine}/lines"), "status", "file_path", "line") == [
         ("malformed", "f", " {broken "),
         ("no_time", "f", json.dumps(feature("b", time=0))),
@@ -141,15 +160,15 @@ def http_feed(log: Path, refused: str | None = None) -> HttpFeed:
     features = list(zip(FEED_TIMES, FEED, strict=True))
 
     def get(url):
-        from datetime import datetime
-
         query = dict(parse_qsl(urlsplit(url).query))
         with log.open("a") as file:
             print(json.dumps(query), file=file)
         if query["starttime"] == refused:
             return 503, None
         start, end = (datetime.fromisoformat(query[name]) for name in ("starttime", "endtime"))
-        return 200, json.dumps({"features": [item for time, item in features if start <= datetime.fromisoformat(time) <= end]})
+        return 200, json.dumps(
+            {"features": [item for time, item in features if start <= datetime.fromisoformat(time) <= end]}
+        )
 
     return HttpFeed("https://feed.invalid/query", http.HttpClient(get, backoff_seconds=0))
 
@@ -181,7 +200,11 @@ def test_a_request_that_keeps_failing_fails_the_run(spark, tmp_path):
 
 @pytest.mark.parametrize(
     ("error", "reply"),
-    [(HTTPError("url", 404, "absent", None, None), (404, None)), (URLError("no route"), (None, None)), (TimeoutError(), (None, None))],
+    [
+        (HTTPError("url", 404, "absent", None, None), (404, None)),
+        (URLError("no route"), (None, None)),
+        (TimeoutError(), (None, None)),
+    ],
 )
 def test_transport_errors_become_replies(monkeypatch, error, reply):
     def refuse(url, timeout):

@@ -32,25 +32,35 @@ def model_path(tmp_path) -> str:
 @pytest.mark.parametrize("data", ["sample_dir", "odd_dir"])
 def test_the_regression_equals_least_squares(spark, request, data):
     gold = Snapshot(spark, request.getfixturevalue(data)).table("gold_quakes")
-    usable = gold.distinct().where("magnitude BETWEEN -3 AND 10").select(F.lit(1.0).alias("one"), *MEASURES, "magnitude")
+    usable = gold.distinct().where("magnitude BETWEEN -3 AND 10").select(
+        F.lit(1.0).alias("one"), *MEASURES, "magnitude"
+    )
     table = np.array(tuples(usable.dropna()))
     terms, magnitudes, count = table[:, :-1], table[:, -1], len(table)
     coefficients, (squares,), _, _ = np.linalg.lstsq(terms, magnitudes)
     errors = np.sqrt(np.diag(np.linalg.inv(terms.T @ terms)) * squares / (count - 4))
     expected = np.column_stack([coefficients, errors, [count] * 4, [math.sqrt(squares / count)] * 4])
-    assert np.array([row[1:] for row in magnitude_weather_regression(gold).collect()]) == pytest.approx(expected, rel=1e-8)
+    assert np.array(
+        [row[1:] for row in magnitude_weather_regression(gold).collect()]
+    ) == pytest.approx(expected, rel=1e-8)
 
 
-@pytest.mark.parametrize(("count", "wind"), [(4, lambda n: n**3), (20, lambda n: 0.1), (20, lambda n: 0.3 * n - 0.7 * n**2)])
+@pytest.mark.parametrize(
+    ("count", "wind"), [(4, lambda n: n**3), (20, lambda n: 0.1), (20, lambda n: 0.3 * n - 0.7 * n**2)]
+)
 def test_the_regression_is_null_without_a_unique_fit(spark, count, wind):
-    rows = [layer_row(temperature_2m=n, relative_humidity_2m=n**2, wind_speed_10m=wind(n)) for n in map(float, range(count))]
+    rows = [
+        layer_row(temperature_2m=n, relative_humidity_2m=n**2, wind_speed_10m=wind(n)) for n in map(float, range(count))
+    ]
     fit = magnitude_weather_regression(frame(spark, rows, GOLD))
     assert tuples(fit, "coefficient", "std_error", "n", "rmse") == [(None, None, count, None)] * 4
 
 
 def unit_vectors(degrees) -> np.ndarray:
     latitude, longitude = np.radians(np.array(degrees, dtype=float)).T
-    return np.column_stack([np.cos(latitude) * np.cos(longitude), np.cos(latitude) * np.sin(longitude), np.sin(latitude)])
+    return np.column_stack(
+        [np.cos(latitude) * np.cos(longitude), np.cos(latitude) * np.sin(longitude), np.sin(latitude)]
+    )
 
 
 def distances(positions, centres) -> np.ndarray:
@@ -87,12 +97,15 @@ def test_temperature_is_learned_without_seeing_the_held_out_values(spark, sample
     assert evaluation.metrics["model_rmse"] == pytest.approx(np.sqrt(np.mean((actual - predicted) ** 2)))
     assert evaluation.metrics["model_rmse"] < 0.4 * evaluation.metrics["mean_rmse"]
 
-    predictions = bag(evaluation.rows, "enrichment_key", "predicted_temperature")
+    columns = ("enrichment_key", "predicted_temperature")
+    predictions = bag(evaluation.rows, *columns)
     stored = load_model(spark, TemperatureModel, model_path)
-    assert bag(stored.predict(evaluation.rows.drop("temperature_2m")), "enrichment_key", "predicted_temperature") == predictions
+    assert bag(stored.predict(evaluation.rows.drop("temperature_2m")), *columns) == predictions
     temperature = F.col("temperature_2m")
-    altered = records.withColumn("temperature_2m", F.when(F.col("quake_time") >= "2024-01-24", -temperature).otherwise(temperature))
-    assert bag(training.learn_temperature(altered, cutoff, model_path).rows, "enrichment_key", "predicted_temperature") == predictions
+    altered = records.withColumn(
+        "temperature_2m", F.when(F.col("quake_time") >= "2024-01-24", -temperature).otherwise(temperature)
+    )
+    assert bag(training.learn_temperature(altered, cutoff, model_path).rows, *columns) == predictions
 
 
 @pytest.mark.parametrize(("training_rows", "predictions"), [(0, []), (1, [(4.0,)]), (3, [(4.0,)])])
@@ -137,7 +150,10 @@ def confounded_gold(spark, size_effect: float, rate_effect: float):
                     "temperature_2m": region + warmth,
                     "magnitude": region / 20 + size_effect * warmth + random.normal(0, 0.5),
                 }
-                rows += [layer_row(f"{region}-{shock}", f"{time}:{shock:02d}", **values) for shock in range(1 if number else 4)] * 2
+                rows += [
+                    layer_row(f"{region}-{shock}", f"{time}:{shock:02d}", **values)
+                    for shock in range(1 if number else 4)
+                ] * 2
     return frame(spark, rows, GOLD)
 
 
@@ -205,6 +221,25 @@ def test_the_forecast_recovers_the_triggering_and_beats_simple_rules(spark, mode
         assert ((true - expected) ** 2).sum() < 0.7 * ((true - simple) ** 2).sum()
 
 
+def test_the_forecast_beats_simple_rules_on_a_held_out_week(spark, sample_dir, model_path):
+    quakes, start = Snapshot(spark, sample_dir).events(), TODAY - timedelta(days=7)
+    forecast = {row[:2]: row.expected_events for row in training.forecast_week(quakes, start, model_path).collect()}
+    counts = daily_counts(quakes, TODAY).collect()
+    oldest = max(row.age for row in counts)
+
+    def weekly_mean(first_age: int, last_age: int) -> Counter:
+        means = Counter()
+        for row in counts:
+            means[row[:2]] += row.events * 7 / (last_age - first_age + 1) * (first_age <= row.age <= last_age)
+        return means
+
+    def squared_error(expected) -> float:
+        actual = weekly_mean(1, 7)
+        return sum((actual[square] - expected.get(square, 0)) ** 2 for square in {*actual, *expected})
+
+    assert squared_error(forecast) < min(squared_error(weekly_mean(8, 14)), squared_error(weekly_mean(8, oldest)))
+
+
 def test_the_forecast_learns_only_from_the_past_and_reaches_across_the_date_line(spark):
     times = [NOW - timedelta(days=1), NOW, NOW - timedelta(days=400)]
     counts = daily_counts(events(spark, [feature(str(t), str(t)[:19], (180.0, 90.0), None) for t in times]), TODAY)

@@ -80,11 +80,19 @@ def test_the_gate_publishes_sound_rows_and_quarantines_the_others(spark, lake):
     counts = publish.publish_gated(rows, lake.gold, lake.quarantine).counts
     assert counts == {"already_published": 1, "published": 1, "null_key": 1, "duplicate_key": 2}
     assert bag(lake.gold.read(spark), "id") == [("new",), ("old",)]
-    assert bag(spark.read.parquet(lake.quarantine), "id", "verdict") == [(None, "null_key"), *[("twice", "duplicate_key")] * 2]
+    assert bag(spark.read.parquet(lake.quarantine), "id", "verdict") == [
+        (None, "null_key"),
+        *[("twice", "duplicate_key")] * 2,
+    ]
 
 
 def test_a_merge_replaces_inserts_and_then_changes_no_file(spark, lake):
-    earlier = [layer_row("a"), layer_row("a", quake_date=None), layer_row("kept", OTHER_DAY), layer_row("kept", OTHER_DAY)]
+    earlier = [
+        layer_row("a"),
+        layer_row("a", quake_date=None),
+        layer_row("kept", OTHER_DAY),
+        layer_row("kept", OTHER_DAY),
+    ]
     publish.publish_all(processed(spark, *earlier), lake.gold)
     untouched = data_files(f"{lake.gold.folder.path}/quake_date=2024-01-16")
     far = layer_row("a", magnitude=0.5, weather_time=at("2024-01-15 12:00"))

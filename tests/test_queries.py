@@ -1,5 +1,7 @@
 """Every query with one exact result equals its DuckDB statement: on sample data, on odd rows, and on no rows."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
 
@@ -27,13 +29,27 @@ def statement_of(name: str) -> str | None:
 EXACT = [name for name in QUERIES if statement_of(name)]
 
 
+@pytest.fixture(scope="module")
+def results(spark, request) -> Iterator[dict[tuple[str, str], Future]]:
+    """The results that the selected tests will ask for. Small jobs leave most cores idle, so several run at a time."""
+    tests = (item for item in request.session.items if item.module is request.module)
+    wanted = [item.callspec.params for item in tests if "results" in item.fixturenames]
+    pool = ThreadPoolExecutor(4)
+
+    def start(name: str, data: str) -> Future:
+        folder = request.getfixturevalue(data)
+        return pool.submit(lambda: QUERIES[name](spark, folder).toArrow())
+
+    yield {(params["name"], params["data"]): start(**params) for params in wanted}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("data", ["sample_dir", "odd_dir", "empty_dir"])
 @pytest.mark.parametrize("name", EXACT)
-def test_query_equals_its_statement(spark, request, name, data):
-    folder = request.getfixturevalue(data)
-    expected = run_sql(statement_of(name), folder)
+def test_query_equals_its_statement(results, request, name, data):
+    expected = run_sql(statement_of(name), request.getfixturevalue(data))
     assert expected.num_rows or data == "empty_dir", "the comparison would prove nothing"
-    assert_same_rows(QUERIES[name](spark, folder), expected, ordered=name in ORDERED)
+    assert_same_rows(results[name, data].result(), expected, ordered=name in ORDERED)
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in EXACT])

@@ -9,9 +9,20 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.odd_snapshot import odd_tables
-from tests.support import assert_same_rows, bag, deliveries, executed_plan, feature, frame, ms, run_sql, settings, write_snapshot
+from tests.support import (
+    assert_same_rows,
+    bag,
+    deliveries,
+    executed_plan,
+    feature,
+    frame,
+    ms,
+    run_sql,
+    settings,
+    write_snapshot,
+)
 from tremorlake import scratch
-from tremorlake.operators import running, seismicity, weather
+from tremorlake.operators import fallback, running, seismicity
 from tremorlake.operators.components import connected_components
 from tremorlake.operators.keyed import join_null_safe, top_per_key, union_all
 from tremorlake.queries.catalog import QUERIES
@@ -26,11 +37,15 @@ MANY_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 def test_running_totals_cross_the_blocks_of_a_hot_group(spark):
     random = Random(1)
-    rows = [{"key": random.choice("aaab" + "cd"[: n % 3]), "place": n, "value": random.randrange(-9, 9)} for n in range(900)]
+    rows = [
+        {"key": random.choice("aaab" + "cd"[: n % 3]), "place": n, "value": random.randrange(-9, 9)} for n in range(900)
+    ]
     blocks = running.in_even_blocks(frame(spark, rows, record(key=TEXT, place=LONG, value=LONG)), ["key"], ["place"])
     assert max(row["count"] for row in blocks.groupBy("block").count().collect()) < 200
     value = F.col("value")
-    totals = running.with_running(blocks, ["key"], ["place"], before=running.running_sum(value), after=running.running_max(value, True))
+    totals = running.with_running(
+        blocks, ["key"], ["place"], before=running.running_sum(value), after=running.running_max(value, True)
+    )
     expected = []
     for key in "abcd":
         places, values = zip(*[(row["place"], row["value"]) for row in rows if row["key"] == key], strict=True)
@@ -48,7 +63,9 @@ def test_exact_quantiles_equal_numpy(spark):
     }
     rows = [{"key": key, "value": value} for key, values in groups.items() for value in [*values, None]]
     fractions = {"least": 0.0, "low": 0.13, "median": 0.5, "high": 0.95, "greatest": 1.0}
-    for key, *found in running.exact_quantiles(frame(spark, rows, record(key=TEXT, value=DOUBLE)), ["key"], "value", fractions).collect():
+    for key, *found in running.exact_quantiles(
+        frame(spark, rows, record(key=TEXT, value=DOUBLE)), ["key"], "value", fractions
+    ).collect():
         assert found == pytest.approx(np.quantile(groups[key], list(fractions.values())))
 
 
@@ -57,11 +74,17 @@ def test_components_of_long_chains_and_hubs_spread_over_many_tasks(spark, name):
     random = Random(3)
     nodes = list(map(name, random.sample(range(10**6), 3300)))
     chain, hub, pairs = nodes[:2000], nodes[2000:3000], nodes[3000:]
-    edges = [*zip(chain, chain[1:], strict=False), *[(node, hub[0]) for node in hub], *zip(pairs[::2], pairs[1::2], strict=True)]
+    edges = [
+        *zip(chain, chain[1:], strict=False),
+        *[(node, hub[0]) for node in hub],
+        *zip(pairs[::2], pairs[1::2], strict=True),
+    ]
     kind = LONG if name is int else TEXT
     graph = frame(spark, [{"source": a, "target": b} for a, b in edges * 2], record(source=kind, target=kind))
     with settings(spark, MANY_TASKS | {"spark.sql.execution.arrow.maxRecordsPerBatch": "50"}):
-        labelled = connected_components(graph, edges_per_merge=100).groupBy("component").agg(F.collect_list("node")).collect()
+        labelled = connected_components(
+            graph, edges_per_merge=100
+        ).groupBy("component").agg(F.collect_list("node")).collect()
     expected = [chain, hub, *zip(pairs[::2], pairs[1::2], strict=True)]
     assert sorted(sorted(members) for _, members in labelled) == sorted(map(sorted, expected))
 
@@ -82,8 +105,12 @@ def crowded_dir(tmp_path_factory) -> str:
     swarm += [{**swarm[0], "id": f"copy{n}"} for n in range(100)]
     tables["raw_quakes"] += [{**row, "delivery_id": 100_000 + row["delivery_id"]} for row in deliveries(swarm)]
     for number in range(700):
-        place, time = dict(zip(("longitude", "latitude"), somewhere(), strict=True)), np.datetime64(sometime() // 1000, "s")
-        tables["weather_records"].append({"enrichment_key": f"k{number}", "quake_time": str(time), **place, **dict.fromkeys(MEASURES, 1.0)})
+        place, time = dict(
+            zip(("longitude", "latitude"), somewhere(), strict=True)
+        ), np.datetime64(sometime() // 1000, "s")
+        tables["weather_records"].append(
+            {"enrichment_key": f"k{number}", "quake_time": str(time), **place, **dict.fromkeys(MEASURES, 1.0)}
+        )
     return write_snapshot(tmp_path_factory.mktemp("crowded"), tables)
 
 
@@ -94,12 +121,14 @@ def test_aftershocks_counted_by_boxes_equal_those_counted_by_pairs(spark, crowde
 
 def test_the_nearest_record_survives_the_pruning_of_boxes(spark, crowded_dir):
     snapshot = Snapshot(spark, crowded_dir)
-    nearest = weather.nearest_weather_fallback(snapshot.events(), snapshot.table("weather_records"), leaf_size=2)
+    nearest = fallback.nearest_weather_fallback(snapshot.events(), snapshot.table("weather_records"), leaf_size=2)
     assert_same_rows(nearest, run_sql(NEAREST_WEATHER_FALLBACK, crowded_dir))
 
 
 def test_a_hot_key_is_split_when_rows_are_joined_to_their_aggregate(spark):
-    hot = spark.range(60_000, numPartitions=6).select(F.lit(None).cast("long").alias("key"), F.xxhash64("id").alias("value"))
+    hot = spark.range(60_000, numPartitions=6).select(
+        F.lit(None).cast("long").alias("key"), F.xxhash64("id").alias("value")
+    )
     rows = union_all([hot, spark.range(4000).select(F.col("id").alias("key"), F.col("id").alias("value"))])
     small_limits = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",

@@ -11,7 +11,18 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import StreamingQuery
 
-from tests.support import TODAY, assert_same_rows, at, bag, data_files, deliveries, failing, feature, run_sql, write_snapshot
+from tests.support import (
+    TODAY,
+    assert_same_rows,
+    at,
+    bag,
+    data_files,
+    deliveries,
+    failing,
+    feature,
+    run_sql,
+    write_snapshot,
+)
 from tremorlake.operators.ingest import parse_event_lines
 from tremorlake.queries import streams_sql
 from tremorlake.queries.replay import catch_up, recorded_weather, restore
@@ -45,7 +56,8 @@ class Feeder:
                 self.add(table, part, order)
             if part == 1:
                 # The batch fails after all its writes, but before Spark records it as done.
-                with failing(Files, "remove", OSError("stopped"), matching="/job-"), pytest.raises(StreamingQueryException):
+                stop = failing(Files, "remove", OSError("stopped"), matching="/job-")
+                with stop, pytest.raises(StreamingQueryException):
                     start(self.snapshot).awaitTermination()
             start(self.snapshot).awaitTermination()
 
@@ -82,7 +94,9 @@ def test_enrichment(spark, lake, feeder, odd_dir):
 
     def start(source):
         service = recorded_weather(snapshot)
-        return enrichment.incremental_enrichment(source.events(True), lambda _: service, lake.weather, catch_up(lake), lambda: TODAY)
+        return enrichment.incremental_enrichment(
+            source.events(True), lambda _: service, lake.weather, catch_up(lake), lambda: TODAY
+        )
 
     feeder.run(start, "raw_quakes", order="delivery_id")
     added = read_weather(spark, lake.weather).join(snapshot.table("weather_records"), "enrichment_key", "left_anti")
@@ -92,7 +106,10 @@ def test_enrichment(spark, lake, feeder, odd_dir):
 
 def test_current_versions(spark, lake, feeder, odd_dir):
     table = versions.versions_table(lake.derived)
-    feeder.run(lambda source: versions.stream_current_versions(parse_event_lines(source.lines(True)), table, catch_up(lake)), "raw_lines")
+    feeder.run(
+        lambda source: versions.stream_current_versions(parse_event_lines(source.lines(True)), table, catch_up(lake)),
+        "raw_lines",
+    )
     current = table.read(spark).drop("event_date").withColumnRenamed("delivery_id", "line_id")
     assert_same_rows(current, run_sql(streams_sql.STREAM_LATEST_VERSIONS, odd_dir))
 
@@ -133,7 +150,10 @@ def test_pairs(spark, lake, feeder, odd_dir):
 
 def test_publishing(spark, lake, feeder, odd_dir):
     restore(Snapshot(spark, odd_dir), ["gold"], lake)
-    feeder.run(lambda source: gold.stream_publish(source.table("processed_quakes", True), lake.gold, catch_up(lake)), "processed_quakes")
+    feeder.run(
+        lambda source: gold.stream_publish(source.table("processed_quakes", True), lake.gold, catch_up(lake)),
+        "processed_quakes",
+    )
     assert_same_rows(lake.gold.read(spark), run_sql(streams_sql.STREAM_PUBLISH_GOLD, odd_dir))
 
 
@@ -147,6 +167,8 @@ def test_a_late_delivery_joins_two_bursts_across_midnight(spark, lake, tmp_path)
     times = ["01-10 22:00", "01-10 23:00", "01-11 01:00", "01-11 03:00:00.001", "01-11 00:00", "01-11 02:00"]
     source = write_snapshot(tmp_path, {"raw_quakes": deliveries([feature(time, f"2024-{time}") for time in times])})
     tables = bursts.BurstTables.under(lake.derived)
-    Feeder(spark, source, tmp_path / "arriving").run(lambda s: bursts.stream_bursts(s.events(True), tables, catch_up(lake)), "raw_quakes")
+    Feeder(spark, source, tmp_path / "arriving").run(
+        lambda s: bursts.stream_bursts(s.events(True), tables, catch_up(lake)), "raw_quakes"
+    )
     assert bag(tables.read_bursts(spark)) == [(10.46, 20.12, at("2024-01-10 22:00"), at("2024-01-11 02:00"), 5, 1.21)]
     assert tables.runs.read(spark).count() == 2

@@ -28,7 +28,9 @@ def test_every_delivery_meets_every_record_of_its_cell_and_day(spark, lake):
     records = [weather_record("k1"), weather_record("k2"), weather_record("next day", "2024-01-16T00:00:00")]
     for one_per_event, ids in ((False, "aabb"), (True, "ab")):
         rebuild_processed(quakes, frame(spark, records, WEATHER_RECORD), lake.processed, one_per_event)
-        assert bag(read_processed(spark, lake.processed), "id", "latitude", "longitude") == [(i, 10.46, 20.12) for i in ids]
+        assert bag(
+            read_processed(spark, lake.processed), "id", "latitude", "longitude"
+        ) == [(i, 10.46, 20.12) for i in ids]
 
 
 def test_salting_changes_no_pair_and_spreads_a_crowded_cell(spark, odd_dir):
@@ -60,6 +62,16 @@ def test_a_rebuild_leaves_no_stale_date_in_folder_or_catalog(spark, lake):
         assert data_files(lake.processed.folder.path) == files
 
 
+def test_a_name_cant_be_registered_for_two_folders(spark, lake, tmp_path):
+    table = processed_table(lake.processed.name, str(tmp_path / "it's a 100% odd path"))
+    write_processed(frame(spark, [layer_row()], PROCESSED), table)
+    for _ in range(2):
+        table.register(spark)
+    assert table.read(spark).count() == 1
+    with pytest.raises(ValueError, match="already registered"):
+        lake.processed.register(spark)
+
+
 def test_a_table_needs_a_plain_qualified_name():
     with pytest.raises(ValueError):
         processed_table("x; DROP TABLE y", "/somewhere")
@@ -70,11 +82,17 @@ def test_late_arrivals_rewrite_only_their_dates(spark, lake):
     rebuild_processed(*on_days(spark, 10, 11), lake.processed)
     untouched = data_files(f"{path}/quake_date=2024-01-10")
     changes = rebuild_changed_dates(*on_days(spark, 10, 11, 11, 12), lake.processed)
-    assert bag(changes) == [(date(2024, 1, 10), 1, 1, False), (date(2024, 1, 11), 1, 4, True), (date(2024, 1, 12), 0, 1, True)]
+    assert bag(changes) == [
+        (date(2024, 1, 10), 1, 1, False),
+        (date(2024, 1, 11), 1, 4, True),
+        (date(2024, 1, 12), 0, 1, True),
+    ]
     assert data_files(f"{path}/quake_date=2024-01-10") == untouched
 
     files = data_files(path)
-    assert not any(row.rewritten for row in rebuild_changed_dates(*on_days(spark, 10, 11, 11, 12), lake.processed).collect())
+    assert not any(
+        row.rewritten for row in rebuild_changed_dates(*on_days(spark, 10, 11, 11, 12), lake.processed).collect()
+    )
     assert data_files(path) == files
 
 
@@ -91,7 +109,12 @@ def test_the_audit_reports_stored_types_and_fails_only_when_strict(spark, lake):
     write_processed(frame(spark, rows, PROCESSED).withColumn("magnitude", F.lit(1)), lake.processed)
     processed = read_processed(spark, lake.processed)
     findings = {(line.check_name, line.subject): line.value for line in audit(processed) if line.value}
-    assert findings == {("nulls", "id"): 1, ("duplicate_groups", "id,quake_time"): 1, ("type", "magnitude"): 1, ("row_count", "*"): 5}
+    assert findings == {
+        ("nulls", "id"): 1,
+        ("duplicate_groups", "id,quake_time"): 1,
+        ("type", "magnitude"): 1,
+        ("row_count", "*"): 5,
+    }
     with pytest.raises(QualityError, match="type of magnitude"):
         audit(processed, strict=True)
     with pytest.raises(QualityError, match="missing columns: temperature_2m"):

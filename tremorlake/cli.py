@@ -135,7 +135,8 @@ def run_dashboard(spark: SparkSession, args: Arguments) -> None:
     lake = _lake(args)
     lake.gold.register(spark)
     time_range = lookback_bounds(_now(args), args.days)
-    reports.describe_panels(reports.refresh_dashboard(spark, lake.gold.name, lake.results, time_range, args.format)).show()
+    panels = reports.refresh_dashboard(spark, lake.gold.name, lake.results, time_range, args.format)
+    reports.describe_panels(panels).show()
 
 
 def run_stream(spark: SparkSession, args: Arguments) -> None:

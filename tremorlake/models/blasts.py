@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tremorlake.functions.events import event_time, has_plausible_magnitude, has_position, has_time
 from tremorlake.functions.geo import solar_hour
 from tremorlake.operators.history import last_deliveries
+from tremorlake.schemas import POSITION
 
 BLAST_TYPE = "quarry blast"
 
@@ -24,13 +25,13 @@ _EDGES = {
     "nst": (10, 25),
     "rms": (0.15, 0.4),
 }
-_PENALTY = 1e-4
-_MAX_ITERATIONS = 40
+# A light, equal penalty on every class keeps the weights of rare ones near zero.
+_FIT_SETTINGS = {"regParam": 1e-4, "standardization": False, "maxIter": 40}
 
 
 def labelled_events(events: DataFrame) -> DataFrame:
     """Each event that an analyst has typed, from its last delivery, with ``is_blast``."""
-    latest = last_deliveries(events, "event_type", "latitude", "longitude", "depth", "time_ms", "magnitude", "nst", "rms")
+    latest = last_deliveries(events, "event_type", *POSITION, "depth", "time_ms", "magnitude", "nst", "rms")
     typed = latest.where(F.col("event_type").isNotNull() & has_position() & has_time())
     return typed.withColumn("is_blast", F.col("event_type") == BLAST_TYPE).drop("event_type")
 
@@ -48,6 +49,10 @@ def _classes() -> dict[str, Column]:
     }
 
 
+def _label() -> Column:
+    return F.col("is_blast").cast("double").alias("label")
+
+
 def _class_numbers(name: str) -> range:
     return range(len(_EDGES[name]) + 2)
 
@@ -67,13 +72,12 @@ class BlastModel:
         features = array_to_vector(F.expr(f"array({', '.join(indicators)})"))
         # A fixed order of the counts makes the fit repeatable to the last digit.
         ordered = counts.repartition(1).sortWithinPartitions(*counts.columns)
-        training = ordered.select(features.alias("features"), F.col("is_blast").cast("double").alias("label"), "count").cache()
+        training = ordered.select(features.alias("features"), _label(), "count").cache()
         try:
             sizes = dict(training.groupBy("label").sum("count").collect())
             if len(sizes) < 2:
                 return cls(math.log((sizes.get(1, 0) + 1) / (sizes.get(0, 0) + 1)), {})
-            learner = LogisticRegression(weightCol="count", regParam=_PENALTY, standardization=False, maxIter=_MAX_ITERATIONS)
-            fitted = learner.fit(training)
+            fitted = LogisticRegression(weightCol="count", **_FIT_SETTINGS).fit(training)
         finally:
             training.unpersist()
         weights = iter(fitted.coefficients.toArray().tolist())
@@ -89,4 +93,4 @@ class BlastModel:
 def area_under_roc(scored: DataFrame) -> float:
     """The chance that a blast scores higher than another event, ties counting half."""
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="score", numBins=0)
-    return evaluator.evaluate(scored.select("score", F.col("is_blast").cast("double").alias("label")))
+    return evaluator.evaluate(scored.select("score", _label()))

@@ -1,25 +1,26 @@
 """Next week's events per one-degree square, from a self-exciting model of daily counts.
 
 A square's expected count on a day is its background rate plus the events triggered by earlier ones. How many an event
-triggers depends on its magnitude, on the days since, and on whether it lay in the same square or one of the eight
-around it. These weights are fitted by expectation-maximisation without assuming a shape for them, after Marsan and
-Lengliné, "Extending earthquakes' reach through cascading", 2008.
+triggers depends on its size, on the days since, and on its *ring*: 0 for the same square, 1 for the eight around it.
+These weights are fitted by expectation-maximisation without assuming a shape for them, after Marsan and Lengliné,
+"Extending earthquakes' reach through cascading", 2008.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
 from itertools import product
 from typing import Self
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tremorlake.functions.events import event_date, has_plausible_magnitude, on_the_map
 from tremorlake.functions.geo import square_index
 from tremorlake.operators.history import last_deliveries
 from tremorlake.operators.keyed import union_all
-from tremorlake.schemas import DOUBLE, INT, record
+from tremorlake.schemas import DOUBLE, INT, POSITION, record
 from tremorlake.sources.literals import small_table
 
 HISTORY_DAYS = 365
@@ -30,17 +31,21 @@ SIZE_EDGES = (3.0, 5.0)
 LAGS = ((1, 1), (2, 3), (4, 7), (8, 28))
 
 _AREA = ("lat_floor", "lon_floor")
-_SIZES = range(len(SIZE_EDGES) + 1)
 _SQUARES_IN_RING = (1, 8)
-_RINGS = range(len(_SQUARES_IN_RING))
 _SQUARES_ON_GLOBE = 180 * 360
+_RINGS, _SIZES = range(len(_SQUARES_IN_RING)), range(len(SIZE_EDGES) + 1)
+_WEIGHT_SHAPE = (len(_RINGS), len(_SIZES), len(LAGS))
+_LONGEST_LAG = LAGS[-1][1]
+
+# The share of all events first put down to chance and to the background; the rest is spread over the triggers.
+_FIRST_SHARES = (0.01, 0.7)
 _MAX_PASSES = 30
 _LEAST_GAIN_PER_EVENT = 2e-4
 
 
 def daily_counts(events: DataFrame, today: date, history_days: int = HISTORY_DAYS) -> DataFrame:
     """Distinct ``events`` per square, ``size`` class and ``age`` in days, from yesterday back."""
-    latest = last_deliveries(events, "latitude", "longitude", "time_ms", "magnitude").where(on_the_map())
+    latest = last_deliveries(events, *POSITION, "time_ms", "magnitude").where(on_the_map())
     magnitude = F.when(has_plausible_magnitude(), F.col("magnitude"))
     binned = latest.select(
         F.least(square_index("latitude", 1), F.lit(89)).alias("lat_floor"),
@@ -48,7 +53,8 @@ def daily_counts(events: DataFrame, today: date, history_days: int = HISTORY_DAY
         F.zeroifnull(sum((magnitude >= edge).cast("int") for edge in SIZE_EDGES)).alias("size"),
         F.datediff(F.lit(today), event_date()).alias("age"),
     )
-    return binned.where(F.col("age").between(1, history_days)).groupBy(binned.columns).agg(F.count("*").alias("events"))
+    recent = binned.where(F.col("age").between(1, history_days))
+    return recent.groupBy(binned.columns).agg(F.count("*").alias("events"))
 
 
 @dataclass(frozen=True)
@@ -57,66 +63,66 @@ class TriggerModel:
 
     days: int
     size_shares: list[float]
-    background_share: float
+    background_weight: float
     triggered: list[list[list[float]]]
 
     @classmethod
     def fit(cls, counts: DataFrame) -> Self:
         """Fit on stored ``daily_counts``. Each pass is one sum over the square-days that had events."""
-        totals = counts.groupBy("age", "size").sum("events").collect()
-        shape = (len(_RINGS), len(_SIZES), len(LAGS))
+        totals = counts.groupBy("age", "size").agg(F.sum("events").alias("events")).collect()
         if not totals:
-            return cls(1, [0.0] * len(_SIZES), 0.0, np.zeros(shape).tolist())
-        days = max(age for age, _, _ in totals)
-        by_size, exposure = np.zeros(len(_SIZES)), np.zeros(shape)
-        for age, size, events in totals:
-            by_size[size] += events
-            days_seen = [max(min(last, age - 1) - first + 1, 0) for first, last in LAGS]
-            exposure[:, size] += events * np.outer(_SQUARES_IN_RING, days_seen)
+            return cls(1, [0.0] * len(_SIZES), 0.0, np.zeros(_WEIGHT_SHAPE).tolist())
+        days = max(row.age for row in totals)
+        by_size = np.array([sum(row.events for row in totals if row.size == size) for size in _SIZES])
 
         observed = _observed_days(counts, days).cache()
         try:
             quiet_events = observed.agg(F.sum("quiet_events")).first()[0]
-            weights = _maximise_likelihood(observed, np.array([_SQUARES_ON_GLOBE * days, quiet_events, *exposure.flat]), by_size.sum())
+            exposure = np.array([_SQUARES_ON_GLOBE * days, quiet_events, *_trigger_exposure(totals).flat])
+            _, background, *triggered = _maximise_likelihood(observed, exposure, by_size.sum()).tolist()
         finally:
             observed.unpersist()
-        return cls(days, (by_size / by_size.sum()).tolist(), float(weights[1]), weights[2:].reshape(shape).tolist())
+        return cls(days, (by_size / by_size.sum()).tolist(), background, np.reshape(triggered, _WEIGHT_SHAPE).tolist())
 
     def forecast(self, counts: DataFrame, today: date) -> DataFrame:
-        """Expected events per square in the week from ``today``, for the squares with or beside recent events.
-
-        Events that are themselves forecast trigger more. These are counted in the square of their parent.
-        """
-        by_lag = np.zeros((len(_RINGS), len(_SIZES), LAGS[-1][1] + HORIZON_DAYS + 1))
-        for index, (first, last) in enumerate(LAGS):
-            by_lag[:, :, first : last + 1] = np.array(self.triggered)[:, :, [index]]
-        children = np.einsum("r,s,rsl->l", _SQUARES_IN_RING, self.size_shares, by_lag)
-        family = np.ones(HORIZON_DAYS)
-        for day in reversed(range(HORIZON_DAYS)):
-            family[day] += children[1 : HORIZON_DAYS - day] @ family[day + 1 :]
+        """Expected events per square in the week from ``today``, for the squares with or beside recent events."""
+        by_day, family = self._weights_by_day(), self._family_sizes()
         gains = [
-            (ring, size, age, float(by_lag[ring, size, age : age + HORIZON_DAYS] @ family))
-            for ring, size, age in product(_RINGS, _SIZES, range(1, LAGS[-1][1] + 1))
+            (ring, size, age, float(by_day[ring, size, age : age + HORIZON_DAYS] @ family))
+            for ring, size, age in product(_RINGS, _SIZES, range(1, _LONGEST_LAG + 1))
         ]
         gain_table = small_table(counts.sparkSession, gains, record(ring=INT, size=INT, age=INT, gain=DOUBLE))
+        triggers = _with_neighbours(counts).join(F.broadcast(gain_table), ["ring", "size", "age"])
 
-        triggered = _with_neighbours(counts).join(F.broadcast(gain_table), ["ring", "size", "age"])
-        last_week = F.when((F.col("ring") == 0) & (F.col("age") <= HORIZON_DAYS), F.col("events"))
-        background = F.col("quiet_events") * (self.background_share * float(family.sum()) / self.days)
+        events = F.col("events")
+        last_week = F.when((F.col("ring") == 0) & (F.col("age") <= HORIZON_DAYS), events)
+        background = F.col("quiet_events") * (self.background_weight * float(family.sum()) / self.days)
         parts = [
-            triggered.select(*_AREA, last_week.alias("last_week"), (F.col("events") * F.col("gain")).alias("triggered")),
+            triggers.select(*_AREA, last_week.alias("last_week"), (events * F.col("gain")).alias("triggered")),
             _quiet_days(counts, self.days).select(*_AREA, background.alias("background")),
         ]
-        return (
-            union_all(parts)
-            .groupBy(*_AREA)
-            .agg(
-                F.lit(today).alias("first_day"),
-                F.lit(today + timedelta(days=HORIZON_DAYS - 1)).alias("last_day"),
-                *[F.zeroifnull(F.sum(name)).alias(f"{name}_events") for name in ("last_week", "background", "triggered")],
-            )
-            .withColumn("expected_events", F.col("background_events") + F.col("triggered_events"))
-        )
+        sums = [F.zeroifnull(F.sum(name)).alias(f"{name}_events") for name in ("last_week", "background", "triggered")]
+        week = [F.lit(today).alias("first_day"), F.lit(today + timedelta(days=HORIZON_DAYS - 1)).alias("last_day")]
+        squares = union_all(parts).groupBy(*_AREA).agg(*week, *sums)
+        return squares.withColumn("expected_events", F.col("background_events") + F.col("triggered_events"))
+
+    def _weights_by_day(self) -> np.ndarray:
+        """``triggered`` by single days since the event, zero beyond the longest lag."""
+        by_day = np.zeros((len(_RINGS), len(_SIZES), _LONGEST_LAG + HORIZON_DAYS + 1))
+        for index, (first, last) in enumerate(LAGS):
+            by_day[:, :, first : last + 1] = np.array(self.triggered)[:, :, [index]]
+        return by_day
+
+    def _family_sizes(self) -> np.ndarray:
+        """For each day of the week, an event on it plus all that descend from it before the week ends.
+
+        The forecast counts these descendants in the event's own square.
+        """
+        children = np.einsum("r,s,rsd->d", _SQUARES_IN_RING, self.size_shares, self._weights_by_day())
+        family = np.ones(HORIZON_DAYS)
+        for day in reversed(range(HORIZON_DAYS)):
+            family[day] += children[1 : HORIZON_DAYS - day] @ family[day + 1 :]
+        return family
 
 
 def _wrapped(lon_floor: Column) -> Column:
@@ -124,16 +130,14 @@ def _wrapped(lon_floor: Column) -> Column:
 
 
 def _with_neighbours(counts: DataFrame) -> DataFrame:
-    """Every count at its own square, as ring 0, and at the squares around it, as ring 1."""
-    steps = F.explode(F.sequence(F.lit(-1), F.lit(1)))
-    north, east = F.col("north"), F.col("east")
-    moved = counts.withColumn("north", steps).withColumn("east", steps).withColumns(
-        {
-            "ring": F.greatest(F.abs(north), F.abs(east)),
-            "lat_floor": F.col("lat_floor") + north,
-            "lon_floor": _wrapped(F.col("lon_floor") + east),
-        }
-    )
+    """Every count at its own square and at the squares around it, with its ``ring`` there."""
+    steps, north, east = F.explode(F.lit([-1, 0, 1])), F.col("north"), F.col("east")
+    moves = {
+        "ring": F.greatest(F.abs(north), F.abs(east)),
+        "lat_floor": F.col("lat_floor") + north,
+        "lon_floor": _wrapped(F.col("lon_floor") + east),
+    }
+    moved = counts.withColumn("north", steps).withColumn("east", steps).withColumns(moves)
     return moved.where(F.col("lat_floor").between(-90, 89)).drop("north", "east")
 
 
@@ -143,16 +147,19 @@ def _quiet_days(counts: DataFrame, days: int) -> DataFrame:
     Their mean is the square's background rate, which a burst hardly raises. A window holds at most ``days`` rows.
     """
     square_days = counts.groupBy(*_AREA, "age").agg(F.sum("events").alias("events"))
-    busiest_first = Window.partitionBy(*_AREA).orderBy(F.desc("events")).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    median = F.zeroifnull(F.nth_value("events", days // 2 + 1).over(busiest_first))
+    busiest_first = Window.partitionBy(*_AREA).orderBy(F.desc("events"))
+    all_days = busiest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    median = F.zeroifnull(F.nth_value("events", days // 2 + 1).over(all_days))
     return square_days.withColumn("quiet_events", F.least("events", median + 3 * F.sqrt(median) + 3))
 
 
 def _observed_days(counts: DataFrame, days: int) -> DataFrame:
     """The square-days with events, and their ``causes``: a constant, the background and the earlier events."""
-    kinds = {f"ring_{ring}_size_{size}": (F.col("ring") == ring) & (F.col("size") == size) for ring, size in product(_RINGS, _SIZES)}
-    around = _with_neighbours(counts).groupBy(*_AREA, "age")
-    nearby = around.agg(*[F.sum(F.when(kind, F.col("events"))).alias(name) for name, kind in kinds.items()])
+    kinds = {
+        f"ring_{ring}_size_{size}": F.when((F.col("ring") == ring) & (F.col("size") == size), F.col("events"))
+        for ring, size in product(_RINGS, _SIZES)
+    }
+    nearby = _with_neighbours(counts).groupBy(*_AREA, "age").agg(*[F.sum(v).alias(name) for name, v in kinds.items()])
     timeline = nearby.join(_quiet_days(counts, days), [*_AREA, "age"], "left")
     square = Window.partitionBy(*_AREA)
     earlier = [F.sum(name).over(square.orderBy("age").rangeBetween(*lag)) for name in kinds for lag in LAGS]
@@ -162,16 +169,28 @@ def _observed_days(counts: DataFrame, days: int) -> DataFrame:
     return timeline.select("events", "quiet_events", causes.alias("causes")).where(F.col("events").isNotNull())
 
 
-def _maximise_likelihood(observed: DataFrame, exposure: np.ndarray, events: float) -> np.ndarray:
-    """Share every event among its causes in proportion to their rates, then set each rate to its share."""
+def _trigger_exposure(totals: Sequence[Row]) -> np.ndarray:
+    """For each weight, the observed square-days on which it applied, counted once per triggering event."""
+    exposure = np.zeros(_WEIGHT_SHAPE)
+    for row in totals:
+        days_seen = [max(min(last, row.age - 1) - first + 1, 0) for first, last in LAGS]
+        exposure[:, row.size] += row.events * np.outer(_SQUARES_IN_RING, days_seen)
+    return exposure
+
+
+def _maximise_likelihood(observed: DataFrame, exposure: np.ndarray, events: int) -> np.ndarray:
+    """Share every event among its causes in proportion to their rates, then set each weight to match its share."""
+    triggers = len(exposure) - len(_FIRST_SHARES)
+    shares = np.array([*_FIRST_SHARES, *[(1 - sum(_FIRST_SHARES)) / triggers] * triggers])
     per_exposure = np.divide(1, exposure, out=np.zeros_like(exposure), where=exposure > 0)
-    first_shares = np.array([0.01, 0.7, *np.full(len(exposure) - 2, 0.29 / (len(exposure) - 2))])
-    weights = events * first_shares * per_exposure
-    credits = F.expr(f"array({', '.join(f'sum(events * causes[{index}] / rate)' for index in range(len(exposure)))})")
+    weights = events * shares * per_exposure
+
+    credits = F.array(*[F.expr(f"sum(events * causes[{index}] / rate)") for index in range(len(exposure))])
+    log_likelihood = F.sum(F.col("events") * F.log("rate"))
     previous = -np.inf
     for _ in range(_MAX_PASSES):
         rate = F.expr(" + ".join(f"causes[{index}] * {weight!r}D" for index, weight in enumerate(weights.tolist())))
-        credit, likelihood = observed.withColumn("rate", rate).agg(credits, F.sum(F.col("events") * F.log("rate"))).first()
+        credit, likelihood = observed.withColumn("rate", rate).agg(credits, log_likelihood).first()
         weights = weights * np.array(credit) * per_exposure
         if likelihood - previous < _LEAST_GAIN_PER_EVENT * events:
             break

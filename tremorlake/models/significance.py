@@ -7,15 +7,16 @@ same slope is tested again as each of these is removed. Only the fully adjusted
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tremorlake.functions.events import has_event_key, has_plausible_magnitude
 from tremorlake.functions.geo import on_globe, solar_hour, square_index
 from tremorlake.functions.times import utc_date
 from tremorlake.operators.keyed import least_per_key, union_all
-from tremorlake.schemas import BOOLEAN, DOUBLE, EVENT_KEY, INT, LONG, TEXT, record
+from tremorlake.schemas import BOOLEAN, DOUBLE, EVENT_KEY, INT, LONG, POSITION, TEXT, record
 from tremorlake.scratch import materialize
 from tremorlake.sources.literals import small_table
 
@@ -24,8 +25,13 @@ SEQUENCE_DEGREES = 0.1
 HOURS_PER_PERIOD = 2
 SIGNIFICANCE_LEVEL = 0.05
 
+_TEMPERATURE = "temperature_2m"
 _REGION = ("region_y", "region_x")
-_TEST = record(
+_REGION_AND_PERIOD = (*_REGION, "period")
+# Deviations from a mean are rounded to this, so that the noise in a constant's mean doesn't pass for variation.
+_RESOLUTION = 1e-9
+
+_REPORT = record(
     step=INT,
     outcome=TEXT,
     adjusted_for=TEXT,
@@ -38,56 +44,80 @@ _TEST = record(
 )
 
 
+@dataclass(frozen=True)
+class _SlopeTest:
+    """A score test of ``outcome`` on temperature within ``strata``. Only whole ``groups`` are assumed independent."""
+
+    rows: DataFrame
+    outcome: str
+    adjusted_for: str
+    strata: Sequence[str] = ()
+    groups: Sequence[str] = ()
+
+    def sums(self) -> DataFrame:
+        temperature = F.col(_TEMPERATURE)
+        parts = {"observations": F.lit(1), "score": temperature * F.col(self.outcome), "variation": temperature**2}
+        scores = _centred(self.rows, self.strata, _TEMPERATURE, self.outcome).withColumns(parts)
+        totals = [F.zeroifnull(F.sum(name)).alias(name) for name in parts]
+        if self.groups:
+            scores = scores.groupBy(*self.groups).agg(*totals)
+        return scores.agg(*totals, F.count("*").alias("groups"), F.sum(F.col("score") ** 2).alias("score_variance"))
+
+    def result(self, sums: Row, level: float) -> tuple:
+        described = (self.outcome, self.adjusted_for, sums.observations, sums.groups)
+        if sums.groups < 2 or not sums.score_variance:
+            return *described, None, None, None, None
+        slope, error = sums.score / sums.variation, math.sqrt(sums.score_variance) / sums.variation
+        p_value = math.erfc(abs(slope / error) / math.sqrt(2))
+        return *described, slope, error, p_value, p_value < level
+
+
 def temperature_effect(gold: DataFrame, level: float = SIGNIFICANCE_LEVEL) -> DataFrame:
-    """Score tests of the slope of magnitude, and of the daily number of sequences, on temperature.
+    """Tests of the slope of magnitude, and of the daily number of sequences, on temperature.
 
     Gold knows the temperature only where there was an event, so the last test compares a region's active days.
     """
-    usable = gold.where(has_event_key() & on_globe() & has_plausible_magnitude() & F.col("temperature_2m").isNotNull())
-    rows = usable.select(*EVENT_KEY, "weather_time", "latitude", "longitude", "magnitude", F.col("temperature_2m").alias("x"))
-    # An event's own weather record is the one made for its time.
-    gap = F.abs(F.unix_micros("weather_time") - F.unix_micros("quake_time"))
-    events = materialize(least_per_key(rows, EVENT_KEY, F.struct(gap.isNull(), gap, "x", "magnitude", "latitude", "longitude")))
+    rows = gold.where(has_event_key() & on_globe() & has_plausible_magnitude() & F.col(_TEMPERATURE).isNotNull())
+    events = materialize(_with_own_weather(rows))
     sequences = materialize(_first_of_each_sequence(events))
+    anomalies = _centred(sequences, _REGION_AND_PERIOD, _TEMPERATURE).groupBy(*_REGION, "day")
+    days = anomalies.agg(F.avg(_TEMPERATURE).alias(_TEMPERATURE), F.log(F.count("*")).alias("log_daily_sequences"))
 
-    strata = [*_REGION, "period"]
-    anomalies = _centred(sequences, strata, "x")
-    days = anomalies.groupBy(*_REGION, "day").agg(F.avg("x").alias("x"), F.log(F.count("*")).alias("log_sequences"))
-    all_adjustments = "repeats, aftershocks, region, time of day"
+    everything = "repeats, aftershocks, region, time of day"
     tests = [
-        ("magnitude", "nothing", _score_sums(rows, "magnitude")),
-        ("magnitude", "repeats", _score_sums(events, "magnitude")),
-        ("magnitude", "repeats, aftershocks", _score_sums(sequences, "magnitude")),
-        ("magnitude", all_adjustments, _score_sums(sequences, "magnitude", strata, _REGION)),
-        ("log daily sequences", all_adjustments, _score_sums(days, "log_sequences", _REGION, _REGION)),
+        _SlopeTest(rows, "magnitude", "nothing"),
+        _SlopeTest(events, "magnitude", "repeats"),
+        _SlopeTest(sequences, "magnitude", "repeats, aftershocks"),
+        _SlopeTest(sequences, "magnitude", everything, strata=_REGION_AND_PERIOD, groups=_REGION),
+        _SlopeTest(days, "log_daily_sequences", everything, strata=_REGION, groups=_REGION),
     ]
-    sums = sorted(union_all([test[2].select(F.lit(step), "*").toDF("step", *test[2].columns) for step, test in enumerate(tests, 1)]).collect())
+    steps = dict(enumerate(tests, start=1))
+    sums = union_all([test.sums().withColumn("step", F.lit(step)) for step, test in steps.items()]).collect()
+    report = sorted((row.step, *steps[row.step].result(row, level)) for row in sums)
+    return small_table(gold.sparkSession, report, _REPORT)
 
-    report = []
-    for (outcome, adjusted_for, _), row in zip(tests, sums, strict=True):
-        result = (None,) * 4
-        if row.groups > 1 and row.variation > 0 and row.score_variance > 0:
-            p_value = math.erfc(abs(row.score) / math.sqrt(2 * row.score_variance))
-            result = (row.score / row.variation, math.sqrt(row.score_variance) / row.variation, p_value, p_value < level)
-        report.append((row.step, outcome, adjusted_for, row.observations or 0, row.groups, *result))
-    return small_table(gold.sparkSession, report, _TEST)
+
+def _with_own_weather(rows: DataFrame) -> DataFrame:
+    """One row per event: that whose weather record was made for the time nearest its own."""
+    values = (_TEMPERATURE, "magnitude", *POSITION)
+    gap = F.abs(F.unix_micros("weather_time") - F.unix_micros("quake_time"))
+    order = F.struct(gap.isNull(), gap, *values)
+    return least_per_key(rows.select(*EVENT_KEY, "weather_time", *values), EVENT_KEY, order)
 
 
 def _first_of_each_sequence(events: DataFrame) -> DataFrame:
     """One event per small square and day. Taking the first, not the largest, leaves the magnitudes unbiased."""
-    placed = events.withColumns(
-        {
-            "square_y": square_index("latitude", SEQUENCE_DEGREES),
-            "square_x": square_index("longitude", SEQUENCE_DEGREES),
-            "day": utc_date("quake_time"),
-        }
-    )
-    return least_per_key(placed, ["square_y", "square_x", "day"], F.struct("quake_time", "id")).select(
+    sequence = {
+        "square_y": square_index("latitude", SEQUENCE_DEGREES),
+        "square_x": square_index("longitude", SEQUENCE_DEGREES),
+        "day": utc_date("quake_time"),
+    }
+    return least_per_key(events.withColumns(sequence), list(sequence), F.struct("quake_time", "id")).select(
         square_index("latitude", REGION_DEGREES).alias("region_y"),
         square_index("longitude", REGION_DEGREES).alias("region_x"),
         square_index(solar_hour("quake_time"), HOURS_PER_PERIOD).alias("period"),
         "day",
-        "x",
+        _TEMPERATURE,
         "magnitude",
     )
 
@@ -96,16 +126,5 @@ def _centred(rows: DataFrame, strata: Sequence[str], *columns: str) -> DataFrame
     """Subtract each stratum's mean. The globe and the clock bound the number of strata, so they are broadcast."""
     means = rows.groupBy(*strata).agg(F.struct(*[F.avg(name).alias(name) for name in columns]).alias("mean"))
     joined = rows.join(F.broadcast(means), list(strata)) if strata else rows.withColumn("mean", means.scalar())
-    # Rounding keeps the noise of a constant's mean from passing for variation.
-    return joined.withColumns({name: F.rint((F.col(name) - F.col("mean")[name]) * 1e9) / 1e9 for name in columns}).drop("mean")
-
-
-def _score_sums(rows: DataFrame, outcome: str, strata: Sequence[str] = (), groups: Sequence[str] = ()) -> DataFrame:
-    """The sums behind a test of ``outcome`` on ``x`` within strata. Only whole ``groups`` are assumed independent."""
-    x = F.col("x")
-    parts: dict[str, Column] = {"observations": F.lit(1), "score": x * F.col(outcome), "variation": x * x}
-    scores = _centred(rows, strata, "x", outcome).withColumns(parts)
-    totals = [F.sum(name).alias(name) for name in parts]
-    if groups:
-        scores = scores.groupBy(*groups).agg(*totals)
-    return scores.agg(*totals, F.count("*").alias("groups"), F.sum(F.col("score") ** 2).alias("score_variance"))
+    deviations = {name: F.rint((F.col(name) - F.col("mean")[name]) / _RESOLUTION) * _RESOLUTION for name in columns}
+    return joined.withColumns(deviations).drop("mean")

@@ -56,13 +56,13 @@ class TemperatureModel:
         mean = observed.agg(F.avg("temperature_2m")).first()[0]
         if mean is None:
             return None
-        training = observed.select(array_to_vector(F.array(*_terms())).alias("features"), F.col("temperature_2m").alias("label"))
-        fitted = LinearRegression(regParam=_RIDGE, standardization=False).fit(training)
+        training = observed.select(array_to_vector(F.array(*_terms())).alias("features"), "temperature_2m")
+        fitted = LinearRegression(labelCol="temperature_2m", regParam=_RIDGE, standardization=False).fit(training)
         return cls(fitted.intercept, fitted.coefficients.toArray().tolist(), mean)
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``predicted_temperature`` to rows with a ``latitude``, ``longitude`` and ``time``."""
-        estimate = sum((term * weight for term, weight in zip(_terms(), self.weights, strict=True)), F.lit(self.intercept))
+        estimate = self.intercept + sum(term * weight for term, weight in zip(_terms(), self.weights, strict=True))
         return rows.withColumn("predicted_temperature", F.round(estimate, 2))
 
     def errors(self, predicted: DataFrame) -> dict[str, float | None]:

@@ -79,7 +79,8 @@ def _nearest(vectors: np.ndarray) -> Column:
 
 def _to_vectors(degrees: np.ndarray) -> np.ndarray:
     latitude, longitude = np.radians(degrees).T
-    return np.column_stack([np.cos(latitude) * np.cos(longitude), np.cos(latitude) * np.sin(longitude), np.sin(latitude)])
+    from_axis = np.cos(latitude)
+    return np.column_stack([from_axis * np.cos(longitude), from_axis * np.sin(longitude), np.sin(latitude)])
 
 
 def _to_degrees(vectors: np.ndarray) -> np.ndarray:

@@ -19,7 +19,8 @@ def time_filter(gold: DataFrame, time_range: TimeRange | None = None) -> DataFra
 
 def event_geomap(gold: DataFrame, time_range: TimeRange | None = None) -> DataFrame:
     """Where and when the events occurred. A marker needs a position but no magnitude."""
-    return time_filter(gold, time_range).where(has_position()).select("latitude", "longitude", "magnitude", "quake_time")
+    located = time_filter(gold, time_range).where(has_position())
+    return located.select("latitude", "longitude", "magnitude", "quake_time")
 
 
 def avg_magnitude_over_time(gold: DataFrame, time_range: TimeRange | None = None) -> DataFrame:

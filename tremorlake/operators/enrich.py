@@ -114,7 +114,8 @@ def filter_aligned(matches: DataFrame) -> DataFrame:
 
 def build_weather_record(matches: DataFrame) -> DataFrame:
     """A record holds the event's own time and unrounded position, not those of the reading."""
-    return matches.withColumn("quake_time", format_record_time(event_time())).select("delivery_id", *WEATHER_RECORD.names)
+    timed = matches.withColumn("quake_time", format_record_time(event_time()))
+    return timed.select("delivery_id", *WEATHER_RECORD.names)
 
 
 def filter_complete(records: DataFrame) -> DataFrame:
@@ -166,11 +167,13 @@ def refresh_from_archive(records: DataFrame, service: WeatherService) -> DataFra
         F.struct(*MEASURES).alias("stored"),
         parse_record_time(F.col("quake_time")).alias("record_time"),
     )
-    routed = timed.withColumns({"source": F.when(has_position() & time.isNotNull(), ARCHIVE), "start_date": utc_date(time)})
+    source = F.when(has_position() & time.isNotNull(), ARCHIVE)
+    routed = timed.withColumns({"source": source, "start_date": utc_date(time)})
     matches = match_nearest_hour(lookup_weather(routed, service.respond(distinct_requests(routed))), time)
     refreshed = F.col("refreshed")
     measures = {name: F.when(refreshed, F.col(name)).otherwise(F.col("stored")[name]) for name in MEASURES}
-    return matches.withColumn("refreshed", has_all_measures()).withColumns(measures).select(*WEATHER_RECORD.names, refreshed)
+    updated = matches.withColumn("refreshed", has_all_measures()).withColumns(measures)
+    return updated.select(*WEATHER_RECORD.names, refreshed)
 
 
 def type_weather_records(records: DataFrame) -> DataFrame:

@@ -19,10 +19,13 @@ from tremorlake.functions.times import microseconds
 from tremorlake.operators.keyed import join_null_safe, union_all
 from tremorlake.scratch import materialize
 
-SPACE_AND_TIME = {"space": ("x", "y", "z"), "time": ("t",)}
+Axes = Mapping[str, Sequence[str]]
+
+SPACE_AND_TIME: Axes = {"space": ("x", "y", "z"), "time": ("t",)}
 
 _TILE_WIDTH_IN_REACHES = 4
-_PARTS_PER_SPLIT = 16
+# Sixteen parts along one column, or four along each of x, y and z, of which a surface fills about sixteen.
+_PARTS_PER_COLUMN = {1: 16, 3: 4}
 
 
 @dataclass(frozen=True)
@@ -39,6 +42,9 @@ class Reach:
     def latest(self) -> Column:
         return F.col("probe.t") + microseconds(self.after)
 
+    def includes_time_of(self, other: str) -> Column:
+        return F.col(f"{other}.t").between(self.earliest(), self.latest())
+
 
 @dataclass(frozen=True)
 class Nearby:
@@ -48,9 +54,10 @@ class Nearby:
     boxes: DataFrame
 
 
-def in_space_time(rows: DataFrame, time: Column) -> DataFrame:
-    """Replace ``latitude`` and ``longitude`` by ``x``, ``y`` and ``z`` in metres, and add ``t`` in microseconds."""
-    return rows.withColumns({**sphere_point(EARTH_RADIUS_M), "t": F.unix_micros(time)}).drop("latitude", "longitude")
+def in_space_time(rows: DataFrame, time: Column, *carried: str) -> DataFrame:
+    """The ``carried`` columns, the position as ``x``, ``y`` and ``z`` in metres, and ``t`` in microseconds."""
+    axes = {**sphere_point(EARTH_RADIUS_M), "t": F.unix_micros(time)}
+    return rows.withColumns(axes).select(*carried, *axes)
 
 
 def search_nearby(
@@ -59,7 +66,7 @@ def search_nearby(
     reach: Reach,
     judge: Callable[[DataFrame], DataFrame],
     leaf_size: int,
-    axes: Mapping[str, Sequence[str]] = SPACE_AND_TIME,
+    axes: Axes = SPACE_AND_TIME,
 ) -> Nearby:
     """Every point within reach of each probe, once, as a pair or as part of a box. Both come from ``in_space_time``.
 
@@ -67,40 +74,50 @@ def search_nearby(
     ``axes``, and the least and greatest distance, ``near`` and ``far``. It drops the boxes that can't matter, and
     sets ``doubt`` to the axis to split, or to null to take a box whole.
     """
-    columns = [name for names in axes.values() for name in names]
     members = points.select(F.struct("*").alias("point"), _tile_of_point(reach).alias("box"))
     members = members.withColumn("parent", F.col("box"))
     visits = _tiles_in_reach(probes, reach)
+    in_doubt = F.col("doubt").isNotNull()
+    split = in_doubt & (F.col("size") > leaf_size) & _on_doubtful_axis(axes, _has_extent)
     pairs, whole = [], []
     while True:
-        boxes = members.groupBy("parent", "box").agg(
-            F.count("*").alias("size"),
-            F.struct(*[F.min(f"point.{name}").alias(name) for name in columns]).alias("low"),
-            F.struct(*[F.max(f"point.{name}").alias(name) for name in columns]).alias("high"),
-        )
-        met = join_null_safe(visits, boxes, ["parent"]).withColumns(_box_distances())
-        in_time = (F.col("high.t") >= reach.earliest()) & (F.col("low.t") <= reach.latest())
-        judged = judge(met.where(in_time & (F.col("near") <= reach.metres)))
-        split = F.col("doubt").isNotNull() & (F.col("size") > leaf_size) & _on_doubtful_axis(axes, _has_extent)
+        judged = judge(_boxes_in_reach(visits, members, reach, axes))
         judged = materialize(judged.select("probe", "box", "size", "low", "high", "doubt", split.alias("split")))
-
-        whole.append(judged.where(F.col("doubt").isNull()).select("probe", "size", "low", "high"))
-        opened = judged.where(F.col("doubt").isNotNull() & ~F.col("split"))
+        whole.append(judged.where(~in_doubt).select("probe", "size", "low", "high"))
+        opened = judged.where(in_doubt & ~F.col("split"))
         pairs.append(opened.select("probe", "box").join(members, "box").select("probe", "point"))
+
         crowded = judged.where("split").withColumn("parent", F.concat_ws("/", "box", "doubt"))
         if crowded.isEmpty():
             break
-        cuts = crowded.select("box", "parent", "doubt", "low", "high").distinct()
-        parts = join_null_safe(members.drop("parent"), cuts, ["box"])
-        part = F.concat_ws("/", "parent", _on_doubtful_axis(axes, _part_of_point))
-        members = materialize(parts.select("point", "parent", part.alias("box")))
-        visits = crowded.select("probe", "parent")
+        visits, members = crowded.select("probe", "parent"), materialize(_split(crowded, members, axes))
 
     metres = _distance(lambda name: F.col(f"point.{name}") - F.col(f"probe.{name}"))
-    within = (F.col("metres") <= reach.metres) & F.col("point.t").between(reach.earliest(), reach.latest())
+    within = (F.col("metres") <= reach.metres) & reach.includes_time_of("point")
     return Nearby(union_all(pairs).withColumn("metres", metres).where(within), union_all(whole))
 
 
+def _boxes_in_reach(visits: DataFrame, members: DataFrame, reach: Reach, axes: Axes) -> DataFrame:
+    """Each probe with those boxes of the ``parent`` it visits whose bounds come within its reach."""
+
+    def corner(extreme: Callable[[str], Column]) -> Column:
+        return F.struct(*[extreme(f"point.{name}").alias(name) for names in axes.values() for name in names])
+
+    boxes = members.groupBy("parent", "box").agg(
+        F.count("*").alias("size"), corner(F.min).alias("low"), corner(F.max).alias("high")
+    )
+    met = join_null_safe(visits, boxes, ["parent"]).withColumns(_box_distances())
+    in_time = (F.col("high.t") >= reach.earliest()) & (F.col("low.t") <= reach.latest())
+    return met.where(in_time & (F.col("near") <= reach.metres))
+
+
+def _split(crowded: DataFrame, members: DataFrame, axes: Axes) -> DataFrame:
+    """The points of the crowded boxes in smaller boxes, once for every axis that some probe is in doubt about."""
+    cuts = crowded.select("box", "parent", "doubt", "low", "high").distinct()
+    part = F.concat_ws("/", "parent", _on_doubtful_axis(axes, _part_of_point))
+    return join_null_safe(members.drop("parent"), cuts, ["box"]).select("point", "parent", part.alias("box"))
+
+
 def _tile_widths(reach: Reach) -> dict[str, float]:
     span = max(microseconds(reach.before + reach.after), 1)
     return {**dict.fromkeys("xyz", reach.metres * _TILE_WIDTH_IN_REACHES), "t": span}
@@ -135,7 +152,7 @@ def _box_distances() -> dict[str, Column]:
     }
 
 
-def _on_doubtful_axis(axes: Mapping[str, Sequence[str]], value: Callable[[Sequence[str]], Column]) -> Column:
+def _on_doubtful_axis(axes: Axes, value: Callable[[Sequence[str]], Column]) -> Column:
     return F.coalesce(*[F.when(F.col("doubt") == axis, value(names)) for axis, names in axes.items()])
 
 
@@ -145,7 +162,7 @@ def _has_extent(names: Sequence[str]) -> Column:
 
 def _part_of_point(names: Sequence[str]) -> Column:
     """Cut the box's extent evenly. Its two ends land in different parts, so every split makes progress."""
-    parts = max(int(_PARTS_PER_SPLIT ** (1 / min(len(names), 2))), 2)
+    parts = _PARTS_PER_COLUMN[len(names)]
 
     def index(name: str) -> Column:
         low, high = F.col(f"low.{name}"), F.col(f"high.{name}")

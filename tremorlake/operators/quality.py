@@ -92,7 +92,9 @@ def duplicate_key_groups(processed: DataFrame) -> DataFrame:
         F.count_distinct(F.struct("weather_time", *MEASURES)).alias("weather_versions"),
     )
     revised, fanned_out = F.col("event_versions") > 1, F.col("weather_versions") > 1
-    cause = F.when(revised & fanned_out, "both").when(revised, "revisions").when(fanned_out, "fan_out").otherwise("copies")
+    cause = (
+        F.when(revised & fanned_out, "both").when(revised, "revisions").when(fanned_out, "fan_out").otherwise("copies")
+    )
     return groups.where(F.col("row_count") > 1).withColumn("cause", cause)
 
 
@@ -106,7 +108,8 @@ def reconcile(processed: DataFrame, gold: DataFrame) -> DataFrame:
     distinct_rows = sides.groupBy(*GOLD.names).agg(
         F.count_if(~F.col("is_gold")).alias("processed_rows"), F.count_if("is_gold").alias("gold_rows")
     )
-    keys = distinct_rows.groupBy("quake_date", *EVENT_KEY).agg(*row_counts, F.every(in_processed & in_gold).alias("same"))
+    same = F.every(in_processed & in_gold).alias("same")
+    keys = distinct_rows.groupBy("quake_date", *EVENT_KEY).agg(*row_counts, same)
     return keys.groupBy("quake_date").agg(
         *row_counts,
         F.count_if(~in_gold).alias("only_processed"),

@@ -31,9 +31,11 @@ def most_recent_quakes(gold: DataFrame, now: datetime, count: int = 100) -> Data
 def strongest_by_region(gold: DataFrame, count: int = 3) -> DataFrame:
     """Each region's strongest events, earliest first on ties, with the number of events that the region has."""
     rated = gold.where(has_event_key() & F.col("magnitude").isNotNull())
-    events = rated.groupBy(region_of(F.col("location")).alias("region"), *EVENT_KEY).agg(F.max("magnitude").alias("magnitude"))
+    region = region_of(F.col("location")).alias("region")
+    events = rated.groupBy(region, *EVENT_KEY).agg(F.max("magnitude").alias("magnitude"))
     strongest = top_per_key(events, ["region"], [F.desc("magnitude"), "quake_time", "id"], count)
-    sizes = events.groupBy("region").agg(F.count("*").alias("region_events"))
+    # Counting the magnitudes keeps both uses of the events alike, so that they share one scan and shuffle.
+    sizes = events.groupBy("region").agg(F.count("magnitude").alias("region_events"))
     return strongest.join(sizes, "region").select("region", "rank", *EVENT_KEY, "magnitude", "region_events")
 
 

@@ -107,7 +107,7 @@ def aftershock_counts(
     """
     latest = last_deliveries(events, "latitude", "longitude", "time_ms", "magnitude")
     usable = latest.where(on_the_map() & has_plausible_magnitude())
-    points = materialize(in_space_time(usable, event_time()).drop("time_ms"))
+    points = materialize(in_space_time(usable, event_time(), "id", "magnitude"))
     mainshocks = points.where(F.col("magnitude") >= strong)
     axes = {**SPACE_AND_TIME, "magnitude": ("magnitude",)}
     nearby = search_nearby(mainshocks, points.drop("id"), reach, partial(_judge_boxes, reach=reach), leaf_size, axes)

@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tremorlake.functions.events import has_event_key
-from tremorlake.functions.geo import square_index
 from tremorlake.functions.times import DAY, TimeRange, midnight, utc_date
 from tremorlake.operators.dashboard import time_filter
 from tremorlake.operators.keyed import join_null_safe, union_all
@@ -25,6 +24,11 @@ _SKETCH_BITS = 14
 _QUANTILE_ACCURACY = 1000
 
 
+def _each_of(like: DataFrame, values: Column, name: str) -> DataFrame:
+    """One row per element of an array. Added to an aggregation's input, it makes the empty groups appear."""
+    return like.sparkSession.range(1).select(F.explode(values).alias(name))
+
+
 def rolling_trend(gold: DataFrame, first_day: date, last_day: date, trailing_days: int = TRAILING_DAYS) -> DataFrame:
     """Every day of the range with its events and their mean magnitude, alone and with the days before it."""
     time = F.col("quake_time")
@@ -34,14 +38,17 @@ def rolling_trend(gold: DataFrame, first_day: date, last_day: date, trailing_day
     days = events.groupBy(utc_date(time).alias("day")).agg(
         F.count("*").alias("events"), F.count("magnitude").alias("rated"), F.sum("magnitude").alias("total")
     )
-    # Each day's totals count toward itself and the days after it; the calendar adds the empty days.
+    # Each day's totals count toward itself and toward the days after it.
     spread = days.withColumn("age", F.explode(F.lit(list(range(trailing_days)))))
-    calendar = gold.sparkSession.range(1).select(F.explode(F.sequence(F.lit(first_day), F.lit(last_day))).alias("quake_day"))
+    calendar = _each_of(gold, F.sequence(F.lit(first_day), F.lit(last_day)), "quake_day")
     entries = union_all([spread.withColumn("quake_day", F.date_add("day", "age")), calendar])
 
-    def totals(counts: Column, suffix: str) -> list[Column]:
-        events, rated, total = (F.sum(F.when(counts, F.col(name))) for name in ("events", "rated", "total"))
-        return [F.zeroifnull(events).alias(f"events{suffix}"), F.try_divide(total, rated).alias(f"avg_magnitude{suffix}")]
+    def totals(counted: Column, suffix: str) -> list[Column]:
+        count, rated, total = (F.sum(F.when(counted, F.col(name))) for name in ("events", "rated", "total"))
+        return [
+            F.zeroifnull(count).alias(f"events{suffix}"),
+            F.try_divide(total, rated).alias(f"avg_magnitude{suffix}"),
+        ]
 
     series = entries.where(F.col("quake_day").between(first_day, last_day)).groupBy("quake_day")
     return series.agg(*totals(F.col("age") == 0, ""), *totals(F.lit(True), f"_{trailing_days}d")).orderBy("quake_day")
@@ -51,13 +58,16 @@ def magnitude_by_temperature_band(gold: DataFrame, time_range: TimeRange | None
     """The spread of magnitude in each five-degree band of temperature, with exact quantiles."""
     magnitude, temperature = F.col("magnitude"), F.col("temperature_2m")
     rows = time_filter(gold, time_range).where(temperature.isNotNull() & magnitude.isNotNull())
-    banded = rows.select((square_index(temperature, BAND_DEGREES) * BAND_DEGREES).cast("long").alias("band_start"), magnitude)
+    banded = rows.withColumn("band_start", F.floor(temperature / BAND_DEGREES) * BAND_DEGREES)
     moments = banded.groupBy("band_start").agg(
-        F.count("*").alias("row_count"), F.avg(magnitude).alias("avg_magnitude"), F.stddev(magnitude).alias("stddev_magnitude")
+        F.count("*").alias("row_count"),
+        F.avg(magnitude).alias("avg_magnitude"),
+        F.stddev(magnitude).alias("stddev_magnitude"),
     )
     quantiles = {"median_magnitude": 0.5, "p90_magnitude": 0.9, "max_magnitude": 1.0}
     bands = moments.join(exact_quantiles(banded, ["band_start"], "magnitude", quantiles), "band_start")
-    return bands.select("band_start", "row_count", "avg_magnitude", *quantiles, "stddev_magnitude").orderBy("band_start")
+    columns = ("band_start", "row_count", "avg_magnitude", *quantiles, "stddev_magnitude")
+    return bands.select(*columns).orderBy("band_start")
 
 
 def _correlation(x: str, y: str) -> Column:
@@ -75,35 +85,38 @@ def weather_magnitude_correlation(gold: DataFrame, time_range: TimeRange | None
     for name in ("magnitude", "reading"):
         ranks = value_ranks(pairs, ["measure"], name).select("measure", name, mean_rank().alias(f"{name}_rank"))
         ranked = join_null_safe(ranked, ranks, ["measure", name])
-    every_measure = gold.sparkSession.range(1).select(F.explode(F.lit(list(MEASURES))).alias("measure"))
-    return union_all([ranked, every_measure]).groupBy("measure").agg(
+    measures = union_all([ranked, _each_of(gold, F.lit(list(MEASURES)), "measure")]).groupBy("measure")
+    return measures.agg(
         F.count("reading").alias("pairs"),
         _correlation("magnitude", "reading").alias("pearson"),
         _correlation("magnitude_rank", "reading_rank").alias("spearman"),
     )
 
 
+def _by_day(gold: DataFrame, *aggregates: Column) -> DataFrame:
+    timed = gold.where(F.col("quake_time").isNotNull())
+    return timed.groupBy(utc_date("quake_time").alias("quake_day")).agg(*aggregates)
+
+
 def approx_quantiles(gold: DataFrame, percents: Sequence[int] = PERCENTS) -> DataFrame:
     """Per day, percentiles of magnitude and of each measure, from one mergeable sketch per day and column."""
-    columns = ("magnitude", *MEASURES)
-    fractions = [percent / 100 for percent in percents]
-    summaries = [
-        F.struct(F.count(name).alias("n"), F.percentile_approx(name, fractions, _QUANTILE_ACCURACY).alias("values")).alias(name)
-        for name in columns
-    ]
-    days = gold.where(F.col("quake_time").isNotNull()).groupBy(utc_date("quake_time").alias("quake_day")).agg(*summaries)
-    values = days.unpivot("quake_day", list(columns), "measure", "summary").select(
-        "quake_day", "measure", "summary.n", F.posexplode("summary.values").alias("index", "value")
-    )
-    return values.select("quake_day", "measure", F.get(F.lit(list(percents)), "index").alias("percent"), "n", "value")
+
+    def summary(name: str) -> Column:
+        values = F.percentile_approx(name, [percent / 100 for percent in percents], _QUANTILE_ACCURACY)
+        return F.struct(F.count(name).alias("n"), values.alias("values")).alias(name)
+
+    columns = ["magnitude", *MEASURES]
+    summaries = _by_day(gold, *map(summary, columns)).unpivot("quake_day", columns, "measure", "summary")
+    values = summaries.select("*", F.posexplode("summary.values").alias("index", "value"))
+    percent = F.get(F.lit(list(percents)), "index").alias("percent")
+    return values.select("quake_day", "measure", percent, "summary.n", "value")
 
 
 def daily_event_sketches(gold: DataFrame) -> DataFrame:
     """Per day, the exact ``row_count`` and a HyperLogLog ``sketch`` of the ids, which merges with any other day's."""
     # A sketch ignores empty text, which is an id like any other here.
     sketch = F.hll_sketch_agg(F.concat(F.lit("id:"), "id"), _SKETCH_BITS)
-    days = gold.where(F.col("quake_time").isNotNull()).groupBy(utc_date("quake_time").alias("quake_day"))
-    return days.agg(F.count("*").alias("row_count"), sketch.alias("sketch"))
+    return _by_day(gold, F.count("*").alias("row_count"), sketch.alias("sketch"))
 
 
 def _estimates() -> list[Column]:
@@ -119,5 +132,6 @@ def events_between(sketches: DataFrame, first_day: date, last_day: date) -> Data
 def events_per_period(sketches: DataFrame) -> DataFrame:
     """Rows and estimated distinct events per day, per month and overall."""
     day = F.col("quake_day").cast("string")
-    periods = F.create_map(F.lit("day"), day, F.lit("month"), F.left(day, F.lit(len("yyyy-MM"))), F.lit("all"), F.lit("all"))
-    return sketches.select("*", F.explode(periods).alias("level", "period")).groupBy("level", "period").agg(*_estimates())
+    periods = {"day": day, "month": F.substring_index(day, "-", 2), "all": F.lit("all")}
+    levels = sketches.withColumns(periods).unpivot(["row_count", "sketch"], list(periods), "level", "period")
+    return levels.groupBy("level", "period").agg(*_estimates())

@@ -37,7 +37,8 @@ def features_of_responses(responses: DataFrame) -> Fetched:
     counts = dict(elements.groupBy("status_code").count().collect())
     if counts.get(FAILED):
         log.warning("%d feed responses failed or were malformed and land nothing", counts[FAILED])
-    features = elements.where(F.col("status_code") == LANDED).withColumn("delivery_id", F.struct("fetch_id", "position"))
+    landed = elements.where(F.col("status_code") == LANDED)
+    features = landed.withColumn("delivery_id", F.struct("fetch_id", "position"))
     return Fetched(features, counts.get(LANDED, 0), counts.get(NO_EVENTS, 0), counts.get(FAILED, 0))
 
 
@@ -62,7 +63,8 @@ def parse_landing(lines: DataFrame, lake: Lake) -> DataFrame:
     """
     usable = F.col("status") == "ok"
     as_delivered = [F.when(~usable, F.col(name)).alias(name) for name in ("file_path", "line")]
-    triaged = materialize(triage_lines(lines).select("delivery_id", "arrival_date", "status", *TYPED_COLUMNS, *as_delivered))
+    columns = ["delivery_id", "arrival_date", "status", *TYPED_COLUMNS, *as_delivered]
+    triaged = materialize(triage_lines(lines).select(*columns))
     dates = dates_in(triaged, "arrival_date")
     outputs = {
         f"{lake.derived}/events": triaged.where(usable).drop("status", "file_path", "line"),

@@ -10,8 +10,9 @@ HAS_MEASURES = "temperature_2m IS NOT NULL AND relative_humidity_2m IS NOT NULL
 ENRICHABLE = "longitude IS NOT NULL AND latitude IS NOT NULL AND time_ms <> 0"
 ON_GLOBE = "latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180"
 IN_RANGE = "quake_time BETWEEN TIMESTAMP '2024-01-01' AND TIMESTAMP '2024-01-31'"
-GOLD_COLUMNS = f"id, latitude, longitude, quake_time, quake_date, magnitude, location, weather_time, weather_date, {MEASURES}"
-PROCESSED_COLUMNS = GOLD_COLUMNS.replace("location,", "location, weather_latitude, weather_longitude,")
+_QUAKE_COLUMNS = "id, latitude, longitude, quake_time, quake_date, magnitude, location"
+GOLD_COLUMNS = f"{_QUAKE_COLUMNS}, weather_time, weather_date, {MEASURES}"
+PROCESSED_COLUMNS = f"{_QUAKE_COLUMNS}, weather_latitude, weather_longitude, weather_time, weather_date, {MEASURES}"
 RECORD_COLUMNS = f"enrichment_key, quake_time, latitude, longitude, {MEASURES}"
 
 _CLOCK = r"\d{4}-\d\d-\d\dT([01]\d|2[0-3]):[0-5]\d"
@@ -52,7 +53,8 @@ def metres(a: str, b: str) -> str:
     """The haversine distance between the positions of two rows."""
     return f"""2 * 6371000 * asin(least(1, sqrt(
         pow(sin(radians({a}.latitude - {b}.latitude) / 2), 2)
-        + cos(radians({a}.latitude)) * cos(radians({b}.latitude)) * pow(sin(radians({a}.longitude - {b}.longitude) / 2), 2)
+        + cos(radians({a}.latitude)) * cos(radians({b}.latitude))
+        * pow(sin(radians({a}.longitude - {b}.longitude) / 2), 2)
     )))"""
 
 
@@ -95,7 +97,8 @@ LAST_DELIVERIES = f"""{HISTORY}, last_deliveries AS (
 )"""
 
 LINES = f"""lines AS (
-    SELECT line_id AS delivery_id, {utc("arrived_at")} AS arrived_at, doc IS NULL AS malformed, {FEATURE_VALUES}, {_DERIVED}
+    SELECT line_id AS delivery_id, {utc("arrived_at")} AS arrived_at, doc IS NULL AS malformed, {FEATURE_VALUES},
+        {_DERIVED}
     FROM (SELECT *, {json_object("line")} AS doc FROM raw_lines)
 )"""
 
@@ -108,7 +111,8 @@ RESPONSES = f"""responses AS (
 FEATURES = f"""{RESPONSES}, features AS (
     SELECT *, (fetch_id, position) AS delivery_id, {FEATURE_VALUES}, {_DERIVED}
     FROM (
-        SELECT fetch_id, fetched_at, unnest(elements) AS doc, CAST(generate_subscripts(elements, 1) - 1 AS INT) AS position
+        SELECT fetch_id, fetched_at, unnest(elements) AS doc,
+            CAST(generate_subscripts(elements, 1) - 1 AS INT) AS position
         FROM (SELECT *, json_extract(document, '$.features[*]') AS elements FROM responses)
     )
 )"""
@@ -123,7 +127,8 @@ READINGS = f"""readings AS (
             AND place <= len(hourly.wind_speed_10m) AS aligned
     FROM (
         SELECT *, unnest(generate_series(1, greatest(
-            0, len(hourly.time), len(hourly.temperature_2m), len(hourly.relative_humidity_2m), len(hourly.wind_speed_10m)
+            0, len(hourly.time), len(hourly.temperature_2m), len(hourly.relative_humidity_2m),
+            len(hourly.wind_speed_10m)
         ))) AS place
         FROM weather_responses WHERE http_status = 200
     )
@@ -164,7 +169,8 @@ def new_records(events: str, order: str = "DESC", done: str = "SELECT enrichment
     waiting = f"SELECT {columns} FROM {events} WHERE {ENRICHABLE} AND enrichment_key NOT IN ({done})"
     return f"""{matches(waiting)}, new_records AS (
     SELECT enrichment_key,
-        strftime(event_time, '%Y-%m-%dT%H:%M:%S') || if(time_ms % 1000 = 0, '', strftime(event_time, '.%f')) AS quake_time,
+        strftime(event_time, '%Y-%m-%dT%H:%M:%S')
+        || if(time_ms % 1000 = 0, '', strftime(event_time, '.%f')) AS quake_time,
         latitude, longitude, {MEASURES}
     FROM matches WHERE {HAS_MEASURES}
     QUALIFY row_number() OVER (PARTITION BY enrichment_key ORDER BY delivery_id {order}) = 1
@@ -174,7 +180,8 @@ def new_records(events: str, order: str = "DESC", done: str = "SELECT enrichment
 def cell_days(events: str = "history", records: str = "weather_records", carry: str = "") -> str:
     """Defines ``quakes`` and ``weather``, snapped to cell and day, and all their ``pairs``."""
     return f"""quakes AS (
-    SELECT delivery_id, enrichment_key AS own_key, id, {snap("e.latitude")} AS latitude, {snap("e.longitude")} AS longitude,
+    SELECT delivery_id, enrichment_key AS own_key, id, {snap("e.latitude")} AS latitude,
+        {snap("e.longitude")} AS longitude,
         time_ms, epoch_ms(time_ms - time_ms % 1000) AS quake_time, CAST(quake_time AS DATE) AS quake_date,
         magnitude, location{carry}
     FROM {events} e WHERE e.latitude IS NOT NULL AND e.longitude IS NOT NULL AND time_ms IS NOT NULL

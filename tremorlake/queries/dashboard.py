@@ -37,7 +37,9 @@ def magnitude_distribution(spark: SparkSession, data_dir: str, time_range: TimeR
     return dashboard.magnitude_distribution(_gold(spark, data_dir), time_range)
 
 
-def magnitude_distribution_binned(spark: SparkSession, data_dir: str, time_range: TimeRange = LAST_30_DAYS) -> DataFrame:
+def magnitude_distribution_binned(
+    spark: SparkSession, data_dir: str, time_range: TimeRange = LAST_30_DAYS
+) -> DataFrame:
     """The histogram: rows per tenth of a magnitude."""
     return dashboard.magnitude_distribution(_gold(spark, data_dir), time_range, binned=True)
 
@@ -93,12 +95,16 @@ def approx_busiest_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     return rankings.busiest_locations(_gold(spark, data_dir))
 
 
-def magnitude_by_temperature_band(spark: SparkSession, data_dir: str, time_range: TimeRange = LAST_30_DAYS) -> DataFrame:
+def magnitude_by_temperature_band(
+    spark: SparkSession, data_dir: str, time_range: TimeRange = LAST_30_DAYS
+) -> DataFrame:
     """The temperature table summed up in five-degree bands."""
     return statistics.magnitude_by_temperature_band(_gold(spark, data_dir), time_range)
 
 
-def weather_magnitude_correlation(spark: SparkSession, data_dir: str, time_range: TimeRange = LAST_30_DAYS) -> DataFrame:
+def weather_magnitude_correlation(
+    spark: SparkSession, data_dir: str, time_range: TimeRange = LAST_30_DAYS
+) -> DataFrame:
     """How strongly magnitude correlates with temperature, humidity and wind."""
     return statistics.weather_magnitude_correlation(_gold(spark, data_dir), time_range)
 

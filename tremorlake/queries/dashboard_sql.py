@@ -19,7 +19,8 @@ FROM shown GROUP BY shown.magnitude ORDER BY shown.magnitude NULLS LAST
 """
 
 MAGNITUDE_DISTRIBUTION_BINNED = f"""
-WITH {SHOWN} SELECT {label("magnitude")} AS magnitude, count(*) AS quake_count FROM shown GROUP BY 1 ORDER BY 1 NULLS LAST
+WITH {SHOWN}
+SELECT {label("magnitude")} AS magnitude, count(*) AS quake_count FROM shown GROUP BY 1 ORDER BY 1 NULLS LAST
 """
 
 TEMPERATURE_VS_MAGNITUDE = f"""
@@ -30,7 +31,8 @@ ORDER BY temperature_2m DESC, magnitude
 
 DASHBOARD_REFRESH_EXPORT = " UNION ALL ".join(
     f"""SELECT '{panel}' AS panel, count(*) AS row_count,
-        CAST(min({column}) AS DOUBLE) AS min_magnitude, CAST(max({column}) AS DOUBLE) AS max_magnitude FROM ({statement})"""
+        CAST(min({column}) AS DOUBLE) AS min_magnitude, CAST(max({column}) AS DOUBLE) AS max_magnitude
+        FROM ({statement})"""
     for panel, column, statement in (
         ("geomap", "magnitude", EVENT_GEOMAP),
         ("trend", "avg_magnitude", AVG_MAGNITUDE_OVER_TIME),
@@ -42,7 +44,8 @@ DASHBOARD_REFRESH_EXPORT = " UNION ALL ".join(
 EXPORT_GOLD_CSV = f"WITH {SHOWN} SELECT * FROM shown"
 
 MAGNITUDE_BY_TIME_BUCKET = f"""
-WITH {GOLD}, widened AS (SELECT *, unnest([15, 60, 360, 1440, 10080]) AS width_minutes FROM gold WHERE quake_time IS NOT NULL)
+WITH {GOLD},
+widened AS (SELECT *, unnest([15, 60, 360, 1440, 10080]) AS width_minutes FROM gold WHERE quake_time IS NOT NULL)
 SELECT width_minutes, time_bucket(to_minutes(width_minutes), quake_time, TIMESTAMP '1970-01-01') AS bucket_start,
     count(*) AS quake_count, avg(magnitude) AS avg_magnitude, max(magnitude) AS max_magnitude
 FROM widened GROUP BY width_minutes, bucket_start
@@ -50,16 +53,19 @@ FROM widened GROUP BY width_minutes, bucket_start
 
 MAGNITUDE_TREND_ROLLING = f"""
 WITH {GOLD}, events AS (
-    SELECT CAST(quake_time AS DATE) AS day, max(magnitude) AS magnitude FROM gold WHERE id IS NOT NULL GROUP BY id, quake_time
+    SELECT CAST(quake_time AS DATE) AS day, max(magnitude) AS magnitude
+    FROM gold WHERE id IS NOT NULL GROUP BY id, quake_time
 ), calendar AS (SELECT {TODAY} - CAST(unnest(generate_series(1, 30)) AS INT) AS quake_day)
-SELECT quake_day, count(day) FILTER (day = quake_day) AS events, avg(magnitude) FILTER (day = quake_day) AS avg_magnitude,
+SELECT quake_day, count(day) FILTER (day = quake_day) AS events,
+    avg(magnitude) FILTER (day = quake_day) AS avg_magnitude,
     count(day) AS events_7d, avg(magnitude) AS avg_magnitude_7d
 FROM calendar LEFT JOIN events ON day BETWEEN quake_day - 6 AND quake_day GROUP BY quake_day ORDER BY quake_day
 """
 
 GEOMAP_GRID_LEVELS = f"""
 WITH {SHOWN}, sized AS (SELECT *, unnest([1000, 100, 10]) AS size FROM shown WHERE {ON_GLOBE})
-SELECT size, CAST(floor({hundredths("latitude")} / size) AS INT) AS y, CAST(floor({hundredths("longitude")} / size) AS INT) AS x,
+SELECT size, CAST(floor({hundredths("latitude")} / size) AS INT) AS y,
+    CAST(floor({hundredths("longitude")} / size) AS INT) AS x,
     count(*) AS row_count, count(DISTINCT (id, quake_time)) FILTER (id IS NOT NULL) AS event_count,
     max(magnitude) AS max_magnitude, max(quake_time) AS last_time
 FROM sized GROUP BY size, y, x
@@ -91,7 +97,8 @@ FROM gold_quakes WHERE location IS NOT NULL GROUP BY location QUALIFY approx_row
 
 MAGNITUDE_BY_TEMPERATURE_BAND = f"""
 WITH {SHOWN}
-SELECT CAST(floor(temperature_2m / 5) * 5 AS BIGINT) AS band_start, count(*) AS row_count, avg(magnitude) AS avg_magnitude,
+SELECT CAST(floor(temperature_2m / 5) * 5 AS BIGINT) AS band_start, count(*) AS row_count,
+    avg(magnitude) AS avg_magnitude,
     quantile_cont(magnitude, 0.5) AS median_magnitude, quantile_cont(magnitude, 0.9) AS p90_magnitude,
     max(magnitude) AS max_magnitude, stddev_samp(magnitude) AS stddev_magnitude
 FROM shown WHERE temperature_2m + magnitude IS NOT NULL GROUP BY band_start ORDER BY band_start
@@ -102,7 +109,8 @@ WITH {SHOWN}, pairs AS (
     UNPIVOT (SELECT DISTINCT * FROM shown WHERE magnitude IS NOT NULL) ON {MEASURES} INTO NAME measure VALUE reading
 ), ranked AS (
     SELECT measure, magnitude, reading,
-        rank() OVER (PARTITION BY measure ORDER BY magnitude) + count(*) OVER (PARTITION BY measure, magnitude) / 2 AS x,
+        rank() OVER (PARTITION BY measure ORDER BY magnitude)
+            + count(*) OVER (PARTITION BY measure, magnitude) / 2 AS x,
         rank() OVER (PARTITION BY measure ORDER BY reading) + count(*) OVER (PARTITION BY measure, reading) / 2 AS y
     FROM pairs
 )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tremorlake.functions.events import event_time
-from tremorlake.operators import enrich, monitoring, weather
+from tremorlake.operators import enrich, fallback, monitoring, readings
 from tremorlake.operators.ingest import parse_event_lines
 from tremorlake.plans import enrich as jobs
 from tremorlake.queries.replay import SNAPSHOT_TIME, new_lake, recorded_weather, restore
@@ -25,7 +25,8 @@ def _routed(snapshot: Snapshot, now: datetime) -> DataFrame:
 def enrich_latest_landing(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME) -> DataFrame:
     """Enrich the latest landing folder, and list the records that this adds to the store."""
     snapshot = Snapshot(spark, data_dir)
-    run = jobs.enrich_latest_landing(spark, recorded_weather(snapshot), restore(snapshot, ["landing", "weather"]), now.date())
+    lake = restore(snapshot, ["landing", "weather"])
+    run = jobs.enrich_latest_landing(spark, recorded_weather(snapshot), lake, now.date())
     return run.records if run else no_rows(spark, WEATHER_RECORD)
 
 
@@ -33,8 +34,8 @@ def enrichment_run_outcomes(spark: SparkSession, data_dir: str, now: datetime =
     """What an enrichment run would do with each line of the latest landing day, as counts. Nothing is stored."""
     snapshot = Snapshot(spark, data_dir)
     events = parse_event_lines(enrich.latest_arrivals(snapshot.lines(), now.date()))
-    outcomes = enrich.enrichment_outcomes(events, snapshot.table("weather_records"), recorded_weather(snapshot), now.date())
-    return enrich.enrichment_summary(outcomes)
+    records, service = snapshot.table("weather_records"), recorded_weather(snapshot)
+    return enrich.enrichment_summary(enrich.enrichment_outcomes(events, records, service, now.date()))
 
 
 def enrich_backfill_history(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME) -> DataFrame:
@@ -84,29 +85,29 @@ def orphan_weather_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flatten_hourly_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly arrays of the weather responses, one reading per row."""
-    return weather.flatten_hourly_readings(Snapshot(spark, data_dir).table("weather_responses"))
+    return readings.flatten_hourly_readings(Snapshot(spark, data_dir).table("weather_responses"))
 
 
 def weather_response_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weather service's answers per source and day, by what is wrong with them."""
-    return weather.response_health(Snapshot(spark, data_dir).table("weather_responses"))
+    return readings.response_health(Snapshot(spark, data_dir).table("weather_responses"))
 
 
 def forecast_archive_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much it matters that some readings come from the forecast and others from the archive."""
-    return weather.forecast_archive_error(Snapshot(spark, data_dir).table("weather_responses"))
+    return readings.forecast_archive_error(Snapshot(spark, data_dir).table("weather_responses"))
 
 
 def weather_before_quake(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weather in the six hours that lead up to each delivery's event."""
     snapshot = Snapshot(spark, data_dir)
-    return weather.weather_before_quake(snapshot.events(), snapshot.table("weather_responses"))
+    return readings.weather_before_quake(snapshot.events(), snapshot.table("weather_responses"))
 
 
 def nearest_weather_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     """For deliveries without a record of their own, the closest one within 50 km and three hours."""
     snapshot = Snapshot(spark, data_dir)
-    return weather.nearest_weather_fallback(snapshot.events(), snapshot.table("weather_records"))
+    return fallback.nearest_weather_fallback(snapshot.events(), snapshot.table("weather_records"))
 
 
 def events_awaiting_weather(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME) -> DataFrame:
@@ -117,10 +118,10 @@ def events_awaiting_weather(spark: SparkSession, data_dir: str, now: datetime =
 
 def weather_retry_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weather requests that have only ever failed, and which of them are worth sending again."""
-    return weather.retry_backlog(Snapshot(spark, data_dir).table("weather_responses"))
+    return readings.retry_backlog(Snapshot(spark, data_dir).table("weather_responses"))
 
 
 def events_with_best_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per event with its own or the closest weather: the join without lost or multiplied events."""
     snapshot = Snapshot(spark, data_dir)
-    return weather.events_with_best_weather(snapshot.events(), snapshot.table("weather_records"))
+    return fallback.events_with_best_weather(snapshot.events(), snapshot.table("weather_records"))

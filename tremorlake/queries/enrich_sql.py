@@ -77,15 +77,17 @@ FROM matches WHERE response_id IS NOT NULL
 
 COMPACT_WEATHER_STORE = rf"""
 WITH parts AS (
-    SELECT *, regexp_extract(enrichment_key, '(?s)^(.*)_(.{{13}})-(\d\d)-(\d\d)$', ['id', 'hour', 'minute', 'second']) AS part,
+    SELECT *, regexp_extract(
+            enrichment_key, '(?s)^(.*)_(.{{13}})-(\d\d)-(\d\d)$', ['id', 'hour', 'minute', 'second']
+        ) AS part,
         part['hour'] || ':' || part['minute'] || ':' || part['second'] AS key_text,
         {record_time("key_text")} AS key_time, {record_time("quake_time")} AS weather_time
     FROM weather_records
 )
 SELECT enrichment_key, if(key_time IS NULL, NULL, nullif(part['id'], 'unknown')) AS event_id, key_time, weather_time,
     CAST(weather_time AS DATE) AS weather_date, latitude, longitude, {MEASURES},
-    (key_time = date_trunc('second', weather_time) AND latitude IS NOT NULL AND longitude IS NOT NULL AND {HAS_MEASURES})
-        IS TRUE AS sound
+    (key_time = date_trunc('second', weather_time) AND latitude IS NOT NULL AND longitude IS NOT NULL
+        AND {HAS_MEASURES}) IS TRUE AS sound
 FROM parts
 """
 

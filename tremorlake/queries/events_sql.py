@@ -24,7 +24,8 @@ WITH {HISTORY}, compared AS (
         row_number() OVER in_order = 1 OR state IS DISTINCT FROM lag(state) OVER in_order AS opens
     FROM history WHERE id IS NOT NULL WINDOW in_order AS (PARTITION BY id ORDER BY arrived_at, delivery_id)
 ), numbered AS (
-    SELECT *, CAST(count_if(opens) OVER (PARTITION BY id ORDER BY arrived_at, delivery_id) AS INT) AS version FROM compared
+    SELECT *, CAST(count_if(opens) OVER (PARTITION BY id ORDER BY arrived_at, delivery_id) AS INT) AS version
+    FROM compared
 )
 SELECT id, version, magnitude, longitude, latitude, time_ms, min(arrived_at) AS valid_from,
     lead(min(arrived_at)) OVER (PARTITION BY id ORDER BY version) AS valid_to, count(*) AS deliveries
@@ -33,7 +34,8 @@ FROM numbered GROUP BY id, version, magnitude, longitude, latitude, time_ms
 
 REDELIVERY_PROFILE = f"""
 WITH {HISTORY}, compared AS (
-    SELECT CAST(arrived_at AS DATE) AS arrival_date, coalesce(CAST(updated_ms AS HUGEINT), -(1::HUGEINT << 70)) AS version,
+    SELECT CAST(arrived_at AS DATE) AS arrival_date,
+        coalesce(CAST(updated_ms AS HUGEINT), -(1::HUGEINT << 70)) AS version,
         max(version) OVER (
             PARTITION BY id ORDER BY arrived_at, delivery_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
         ) AS known
@@ -108,7 +110,8 @@ links AS (
 ), reached(node, other) AS (
     SELECT node, node FROM nodes UNION SELECT node, links.other FROM reached JOIN links ON one = reached.other
 ), swarms AS (SELECT node, min(other) AS swarm_id FROM reached GROUP BY node)
-SELECT delivery_id, swarm_id, count(*) OVER swarm AS swarm_size, min(day) OVER swarm AS first_day, max(day) OVER swarm AS last_day
+SELECT delivery_id, swarm_id, count(*) OVER swarm AS swarm_size, min(day) OVER swarm AS first_day,
+    max(day) OVER swarm AS last_day
 FROM placed JOIN nodes USING (y, x, day) JOIN swarms USING (node) WINDOW swarm AS (PARTITION BY swarm_id)
 """
 

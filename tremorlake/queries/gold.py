@@ -28,7 +28,8 @@ def publish_gold_gated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the sound processed rows and quarantine the faulty ones, and list every row with its verdict."""
     snapshot = Snapshot(spark, data_dir)
     lake = restore(snapshot, ["gold"])
-    return publish.publish_gated(snapshot.stored_table("processed_quakes"), lake.gold, f"{lake.quarantine}/processed").rows
+    processed = snapshot.stored_table("processed_quakes")
+    return publish.publish_gated(processed, lake.gold, f"{lake.quarantine}/processed").rows
 
 
 def merge_processed_into_gold(spark: SparkSession, data_dir: str) -> DataFrame:

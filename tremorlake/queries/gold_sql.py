@@ -31,10 +31,14 @@ SELECT * FROM chosen UNION ALL SELECT * FROM gold ANTI JOIN chosen USING (id, qu
 
 COMPACT_GOLD_REPEATS = f"WITH {GOLD} SELECT *, count(*) AS copies FROM gold GROUP BY ALL"
 
+
+def _rows_per_key(layer: str) -> str:
+    rows = f"list_sort(list(DISTINCT {layer}))"
+    return f"SELECT quake_date, id, quake_time, count(*) AS n, {rows} AS rows FROM {layer} GROUP BY ALL"
+
+
 RECONCILE_PROCESSED_GOLD = f"""
-WITH {_LAYERS},
-p AS (SELECT quake_date, id, quake_time, count(*) AS n, list_sort(list(DISTINCT processed)) AS rows FROM processed GROUP BY ALL),
-g AS (SELECT quake_date, id, quake_time, count(*) AS n, list_sort(list(DISTINCT gold)) AS rows FROM gold GROUP BY ALL)
+WITH {_LAYERS}, p AS ({_rows_per_key("processed")}), g AS ({_rows_per_key("gold")})
 SELECT coalesce(p.quake_date, g.quake_date) AS quake_date,
     CAST(coalesce(sum(p.n), 0) AS BIGINT) AS processed_rows, CAST(coalesce(sum(g.n), 0) AS BIGINT) AS gold_rows,
     count(*) FILTER (g.n IS NULL) AS only_processed, count(*) FILTER (p.n IS NULL) AS only_gold,
@@ -59,7 +63,8 @@ FROM cells JOIN limits USING (column_name) GROUP BY quake_date, column_name
 
 DAILY_MEAN_REPEAT_BIAS = f"""
 WITH {GOLD}, events AS (
-    SELECT CAST(quake_time AS DATE) AS quake_day, count(*) AS n, sum(magnitude) AS total, avg(DISTINCT magnitude) AS mean
+    SELECT CAST(quake_time AS DATE) AS quake_day, count(*) AS n, sum(magnitude) AS total,
+        avg(DISTINCT magnitude) AS mean
     FROM gold WHERE id IS NOT NULL AND quake_time IS NOT NULL AND magnitude IS NOT NULL GROUP BY id, quake_time
 )
 SELECT quake_day, CAST(sum(n) AS BIGINT) AS row_count, count(*) AS event_count, sum(total) / sum(n) AS row_mean,

@@ -13,7 +13,8 @@ def ingest_feed_to_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land every feature of the logged feed responses as a JSON line, and list the lines."""
     fetched = features_of_responses(Snapshot(spark, data_dir).table("feed_responses"))
     land(fetched, new_lake(spark))
-    return fetched.features.select("fetch_id", "position", utc_date("arrived_at").alias("ingest_date"), "id", "time_ms", "line")
+    ingest_date = utc_date("arrived_at").alias("ingest_date")
+    return fetched.features.select("fetch_id", "position", ingest_date, "id", "time_ms", "line")
 
 
 def ingest_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:

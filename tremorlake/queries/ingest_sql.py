@@ -9,7 +9,8 @@ WITH {RESPONSES}, sized AS (
     FROM responses
 )
 SELECT fetch_id, feed_id,
-    CASE WHEN document IS NULL OR kind NOT IN ('ARRAY', 'NULL') THEN 500 WHEN ingested > 0 THEN 200 ELSE 204 END AS status_code,
+    CASE WHEN document IS NULL OR kind NOT IN ('ARRAY', 'NULL') THEN 500 WHEN ingested > 0 THEN 200
+        ELSE 204 END AS status_code,
     ingested
 FROM sized
 """
@@ -21,7 +22,8 @@ spans AS (SELECT feed_id, min(start_time) AS span_start, max(end_time) AS span_e
 starts AS (SELECT feed_id, span_start AS gap_start FROM spans UNION SELECT feed_id, end_time FROM covers),
 gaps AS (
     SELECT feed_id, gap_start,
-        coalesce((SELECT min(start_time) FROM covers c WHERE c.feed_id = s.feed_id AND start_time > gap_start), span_end) AS gap_end
+        coalesce((SELECT min(start_time) FROM covers c WHERE c.feed_id = s.feed_id AND start_time > gap_start),
+            span_end) AS gap_end
     FROM starts s JOIN spans USING (feed_id)
     WHERE gap_start < span_end
         AND NOT EXISTS (FROM covers c WHERE c.feed_id = s.feed_id AND start_time <= gap_start AND gap_start < end_time)
@@ -42,7 +44,8 @@ RAW_SCHEMA_AUDIT = f"""
 WITH RECURSIVE members(line_id, path, value) AS (
     SELECT line_id, NULL::VARCHAR, {json_object("line")} FROM raw_lines
     UNION ALL
-    SELECT line_id, coalesce(path || '.', '') || name, json_extract(value, '/' || replace(replace(name, '~', '~0'), '/', '~1'))
+    SELECT line_id, coalesce(path || '.', '') || name,
+        json_extract(value, '/' || replace(replace(name, '~', '~0'), '/', '~1'))
     FROM (SELECT *, unnest(json_keys(value)) AS name FROM members WHERE json_type(value) = 'OBJECT')
 ), typed AS (
     SELECT DISTINCT line_id, path,

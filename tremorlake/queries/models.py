@@ -41,7 +41,8 @@ def estimate_missing_temperature(spark: SparkSession, data_dir: str, now: dateti
 
 def quarry_blast_classifier(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME) -> DataFrame:
     """The last two weeks' events with their probability of being a quarry blast, beside the analyst's label."""
-    evaluation = training.learn_blasts(Snapshot(spark, data_dir).events(), now - BLASTS_HELD_OUT, _model_path(spark, "blasts"))
+    events = Snapshot(spark, data_dir).events()
+    evaluation = training.learn_blasts(events, now - BLASTS_HELD_OUT, _model_path(spark, "blasts"))
     return evaluation.rows.select("id", "is_blast", "score")
 
 

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from tremorlake.operators.ingest import parse_event_lines
 from tremorlake.queries.replay import SNAPSHOT_TIME, catch_up, new_lake, recorded_weather, restore
 from tremorlake.schemas import WEATHER_RECORD
-from tremorlake.sources.files import Files
 from tremorlake.sources.landing import read_landing
 from tremorlake.sources.snapshot import Snapshot
 from tremorlake.sources.weather_store import read_weather
@@ -16,17 +15,16 @@ from tremorlake.streaming import bursts, enrichment, gold, landing, pairs, versi
 
 def stream_landing_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliver the lines to the raw layer, and list it by folder."""
-    lake = new_lake(spark)
-    Files(spark, lake.landing).make_folder(lake.landing)
-    landing.stream_landing(Snapshot(spark, data_dir).lines(streaming=True), lake.landing, catch_up(lake)).awaitTermination()
+    lake, lines = new_lake(spark), Snapshot(spark, data_dir).lines(streaming=True)
+    landing.stream_landing(lines, lake.landing, catch_up(lake)).awaitTermination()
     return read_landing(spark, lake.landing).select("folder", "line")
 
 
 def stream_landing_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Malformed, unusable and late lines, hour by hour."""
-    lake = new_lake(spark)
+    lake, lines = new_lake(spark), Snapshot(spark, data_dir).lines(streaming=True)
     table = landing.health_table(f"{lake.derived}/landing_health")
-    landing.stream_landing_health(Snapshot(spark, data_dir).lines(streaming=True), table, catch_up(lake)).awaitTermination()
+    landing.stream_landing_health(lines, table, catch_up(lake)).awaitTermination()
     return table.read(spark)
 
 
@@ -35,7 +33,8 @@ def stream_incremental_enrichment(spark: SparkSession, data_dir: str, now: datet
     snapshot = Snapshot(spark, data_dir)
     lake = restore(snapshot, ["weather"])
     events, service = snapshot.events(streaming=True), recorded_weather(snapshot)
-    enrichment.incremental_enrichment(events, lambda _: service, lake.weather, catch_up(lake), now.date).awaitTermination()
+    stream = enrichment.incremental_enrichment(events, lambda _: service, lake.weather, catch_up(lake), now.date)
+    stream.awaitTermination()
     stored = read_weather(spark, lake.weather).select(*WEATHER_RECORD.names)
     return stored.join(snapshot.table("weather_records"), "enrichment_key", "left_anti")
 
@@ -71,7 +70,8 @@ def stream_publish_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each distinct processed row that gold lacks, and list the table afterwards."""
     snapshot = Snapshot(spark, data_dir)
     lake = restore(snapshot, ["gold"])
-    gold.stream_publish(snapshot.table("processed_quakes", streaming=True), lake.gold, catch_up(lake)).awaitTermination()
+    processed = snapshot.table("processed_quakes", streaming=True)
+    gold.stream_publish(processed, lake.gold, catch_up(lake)).awaitTermination()
     return lake.gold.read(spark)
 
 

@@ -18,7 +18,8 @@ STREAM_LANDING_DELIVERY = f"SELECT strftime({utc('arrived_at')}, '%Y/%m/%d') AS
 
 STREAM_LANDING_HEALTH = f"""
 WITH {LINES}, checked AS (SELECT *, ({ENRICHABLE}) IS TRUE AS usable FROM lines)
-SELECT date_trunc('hour', arrived_at) AS arrival_hour, count(*) AS lines, count(*) FILTER (checked.malformed) AS malformed,
+SELECT date_trunc('hour', arrived_at) AS arrival_hour, count(*) AS lines,
+    count(*) FILTER (checked.malformed) AS malformed,
     count(*) FILTER (NOT checked.malformed AND NOT usable) AS invalid,
     count(*) FILTER (usable AND event_date < CAST(arrived_at AS DATE) - 1) AS late,
     count(*) FILTER (usable AND magnitude IS NULL) AS no_magnitude
@@ -49,7 +50,8 @@ WITH {GOLD}, {PROCESSED} SELECT * FROM gold UNION ALL (SELECT * FROM processed E
 
 STREAM_CELL_BURSTS = f"""
 WITH {HISTORY}, sightings AS (
-    SELECT {snap("h.latitude")} AS latitude, {snap("h.longitude")} AS longitude, delivery_id, id, event_time, time_ms, magnitude
+    SELECT {snap("h.latitude")} AS latitude, {snap("h.longitude")} AS longitude, delivery_id, id, event_time, time_ms,
+        magnitude
     FROM history h WHERE id IS NOT NULL AND {ENRICHABLE}
 ), compared AS (
     SELECT *, time_ms - lag(time_ms) OVER (PARTITION BY latitude, longitude ORDER BY time_ms, delivery_id) AS pause_ms

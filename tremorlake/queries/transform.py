@@ -20,7 +20,8 @@ from tremorlake.sources.tables import read_processed
 def standardize_quakes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw history as clean events, including those that the weather join would lose."""
     key = F.when(has_position() & has_time(), enrichment_key()).alias("enrichment_key")
-    return transform.standardize_events(Snapshot(spark, data_dir).events()).select("delivery_id", *transform.QUAKE_COLUMNS, key)
+    quakes = transform.standardize_events(Snapshot(spark, data_dir).events())
+    return quakes.select("delivery_id", *transform.QUAKE_COLUMNS, key)
 
 
 def standardize_weather(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,4 +91,5 @@ def workflow_raw_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_run_feed_to_dashboard(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME) -> DataFrame:
     """Carry the logged feed responses through an empty lake to the dashboard's daily trend."""
     snapshot = Snapshot(spark, data_dir)
-    return run_daily(features_of_responses(snapshot.table("feed_responses")), recorded_weather(snapshot), new_lake(spark), now)
+    fetched = features_of_responses(snapshot.table("feed_responses"))
+    return run_daily(fetched, recorded_weather(snapshot), new_lake(spark), now)

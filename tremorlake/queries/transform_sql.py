@@ -40,7 +40,8 @@ QUALIFY row_number() OVER (
 
 JOIN_FANOUT_BY_CELL_DAY = f"""
 WITH {HISTORY}, {cell_days()}
-SELECT quake_date, latitude, longitude, count(DISTINCT delivery_id) AS deliveries, count(DISTINCT enrichment_key) AS records,
+SELECT quake_date, latitude, longitude, count(DISTINCT delivery_id) AS deliveries,
+    count(DISTINCT enrichment_key) AS records,
     count(DISTINCT id) AS events, count(*) AS joined_rows, count(*) / (SELECT count(*) FROM pairs) AS share
 FROM pairs GROUP BY quake_date, latitude, longitude HAVING records >= 2
 """
@@ -48,7 +49,8 @@ FROM pairs GROUP BY quake_date, latitude, longitude HAVING records >= 2
 WEATHER_COVERAGE_BY_DAY = f"""
 WITH {HISTORY}, {cell_days()},
 matched AS (SELECT delivery_id, bool_or(enrichment_key = own_key) AS own FROM pairs GROUP BY delivery_id)
-SELECT quake_date, count(*) AS deliveries, count(*) FILTER (own) AS with_own, count(*) FILTER (NOT own) AS with_borrowed,
+SELECT quake_date, count(*) AS deliveries, count(*) FILTER (own) AS with_own,
+    count(*) FILTER (NOT own) AS with_borrowed,
     count(*) FILTER (own IS NULL) AS without_weather
 FROM quakes LEFT JOIN matched USING (delivery_id) GROUP BY quake_date
 """
@@ -57,7 +59,8 @@ OWN_WEATHER_LOST_IN_JOIN = f"""
 WITH {HISTORY}, {cell_days()}
 SELECT delivery_id, enrichment_key, quake_date, latitude, longitude,
     CASE WHEN weather_date IS NULL OR weather_latitude + weather_longitude IS NULL THEN 'unusable_record'
-        WHEN (latitude, longitude) <> (weather_latitude, weather_longitude) THEN 'other_cell' ELSE 'other_day' END AS cause
+        WHEN (latitude, longitude) <> (weather_latitude, weather_longitude) THEN 'other_cell'
+        ELSE 'other_day' END AS cause
 FROM quakes JOIN weather ON own_key = enrichment_key
 WHERE delivery_id NOT IN (SELECT delivery_id FROM pairs WHERE own_key = enrichment_key)
 """

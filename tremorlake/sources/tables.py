@@ -28,15 +28,24 @@ class Table:
 
         No file is copied, and every date takes its schema from the table.
         """
-        folder = self.folder
-        database, qualified = _identifier(self.name.partition(".")[0]), _identifier(self.name)
-        Files(spark, folder.path).make_folder(folder.path)
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {_quoted(folder.path.rpartition('/')[0])}")
-        spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {qualified} ({folder.schema.toDDL()}) USING {folder.format} "
-            f"PARTITIONED BY ({folder.date_column}) LOCATION {_quoted(folder.path)}"
-        )
-        spark.sql(f"MSCK REPAIR TABLE {qualified} SYNC PARTITIONS")
+        folder, name = self.folder, _identifier(self.name)
+        files = Files(spark, folder.path)
+        location = files.qualified(folder.path)
+        files.make_folder(location)
+        if spark.catalog.tableExists(self.name):
+            details = {row.col_name: row.data_type for row in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}
+            if files.qualified(details["Location"]) != location:
+                raise ValueError(f"{self.name} is already registered for {details['Location']}, not {location}")
+        else:
+            # The database gets a folder of its own, because dropping a database removes its folder.
+            database = self.name.partition(".")[0]
+            home = f"{location.rpartition('/')[0]}/{database}.db"
+            spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(database)} LOCATION {_quoted(home)}")
+            spark.sql(
+                f"CREATE TABLE IF NOT EXISTS {name} ({folder.schema.toDDL()}) USING {folder.format} "
+                f"PARTITIONED BY ({folder.date_column}) LOCATION {_quoted(location)}"
+            )
+        spark.sql(f"MSCK REPAIR TABLE {name} SYNC PARTITIONS")
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The table by its name. The catalog lists the date last, so the declared order is restored."""

@@ -65,7 +65,8 @@ class StoredAnswers:
         spark = requests.sparkSession
         store = Folder(self.path, _STORED_ANSWER, "asked_on")
         succeeded = F.col("http_status").eqNullSafe(200)
-        unanswered = materialize(without_keys_of(requests, store.read(spark, [self.today]).where(succeeded), REQUEST_KEY))
+        answered = store.read(spark, [self.today]).where(succeeded)
+        unanswered = materialize(without_keys_of(requests, answered, REQUEST_KEY))
 
         replies = by_request(self.service.respond(unanswered)).drop("past_days", "end_date")
         best = greatest_per_key(replies, REQUEST_KEY, F.struct(succeeded, "response_id"))

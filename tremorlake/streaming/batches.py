@@ -19,6 +19,9 @@ class Schedule:
     checkpoint: str
     every: timedelta | None = BUFFER_INTERVAL
 
+    def trigger(self) -> dict[str, str | bool]:
+        return {"processingTime": f"{self.every.total_seconds()} seconds"} if self.every else {"availableNow": True}
+
 
 def start_batches(
     stream: DataFrame, handle: Callable[[DataFrame, str], None], schedule: Schedule, output_mode: str = "append"
@@ -35,6 +38,5 @@ def start_batches(
         with temporary_results(spark):
             handle(materialize(batch, reader=spark), f"{stream_id}-{number}")
 
-    trigger = {"processingTime": f"{schedule.every.total_seconds()} seconds"} if schedule.every else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", schedule.checkpoint)
-    return writer.foreachBatch(run).trigger(**trigger).start()
+    return writer.foreachBatch(run).trigger(**schedule.trigger()).start()

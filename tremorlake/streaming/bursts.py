@@ -18,7 +18,9 @@ from tremorlake.streaming.batches import Schedule, start_batches
 
 _CELL_FIELDS = dict.fromkeys(CELL, DOUBLE)
 _SIGHTING = record(**_CELL_FIELDS, id=TEXT, time=TIMESTAMP, day=DATE, magnitude=DOUBLE)
-_RUN = record(**_CELL_FIELDS, first_time=TIMESTAMP, last_time=TIMESTAMP, events=LONG, max_magnitude=DOUBLE, last_day=DATE)
+_RUN = record(
+    **_CELL_FIELDS, first_time=TIMESTAMP, last_time=TIMESTAMP, events=LONG, max_magnitude=DOUBLE, last_day=DATE
+)
 
 
 @dataclass(frozen=True)

@@ -5,6 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tremorlake.operators.ingest import landing_health
 from tremorlake.schemas import LONG, TIMESTAMP, record
+from tremorlake.sources.files import Files
 from tremorlake.sources.folder import Folder
 from tremorlake.sources.landing import write_landing
 from tremorlake.streaming.batches import Schedule, start_batches
@@ -14,6 +15,7 @@ HEALTH = record(arrival_hour=TIMESTAMP, lines=LONG, malformed=LONG, invalid=LONG
 
 def stream_landing(lines: DataFrame, path: str, schedule: Schedule) -> StreamingQuery:
     """Append each ``(delivery_id, arrived_at, line)`` to its arrival date's folder exactly once, unparsed."""
+    Files(lines.sparkSession, path).make_folder(path)
     return start_batches(lines, lambda rows, batch_name: write_landing(rows, path, batch_name), schedule)
 
 

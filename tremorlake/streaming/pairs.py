@@ -26,7 +26,9 @@ def pairs_table(path: str, delivery_id: DataType = LONG) -> Folder:
     return Folder(path, StructType([*keys, *fields]), "quake_date")
 
 
-def stream_pairs(events: DataFrame, records: DataFrame, pairs: Folder, state_path: str, schedule: Schedule) -> StreamingQuery:
+def stream_pairs(
+    events: DataFrame, records: DataFrame, pairs: Folder, state_path: str, schedule: Schedule
+) -> StreamingQuery:
     """Append every pair of a delivery and a record once, in the batch that brings the later of the two."""
     arrivals = union_all(
         [
