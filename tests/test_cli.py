@@ -26,7 +26,7 @@ def test_the_daily_run_and_the_dashboard(spark, lake, run, capsys):
     run("daily", *FEED, *WEATHER)
     assert "7.5" in capsys.readouterr().out
     run("dashboard")
-    assert bag(spark.read.csv(f"{lake.results}/distribution", header=True)) == [("2.0", "9")]
+    assert bag(spark.read.csv(f"{lake.results}/*/distribution", header=True)) == [("2.0", "9")]
 
 
 def test_the_jobs_one_by_one(spark, lake, run):
@@ -45,6 +45,13 @@ def test_the_jobs_one_by_one(spark, lake, run):
     assert {name.partition("/")[0] for name in data_files(lake.derived)} == {"events", "current_events", "weather"}
 
 
+def test_a_job_that_needs_the_weather_service_says_so(run):
+    run("ingest", *FEED)
+    for job in (["enrich"], ["stream", "enrichment", "--once"]):
+        with pytest.raises(SystemExit, match="--forecast-url"):
+            run(*job)
+
+
 def test_streams_follow_the_raw_layer(spark, lake, run):
     run("ingest", *FEED)
     for job in ("health", "enrichment", "trend", "bursts"):
@@ -56,6 +63,8 @@ def test_streams_follow_the_raw_layer(spark, lake, run):
 
 def test_a_snapshot_can_be_restored_and_queried(spark, lake, run, odd_dir, tmp_path):
     run("restore", "--snapshot", odd_dir)
+    with pytest.raises(SystemExit, match="isn't empty"):
+        run("restore", "--snapshot", odd_dir)
     assert lake.gold.read(spark).count() == spark.read.parquet(f"{odd_dir}/gold_quakes.parquet").count()
     cli.main(
         ["query", "most_recent_quakes", "--snapshot", odd_dir, "--output", str(tmp_path / "out"), "--format", "json"],

@@ -8,6 +8,7 @@ from decimal import Decimal
 from random import Random
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from tests.support import NOW, assert_same_rows, at, bag, data_files, executed_plan, frame, layer_row, tuples
 from tremorlake.functions.times import TimeRange, lookback_bounds
@@ -15,6 +16,7 @@ from tremorlake.operators import dashboard, maps, statistics
 from tremorlake.plans import reports
 from tremorlake.queries import dashboard as queries
 from tremorlake.schemas import GOLD, MEASURES
+from tremorlake.sources.results import export_result
 from tremorlake.sources.snapshot import Snapshot
 from tremorlake.sources.tables import append_gold, read_gold
 
@@ -58,7 +60,15 @@ def test_a_refresh_stores_each_panel_anew(spark, lake, format):
         panels = reports.refresh_dashboard(spark, lake.gold.name, lake.results, JANUARY, format)
         for panel, query in reports.PANELS.items():
             assert_same_rows(panels[panel], query(lake.gold.read(spark), JANUARY))
-    assert {name.partition("/")[0] for name in data_files(lake.results)} == set(reports.PANELS)
+    folders = {tuple(name.split("/")[:2]) for name in data_files(lake.results)}
+    assert sorted(panel for _, panel in folders) == sorted([*reports.PANELS] * 2)
+
+
+def test_an_export_never_replaces_a_folder(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep")
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        export_result(spark.range(1), str(tmp_path))
+    assert data_files(str(tmp_path)) == {"notes.txt": b"keep"}
 
 
 def test_the_export_is_csv_that_other_readers_understand(spark, lake):

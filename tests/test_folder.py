@@ -64,14 +64,19 @@ def test_a_failed_computation_appends_nothing_and_can_be_repeated(spark, folder)
     assert bag(folder.read(spark)) == [*STORED, (7, FIRST), (8, THIRD)]
 
 
-def test_a_failed_move_takes_back_the_files_before_it(spark, folder):
-    before = data_files(folder.path)
+@pytest.mark.parametrize("batch_id", [None, "run"])
+def test_a_failed_move_takes_back_the_files_before_it_for_good(spark, folder, batch_id):
+    before, batch = data_files(folder.path), rows(spark, [(7, FIRST), (8, THIRD)])
     with failing(Files, "move", OSError("disk"), call=2, matching="day="), pytest.raises(OSError):
-        folder.append(rows(spark, [(7, FIRST), (8, THIRD)]))
+        folder.append(batch, batch_id)
+    folder.recover(spark)
     assert data_files(folder.path) == before
+    assert folder.append(batch, batch_id)
 
 
-@pytest.mark.parametrize(("method", "call"), [("write_note", 1), ("move", 2), ("move", 3), ("remove", 1)])
+@pytest.mark.parametrize(
+    ("method", "call"), [("write_note", 1), ("move", 2), ("move", 3), ("write_note", 2), ("remove", 1), ("remove", 2)]
+)
 def test_a_stopped_append_is_finished_by_its_restart(spark, folder, method, call):
     batch = rows(spark, [(7, FIRST), (8, THIRD)])
     with failing(Files, method, Killed(), call), pytest.raises(Killed):
@@ -80,6 +85,22 @@ def test_a_stopped_append_is_finished_by_its_restart(spark, folder, method, call
     assert bag(folder.read(spark)) == [*STORED, (7, FIRST), (8, THIRD)]
 
 
+def test_an_unnamed_append_is_never_left_half_done(spark, folder):
+    with failing(Files, "move", Killed(), call=2, matching="day="), pytest.raises(Killed):
+        folder.append(rows(spark, [(7, FIRST), (8, THIRD)]))
+    folder.append(rows(spark, [(9, None)]))
+    assert bag(folder.read(spark)) == [*STORED, (7, FIRST), (8, THIRD), (9, None)]
+
+
+@pytest.mark.parametrize("date_column", ["day", None])
+@pytest.mark.parametrize("write", [Folder.overwrite, Folder.rewrite])
+def test_a_folder_that_holds_something_else_is_not_replaced(spark, tmp_path, write, date_column):
+    (tmp_path / "notes.txt").write_text("keep")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        write(Folder(str(tmp_path), SCHEMA, date_column), rows(spark, STORED))
+    assert data_files(str(tmp_path)) == {"notes.txt": b"keep"}
+
+
 def rewrite(spark, folder) -> None:
     """Changes the first date, empties the null date and adds the third."""
     changed = folder.read(spark, [FIRST]).withColumn("value", F.col("value") + 10)

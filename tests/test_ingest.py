@@ -81,7 +81,7 @@ def test_landing_appends_to_arrival_folders_and_reports(spark, lake, caplog):
     assert [json.loads(line) for name in sorted(first) for line in first[name].splitlines()] == [feature("a"), None] * 2
 
     ingest.land(fetched, lake, "first")
-    assert data_files(lake.landing) == first
+    assert data_files(lake.landing) == first and "nothing was added" in caplog.text
     ingest.land(fetched, lake, "second")
     assert first.items() < data_files(lake.landing).items()
 

@@ -60,7 +60,9 @@ def test_a_table_that_the_catalog_manages_can_be_published_to(spark, lake):
 
 
 def test_new_only_publishes_no_row_twice_even_after_a_stop(spark, lake):
-    rows = processed(spark, layer_row("a"), layer_row("a"), layer_row(None, None), layer_row("b", OTHER_DAY))
+    # One event has rows in two date folders, so a stop between them must not make it look published.
+    split = [layer_row("a"), layer_row("a", quake_date=None)]
+    rows = processed(spark, *split, layer_row(None, None), layer_row("b", OTHER_DAY))
     with failing(Files, "move", Killed(), call=2, matching="quake_date="), pytest.raises(Killed):
         publish.publish_new(rows, lake.gold)
     for _ in range(2):

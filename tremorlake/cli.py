@@ -5,6 +5,7 @@ import logging
 import uuid
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
+from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -17,6 +18,7 @@ from tremorlake.queries.replay import LAYERS, restore
 from tremorlake.scratch import temporary_results
 from tremorlake.session import build_session
 from tremorlake.sources.feed import HttpFeed
+from tremorlake.sources.files import Files
 from tremorlake.sources.http import CONNECTIONS, HttpClient
 from tremorlake.sources.landing import follow_landing, read_landing
 from tremorlake.sources.results import export_result
@@ -43,11 +45,12 @@ def _fetch(spark: SparkSession, args: Arguments) -> ingest.Fetched:
     return ingest.features_of_range(spark, feed, lookback_bounds(now, args.days), now)
 
 
-def _weather(args: Arguments, today: date) -> StoredAnswers:
+def _weather(args: Arguments) -> Callable[[date], StoredAnswers]:
+    """The weather service as it answers on a given day."""
     if not (args.forecast_url and args.archive_url):
         raise SystemExit("this job needs --forecast-url and --archive-url")
     service = HttpWeather(args.forecast_url, args.archive_url, HttpClient(connections=args.connections))
-    return StoredAnswers(service, _lake(args).weather_answers, today)
+    return partial(StoredAnswers, service, _lake(args).weather_answers)
 
 
 def _options(args: Arguments) -> workflow.Options:
@@ -63,12 +66,12 @@ def run_enrich(spark: SparkSession, args: Arguments) -> None:
     """Store weather for the events that have none."""
     today = _now(args).date()
     job = enrich.backfill if args.backfill else enrich.enrich_latest_landing
-    job(spark, _weather(args, today), _lake(args), today)
+    job(spark, _weather(args)(today), _lake(args), today)
 
 
 def run_refresh_weather(spark: SparkSession, args: Arguments) -> None:
     """Replace stored readings with the archive's."""
-    enrich.refresh_from_archive(spark, _weather(args, _now(args).date()), _lake(args))
+    enrich.refresh_from_archive(spark, _weather(args)(_now(args).date()), _lake(args))
 
 
 def run_transform(spark: SparkSession, args: Arguments) -> None:
@@ -125,7 +128,7 @@ def run_workflow(spark: SparkSession, args: Arguments) -> None:
 def run_daily(spark: SparkSession, args: Arguments) -> None:
     """Ingest, enrich, run the workflow, and show the daily trend."""
     now = _now(args)
-    service = _weather(args, now.date())
+    service = _weather(args)(now.date())
     trend = workflow.run_daily(_fetch(spark, args), service, _lake(args), now, args.run_id, _options(args))
     trend.show(DASHBOARD_DAYS + 1)
 
@@ -150,7 +153,7 @@ def run_stream(spark: SparkSession, args: Arguments) -> None:
             stream = landing.stream_landing_health(lines, landing.health_table(output), schedule)
         case "enrichment":
             stream = enrichment.incremental_enrichment(
-                events, lambda today: _weather(args, today), lake.weather, schedule, lambda: _now(args).date()
+                events, _weather(args), lake.weather, schedule, lambda: _now(args).date()
             )
         case "trend":
             table = versions.versions_table(f"{output}/versions", lines.schema["delivery_id"].dataType)
@@ -162,6 +165,8 @@ def run_stream(spark: SparkSession, args: Arguments) -> None:
 
 def run_restore(spark: SparkSession, args: Arguments) -> None:
     """Fill a new lake from a snapshot."""
+    if Files(spark, args.lake).names(args.lake):
+        raise SystemExit(f"{args.lake} isn't empty; restore into a new folder")
     restore(Snapshot(spark, args.snapshot), LAYERS, _lake(args))
 
 
@@ -237,7 +242,7 @@ def _parser() -> argparse.ArgumentParser:
     stream = command("stream", run_stream, lake, weather, switch("--once", "catch up and stop"))
     stream.add_argument("job", choices=("health", "enrichment", "trend", "bursts"))
     command("restore", run_restore, lake, snapshot)
-    query = command("query", run_query, snapshot, result_format, group(option("--output", "where to store the result")))
+    query = command("query", run_query, snapshot, result_format, group(option("--output", "new folder for the result")))
     query.add_argument("name", choices=QUERIES, metavar="NAME", help=", ".join(QUERIES))
     return parser
 

@@ -15,6 +15,7 @@ from tremorlake.operators.keyed import least_per_key, union_all
 from tremorlake.operators.proximity import Reach, in_space_time, search_nearby
 from tremorlake.schemas import MEASURES, POSITION
 from tremorlake.scratch import materialize
+from tremorlake.together import map_together
 
 FALLBACK_METRES = 50_000
 FALLBACK_WINDOW = timedelta(hours=3)
@@ -34,11 +35,14 @@ def nearest_weather_fallback(
     The least distance in whole metres wins, then the least time difference, then the least key.
     """
     waiting = skip_enriched(filter_enrichable(events.where(on_the_map())), records)
-    probes = materialize(in_space_time(waiting, event_time(), "delivery_id"))
     timed = records.select("enrichment_key", *POSITION, *MEASURES, parse_record_time(F.col("quake_time")).alias("time"))
     usable = timed.where(on_globe() & has_all_measures() & F.col("time").isNotNull())
     distinct = least_per_key(usable, [*POSITION, "time"], "enrichment_key")
-    points = materialize(in_space_time(distinct, F.col("time"), "enrichment_key", *MEASURES))
+    sides = [
+        in_space_time(waiting, event_time(), "delivery_id"),
+        in_space_time(distinct, F.col("time"), "enrichment_key", *MEASURES),
+    ]
+    probes, points = map_together(events.sparkSession, materialize, sides)
 
     reach = Reach(metres + 0.5, window, window)
     pairs = search_nearby(probes, points, reach, partial(_drop_beaten_boxes, reach=reach), leaf_size).pairs

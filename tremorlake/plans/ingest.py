@@ -52,8 +52,10 @@ def features_of_range(spark: SparkSession, feed: EventFeed, time_range: TimeRang
 
 def land(fetched: Fetched, lake: Lake, run_id: str | None = None) -> None:
     """Append the features to the raw layer; a ``run_id`` lands only once."""
-    write_landing(fetched.features, lake.landing, run_id)
-    log.info("landed %d features; %d responses had none", fetched.feature_count, fetched.empty_responses)
+    if write_landing(fetched.features, lake.landing, run_id):
+        log.info("landed %d features; %d responses had none", fetched.feature_count, fetched.empty_responses)
+    else:
+        log.warning("run %s has landed its features before; nothing was added", run_id)
 
 
 def parse_landing(lines: DataFrame, lake: Lake) -> DataFrame:

@@ -1,5 +1,7 @@
 """Store dashboard results, exports and summary tables."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,9 +12,13 @@ from tremorlake.operators.history import current_versions
 from tremorlake.operators.keyed import union_all
 from tremorlake.operators.statistics import daily_event_sketches
 from tremorlake.scratch import materialize, temporary_results
+from tremorlake.sources.files import time_stamp
 from tremorlake.sources.folder import Folder
 from tremorlake.sources.results import export_result, read_result
 from tremorlake.sources.tables import read_gold
+from tremorlake.together import map_together
+
+log = logging.getLogger(__name__)
 
 PANELS = {
     "geomap": dashboard.event_geomap,
@@ -25,18 +31,21 @@ PANELS = {
 def refresh_dashboard(
     spark: SparkSession, gold_name: str, results: str, time_range: TimeRange | None = None, format: str = "csv"
 ) -> dict[str, DataFrame]:
-    """Compute every panel anew into its own folder under ``results``, and return the stored results by panel.
+    """Compute every panel anew into ``results/<time of refresh>/<panel>``, and return the stored results by panel.
 
-    Gold is scanned once, so the panels agree even while it is being published to.
+    Gold is scanned once, so the panels agree even while it is being published to. Earlier refreshes stay.
     """
-    time_range = time_range or lookback_bounds()
-    stored = {}
+    time_range, folder = time_range or lookback_bounds(), f"{results}/{time_stamp()}"
     with temporary_results(spark):
         rows = materialize(read_gold(spark, gold_name, time_range).select(*dashboard.PANEL_COLUMNS))
-        for panel, query in PANELS.items():
-            result = query(rows, time_range)
-            export_result(result, f"{results}/{panel}", format)
-            stored[panel] = read_result(spark, f"{results}/{panel}", result.schema, format)
+
+        def store(panel: str) -> DataFrame:
+            result = PANELS[panel](rows, time_range)
+            export_result(result, f"{folder}/{panel}", format)
+            return read_result(spark, f"{folder}/{panel}", result.schema, format)
+
+        stored = dict(zip(PANELS, map_together(spark, store, PANELS), strict=True))
+    log.info("stored the panels in %s", folder)
     return stored
 
 
@@ -56,7 +65,7 @@ def describe_panels(panels: dict[str, DataFrame]) -> DataFrame:
 
 
 def export_gold(spark: SparkSession, gold_name: str, path: str, time_range: TimeRange | None = None) -> DataFrame:
-    """Store the gold rows of a range as CSV, and return them as they read back."""
+    """Store the gold rows of a range as CSV in a new folder, and return them as they read back."""
     rows = read_gold(spark, gold_name, time_range or lookback_bounds())
     export_result(rows, path)
     return read_result(spark, path, rows.schema)

@@ -14,6 +14,7 @@ from tremorlake.sources.landing import read_landing
 from tremorlake.sources.literals import small_table
 from tremorlake.sources.tables import Table, write_processed
 from tremorlake.sources.weather_store import read_weather
+from tremorlake.together import map_together
 
 log = logging.getLogger(__name__)
 
@@ -23,9 +24,10 @@ def read_inputs(spark: SparkSession, lake: Lake) -> tuple[DataFrame, DataFrame]:
     return parse_event_lines(read_landing(spark, lake.landing)), read_weather(spark, lake.weather)
 
 
-def _joinable(events: DataFrame, records: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _joinable(events: DataFrame, records: DataFrame) -> list[DataFrame]:
     """The joins read both sides twice, so the JSON is parsed once into a few narrow columns."""
-    return materialize(transform.joinable_quakes(events)), materialize(transform.joinable_weather(records))
+    sides = transform.joinable_quakes(events), transform.joinable_weather(records)
+    return map_together(events.sparkSession, materialize, sides)
 
 
 def rebuild_processed(events: DataFrame, records: DataFrame, table: Table, one_per_event: bool = False) -> None:

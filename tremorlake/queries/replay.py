@@ -2,13 +2,12 @@
 
 import uuid
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 from tremorlake.lake import Lake
+from tremorlake.operators.ingest import format_event_lines
 from tremorlake.scratch import new_folder
 from tremorlake.sources.landing import write_landing
 from tremorlake.sources.snapshot import Snapshot
@@ -16,11 +15,13 @@ from tremorlake.sources.tables import append_gold, write_processed
 from tremorlake.sources.weather_service import RecordedWeather
 from tremorlake.sources.weather_store import write_weather
 from tremorlake.streaming.batches import Schedule
+from tremorlake.together import map_together
 
 # The moment that queries take as "now" unless they are given another.
 SNAPSHOT_TIME = datetime(2024, 1, 31, tzinfo=UTC)
 
 _RESTORE = {
+    "history": lambda snapshot, lake: write_landing(format_event_lines(snapshot.table("raw_quakes")), lake.landing),
     "landing": lambda snapshot, lake: write_landing(snapshot.lines(), lake.landing),
     "weather": lambda snapshot, lake: write_weather(snapshot.table("weather_records"), lake.weather),
     "processed": lambda snapshot, lake: write_processed(snapshot.stored_table("processed_quakes"), lake.processed),
@@ -28,6 +29,9 @@ _RESTORE = {
 }
 LAYERS = tuple(_RESTORE)
 
+# The typed history and the recent lines both belong to the raw layer, which takes one writer at a time.
+_RAW = ("history", "landing")
+
 
 def new_lake(spark: SparkSession) -> Lake:
     return Lake.under(new_folder(spark, "lake"), database=f"replay_{uuid.uuid4().hex}")
@@ -36,10 +40,13 @@ def new_lake(spark: SparkSession) -> Lake:
 def restore(snapshot: Snapshot, layers: Sequence[str], lake: Lake | None = None) -> Lake:
     """Store the snapshot's rows, unchanged, as some of the ``LAYERS`` of a lake, by default a new one."""
     lake = lake or new_lake(snapshot.spark)
-    with_callers_job_group = inheritable_thread_target(snapshot.spark)
-    with ThreadPoolExecutor() as pool:
-        for job in [pool.submit(with_callers_job_group(_RESTORE[layer]), snapshot, lake) for layer in layers]:
-            job.result()
+
+    def restore_in_turn(group: Sequence[str]) -> None:
+        for layer in group:
+            _RESTORE[layer](snapshot, lake)
+
+    groups = [[layer for layer in _RAW if layer in layers], *[[layer] for layer in layers if layer not in _RAW]]
+    map_together(snapshot.spark, restore_in_turn, groups)
     return lake
 
 

@@ -7,12 +7,10 @@ from pyspark.sql import functions as F
 
 from tremorlake.functions.events import enrichment_key, has_position, has_time
 from tremorlake.operators import monitoring, quality, transform
-from tremorlake.operators.ingest import format_event_lines
 from tremorlake.plans.ingest import features_of_responses
 from tremorlake.plans.transform import read_inputs, rebuild_processed
 from tremorlake.plans.workflow import run_daily, run_workflow
 from tremorlake.queries.replay import SNAPSHOT_TIME, new_lake, recorded_weather, restore
-from tremorlake.sources.landing import write_landing
 from tremorlake.sources.snapshot import Snapshot
 from tremorlake.sources.tables import read_processed
 
@@ -32,9 +30,7 @@ def standardize_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transform_to_processed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the processed layer from the JSON of the raw history and the weather store, and list it."""
-    snapshot = Snapshot(spark, data_dir)
-    lake = restore(snapshot, ["weather"])
-    write_landing(format_event_lines(snapshot.table("raw_quakes")), lake.landing)
+    lake = restore(Snapshot(spark, data_dir), ["history", "weather"])
     rebuild_processed(*read_inputs(spark, lake), lake.processed)
     return lake.processed.folder.read(spark)
 

@@ -1,40 +1,61 @@
-"""Appends that happen once, however often a job is stopped and started.
+"""Appends that happen whole and once, however often a job is stopped and started.
 
 Spark writes the batch beside its target. A note then marks it as complete, and its files are moved in. Before the
-note exists the target is untouched; after it, a restart only moves the files that are still waiting.
+note exists the target is untouched. After it, the next job to write the target moves the files that are still waiting.
 """
 
-import uuid
 from collections.abc import Callable
 from urllib.parse import quote
 
 from pyspark.sql import SparkSession
 
 from tremorlake.sources.files import Files
+from tremorlake.sources.journal import Journal
 
 
-def journal_of(target: str) -> str:
-    """Where unfinished changes of ``target`` wait. It lies outside, so that readers never see them."""
-    return f"{target.rstrip('/')}.journal"
+def append_once(spark: SparkSession, target: str, batch_id: str | None, write: Callable[[str], None]) -> bool:
+    """Add the files that ``write(folder)`` produces to ``target``, and tell whether they were added now.
 
-
-def append_once(spark: SparkSession, target: str, batch_id: str | None, write: Callable[[str], None]) -> None:
-    """Add the files that ``write(folder)`` produces to ``target``, unless ``batch_id`` was added before.
-
-    Without a ``batch_id`` every call appends.
+    A ``batch_id`` that was added before adds nothing. Without one, every call appends.
     """
     files = Files(spark, target)
-    attempt = f"attempt-{uuid.uuid4().hex}"
-    entry = f"{journal_of(target)}/appends/{'batch-' + quote(batch_id, safe='') if batch_id else attempt}"
-    note = f"{entry}/complete.json"
+    journal = Journal(files, target, "appends")
+    finish_appends(files, target)
+    if batch_id and files.exists(_receipt(journal, batch_id)):
+        return False
+
+    entry = journal.new_entry()
+    write(entry.rows)
     files.make_folder(target)
-    if files.exists(note):
-        files.merge(f"{entry}/{files.read_note(note)}", target)
-        return
-
-    staged = f"{entry}/{attempt}"
-    write(staged)
-    if batch_id:
-        files.write_note(note, attempt)
-    files.merge(staged, target)
-    files.remove(staged if batch_id else entry)
+    entry.begin(batch_id)
+    moved = []
+    try:
+        for name in files.missing(entry.rows, target):
+            files.move(f"{entry.rows}/{name}", f"{target}/{name}")
+            moved.append(name)
+    except Exception:
+        for name in moved:
+            files.move(f"{target}/{name}", f"{entry.rows}/{name}")
+        entry.discard()
+        raise
+    _record(files, journal, batch_id)
+    entry.discard()
+    return True
+
+
+def finish_appends(files: Files, target: str) -> None:
+    """Move in the rest of any append that an earlier run was stopped in."""
+    journal = Journal(files, target, "appends")
+    for entry in journal.unfinished():
+        files.merge(entry.rows, target)
+        _record(files, journal, entry.plan())
+        entry.mark_finished()
+
+
+def _receipt(journal: Journal, batch_id: str) -> str:
+    return f"{journal.root}/batches/batch-{quote(batch_id, safe='')}"
+
+
+def _record(files: Files, journal: Journal, batch_id: str | None) -> None:
+    if batch_id and not files.exists(_receipt(journal, batch_id)):
+        files.write_note(_receipt(journal, batch_id), True)

@@ -2,11 +2,17 @@
 
 import json
 from collections.abc import Iterator
+from datetime import UTC, datetime
 from typing import Any
 
 from pyspark.sql import SparkSession
 
 
+def time_stamp() -> str:
+    """The current time for a file name; later ones sort after earlier ones."""
+    return f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
+
+
 class Files:
     """The file system that holds ``path``. Only names and small notes pass through here, never rows."""
 
@@ -42,17 +48,22 @@ class Files:
         if not self._system.rename(self._path(source), self._path(target)):
             raise OSError(f"could not move {source} to {target}")
 
+    def missing(self, source: str, target: str) -> list[str]:
+        """The files and whole folders below ``source`` that ``target`` lacks, as relative paths."""
+        found = []
+        for name, is_folder in self._entries(source):
+            if not self.exists(f"{target}/{name}"):
+                found.append(name)
+            elif is_folder:
+                found += [f"{name}/{inner}" for inner in self.missing(f"{source}/{name}", f"{target}/{name}")]
+        return found
+
     def merge(self, source: str, target: str) -> None:
-        """Move what ``source`` holds into ``target``, or take back what was moved when one step fails."""
-        moved = []
-        try:
-            for name in list(self._missing(source, target)):
-                self.move(f"{source}/{name}", f"{target}/{name}")
-                moved.append(name)
-        except Exception:
-            for name in moved:
-                self.move(f"{target}/{name}", f"{source}/{name}")
-            raise
+        """Move what the folder ``source`` holds into ``target``. Repeating it after a stop moves the rest."""
+        if not self.exists(target):
+            self.move(source, target)
+        for name in self.missing(source, target):
+            self.move(f"{source}/{name}", f"{target}/{name}")
 
     def remove(self, path: str) -> None:
         """Only for what the caller wrote itself in this run."""
@@ -75,14 +86,6 @@ class Files:
         finally:
             stream.close()
 
-    def _missing(self, source: str, target: str) -> Iterator[str]:
-        """The files and whole folders below ``source`` that ``target`` lacks."""
-        for name, is_folder in self._entries(source):
-            if not self.exists(f"{target}/{name}"):
-                yield name
-            elif is_folder:
-                yield from (f"{name}/{inner}" for inner in self._missing(f"{source}/{name}", f"{target}/{name}"))
-
     def _entries(self, folder: str) -> list[tuple[str, bool]]:
         if not self.exists(folder):
             return []

@@ -1,6 +1,5 @@
 """A dataset stored as plain files, optionally one subfolder per date, with writes that survive a stop."""
 
-import uuid
 from collections.abc import Collection
 from dataclasses import dataclass, replace
 from datetime import date
@@ -9,8 +8,9 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tremorlake.sources.appends import append_once, journal_of
+from tremorlake.sources.appends import append_once, finish_appends
 from tremorlake.sources.files import Files
+from tremorlake.sources.journal import Entry, Journal
 from tremorlake.sources.literals import no_rows
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -58,13 +58,14 @@ class Folder:
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace everything with rows that can be computed again, so that a rerun repairs a stop."""
+        self._require_only_own_files(rows.sparkSession)
         self.recover(rows.sparkSession)
         self._write(rows, self.path)
 
-    def append(self, rows: DataFrame, batch_id: str | None = None) -> None:
-        """Add rows; a failure adds none. A ``batch_id`` that was appended before adds nothing."""
+    def append(self, rows: DataFrame, batch_id: str | None = None) -> bool:
+        """Add all the rows or, after a failure, none. False if ``batch_id`` was appended before."""
         self.recover(rows.sparkSession)
-        append_once(rows.sparkSession, self.path, batch_id, lambda staged: self._write(rows, staged))
+        return append_once(rows.sparkSession, self.path, batch_id, lambda staged: self._write(rows, staged))
 
     def rewrite(self, rows: DataFrame, dates: Dates | None = None) -> None:
         """Replace the content of ``dates`` (default: all) with rows that may be derived from that content.
@@ -73,59 +74,55 @@ class Folder:
         Call ``recover`` before reading what is to be rewritten.
         """
         spark = rows.sparkSession
-        files = Files(spark, self.path)
+        self._require_only_own_files(spark)
         self.require_settled(spark)
-        entry = f"{journal_of(self.path)}/rewrites/{uuid.uuid4().hex}"
-        staged = replace(self, path=f"{entry}/rows")
-        self._write(rows, staged.path)
+        entry = self._rewrites(spark).new_entry()
+        self._write(rows, entry.rows)
 
-        plan = {}
+        steps = {}
         if self.date_column:
-            stored, written = self.dates(spark), staged.dates(spark)
+            stored, written = self.dates(spark), replace(self, path=entry.rows).dates(spark)
             emptied = (stored if dates is None else stored.intersection(dates)) - written
-            plan = {"added": written - stored, "replaced": written & stored, "emptied": emptied}
-        as_text = {step: [day and day.isoformat() for day in days] for step, days in plan.items()}
-        files.write_note(f"{entry}/plan.json", as_text)
+            steps = {"added": written - stored, "replaced": written & stored, "emptied": emptied}
+        entry.begin({step: [day and day.isoformat() for day in days] for step, days in steps.items()})
         self._apply(spark, entry)
-        files.remove(f"{entry}/plan.json")
-        files.remove(entry)
+        entry.discard()
 
     def recover(self, spark: SparkSession) -> None:
-        """Finish the rewrite that an earlier run was stopped in, if there is one."""
-        files = Files(spark, self.path)
-        for entry in self._unfinished(files):
+        """Finish the append or rewrite that an earlier run was stopped in, if there is one."""
+        finish_appends(Files(spark, self.path), self.path)
+        for entry in self._rewrites(spark).unfinished():
             self._apply(spark, entry)
-            files.write_note(f"{entry}/finished.json", True)
+            entry.mark_finished()
 
     def require_settled(self, spark: SparkSession) -> None:
         """Fail if a rewrite is under way or was stopped, because rows may then be missing from the folder."""
-        if self._unfinished(Files(spark, self.path)):
+        if self._rewrites(spark).unfinished():
             raise RuntimeError(f"{self.path} has an unfinished rewrite; run the job that writes it again")
 
-    def _unfinished(self, files: Files) -> list[str]:
-        rewrites = f"{journal_of(self.path)}/rewrites"
-        entries = (f"{rewrites}/{name}" for name in files.names(rewrites))
-        return [e for e in entries if files.exists(f"{e}/plan.json") and not files.exists(f"{e}/finished.json")]
+    def _require_only_own_files(self, spark: SparkSession) -> None:
+        """Spark replaces a folder whatever it holds, so a mistaken path must fail before that."""
+        for name in Files(spark, self.path).names(self.path):
+            if not (name.startswith(f"{self.date_column}=") if self.date_column else name.endswith(f".{self.format}")):
+                raise FileExistsError(f"{self.path} is not replaced, because {name!r} in it isn't part of this dataset")
 
-    def _apply(self, spark: SparkSession, entry: str) -> None:
-        files = Files(spark, self.path)
-        staged = replace(self, path=f"{entry}/rows")
+    def _rewrites(self, spark: SparkSession) -> Journal:
+        return Journal(Files(spark, self.path), self.path, "rewrites")
+
+    def _apply(self, spark: SparkSession, entry: Entry) -> None:
+        """Every step can be repeated, since the staged rows of a replaced date stay until the end."""
+        staged = replace(self, path=entry.rows)
         if not self.date_column:
             self._writer(staged.read(spark)).save(self.path)
             return
-        plan = {
-            step: [day and date.fromisoformat(day) for day in days]
-            for step, days in files.read_note(f"{entry}/plan.json").items()
-        }
-        files.make_folder(self.path)
-        if plan["replaced"]:
-            writer = self._writer(staged.read(spark, plan["replaced"])).partitionBy(self.date_column)
+        steps = {step: [day and date.fromisoformat(day) for day in days] for step, days in entry.plan().items()}
+        entry.files.make_folder(self.path)
+        if steps["replaced"]:
+            writer = self._writer(staged.read(spark, steps["replaced"])).partitionBy(self.date_column)
             writer.option("partitionOverwriteMode", "dynamic").save(self.path)
-        for day in plan["added"]:
-            if not files.exists(self._subfolder(day)):
-                files.move(staged._subfolder(day), self._subfolder(day))
-            files.merge(staged._subfolder(day), self._subfolder(day))
-        for day in plan["emptied"]:
+        for day in steps["added"]:
+            entry.files.merge(staged._subfolder(day), self._subfolder(day))
+        for day in steps["emptied"]:
             self._writer(no_rows(spark, self.schema).drop(self.date_column)).save(self._subfolder(day))
 
     def _write(self, rows: DataFrame, path: str) -> None:

@@ -6,7 +6,7 @@ sort in that order, and so do the lines within each.
 
 import re
 from collections.abc import Iterable
-from datetime import UTC, date, datetime
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from tremorlake.functions.times import DAY, parse_reading_time, time_bucket, utc_date
 from tremorlake.schemas import FEATURE
 from tremorlake.sources.appends import append_once
-from tremorlake.sources.files import Files
+from tremorlake.sources.files import Files, time_stamp
 
 _STAGED_NAME = re.compile(r"ingest_date=(\d+)-(\d\d)-(\d\d)/part-(\d+)-(.+)\.txt")
 _DATE_IN_PATH = r".*/(\d{4}/\d\d/\d\d)/"
@@ -24,8 +24,8 @@ _DATE_IN_PATH = r".*/(\d{4}/\d\d/\d\d)/"
 _MARK = "\ufeff"
 
 
-def write_landing(lines: DataFrame, path: str, batch_id: str | None = None) -> None:
-    """Append ``(delivery_id, arrived_at, line)`` rows, neither checked nor deduplicated.
+def write_landing(lines: DataFrame, path: str, batch_id: str | None = None) -> bool:
+    """Append ``(delivery_id, arrived_at, line)`` rows, neither checked nor deduplicated; a ``batch_id`` only once.
 
     Range partitioning spreads a busy date over many tasks and numbers their files in delivery order.
     """
@@ -35,13 +35,13 @@ def write_landing(lines: DataFrame, path: str, batch_id: str | None = None) -> N
     ordered = dated.repartitionByRange(*order).sortWithinPartitions(*order).drop("delivery_id")
 
     def write(staged: str) -> None:
-        files, written, stamp = Files(spark, path), f"{staged}/_written", f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
+        files, written, stamp = Files(spark, path), f"{staged}/_written", time_stamp()
         ordered.write.partitionBy("ingest_date").option("compression", "none").text(written)
         for name in list(files.walk(written)):
             year, month, day, part, suffix = _STAGED_NAME.fullmatch(name).groups()
             files.move(f"{written}/{name}", f"{staged}/{year}/{month}/{day}/events-{stamp}-{part:0>9}-{suffix}.json")
 
-    append_once(spark, path, batch_id, write)
+    return append_once(spark, path, batch_id, write)
 
 
 def read_landing(spark: SparkSession, path: str, days: Iterable[date] | None = None) -> DataFrame:

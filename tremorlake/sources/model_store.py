@@ -1,19 +1,24 @@
-"""Fitted models, stored as one line of JSON. Their size is fixed by their design, not by the data."""
+"""Fitted models, each stored as a small JSON file. Their size is fixed by their design, not by the data."""
 
-import json
 from dataclasses import asdict
 from typing import Any, TypeVar
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
+
+from tremorlake.sources.files import Files, time_stamp
 
 Model = TypeVar("Model")
 
 
 def save_model(spark: SparkSession, model: Any, path: str) -> None:
-    """Replace the model at ``path`` with a dataclass of plain values."""
-    spark.range(1, numPartitions=1).select(F.lit(json.dumps(asdict(model)))).write.mode("overwrite").text(path)
+    """Add a dataclass of plain values to the folder ``path`` as its newest version. Earlier versions stay."""
+    Files(spark, path).write_note(f"{path}/model-{time_stamp()}.json", asdict(model))
 
 
 def load_model(spark: SparkSession, kind: type[Model], path: str) -> Model:
-    return kind(**json.loads(spark.read.text(path).first().value))
+    """The newest version."""
+    files = Files(spark, path)
+    versions = [name for name in files.names(path) if name.startswith("model-") and name.endswith(".json")]
+    if not versions:
+        raise FileNotFoundError(f"there is no model in {path}")
+    return kind(**files.read_note(f"{path}/{max(versions)}"))

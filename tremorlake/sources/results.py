@@ -21,8 +21,8 @@ _ROWS_PER_CSV_FILE = 1_000_000
 
 
 def export_result(rows: DataFrame, path: str, format: str = "csv") -> None:
-    """Replace the result stored at ``path``. Sorted rows keep their order, file after file."""
-    writer = rows.write.format(format).mode("overwrite").options(**_TIME_FORMAT)
+    """Store a result in the folder ``path``, which must be new. Sorted rows keep their order, file after file."""
+    writer = rows.write.format(format).mode("errorifexists").options(**_TIME_FORMAT)
     if format == "csv":
         writer = writer.options(**_CSV_DIALECT, maxRecordsPerFile=_ROWS_PER_CSV_FILE)
     writer.save(path)

@@ -1,5 +1,6 @@
 """The processed and gold layers: date-partitioned folders that the catalog knows by name."""
 
+import logging
 import re
 from dataclasses import dataclass
 
@@ -11,6 +12,8 @@ from tremorlake.schemas import GOLD, PROCESSED
 from tremorlake.sources.files import Files
 from tremorlake.sources.folder import Folder
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Table:
@@ -88,7 +91,8 @@ def read_processed(spark: SparkSession, table: Table) -> DataFrame:
 
 def append_gold(rows: DataFrame, table: Table, batch_id: str | None = None) -> None:
     """Append the gold columns of ``rows``, matched by name, creating the table if it is absent."""
-    table.folder.append(rows.to(table.folder.schema), batch_id)
+    if not table.folder.append(rows.to(table.folder.schema), batch_id):
+        log.warning("run %s has been published before; nothing was added to %s", batch_id, table.name)
     table.register(rows.sparkSession)
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tremorlake.operators.enrich import WeatherService, filter_enrichable, match_weather, skip_enriched, weather_records
+from tremorlake.operators.keyed import with_keys_of
 from tremorlake.sources.folder import Folder
 from tremorlake.sources.weather_store import read_done_keys, write_weather
 from tremorlake.streaming.batches import Schedule, start_batches
@@ -28,7 +29,8 @@ def incremental_enrichment(
     def enrich(rows: DataFrame, _: str) -> None:
         spark, day = rows.sparkSession, today()
         store.recover(spark)
-        waiting = skip_enriched(rows, read_done_keys(spark, store))
+        # Spark broadcasts the keys of a small batch, so the store is filtered as it is scanned, not shuffled.
+        waiting = skip_enriched(rows, with_keys_of(read_done_keys(spark, store), rows, ["enrichment_key"]))
         write_weather(weather_records(match_weather(waiting, service_on(day), day), keep="first"), store)
 
     return start_batches(keyed, enrich, schedule)

@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tremorlake.operators.keyed import with_keys_of
 from tremorlake.operators.publish import new_distinct_rows, project_gold
+from tremorlake.schemas import EVENT_KEY
 from tremorlake.sources.folder import dates_in
 from tremorlake.sources.tables import Table, append_gold
 from tremorlake.streaming.batches import Schedule, start_batches
@@ -15,7 +17,8 @@ def stream_publish(processed: DataFrame, gold: Table, schedule: Schedule) -> Str
     def publish(rows: DataFrame, _: str) -> None:
         spark = rows.sparkSession
         gold.folder.recover(spark)
-        # Equal rows have equal dates, so the other dates need not be read.
-        append_gold(new_distinct_rows(rows, gold.folder.read(spark, dates_in(rows, "quake_date"))), gold)
+        # Equal rows have equal dates and keys, so only those dates are read and only those keys are shuffled.
+        same_dates = gold.folder.read(spark, dates_in(rows, "quake_date"))
+        append_gold(new_distinct_rows(rows, with_keys_of(same_dates, rows, EVENT_KEY)), gold)
 
     return start_batches(project_gold(processed), publish, schedule)
