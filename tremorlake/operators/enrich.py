@@ -8,7 +8,7 @@ from typing import Literal, Protocol
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tremorlake.functions.binding import computed_once
+from tremorlake.functions.binding import computed_once, let
 from tremorlake.functions.events import (
     enrichment_key,
     event_date,
@@ -90,11 +90,17 @@ def match_nearest_hour(series: DataFrame, time: Column, tolerance: timedelta = M
     ``aligned`` tells whether there is such a reading and all three measure arrays reach it. The reading is chosen
     before its values are looked at, and a runner-up is never tried.
     """
-    hourly, position = F.col("hourly"), F.col("position")
-    nearest = series.withColumn("nearest", computed_once(nearest_reading(hourly, time, tolerance)))
-    matched = nearest.select("*", "nearest.*").drop("nearest")
-    aligned = position.isNotNull() & (position < F.least(*[series_length(hourly, name) for name in MEASURES]))
-    return matched.withColumns({**measures_at(hourly, position), "aligned": aligned}).drop("hourly")
+    hourly = F.col("hourly")
+
+    def describe(nearest: Column) -> Column:
+        position = nearest["position"]
+        aligned = position.isNotNull() & (position < F.least(*[series_length(hourly, name) for name in MEASURES]))
+        fields = {name: nearest[name] for name in ("position", "reading_time", "distance_seconds")}
+        fields |= {**measures_at(hourly, position), "aligned": aligned}
+        return F.struct(*[value.alias(name) for name, value in fields.items()])
+
+    match = computed_once(let(nearest_reading(hourly, time, tolerance), describe))
+    return series.withColumn("match", match).select("*", "match.*").drop("hourly", "match")
 
 
 def match_weather(events: DataFrame, service: WeatherService, today: date, wanted: Column | None = None) -> DataFrame:
