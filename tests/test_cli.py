@@ -35,6 +35,8 @@ def test_the_jobs_one_by_one(spark, lake, run):
     run("refresh-weather", *WEATHER)
     run("transform", "--changed-dates")
     run("audit")
+    with pytest.raises(SystemExit, match="failed checks: duplicate_groups"):
+        run("audit", "--strict")
     run("publish")
     assert lake.gold.read(spark).count() == 9
     run("compact")

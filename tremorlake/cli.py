@@ -12,12 +12,13 @@ from pyspark.sql import SparkSession
 from tremorlake.functions.times import DASHBOARD_DAYS, as_utc, lookback_bounds
 from tremorlake.lake import Lake
 from tremorlake.operators.ingest import parse_event_lines
+from tremorlake.operators.quality import QualityError
 from tremorlake.plans import enrich, ingest, publish, reports, transform, workflow
 from tremorlake.queries.catalog import QUERIES
 from tremorlake.queries.replay import LAYERS, restore
 from tremorlake.scratch import temporary_results
 from tremorlake.session import build_session
-from tremorlake.sources.feed import HttpFeed
+from tremorlake.sources.feed import FeedError, HttpFeed
 from tremorlake.sources.files import Files
 from tremorlake.sources.http import CONNECTIONS, HttpClient
 from tremorlake.sources.landing import follow_landing, read_landing
@@ -252,5 +253,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tremorlake").setLevel(logging.INFO)
     spark = spark or build_session()
-    with temporary_results(spark):
-        args.run(spark, args)
+    try:
+        with temporary_results(spark):
+            args.run(spark, args)
+    except (FeedError, QualityError) as error:
+        raise SystemExit(str(error)) from error

@@ -66,7 +66,7 @@ class BlastModel:
 
     @classmethod
     def fit(cls, labelled: DataFrame) -> Self:
-        """One pass counts the events per combination of classes; the fit then works on those few thousand counts."""
+        """One pass counts the events per combination of classes. The fit works on those counts, at most 30,000."""
         counts = labelled.withColumns(_classes()).groupBy(*_EDGES, "is_blast").count()
         indicators = [f"double({name} = {number})" for name in _EDGES for number in _class_numbers(name)]
         features = array_to_vector(F.expr(f"array({', '.join(indicators)})"))

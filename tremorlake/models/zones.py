@@ -51,7 +51,7 @@ class Zones:
             zones = sorted(points.groupBy(_nearest(vectors).alias("zone")).agg(F.count("*"), *sums).collect())
             vectors = vectors[[row.zone for row in zones]]
             totals = np.array([row[2:] for row in zones], dtype=float) * _RESOLUTION
-            cost = 2 * (sum(row[1] for row in zones) - (totals * vectors).sum())
+            cost = 2 * max(sum(row[1] for row in zones) - (totals * vectors).sum(), 0)
             if not remaining or cost >= previous_cost * (1 - _LEAST_GAIN):
                 break
             previous_cost = cost

@@ -11,6 +11,7 @@ from tremorlake.operators.ingest import parse_event_lines
 from tremorlake.plans import enrich as jobs
 from tremorlake.queries.replay import SNAPSHOT_TIME, new_lake, recorded_weather, restore
 from tremorlake.schemas import MEASURES, WEATHER_RECORD
+from tremorlake.scratch import materialize
 from tremorlake.sources.literals import no_rows
 from tremorlake.sources.snapshot import Snapshot
 from tremorlake.sources.weather_service import StoredAnswers
@@ -57,7 +58,7 @@ def refresh_weather_from_archive(spark: SparkSession, data_dir: str) -> DataFram
 def lookup_weather_requests(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME) -> DataFrame:
     """Send each distinct request of the events without weather once, and list it with its stored answer's id."""
     snapshot = Snapshot(spark, data_dir)
-    requests = enrich.distinct_requests(_routed(snapshot, now))
+    requests = materialize(enrich.distinct_requests(_routed(snapshot, now)))
     service = StoredAnswers(recorded_weather(snapshot), new_lake(spark).weather_answers, now.date())
     answered = enrich.lookup_weather(requests.withColumnRenamed("hourly", "variables"), service.respond(requests))
     return answered.drop("hourly").withColumnRenamed("variables", "hourly")
