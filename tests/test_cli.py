@@ -35,8 +35,9 @@ def test_the_jobs_one_by_one(spark, lake, run):
     run("refresh-weather", *WEATHER)
     run("transform", "--changed-dates")
     run("audit")
-    with pytest.raises(SystemExit, match="failed checks: duplicate_groups"):
-        run("audit", "--strict")
+    for job in ("audit", "publish"):
+        with pytest.raises(SystemExit, match="failed checks: duplicate_groups"):
+            run(job, "--strict")
     run("publish")
     assert lake.gold.read(spark).count() == 9
     run("compact")
@@ -63,6 +64,14 @@ def test_streams_follow_the_raw_layer(spark, lake, run):
         assert bag(spark.read.parquet(f"{lake.derived}/{table}"), column) == [(3,)]
 
 
+def test_models_are_learned_from_a_lake_and_kept(spark, lake, run, odd_dir):
+    run("restore", "--snapshot", odd_dir)
+    for model in ("zones", "temperature", "blasts", "forecast"):
+        run("learn", model)
+        assert len(data_files(f"{lake.models}/{model}")) == 1
+        assert not spark.read.csv(f"{lake.results}/*/{model}", header=True).isEmpty()
+
+
 def test_a_snapshot_can_be_restored_and_queried(spark, lake, run, odd_dir, tmp_path):
     run("restore", "--snapshot", odd_dir)
     with pytest.raises(SystemExit, match="isn't empty"):

@@ -27,6 +27,7 @@ from tests.support import (
     tuples,
     weather_record,
 )
+from tremorlake.functions.times import lookback_bounds
 from tremorlake.operators.enrich import distinct_requests, filter_enrichable, route_requests
 from tremorlake.plans import enrich
 from tremorlake.schemas import WEATHER_RECORD, WEATHER_RESPONSE
@@ -126,6 +127,19 @@ def test_a_refresh_keeps_every_key_and_survives_a_stop(spark, lake):
         ) == [("a_2024-01-15T10-59-59", 1.0), ("other", None)]
 
 
+def test_a_refresh_that_changes_nothing_writes_nothing(spark, lake):
+    write_weather(frame(spark, [weather_record(temperature_2m=None)], WEATHER_RECORD), lake.weather)
+
+    def refresh(time_range=None) -> tuple[bool, bool]:
+        before = data_files(lake.weather.path)
+        refreshed = enrich.refresh_from_archive(spark, service(spark), lake, time_range).first().refreshed
+        return refreshed, data_files(lake.weather.path) != before
+
+    assert refresh(lookback_bounds(NOW, days=7)) == (False, False)
+    assert refresh() == (True, True)
+    assert refresh() == (True, False)
+
+
 def test_a_remote_service_is_asked_once_per_request_and_again_only_after_a_failure(spark, lake, tmp_path):
     log, body = tmp_path / "requests", json.dumps({"hourly": hourly([*HOURS, "2024-01-30T10:00"])})
 

@@ -13,13 +13,13 @@ from tremorlake.functions.times import DASHBOARD_DAYS, as_utc, lookback_bounds
 from tremorlake.lake import Lake
 from tremorlake.operators.ingest import parse_event_lines
 from tremorlake.operators.quality import QualityError
-from tremorlake.plans import enrich, ingest, publish, reports, transform, workflow
+from tremorlake.plans import enrich, ingest, publish, reports, training, transform, workflow
 from tremorlake.queries.catalog import QUERIES
 from tremorlake.queries.replay import LAYERS, restore
 from tremorlake.scratch import temporary_results
 from tremorlake.session import build_session
 from tremorlake.sources.feed import FeedError, HttpFeed
-from tremorlake.sources.files import Files
+from tremorlake.sources.files import Files, time_stamp
 from tremorlake.sources.http import CONNECTIONS, HttpClient
 from tremorlake.sources.landing import follow_landing, read_landing
 from tremorlake.sources.results import export_result
@@ -71,8 +71,9 @@ def run_enrich(spark: SparkSession, args: Arguments) -> None:
 
 
 def run_refresh_weather(spark: SparkSession, args: Arguments) -> None:
-    """Replace stored readings with the archive's."""
-    enrich.refresh_from_archive(spark, _weather(args)(_now(args).date()), _lake(args))
+    """Replace the stored readings of the last days with the archive's."""
+    now = _now(args)
+    enrich.refresh_from_archive(spark, _weather(args)(now.date()), _lake(args), lookback_bounds(now, args.days))
 
 
 def run_transform(spark: SparkSession, args: Arguments) -> None:
@@ -94,13 +95,15 @@ def run_publish(spark: SparkSession, args: Arguments) -> None:
     """Publish the processed layer to gold."""
     lake = _lake(args)
     processed = read_processed(spark, lake.processed)
+    if args.strict:
+        workflow.audit(processed, strict=True)
     match args.mode:
         case "append":
             publish.publish_all(processed, lake.gold, args.run_id)
         case "new-only":
             publish.publish_new(processed, lake.gold, args.run_id)
         case "gated":
-            publish.publish_gated(processed, lake.gold, f"{lake.quarantine}/processed", args.strict)
+            publish.publish_gated(processed, lake.gold, f"{lake.quarantine}/processed")
         case "merge":
             publish.merge_into_gold(processed, lake.gold)
 
@@ -143,6 +146,22 @@ def run_dashboard(spark: SparkSession, args: Arguments) -> None:
     reports.describe_panels(panels).show()
 
 
+def run_learn(spark: SparkSession, args: Arguments) -> None:
+    """Fit and store a model, and store its answers."""
+    lake, now = _lake(args), _now(args)
+    (events, records), path = transform.read_inputs(spark, lake), f"{lake.models}/{args.model}"
+    match args.model:
+        case "zones":
+            answers = training.learn_zones(events, path)
+        case "temperature":
+            answers = training.learn_temperature(records, now - training.TEMPERATURE_HELD_OUT, path).rows
+        case "blasts":
+            answers = training.learn_blasts(events, now - training.BLASTS_HELD_OUT, path).rows
+        case "forecast":
+            answers = training.forecast_week(events, now.date(), path)
+    export_result(answers, f"{lake.results}/{time_stamp()}/{args.model}", args.format)
+
+
 def run_stream(spark: SparkSession, args: Arguments) -> None:
     """Follow the raw layer with a continuous job."""
     lake = _lake(args)
@@ -180,70 +199,63 @@ def run_query(spark: SparkSession, args: Arguments) -> None:
         result.show()
 
 
-def _parser() -> argparse.ArgumentParser:
-    def group(*options: tuple[str, dict]) -> argparse.ArgumentParser:
-        shared = argparse.ArgumentParser(add_help=False)
-        for flag, settings in options:
-            shared.add_argument(flag, **settings)
-        return shared
-
-    def option(flag: str, help: str, **settings) -> tuple[str, dict]:
-        return flag, {"help": help, **settings}
-
-    def switch(flag: str, help: str) -> argparse.ArgumentParser:
-        return group(option(flag, help, action="store_true"))
-
-    lake = group(
-        option("--lake", "root folder of the lake", required=True),
-        option("--database", "catalog database of its tables", default="tremorlake"),
-        option("--now", "the current time, UTC unless it names a zone", type=datetime.fromisoformat),
-        option("--run-id", "name of the run; repeating it finishes that run instead of appending again"),
-        option("--connections", "most requests to a service at one time", type=int, default=CONNECTIONS),
-    )
-    feed = group(
-        option("--feed-url", "query address of the GeoJSON event feed", required=True),
-        option("--days", "how far back to fetch", type=float, default=1),
-    )
-    weather = group(
-        option("--forecast-url", "address of the hourly forecast"),
-        option("--archive-url", "address of the hourly archive"),
-    )
-    snapshot = group(option("--snapshot", "folder of the snapshot's Parquet tables", required=True))
-    result_format = group(option("--format", "format of stored results", default="csv"))
-    strict = switch("--strict", "fail on any quality finding")
-    steps = [
-        switch("--one-per-event", "keep one row per event instead of every pair"),
-        strict,
-        switch("--new-only", "publish only events that gold lacks"),
-    ]
+# Every option, by name; a command lists those that it takes.
+_OPTIONS = {
+    "lake": {"required": True, "help": "root folder of the lake"},
+    "database": {"default": "tremorlake", "help": "catalog database of its tables"},
+    "now": {"type": datetime.fromisoformat, "help": "the current time, UTC unless it names a zone"},
+    "days": {"type": float, "default": DASHBOARD_DAYS, "help": "length of the range that ends now"},
+    "run-id": {"help": "name of the run; repeating it finishes that run instead of appending again"},
+    "feed-url": {"required": True, "help": "query address of the GeoJSON event feed"},
+    "forecast-url": {"help": "address of the hourly forecast"},
+    "archive-url": {"help": "address of the hourly archive"},
+    "connections": {"type": int, "default": CONNECTIONS, "help": "most requests to a service at one time"},
+    "backfill": {"action": "store_true", "help": "read every landing date, not only the latest"},
+    "one-per-event": {"action": "store_true", "help": "keep one row per event instead of every pair"},
+    "changed-dates": {"action": "store_true", "help": "rewrite only the dates that arrivals have changed"},
+    "strict": {"action": "store_true", "help": "fail on any quality finding"},
+    "new-only": {"action": "store_true", "help": "publish only the events that gold lacks"},
+    "mode": {"choices": ("append", "new-only", "gated", "merge"), "default": "append"},
+    "once": {"action": "store_true", "help": "catch up and stop"},
+    "snapshot": {"required": True, "help": "folder of the snapshot's Parquet tables"},
+    "output": {"help": "new folder for the result; without it the first rows are shown"},
+    "format": {"default": "csv", "help": "format of stored results"},
+}
+_LAKE = ("lake", "database", "now")
+_WEATHER = ("forecast-url", "archive-url", "connections")
+_WORKFLOW = ("run-id", "one-per-event", "strict", "new-only")
+
 
+def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tremorlake", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def command(name: str, run: Callable, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        subparser = commands.add_parser(name, help=run.__doc__, description=run.__doc__, parents=parents)
-        subparser.set_defaults(run=run)
+    def command(name: str, run: Callable, *options: str, **defaults) -> argparse.ArgumentParser:
+        subparser = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        for option in options:
+            subparser.add_argument(f"--{option}", **_OPTIONS[option])
+        subparser.set_defaults(run=run, **defaults)
         return subparser
 
-    command("ingest", run_ingest, lake, feed)
-    command("enrich", run_enrich, lake, weather, switch("--backfill", "read every landing date, not the latest"))
-    command("refresh-weather", run_refresh_weather, lake, weather)
-    scope = command("transform", run_transform, lake).add_mutually_exclusive_group()
-    scope.add_argument("--one-per-event", action="store_true", help="keep one row per event instead of every pair")
-    scope.add_argument("--changed-dates", action="store_true", help="rewrite only the dates that arrivals changed")
-    command("audit", run_audit, lake, strict)
-    modes = ("append", "new-only", "gated", "merge")
-    command("publish", run_publish, lake, strict).add_argument("--mode", choices=modes, default="append")
-    command("compact", run_compact, lake)
-    command("derive", run_derive, lake)
-    command("workflow", run_workflow, lake, *steps)
-    command("daily", run_daily, lake, feed, weather, *steps)
-    shown_days = group(option("--days", "length of the range that ends now", type=float, default=DASHBOARD_DAYS))
-    command("dashboard", run_dashboard, lake, shown_days, result_format)
-    stream = command("stream", run_stream, lake, weather, switch("--once", "catch up and stop"))
+    command("ingest", run_ingest, *_LAKE, "feed-url", "connections", "days", "run-id", days=1)
+    command("enrich", run_enrich, *_LAKE, *_WEATHER, "backfill")
+    command("refresh-weather", run_refresh_weather, *_LAKE, *_WEATHER, "days")
+    scope = command("transform", run_transform, *_LAKE).add_mutually_exclusive_group()
+    for option in ("one-per-event", "changed-dates"):
+        scope.add_argument(f"--{option}", **_OPTIONS[option])
+    command("audit", run_audit, *_LAKE, "strict")
+    command("publish", run_publish, *_LAKE, "mode", "run-id", "strict")
+    command("compact", run_compact, *_LAKE)
+    command("derive", run_derive, *_LAKE)
+    command("workflow", run_workflow, *_LAKE, *_WORKFLOW)
+    command("daily", run_daily, *_LAKE, "feed-url", "days", *_WEATHER, *_WORKFLOW, days=1)
+    command("dashboard", run_dashboard, *_LAKE, "days", "format")
+    learn = command("learn", run_learn, *_LAKE, "format")
+    learn.add_argument("model", choices=("zones", "temperature", "blasts", "forecast"))
+    stream = command("stream", run_stream, *_LAKE, *_WEATHER, "once")
     stream.add_argument("job", choices=("health", "enrichment", "trend", "bursts"))
-    command("restore", run_restore, lake, snapshot)
-    query = command("query", run_query, snapshot, result_format, group(option("--output", "new folder for the result")))
+    command("restore", run_restore, *_LAKE, "snapshot")
+    query = command("query", run_query, "snapshot", "output", "format")
     query.add_argument("name", choices=QUERIES, metavar="NAME", help=", ".join(QUERIES))
     return parser
 

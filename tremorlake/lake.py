@@ -18,6 +18,7 @@ class Lake:
     processed: Table
     gold: Table
     derived: str
+    models: str
     quarantine: str
     results: str
     checkpoints: str
@@ -33,6 +34,7 @@ class Lake:
             processed=processed_table(f"{database}.eq_processed", f"{root}/tables/processed"),
             gold=gold_table(f"{database}.gold_quakes", f"{root}/tables/gold"),
             derived=f"{root}/derived",
+            models=f"{root}/models",
             quarantine=f"{root}/quarantine",
             results=f"{root}/results",
             checkpoints=f"{root}/checkpoints",

@@ -19,9 +19,17 @@ from tremorlake.functions.events import (
     split_enrichment_key,
 )
 from tremorlake.functions.hourly import MATCH_TOLERANCE, measures_at, nearest_reading, series_length
-from tremorlake.functions.times import DAY, format_record_time, midnight, parse_record_time, time_bucket, utc_date
+from tremorlake.functions.times import (
+    DAY,
+    TimeRange,
+    format_record_time,
+    midnight,
+    parse_record_time,
+    time_bucket,
+    utc_date,
+)
 from tremorlake.operators.keyed import greatest_per_key, join_null_safe, least_per_key
-from tremorlake.schemas import MEASURES, WEATHER_RECORD
+from tremorlake.schemas import MEASURES, POSITION, WEATHER_RECORD
 
 FORECAST, ARCHIVE = "forecast", "archive"
 FORECAST_PAST_DAYS = 1
@@ -162,24 +170,25 @@ def enrichment_summary(outcomes: DataFrame) -> DataFrame:
     return outcomes.groupBy("outcome").agg(F.count("*").alias("line_count"))
 
 
-def refresh_from_archive(records: DataFrame, service: WeatherService) -> DataFrame:
-    """Every record, ``refreshed`` with the archive's reading where that is complete and otherwise unchanged."""
-    time = F.col("record_time")
+def refresh_from_archive(records: DataFrame, service: WeatherService, time_range: TimeRange | None = None) -> DataFrame:
+    """Every record, ``refreshed`` with the archive's reading where that is complete and otherwise as it was.
+
+    ``changed`` tells whether that made a difference. With a ``time_range``, only its records are asked about.
+    """
+    time, refreshed = F.col("record_time"), F.col("refreshed")
     timed = records.select(
         "enrichment_key",
         "quake_time",
-        "latitude",
-        "longitude",
+        *POSITION,
         F.struct(*MEASURES).alias("stored"),
         parse_record_time(F.col("quake_time")).alias("record_time"),
     )
-    source = F.when(has_position() & time.isNotNull(), ARCHIVE)
-    routed = timed.withColumns({"source": source, "start_date": utc_date(time)})
+    wanted = has_position() & (time_range.contains(time) if time_range else time.isNotNull())
+    routed = timed.withColumns({"source": F.when(wanted, ARCHIVE), "start_date": utc_date(time)})
     matches = match_nearest_hour(lookup_weather(routed, service.respond(distinct_requests(routed))), time)
-    refreshed = F.col("refreshed")
     measures = {name: F.when(refreshed, F.col(name)).otherwise(F.col("stored")[name]) for name in MEASURES}
     updated = matches.withColumn("refreshed", has_all_measures()).withColumns(measures)
-    return updated.select(*WEATHER_RECORD.names, refreshed)
+    return updated.select(*WEATHER_RECORD.names, refreshed, (F.struct(*MEASURES) != F.col("stored")).alias("changed"))
 
 
 def type_weather_records(records: DataFrame) -> DataFrame:
@@ -194,8 +203,7 @@ def type_weather_records(records: DataFrame) -> DataFrame:
         "key_time",
         "weather_time",
         utc_date("weather_time").alias("weather_date"),
-        "latitude",
-        "longitude",
+        *POSITION,
         *MEASURES,
         F.coalesce(same_second & has_position() & has_all_measures(), F.lit(False)).alias("sound"),
     )

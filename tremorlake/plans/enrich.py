@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tremorlake.functions.events import has_position, has_time
+from tremorlake.functions.times import TimeRange
 from tremorlake.lake import Lake
 from tremorlake.operators import enrich
 from tremorlake.operators.ingest import parse_event_lines
@@ -79,12 +80,16 @@ def backfill(spark: SparkSession, service: enrich.WeatherService, lake: Lake, to
     return enrich_events(parse_event_lines(read_landing(spark, lake.landing)), service, lake, today)
 
 
-def refresh_from_archive(spark: SparkSession, service: enrich.WeatherService, lake: Lake) -> DataFrame:
+def refresh_from_archive(
+    spark: SparkSession, service: enrich.WeatherService, lake: Lake, time_range: TimeRange | None = None
+) -> DataFrame:
     """Replace stored readings with the archive's where it has answered. Returns every record, with ``refreshed``."""
     lake.weather.recover(spark)
-    records = materialize(enrich.refresh_from_archive(read_weather(spark, lake.weather), service))
-    lake.weather.rewrite(records)
-    return records
+    records = materialize(enrich.refresh_from_archive(read_weather(spark, lake.weather), service, time_range))
+    if changed := records.where("changed").count():
+        lake.weather.rewrite(records)
+    log.info("the archive changed %d records", changed)
+    return records.drop("changed")
 
 
 def compact_weather(records: DataFrame, lake: Lake) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import logging
 from dataclasses import dataclass
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +18,10 @@ from tremorlake.sources.model_store import save_model
 
 log = logging.getLogger(__name__)
 
+# How much of the latest data is kept back for testing. Blasts are rare, so they need longer.
+TEMPERATURE_HELD_OUT = timedelta(days=7)
+BLASTS_HELD_OUT = timedelta(days=14)
+
 
 @dataclass(frozen=True)
 class Evaluation:

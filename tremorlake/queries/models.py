@@ -1,20 +1,18 @@
 """Fitted models. Those that can be tested learn from the earlier rows and answer for the last days."""
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tremorlake.models import regression, significance
 from tremorlake.plans import training
+from tremorlake.plans.training import BLASTS_HELD_OUT, TEMPERATURE_HELD_OUT
 from tremorlake.queries.replay import SNAPSHOT_TIME, new_lake
 from tremorlake.sources.snapshot import Snapshot
 
-TEMPERATURE_HELD_OUT = timedelta(days=7)
-BLASTS_HELD_OUT = timedelta(days=14)
-
 
 def _model_path(spark: SparkSession, name: str) -> str:
-    return f"{new_lake(spark).derived}/models/{name}"
+    return f"{new_lake(spark).models}/{name}"
 
 
 def magnitude_weather_regression(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,4 +46,4 @@ def quarry_blast_classifier(spark: SparkSession, data_dir: str, now: datetime =
 
 def aftershock_rate_forecast(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME) -> DataFrame:
     """The coming week's expected events per one-degree square, split into background and triggered events."""
-    return training.forecast_week(Snapshot(spark, data_dir).events(), now.date(), _model_path(spark, "triggering"))
+    return training.forecast_week(Snapshot(spark, data_dir).events(), now.date(), _model_path(spark, "forecast"))
