@@ -55,6 +55,7 @@ def filter_enrichable(events: DataFrame) -> DataFrame:
 
 
 def skip_enriched(events: DataFrame, done_keys: DataFrame) -> DataFrame:
+    """The keyed events that have no stored record yet."""
     return events.join(done_keys.select("enrichment_key"), "enrichment_key", "left_anti")
 
 
@@ -123,6 +124,7 @@ def has_all_measures() -> Column:
 
 
 def filter_aligned(matches: DataFrame) -> DataFrame:
+    """The matches that found a reading which all three measure arrays reach."""
     return matches.where("aligned")
 
 
@@ -133,6 +135,7 @@ def build_weather_record(matches: DataFrame) -> DataFrame:
 
 
 def filter_complete(records: DataFrame) -> DataFrame:
+    """The records without a null. Zero is a value."""
     return records.where(has_position() & F.col("quake_time").isNotNull() & has_all_measures())
 
 

@@ -11,7 +11,7 @@ from pyspark.sql.types import ArrayType
 from tremorlake.functions.binding import computed_once
 from tremorlake.functions.events import enrichment_key, event_date, event_time, has_time, is_older_than_yesterday
 from tremorlake.functions.json_values import ROOT, json_document, json_member
-from tremorlake.functions.times import DAY, time_bucket, utc_date
+from tremorlake.functions.times import HOUR, time_bucket, utc_date
 from tremorlake.operators.ingest import with_document
 from tremorlake.operators.keyed import join_null_safe, union_all
 from tremorlake.operators.running import exact_quantiles, running_max, with_running
@@ -39,7 +39,7 @@ def feed_coverage_gaps(responses: DataFrame) -> DataFrame:
     span_ends = windows.groupBy("feed_id").agg(F.explode(F.array(F.min(start), F.max(end))).alias("start_time"))
     covered = union_all([windows.where("covers").drop("covers"), span_ends.withColumn("end_time", start)])
     longest = covered.groupBy("feed_id", start).agg(F.max(end).alias("end_time"))
-    blocks = longest.withColumn("block", time_bucket(start, DAY))
+    blocks = longest.withColumn("block", time_bucket(start, HOUR))
     reached = with_running(blocks, ["feed_id"], ["start_time"], gap_start=running_max(end))
     seconds = F.floor((F.unix_micros(start) - F.unix_micros("gap_start")) / 1_000_000)
     return reached.where(start > F.col("gap_start")).select(

@@ -64,13 +64,13 @@ def search_nearby(
     probes: DataFrame,
     points: DataFrame,
     reach: Reach,
-    judge: Callable[[DataFrame], DataFrame],
+    screen: Callable[[DataFrame], DataFrame],
     leaf_size: int,
     axes: Axes = SPACE_AND_TIME,
 ) -> Nearby:
     """Every point within reach of each probe, once, as a pair or as part of a box. Both come from ``in_space_time``.
 
-    ``judge`` gets one row per ``probe`` and box: its ``size``, the ``low`` and ``high`` ends of each column of
+    ``screen`` gets one row per ``probe`` and box: its ``size``, the ``low`` and ``high`` ends of each column of
     ``axes``, and the least and greatest distance, ``near`` and ``far``. It drops the boxes that can't matter, and
     sets ``doubt`` to the axis to split, or to null to take a box whole.
     """
@@ -81,13 +81,13 @@ def search_nearby(
     split = in_doubt & (F.col("size") > leaf_size) & _on_doubtful_axis(axes, _has_extent)
     pairs, whole = [], []
     while True:
-        judged = judge(_boxes_in_reach(visits, members, reach, axes))
-        judged = materialize(judged.select("probe", "box", "size", "low", "high", "doubt", split.alias("split")))
-        whole.append(judged.where(~in_doubt).select("probe", "size", "low", "high"))
-        opened = judged.where(in_doubt & ~F.col("split"))
+        screened = screen(_boxes_in_reach(visits, members, reach, axes))
+        screened = materialize(screened.select("probe", "box", "size", "low", "high", "doubt", split.alias("split")))
+        whole.append(screened.where(~in_doubt).select("probe", "size", "low", "high"))
+        opened = screened.where(in_doubt & ~F.col("split"))
         pairs.append(opened.select("probe", "box").join(members, "box").select("probe", "point"))
 
-        crowded = judged.where("split").withColumn("parent", F.concat_ws("/", "box", "doubt"))
+        crowded = screened.where("split").withColumn("parent", F.concat_ws("/", "box", "doubt"))
         if crowded.isEmpty():
             break
         visits, members = crowded.select("probe", "parent"), materialize(_split(crowded, members, axes))

@@ -110,7 +110,7 @@ def aftershock_counts(
     points = materialize(in_space_time(usable, event_time(), "id", "magnitude"))
     mainshocks = points.where(F.col("magnitude") >= strong)
     axes = {**SPACE_AND_TIME, "magnitude": ("magnitude",)}
-    nearby = search_nearby(mainshocks, points.drop("id"), reach, partial(_judge_boxes, reach=reach), leaf_size, axes)
+    nearby = search_nearby(mainshocks, points.drop("id"), reach, partial(_screen_boxes, reach=reach), leaf_size, axes)
 
     def tally(rows: DataFrame, other: str, size: Column) -> DataFrame:
         first_day = F.when(_on_first_day(other), size).alias("first_day")
@@ -130,7 +130,7 @@ def aftershock_counts(
     )
 
 
-def _judge_boxes(boxes: DataFrame, reach: Reach) -> DataFrame:
+def _screen_boxes(boxes: DataFrame, reach: Reach) -> DataFrame:
     """A box counts whole if all of it is near, smaller, and in either the first day or the rest of the period."""
     in_period = _later("low") & (F.col("high.t") <= reach.latest())
     doubt = (

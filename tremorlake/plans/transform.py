@@ -21,6 +21,8 @@ log = logging.getLogger(__name__)
 
 def read_inputs(spark: SparkSession, lake: Lake) -> tuple[DataFrame, DataFrame]:
     """All landed events and all weather records."""
+    if not lake.weather.exists(spark):
+        log.warning("there is no weather store at %s, so no event will find its weather", lake.weather.path)
     return parse_event_lines(read_landing(spark, lake.landing)), read_weather(spark, lake.weather)
 
 
