@@ -5,11 +5,13 @@ from itertools import accumulate
 from random import Random
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.odd_snapshot import odd_tables
 from tests.support import (
+    arrow_table,
     assert_same_rows,
     bag,
     deliveries,
@@ -28,7 +30,7 @@ from tremorlake.operators.keyed import join_null_safe, top_per_key, union_all
 from tremorlake.queries.catalog import QUERIES
 from tremorlake.queries.enrich_sql import NEAREST_WEATHER_FALLBACK
 from tremorlake.queries.events_sql import AFTERSHOCK_COUNTS
-from tremorlake.schemas import DOUBLE, LONG, MEASURES, TEXT, record
+from tremorlake.schemas import DOUBLE, LONG, MEASURES, RAW_LINE, TEXT, record
 from tremorlake.sources.files import Files
 from tremorlake.sources.snapshot import Snapshot
 
@@ -170,6 +172,16 @@ def test_only_the_nested_fields_in_use_are_read(spark, odd_dir):
     assert "ReadSchema: struct<delivery_id:bigint,id:string,properties:struct<mag:double,net:string>>" in plan
 
 
+@pytest.mark.parametrize(("rows", "rows_per_group", "spread"), [(9000, 9000, True), (9000, 9, False), (9, 9, False)])
+def test_only_a_sizeable_table_with_few_row_groups_is_spread(spark, tmp_path, rows, rows_per_group, spread):
+    folder = tmp_path / "a folder"
+    folder.mkdir()
+    table = arrow_table([{"line_id": number, "line": f"{number:300}"} for number in range(rows)], RAW_LINE)
+    pq.write_table(table, folder / "raw_lines.parquet", row_group_size=rows_per_group)
+    has_idle_cores = spark.sparkContext.defaultParallelism > 1
+    assert ("Exchange" in executed_plan(Snapshot(spark, str(folder)).lines())) == (spread and has_idle_cores)
+
+
 def test_intermediate_results_go_to_the_shared_folder_and_only_a_jobs_own_are_removed(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     kept = scratch.materialize(spark.range(3))

@@ -90,8 +90,8 @@ def parse_record_time(text: Column) -> Column:
 
 def parse_key_time(text: Column) -> Column:
     """A valid ``yyyy-MM-ddTHH-mm-ss`` as a UTC time, else null."""
-    pattern = r"\A(.{13})-(\d\d)-(\d\d)\z"
-    return F.when(text.rlike(pattern), parse_record_time(F.regexp_replace(text, pattern, "$1:$2:$3")))
+    day, clock = F.substring_index(text, "T", 1), F.translate(F.substring_index(text, "T", -1), "-", ":")
+    return F.when(text.rlike(r"\A\d{4}-\d\d-\d\dT\d\d-\d\d-\d\d\z"), _as_utc_timestamp(F.concat_ws("T", day, clock)))
 
 
 def _wall_clock(time: Column | str) -> Column:

@@ -21,6 +21,7 @@ from tremorlake.functions.geo import square_index
 from tremorlake.operators.history import last_deliveries
 from tremorlake.operators.keyed import union_all
 from tremorlake.schemas import DOUBLE, INT, POSITION, record
+from tremorlake.scratch import materialize
 from tremorlake.sources.literals import small_table
 
 HISTORY_DAYS = 365
@@ -75,13 +76,10 @@ class TriggerModel:
         days = max(row.age for row in totals)
         by_size = np.array([sum(row.events for row in totals if row.size == size) for size in _SIZES])
 
-        observed = _observed_days(counts, days).cache()
-        try:
-            quiet_events = observed.agg(F.sum("quiet_events")).first()[0]
-            exposure = np.array([_SQUARES_ON_GLOBE * days, quiet_events, *_trigger_exposure(totals).flat])
-            _, background, *triggered = _maximise_likelihood(observed, exposure, by_size.sum()).tolist()
-        finally:
-            observed.unpersist()
+        observed = materialize(_observed_days(counts, days))
+        quiet_events = observed.agg(F.sum("quiet_events")).first()[0]
+        exposure = np.array([_SQUARES_ON_GLOBE * days, quiet_events, *_trigger_exposure(totals).flat])
+        _, background, *triggered = _maximise_likelihood(observed, exposure, by_size.sum()).tolist()
         return cls(days, (by_size / by_size.sum()).tolist(), background, np.reshape(triggered, _WEIGHT_SHAPE).tolist())
 
     def forecast(self, counts: DataFrame, today: date) -> DataFrame:

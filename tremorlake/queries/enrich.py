@@ -86,7 +86,7 @@ def orphan_weather_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flatten_hourly_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly arrays of the weather responses, one reading per row."""
-    return readings.flatten_hourly_readings(Snapshot(spark, data_dir).table("weather_responses"))
+    return readings.flatten_hourly_readings(Snapshot(spark, data_dir).spread_table("weather_responses"))
 
 
 def weather_response_health(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from tremorlake.sources.snapshot import Snapshot
 
 def ingest_feed_to_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land every feature of the logged feed responses as a JSON line, and list the lines."""
-    fetched = features_of_responses(Snapshot(spark, data_dir).table("feed_responses"))
+    fetched = features_of_responses(Snapshot(spark, data_dir).spread_table("feed_responses"))
     land(fetched, new_lake(spark))
     ingest_date = utc_date("arrived_at").alias("ingest_date")
     return fetched.features.select("fetch_id", "position", ingest_date, "id", "time_ms", "line")
@@ -19,12 +19,12 @@ def ingest_feed_to_landing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each feed request landed events (200), found none (204) or failed (500)."""
-    return ingest.ingest_summary(Snapshot(spark, data_dir).table("feed_responses"))
+    return ingest.ingest_summary(Snapshot(spark, data_dir).spread_table("feed_responses"))
 
 
 def feed_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods to fetch again, because no successful request of a feed covers them."""
-    return monitoring.feed_coverage_gaps(Snapshot(spark, data_dir).table("feed_responses"))
+    return monitoring.feed_coverage_gaps(Snapshot(spark, data_dir).spread_table("feed_responses"))
 
 
 def parse_landed_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ import uuid
 from collections.abc import Sequence
 from datetime import UTC, datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tremorlake.lake import Lake
 from tremorlake.operators.ingest import format_event_lines
@@ -20,9 +20,14 @@ from tremorlake.together import map_together
 # The moment that queries take as "now" unless they are given another.
 SNAPSHOT_TIME = datetime(2024, 1, 31, tzinfo=UTC)
 
+
+def _history_lines(snapshot: Snapshot) -> DataFrame:
+    return format_event_lines(snapshot.spread_table("raw_quakes"))
+
+
 _RESTORE = {
-    "history": lambda snapshot, lake: write_landing(format_event_lines(snapshot.table("raw_quakes")), lake.landing),
-    "landing": lambda snapshot, lake: write_landing(snapshot.lines(), lake.landing),
+    "history": lambda snapshot, lake: write_landing(_history_lines(snapshot), lake.landing),
+    "landing": lambda snapshot, lake: write_landing(snapshot.lines(to_parse=False), lake.landing),
     "weather": lambda snapshot, lake: write_weather(snapshot.table("weather_records"), lake.weather),
     "processed": lambda snapshot, lake: write_processed(snapshot.stored_table("processed_quakes"), lake.processed),
     "gold": lambda snapshot, lake: append_gold(snapshot.table("gold_quakes"), lake.gold),

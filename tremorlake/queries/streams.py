@@ -15,7 +15,7 @@ from tremorlake.streaming import bursts, enrichment, gold, landing, pairs, versi
 
 def stream_landing_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliver the lines to the raw layer, and list it by folder."""
-    lake, lines = new_lake(spark), Snapshot(spark, data_dir).lines(streaming=True)
+    lake, lines = new_lake(spark), Snapshot(spark, data_dir).lines(streaming=True, to_parse=False)
     landing.stream_landing(lines, lake.landing, catch_up(lake)).awaitTermination()
     return read_landing(spark, lake.landing).select("folder", "line")
 

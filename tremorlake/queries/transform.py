@@ -87,5 +87,5 @@ def workflow_raw_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_run_feed_to_dashboard(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME) -> DataFrame:
     """Carry the logged feed responses through an empty lake to the dashboard's daily trend."""
     snapshot = Snapshot(spark, data_dir)
-    fetched = features_of_responses(snapshot.table("feed_responses"))
+    fetched = features_of_responses(snapshot.spread_table("feed_responses"))
     return run_daily(fetched, recorded_weather(snapshot), new_lake(spark), now)

@@ -17,6 +17,7 @@ class Files:
     """The file system that holds ``path``. Only names and small notes pass through here, never rows."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        self._jvm = spark._jvm
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._system = self._path(path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
@@ -43,6 +44,15 @@ class Files:
             else:
                 yield name
 
+    def row_group_sizes(self, uri: str) -> list[int]:
+        """The uncompressed bytes of each row group of a Parquet file, named as ``inputFiles`` names it."""
+        parquet, path = self._jvm.org.apache.parquet.hadoop, self._path(self._jvm.java.net.URI(uri))
+        reader = parquet.ParquetFileReader.open(parquet.util.HadoopInputFile.fromPath(path, self._system.getConf()))
+        try:
+            return [group.getTotalByteSize() for group in reader.getRowGroups()]
+        finally:
+            reader.close()
+
     def move(self, source: str, target: str) -> None:
         self.make_folder(target.rpartition("/")[0])
         if not self._system.rename(self._path(source), self._path(target)):
