@@ -24,7 +24,7 @@ from tests.support import (
     write_snapshot,
 )
 from tremorlake import scratch
-from tremorlake.operators import fallback, running, seismicity
+from tremorlake.operators import fallback, proximity, running, seismicity
 from tremorlake.operators.components import connected_components
 from tremorlake.operators.keyed import join_null_safe, top_per_key, union_all
 from tremorlake.queries.catalog import QUERIES
@@ -116,6 +116,22 @@ def crowded_dir(tmp_path_factory) -> str:
     return write_snapshot(tmp_path_factory.mktemp("crowded"), tables)
 
 
+@pytest.mark.parametrize(
+    ("search", "statement"),
+    [
+        (lambda snapshot: seismicity.aftershock_counts(snapshot.events()), AFTERSHOCK_COUNTS),
+        (
+            lambda snapshot: fallback.nearest_weather_fallback(snapshot.events(), snapshot.table("weather_records")),
+            NEAREST_WEATHER_FALLBACK,
+        ),
+    ],
+    ids=["aftershocks", "nearest"],
+)
+def test_salting_the_boxes_loses_and_repeats_no_pair(spark, crowded_dir, monkeypatch, search, statement):
+    monkeypatch.setattr(proximity, "_PAIRS_PER_TASK", 500)
+    assert_same_rows(search(Snapshot(spark, crowded_dir)), run_sql(statement, crowded_dir))
+
+
 def test_aftershocks_counted_by_boxes_equal_those_counted_by_pairs(spark, crowded_dir):
     counts = seismicity.aftershock_counts(Snapshot(spark, crowded_dir).events(), leaf_size=3)
     assert_same_rows(counts, run_sql(AFTERSHOCK_COUNTS, crowded_dir))

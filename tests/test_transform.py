@@ -5,7 +5,18 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, bag, data_files, events, feature, frame, layer_row, run_sql, weather_record
+from tests.support import (
+    assert_same_rows,
+    bag,
+    data_files,
+    events,
+    feature,
+    frame,
+    layer_row,
+    run_sql,
+    settings,
+    weather_record,
+)
 from tremorlake.operators import transform
 from tremorlake.operators.quality import QualityError
 from tremorlake.plans.transform import rebuild_changed_dates, rebuild_processed
@@ -42,11 +53,8 @@ def test_salting_changes_no_pair_and_spreads_a_crowded_cell(spark, odd_dir):
     quakes, records = on_days(spark, *[15] * 200)
     sides = transform.joinable_quakes(quakes), transform.joinable_weather(records).hint("merge")
     pairs = transform.join_cell_day(*sides, pairs_per_task=1000)
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         per_task = [row["count"] for row in pairs.groupBy(F.spark_partition_id()).count().collect()]
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert sum(per_task) == 200 * 200 and max(per_task) < sum(per_task) / 3
 
 

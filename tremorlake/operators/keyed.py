@@ -7,6 +7,9 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Bounds the broadcast list of crowded keys. Any beyond it need fewer parts, and are joined whole and unsplit.
+_MOST_SALTED_KEYS = 100_000
+
 
 def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Column | str, *totals: Column) -> DataFrame:
     """Each key's row with the greatest non-null ``order``, plus any other aggregates.
@@ -48,6 +51,24 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def join_salted(
+    spread: DataFrame, repeated: DataFrame, keys: Sequence[str], crowded: DataFrame, spread_by: str
+) -> DataFrame:
+    """An inner join in which each key of ``crowded`` is divided among as many tasks as its ``parts`` says.
+
+    Adaptive execution splits partitions by the size of their input, so it can't see a key whose rows multiply. A
+    crowded key's ``spread`` rows are dealt out by the hash of ``spread_by``; its ``repeated`` rows go to every part.
+    """
+    listed = F.broadcast(crowded.select(*keys, "parts").orderBy(F.desc("parts"), *keys).limit(_MOST_SALTED_KEYS))
+    parts = F.coalesce("parts", F.lit(1)).cast("int")
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        return side.join(listed, list(keys), "left").withColumn("salt", salt).drop("parts")
+
+    left = salted(spread, F.pmod(F.hash(spread_by), parts))
+    return left.join(salted(repeated, F.explode(F.sequence(F.lit(0), parts - 1))), [*keys, "salt"]).drop("salt")
+
+
 def with_keys_of(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in ``other``, null equal to null."""
     return join_null_safe(rows, other.select(*keys).distinct(), keys, "left_semi")

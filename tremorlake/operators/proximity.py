@@ -5,7 +5,7 @@ out, or taken as a whole. Otherwise a small box is opened, and a large one is sp
 answer in doubt. A probe therefore meets a few boxes per pass, and at most ``leaf_size`` points of each.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 from functools import reduce
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tremorlake.functions.geo import EARTH_RADIUS_M, chord_to_arc, sphere_point
 from tremorlake.functions.times import microseconds
-from tremorlake.operators.keyed import join_null_safe, union_all
+from tremorlake.operators.keyed import join_null_safe, join_salted, union_all
 from tremorlake.scratch import materialize
 
 Axes = Mapping[str, Sequence[str]]
@@ -24,6 +24,7 @@ Axes = Mapping[str, Sequence[str]]
 SPACE_AND_TIME: Axes = {"space": ("x", "y", "z"), "time": ("t",)}
 
 _TILE_WIDTH_IN_REACHES = 4
+_PAIRS_PER_TASK = 100_000
 # Sixteen parts along one column, or four along each of x, y and z, of which a surface fills about sixteen.
 _PARTS_PER_COLUMN = {1: 16, 3: 4}
 
@@ -84,15 +85,14 @@ def search_nearby(
         screened = screen(_boxes_in_reach(visits, members, reach, axes))
         screened = materialize(screened.select("probe", "box", "size", "low", "high", "doubt", split.alias("split")))
         whole.append(screened.where(~in_doubt).select("probe", "size", "low", "high"))
-        opened = screened.where(in_doubt & ~F.col("split"))
-        pairs.append(opened.select("probe", "box").join(members, "box").select("probe", "point"))
+        pairs.append(_open(screened.where(in_doubt & ~F.col("split")), members))
 
         crowded = screened.where("split").withColumn("parent", F.concat_ws("/", "box", "doubt"))
         if crowded.isEmpty():
             break
         visits, members = crowded.select("probe", "parent"), materialize(_split(crowded, members, axes))
 
-    metres = _distance(lambda name: F.col(f"point.{name}") - F.col(f"probe.{name}"))
+    metres = _distance(F.col(f"point.{name}") - F.col(f"probe.{name}") for name in "xyz")
     within = (F.col("metres") <= reach.metres) & reach.includes_time_of("point")
     return Nearby(union_all(pairs).withColumn("metres", metres).where(within), union_all(whole))
 
@@ -111,6 +111,13 @@ def _boxes_in_reach(visits: DataFrame, members: DataFrame, reach: Reach, axes: A
     return met.where(in_time & (F.col("near") <= reach.metres))
 
 
+def _open(opened: DataFrame, members: DataFrame) -> DataFrame:
+    """Each probe with the points of the small boxes that it opens. A box that very many probes open is salted."""
+    loads = opened.groupBy("box").agg(F.ceil(F.sum("size") / _PAIRS_PER_TASK).alias("parts"))
+    pairs = join_salted(opened.select("probe", "box"), members, ["box"], loads.where(F.col("parts") > 1), "probe")
+    return pairs.select("probe", "point")
+
+
 def _split(crowded: DataFrame, members: DataFrame, axes: Axes) -> DataFrame:
     """The points of the crowded boxes in smaller boxes, once for every axis that some probe is in doubt about."""
     cuts = crowded.select("box", "parent", "doubt", "low", "high").distinct()
@@ -137,18 +144,16 @@ def _tiles_in_reach(probes: DataFrame, reach: Reach) -> DataFrame:
     return visits.select("probe", F.concat_ws(":", *ends).alias("parent"))
 
 
-def _distance(offset: Callable[[str], Column]) -> Column:
+def _distance(offsets: Iterable[Column]) -> Column:
     """Boxes and points share this formula, so a box's distances bound those of its points to the last bit."""
-    return chord_to_arc(F.sqrt(reduce(add, (offset(name) * offset(name) for name in "xyz"))))
+    return chord_to_arc(F.sqrt(reduce(add, (offset * offset for offset in offsets))))
 
 
 def _box_distances() -> dict[str, Column]:
-    def beyond(name: str) -> tuple[Column, Column]:
-        return F.col(f"low.{name}") - F.col(f"probe.{name}"), F.col(f"probe.{name}") - F.col(f"high.{name}")
-
+    beyond = [(F.col(f"low.{n}") - F.col(f"probe.{n}"), F.col(f"probe.{n}") - F.col(f"high.{n}")) for n in "xyz"]
     return {
-        "near": _distance(lambda name: F.greatest(*beyond(name), F.lit(0.0))),
-        "far": _distance(lambda name: F.least(*beyond(name))),
+        "near": _distance(F.greatest(*sides, F.lit(0.0)) for sides in beyond),
+        "far": _distance(F.least(*sides) for sides in beyond),
     }
 
 

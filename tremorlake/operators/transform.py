@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tremorlake.functions.events import event_time, has_position
 from tremorlake.functions.geo import snap_coordinate
 from tremorlake.functions.times import epoch_ms_to_second, parse_record_time, time_bucket, utc_date
-from tremorlake.operators.keyed import greatest_per_key, least_per_key, union_all, with_keys_of
+from tremorlake.operators.keyed import greatest_per_key, join_salted, least_per_key, union_all, with_keys_of
 from tremorlake.operators.running import running_max, running_min, with_running
 from tremorlake.schemas import EVENT_KEY, MEASURES, PROCESSED
 from tremorlake.scratch import materialize
@@ -19,8 +19,6 @@ WEATHER_COLUMNS = ("weather_latitude", "weather_longitude", "weather_time", "wea
 
 PAIRS_PER_TASK = 2_000_000
 
-# Bounds the broadcast list of crowded cell-days. Any beyond it have fewer pairs and are joined unsplit.
-_MOST_CROWDED_CELL_DAYS = 100_000
 _TIMELINE_BLOCK = timedelta(minutes=5)
 
 
@@ -82,25 +80,11 @@ def cell_day_sizes(quakes: DataFrame, weather: DataFrame, *totals: Column) -> Da
 def join_cell_day(quakes: DataFrame, weather: DataFrame, pairs_per_task: int = PAIRS_PER_TASK) -> DataFrame:
     """Every pair of a delivery and a record in the same cell and day: m deliveries and n records give m * n rows.
 
-    Adaptive execution splits partitions by the size of their input, so it can't see a swarm whose few rows multiply.
-    Cell-days with more than ``pairs_per_task`` pairs are therefore salted. Both sides are read twice.
+    Cell-days with more than ``pairs_per_task`` pairs are salted, for which both sides are read twice.
     """
-    parts = F.least(F.ceil(F.col("joined_rows") / pairs_per_task), F.col("deliveries")).cast("int")
-    crowded = (
-        cell_day_sizes(quakes, weather)
-        .where(F.col("joined_rows") > pairs_per_task)
-        .orderBy(F.desc("joined_rows"), *CELL_DAY)
-        .limit(_MOST_CROWDED_CELL_DAYS)
-        .select(*CELL_DAY, parts.alias("parts"))
-    )
-
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        return side.join(F.broadcast(crowded), list(CELL_DAY), "left").withColumn("salt", salt).drop("parts")
-
-    part_count = F.coalesce("parts", F.lit(1))
-    spread = salted(quakes, F.pmod(F.hash("delivery_id"), part_count))
-    repeated = salted(weather, F.explode(F.sequence(F.lit(0), part_count - 1)))
-    return spread.join(repeated, [*CELL_DAY, "salt"]).drop("salt")
+    parts = F.least(F.ceil(F.col("joined_rows") / pairs_per_task), F.col("deliveries"))
+    crowded = cell_day_sizes(quakes, weather).withColumn("parts", parts).where(F.col("parts") > 1)
+    return join_salted(quakes, weather, CELL_DAY, crowded, spread_by="delivery_id")
 
 
 def join_one_per_event(quakes: DataFrame, weather: DataFrame) -> DataFrame:

@@ -12,6 +12,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A swarm can put a third of all rows under one join key; splitting it is worth an extra shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Skew is measured by compressed size, and copies of one row compress far better than the rest.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     # The default INT96 timestamps have no statistics, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A JSON member that occurs twice takes its last value instead of spoiling the line.
