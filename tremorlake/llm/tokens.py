@@ -3,21 +3,24 @@
 import os
 from array import array
 from functools import cached_property
+from itertools import batched, compress
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from tremorlake.llm.shared import Shared
-from tremorlake.llm.words import offsets_of, run_positions, split_words
+from tremorlake.llm.words import offsets_of, split_words
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 1_000_000
 REMEMBERED_LENGTH = 32
 
-_WORDS_AT_ONCE = 4_096
+_WORDS_AT_ONCE = 256
+_MARK = "~"
 _PROBE = " Two  words,\tit's 12\r\nthree.\x0b\x0cÉté -x "
 
 
@@ -46,25 +49,35 @@ class Encoder:
         whole, *words = self._encode_each([_PROBE, *_PROBE.split()])
         return whole == b"".join(words)
 
+    @cached_property
+    def _mark_id(self) -> int:
+        ids = self.tokenizer.encode(_MARK, add_special_tokens=False).ids
+        return ids[0] if len(ids) == 1 else -1
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids, text after text, and the bounds of each text among them. A null text has none."""
         if not self.works_by_word:
-            return _joined(self._encode_each(texts.fill_null("").to_pylist()))
+            return _joined(pa.array(self._encode_each(texts.fill_null("").to_pylist()), pa.large_binary()))
         words = split_words(texts, fold_case=False)
-        ids, bounds = _joined(self._encode_words(words.spellings()))
-        lengths = np.diff(bounds)[words.codes]
-        return ids[run_positions(bounds[words.codes], lengths)], offsets_of(lengths)[words.bounds]
-
-    def _encode_words(self, words: np.ndarray) -> np.ndarray:
-        encoded = np.fromiter(map(self._remembered.get, words), object, len(words))
-        unknown = np.flatnonzero(np.equal(encoded, None))
-        for first in range(0, len(unknown), _WORDS_AT_ONCE):
-            some = unknown[first : first + _WORDS_AT_ONCE]
-            encoded[some] = np.fromiter(self._encode_each(words[some].tolist()), object, len(some))
-            if len(self._remembered) < REMEMBERED_WORDS:
-                fresh = zip(words[some], encoded[some], strict=True)
-                self._remembered.update(pair for pair in fresh if len(pair[0]) <= REMEMBERED_LENGTH)
-        return encoded
+        ids, bounds = _joined(self._encode_words(words.spellings()).take(words.codes))
+        return ids, bounds[words.bounds]
+
+    def _encode_words(self, words: np.ndarray) -> pa.Array:
+        known = pa.array(list(map(self._remembered.get, words.tolist())), pa.large_binary())
+        unknown = words[known.is_null().to_numpy(zero_copy_only=False)].tolist()
+        encoded = [ids for some in batched(unknown, _WORDS_AT_ONCE) for ids in self._encode_together(list(some))]
+        if len(self._remembered) < REMEMBERED_WORDS:
+            is_short = [len(word) <= REMEMBERED_LENGTH for word in unknown]
+            self._remembered.update(compress(zip(unknown, encoded, strict=True), is_short))
+        return pc.replace_with_mask(known, known.is_null(), pa.array(encoded, pa.large_binary()))
+
+    def _encode_together(self, words: list[str]) -> list[bytes]:
+        """One text costs far less than many, so words are joined by a mark, unless one of them has the mark's id."""
+        (encoded,) = self._encode_each([f" {_MARK} ".join(words)])
+        ends = (4 * np.flatnonzero(np.frombuffer(encoded, np.uint32) == self._mark_id)).tolist()
+        if len(ends) != len(words) - 1:
+            return self._encode_each(words)
+        return [encoded[start + 4 : end] for start, end in zip([-4, *ends], [*ends, len(encoded)], strict=True)]
 
     def _encode_each(self, texts: list[str]) -> list[bytes]:
         encodings = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -77,6 +90,7 @@ def share_encoder(spark: SparkSession, tokenizer_path: str | None = None) -> Sha
     return Shared(spark, Encoder(path.read_text(encoding="utf-8")))
 
 
-def _joined(encoded: np.ndarray | list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    lengths = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4
-    return np.frombuffer(b"".join(encoded), np.uint32), offsets_of(lengths)
+def _joined(encoded: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The ids in a freshly built array of byte strings, and the bounds of each string among them."""
+    bounds = offsets_of(pc.binary_length(encoded).to_numpy() // 4)
+    return np.frombuffer(encoded.buffers()[2] or b"", np.uint32, bounds[-1]), bounds
