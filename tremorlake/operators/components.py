@@ -3,10 +3,12 @@
 Each pass lets every task merge the neighbourhoods it holds into one root each. Roots that share a node are linked,
 and form the next, smaller graph. Roots are picked by a fresh random priority, which removes at least a quarter of the
 nodes per pass on average (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
+The pass whose edges fit into one merge, of at most ``EDGES_PER_MERGE``, is the last.
 """
 
 from collections.abc import Iterator
 from itertools import count
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -32,16 +34,18 @@ def connected_components(edges: DataFrame, edges_per_merge: int = EDGES_PER_MERG
     """``(node, component)`` for every node of the ``(source, target)`` edges. A component is named by any member."""
     levels = []
     for step in count():
+        edges = materialize(edges)
+        merges = max(ceil(2 * edges.count() / edges_per_merge), 1)
         # What a task merges depends on the order of its rows, so its output is stored before anything is shuffled.
-        roots = materialize(_local_roots(edges, step, edges_per_merge))
+        roots = materialize(_local_roots(edges, step, merges, edges_per_merge))
+        if merges == 1:
+            break
         nodes = roots.groupBy("node").agg(F.min("root").alias("component"), F.collect_set("root").alias("roots"))
         levels.append(nodes.drop("roots"))
         links = nodes.select(F.explode("roots").alias("source"), F.col("component").alias("target"))
         edges = links.where(F.col("source") != F.col("target")).distinct()
-        if edges.isEmpty():
-            break
 
-    labels = levels.pop()
+    labels = roots.withColumnRenamed("root", "component")
     for level in reversed(levels):
         coarser = labels.select(F.col("node").alias("component"), F.col("component").alias("merged"))
         joined = join_null_safe(level, coarser, ["component"], "left")
@@ -49,11 +53,13 @@ def connected_components(edges: DataFrame, edges_per_merge: int = EDGES_PER_MERG
     return labels
 
 
-def _local_roots(edges: DataFrame, step: int, edges_per_merge: int) -> DataFrame:
+def _local_roots(edges: DataFrame, step: int, merges: int, edges_per_merge: int) -> DataFrame:
     node_type = edges.schema["source"].dataType
     reverse = F.struct(F.col("target").alias("source"), F.col("source").alias("target"))
     both_ways = edges.select(F.inline(F.array(F.struct("source", "target"), reverse)))
-    neighbourhoods = both_ways.hint("rebalance", "source").sortWithinPartitions("source")
+    # One merge holds every neighbourhood as it is. Several are dealt theirs, with a hot node split among them.
+    dealt = both_ways.coalesce(1) if merges == 1 else both_ways.hint("rebalance", "source")
+    neighbourhoods = dealt.sortWithinPartitions("source")
     priorities = {f"{end}_priority": F.xxhash64(end, F.lit(step)) for end in ("source", "target")}
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
