@@ -1,16 +1,16 @@
 """Near-duplicate detection with bottom-k MinHash sketches.
 
 1. A document's sketch is the ``k`` least hashes of its shingles. Documents with equal sets are reduced to one.
-2. Sketches that are alike share one of their rarest values, so only those go into inverted lists. Boilerplate is
-   common, and stays out of the lists unless a document is mostly made of it.
-3. Lists with the same first document form a group. Groups are cut into blocks of bounded size, and a task compares the
+2. Each retained value has an inverted list. Sketches that are alike meet in the list of one of their rarest values, so
+   only those are followed. Boilerplate is common, and is followed only if a document is mostly made of it.
+3. Lists with one first document form a group. Groups are cut into blocks of bounded size, and a task compares the
    documents of one or two blocks: by the sketch of their union first, then exactly on their full sets.
 4. Only documents that aren't connected yet are compared, so a crowd of near copies costs one comparison per copy.
 5. The links' connected components are the classes.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import accumulate, groupby, pairwise
 
@@ -72,17 +72,9 @@ def find_near_duplicates(
 
     by_set = linkable.groupBy("digest", "n_shingles")
     distinct = by_set.agg(F.min("doc_id").alias("doc_id"), F.first("sketch").alias("sketch"))
-    members = materialize(_groups(materialize(_rare_postings(distinct, similarity))))
-    candidates = materialize(with_ids(texts, members.select("doc_id").distinct()))
-    blocked = _with_block_counts(members, block_documents)
+    near_links = _near_links(texts, materialize(_group_members(distinct, similarity)), similarity, block_documents)
 
-    near_links = materialize(_compare(_tiles_with_pivot(blocked), candidates, similarity))
-    divided = blocked.where(F.col("blocks") > 1).drop("blocks")
-    if not divided.isEmpty():
-        tiles = _tiles_of_strays(divided, connected_components(near_links), block_documents)
-        near_links = near_links.union(materialize(_compare(tiles, candidates, similarity)))
-
-    components = materialize(connected_components(near_links.union(copy_links)))
+    components = connected_components(near_links.union(copy_links))
     least = components.groupBy("component").agg(F.min("node").alias("least"))
     classes = join_null_safe(components, least, ["component"]).select(F.col("node").alias("doc_id"), "least")
     labelled = sketches.join(classes, "doc_id", "left").withColumn("component_id", F.coalesce("least", "doc_id"))
@@ -126,17 +118,18 @@ def _sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return texts.mapInArrow(sketch, "doc_id long, n_shingles long, digest binary, sketch array<long>")
 
 
-def _rare_postings(sketches: DataFrame, similarity: Similarity) -> DataFrame:
-    """``(value, doc_id, n_shingles)`` for the rarest values of each sketch, without those that no other has.
+def _group_members(sketches: DataFrame, similarity: Similarity) -> DataFrame:
+    """``(pivot, doc_id, n_shingles)``: each document with the first documents of the lists of its rarest values.
 
-    Two sketches that share ``n`` values share one that isn't among the ``n - 1`` commonest of either.
+    Two sketches that share ``n`` values share one that isn't among the ``n - 1`` commonest of either. A value that no
+    other sketch has is rarer than all, and needs no list. A pivot isn't listed as a member of its own group.
     """
     variant = F.hash("digest").alias("variant")
     postings = sketches.select("doc_id", "n_shingles", variant, F.explode("sketch").alias("value"))
-    lengths = postings.groupBy("value").agg(F.count("*").alias("length")).where(F.col("length") > 1)
-    shared = join_null_safe(postings, lengths.hint("shuffle_hash"), ["value"])
+    lists = postings.groupBy("value").agg(F.count("*").alias("length"), F.min("doc_id").alias("pivot"))
+    shared = join_null_safe(postings, lists.where(F.col("length") > 1).hint("shuffle_hash"), ["value"])
     ranked = shared.groupBy("doc_id", "n_shingles", "variant").agg(
-        F.sort_array(F.collect_list(F.struct("length", "value")), asc=False).alias("commonest_first")
+        F.sort_array(F.collect_list(F.struct("length", "value", "pivot")), asc=False).alias("commonest_first")
     )
     size, k = F.col("n_shingles"), similarity.sketch_size
     # A set this small, and any set that is like it, fits its sketch whole, so the threshold itself applies.
@@ -144,74 +137,78 @@ def _rare_postings(sketches: DataFrame, similarity: Similarity) -> DataFrame:
     needed = F.when(fits, F.ceil(size * similarity.percent / 100)).otherwise(
         F.ceil(F.least(size, F.lit(k)) * similarity.least_shared / k)
     )
-    rarest = F.slice(F.col("commonest_first.value"), needed.cast("int"), k)
-    return ranked.select(F.explode(rarest).alias("value"), "doc_id", "n_shingles")
-
+    pivots = F.array_distinct(F.slice(F.col("commonest_first.pivot"), needed.cast("int"), k))
+    return ranked.select(F.explode(pivots).alias("pivot"), "doc_id", size).where(F.col("pivot") != F.col("doc_id"))
 
-def _groups(postings: DataFrame) -> DataFrame:
-    """``(pivot, doc_id, n_shingles)``: the members of all lists whose least document is ``pivot``, each once."""
-    lists = postings.groupBy("value").agg(F.min("doc_id").alias("pivot"), F.max("doc_id").alias("last"))
-    overlapping = lists.where(F.col("pivot") < F.col("last"))
-    return join_null_safe(postings, overlapping, ["value"]).select("pivot", "doc_id", "n_shingles").distinct()
 
+def _near_links(texts: DataFrame, members: DataFrame, similarity: Similarity, block_documents: int) -> DataFrame:
+    """Links within every block, and then between the blocks of a group as far as they aren't connected already."""
 
-def _block_count(block_documents: int, counted: Column) -> Column:
-    documents, shingles = F.count_if(counted), F.sum(F.when(counted, F.col("n_shingles")).otherwise(0))
-    return F.ceil(F.greatest(documents / block_documents, shingles / BLOCK_SHINGLES)).cast("int")
+    def blocks_for(documents: Column, shingles: Column) -> Column:
+        return F.ceil(F.greatest(documents / block_documents, shingles / BLOCK_SHINGLES)).cast("int")
 
-
-def _with_block_counts(members: DataFrame, block_documents: int) -> DataFrame:
-    counts = members.groupBy("pivot").agg(_block_count(block_documents, F.lit(True)).alias("blocks"))
-    return join_null_safe(members, counts, ["pivot"])
+    groups = members.groupBy("pivot").agg(blocks_for(F.count("*"), F.sum("n_shingles")).alias("blocks"))
+    groups = materialize(groups)
+    candidates = materialize(with_ids(texts, members.select(F.explode(F.array("pivot", "doc_id")).alias("doc_id"))))
+    links = materialize(_compare(_tiles_with_pivot(members, groups), candidates, similarity))
+    divided = groups.where(F.col("blocks") > 1)
+    if divided.isEmpty():
+        return links
+    tiles = _tiles_of_strays(members.join(divided, "pivot", "left_semi"), links, blocks_for)
+    return links.union(_compare(tiles, candidates, similarity))
 
 
 def _block_among(blocks: Column) -> Column:
     return F.pmod(F.xxhash64("doc_id"), blocks).cast("int")
 
 
-def _tiles_with_pivot(members: DataFrame) -> DataFrame:
+def _tiles_with_pivot(members: DataFrame, groups: DataFrame) -> DataFrame:
     """Every block against itself. The pivot joins all blocks of its group, and ties a crowd of copies together."""
-    everywhere = F.sequence(F.lit(0), F.col("blocks") - 1)
-    blocks = F.when(F.col("doc_id") == F.col("pivot"), everywhere).otherwise(F.array(_block_among(F.col("blocks"))))
-    placed = members.select("pivot", "doc_id", F.col("doc_id").alias("label"), F.explode(blocks).alias("block"))
-    return placed.withColumns({"left_block": F.col("block"), "right_block": F.col("block")})
-
-
-def _tiles_of_strays(members: DataFrame, components: DataFrame, block_documents: int) -> DataFrame:
-    """What is left to compare in groups of several blocks: all outside a group's largest component, with all others."""
-    known = members.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    labelled = materialize(known.select(*members.columns, F.coalesce("component", "doc_id").alias("label")))
-    sizes = labelled.groupBy("pivot", "label").count()
-    largest = sizes.groupBy("pivot").agg(F.max(F.struct("count", "label"))["label"].alias("largest"))
-    marked = join_null_safe(labelled, largest, ["pivot"]).withColumn("stray", F.col("label") != F.col("largest"))
-    counts = marked.groupBy("pivot").agg(
-        _block_count(block_documents, F.col("stray")).alias("stray_blocks"),
-        _block_count(block_documents, ~F.col("stray")).alias("other_blocks"),
+    blocks, block = F.col("blocks"), F.col("block")
+    own = members.join(groups, "pivot").select("pivot", "doc_id", _block_among(blocks).alias("block"))
+    pivots = groups.select("pivot", "pivot", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    return own.union(pivots).withColumns({"label": F.col("doc_id"), "left_block": block, "right_block": block})
+
+
+def _tiles_of_strays(members: DataFrame, links: DataFrame, blocks_for: Callable[[Column, Column], Column]) -> DataFrame:
+    """What is left to compare in groups of several blocks: all outside a group's largest crowd, with all others.
+
+    A crowd is the documents with one ``label``, the least document that each is known to be connected with.
+    """
+    labels = links.groupBy(F.col("target").alias("doc_id")).agg(F.min("source").alias("label"))
+    labelled = materialize(members.join(labels, "doc_id", "left").withColumn("label", F.coalesce("label", "doc_id")))
+    crowds = labelled.groupBy("pivot", "label").agg(F.count("*").alias("size"), F.sum("n_shingles").alias("shingles"))
+    largest = F.max(F.struct("size", "shingles", "label"))
+    layouts = crowds.groupBy("pivot").agg(
+        largest["label"].alias("largest"),
+        blocks_for(F.sum("size") - largest["size"], F.sum("shingles") - largest["shingles"]).alias("stray_blocks"),
+        blocks_for(largest["size"], largest["shingles"]).alias("other_blocks"),
     )
     strays, others, block = F.col("stray_blocks"), F.col("other_blocks"), F.col("block")
-    own_block = F.when(F.col("stray"), _block_among(strays)).otherwise(strays + _block_among(others))
-    placed = join_null_safe(marked, counts.where(strays > 0), ["pivot"]).withColumn("block", own_block)
-    partners = F.sequence(F.lit(0), F.when(F.col("stray"), strays + others).otherwise(strays) - 1)
+    is_stray = F.col("label") != F.col("largest")
+    own_block = F.when(is_stray, _block_among(strays)).otherwise(strays + _block_among(others))
+    placed = join_null_safe(labelled, layouts.where(strays > 0), ["pivot"]).withColumn("block", own_block)
+    partners = F.sequence(F.lit(0), F.when(is_stray, strays + others).otherwise(strays) - 1)
     paired = placed.select("pivot", "doc_id", "label", "block", F.explode(partners).alias("partner"))
     return paired.withColumns({"left_block": F.least(block, "partner"), "right_block": F.greatest(block, "partner")})
 
 
 def _compare(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """``(source, target)`` links that connect whatever is alike within each tile."""
+    """Links from the least label, ``source``, to each other ``target`` label that a tile finds connected with it."""
 
     def members(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in small_batches(batches):
-            columns = [batch[name].to_pylist() for name in (*_TILE, "block", "doc_id", "label")]
+            columns = [batch[name].to_pylist() for name in (*_TILE, "block", "label")]
             yield from zip(*columns, shingle_sets(batch["text"], similarity.shingle_words), strict=True)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        least_shared, links = similarity.least_shared, []
+        least_shared, links = similarity.least_shared, set()
         for (_, left, right), rows in groupby(members(batches), key=lambda row: row[:3]):
-            blocks, ids, labels, sets = zip(*(row[3:] for row in rows), strict=True)
+            blocks, labels, sets = zip(*(row[3:] for row in rows), strict=True)
             on_left, on_right = np.equal(blocks, left), np.equal(blocks, right)
-            pairs = _link_tile(sets, np.array(labels), on_left, on_right, similarity, least_shared)
-            links += [(ids[source], ids[target]) for source, target in pairs]
-        sources, targets = np.array(links, np.int64).reshape(-1, 2).T.copy()
+            merged = _merge_labels(sets, np.array(labels), on_left, on_right, similarity, least_shared)
+            links.update((new, old) for new, old in zip(merged.tolist(), labels, strict=True) if new != old)
+        sources, targets = np.array(sorted(links), np.int64).reshape(-1, 2).T.copy()
         yield pa.record_batch({"source": sources, "target": targets})
 
     # A stated count keeps adaptive execution from merging tiles that are small in bytes but costly to compare.
@@ -221,15 +218,15 @@ def _compare(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> Data
     return in_tiles.mapInArrow(compare, "source long, target long")
 
 
-def _link_tile(
+def _merge_labels(
     sets: tuple[np.ndarray, ...],
     labels: np.ndarray,
     on_left: np.ndarray,
     on_right: np.ndarray,
     similarity: Similarity,
     least_shared: int,
-) -> Iterator[tuple[int, int]]:
-    """Alike pairs of a left and a right set, leaving out those whose ``labels`` or earlier pairs connect them."""
+) -> np.ndarray:
+    """``labels``, merged into the least wherever a left and a right set are alike. Equal labels need no comparison."""
     k, sizes = similarity.sketch_size, np.array([len(shingles) for shingles in sets])
     sketches = np.full((len(sets), k), _NO_VALUE)
     for sketch, shingles in zip(sketches, sets, strict=True):
@@ -248,9 +245,9 @@ def _link_tile(
             in_both = sets[one].take(np.searchsorted(sets[one], theirs), mode="clip") == theirs
             common = run_sums(in_both, offsets_of(sizes[others]))
             alike = others[100 * common >= similarity.percent * (sizes[one] + sizes[others] - common)]
-            joined, firsts = np.unique(labels[alike], return_index=True)
-            labels[np.isin(labels, joined)] = labels[one]
-            yield from ((one, other) for other in alike[firsts])
+            joined = labels[[one, *alike]]
+            labels[np.isin(labels, joined)] = joined.min()
+    return labels
 
 
 def union_sketch_overlap(sketch: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
