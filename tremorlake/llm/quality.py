@@ -12,6 +12,7 @@ from functools import cached_property
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
 from tremorlake.llm.documents import id_and_text
 from tremorlake.llm.words import small_batches
@@ -114,11 +115,13 @@ def drop_low_quality(documents: DataFrame, rules: Rules = RULES, sample_size: in
     """The rows that no rule rejects, unchanged and without a shuffle."""
     cascade = {name: rules[name] for name in plan_cascade(documents, rules, sample_size)}
 
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
-            yield batch.filter([_first_rejection(text, cascade) is None for text in _texts(batch)])
+    @F.arrow_udf(BooleanType())
+    def passes(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for column in columns:
+            texts = (text for batch in small_batches([pa.record_batch({"text": column})]) for text in _texts(batch))
+            yield pa.array([_first_rejection(text, cascade) is None for text in texts], pa.bool_())
 
-    return documents.mapInArrow(keep, documents.schema)
+    return documents.where(passes(F.col("text").cast("string")))
 
 
 def plan_cascade(documents: DataFrame, rules: Rules = RULES, sample_size: int = SAMPLE_SIZE) -> list[str]:
@@ -132,7 +135,7 @@ def plan_cascade(documents: DataFrame, rules: Rules = RULES, sample_size: int =
             costs = pa.array([[seconds for _, seconds in trial] for trial in trials], pa.list_(pa.float64()))
             yield pa.record_batch({"rejections": rejections, "costs": costs})
 
-    sample = documents.select("text").sample(min(1.0, sample_size / max(documents.count(), 1)), seed=0)
+    sample = id_and_text(documents).sample(min(1.0, sample_size / max(documents.count(), 1)), seed=0)
     trials = sample.mapInArrow(try_rules, "rejections array<boolean>, costs array<double>").collect()
     return [names[index] for index in order_by_yield([tuple(trial) for trial in trials], len(names))]
 
