@@ -12,12 +12,20 @@ from pyspark.sql import functions as F
 
 from tests.support import NOW, TODAY, assert_same_rows, at, bag, data_files, feature, frame, lines, ms, settings, tuples
 from tremorlake.functions.times import DAY, TimeRange
-from tremorlake.operators.ingest import extract_event_fields, format_event_lines, parse_event_lines
+from tremorlake.operators.ingest import (
+    explode_features,
+    extract_event_fields,
+    format_event_lines,
+    ingest_summary,
+    parse_event_lines,
+)
+from tremorlake.operators.monitoring import schema_audit
 from tremorlake.plans import ingest
 from tremorlake.queries.ingest import ingest_feed_to_landing
 from tremorlake.schemas import FEED_RESPONSE, LONG, TEXT, record
 from tremorlake.sources import http
 from tremorlake.sources.feed import FeedError, HttpFeed, RecordedFeed, read_event_feed
+from tremorlake.sources.files import Files
 from tremorlake.sources.landing import read_landing, read_latest_landing, read_raw_events, write_landing
 from tremorlake.sources.snapshot import Snapshot
 
@@ -212,3 +220,33 @@ def test_transport_errors_become_replies(monkeypatch, error, reply):
 
     monkeypatch.setattr(http, "urlopen", refuse)
     assert http.http_get("https://feed.invalid/query") == reply
+
+
+def test_an_element_lands_as_it_was_written(spark):
+    elements = ['{"id": "a", "x": 1, "x": 2}', '{"n": 1e400, "s": "\\ud800"}', "1" * 42, '"text"', "null"]
+    body = f'{{"features": null, "features": [{", ".join(elements)}], "more": {{"features": []}}}}'
+    landed = explode_features(frame(spark, [{"http_status": 200, "body": body}], FEED_RESPONSE))
+    assert tuples(landed, "line", "id") == [(element, "a" if "id" in element else None) for element in elements]
+
+
+def test_a_body_beyond_the_size_of_a_variant_is_read(spark):
+    elements = F.repeat(F.lit(f'{{"id": "a", "place": "{"x" * 14_000}"}},'), 10_000)
+    columns = {"http_status": F.lit(200), "body": F.concat(F.lit('{"features": ['), elements, F.lit("null]}"))}
+    responses = spark.range(1).selectExpr("id AS fetch_id", "id AS feed_id").withColumns(columns)
+    assert tuples(ingest_summary(responses), "status_code", "ingested") == [(200, 10_001)]
+
+
+@pytest.mark.parametrize("allowed", ["false", "true"])
+def test_a_repeated_member_takes_its_last_value_in_any_session(spark, allowed):
+    repeated = lines(spark, ['{"id": 1, "id": "b", "properties": {"mag": "text", "time": 5}}'])
+    with settings(spark, {"spark.sql.variant.allowDuplicateKeys": allowed}):
+        assert tuples(parse_event_lines(repeated), "malformed", "id", "magnitude", "time_ms") == [(False, "b", None, 5)]
+        assert bag(schema_audit(repeated).where("path = 'id'"), "json_type") == [("string",)]
+
+
+def test_landing_moves_each_file_once(spark, lake, monkeypatch):
+    write_landing(lines(spark, [feature("earlier")]), lake.landing)
+    moved, move = [], Files.move
+    monkeypatch.setattr(Files, "move", lambda self, source, target: moved.append(target) or move(self, source, target))
+    write_landing(lines(spark, [feature("later")]), lake.landing)
+    assert sum("/events-" in target for target in moved) == 1 and len(data_files(lake.landing)) == 2

@@ -1,7 +1,8 @@
 """Strict reading of JSON text: a value of the wrong type is null and affects no other value.
 
 Spark's parsers stop after the first value, so they would accept ``{}{}`` or ``{} junk``. The text is therefore parsed
-as the first element of an array, followed by a mark that proves that nothing trails it.
+as the first element of an array, followed by a mark that proves that nothing trails it. The mark is a hash of the text,
+which the text itself can't supply. A member name that occurs twice takes its last value, in any session.
 """
 
 from pyspark.sql import Column
@@ -9,10 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
 from tremorlake.functions.binding import let
-from tremorlake.schemas import BOOLEAN, DOUBLE, LONG, TEXT, record
-
-# Where the parsed object lies in what ``json_document`` returns.
-ROOT = "$[0]"
+from tremorlake.schemas import DOUBLE, LONG, TEXT, record
 
 _END_MARK = "end_of_text"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "irregular"}
@@ -21,45 +19,39 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "col
 _ACCEPTED_TYPES = {TEXT: ("STRING",), LONG: ("BIGINT",), DOUBLE: ("BIGINT", "DECIMA", "DOUBLE")}
 
 
-def _marked(text: Column) -> Column:
-    return F.concat(F.lit("["), F.when(text.rlike(r"\A\s*\{"), text), F.lit(f',{{"{_END_MARK}":true}}]'))
+def _parse(text: Column, fields: list[StructField]) -> Column:
+    items = ArrayType(StructType([*fields, StructField(_END_MARK, TEXT)]))
+    opened = F.when(text.rlike(r"\A\s*\{"), text)
+    envelope = F.concat(F.lit('{"items":['), opened, F.lit(f',{{"{_END_MARK}":"'), _mark(text), F.lit('"}]}'))
+    return F.from_json(envelope, record(items=items, irregular=TEXT), _STRICT)
 
 
-def json_document(text: Column) -> Column:
-    """A variant with all of the text's members at ``ROOT``; null unless it is exactly one well-formed JSON object."""
+def _mark(text: Column) -> Column:
+    return F.hex(F.xxhash64(text))
+
+
+def _is_complete(parsed: Column, text: Column) -> Column:
+    return parsed["irregular"].isNull() & F.get(parsed["items"], 1)[_END_MARK].eqNullSafe(_mark(text))
 
-    def checked(parsed: Column) -> Column:
-        return F.when(F.try_variant_get(parsed, f"$[1].{_END_MARK}", "boolean"), parsed)
 
-    return let(F.try_parse_json(_marked(text)), checked)
+def is_json_object(text: Column) -> Column:
+    """Whether the text is exactly one well-formed JSON object."""
+    return let(_parse(text, []), lambda parsed: _is_complete(parsed, text))
 
 
 def json_record(text: Column, schema: StructType) -> Column:
-    """The members that ``schema`` names, read faster than from a document; null where ``json_document`` is.
+    """The members that ``schema`` names; null unless the text is exactly one well-formed JSON object.
 
     Spark would accept any value as a string, and lose a whole array over one wrong element. Declare strings and array
     elements as variants, and read them with ``json_scalar``.
     """
-    items = ArrayType(StructType([*schema.fields, StructField(_END_MARK, BOOLEAN)]))
-    envelope = F.concat(F.lit('{"items":'), _marked(text), F.lit("}"))
 
     def checked(parsed: Column) -> Column:
         # Spark flags a wrongly typed value just like broken syntax, so only a second parse tells the two apart.
-        complete = F.get(parsed["items"], 1)[_END_MARK]
-        well_formed = F.when(parsed["irregular"].isNull(), complete).otherwise(json_document(text).isNotNull())
+        well_formed = F.when(parsed["irregular"].isNull(), _is_complete(parsed, text)).otherwise(is_json_object(text))
         return F.when(well_formed, F.get(parsed["items"], 0))
 
-    return let(F.from_json(envelope, record(items=items, irregular=TEXT), _STRICT), checked)
-
-
-def json_member(document: Column, path: str) -> Column:
-    """The variant at ``path``; null if it is absent."""
-    return F.try_variant_get(document, path, "variant")
-
-
-def json_array(document: Column, path: str) -> Column:
-    """The elements at ``path`` as variants; null unless it holds an array."""
-    return F.try_variant_get(document, path, "array<variant>")
+    return let(_parse(text, schema.fields), checked)
 
 
 def json_scalar(value: Column, kind: DataType) -> Column:
@@ -68,5 +60,5 @@ def json_scalar(value: Column, kind: DataType) -> Column:
 
 
 def json_line(value: Column) -> Column:
-    """A struct or variant as one line of JSON that keeps its null members."""
+    """A struct as one line of JSON that keeps its null members."""
     return F.coalesce(F.to_json(value, {"ignoreNullFields": "false"}), F.lit("null"))

@@ -12,15 +12,8 @@ from pyspark.sql.types import ArrayType
 from tremorlake.functions.binding import computed_once
 from tremorlake.functions.events import event_time, has_position, has_time, is_older_than_yesterday
 from tremorlake.functions.geo import POSITION_PARTS, point_coordinates
-from tremorlake.functions.json_values import (
-    ROOT,
-    json_array,
-    json_document,
-    json_line,
-    json_member,
-    json_record,
-    json_scalar,
-)
+from tremorlake.functions.json_arrays import json_elements
+from tremorlake.functions.json_values import json_line, json_record, json_scalar
 from tremorlake.functions.times import HOUR, time_bucket, utc_date
 from tremorlake.schemas import DOUBLE, FEATURE, LONG, PROPERTIES, TEXT, VARIANT, record
 
@@ -40,6 +33,7 @@ _PROPERTY_COLUMNS = {
     "event_type": "type",
 }
 
+_ID_AND_TIME = record(id=VARIANT, properties=record(time=LONG))
 _UNCHECKED_FEATURE = record(
     id=VARIANT,
     properties=record(**{field.name: VARIANT if field.dataType == TEXT else field.dataType for field in PROPERTIES}),
@@ -50,20 +44,19 @@ _UNCHECKED_FEATURE = record(
 _TIME_LIMITS_MS = (-62_135_596_800_000, 253_402_300_799_999)
 
 
-def with_document(responses: DataFrame) -> DataFrame:
-    """Replace ``body`` by ``document``, which is null unless the request succeeded and gave one JSON object."""
-    body = F.when(F.col("http_status") == 200, F.col("body"))
-    return responses.withColumn("document", computed_once(json_document(body))).drop("body")
-
-
 def read_responses(responses: DataFrame) -> DataFrame:
-    """Replace ``body`` by the array of ``features`` and a ``status_code``: landed, no events or failed."""
-    document, count, path = F.col("document"), F.array_size("features"), f"{ROOT}.features"
-    member = json_member(document, path)
-    nothing = document.isNotNull() & (member.isNull() | F.is_variant_null(member) | (count == 0))
-    status = F.when(count > 0, LANDED).when(nothing, NO_EVENTS).otherwise(FAILED)
-    parsed = with_document(responses).withColumn("features", json_array(document, path))
-    return parsed.withColumn("status_code", status).drop("document")
+    """Replace ``body`` by the texts of its ``features`` and a ``status_code``: landed, no events or failed.
+
+    A response is ``readable`` if the request succeeded and gave one JSON object, whatever that holds.
+    """
+    body = F.when(F.col("http_status") == 200, F.col("body"))
+    parsed, count = F.col("parsed"), F.array_size(F.col("parsed.elements"))
+    columns = {
+        "readable": parsed["readable"].eqNullSafe(True),
+        "features": parsed["elements"],
+        "status_code": F.when(count > 0, LANDED).when(count == 0, NO_EVENTS).otherwise(FAILED),
+    }
+    return responses.withColumn("parsed", json_elements(body, "features")).withColumns(columns).drop("body", "parsed")
 
 
 def ingest_summary(responses: DataFrame) -> DataFrame:
@@ -75,18 +68,14 @@ def ingest_summary(responses: DataFrame) -> DataFrame:
 def explode_features(responses: DataFrame, keep_empty: bool = False) -> DataFrame:
     """One row per element of each ``features`` array: its ``position``, ``id``, ``time_ms`` and JSON ``line``.
 
-    Nothing is validated, and unknown and null members stay. With ``keep_empty`` a response without features gives
+    Nothing is validated, and a line is the element's own text. With ``keep_empty`` a response without features gives
     one row with a null position, so that it can be reported.
     """
     explode = F.posexplode_outer if keep_empty else F.posexplode
-    feature = F.col("feature")
-    elements = read_responses(responses).select("*", explode("features").alias("position", "feature"))
-    values = {
-        "id": json_scalar(json_member(feature, "$.id"), TEXT),
-        "time_ms": json_scalar(json_member(feature, "$.properties.time"), LONG),
-        "line": json_line(feature),
-    }
-    return elements.withColumns(values).drop("features", "feature")
+    elements = read_responses(responses).select("*", explode("features").alias("position", "line"))
+    parsed = elements.withColumn("feature", computed_once(json_record(F.col("line"), _ID_AND_TIME)))
+    values = {"id": json_scalar(F.col("feature.id"), TEXT), "time_ms": F.col("feature.properties.time")}
+    return parsed.withColumns(values).drop("readable", "features", "feature")
 
 
 def format_event_lines(raw: DataFrame) -> DataFrame:

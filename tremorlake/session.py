@@ -16,8 +16,6 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     # The default INT96 timestamps have no statistics, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # A JSON member that occurs twice takes its last value instead of spoiling the line.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # Streams keep one state row per event id for all time, which outgrows the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
