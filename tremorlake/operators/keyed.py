@@ -7,8 +7,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Bounds the broadcast list of crowded keys. Any beyond it need fewer parts, and are joined whole and unsplit.
-_MOST_SALTED_KEYS = 100_000
+from tremorlake.scratch import materialize
 
 
 def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Column | str, *totals: Column) -> DataFrame:
@@ -59,7 +58,8 @@ def join_salted(
     Adaptive execution splits partitions by the size of their input, so it can't see a key whose rows multiply. A
     crowded key's ``spread`` rows are dealt out by the hash of ``spread_by``; its ``repeated`` rows go to every part.
     """
-    listed = F.broadcast(crowded.select(*keys, "parts").orderBy(F.desc("parts"), *keys).limit(_MOST_SALTED_KEYS))
+    # Once stored, the list has a true size, by which Spark decides whether to broadcast it.
+    listed = materialize(crowded.select(*keys, "parts"))
     parts = F.coalesce("parts", F.lit(1)).cast("int")
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:

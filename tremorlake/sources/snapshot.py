@@ -19,9 +19,6 @@ TABLES = {
     "gold_quakes": schemas.GOLD,
 }
 
-# One task gets through less than this about as fast as a shuffle could spread it.
-_WORTH_SPREADING_BYTES = 2 * 1024 * 1024
-
 
 @dataclass(frozen=True)
 class Snapshot:
@@ -36,20 +33,10 @@ class Snapshot:
             return self.spark.readStream.schema(TABLES[name]).parquet(f"{self.folder}/{{{name}.parquet}}")
         return self.spark.read.schema(TABLES[name]).parquet(self._path(name))
 
-    def spread_table(self, name: str, streaming: bool = False) -> DataFrame:
-        """A table whose rows are costly to parse or format.
-
-        A row group can't be split between tasks. A table with too few to occupy the cores is therefore shuffled by its
-        first column; any other is read as it is.
-        """
-        rows, cores = self.table(name, streaming), self.spark.sparkContext.defaultParallelism
-        paths = self.table(name).inputFiles()
-        if len(paths) * 2 > cores:
-            return rows
-        files = Files(self.spark, self.folder)
-        sizes = [size for path in paths for size in files.row_group_sizes(path)]
-        is_lumpy = len(sizes) * 2 <= cores and sum(sizes) >= _WORTH_SPREADING_BYTES
-        return rows.repartition(cores, rows.columns[0]) if is_lumpy else rows
+    def is_partitioned(self, name: str, column: str) -> bool:
+        """Whether a table is a folder with one subfolder per value of ``column``."""
+        path = self._path(name)
+        return any(entry.startswith(f"{column}=") for entry in Files(self.spark, path).names(path))
 
     def stored_table(self, name: str) -> DataFrame:
         """A table with the types that it was stored in, rather than those it should have."""
@@ -65,10 +52,9 @@ class Snapshot:
         """The raw history as flat events."""
         return extract_event_fields(self.table("raw_quakes", streaming))
 
-    def lines(self, streaming: bool = False, to_parse: bool = True) -> DataFrame:
+    def lines(self, streaming: bool = False) -> DataFrame:
         """The landed lines, ordered by ``delivery_id`` like every other delivery."""
-        read = self.spread_table if to_parse else self.table
-        return read("raw_lines", streaming).withColumnRenamed("line_id", "delivery_id")
+        return self.table("raw_lines", streaming).withColumnRenamed("line_id", "delivery_id")
 
     def _path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
