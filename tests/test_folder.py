@@ -85,11 +85,13 @@ def test_a_stopped_append_is_finished_by_its_restart(spark, folder, method, call
     assert bag(folder.read(spark)) == [*STORED, (7, FIRST), (8, THIRD)]
 
 
-def test_an_unnamed_append_is_never_left_half_done(spark, folder):
-    with failing(Files, "move", Killed(), call=2, matching="day="), pytest.raises(Killed):
-        folder.append(rows(spark, [(7, FIRST), (8, THIRD)]))
-    folder.append(rows(spark, [(9, None)]))
-    assert bag(folder.read(spark)) == [*STORED, (7, FIRST), (8, THIRD), (9, None)]
+@pytest.mark.parametrize(("method", "call"), [("move", 2), ("move", 3), ("remove", 1)])
+def test_a_stopped_unnamed_append_is_taken_back_so_that_its_retry_adds_each_row_once(spark, folder, method, call):
+    batch = rows(spark, [(7, FIRST), (8, THIRD)])
+    with failing(Files, method, Killed(), call), pytest.raises(Killed):
+        folder.append(batch)
+    folder.append(batch)
+    assert bag(folder.read(spark)) == [*STORED, (7, FIRST), (8, THIRD)]
 
 
 @pytest.mark.parametrize("date_column", ["day", None])

@@ -24,13 +24,13 @@ from tests.support import (
     weather_record,
 )
 from tremorlake.operators.quality import QualityError
-from tremorlake.plans import publish
+from tremorlake.plans import publish, workflow
 from tremorlake.plans.ingest import features_of_responses
 from tremorlake.plans.workflow import Options, run_daily, run_workflow
 from tremorlake.schemas import FEED_RESPONSE, GOLD, PROCESSED, WEATHER_RECORD, WEATHER_RESPONSE
 from tremorlake.sources.files import Files
 from tremorlake.sources.landing import read_landing, write_landing
-from tremorlake.sources.tables import Table, append_to_catalog, gold_table, read_gold
+from tremorlake.sources.tables import CatalogTable, Table, gold_table, read_gold
 from tremorlake.sources.weather_service import RecordedWeather
 from tremorlake.sources.weather_store import write_weather
 
@@ -53,10 +53,49 @@ def test_appending_creates_the_table_and_matches_columns_by_name(spark, lake, pr
 
 
 def test_a_table_that_the_catalog_manages_can_be_published_to(spark, lake):
-    name, rows = lake.gold.name.replace(".", "_"), processed(spark, layer_row("a"), layer_row(None, None))
+    gold, rows = CatalogTable(lake.gold.name), processed(spark, layer_row("a"), layer_row(None, None))
     for _ in range(2):
-        append_to_catalog(rows, name, "parquet")
-    assert bag(read_gold(spark, name)) == bag(rows.union(rows), *GOLD.names)
+        publish.publish_all(rows, gold)
+    assert bag(read_gold(spark, gold.name)) == bag(rows.union(rows), *GOLD.names)
+
+
+def test_the_gold_folder_is_loaded_into_the_catalog_once_and_left_untouched(spark, lake):
+    publish.publish_all(processed(spark, layer_row("old")), lake.gold)
+    files, gold = data_files(lake.gold.folder.path), CatalogTable(f"spark_catalog.{lake.gold.name}_managed", "orc")
+    for _ in range(2):
+        publish.move_to_catalog(spark, lake.gold.folder, gold)
+    failing_rows = processed(spark, layer_row("bad")).withColumn("id", F.raise_error("bad row").cast("string"))
+    with pytest.raises(Exception, match="bad row"):
+        publish.publish_all(failing_rows, gold, "first")
+    with failing(CatalogTable, "_note", Killed(), matching="published"), pytest.raises(Killed):
+        publish.publish_all(processed(spark, layer_row("new")), gold, "first")
+    publish.publish_all(processed(spark, layer_row("new")), gold, "first")
+    assert bag(gold.read(spark), "id") == [("new",), ("old",)]
+    assert data_files(lake.gold.folder.path) == files
+
+
+def test_a_managed_table_with_other_columns_is_not_written(spark, lake):
+    name = f"default.{lake.gold.name.replace('.', '_')}"
+    processed(spark).select(*GOLD.names).withColumn("magnitude", F.lit("text")).write.saveAsTable(name)
+    with pytest.raises(ValueError, match="magnitude"):
+        publish.publish_all(processed(spark, layer_row("a")), CatalogTable(name))
+    assert spark.table(name).isEmpty()
+
+
+@pytest.mark.parametrize("step", ["create", "_list_new_dates"])
+def test_a_failure_of_the_catalog_leaves_gold_as_it_was(spark, lake, step):
+    publish.publish_all(processed(spark, layer_row("old")), lake.gold)
+    before, rows = data_files(lake.gold.folder.path), processed(spark, layer_row("a"), layer_row("b", OTHER_DAY))
+    with failing(Table, step, OSError("catalog")), pytest.raises(OSError):
+        publish.publish_all(rows, lake.gold)
+    assert data_files(lake.gold.folder.path) == before
+    publish.publish_all(rows, lake.gold)
+    assert bag(lake.gold.read(spark), "id") == [("a",), ("b",), ("old",)]
+
+
+def test_rows_under_another_date_are_reported(spark):
+    rows = processed(spark, layer_row("a"), layer_row("b", quake_date=at(OTHER_DAY).date()), layer_row("c", None))
+    assert publish.warn_of_misdated_rows(rows) == 1
 
 
 def test_new_only_publishes_no_row_twice_even_after_a_stop(spark, lake):
@@ -154,10 +193,23 @@ def test_a_stopped_daily_run_lands_and_publishes_once(spark, lake):
     body = json.dumps({"features": [feature("a", mag=1.0), feature("b", mag=3.0)]})
     responses = frame(spark, [{"fetch_id": 1, "fetched_at": NOW, "http_status": 200, "body": body}], FEED_RESPONSE)
     service = RecordedWeather(frame(spark, [archive_answer(hourly(["2024-01-15T10:00"], [7.5]))], WEATHER_RESPONSE))
-    with failing(Table, "register", Killed(), call=2), pytest.raises(Killed):
+    with failing(Table, "_list_new_dates", Killed()), pytest.raises(Killed):
         run_daily(features_of_responses(responses), service, lake, NOW)
     assert lake.gold.folder.read(spark).count() == 4
 
     trend = run_daily(features_of_responses(responses), service, lake, NOW)
     assert tuples(trend) == [(at("2024-01-15"), 4, 2.0, 7.5)]
     assert read_landing(spark, lake.landing).count() == 2
+
+
+def test_a_daily_restart_goes_on_with_what_was_landed_whatever_it_fetches(spark, lake):
+    def fetch(item: dict):
+        response = {"fetch_id": 1, "fetched_at": NOW, "http_status": 200, "body": json.dumps({"features": [item]})}
+        return features_of_responses(frame(spark, [response], FEED_RESPONSE))
+
+    service = RecordedWeather(frame(spark, [archive_answer(hourly(["2024-01-15T10:00"], [7.5]))], WEATHER_RESPONSE))
+    managed = replace(lake, gold=CatalogTable(f"{lake.gold.name}_managed"))
+    with failing(workflow, "enrich_events", Killed()), pytest.raises(Killed):
+        run_daily(fetch(feature("a", mag=1.0)), service, managed, NOW)
+    trend = run_daily(fetch(feature("b", position=(1.0, 2.0))), service, managed, NOW)
+    assert tuples(trend) == [(at("2024-01-15"), 1, 1.0, 7.5)]

@@ -4,7 +4,7 @@ from dataclasses import dataclass
 from typing import Self
 
 from tremorlake.sources.folder import Folder
-from tremorlake.sources.tables import Table, gold_table, processed_table
+from tremorlake.sources.tables import GoldTable, Table, gold_table, processed_table
 from tremorlake.sources.weather_store import weather_store
 
 
@@ -16,7 +16,7 @@ class Lake:
     weather: Folder
     weather_answers: str
     processed: Table
-    gold: Table
+    gold: GoldTable
     derived: str
     models: str
     quarantine: str

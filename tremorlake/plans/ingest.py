@@ -50,12 +50,13 @@ def features_of_range(spark: SparkSession, feed: EventFeed, time_range: TimeRang
     return Fetched(features, features.count())
 
 
-def land(fetched: Fetched, lake: Lake, run_id: str | None = None) -> None:
-    """Append the features to the raw layer; a ``run_id`` lands only once."""
-    if write_landing(fetched.features, lake.landing, run_id):
+def land(fetched: Fetched, lake: Lake, run_id: str | None = None) -> bool:
+    """Append the features to the raw layer, and tell whether that happened now: a ``run_id`` lands only once."""
+    if landed := write_landing(fetched.features, lake.landing, run_id):
         log.info("landed %d features; %d responses had none", fetched.feature_count, fetched.empty_responses)
     else:
         log.warning("run %s has landed its features before; nothing was added", run_id)
+    return landed
 
 
 def parse_landing(lines: DataFrame, lake: Lake) -> DataFrame:

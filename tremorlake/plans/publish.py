@@ -7,30 +7,39 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tremorlake.functions.events import has_event_key
+from tremorlake.functions.times import utc_date
 from tremorlake.operators import publish
-from tremorlake.operators.keyed import without_keys_of
+from tremorlake.operators.keyed import with_keys_of, without_keys_of
 from tremorlake.operators.quality import QualityError, mistyped_columns
 from tremorlake.schemas import EVENT_KEY
 from tremorlake.scratch import materialize, temporary_results
 from tremorlake.sources.folder import Folder, dates_in, on_dates
-from tremorlake.sources.tables import Table, append_gold
+from tremorlake.sources.tables import CatalogTable, GoldTable, Table, append_gold
 
 log = logging.getLogger(__name__)
 
 
-def _current_rows(spark: SparkSession, gold: Table) -> DataFrame:
-    gold.folder.recover(spark)
-    return gold.folder.read(spark)
-
-
-def publish_all(processed: DataFrame, gold: Table, run_id: str | None = None) -> None:
+def publish_all(processed: DataFrame, gold: GoldTable, run_id: str | None = None) -> None:
     """Append every row, unchecked, even if gold has it already. A ``run_id`` appends only once."""
     append_gold(publish.project_gold(processed), gold, run_id)
 
 
-def publish_new(processed: DataFrame, gold: Table, run_id: str | None = None) -> None:
+def publish_new(processed: DataFrame, gold: GoldTable, run_id: str | None = None) -> None:
     """Append the rows of the events that gold doesn't hold, so that a second run adds nothing."""
-    append_gold(publish.rows_of_new_events(processed, _current_rows(processed.sparkSession, gold)), gold, run_id)
+    append_gold(publish.rows_of_new_events(processed, gold.current_rows(processed.sparkSession)), gold, run_id)
+
+
+def move_to_catalog(spark: SparkSession, old: Folder, gold: CatalogTable) -> None:
+    """Create the managed table from a gold folder, which is only read. If the table exists, nothing is loaded."""
+    old.require_settled(spark)
+    gold.register(spark, first_rows=old.read(spark))
+
+
+def warn_of_misdated_rows(rows: DataFrame) -> int:
+    """Count and report the rows whose ``quake_date`` isn't the day of their time: reads by date pass them over."""
+    if misdated := rows.where(F.col("quake_date") != utc_date("quake_time")).count():
+        log.warning("%d rows are filed under another day than their own, and a dashboard may miss them", misdated)
+    return misdated
 
 
 @dataclass(frozen=True)
@@ -41,7 +50,7 @@ class Gated:
     counts: dict[str, int]
 
 
-def publish_gated(processed: DataFrame, gold: Table, quarantine: str, strict: bool = False) -> Gated:
+def publish_gated(processed: DataFrame, gold: GoldTable, quarantine: str, strict: bool = False) -> Gated:
     """Append the sound, new rows, and replace the quarantine with those that have a null or repeated key.
 
     A wrong column type fails the job before anything is written. With ``strict``, so does any row for the quarantine.
@@ -49,7 +58,7 @@ def publish_gated(processed: DataFrame, gold: Table, quarantine: str, strict: bo
     if mistyped := mistyped_columns(processed.schema):
         raise QualityError(f"not stored as double: {', '.join(mistyped)}")
     verdict = F.col("verdict")
-    rows = materialize(publish.with_verdicts(processed, _current_rows(processed.sparkSession, gold)))
+    rows = materialize(publish.with_verdicts(processed, gold.current_rows(processed.sparkSession)))
     counts = dict(rows.groupBy(verdict).count().collect())
     log.info("rows per verdict: %s", counts)
     if strict and (findings := {name: counts[name] for name in publish.QUARANTINED if name in counts}):
@@ -71,7 +80,9 @@ def merge_into_gold(processed: DataFrame, gold: Table) -> Merged:
     spark = processed.sparkSession
     with temporary_results(spark):
         corrections = materialize(publish.best_row_per_event(processed))
-        inserted, replaced, dates = publish.merge_effects(corrections, _current_rows(spark, gold)).first()
+        # Spark broadcasts the keys of a few corrections, so only their own gold rows are shuffled.
+        affected = with_keys_of(gold.current_rows(spark), corrections, EVENT_KEY)
+        inserted, replaced, dates = publish.merge_effects(corrections, affected).first()
         if dates:
             kept = without_keys_of(gold.folder.read(spark, dates), corrections, EVENT_KEY)
             gold.folder.rewrite(kept.unionByName(corrections.where(on_dates("quake_date", dates))), dates)
@@ -83,7 +94,7 @@ def merge_into_gold(processed: DataFrame, gold: Table) -> Merged:
 
 def compact_gold(spark: SparkSession, gold: Table) -> DataFrame:
     """Keep each distinct row once, rewriting only the dates with repeats. Returns the rows and their former copies."""
-    rows = materialize(publish.distinct_rows(_current_rows(spark, gold)))
+    rows = materialize(publish.distinct_rows(gold.current_rows(spark)))
     if dates := dates_in(rows.where(F.col("copies") > 1), "quake_date"):
         gold.folder.rewrite(rows.where(on_dates("quake_date", dates)), dates)
     gold.register(spark)

@@ -17,6 +17,7 @@ from tremorlake.plans.ingest import Fetched, land
 from tremorlake.plans.publish import publish_all, publish_new
 from tremorlake.plans.transform import read_inputs, rebuild_processed
 from tremorlake.scratch import temporary_results
+from tremorlake.sources.landing import read_landed_batch
 from tremorlake.sources.tables import read_gold, read_processed
 
 log = logging.getLogger(__name__)
@@ -64,13 +65,15 @@ def run_daily(
 ) -> DataFrame:
     """Land and enrich the fetched features, run the workflow, and answer with the last 30 days' trend from gold.
 
-    ``run_id`` defaults to the date, so a second run on one day finishes the first and repeats nothing.
+    ``run_id`` defaults to the date, so a second run on one day finishes the first and repeats nothing. It goes on
+    with the lines that the first one landed, whatever it has fetched itself.
     """
     spark, today = fetched.features.sparkSession, as_utc(now).date()
     run_id = run_id or f"daily-{today}"
-    land(fetched, lake, run_id)
-    with temporary_results(spark):
-        enrich_events(parse_event_lines(fetched.features.select("delivery_id", "line")), service, lake, today)
+    lines = fetched.features if land(fetched, lake, run_id) else read_landed_batch(spark, lake.landing, run_id)
+    if lines is not None:
+        with temporary_results(spark):
+            enrich_events(parse_event_lines(lines.select("delivery_id", "line")), service, lake, today)
     run_workflow(spark, lake, run_id, options)
     time_range = lookback_bounds(now)
     return daily_overview(read_gold(spark, lake.gold.name, time_range), time_range)

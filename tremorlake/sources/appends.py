@@ -1,7 +1,8 @@
 """Appends that happen whole and once, however often a job is stopped and started.
 
-Spark writes the batch beside its target. A note then marks it as complete, and its files are moved in. Before the
-note exists the target is untouched. After it, the next job to write the target moves the files that are still waiting.
+Spark writes the batch beside its target. A note then lists the files to move, and they are moved in, each once and
+many at a time. Before the note exists the target is untouched. If a job stops after that, the next one to write the
+target completes a named batch, so that its restart adds nothing, and takes back an unnamed one.
 """
 
 from collections.abc import Callable
@@ -10,13 +11,21 @@ from urllib.parse import quote
 from pyspark.sql import SparkSession
 
 from tremorlake.sources.files import Files
-from tremorlake.sources.journal import Journal
+from tremorlake.sources.journal import Entry, Journal
 
 
-def append_once(spark: SparkSession, target: str, batch_id: str | None, write: Callable[[str], None]) -> bool:
+def append_once(
+    spark: SparkSession,
+    target: str,
+    batch_id: str | None,
+    write: Callable[[str], None],
+    rename: Callable[[str], str] | None = None,
+    confirm: Callable[[], None] | None = None,
+) -> bool:
     """Add the files that ``write(folder)`` produces to ``target``, and tell whether they were added now.
 
-    A ``batch_id`` that was added before adds nothing. Without one, every call appends.
+    A ``batch_id`` that was added before adds nothing. Without one, every call appends. ``rename`` gives a written
+    file's relative path in the target. ``confirm`` runs once the files are in place, and if it fails they go again.
     """
     files = Files(spark, target)
     journal = Journal(files, target, "appends")
@@ -27,35 +36,54 @@ def append_once(spark: SparkSession, target: str, batch_id: str | None, write: C
     entry = journal.new_entry()
     write(entry.rows)
     files.make_folder(target)
-    entry.begin(batch_id)
-    moved = []
+    names = files.walk(entry.rows) if rename else files.missing(entry.rows, target)
+    plan = {"batch_id": batch_id, "moves": {name: rename(name) if rename else name for name in names}}
+    entry.begin(plan)
     try:
-        for name in files.missing(entry.rows, target):
-            files.move(f"{entry.rows}/{name}", f"{target}/{name}")
-            moved.append(name)
+        files.move_all(_moves(entry, target, plan))
+        if confirm:
+            confirm()
     except Exception:
-        for name in moved:
-            files.move(f"{target}/{name}", f"{entry.rows}/{name}")
+        _take_back(entry, target, plan)
         entry.discard()
         raise
-    _record(files, journal, batch_id)
+    _record(files, journal, plan)
     entry.discard()
     return True
 
 
 def finish_appends(files: Files, target: str) -> None:
-    """Move in the rest of any append that an earlier run was stopped in."""
+    """Complete or take back any append that an earlier run was stopped in."""
     journal = Journal(files, target, "appends")
     for entry in journal.unfinished():
-        files.merge(entry.rows, target)
-        _record(files, journal, entry.plan())
+        plan = entry.plan()
+        if plan["batch_id"]:
+            files.move_all([move for move in _moves(entry, target, plan) if files.exists(move[0])])
+            _record(files, journal, plan)
+        else:
+            _take_back(entry, target, plan)
         entry.mark_finished()
 
 
+def appended_paths(spark: SparkSession, target: str, batch_id: str) -> list[str]:
+    """The files and whole folders that a finished batch added, relative to ``target``."""
+    files = Files(spark, target)
+    return files.read_note(_receipt(Journal(files, target, "appends"), batch_id))
+
+
+def _moves(entry: Entry, target: str, plan: dict) -> list[tuple[str, str]]:
+    return [(f"{entry.rows}/{staged}", f"{target}/{final}") for staged, final in plan["moves"].items()]
+
+
+def _take_back(entry: Entry, target: str, plan: dict) -> None:
+    moves = _moves(entry, target, plan)
+    entry.files.move_all([(final, staged) for staged, final in moves if not entry.files.exists(staged)])
+
+
 def _receipt(journal: Journal, batch_id: str) -> str:
     return f"{journal.root}/batches/batch-{quote(batch_id, safe='')}"
 
 
-def _record(files: Files, journal: Journal, batch_id: str | None) -> None:
-    if batch_id and not files.exists(_receipt(journal, batch_id)):
-        files.write_note(_receipt(journal, batch_id), True)
+def _record(files: Files, journal: Journal, plan: dict) -> None:
+    if plan["batch_id"] and not files.exists(receipt := _receipt(journal, plan["batch_id"])):
+        files.write_note(receipt, list(plan["moves"].values()))

@@ -1,12 +1,15 @@
 """Listing and moving files on whatever file system Spark reads, through its Hadoop client."""
 
 import json
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 from typing import Any
 
 from pyspark.sql import SparkSession
 
+_MOVES_AT_ONCE = 16
+
 
 def time_stamp() -> str:
     """The current time for a file name; later ones sort after earlier ones."""
@@ -44,20 +47,17 @@ class Files:
             else:
                 yield name
 
-    def row_group_sizes(self, uri: str) -> list[int]:
-        """The uncompressed bytes of each row group of a Parquet file, named as ``inputFiles`` names it."""
-        parquet, path = self._jvm.org.apache.parquet.hadoop, self._path(self._jvm.java.net.URI(uri))
-        reader = parquet.ParquetFileReader.open(parquet.util.HadoopInputFile.fromPath(path, self._system.getConf()))
-        try:
-            return [group.getTotalByteSize() for group in reader.getRowGroups()]
-        finally:
-            reader.close()
-
     def move(self, source: str, target: str) -> None:
         self.make_folder(target.rpartition("/")[0])
         if not self._system.rename(self._path(source), self._path(target)):
             raise OSError(f"could not move {source} to {target}")
 
+    def move_all(self, moves: Sequence[tuple[str, str]]) -> None:
+        """Several at a time, since an object store copies each file. After a failure, none is still under way."""
+        with ThreadPoolExecutor(_MOVES_AT_ONCE) as pool:
+            for started in [pool.submit(self.move, *move) for move in moves]:
+                started.result()
+
     def missing(self, source: str, target: str) -> list[str]:
         """The files and whole folders below ``source`` that ``target`` lacks, as relative paths."""
         found = []
@@ -72,8 +72,7 @@ class Files:
         """Move what the folder ``source`` holds into ``target``. Repeating it after a stop moves the rest."""
         if not self.exists(target):
             self.move(source, target)
-        for name in self.missing(source, target):
-            self.move(f"{source}/{name}", f"{target}/{name}")
+        self.move_all([(f"{source}/{name}", f"{target}/{name}") for name in self.missing(source, target)])
 
     def remove(self, path: str) -> None:
         """Only for what the caller wrote itself in this run."""

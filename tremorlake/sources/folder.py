@@ -1,8 +1,9 @@
 """A dataset stored as plain files, optionally one subfolder per date, with writes that survive a stop."""
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection, Iterable
 from dataclasses import dataclass, replace
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,12 @@ def dates_in(rows: DataFrame, column: str) -> set[date | None]:
     return {row[0] for row in rows.select(column).distinct().collect()}
 
 
+def partition_dates(names: Iterable[str]) -> set[date | None]:
+    """The dates in partition names such as ``day=2024-01-31``."""
+    values = (name.partition("=")[2] for name in names)
+    return {None if value in (_NULL_PARTITION, "null") else date.fromisoformat(value) for value in values if value}
+
+
 def on_dates(column: str, dates: Dates) -> Column:
     listed = F.col(column).isin([day for day in dates if day])
     return listed | F.col(column).isNull() if None in dates else listed
@@ -42,8 +49,7 @@ class Folder:
 
     def dates(self, spark: SparkSession) -> set[date | None]:
         """The dates that have a subfolder."""
-        values = (name.partition("=")[2] for name in Files(spark, self.path).names(self.path))
-        return {None if value == _NULL_PARTITION else date.fromisoformat(value) for value in values if value}
+        return partition_dates(Files(spark, self.path).names(self.path))
 
     def read(self, spark: SparkSession, dates: Dates | None = None) -> DataFrame:
         """All rows, or those of ``dates`` without listing the others. An absent folder has no rows."""
@@ -62,10 +68,10 @@ class Folder:
         self.recover(rows.sparkSession)
         self._write(rows, self.path)
 
-    def append(self, rows: DataFrame, batch_id: str | None = None) -> bool:
-        """Add all the rows or, after a failure, none. False if ``batch_id`` was appended before."""
+    def append(self, rows: DataFrame, batch_id: str | None = None, confirm: Callable[[], None] | None = None) -> bool:
+        """Add all the rows or, after a failure here or in ``confirm``, none. False if ``batch_id`` was added before."""
         self.recover(rows.sparkSession)
-        return append_once(rows.sparkSession, self.path, batch_id, lambda staged: self._write(rows, staged))
+        return append_once(rows.sparkSession, self.path, batch_id, partial(self._write, rows), confirm=confirm)
 
     def rewrite(self, rows: DataFrame, dates: Dates | None = None) -> None:
         """Replace the content of ``dates`` (default: all) with rows that may be derived from that content.
@@ -89,7 +95,7 @@ class Folder:
         entry.discard()
 
     def recover(self, spark: SparkSession) -> None:
-        """Finish the append or rewrite that an earlier run was stopped in, if there is one."""
+        """Settle the append or rewrite that an earlier run was stopped in, if there is one."""
         finish_appends(Files(spark, self.path), self.path)
         for entry in self._rewrites(spark).unfinished():
             self._apply(spark, entry)

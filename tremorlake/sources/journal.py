@@ -19,7 +19,7 @@ class Entry:
         return f"{self.path}/rows"
 
     def begin(self, plan: Any) -> None:
-        """From here on the change takes place, if not in this run then in the next."""
+        """From here on a run that is stopped leaves the change for the next one to settle."""
         self.files.write_note(f"{self.path}/plan.json", plan)
 
     def plan(self) -> Any:

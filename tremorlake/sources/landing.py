@@ -14,9 +14,11 @@ from pyspark.sql.types import StructType
 
 from tremorlake.functions.times import DAY, parse_reading_time, time_bucket, utc_date
 from tremorlake.schemas import FEATURE
-from tremorlake.sources.appends import append_once
+from tremorlake.sources.appends import append_once, appended_paths
 from tremorlake.sources.files import Files, time_stamp
 
+BATCH_BYTES = 16 << 30
+
 _STAGED_NAME = re.compile(r"ingest_date=(\d+)-(\d\d)-(\d\d)/part-(\d+)-(.+)\.txt")
 _DATE_IN_PATH = r".*/(\d{4}/\d\d/\d\d)/"
 
@@ -33,15 +35,19 @@ def write_landing(lines: DataFrame, path: str, batch_id: str | None = None) -> b
     text = _replace_marks(F.col("line"), rf"\A{_MARK}+", "$0$0")
     dated = lines.select(utc_date("arrived_at").alias("ingest_date"), "delivery_id", text.alias("line"))
     ordered = dated.repartitionByRange(*order).sortWithinPartitions(*order).drop("delivery_id")
+    writer, stamp = ordered.write.partitionBy("ingest_date").option("compression", "none"), time_stamp()
+
+    def final_name(staged: str) -> str:
+        year, month, day, part, suffix = _STAGED_NAME.fullmatch(staged).groups()
+        return f"{year}/{month}/{day}/events-{stamp}-{part:0>9}-{suffix}.json"
+
+    return append_once(spark, path, batch_id, writer.text, final_name)
 
-    def write(staged: str) -> None:
-        files, written, stamp = Files(spark, path), f"{staged}/_written", time_stamp()
-        ordered.write.partitionBy("ingest_date").option("compression", "none").text(written)
-        for name in list(files.walk(written)):
-            year, month, day, part, suffix = _STAGED_NAME.fullmatch(name).groups()
-            files.move(f"{written}/{name}", f"{staged}/{year}/{month}/{day}/events-{stamp}-{part:0>9}-{suffix}.json")
 
-    return append_once(spark, path, batch_id, write)
+def read_landed_batch(spark: SparkSession, path: str, batch_id: str) -> DataFrame | None:
+    """The lines that were landed under ``batch_id``. None if there weren't any."""
+    landed = [f"{path}/{name}" for name in appended_paths(spark, path, batch_id)]
+    return _as_lines(spark.read.text(landed), F.monotonically_increasing_id()) if landed else None
 
 
 def read_landing(spark: SparkSession, path: str, days: Iterable[date] | None = None) -> DataFrame:
@@ -58,9 +64,13 @@ def read_raw_events(spark: SparkSession, path: str, schema: StructType | None =
     return spark.read.json(path, schema, recursiveFileLookup=True)
 
 
-def follow_landing(spark: SparkSession, path: str) -> DataFrame:
-    """The lines as a stream. A stream can't number the lines of a file, so their text orders them."""
-    return _as_lines(spark.readStream.text(path, recursiveFileLookup=True), F.col("value"))
+def follow_landing(spark: SparkSession, path: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """The lines as a stream, which works off a backlog in batches of ``batch_bytes``, oldest files first.
+
+    A stream can't number the lines of a file, so their text orders them.
+    """
+    text = spark.readStream.option("maxBytesPerTrigger", batch_bytes).text(path, recursiveFileLookup=True)
+    return _as_lines(text, F.col("value"))
 
 
 def _as_lines(text: DataFrame, order_in_file: Column) -> DataFrame:

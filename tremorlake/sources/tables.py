@@ -1,4 +1,4 @@
-"""The processed and gold layers: date-partitioned folders that the catalog knows by name."""
+"""The processed and gold layers: date-partitioned tables that the catalog knows by name."""
 
 import logging
 import re
@@ -10,10 +10,13 @@ from pyspark.sql import functions as F
 from tremorlake.functions.times import TimeRange
 from tremorlake.schemas import GOLD, PROCESSED
 from tremorlake.sources.files import Files
-from tremorlake.sources.folder import Folder
+from tremorlake.sources.folder import Folder, partition_dates
+from tremorlake.sources.literals import no_rows
 
 log = logging.getLogger(__name__)
 
+_BATCH = "tremorlake.batch."
+
 
 @dataclass(frozen=True)
 class Table:
@@ -26,11 +29,8 @@ class Table:
         if not re.fullmatch(r"\w+\.\w+", self.name):
             raise ValueError(f"expected a name such as database.table, got {self.name!r}")
 
-    def register(self, spark: SparkSession) -> None:
-        """Create the database and table if they are absent, and list exactly the dates that the folder has.
-
-        No file is copied, and every date takes its schema from the table.
-        """
+    def create(self, spark: SparkSession) -> None:
+        """Create the database and table if they are absent. No file is copied, and no date is listed yet."""
         folder, name = self.folder, _identifier(self.name)
         files = Files(spark, folder.path)
         location = files.qualified(folder.path)
@@ -39,21 +39,110 @@ class Table:
             details = {row.col_name: row.data_type for row in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}
             if files.qualified(details["Location"]) != location:
                 raise ValueError(f"{self.name} is already registered for {details['Location']}, not {location}")
-        else:
-            # The database gets a folder of its own, because dropping a database removes its folder.
-            database = self.name.partition(".")[0]
-            home = f"{location.rpartition('/')[0]}/{database}.db"
-            spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(database)} LOCATION {_quoted(home)}")
-            spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {name} ({folder.schema.toDDL()}) USING {folder.format} "
-                f"PARTITIONED BY ({folder.date_column}) LOCATION {_quoted(location)}"
-            )
-        spark.sql(f"MSCK REPAIR TABLE {name} SYNC PARTITIONS")
+            return
+        # The database gets a folder of its own, because dropping a database removes its folder.
+        database = self.name.partition(".")[0]
+        home = f"{location.rpartition('/')[0]}/{database}.db"
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(database)} LOCATION {_quoted(home)}")
+        spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {name} ({folder.schema.toDDL()}) USING {folder.format} "
+            f"PARTITIONED BY ({folder.date_column}) LOCATION {_quoted(location)}"
+        )
+
+    def register(self, spark: SparkSession) -> None:
+        """Create the table if it is absent, and list exactly the dates that the folder has, all with its schema."""
+        self.create(spark)
+        spark.sql(f"MSCK REPAIR TABLE {_identifier(self.name)} SYNC PARTITIONS")
+
+    def append(self, rows: DataFrame, batch_id: str | None = None) -> bool:
+        """Add the rows and list their new dates, or do neither. False if ``batch_id`` was appended before."""
+        spark = rows.sparkSession
+        self.create(spark)
+        if not (added := self.folder.append(rows, batch_id, confirm=lambda: self._list_new_dates(spark))):
+            self._list_new_dates(spark)
+        return added
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The table by its name. The catalog lists the date last, so the declared order is restored."""
         return spark.table(self.name).select(*self.folder.schema.names)
 
+    def current_rows(self, spark: SparkSession) -> DataFrame:
+        """The rows once any stopped write is settled; none if nothing was written yet."""
+        self.folder.recover(spark)
+        return self.folder.read(spark)
+
+    def _list_new_dates(self, spark: SparkSession) -> None:
+        name = _identifier(self.name)
+        listed = partition_dates(row[0] for row in spark.sql(f"SHOW PARTITIONS {name}").collect())
+        if new := self.folder.dates(spark) - listed:
+            values = (_quoted(day.isoformat()) if day else "NULL" for day in new)
+            partitions = " ".join(f"PARTITION ({self.folder.date_column} = {value})" for value in values)
+            spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {partitions}")
+        spark.catalog.refreshTable(self.name)
+
+
+@dataclass(frozen=True)
+class CatalogTable:
+    """A gold table whose storage the catalog manages, named ``[catalog.]database.table``. It is only appended to.
+
+    Spark's own table writer commits each append, so ``provider`` decides how atomic that is. A database that is
+    absent is created, at ``database_location`` if one is given. One job at a time may write the table.
+    """
+
+    name: str
+    provider: str = "parquet"
+    database_location: str | None = None
+
+    def __post_init__(self) -> None:
+        if not re.fullmatch(r"(\w+\.){1,2}\w+", self.name):
+            raise ValueError(f"expected a name such as database.table or catalog.database.table, got {self.name!r}")
+
+    def register(self, spark: SparkSession, first_rows: DataFrame | None = None) -> None:
+        """Create the table, holding ``first_rows``, if it is absent. If it exists, only check that its columns fit."""
+        location = f" LOCATION {_quoted(self.database_location)}" if self.database_location else ""
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(self.name.rpartition('.')[0])}{location}")
+        if not spark.catalog.tableExists(self.name):
+            rows = no_rows(spark, GOLD) if first_rows is None else first_rows.to(GOLD).hint("rebalance", "quake_date")
+            rows.write.format(self.provider).partitionBy("quake_date").saveAsTable(self.name)
+        elif unfit := set(spark.table(self.name).dtypes) ^ {(f.name, f.dataType.simpleString()) for f in GOLD}:
+            raise ValueError(f"{self.name} doesn't fit the gold columns: {sorted({name for name, _ in unfit})}")
+
+    def append(self, rows: DataFrame, batch_id: str | None = None) -> bool:
+        """Add the rows, matched by name. False if ``batch_id`` was appended before.
+
+        The table's properties hold the batches. One is noted with the table's size before it is written, so that after
+        a stop the size tells whether it arrived.
+        """
+        spark = rows.sparkSession
+        self.register(spark)
+        properties = dict(spark.sql(f"SHOW TBLPROPERTIES {_identifier(self.name)}").collect())
+        batches = {key.removeprefix(_BATCH): state for key, state in properties.items() if key.startswith(_BATCH)}
+        for earlier in [name for name, state in batches.items() if state.isdecimal()]:
+            batches[earlier] = "failed" if int(batches[earlier]) == self.read(spark).count() else "published"
+            self._note(spark, earlier, batches[earlier])
+        if batches.get(batch_id) == "published":
+            return False
+        if batch_id:
+            self._note(spark, batch_id, str(self.read(spark).count()))
+        rows.hint("rebalance", "quake_date").select(*spark.table(self.name).columns).write.insertInto(self.name, False)
+        if batch_id:
+            self._note(spark, batch_id, "published")
+        return True
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        return spark.table(self.name).select(*GOLD.names)
+
+    def current_rows(self, spark: SparkSession) -> DataFrame:
+        self.register(spark)
+        return self.read(spark)
+
+    def _note(self, spark: SparkSession, batch_id: str, state: str) -> None:
+        entry = f"{_quoted(_BATCH + batch_id)} = {_quoted(state)}"
+        spark.sql(f"ALTER TABLE {_identifier(self.name)} SET TBLPROPERTIES ({entry})")
+
+
+GoldTable = Table | CatalogTable
+
 
 def _identifier(name: str) -> str:
     if not re.fullmatch(r"\w+(\.\w+)*", name):
@@ -89,32 +178,25 @@ def read_processed(spark: SparkSession, table: Table) -> DataFrame:
     return stored.withColumn(folder.date_column, F.col(folder.date_column).cast("date"))
 
 
-def append_gold(rows: DataFrame, table: Table, batch_id: str | None = None) -> None:
-    """Append the gold columns of ``rows``, matched by name, creating the table if it is absent."""
-    if not table.folder.append(rows.to(table.folder.schema), batch_id):
+def append_gold(rows: DataFrame, table: GoldTable, batch_id: str | None = None) -> None:
+    """Append the gold columns of ``rows``, matched by name, after creating or checking the table."""
+    if not table.append(rows.to(GOLD), batch_id):
         log.warning("run %s has been published before; nothing was added to %s", batch_id, table.name)
-    table.register(rows.sparkSession)
-
-
-def append_to_catalog(rows: DataFrame, name: str, provider: str) -> None:
-    """Append to a gold table that a catalog manages itself, such as one in a transactional format like Iceberg."""
-    spark = rows.sparkSession
-    definition = f"({GOLD.toDDL()}) USING {_identifier(provider)} PARTITIONED BY (quake_date)"
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {_identifier(name)} {definition}")
-    balanced = rows.to(GOLD).hint("rebalance", "quake_date")
-    balanced.select(*spark.table(name).columns).write.insertInto(name)
 
 
-def read_gold(spark: SparkSession, name: str, time_range: TimeRange | None = None) -> DataFrame:
+def read_gold(
+    spark: SparkSession, name: str, time_range: TimeRange | None = None, by_date: bool = False
+) -> DataFrame:
     """A gold table or view of any catalog, optionally only the rows of a time range.
 
     Spark cannot tell that ``quake_date`` is the day of ``quake_time``, so a table that is partitioned by it also gets
-    the matching date filter. Rows without a date are still read.
+    the matching date filter; say ``by_date`` for a view of such a table. Rows without a date are still read, but a row
+    filed under another day than its own is not. The jobs make none, and ``publish`` and ``audit`` warn of any.
     """
     gold = spark.table(name).select(*GOLD.names)
     if time_range is None:
         return gold
-    if any(column.isPartition and column.name == "quake_date" for column in spark.catalog.listColumns(name)):
+    if by_date or any(c.isPartition and c.name == "quake_date" for c in spark.catalog.listColumns(name)):
         day = F.col("quake_date")
         gold = gold.where(day.between(time_range.start.date(), time_range.end.date()) | day.isNull())
     return gold.where(time_range.contains("quake_time"))
