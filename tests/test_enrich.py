@@ -2,6 +2,7 @@
 
 import json
 import logging
+import re
 from collections import Counter
 from datetime import timedelta
 from pathlib import Path
@@ -9,6 +10,7 @@ from urllib.parse import parse_qsl, urlsplit
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from tests.support import (
     NOW,
@@ -19,18 +21,21 @@ from tests.support import (
     bag,
     data_files,
     events,
+    executed_plan,
     failing,
     feature,
     frame,
     hourly,
     lines,
+    settings,
     tuples,
     weather_record,
 )
 from tremorlake.functions.times import lookback_bounds
-from tremorlake.operators.enrich import distinct_requests, filter_enrichable, route_requests
+from tremorlake.operators.enrich import distinct_requests, filter_enrichable, match_weather, route_requests
 from tremorlake.plans import enrich
 from tremorlake.schemas import WEATHER_RECORD, WEATHER_RESPONSE
+from tremorlake.sources.folder import Folder
 from tremorlake.sources.http import HttpClient
 from tremorlake.sources.landing import write_landing
 from tremorlake.sources.weather_service import HttpWeather, RecordedWeather, StoredAnswers
@@ -175,3 +180,53 @@ def test_a_remote_service_is_asked_once_per_request_and_again_only_after_a_failu
 
     assert enrich.enrich_events(events(spark, [*features, feature("c")]), answers, lake, TODAY).enriched == 1
     assert sorted(Counter(log.read_text().splitlines()).values()) == [1, 1, 2]
+
+
+class CountingWeather(RecordedWeather):
+    """Notes the latitudes that it is asked about."""
+
+    asked = []
+
+    def respond(self, requests):
+        self.asked.extend(row.latitude for row in requests.collect())
+        return self.responses
+
+
+def test_complete_answers_survive_a_stop_and_midnight(spark, lake, monkeypatch):
+    monkeypatch.setattr(CountingWeather, "asked", [])
+    whole_day = [f"2024-01-15T{hour:02}:00" for hour in range(24)]
+    answers = [archive_answer(hourly(whole_day if n else HOURS), (1.0, float(n))) for n in range(6)]
+    service = CountingWeather(frame(spark, answers, WEATHER_RESPONSE))
+    keyed = filter_enrichable(events(spark, [feature(str(n), position=(1.0, float(n))) for n in range(6)]))
+    requests = distinct_requests(route_requests(keyed, TODAY))
+
+    with failing(Folder, "append", Killed(), call=2), pytest.raises(Killed):
+        StoredAnswers(service, lake.weather_answers, TODAY, requests_per_commit=2).respond(requests)
+    stored = {row.latitude for row in spark.read.parquet(lake.weather_answers).collect()}
+    service.asked.clear()
+    StoredAnswers(service, lake.weather_answers, TODAY).respond(requests)
+    assert stored and set(service.asked) == set(range(6)) - stored
+
+    service.asked.clear()
+    assert StoredAnswers(service, lake.weather_answers, TODAY + timedelta(days=1)).respond(requests).count() == 6
+    assert service.asked == [0.0]
+
+
+@pytest.mark.parametrize(("threshold", "shuffles"), [("10m", 0), ("-1", 1)])
+def test_series_cross_at_most_one_shuffle_and_a_hot_request_is_spread(spark, tmp_path, threshold, shuffles):
+    answers = [archive_answer(hourly(HOURS), (1.0, n / 100), response_id=n) for n in range(3_000)]
+    frame(spark, answers, WEATHER_RESPONSE).write.parquet(str(tmp_path / "answers"))
+    service = RecordedWeather(spark.read.parquet(str(tmp_path / "answers")))
+    hot = [feature(str(n), position=(1.0, (n if n % 3 else 0) / 100)) for n in range(900)]
+    keyed = filter_enrichable(events(spark, hot)).repartition(16)
+    unaided = {
+        "spark.sql.adaptive.skewJoin.enabled": "false",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.shuffle.partitions": "16",
+        "spark.sql.autoBroadcastJoinThreshold": threshold,
+    }
+    with settings(spark, unaided):
+        matches = match_weather(keyed, service, TODAY)
+        assert matches.where("temperature_2m = 1").count() == 900
+        assert len(re.findall(r"Exchange hashpartitioning\(.*response_id", executed_plan(matches))) <= 2 * shuffles
+        assert max(row[1] for row in matches.groupBy(F.spark_partition_id()).count().collect()) < 200

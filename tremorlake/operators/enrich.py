@@ -21,6 +21,7 @@ from tremorlake.functions.events import (
 from tremorlake.functions.hourly import MATCH_TOLERANCE, measures_at, nearest_reading, series_length
 from tremorlake.functions.times import (
     DAY,
+    HOUR,
     TimeRange,
     format_record_time,
     midnight,
@@ -28,18 +29,24 @@ from tremorlake.functions.times import (
     time_bucket,
     utc_date,
 )
-from tremorlake.operators.keyed import greatest_per_key, join_null_safe, least_per_key
+from tremorlake.operators.keyed import greatest_per_key, join_null_safe, least_per_key, union_all
 from tremorlake.schemas import MEASURES, POSITION, WEATHER_RECORD
+from tremorlake.scratch import materialize
 
 FORECAST, ARCHIVE = "forecast", "archive"
 FORECAST_PAST_DAYS = 1
 
+# All that a lookup needs to know of an event.
+LOOKED_UP = ("enrichment_key", "latitude", "longitude", "time_ms")
 REQUEST_KEY = ("source", "latitude", "longitude", "start_date")
 
 
 class WeatherService(Protocol):
     def respond(self, requests: DataFrame) -> DataFrame:
-        """Weather responses that cover the ``distinct_requests``, as far as the service can. More do no harm."""
+        """Weather responses that cover the ``distinct_requests``, as far as the service can. More do no harm.
+
+        They are read twice, and no two answers to one request may share a ``response_id``.
+        """
 
 
 def latest_arrivals(lines: DataFrame, today: date) -> DataFrame:
@@ -87,10 +94,31 @@ def by_request(responses: DataFrame) -> DataFrame:
     return known.withColumn("start_date", F.when(F.col("source") == ARCHIVE, F.col("start_date")))
 
 
-def lookup_weather(routed: DataFrame, responses: DataFrame) -> DataFrame:
-    """Add ``response_id`` and ``hourly`` of the latest successful answer to each row's request, else nulls."""
-    answers = by_request(responses).where(F.col("http_status") == 200).select(*REQUEST_KEY, "response_id", "hourly")
-    return join_null_safe(routed, greatest_per_key(answers, REQUEST_KEY, "response_id"), REQUEST_KEY, "left")
+def with_response_ids(requests: DataFrame, responses: DataFrame) -> DataFrame:
+    """Add the ``response_id`` of the latest successful answer to each request, else null. No reading is touched."""
+    answers = by_request(responses).where(F.col("http_status") == 200).select(*REQUEST_KEY, "response_id")
+    latest = answers.groupBy(*REQUEST_KEY).agg(F.max("response_id").alias("response_id"))
+    return join_null_safe(requests, latest, REQUEST_KEY, "left")
+
+
+def lookup_weather(routed: DataFrame, service: WeatherService, time: Column) -> DataFrame:
+    """Add the ``response_id`` that answers each row's request, and the reading in it that is nearest to ``time``.
+
+    Answers are chosen on narrow columns. Their series are then fetched once, and matched once per request and hour.
+    A match goes back separately to each ``share`` of the rows that asked for it, so a hot request is never gathered.
+    Rows without a request stay out of all joins.
+    """
+    rows = materialize(routed.withColumns({"hour": time_bucket(time, HOUR), "share": F.spark_partition_id()}))
+    asking, unwanted = rows.where(F.col("source").isNotNull()), rows.where(F.col("source").isNull())
+    responses = service.respond(distinct_requests(asking))
+    asked = asking.groupBy(*REQUEST_KEY, "hour").agg(F.collect_set("share").alias("shares"))
+    answered = materialize(with_response_ids(asked, responses).dropna(subset="response_id"))
+
+    answer = [*REQUEST_KEY, "response_id"]
+    series = join_null_safe(by_request(responses).select(*answer, "hourly"), answered, answer)
+    matches = match_nearest_hour(series, F.col("hour")).withColumn("share", F.explode("shares")).drop("shares")
+    matched = join_null_safe(asking, matches, [*REQUEST_KEY, "hour", "share"], "left")
+    return union_all([matched, unwanted]).fillna(False, ["aligned"]).drop("hour", "share")
 
 
 def match_nearest_hour(series: DataFrame, time: Column, tolerance: timedelta = MATCH_TOLERANCE) -> DataFrame:
@@ -114,9 +142,7 @@ def match_nearest_hour(series: DataFrame, time: Column, tolerance: timedelta = M
 
 def match_weather(events: DataFrame, service: WeatherService, today: date, wanted: Column | None = None) -> DataFrame:
     """Route keyed events, ask the service once per distinct request, and match every event to its reading."""
-    routed = route_requests(events, today, wanted)
-    series = lookup_weather(routed, service.respond(distinct_requests(routed)))
-    return match_nearest_hour(series, event_time())
+    return lookup_weather(route_requests(events, today, wanted), service, event_time())
 
 
 def has_all_measures() -> Column:
@@ -147,17 +173,24 @@ def weather_records(matches: DataFrame, keep: Literal["first", "last"] = "last")
 
 
 def enrichment_outcomes(events: DataFrame, done_keys: DataFrame, service: WeatherService, today: date) -> DataFrame:
-    """Every delivery with its match and the first ``outcome`` that applies.
+    """Every delivery with its match and the first ``outcome`` that applies; an unusable one also with its ``line``.
 
     These are malformed, invalid, skipped (its key is stored), lookup_failed, no_match, incomplete and enriched.
     """
-    malformed = F.col("malformed") if "malformed" in events.columns else F.lit(False)
-    keyed = events.withColumn("enrichment_key", F.when(has_position() & has_time(), enrichment_key()))
-    done = done_keys.select("enrichment_key").dropna().distinct().withColumn("done", F.lit(True))
-    marked = join_null_safe(keyed, done, ["enrichment_key"], "left")
+    usable = has_position() & has_time()
+    columns = {
+        "enrichment_key": F.when(usable, enrichment_key()),
+        "malformed": F.col("malformed") if "malformed" in events.columns else F.lit(False),
+        "line": F.when(~usable, F.col("line")) if "line" in events.columns else F.lit(None).cast("string"),
+    }
+    keyed = events.withColumns(columns).select("delivery_id", *LOOKED_UP, "malformed", "line")
+    done = done_keys.select(F.col("enrichment_key").alias("done")).dropna().distinct()
+    # Deliveries without a key would all meet in one task, so they look for a stand-in that no record has.
+    sought = F.coalesce("enrichment_key", F.concat(F.lit("/"), F.xxhash64("delivery_id")))
+    marked = keyed.join(done, sought.eqNullSafe(F.col("done")), "left")
     invalid, skipped = F.col("enrichment_key").isNull(), F.col("done").isNotNull()
     outcome = (
-        F.when(malformed, "malformed")
+        F.when(F.col("malformed"), "malformed")
         .when(invalid, "invalid")
         .when(skipped, "skipped")
         .when(F.col("response_id").isNull(), "lookup_failed")
@@ -188,7 +221,7 @@ def refresh_from_archive(records: DataFrame, service: WeatherService, time_range
     )
     wanted = has_position() & (time_range.contains(time) if time_range else time.isNotNull())
     routed = timed.withColumns({"source": F.when(wanted, ARCHIVE), "start_date": utc_date(time)})
-    matches = match_nearest_hour(lookup_weather(routed, service.respond(distinct_requests(routed))), time)
+    matches = lookup_weather(routed, service, time)
     measures = {name: F.when(refreshed, F.col(name)).otherwise(F.col("stored")[name]) for name in MEASURES}
     updated = matches.withColumn("refreshed", has_all_measures()).withColumns(measures)
     return updated.select(*WEATHER_RECORD.names, refreshed, (F.struct(*MEASURES) != F.col("stored")).alias("changed"))

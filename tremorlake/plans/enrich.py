@@ -3,11 +3,11 @@
 import logging
 from dataclasses import dataclass
 from datetime import date
+from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tremorlake.functions.events import has_position, has_time
 from tremorlake.functions.times import TimeRange
 from tremorlake.lake import Lake
 from tremorlake.operators import enrich
@@ -44,21 +44,31 @@ def enrich_events(events: DataFrame, service: enrich.WeatherService, lake: Lake,
 
     Deliveries that yield no record never stop the run; they are logged to the quarantine with their outcome.
     """
+    run = look_up(events, service, lake, today)
+    if run.enriched:
+        write_weather(run.records, lake.weather)
+    return run
+
+
+def look_up(
+    events: DataFrame,
+    service: enrich.WeatherService,
+    lake: Lake,
+    today: date,
+    keep: Literal["first", "last"] = "last",
+    batch_id: str | None = None,
+) -> Enrichment:
+    """Find the records that the store lacks, without adding them, and report the deliveries that yield none."""
     spark = events.sparkSession
     lake.weather.recover(spark)
-    # Only an unusable delivery has to be recognised by its text, so no other text is carried through the joins.
-    text = F.col("line") if "line" in events.columns else F.lit(None).cast("string")
-    traced = events.withColumn("line", F.when(~(has_position() & has_time()), text))
-    logged = ["outcome", "enrichment_key", "latitude", "longitude", "time_ms", "line"]
-    outcomes = enrich.enrichment_outcomes(traced, read_done_keys(spark, lake.weather), service, today)
+    logged = ["outcome", *enrich.LOOKED_UP, "line"]
+    outcomes = enrich.enrichment_outcomes(events, read_done_keys(spark, lake.weather), service, today)
     outcomes = materialize(outcomes.select("delivery_id", *logged, "aligned", *MEASURES))
-    run = Enrichment(dict(enrich.enrichment_summary(outcomes).collect()), enrich.weather_records(outcomes))
+    run = Enrichment(dict(enrich.enrichment_summary(outcomes).collect()), enrich.weather_records(outcomes, keep))
 
-    if run.enriched:
-        write_weather(run.records, lake.weather)
     if lost := {outcome: count for outcome, count in run.outcomes.items() if outcome not in _SETTLED}:
         rejected = outcomes.where(~F.col("outcome").isin(*_SETTLED)).select(*logged, F.lit(today).alias("run_date"))
-        Folder(f"{lake.quarantine}/enrichment", rejected.schema, "run_date").append(rejected)
+        Folder(f"{lake.quarantine}/enrichment", rejected.schema, "run_date").append(rejected, batch_id)
         log.warning("deliveries without a record: %s; see %s/enrichment", lost, lake.quarantine)
     log.info("enriched %d deliveries and skipped %d", run.enriched, run.skipped)
     return run

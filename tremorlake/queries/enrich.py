@@ -60,14 +60,14 @@ def lookup_weather_requests(spark: SparkSession, data_dir: str, now: datetime =
     snapshot = Snapshot(spark, data_dir)
     requests = materialize(enrich.distinct_requests(_routed(snapshot, now)))
     service = StoredAnswers(recorded_weather(snapshot), new_lake(spark).weather_answers, now.date())
-    answered = enrich.lookup_weather(requests.withColumnRenamed("hourly", "variables"), service.respond(requests))
-    return answered.drop("hourly").withColumnRenamed("variables", "hourly")
+    return enrich.with_response_ids(requests, service.respond(requests))
 
 
 def match_nearest_hour(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME) -> DataFrame:
     """The reading that each answered delivery is matched to, and how far away it is."""
     snapshot = Snapshot(spark, data_dir)
-    matches = enrich.match_weather(enrich.filter_enrichable(snapshot.events()), recorded_weather(snapshot), now.date())
+    events = enrich.filter_enrichable(snapshot.events()).select("delivery_id", *enrich.LOOKED_UP)
+    matches = enrich.match_weather(events, recorded_weather(snapshot), now.date())
     answered = matches.where(F.col("response_id").isNotNull())
     return answered.select("delivery_id", "response_id", "position", "reading_time", "distance_seconds", *MEASURES)
 
@@ -86,7 +86,7 @@ def orphan_weather_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flatten_hourly_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly arrays of the weather responses, one reading per row."""
-    return readings.flatten_hourly_readings(Snapshot(spark, data_dir).spread_table("weather_responses"))
+    return readings.flatten_hourly_readings(Snapshot(spark, data_dir).table("weather_responses"))
 
 
 def weather_response_health(spark: SparkSession, data_dir: str) -> DataFrame:

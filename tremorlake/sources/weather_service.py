@@ -2,21 +2,23 @@
 
 from dataclasses import dataclass, field
 from datetime import date
+from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from tremorlake.operators.enrich import FORECAST, REQUEST_KEY, WeatherService, by_request
-from tremorlake.operators.keyed import greatest_per_key, join_null_safe, without_keys_of
-from tremorlake.schemas import DATE, HOURLY, WEATHER_RESPONSE, record
+from tremorlake.operators.enrich import ARCHIVE, FORECAST, REQUEST_KEY, WeatherService, by_request
+from tremorlake.operators.keyed import greatest_per_key, join_null_safe, with_keys_of, without_keys_of
+from tremorlake.schemas import BOOLEAN, DATE, HOURLY, WEATHER_RESPONSE, record
 from tremorlake.scratch import materialize
 from tremorlake.sources.folder import Folder
 from tremorlake.sources.http import HttpClient
 
 REQUEST_PARAMETERS = ("latitude", "longitude", "hourly", "past_days", "start_date", "end_date")
+REQUESTS_PER_COMMIT = 50_000
 
-_STORED_ANSWER = StructType([*WEATHER_RESPONSE.fields, StructField("asked_on", DATE)])
+_STORED_ANSWER = StructType([*WEATHER_RESPONSE.fields, StructField("is_final", BOOLEAN), StructField("asked_on", DATE)])
 
 
 @dataclass(frozen=True)
@@ -41,35 +43,50 @@ class HttpWeather:
         url = F.when(F.col("source") == FORECAST, self.forecast_url).otherwise(self.archive_url)
         parameters = [part for name in REQUEST_PARAMETERS for part in (F.lit(name), F.col(name).cast("string"))]
         replies = self.client.fetch(requests.withColumns({"url": url, "parameters": F.create_map(*parameters)}))
-        return replies.withColumns(
+        answers = replies.withColumns(
             {
                 "response_id": F.unix_micros(F.current_timestamp()),
                 "fetched_at": F.current_timestamp(),
                 "hourly": F.from_json("body", record(hourly=HOURLY))["hourly"],
             }
-        ).select(*WEATHER_RESPONSE.names)
+        )
+        return materialize(answers.select(*WEATHER_RESPONSE.names))
 
 
 @dataclass(frozen=True)
 class StoredAnswers:
     """Passes on only the requests that have no stored answer, and stores what comes back, failures included.
 
-    Answers count for the day they were asked on: forecasts go stale, and the archive fills its gaps later.
+    A complete answer of the archive is final. Any other counts for the day it was asked on: forecasts go stale, and
+    the archive fills its gaps later. Answers are stored in chunks, so a stop loses at most ``requests_per_commit``.
     """
 
     service: WeatherService
     path: str
     today: date
+    requests_per_commit: int = REQUESTS_PER_COMMIT
 
     def respond(self, requests: DataFrame) -> DataFrame:
-        spark = requests.sparkSession
         store = Folder(self.path, _STORED_ANSWER, "asked_on")
         succeeded = F.col("http_status").eqNullSafe(200)
-        answered = store.read(spark, [self.today]).where(succeeded)
-        unanswered = materialize(without_keys_of(requests, answered, REQUEST_KEY))
-
-        replies = by_request(self.service.respond(unanswered)).drop("past_days", "end_date")
-        best = greatest_per_key(replies, REQUEST_KEY, F.struct(succeeded, "response_id"))
-        answers = join_null_safe(unanswered.drop("hourly"), best, REQUEST_KEY, "left")
-        store.append(answers.withColumn("asked_on", F.lit(self.today)))
-        return store.read(spark, [self.today]).drop("asked_on")
+
+        def valid() -> DataFrame:
+            return store.read(requests.sparkSession).where((F.col("asked_on") == self.today) | F.col("is_final"))
+
+        store.recover(requests.sparkSession)
+        unanswered = materialize(without_keys_of(requests, valid().where(succeeded), REQUEST_KEY))
+        chunks = ceil(unanswered.count() / self.requests_per_commit)
+        for number in range(chunks):
+            chunk = unanswered.where(F.pmod(F.xxhash64(*REQUEST_KEY), F.lit(chunks)) == number)
+            replies = by_request(self.service.respond(chunk)).drop("past_days", "end_date")
+            relevant = with_keys_of(replies, chunk, REQUEST_KEY)
+            best = greatest_per_key(relevant, REQUEST_KEY, F.struct(succeeded, "response_id"))
+            answers = join_null_safe(chunk.drop("hourly"), best, REQUEST_KEY, "left")
+            is_final = succeeded & (F.col("source") == ARCHIVE) & _has_whole_day(F.col("hourly"))
+            store.append(answers.withColumns({"is_final": is_final, "asked_on": F.lit(self.today)}))
+        return valid().select(*WEATHER_RESPONSE.names)
+
+
+def _has_whole_day(hourly: Column) -> Column:
+    known = [F.zeroifnull(F.array_size(F.array_compact(hourly[name]))) for name in HOURLY.names]
+    return F.least(*known) >= 24

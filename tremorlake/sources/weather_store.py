@@ -38,6 +38,6 @@ def read_done_keys(spark: SparkSession, store: Folder) -> DataFrame:
     return read_weather(spark, store).select("enrichment_key")
 
 
-def write_weather(records: DataFrame, store: Folder) -> None:
-    """Add records whose keys the store lacks, in files of a reasonable size."""
-    store.append(records.select(*store.schema.names).hint("rebalance"))
+def write_weather(records: DataFrame, store: Folder, batch_id: str | None = None) -> None:
+    """Add records whose keys the store lacks, in files of a reasonable size; a ``batch_id`` only once."""
+    store.append(records.select(*store.schema.names).hint("rebalance"), batch_id)

@@ -7,14 +7,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tremorlake.operators.enrich import WeatherService, filter_enrichable, match_weather, skip_enriched, weather_records
+from tremorlake.operators.enrich import (
+    LOOKED_UP,
+    WeatherService,
+    filter_enrichable,
+    match_weather,
+    skip_enriched,
+    weather_records,
+)
 from tremorlake.operators.keyed import with_keys_of
 from tremorlake.sources.folder import Folder
 from tremorlake.sources.weather_store import read_done_keys, write_weather
 from tremorlake.streaming.batches import Schedule, start_batches
 
-_LOOKED_UP = ("enrichment_key", "latitude", "longitude", "time_ms")
-
 
 def incremental_enrichment(
     events: DataFrame,
@@ -27,13 +32,13 @@ def incremental_enrichment(
 
     The store itself is the state: its keys never expire, and a replayed batch finds its own records there.
     """
-    keyed = filter_enrichable(events).select("delivery_id", *_LOOKED_UP)
+    keyed = filter_enrichable(events).select("delivery_id", *LOOKED_UP)
 
     def enrich(rows: DataFrame, _: str) -> None:
         spark, day = rows.sparkSession, today()
         store.recover(spark)
         # Copies of a delivery share their fate, so only the first goes through the joins.
-        firsts = rows.groupBy(*_LOOKED_UP).agg(F.min("delivery_id").alias("delivery_id"))
+        firsts = rows.groupBy(*LOOKED_UP).agg(F.min("delivery_id").alias("delivery_id"))
         # Spark broadcasts the keys of a small batch, so the store is filtered as it is scanned, not shuffled.
         waiting = skip_enriched(firsts, with_keys_of(read_done_keys(spark, store), rows, ["enrichment_key"]))
         write_weather(weather_records(match_weather(waiting, service_on(day), day), keep="first"), store)

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DataType, StructField, StructType
 
-from tremorlake.operators.keyed import union_all
+from tremorlake.operators.keyed import union_all, with_keys_of
 from tremorlake.operators.transform import CELL_DAY, join_cell_day, joinable_quakes, joinable_weather
 from tremorlake.schemas import LONG, MEASURES, PROCESSED, TEXT
+from tremorlake.scratch import materialize
 from tremorlake.sources.folder import Folder, dates_in
 from tremorlake.streaming.batches import Schedule, start_batches
 
@@ -43,7 +44,8 @@ def stream_pairs(
         return join_cell_day(quakes, weather_in.where(~F.col("is_quake")).select(*CELL_DAY, *_WEATHER))
 
     def pair_up(new: DataFrame, batch_name: str) -> None:
-        old = seen.read(new.sparkSession, dates_in(new, "quake_date"))
+        # The batch's dates are scanned once, and only its own cells go on to the joins.
+        old = materialize(with_keys_of(seen.read(new.sparkSession, dates_in(new, "quake_date")), new, CELL_DAY))
         # The pairs go first: as long as a replay has to compute them, the state holds nothing of this batch.
         pairs.append(join(new, old.unionByName(new)).unionByName(join(old, new)), batch_name)
         seen.append(new, batch_name)
