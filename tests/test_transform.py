@@ -132,3 +132,12 @@ def test_the_audit_reports_stored_types_and_fails_only_when_strict(spark, lake):
 def test_a_missing_layer_is_an_error_not_an_empty_one(spark, lake):
     with pytest.raises(FileNotFoundError):
         read_processed(spark, lake.processed)
+
+
+def test_a_refreshed_reading_rewrites_its_date(spark, lake):
+    quakes, records = on_days(spark, 10, 11)
+    rebuild_processed(quakes, records, lake.processed)
+    warmer = F.when(F.col("quake_time").startswith("2024-01-11"), 25.0).otherwise(F.col("temperature_2m"))
+    changes = rebuild_changed_dates(quakes, records.withColumn("temperature_2m", warmer), lake.processed)
+    assert bag(changes) == [(date(2024, 1, 10), 1, 1, False), (date(2024, 1, 11), 1, 1, True)]
+    assert lake.processed.folder.read(spark).where("temperature_2m = 25").count() == 1

@@ -8,14 +8,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from tremorlake.functions.binding import computed_once
 from tremorlake.functions.events import enrichment_key, event_date, event_time, has_time, is_older_than_yesterday
-from tremorlake.functions.json_values import ROOT, json_document, json_member
+from tremorlake.functions.json_values import is_json_object
 from tremorlake.functions.times import HOUR, time_bucket, utc_date
-from tremorlake.operators.ingest import with_document
+from tremorlake.operators.ingest import read_responses
 from tremorlake.operators.keyed import join_null_safe, union_all
 from tremorlake.operators.running import exact_quantiles, running_max, with_running
-from tremorlake.operators.transform import CELL_DAY, cell_day_sizes, joinable_quakes, joinable_weather
+from tremorlake.operators.transform import (
+    CELL_DAY,
+    QUAKE_COLUMNS,
+    WEATHER_COLUMNS,
+    cell_day_sizes,
+    joinable_quakes,
+    joinable_weather,
+)
 from tremorlake.schemas import TEXT, record
 from tremorlake.scratch import materialize
 
@@ -33,8 +39,8 @@ _JSON_TYPES = {
 def feed_coverage_gaps(responses: DataFrame) -> DataFrame:
     """Per feed, the stretches between its first and last requested time that no readable response covers."""
     start, end = F.col("start_time"), F.col("end_time")
-    requests = with_document(responses.where(start < end))
-    windows = materialize(requests.select("feed_id", start, end, F.col("document").isNotNull().alias("covers")))
+    requests = read_responses(responses.where(start < end))
+    windows = materialize(requests.select("feed_id", start, end, F.col("readable").alias("covers")))
     # Empty windows at both ends of the span turn a gap there into a gap between two windows.
     span_ends = windows.groupBy("feed_id").agg(F.explode(F.array(F.min(start), F.max(end))).alias("start_time"))
     covered = union_all([windows.where("covers").drop("covers"), span_ends.withColumn("end_time", start)])
@@ -80,15 +86,13 @@ def schema_audit(lines: DataFrame) -> DataFrame:
 
     Lines are first reduced to their distinct shapes, so only one example of each shape is walked in Python.
     """
-    document = F.col("document")
+    line = F.col("line")
     seen = [F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")]
-    documents = lines.select(
-        F.col("arrived_at").alias("first_seen"),
-        F.col("arrived_at").alias("last_seen"),
-        computed_once(json_member(json_document(F.col("line")), ROOT)).alias("document"),
-    )
-    shapes = documents.where(document.isNotNull()).groupBy(F.schema_of_variant(document).alias("shape"))
-    examples = shapes.agg(F.count("*").alias("line_count"), *seen, F.to_json(F.first(document)).alias("example"))
+    arrived = F.col("arrived_at")
+    objects = lines.where(is_json_object(line)).select(line, arrived.alias("first_seen"), arrived.alias("last_seen"))
+    # A line that no variant can hold, for its size or a repeated member, is a shape of its own.
+    shapes = objects.groupBy(F.coalesce(F.schema_of_variant(F.try_parse_json(line)), line).alias("shape"))
+    examples = shapes.agg(F.count("*").alias("line_count"), *seen, F.first(line).alias("example"))
 
     @F.arrow_udf(ArrayType(record(path=TEXT, json_type=TEXT)))
     def members(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -163,10 +167,23 @@ def join_fanout(events: DataFrame, records: DataFrame) -> DataFrame:
     return sizes.where(F.col("records") > 1).withColumn("share", F.col("joined_rows") / all_rows)
 
 
-def changed_dates(expected: DataFrame, stored: DataFrame) -> DataFrame:
-    """Per date, the ``rows_before`` in the stored layer and the ``rows_after`` that the cell-day sizes predict."""
-    before = stored.groupBy("quake_date").agg(F.count("*").alias("rows_before"))
-    after = expected.groupBy("quake_date").agg(F.sum("joined_rows").alias("rows_after"))
-    both = union_all([before, after]).groupBy("quake_date")
-    counts = both.agg(*[F.zeroifnull(F.sum(name)).alias(name) for name in ("rows_before", "rows_after")])
-    return counts.withColumn("rewritten", F.col("rows_before") != F.col("rows_after"))
+def changed_dates(quakes: DataFrame, weather: DataFrame, stored: DataFrame) -> DataFrame:
+    """Per date, the ``rows_before`` in the stored layer, the ``rows_after`` a rebuild, and whether it is ``rewritten``.
+
+    A date's checksum adds up, over its pairs, the event's hash times the record's. For a cell and day that is the
+    product of two sums, so it is predicted without forming the pairs, and it also shows values that have changed.
+    """
+    quake, reading = (F.pmod(F.xxhash64(*names), F.lit(1 << 31)) + 1 for names in (QUAKE_COLUMNS, WEATHER_COLUMNS))
+    sums = [
+        F.sum(F.when(side, value).cast("decimal(12, 0)")).alias(name)
+        for name, side, value in (("quakes", F.col("is_quake"), quake), ("weather", ~F.col("is_quake"), reading))
+    ]
+    before = stored.groupBy("quake_date").agg(
+        F.count("*").alias("rows_before"), F.sum((quake * reading).cast("decimal(28, 0)")).alias("sum_before")
+    )
+    after = cell_day_sizes(quakes, weather, *sums).groupBy("quake_date").agg(
+        F.sum("joined_rows").alias("rows_after"), F.sum(F.col("quakes") * F.col("weather")).alias("sum_after")
+    )
+    counts = [F.zeroifnull(F.sum(name)).alias(name) for name in ("rows_before", "rows_after")]
+    differs = ~F.max("sum_before").eqNullSafe(F.max("sum_after"))
+    return union_all([before, after]).groupBy("quake_date").agg(*counts, differs.alias("rewritten"))

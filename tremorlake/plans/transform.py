@@ -40,16 +40,16 @@ def rebuild_processed(events: DataFrame, records: DataFrame, table: Table, one_p
 
 
 def rebuild_changed_dates(events: DataFrame, records: DataFrame, table: Table) -> DataFrame:
-    """Bring a layer of all pairs up to date by rewriting only the dates that arrivals have changed.
+    """Bring a layer of all pairs up to date by rewriting only the dates that arrivals or new readings change.
 
-    Arrivals only ever add pairs, so a date has changed exactly if its row count has. That needs no record of earlier
+    Each stored date is compared with a checksum of what a rebuild would give it. That needs no record of earlier
     runs and repairs a stopped one. Returns each date's ``rows_before``, ``rows_after`` and ``rewritten``.
     """
     spark = events.sparkSession
     table.folder.recover(spark)
     with temporary_results(spark):
         sides = _joinable(events, records)
-        comparison = changed_dates(transform.cell_day_sizes(*sides), table.folder.read(spark))
+        comparison = changed_dates(*sides, table.folder.read(spark))
         per_date = comparison.collect()
         dates = {row.quake_date for row in per_date if row.rewritten}
         if dates:
