@@ -3,6 +3,7 @@
 import math
 from collections import Counter
 from datetime import timedelta
+from itertools import product
 
 import numpy as np
 import pytest
@@ -205,7 +206,7 @@ def test_the_forecast_recovers_the_triggering_and_beats_simple_rules(spark, mode
     quakes = events(spark, catalogue + catalogue[:100] + [feature(None), feature("lost", position=None)])
     forecast = training.forecast_week(quakes, TODAY, model_path).collect()
     same_square, next_square = np.array(load_model(spark, TriggerModel, model_path).triggered)
-    assert same_square[2] == pytest.approx([20, 10, 0, 0], abs=3) and next_square.max() < 0.01
+    assert same_square[2] == pytest.approx([0, 20, 10, 0, 0], abs=3) and next_square.max() < 0.01
 
     def in_the_last(days: int) -> np.ndarray:
         end = ms("2024-01-31")
@@ -243,6 +244,31 @@ def test_the_forecast_beats_simple_rules_on_a_held_out_week(spark, sample_dir, m
 def test_the_forecast_learns_only_from_the_past_and_reaches_across_the_date_line(spark):
     times = [NOW - timedelta(days=1), NOW, NOW - timedelta(days=400)]
     counts = daily_counts(events(spark, [feature(str(t), str(t)[:19], (180.0, 90.0), None) for t in times]), TODAY)
-    assert tuples(counts) == [(89, -180, 0, 1, 1)]
+    assert bag(counts) == [(89, -180, 0, 1, 1), (89, -180, 0, 400, 1)]
     squares = bag(TriggerModel.fit(counts).forecast(counts, TODAY), "lat_floor", "lon_floor")
     assert squares == [(latitude, longitude) for latitude in (88, 89) for longitude in (-180, -179, 179)]
+
+
+def test_one_stray_old_event_hardly_moves_the_forecast(spark, sample_dir, model_path):
+    quakes = Snapshot(spark, sample_dir).events()
+    with_stray = quakes.unionByName(events(spark, [feature("stray", "2023-02-05 12:00:00")]))
+    plain, strayed = (
+        training.forecast_week(rows, TODAY, model_path).groupBy().sum("background_events", "expected_events").first()
+        for rows in (quakes, with_stray)
+    )
+    assert tuple(strayed) == pytest.approx(tuple(plain), rel=0.01)
+
+
+def test_same_day_triggering_is_recovered_and_an_unfinished_fit_says_so(spark):
+    random, rows = np.random.default_rng(3), []
+    for square, age in product(range(0, 160, 4), range(1, 61)):
+        total = generation = random.poisson(0.6)
+        while generation := random.poisson(0.4 * generation):
+            total += generation
+        rows += [(0, square, 0, age, int(total))] * bool(total)
+    counts = spark.createDataFrame(rows, "lat_floor int, lon_floor int, size int, age int, events long")
+    model = TriggerModel.fit(counts)
+    assert model.converged and model.triggered[0][0][0] == pytest.approx(0.4, abs=0.05)
+    assert not TriggerModel.fit(counts, max_passes=2).converged
+    positions = spark.createDataFrame([(1.0, 2.0), (3.0, 4.0)], "latitude double, longitude double")
+    assert [Zones.fit(positions, max_passes=passes).converged for passes in (1, 9)] == [False, True]

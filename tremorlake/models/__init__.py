@@ -1 +1,4 @@
 """Models fitted by passes of Spark aggregation. Each is a small dataclass that scores rows with native expressions."""
+
+# How often an iterative fit goes over its data at most, unless told otherwise. It reports whether that was enough.
+MAX_PASSES = 100

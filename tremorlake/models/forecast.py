@@ -4,8 +4,13 @@ A square's expected count on a day is its background rate plus the events trigge
 triggers depends on its size, on the days since, and on its *ring*: 0 for the same square, 1 for the eight around it.
 These weights are fitted by expectation-maximisation without assuming a shape for them, after Marsan and Lengliné,
 "Extending earthquakes' reach through cascading", 2008.
+
+A day's counts don't say which event came first. Same-day triggering is therefore fitted as a branching process within
+the square and day: of n events one must have another cause, and the others may each descend from any of the n.
 """
 
+from bisect import bisect_left, bisect_right
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
@@ -18,18 +23,20 @@ from pyspark.sql import functions as F
 
 from tremorlake.functions.events import event_date, has_plausible_magnitude, on_the_map
 from tremorlake.functions.geo import square_index
+from tremorlake.models import MAX_PASSES
 from tremorlake.operators.history import last_deliveries
 from tremorlake.operators.keyed import union_all
 from tremorlake.schemas import DOUBLE, INT, POSITION, record
 from tremorlake.scratch import materialize
 from tremorlake.sources.literals import small_table
 
-HISTORY_DAYS = 365
 HORIZON_DAYS = 7
 # Magnitudes at which the next size class begins. An event without a usable magnitude is in the smallest.
 SIZE_EDGES = (3.0, 5.0)
 # Days after an event, both ends included, that share one weight.
-LAGS = ((1, 1), (2, 3), (4, 7), (8, 28))
+LAGS = ((0, 0), (1, 1), (2, 3), (4, 7), (8, 28))
+# A day with less than this share of a typical day's events wasn't followed by the feed; its events came as stragglers.
+COVERED_SHARE = 0.1
 
 _AREA = ("lat_floor", "lon_floor")
 _SQUARES_IN_RING = (1, 8)
@@ -40,11 +47,10 @@ _LONGEST_LAG = LAGS[-1][1]
 
 # The share of all events first put down to chance and to the background; the rest is spread over the triggers.
 _FIRST_SHARES = (0.01, 0.7)
-_MAX_PASSES = 30
 _LEAST_GAIN_PER_EVENT = 2e-4
 
 
-def daily_counts(events: DataFrame, today: date, history_days: int = HISTORY_DAYS) -> DataFrame:
+def daily_counts(events: DataFrame, today: date) -> DataFrame:
     """Distinct ``events`` per square, ``size`` class and ``age`` in days, from yesterday back."""
     latest = last_deliveries(events, *POSITION, "time_ms", "magnitude").where(on_the_map())
     magnitude = F.when(has_plausible_magnitude(), F.col("magnitude"))
@@ -54,33 +60,39 @@ def daily_counts(events: DataFrame, today: date, history_days: int = HISTORY_DAY
         F.zeroifnull(sum((magnitude >= edge).cast("int") for edge in SIZE_EDGES)).alias("size"),
         F.datediff(F.lit(today), event_date()).alias("age"),
     )
-    recent = binned.where(F.col("age").between(1, history_days))
-    return recent.groupBy(binned.columns).agg(F.count("*").alias("events"))
+    return binned.where(F.col("age") >= 1).groupBy(binned.columns).agg(F.count("*").alias("events"))
 
 
 @dataclass(frozen=True)
 class TriggerModel:
-    """``triggered[ring][size][lag]`` is the events per day that one event adds to one square of that ring."""
+    """``triggered[ring][size][lag]`` is the events per day that one event adds to one square of that ring.
+
+    ``covered`` are the ages of the days that the feed followed. Events of any other day can trigger, but say nothing
+    about rates. ``converged`` is false if the fit was still improving after its last of ``passes``.
+    """
 
-    days: int
+    covered: list[int]
     size_shares: list[float]
     background_weight: float
     triggered: list[list[list[float]]]
+    passes: int = 0
+    converged: bool = True
 
     @classmethod
-    def fit(cls, counts: DataFrame) -> Self:
+    def fit(cls, counts: DataFrame, max_passes: int = MAX_PASSES) -> Self:
         """Fit on stored ``daily_counts``. Each pass is one sum over the square-days that had events."""
         totals = counts.groupBy("age", "size").agg(F.sum("events").alias("events")).collect()
         if not totals:
-            return cls(1, [0.0] * len(_SIZES), 0.0, np.zeros(_WEIGHT_SHAPE).tolist())
-        days = max(row.age for row in totals)
+            return cls([], [0.0] * len(_SIZES), 0.0, np.zeros(_WEIGHT_SHAPE).tolist())
+        covered = _covered_days(totals)
         by_size = np.array([sum(row.events for row in totals if row.size == size) for size in _SIZES])
 
-        observed = materialize(_observed_days(counts, days))
-        quiet_events = observed.agg(F.sum("quiet_events")).first()[0]
-        exposure = np.array([_SQUARES_ON_GLOBE * days, quiet_events, *_trigger_exposure(totals).flat])
-        _, background, *triggered = _maximise_likelihood(observed, exposure, by_size.sum()).tolist()
-        return cls(days, (by_size / by_size.sum()).tolist(), background, np.reshape(triggered, _WEIGHT_SHAPE).tolist())
+        observed = materialize(_observed_days(counts, covered))
+        events, quiet_events = observed.agg(F.sum("events"), F.sum("quiet_events")).first()
+        exposure = np.array([_SQUARES_ON_GLOBE * len(covered), quiet_events, *_trigger_exposure(totals, covered).flat])
+        weights, passes, converged = _maximise_likelihood(observed, exposure, events, max_passes)
+        triggered = weights[2:].reshape(_WEIGHT_SHAPE).tolist()
+        return cls(covered, (by_size / by_size.sum()).tolist(), float(weights[1]), triggered, passes, converged)
 
     def forecast(self, counts: DataFrame, today: date) -> DataFrame:
         """Expected events per square in the week from ``today``, for the squares with or beside recent events."""
@@ -94,10 +106,10 @@ class TriggerModel:
 
         events = F.col("events")
         last_week = F.when((F.col("ring") == 0) & (F.col("age") <= HORIZON_DAYS), events)
-        background = F.col("quiet_events") * (self.background_weight * float(family.sum()) / self.days)
+        background = F.col("quiet_events") * (self.background_weight * float(family.sum()) / max(len(self.covered), 1))
         parts = [
             triggers.select(*_AREA, last_week.alias("last_week"), (events * F.col("gain")).alias("triggered")),
-            _quiet_days(counts, self.days).select(*_AREA, background.alias("background")),
+            _quiet_days(counts, self.covered).select(*_AREA, background.alias("background")),
         ]
         sums = [F.zeroifnull(F.sum(name)).alias(f"{name}_events") for name in ("last_week", "background", "triggered")]
         week = [F.lit(today).alias("first_day"), F.lit(today + timedelta(days=HORIZON_DAYS - 1)).alias("last_day")]
@@ -117,9 +129,10 @@ class TriggerModel:
         The forecast counts these descendants in the event's own square.
         """
         children = np.einsum("r,s,rsd->d", _SQUARES_IN_RING, self.size_shares, self._weights_by_day())
+        same_day = np.dot(self.size_shares, np.array(self.triggered)[0, :, 0])
         family = np.ones(HORIZON_DAYS)
         for day in reversed(range(HORIZON_DAYS)):
-            family[day] += children[1 : HORIZON_DAYS - day] @ family[day + 1 :]
+            family[day] = (1 + children[1 : HORIZON_DAYS - day] @ family[day + 1 :]) / (1 - same_day)
         return family
 
 
@@ -139,44 +152,66 @@ def _with_neighbours(counts: DataFrame) -> DataFrame:
     return moved.where(F.col("lat_floor").between(-90, 89)).drop("north", "east")
 
 
-def _quiet_days(counts: DataFrame, days: int) -> DataFrame:
-    """Each square-day's ``quiet_events``: its count, cut to what the square's median day could plausibly reach.
+def _covered_days(totals: Sequence[Row]) -> list[int]:
+    """The typical day is the one that the median event falls on, so no number of stragglers can shift it far."""
+    per_day = Counter()
+    for row in totals:
+        per_day[row.age] += row.events
+    ordered = np.sort(list(per_day.values()))
+    typical = ordered[np.searchsorted(np.cumsum(ordered), ordered.sum() / 2)]
+    return sorted(age for age, events in per_day.items() if events >= COVERED_SHARE * typical)
+
+
+def _quiet_days(counts: DataFrame, covered: Sequence[int]) -> DataFrame:
+    """Each covered square-day's ``quiet_events``: its count, cut to what the median day could plausibly reach.
 
-    Their mean is the square's background rate, which a burst hardly raises. A window holds at most ``days`` rows.
+    Their mean is the square's background rate, which a burst hardly raises. A window holds one row per day at most.
     """
-    square_days = counts.groupBy(*_AREA, "age").agg(F.sum("events").alias("events"))
+    square_days = counts.where(F.col("age").isin(covered)).groupBy(*_AREA, "age").agg(F.sum("events").alias("events"))
     busiest_first = Window.partitionBy(*_AREA).orderBy(F.desc("events"))
     all_days = busiest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    median = F.zeroifnull(F.nth_value("events", days // 2 + 1).over(all_days))
+    median = F.zeroifnull(F.nth_value("events", len(covered) // 2 + 1).over(all_days))
     return square_days.withColumn("quiet_events", F.least("events", median + 3 * F.sqrt(median) + 3))
 
 
-def _observed_days(counts: DataFrame, days: int) -> DataFrame:
-    """The square-days with events, and their ``causes``: a constant, the background and the earlier events."""
+def _observed_days(counts: DataFrame, covered: Sequence[int]) -> DataFrame:
+    """The square-days with events, and their ``causes``: a constant, the background and the earlier events.
+
+    A square-day's first event has a row of its own, without the causes of the same day.
+    """
     kinds = {
         f"ring_{ring}_size_{size}": F.when((F.col("ring") == ring) & (F.col("size") == size), F.col("events"))
         for ring, size in product(_RINGS, _SIZES)
     }
     nearby = _with_neighbours(counts).groupBy(*_AREA, "age").agg(*[F.sum(v).alias(name) for name, v in kinds.items()])
-    timeline = nearby.join(_quiet_days(counts, days), [*_AREA, "age"], "left")
+    timeline = nearby.join(_quiet_days(counts, covered), [*_AREA, "age"], "left")
     square = Window.partitionBy(*_AREA)
     earlier = [F.sum(name).over(square.orderBy("age").rangeBetween(*lag)) for name in kinds for lag in LAGS]
     # A day is left out of its own background, or the background would explain it in hindsight.
-    background = (F.sum("quiet_events").over(square) - F.col("quiet_events")) / max(days - 1, 1)
+    background = (F.sum("quiet_events").over(square) - F.col("quiet_events")) / max(len(covered) - 1, 1)
     causes = F.array(F.lit(1.0), background, *[F.zeroifnull(cause).cast("double") for cause in earlier])
-    return timeline.select("events", "quiet_events", causes.alias("causes")).where(F.col("events").isNotNull())
+    days = timeline.select("events", "quiet_events", causes.alias("causes")).where(F.col("events").isNotNull())
+    same_day = [2 + place * len(LAGS) for place in range(len(kinds))]
+    others = F.transform("causes", lambda cause, place: F.when(place.isin(same_day), 0.0).otherwise(cause))
+    first = F.struct(F.lit(1).cast("long").alias("events"), "quiet_events", others.alias("causes"))
+    rest = F.struct((F.col("events") - 1).alias("events"), F.lit(0.0).alias("quiet_events"), "causes")
+    return days.select(F.inline(F.array(first, rest))).where(F.col("events") > 0)
 
 
-def _trigger_exposure(totals: Sequence[Row]) -> np.ndarray:
-    """For each weight, the observed square-days on which it applied, counted once per triggering event."""
+def _trigger_exposure(totals: Sequence[Row], covered: Sequence[int]) -> np.ndarray:
+    """For each weight, the covered square-days on which it applied, counted once per triggering event."""
     exposure = np.zeros(_WEIGHT_SHAPE)
     for row in totals:
-        days_seen = [max(min(last, row.age - 1) - first + 1, 0) for first, last in LAGS]
+        days_seen = [bisect_right(covered, row.age - near) - bisect_left(covered, row.age - far) for near, far in LAGS]
         exposure[:, row.size] += row.events * np.outer(_SQUARES_IN_RING, days_seen)
+    # Neighbouring squares would each explain the other's events of the same day.
+    exposure[1:, :, 0] = 0
     return exposure
 
 
-def _maximise_likelihood(observed: DataFrame, exposure: np.ndarray, events: int) -> np.ndarray:
+def _maximise_likelihood(
+    observed: DataFrame, exposure: np.ndarray, events: int, max_passes: int
+) -> tuple[np.ndarray, int, bool]:
     """Share every event among its causes in proportion to their rates, then set each weight to match its share."""
     triggers = len(exposure) - len(_FIRST_SHARES)
     shares = np.array([*_FIRST_SHARES, *[(1 - sum(_FIRST_SHARES)) / triggers] * triggers])
@@ -186,11 +221,11 @@ def _maximise_likelihood(observed: DataFrame, exposure: np.ndarray, events: int)
     credits = F.array(*[F.expr(f"sum(events * causes[{index}] / rate)") for index in range(len(exposure))])
     log_likelihood = F.sum(F.col("events") * F.log("rate"))
     previous = -np.inf
-    for _ in range(_MAX_PASSES):
+    for passes in range(1, max_passes + 1):
         rate = F.expr(" + ".join(f"causes[{index}] * {weight!r}D" for index, weight in enumerate(weights.tolist())))
         credit, likelihood = observed.withColumn("rate", rate).agg(credits, log_likelihood).first()
         weights = weights * np.array(credit) * per_exposure
         if likelihood - previous < _LEAST_GAIN_PER_EVENT * events:
-            break
+            return weights, passes, True
         previous = likelihood
-    return weights
+    return weights, max_passes, False

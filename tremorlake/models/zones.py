@@ -8,12 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tremorlake.functions.geo import on_globe, sphere_point, square_index
+from tremorlake.models import MAX_PASSES
 from tremorlake.operators.history import last_deliveries
 
 ZONE_COUNT = 20
 
 _SEED_SQUARE_DEGREES = 10
-_MAX_PASSES = 25
 _LEAST_GAIN = 0.002
 # Positions are summed as whole multiples of this, so the centres don't depend on the order of the rows.
 _RESOLUTION = 1e-12
@@ -26,12 +26,14 @@ def epicentres(events: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Zones:
-    """The ``(latitude, longitude)`` of each zone's centre."""
+    """The ``(latitude, longitude)`` of each zone's centre, and whether the fit had ``converged`` after ``passes``."""
 
     centres: list[list[float]]
+    passes: int = 0
+    converged: bool = True
 
     @classmethod
-    def fit(cls, positions: DataFrame, count: int = ZONE_COUNT) -> Self:
+    def fit(cls, positions: DataFrame, count: int = ZONE_COUNT, max_passes: int = MAX_PASSES) -> Self:
         """Start from the middles of the fullest ten-degree squares; every pass then lowers the squared distances.
 
         A pass is one aggregation over ``positions``, which should therefore be stored.
@@ -47,17 +49,18 @@ class Zones:
         points = positions.withColumns(sphere_point())
         sums = [F.sum((F.col(axis) / _RESOLUTION).cast("long").cast("decimal(14,0)")) for axis in "xyz"]
         previous_cost = np.inf
-        for remaining in reversed(range(_MAX_PASSES)):
+        for passes in range(1, max_passes + 1):
             zones = sorted(points.groupBy(_nearest(vectors).alias("zone")).agg(F.count("*"), *sums).collect())
             vectors = vectors[[row.zone for row in zones]]
             totals = np.array([row[2:] for row in zones], dtype=float) * _RESOLUTION
             cost = 2 * max(sum(row[1] for row in zones) - (totals * vectors).sum(), 0)
-            if not remaining or cost >= previous_cost * (1 - _LEAST_GAIN):
+            converged = bool(cost >= previous_cost * (1 - _LEAST_GAIN))
+            if converged or passes == max_passes:
                 break
             previous_cost = cost
             lengths = np.linalg.norm(totals, axis=1, keepdims=True)
             vectors = np.divide(totals, lengths, out=vectors, where=lengths > 0)
-        return cls(_to_degrees(vectors).tolist())
+        return cls(_to_degrees(vectors).tolist(), passes, converged)
 
     def assign(self, positions: DataFrame) -> DataFrame:
         """Add the nearest ``zone`` and its centre to rows with a latitude and longitude; null if there is no zone."""

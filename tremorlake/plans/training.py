@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tremorlake.functions.events import event_time
 from tremorlake.functions.times import as_utc
+from tremorlake.models import MAX_PASSES
 from tremorlake.models.blasts import BlastModel, area_under_roc, labelled_events
 from tremorlake.models.forecast import TriggerModel, daily_counts
 from tremorlake.models.temperature import TemperatureModel, observed_temperatures
@@ -31,10 +32,18 @@ class Evaluation:
     metrics: dict[str, float | None]
 
 
-def learn_zones(events: DataFrame, model_path: str) -> DataFrame:
+def _report_fit(name: str, model: Zones | TriggerModel) -> None:
+    if model.converged:
+        log.info("the %s converged in %d passes", name, model.passes)
+    else:
+        log.warning("the %s hadn't converged after %d passes; allow more with max_passes", name, model.passes)
+
+
+def learn_zones(events: DataFrame, model_path: str, max_passes: int = MAX_PASSES) -> DataFrame:
     """Every event with its zone and that zone's centre."""
     positions = materialize(epicentres(events))
-    zones = Zones.fit(positions)
+    zones = Zones.fit(positions, max_passes=max_passes)
+    _report_fit("zones", zones)
     save_model(events.sparkSession, zones, model_path)
     return zones.assign(positions)
 
@@ -66,9 +75,10 @@ def learn_blasts(events: DataFrame, train_before: datetime, model_path: str) ->
     return Evaluation(scored, metrics)
 
 
-def forecast_week(events: DataFrame, today: date, model_path: str) -> DataFrame:
+def forecast_week(events: DataFrame, today: date, model_path: str, max_passes: int = MAX_PASSES) -> DataFrame:
     """Expected events per square for the seven days from ``today``, learned from the days before it."""
     counts = materialize(daily_counts(events, today))
-    model = TriggerModel.fit(counts)
+    model = TriggerModel.fit(counts, max_passes)
+    _report_fit("forecast", model)
     save_model(events.sparkSession, model, model_path)
     return model.forecast(counts, today)
