@@ -159,3 +159,30 @@ def test_the_sample_keeps_quiet_areas_and_gives_every_marker_the_same_chance(spa
             row.magnitude < 100 for row in maps.stratified_sample(rows, JANUARY, seed=seed).where("y = 1").collect()
         )
     assert drawn[True] == pytest.approx(drawn[False], rel=0.3)
+
+
+@pytest.mark.parametrize(
+    "panel",
+    [
+        queries.event_geomap,
+        queries.avg_magnitude_over_time,
+        queries.magnitude_distribution,
+        queries.temperature_vs_magnitude,
+    ],
+)
+def test_named_panels_prune_a_snapshot_that_is_partitioned_by_date(spark, tmp_path, panel):
+    rows = frame(spark, [layer_row("in", temperature_2m=1.0), layer_row("out", "2023-06-01 10:00:00")], GOLD)
+    rows.write.partitionBy("quake_date").parquet(str(tmp_path / "gold_quakes.parquet"))
+    shown = panel(spark, str(tmp_path))
+    assert shown.count() == 1 and "PartitionFilters: [(((quake_date" in executed_plan(shown)
+
+
+def test_periods_meet_without_overlap_and_an_empty_one_is_listed(spark):
+    times = ["2024-01-29 00:00:00", "2024-01-30 00:00:00", "2024-01-30 00:00:00", "2024-01-31 00:00:00", None]
+    gold = frame(spark, [layer_row("a", time) for time in times], GOLD)
+    counts = "days", "period", "row_count", "event_count"
+    assert bag(dashboard.compare_periods(gold, lookback_bounds(NOW, 1)), *counts) == [
+        (1, "current", 3, 2),
+        (1, "previous", 1, 1),
+    ]
+    assert bag(dashboard.compare_periods(gold, lookback_bounds(NOW, 2)), *counts)[1] == (2, "previous", 0, 0)

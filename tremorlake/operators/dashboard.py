@@ -2,12 +2,16 @@
 
 from collections.abc import Sequence
 from datetime import timedelta
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tremorlake.functions.events import has_position, magnitude_label
 from tremorlake.functions.times import DAY, TimeRange, lookback_bounds, time_bucket
+from tremorlake.operators.keyed import union_all
+from tremorlake.schemas import EVENT_KEY, TEXT, record
+from tremorlake.sources.literals import small_table
 
 PANEL_COLUMNS = ("latitude", "longitude", "magnitude", "quake_time", "temperature_2m")
 ZOOM_WIDTHS_MINUTES = (15, 60, 360, 1440, 10080)
@@ -62,6 +66,29 @@ def daily_overview(gold: DataFrame, time_range: TimeRange | None = None) -> Data
     ).orderBy("quake_day")
 
 
+def with_previous_period(time_range: TimeRange) -> TimeRange:
+    """The range and the equally long period before it, as one."""
+    return TimeRange(time_range.start - (time_range.end - time_range.start), time_range.end)
+
+
+def compare_periods(gold: DataFrame, time_range: TimeRange | None = None) -> DataFrame:
+    """One row for the ``current`` range and one for the ``previous`` period, which lacks its end, even if empty."""
+    current = time_range or lookback_bounds()
+    period = F.when(F.col("quake_time") >= current.start, "current").otherwise("previous").alias("period")
+    rows = time_filter(gold, with_previous_period(current)).select(period, *EVENT_KEY, "magnitude", "temperature_2m")
+    # A blank row per period keeps an empty one in the result; it has no time, and so isn't counted.
+    blanks = small_table(gold.sparkSession, [("current",), ("previous",)], record(period=TEXT))
+    totals = union_all([rows, blanks]).groupBy("period").agg(
+        F.count("quake_time").alias("row_count"),
+        F.count_distinct(*EVENT_KEY).alias("event_count"),
+        F.avg("magnitude").alias("avg_magnitude"),
+        F.max("magnitude").alias("max_magnitude"),
+        F.avg("temperature_2m").alias("avg_temperature"),
+    )
+    days = ceil((current.end - current.start) / DAY)
+    return totals.select(F.lit(current.end).alias("range_end"), F.lit(days).alias("days"), "*")
+
+
 def magnitude_by_time_bucket(gold: DataFrame, widths_minutes: Sequence[int] = ZOOM_WIDTHS_MINUTES) -> DataFrame:
     """The trend at every zoom level. Gold is reduced to the finest buckets once, and the others are rolled up."""
     finest = min(widths_minutes)

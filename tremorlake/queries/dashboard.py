@@ -1,52 +1,60 @@
 """The dashboard. A query with a ``time_range`` defaults to the 30 days before the snapshot was taken."""
 
-from datetime import datetime
+from collections.abc import Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tremorlake.functions.times import DAY, TimeRange, lookback_bounds
 from tremorlake.operators import dashboard, maps, rankings, statistics
+from tremorlake.operators.keyed import union_all
 from tremorlake.plans import reports
 from tremorlake.queries.replay import SNAPSHOT_TIME, new_lake
 from tremorlake.sources.snapshot import Snapshot
 from tremorlake.sources.tables import read_gold
 
 LAST_30_DAYS = lookback_bounds(SNAPSHOT_TIME)
+MONTH_WEEK_AND_DAY = (
+    LAST_30_DAYS,
+    lookback_bounds(SNAPSHOT_TIME, 7),
+    lookback_bounds(datetime(2024, 1, 12, 12, tzinfo=UTC), 1),
+)
 
 
 def _gold_name(spark: SparkSession, data_dir: str) -> str:
     return Snapshot(spark, data_dir).view("gold_quakes")
 
 
-def _gold(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_gold(spark, _gold_name(spark, data_dir))
+def _gold(spark: SparkSession, data_dir: str, time_range: TimeRange | None = None) -> DataFrame:
+    by_date = Snapshot(spark, data_dir).is_partitioned("gold_quakes", "quake_date")
+    return read_gold(spark, _gold_name(spark, data_dir), time_range, by_date)
 
 
 def event_geomap(spark: SparkSession, data_dir: str, time_range: TimeRange = LAST_30_DAYS) -> DataFrame:
     """The map: where and when events occurred."""
-    return dashboard.event_geomap(_gold(spark, data_dir), time_range)
+    return dashboard.event_geomap(_gold(spark, data_dir, time_range), time_range)
 
 
 def avg_magnitude_over_time(spark: SparkSession, data_dir: str, time_range: TimeRange = LAST_30_DAYS) -> DataFrame:
     """The trend: each day's mean magnitude."""
-    return dashboard.avg_magnitude_over_time(_gold(spark, data_dir), time_range)
+    return dashboard.avg_magnitude_over_time(_gold(spark, data_dir, time_range), time_range)
 
 
 def magnitude_distribution(spark: SparkSession, data_dir: str, time_range: TimeRange = LAST_30_DAYS) -> DataFrame:
     """The bar chart: rows per exact magnitude."""
-    return dashboard.magnitude_distribution(_gold(spark, data_dir), time_range)
+    return dashboard.magnitude_distribution(_gold(spark, data_dir, time_range), time_range)
 
 
 def magnitude_distribution_binned(
     spark: SparkSession, data_dir: str, time_range: TimeRange = LAST_30_DAYS
 ) -> DataFrame:
     """The histogram: rows per tenth of a magnitude."""
-    return dashboard.magnitude_distribution(_gold(spark, data_dir), time_range, binned=True)
+    return dashboard.magnitude_distribution(_gold(spark, data_dir, time_range), time_range, binned=True)
 
 
 def temperature_vs_magnitude(spark: SparkSession, data_dir: str, time_range: TimeRange = LAST_30_DAYS) -> DataFrame:
     """The table: temperature beside magnitude, hottest first."""
-    return dashboard.temperature_vs_magnitude(_gold(spark, data_dir), time_range)
+    return dashboard.temperature_vs_magnitude(_gold(spark, data_dir, time_range), time_range)
 
 
 def dashboard_refresh_export(spark: SparkSession, data_dir: str, time_range: TimeRange = LAST_30_DAYS) -> DataFrame:
@@ -67,17 +75,17 @@ def magnitude_by_time_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def magnitude_trend_rolling(spark: SparkSession, data_dir: str, time_range: TimeRange = LAST_30_DAYS) -> DataFrame:
     """The trend for every day before the range's last, with a trailing week's mean and each event counted once."""
-    return statistics.rolling_trend(_gold(spark, data_dir), time_range.start.date(), time_range.end.date() - DAY)
+    return statistics.rolling_trend(_gold(spark, data_dir, time_range), time_range.start.date(), time_range.end.date() - DAY)
 
 
 def geomap_grid_levels(spark: SparkSession, data_dir: str, time_range: TimeRange = LAST_30_DAYS) -> DataFrame:
     """The map as grid squares of ten, one and a tenth of a degree."""
-    return maps.grid_levels(_gold(spark, data_dir), time_range)
+    return maps.grid_levels(_gold(spark, data_dir, time_range), time_range)
 
 
 def geomap_stratified_sample(spark: SparkSession, data_dir: str, time_range: TimeRange = LAST_30_DAYS) -> DataFrame:
     """The map thinned to 50 markers per area, so that quiet areas keep theirs."""
-    return maps.stratified_sample(_gold(spark, data_dir), time_range)
+    return maps.stratified_sample(_gold(spark, data_dir, time_range), time_range)
 
 
 def most_recent_quakes(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME) -> DataFrame:
@@ -99,14 +107,14 @@ def magnitude_by_temperature_band(
     spark: SparkSession, data_dir: str, time_range: TimeRange = LAST_30_DAYS
 ) -> DataFrame:
     """The temperature table summed up in five-degree bands."""
-    return statistics.magnitude_by_temperature_band(_gold(spark, data_dir), time_range)
+    return statistics.magnitude_by_temperature_band(_gold(spark, data_dir, time_range), time_range)
 
 
 def weather_magnitude_correlation(
     spark: SparkSession, data_dir: str, time_range: TimeRange = LAST_30_DAYS
 ) -> DataFrame:
     """How strongly magnitude correlates with temperature, humidity and wind."""
-    return statistics.weather_magnitude_correlation(_gold(spark, data_dir), time_range)
+    return statistics.weather_magnitude_correlation(_gold(spark, data_dir, time_range), time_range)
 
 
 def approx_measure_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,3 +126,11 @@ def approx_daily_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a sketch of each day's events, and estimate from these the events per day, per month and overall."""
     sketches = reports.store_event_sketches(_gold(spark, data_dir), f"{new_lake(spark).derived}/event_sketches")
     return statistics.events_per_period(sketches)
+
+
+def dashboard_period_comparison(
+    spark: SparkSession, data_dir: str, time_ranges: Sequence[TimeRange] = MONTH_WEEK_AND_DAY
+) -> DataFrame:
+    """Each time range beside the equally long period before it."""
+    spans = ((time_range, dashboard.with_previous_period(time_range)) for time_range in time_ranges)
+    return union_all([dashboard.compare_periods(_gold(spark, data_dir, both), current) for current, both in spans])

@@ -119,3 +119,17 @@ SELECT measure, count(x) AS pairs,
     if(min(x) < max(x) AND min(y) < max(y), corr(x, y), NULL) AS spearman
 FROM (SELECT unnest(string_split('{MEASURES}', ', ')) AS measure) LEFT JOIN ranked USING (measure) GROUP BY measure
 """
+
+DASHBOARD_PERIOD_COMPARISON = """
+WITH ranges(range_end, days) AS (
+    VALUES (TIMESTAMP '2024-01-31', 30), (TIMESTAMP '2024-01-31', 7), (TIMESTAMP '2024-01-12 12:00:00', 1)
+), periods AS (
+    SELECT *, range_end - to_days(days) AS start, unnest(['current', 'previous']) AS period FROM ranges
+)
+SELECT range_end, days, period, count(quake_time) AS row_count,
+    count(DISTINCT (id, quake_time)) FILTER (id IS NOT NULL) AS event_count, avg(magnitude) AS avg_magnitude,
+    max(magnitude) AS max_magnitude, avg(temperature_2m) AS avg_temperature
+FROM periods LEFT JOIN gold_quakes
+    ON quake_time BETWEEN start - to_days(days) AND range_end AND (quake_time >= start) = (period = 'current')
+GROUP BY ALL
+"""
