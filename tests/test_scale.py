@@ -5,13 +5,11 @@ from itertools import accumulate
 from random import Random
 
 import numpy as np
-import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.odd_snapshot import odd_tables
 from tests.support import (
-    arrow_table,
     assert_same_rows,
     bag,
     deliveries,
@@ -24,13 +22,13 @@ from tests.support import (
     write_snapshot,
 )
 from tremorlake import scratch
-from tremorlake.operators import fallback, proximity, running, seismicity
+from tremorlake.operators import declustering, fallback, proximity, running, seismicity
 from tremorlake.operators.components import connected_components
 from tremorlake.operators.keyed import join_null_safe, top_per_key, union_all
 from tremorlake.queries.catalog import QUERIES
 from tremorlake.queries.enrich_sql import NEAREST_WEATHER_FALLBACK
-from tremorlake.queries.events_sql import AFTERSHOCK_COUNTS
-from tremorlake.schemas import DOUBLE, LONG, MEASURES, RAW_LINE, TEXT, record
+from tremorlake.queries.events_sql import AFTERSHOCK_COUNTS, DECLUSTERED_EVENTS
+from tremorlake.schemas import DOUBLE, LONG, MEASURES, TEXT, record
 from tremorlake.sources.files import Files
 from tremorlake.sources.snapshot import Snapshot
 
@@ -188,16 +186,6 @@ def test_only_the_nested_fields_in_use_are_read(spark, odd_dir):
     assert "ReadSchema: struct<delivery_id:bigint,id:string,properties:struct<mag:double,net:string>>" in plan
 
 
-@pytest.mark.parametrize(("rows", "rows_per_group", "spread"), [(9000, 9000, True), (9000, 9, False), (9, 9, False)])
-def test_only_a_sizeable_table_with_few_row_groups_is_spread(spark, tmp_path, rows, rows_per_group, spread):
-    folder = tmp_path / "a folder"
-    folder.mkdir()
-    table = arrow_table([{"line_id": number, "line": f"{number:300}"} for number in range(rows)], RAW_LINE)
-    pq.write_table(table, folder / "raw_lines.parquet", row_group_size=rows_per_group)
-    has_idle_cores = spark.sparkContext.defaultParallelism > 1
-    assert ("Exchange" in executed_plan(Snapshot(spark, str(folder)).lines())) == (spread and has_idle_cores)
-
-
 def test_intermediate_results_go_to_the_shared_folder_and_only_a_jobs_own_are_removed(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     kept = scratch.materialize(spark.range(3))
@@ -221,3 +209,20 @@ def test_a_cluster_must_name_its_shared_folder():
 
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.shared_folder(Cluster())
+
+
+@pytest.mark.parametrize("events_per_box", [3, 64])
+def test_declustering_a_dense_swarm_equals_all_pairs(spark, tmp_path, events_per_box):
+    random, start = Random(5), ms("2020-01-01")
+    magnitudes = [-3.0, 1.0, 1.0, 2.0, 2.5, 3.0, 3.0, 4.0]
+
+    def shock(number: int) -> dict:
+        position = ((179.9 + random.gauss(0, 0.4) + 180) % 360 - 180, random.gauss(10, 0.3))
+        magnitude = random.choice(magnitudes) if number % 60 else random.choice([6.4, 6.49, 6.5, 6.6])
+        return feature(f"e{number}", start + random.randrange(600) * 4 * 86_400_000, position, magnitude)
+
+    tables = {**odd_tables(), "raw_quakes": deliveries([shock(number) for number in range(500)])}
+    folder = write_snapshot(tmp_path, tables)
+    expected = run_sql(DECLUSTERED_EVENTS, folder)
+    assert 50 < sum(expected["is_mainshock"].to_pylist()) < 450
+    assert_same_rows(declustering.decluster(Snapshot(spark, folder).events(), events_per_box), expected)

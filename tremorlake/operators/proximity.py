@@ -9,6 +9,7 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 from functools import reduce
+from itertools import chain
 from operator import add
 
 from pyspark.sql import Column, DataFrame
@@ -68,12 +69,13 @@ def search_nearby(
     screen: Callable[[DataFrame], DataFrame],
     leaf_size: int,
     axes: Axes = SPACE_AND_TIME,
+    summarised: Sequence[str] = (),
 ) -> Nearby:
     """Every point within reach of each probe, once, as a pair or as part of a box. Both come from ``in_space_time``.
 
     ``screen`` gets one row per ``probe`` and box: its ``size``, the ``low`` and ``high`` ends of each column of
-    ``axes``, and the least and greatest distance, ``near`` and ``far``. It drops the boxes that can't matter, and
-    sets ``doubt`` to the axis to split, or to null to take a box whole.
+    ``axes`` and ``summarised``, and the least and greatest distance, ``near`` and ``far``. It drops the boxes that
+    can't matter, and sets ``doubt`` to the axis to split, or to null to take a box whole.
     """
     members = points.select(F.struct("*").alias("point"), _tile_of_point(reach).alias("box"))
     members = members.withColumn("parent", F.col("box"))
@@ -82,7 +84,7 @@ def search_nearby(
     split = in_doubt & (F.col("size") > leaf_size) & _on_doubtful_axis(axes, _has_extent)
     pairs, whole = [], []
     while True:
-        screened = screen(_boxes_in_reach(visits, members, reach, axes))
+        screened = screen(_boxes_in_reach(visits, members, reach, [*chain(*axes.values()), *summarised]))
         screened = materialize(screened.select("probe", "box", "size", "low", "high", "doubt", split.alias("split")))
         whole.append(screened.where(~in_doubt).select("probe", "size", "low", "high"))
         pairs.append(_open(screened.where(in_doubt & ~F.col("split")), members))
@@ -97,11 +99,11 @@ def search_nearby(
     return Nearby(union_all(pairs).withColumn("metres", metres).where(within), union_all(whole))
 
 
-def _boxes_in_reach(visits: DataFrame, members: DataFrame, reach: Reach, axes: Axes) -> DataFrame:
+def _boxes_in_reach(visits: DataFrame, members: DataFrame, reach: Reach, bounded: Sequence[str]) -> DataFrame:
     """Each probe with those boxes of the ``parent`` it visits whose bounds come within its reach."""
 
     def corner(extreme: Callable[[str], Column]) -> Column:
-        return F.struct(*[extreme(f"point.{name}").alias(name) for names in axes.values() for name in names])
+        return F.struct(*[extreme(f"point.{name}").alias(name) for name in bounded])
 
     boxes = members.groupBy("parent", "box").agg(
         F.count("*").alias("size"), corner(F.min).alias("low"), corner(F.max).alias("high")

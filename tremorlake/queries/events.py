@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tremorlake.operators import history, seismicity
+from tremorlake.operators import declustering, history, seismicity
 from tremorlake.plans.reports import store_current_versions
 from tremorlake.queries.replay import new_lake
 from tremorlake.sources.snapshot import Snapshot
@@ -51,3 +51,8 @@ def swarm_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def activity_spike_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which an area was far more active than in the week before."""
     return seismicity.activity_spike_days(Snapshot(spark, data_dir).table("gold_quakes"))
+
+
+def declustered_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every event as a mainshock, or with the larger event that it follows and the mainshock behind that."""
+    return declustering.decluster(Snapshot(spark, data_dir).events())

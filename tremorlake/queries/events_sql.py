@@ -129,3 +129,20 @@ WITH {GOLD}, days AS (
 )
 SELECT * FROM compared WHERE events >= 5 AND 7 * events > 3 * prior_events
 """
+
+DECLUSTERED_EVENTS = f"""
+WITH RECURSIVE {LAST_DELIVERIES}, events AS (
+    SELECT id, latitude, longitude, time_ms, magnitude, 1000 * pow(10, 0.1238 * magnitude + 0.983) AS reach_m,
+        86400000 * pow(10, if(magnitude < 6.5, 0.5409 * magnitude - 0.547, 0.032 * magnitude + 2.7389)) AS reach_ms
+    FROM last_deliveries WHERE {ON_GLOBE} AND time_ms <> 0 AND magnitude BETWEEN -3 AND 10
+), parents AS (
+    SELECT e.id, p.id AS parent_id FROM events e JOIN events p ON p.time_ms < e.time_ms AND p.magnitude > e.magnitude
+    WHERE e.time_ms - p.time_ms <= p.reach_ms AND {metres("p", "e")} <= p.reach_m
+    QUALIFY row_number() OVER (PARTITION BY e.id ORDER BY p.magnitude DESC, p.time_ms, p.id) = 1
+), families(id, mainshock_id) AS (
+    SELECT id, id FROM events ANTI JOIN parents USING (id)
+    UNION ALL SELECT p.id, f.mainshock_id FROM families f JOIN parents p ON p.parent_id = f.id
+)
+SELECT id, magnitude, parent_id IS NULL AS is_mainshock, parent_id, mainshock_id
+FROM events JOIN families USING (id) LEFT JOIN parents USING (id)
+"""
