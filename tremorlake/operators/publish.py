@@ -83,3 +83,16 @@ def merge_effects(corrections: DataFrame, gold: DataFrame) -> DataFrame:
 def distinct_rows(gold: DataFrame) -> DataFrame:
     """Each distinct gold row with its number of ``copies``."""
     return gold.groupBy(*GOLD.names).agg(F.count("*").alias("copies"))
+
+
+def row_changes(wanted: DataFrame, stored: DataFrame) -> DataFrame:
+    """What turns ``stored`` into ``wanted``, both one row per id: an insert or update with the new row, or a delete.
+
+    ``previous_date`` is the date that an updated or deleted row was under.
+    """
+    new, old = F.col("new"), F.col("old")
+    sides = [rows.select("id", F.struct(*GOLD.names).alias(name)) for name, rows in (("new", wanted), ("old", stored))]
+    changed = sides[0].join(sides[1], "id", "full").where(~new.eqNullSafe(old))
+    change = F.when(old.isNull(), "insert").when(new.isNull(), "delete").otherwise("update")
+    rows = changed.select(change.alias("change"), F.coalesce(new, old).alias("row"), old["quake_date"].alias("was"))
+    return rows.select("change", "row.*", F.col("was").alias("previous_date"))

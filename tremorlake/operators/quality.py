@@ -8,6 +8,7 @@ from pyspark.sql.types import DataType, StructType
 
 from tremorlake.functions.events import PLAUSIBLE_MAGNITUDES, has_event_key
 from tremorlake.functions.times import utc_date
+from tremorlake.operators.keyed import join_null_safe
 from tremorlake.schemas import DOUBLE, EVENT_KEY, GOLD, MEASURES
 
 REQUIRED_COLUMNS = ("id", "quake_time", "latitude", "longitude")
@@ -149,3 +150,15 @@ def repeat_bias(gold: DataFrame) -> DataFrame:
         F.avg(magnitude).alias("event_mean"),
         F.max(rows).alias("max_rows_per_event"),
     )
+
+
+def growth_by_date(counts_before: DataFrame, gold: DataFrame) -> DataFrame:
+    """Each date of ``gold`` with its rows before, from a ``count`` per ``quake_date``, and a summary of it now."""
+    after = gold.groupBy("quake_date").agg(
+        F.count("*").alias("rows_after"),
+        F.count_distinct("id").alias("event_count"),
+        F.avg("magnitude").alias("avg_magnitude"),
+        F.avg("temperature_2m").alias("avg_temperature"),
+    )
+    both = join_null_safe(after, counts_before, ["quake_date"], "left")
+    return both.select("quake_date", F.zeroifnull("count").alias("rows_before"), *after.columns[1:])

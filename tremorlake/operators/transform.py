@@ -27,17 +27,20 @@ def filter_located(events: DataFrame) -> DataFrame:
     return events.where(F.col("has_coordinates") & F.col("time_ms").isNotNull())
 
 
-def standardize_events(events: DataFrame) -> DataFrame:
-    """Snap located events to their cell, and add their time in whole seconds and its date."""
+def standardize_columns() -> dict[str, Column]:
+    """An event's cell, its time in whole seconds, and that time's date."""
     quake_time = epoch_ms_to_second(F.col("time_ms"))
-    return filter_located(events).withColumns(
-        {
-            "latitude": snap_coordinate("latitude"),
-            "longitude": snap_coordinate("longitude"),
-            "quake_time": quake_time,
-            "quake_date": utc_date(quake_time),
-        }
-    )
+    return {
+        "latitude": snap_coordinate("latitude"),
+        "longitude": snap_coordinate("longitude"),
+        "quake_time": quake_time,
+        "quake_date": utc_date(quake_time),
+    }
+
+
+def standardize_events(events: DataFrame) -> DataFrame:
+    """The located events with their ``standardize_columns``."""
+    return filter_located(events).withColumns(standardize_columns())
 
 
 def filter_weather_keys(records: DataFrame) -> DataFrame:

@@ -1,12 +1,23 @@
 """Publishing to the gold table, repairing it and auditing it."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tremorlake.operators import quality
-from tremorlake.plans import publish
-from tremorlake.queries.replay import restore
+from tremorlake.plans import publish, revisions
+from tremorlake.queries.replay import SNAPSHOT_TIME, new_lake, restore
+from tremorlake.scratch import materialize
 from tremorlake.sources.snapshot import Snapshot
-from tremorlake.sources.tables import read_processed
+from tremorlake.sources.tables import CatalogTable, read_processed
+
+# When each run that follows the revisions takes place. The last one sees everything.
+_RUN_TIMES = (
+    datetime(2024, 1, 11, tzinfo=UTC),
+    datetime(2024, 1, 22, tzinfo=UTC),
+    SNAPSHOT_TIME,
+    datetime(9999, 1, 1, tzinfo=UTC),
+)
 
 
 def publish_gold_append(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,6 +56,26 @@ def compact_gold_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish.compact_gold(spark, restore(Snapshot(spark, data_dir), ["gold"]).gold)
 
 
+def publish_gold_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move gold into a table that the catalog manages, publish to it by name, and describe each of its dates."""
+    snapshot = Snapshot(spark, data_dir)
+    lake = restore(snapshot, ["gold"])
+    gold = CatalogTable(f"{lake.gold.name.partition('.')[0]}_managed.gold_quakes", database_location=lake.derived)
+    publish.move_to_catalog(spark, lake.gold.folder, gold)
+    before = materialize(gold.read(spark).groupBy("quake_date").count())
+    publish.publish_all(snapshot.table("processed_quakes"), gold)
+    return quality.growth_by_date(before, gold.read(spark))
+
+
+def sync_gold_with_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep gold at one current row per event through four runs, and list the changes that they log."""
+    snapshot, lake = Snapshot(spark, data_dir), new_lake(spark)
+    sync = revisions.GoldSync(lake.gold, f"{lake.derived}/sync")
+    for until in _RUN_TIMES:
+        sync.run(snapshot.events(), snapshot.table("weather_records"), until)
+    return sync.log.read(spark).drop("previous_date")
+
+
 def reconcile_processed_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per date, what is unpublished, what differs, and what only gold still has."""
     snapshot = Snapshot(spark, data_dir)

@@ -1,6 +1,15 @@
 """What the gold-table queries return, in DuckDB SQL."""
 
-from tremorlake.queries.common_sql import GOLD, GOLD_COLUMNS, MEASURES, PROCESSED
+from tremorlake.queries.common_sql import (
+    GOLD,
+    GOLD_COLUMNS,
+    HISTORY,
+    MEASURES,
+    PROCESSED,
+    cell_days,
+    current_versions,
+    utc,
+)
 
 _LAYERS = f"{GOLD}, {PROCESSED}"
 _SAME_KEY = "g.id IS NOT DISTINCT FROM p.id AND g.quake_time IS NOT DISTINCT FROM p.quake_time"
@@ -71,3 +80,34 @@ SELECT quake_day, CAST(sum(n) AS BIGINT) AS row_count, count(*) AS event_count,
     avg(mean) AS event_mean, max(n) AS max_rows_per_event
 FROM events GROUP BY quake_day
 """
+
+PUBLISH_GOLD_CATALOG = f"""
+WITH {_LAYERS}
+SELECT quake_date, count(*) FILTER (is_old) AS rows_before, count(*) AS rows_after, count(DISTINCT id) AS event_count,
+    avg(magnitude) AS avg_magnitude, avg(temperature_2m) AS avg_temperature
+FROM (SELECT *, true AS is_old FROM gold UNION ALL SELECT *, false FROM processed) GROUP BY quake_date
+"""
+
+
+def _gold_after(run: int, until: str) -> str:
+    """One row per event, rebuilt from everything that arrived before ``until``."""
+    events = f"(FROM history WHERE arrived_at < TIMESTAMP '{until}')"
+    records = f"(FROM weather_records WHERE {utc('written_at')} < TIMESTAMP '{until}')"
+    return f"""(
+    WITH {current_versions(events)}, {cell_days("current_versions", records)}
+    SELECT {run} AS run, id, struct_pack({GOLD_COLUMNS}) AS gold_row FROM pairs
+    QUALIFY row_number() OVER (
+        PARTITION BY id ORDER BY abs(epoch_us(weather_time) - time_ms * 1000), enrichment_key
+    ) = 1
+)"""
+
+
+_RUNS = map(_gold_after, range(1, 5), ("2024-01-11", "2024-01-22", "2024-01-31", "9999-01-01"))
+
+SYNC_GOLD_WITH_REVISIONS = f"""
+WITH {HISTORY}, states AS ({" UNION ALL ".join(_RUNS)})
+SELECT run, CASE WHEN was IS NULL THEN 'insert' WHEN gold_row IS NULL THEN 'delete' ELSE 'update' END AS change,
+    unnest(coalesce(gold_row, was))
+FROM states FULL JOIN (SELECT run + 1 AS run, id, gold_row AS was FROM states WHERE run < 4) USING (run, id)
+WHERE gold_row IS DISTINCT FROM was
+"""

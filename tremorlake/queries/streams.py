@@ -3,6 +3,7 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tremorlake.operators.ingest import parse_event_lines
 from tremorlake.queries.replay import SNAPSHOT_TIME, catch_up, new_lake, recorded_weather, restore
@@ -10,12 +11,12 @@ from tremorlake.schemas import WEATHER_RECORD
 from tremorlake.sources.landing import read_landing
 from tremorlake.sources.snapshot import Snapshot
 from tremorlake.sources.weather_store import read_weather
-from tremorlake.streaming import bursts, enrichment, gold, landing, pairs, versions
+from tremorlake.streaming import bursts, enrichment, gold, landing, pairs, versions, workflow
 
 
 def stream_landing_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliver the lines to the raw layer, and list it by folder."""
-    lake, lines = new_lake(spark), Snapshot(spark, data_dir).lines(streaming=True, to_parse=False)
+    lake, lines = new_lake(spark), Snapshot(spark, data_dir).lines(streaming=True)
     landing.stream_landing(lines, lake.landing, catch_up(lake)).awaitTermination()
     return read_landing(spark, lake.landing).select("folder", "line")
 
@@ -81,3 +82,16 @@ def stream_cell_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = bursts.BurstTables.under(f"{lake.derived}/bursts")
     bursts.stream_bursts(Snapshot(spark, data_dir).events(streaming=True), tables, catch_up(lake)).awaitTermination()
     return tables.read_bursts(spark)
+
+
+def stream_landing_to_gold(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME) -> DataFrame:
+    """Enrich, join and publish the landed lines in one stream, and summarise each date of the gold that results."""
+    snapshot = Snapshot(spark, data_dir)
+    lake, service = restore(snapshot, ["weather"]), recorded_weather(snapshot)
+    lines = snapshot.lines(streaming=True)
+    workflow.stream_to_gold(lines, lambda _: service, lake, catch_up(lake), now.date).awaitTermination()
+    return lake.gold.current_rows(spark).groupBy("quake_date").agg(
+        F.count("*").alias("gold_rows"),
+        F.avg("magnitude").alias("avg_magnitude"),
+        F.avg("temperature_2m").alias("avg_temperature"),
+    )

@@ -7,6 +7,7 @@ from tremorlake.queries.common_sql import (
     LINES,
     MEASURES,
     PROCESSED,
+    RECORD_COLUMNS,
     cell_days,
     current_versions,
     new_records,
@@ -64,3 +65,11 @@ SELECT latitude, longitude, min(event_time) AS first_time, max(event_time) AS la
     max(magnitude) AS max_magnitude
 FROM numbered GROUP BY latitude, longitude, burst HAVING events >= 3
 """
+
+STREAM_LANDING_TO_GOLD = f"""
+WITH {LINES}, {new_records("lines", "ASC")},
+store AS (SELECT {RECORD_COLUMNS} FROM weather_records UNION ALL SELECT {RECORD_COLUMNS} FROM new_records),
+{cell_days("lines", "store")}
+SELECT quake_date, count(*) AS gold_rows, avg(magnitude) AS avg_magnitude, avg(temperature_2m) AS avg_temperature
+FROM pairs GROUP BY quake_date
+"""
