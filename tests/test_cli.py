@@ -82,3 +82,26 @@ def test_a_snapshot_can_be_restored_and_queried(spark, lake, run, odd_dir, tmp_p
         spark,
     )
     assert spark.read.json(str(tmp_path / "out")).count() == 100
+
+
+def test_a_named_query_takes_a_range_and_a_lake(spark, lake, odd_dir, tmp_path):
+    query = ["query", "dashboard_period_comparison", "--snapshot", odd_dir, "--format", "json"]
+    cli.main([*query, "--now", "2024-01-20", "--days", "3", "--output", str(tmp_path / "out")], spark)
+    assert bag(spark.read.json(str(tmp_path / "out")), "days", "period") == [(3, "current"), (3, "previous")]
+    with pytest.raises(SystemExit, match="takes neither"):
+        cli.main(["query", "gold_column_profile", "--snapshot", odd_dir, "--days", "3"], spark)
+
+    named = ["--work-lake", str(tmp_path / "lake"), "--database", lake.gold.name.partition(".")[0]]
+    cli.main(["query", "publish_gold_append", "--snapshot", odd_dir, *named], spark)
+    assert not lake.gold.read(spark).isEmpty()
+
+
+def test_gold_moves_to_the_catalog_and_is_published_to_by_name(spark, lake, run):
+    managed = ["--gold-table", f"{lake.gold.name.partition('.')[0]}_managed.gold"]
+    run("ingest", *FEED)
+    run("stream", "gold", "--once", *WEATHER)
+    run("move-gold", *managed)
+    run("workflow", *managed)
+    run("publish", *managed)
+    run("dashboard", *managed)
+    assert (lake.gold.read(spark).count(), spark.table(managed[1]).count()) == (9, 27)

@@ -1,9 +1,11 @@
 """The command line: one subcommand per job. Scheduling is left to whatever calls it."""
 
 import argparse
+import inspect
 import logging
 import uuid
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import UTC, date, datetime
 from functools import partial
 
@@ -13,28 +15,31 @@ from tremorlake.functions.times import DASHBOARD_DAYS, as_utc, lookback_bounds
 from tremorlake.lake import Lake
 from tremorlake.operators.ingest import parse_event_lines
 from tremorlake.operators.quality import QualityError
-from tremorlake.plans import enrich, ingest, publish, reports, training, transform, workflow
+from tremorlake.plans import enrich, ingest, publish, reports, revisions, training, transform, workflow
 from tremorlake.queries.catalog import QUERIES
-from tremorlake.queries.replay import LAYERS, restore
+from tremorlake.queries.replay import LAYERS, SNAPSHOT_TIME, replaying_in, restore
 from tremorlake.scratch import temporary_results
 from tremorlake.session import build_session
 from tremorlake.sources.feed import FeedError, HttpFeed
 from tremorlake.sources.files import Files, time_stamp
 from tremorlake.sources.http import CONNECTIONS, HttpClient
-from tremorlake.sources.landing import follow_landing, read_landing
+from tremorlake.sources.landing import BATCH_BYTES, follow_landing, read_landing
 from tremorlake.sources.results import export_result
 from tremorlake.sources.snapshot import Snapshot
-from tremorlake.sources.tables import read_processed
+from tremorlake.sources.tables import CatalogTable, read_processed
 from tremorlake.sources.weather_service import HttpWeather, StoredAnswers
 from tremorlake.sources.weather_store import read_weather
 from tremorlake.streaming import bursts, enrichment, landing, versions
 from tremorlake.streaming.batches import BUFFER_INTERVAL, Schedule
+from tremorlake.streaming.workflow import stream_to_gold
 
 Arguments = argparse.Namespace
 
 
 def _lake(args: Arguments) -> Lake:
-    return Lake.under(args.lake, args.database)
+    lake = Lake.under(args.lake, args.database)
+    managed = getattr(args, "gold_table", None)
+    return replace(lake, gold=CatalogTable(managed, args.gold_format)) if managed else lake
 
 
 def _now(args: Arguments) -> datetime:
@@ -88,13 +93,18 @@ def run_transform(spark: SparkSession, args: Arguments) -> None:
 
 def run_audit(spark: SparkSession, args: Arguments) -> None:
     """Report on the quality of the processed layer."""
-    workflow.audit(read_processed(spark, _lake(args).processed), args.strict)
+    processed = read_processed(spark, _lake(args).processed)
+    publish.warn_of_misdated_rows(processed)
+    workflow.audit(processed, args.strict)
 
 
 def run_publish(spark: SparkSession, args: Arguments) -> None:
     """Publish the processed layer to gold."""
+    if args.gold_table and args.mode == "merge":
+        raise SystemExit("a table that the catalog manages is only appended to")
     lake = _lake(args)
     processed = read_processed(spark, lake.processed)
+    publish.warn_of_misdated_rows(processed)
     if args.strict:
         workflow.audit(processed, strict=True)
     match args.mode:
@@ -108,6 +118,19 @@ def run_publish(spark: SparkSession, args: Arguments) -> None:
             publish.merge_into_gold(processed, lake.gold)
 
 
+def run_move_gold(spark: SparkSession, args: Arguments) -> None:
+    """Load the lake's gold folder, once, into the table that --gold-table names."""
+    if not args.gold_table:
+        raise SystemExit("this job needs --gold-table")
+    publish.move_to_catalog(spark, Lake.under(args.lake, args.database).gold.folder, _lake(args).gold)
+
+
+def run_sync(spark: SparkSession, args: Arguments) -> None:
+    """Bring gold to one current row per event with what has arrived since the last sync, and log the changes."""
+    lake = _lake(args)
+    revisions.GoldSync(lake.gold, f"{lake.derived}/sync").run(*transform.read_inputs(spark, lake), _now(args))
+
+
 def run_compact(spark: SparkSession, args: Arguments) -> None:
     """Remove gold's repeated rows."""
     publish.compact_gold(spark, _lake(args).gold)
@@ -166,7 +189,7 @@ def run_stream(spark: SparkSession, args: Arguments) -> None:
     """Follow the raw layer with a continuous job."""
     lake = _lake(args)
     schedule = Schedule(f"{lake.checkpoints}/{args.job}", None if args.once else BUFFER_INTERVAL)
-    lines, output = follow_landing(spark, lake.landing), f"{lake.derived}/{args.job}"
+    lines, output = follow_landing(spark, lake.landing, args.batch_bytes), f"{lake.derived}/{args.job}"
     events = parse_event_lines(lines)
     match args.job:
         case "health":
@@ -180,6 +203,8 @@ def run_stream(spark: SparkSession, args: Arguments) -> None:
             stream = versions.stream_daily_magnitude(events, table, versions.daily_table(f"{output}/daily"), schedule)
         case "bursts":
             stream = bursts.stream_bursts(events, bursts.BurstTables.under(output), schedule)
+        case "gold":
+            stream = stream_to_gold(lines, _weather(args), lake, schedule, lambda: _now(args).date())
     stream.awaitTermination()
 
 
@@ -192,7 +217,16 @@ def run_restore(spark: SparkSession, args: Arguments) -> None:
 
 def run_query(spark: SparkSession, args: Arguments) -> None:
     """Run a named query on a snapshot."""
-    result = QUERIES[args.name](spark, args.snapshot)
+    query, now = QUERIES[args.name], as_utc(args.now or SNAPSHOT_TIME)
+    time_range = lookback_bounds(now, args.days or DASHBOARD_DAYS)
+    clock = {"now": now, "time_range": time_range, "time_ranges": [time_range]} if args.now or args.days else {}
+    taken = {name: value for name, value in clock.items() if name in inspect.signature(query).parameters}
+    if clock and not taken:
+        raise SystemExit(f"{args.name} takes neither --now nor --days")
+    if args.work_lake and Files(spark, args.work_lake).names(args.work_lake):
+        raise SystemExit(f"{args.work_lake} isn't empty; name a new folder")
+    with replaying_in(args.work_lake and Lake.under(args.work_lake, args.database)):
+        result = query(spark, args.snapshot, **taken)
     if args.output:
         export_result(result, args.output, args.format)
     else:
@@ -216,6 +250,10 @@ _OPTIONS = {
     "strict": {"action": "store_true", "help": "fail on any quality finding"},
     "new-only": {"action": "store_true", "help": "publish only the events that gold lacks"},
     "mode": {"choices": ("append", "new-only", "gated", "merge"), "default": "append"},
+    "gold-table": {"help": "publish to and read this catalog-managed [catalog.]database.table instead of the folder"},
+    "gold-format": {"default": "parquet", "help": "format of that table, if it has to be created"},
+    "batch-bytes": {"type": int, "default": BATCH_BYTES, "help": "most landed bytes in one micro-batch"},
+    "work-lake": {"help": "empty folder for what the query stores; without it that is temporary"},
     "once": {"action": "store_true", "help": "catch up and stop"},
     "snapshot": {"required": True, "help": "folder of the snapshot's Parquet tables"},
     "output": {"help": "new folder for the result; without it the first rows are shown"},
@@ -223,7 +261,8 @@ _OPTIONS = {
 }
 _LAKE = ("lake", "database", "now")
 _WEATHER = ("forecast-url", "archive-url", "connections")
-_WORKFLOW = ("run-id", "one-per-event", "strict", "new-only")
+_GOLD = ("gold-table", "gold-format")
+_WORKFLOW = ("run-id", "one-per-event", "strict", "new-only", *_GOLD)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -244,18 +283,21 @@ def _parser() -> argparse.ArgumentParser:
     for option in ("one-per-event", "changed-dates"):
         scope.add_argument(f"--{option}", **_OPTIONS[option])
     command("audit", run_audit, *_LAKE, "strict")
-    command("publish", run_publish, *_LAKE, "mode", "run-id", "strict")
+    command("publish", run_publish, *_LAKE, "mode", "run-id", "strict", *_GOLD)
+    command("move-gold", run_move_gold, *_LAKE, *_GOLD)
+    command("sync", run_sync, *_LAKE)
     command("compact", run_compact, *_LAKE)
     command("derive", run_derive, *_LAKE)
     command("workflow", run_workflow, *_LAKE, *_WORKFLOW)
     command("daily", run_daily, *_LAKE, "feed-url", "days", *_WEATHER, *_WORKFLOW, days=1)
-    command("dashboard", run_dashboard, *_LAKE, "days", "format")
+    command("dashboard", run_dashboard, *_LAKE, *_GOLD, "days", "format")
     learn = command("learn", run_learn, *_LAKE, "format")
     learn.add_argument("model", choices=("zones", "temperature", "blasts", "forecast"))
-    stream = command("stream", run_stream, *_LAKE, *_WEATHER, "once")
-    stream.add_argument("job", choices=("health", "enrichment", "trend", "bursts"))
+    stream = command("stream", run_stream, *_LAKE, *_WEATHER, *_GOLD, "once", "batch-bytes")
+    stream.add_argument("job", choices=("health", "enrichment", "trend", "bursts", "gold"))
     command("restore", run_restore, *_LAKE, "snapshot")
-    query = command("query", run_query, "snapshot", "output", "format")
+    options = "snapshot", "output", "format", "now", "days", "work-lake", "database"
+    query = command("query", run_query, *options, days=None)
     query.add_argument("name", choices=QUERIES, metavar="NAME", help=", ".join(QUERIES))
     return parser
 

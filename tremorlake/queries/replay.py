@@ -1,7 +1,9 @@
 """The clock of a snapshot, and a lake of its own for every job that is run on one."""
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,12 +24,12 @@ SNAPSHOT_TIME = datetime(2024, 1, 31, tzinfo=UTC)
 
 
 def _history_lines(snapshot: Snapshot) -> DataFrame:
-    return format_event_lines(snapshot.spread_table("raw_quakes"))
+    return format_event_lines(snapshot.table("raw_quakes"))
 
 
 _RESTORE = {
     "history": lambda snapshot, lake: write_landing(_history_lines(snapshot), lake.landing),
-    "landing": lambda snapshot, lake: write_landing(snapshot.lines(to_parse=False), lake.landing),
+    "landing": lambda snapshot, lake: write_landing(snapshot.lines(), lake.landing),
     "weather": lambda snapshot, lake: write_weather(snapshot.table("weather_records"), lake.weather),
     "processed": lambda snapshot, lake: write_processed(snapshot.stored_table("processed_quakes"), lake.processed),
     "gold": lambda snapshot, lake: append_gold(snapshot.table("gold_quakes"), lake.gold),
@@ -37,9 +39,22 @@ LAYERS = tuple(_RESTORE)
 # The typed history and the recent lines both belong to the raw layer, which takes one writer at a time.
 _RAW = ("history", "landing")
 
+_named_lake: ContextVar[Lake | None] = ContextVar("named_lake", default=None)
+
+
+@contextmanager
+def replaying_in(lake: Lake | None) -> Iterator[None]:
+    """Let the one query that is run inside the block store its layers and tables in ``lake``, which must be empty."""
+    token = _named_lake.set(lake)
+    try:
+        yield
+    finally:
+        _named_lake.reset(token)
+
 
 def new_lake(spark: SparkSession) -> Lake:
-    return Lake.under(new_folder(spark, "lake"), database=f"replay_{uuid.uuid4().hex}")
+    """The lake that the caller has named, or else one in the checkpoint folder with a database of its own."""
+    return _named_lake.get() or Lake.under(new_folder(spark, "lake"), database=f"replay_{uuid.uuid4().hex}")
 
 
 def restore(snapshot: Snapshot, layers: Sequence[str], lake: Lake | None = None) -> Lake:
