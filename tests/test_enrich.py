@@ -39,7 +39,7 @@ from tremorlake.sources.folder import Folder
 from tremorlake.sources.http import HttpClient
 from tremorlake.sources.landing import write_landing
 from tremorlake.sources.weather_service import HttpWeather, RecordedWeather, StoredAnswers
-from tremorlake.sources.weather_store import read_weather, write_weather
+from tremorlake.sources.weather_store import read_done_keys, read_weather, write_weather
 
 HOURS = ["2024-01-15T09:00", "2024-01-15T10:00", "2024-01-15T11:00"]
 
@@ -230,3 +230,16 @@ def test_series_cross_at_most_one_shuffle_and_a_hot_request_is_spread(spark, tmp
         assert matches.where("temperature_2m = 1").count() == 900
         assert len(re.findall(r"Exchange hashpartitioning\(.*response_id", executed_plan(matches))) <= 2 * shuffles
         assert max(row[1] for row in matches.groupBy(F.spark_partition_id()).count().collect()) < 200
+
+
+def test_done_keys_are_read_only_from_the_files_of_the_days_in_question(spark, lake):
+    keys = ["a_2024-01-15T10-00-00", "b_2024-01-16T10-00-00", "odd key"]
+    write_weather(frame(spark, [weather_record(key) for key in keys], WEATHER_RECORD), lake.weather)
+    lake.weather.rewrite(lake.weather.read(spark))
+    for key in ("c_2024-01-15T11-00-00", "d_2024-01-17T11-00-00"):
+        Path(lake.weather.path, f"{key}.json").write_text('{"latitude": 1.0}')
+    done = read_done_keys(spark, lake.weather, frame(spark, [weather_record(keys[0]), {}], WEATHER_RECORD))
+    # A file that had been passed over can go missing without the scan noticing.
+    for path in Path(lake.weather.path).glob("*2024-01-1[67]*.json"):
+        path.unlink()
+    assert bag(done) == [(keys[0],), ("c_2024-01-15T11-00-00",), ("odd key",)]

@@ -172,18 +172,22 @@ def weather_records(matches: DataFrame, keep: Literal["first", "last"] = "last")
     return one_per_key(records, ["enrichment_key"], "delivery_id").select(*WEATHER_RECORD.names)
 
 
-def enrichment_outcomes(events: DataFrame, done_keys: DataFrame, service: WeatherService, today: date) -> DataFrame:
-    """Every delivery with its match and the first ``outcome`` that applies; an unusable one also with its ``line``.
-
-    These are malformed, invalid, skipped (its key is stored), lookup_failed, no_match, incomplete and enriched.
-    """
+def keyed_deliveries(events: DataFrame) -> DataFrame:
+    """Every delivery with only what enrichment needs: a usable one has a key, and any other keeps its ``line``."""
     usable = has_position() & has_time()
     columns = {
         "enrichment_key": F.when(usable, enrichment_key()),
         "malformed": F.col("malformed") if "malformed" in events.columns else F.lit(False),
         "line": F.when(~usable, F.col("line")) if "line" in events.columns else F.lit(None).cast("string"),
     }
-    keyed = events.withColumns(columns).select("delivery_id", *LOOKED_UP, "malformed", "line")
+    return events.withColumns(columns).select("delivery_id", *LOOKED_UP, "malformed", "line")
+
+
+def enrichment_outcomes(keyed: DataFrame, done_keys: DataFrame, service: WeatherService, today: date) -> DataFrame:
+    """Each of the ``keyed_deliveries`` with its match and the first ``outcome`` that applies.
+
+    These are malformed, invalid, skipped (its key is stored), lookup_failed, no_match, incomplete and enriched.
+    """
     done = done_keys.select(F.col("enrichment_key").alias("done")).dropna().distinct()
     # Deliveries without a key would all meet in one task, so they look for a stand-in that no record has.
     sought = F.coalesce("enrichment_key", F.concat(F.lit("/"), F.xxhash64("delivery_id")))

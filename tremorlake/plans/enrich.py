@@ -62,7 +62,8 @@ def look_up(
     spark = events.sparkSession
     lake.weather.recover(spark)
     logged = ["outcome", *enrich.LOOKED_UP, "line"]
-    outcomes = enrich.enrichment_outcomes(events, read_done_keys(spark, lake.weather), service, today)
+    keyed = materialize(enrich.keyed_deliveries(events))
+    outcomes = enrich.enrichment_outcomes(keyed, read_done_keys(spark, lake.weather, keyed), service, today)
     outcomes = materialize(outcomes.select("delivery_id", *logged, "aligned", *MEASURES))
     run = Enrichment(dict(enrich.enrichment_summary(outcomes).collect()), enrich.weather_records(outcomes, keep))
 

@@ -34,9 +34,9 @@ def enrich_latest_landing(spark: SparkSession, data_dir: str, now: datetime = SN
 def enrichment_run_outcomes(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME) -> DataFrame:
     """What an enrichment run would do with each line of the latest landing day, as counts. Nothing is stored."""
     snapshot = Snapshot(spark, data_dir)
-    events = parse_event_lines(enrich.latest_arrivals(snapshot.lines(), now.date()))
+    keyed = enrich.keyed_deliveries(parse_event_lines(enrich.latest_arrivals(snapshot.lines(), now.date())))
     records, service = snapshot.table("weather_records"), recorded_weather(snapshot)
-    return enrich.enrichment_summary(enrich.enrichment_outcomes(events, records, service, now.date()))
+    return enrich.enrichment_summary(enrich.enrichment_outcomes(keyed, records, service, now.date()))
 
 
 def enrich_backfill_history(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME) -> DataFrame:

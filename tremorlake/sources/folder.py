@@ -119,7 +119,7 @@ class Folder:
         """Every step can be repeated, since the staged rows of a replaced date stay until the end."""
         staged = replace(self, path=entry.rows)
         if not self.date_column:
-            self._writer(staged.read(spark)).save(self.path)
+            self._replace_all(staged.read(spark))
             return
         steps = {step: [day and date.fromisoformat(day) for day in days] for step, days in entry.plan().items()}
         entry.files.make_folder(self.path)
@@ -131,6 +131,9 @@ class Folder:
         for day in steps["emptied"]:
             self._writer(no_rows(spark, self.schema).drop(self.date_column)).save(self._subfolder(day))
 
+    def _replace_all(self, rows: DataFrame) -> None:
+        self._writer(rows).save(self.path)
+
     def _write(self, rows: DataFrame, path: str) -> None:
         """Rebalancing gives a quiet date one file and spreads a busy one over as many tasks as it needs."""
         rows = rows.select(*self.schema.names)

@@ -1,30 +1,64 @@
 """The weather store: a flat folder of JSON records, one per enrichment key.
 
-Records are written many to a file, with the key as a member. Stores that hold one ``<key>.json`` file per record are
-read as well, and the two layouts may share a folder.
+Records are written many to a file, with the key as a member, and a file is named after the one day that its keys are
+of. Stores that hold one ``<key>.json`` file per record are read as well, and the two layouts may share a folder.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+from collections.abc import Callable
+from dataclasses import dataclass
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tremorlake.schemas import STORED_WEATHER_RECORD, WEATHER_RECORD
+from tremorlake.sources.appends import append_once
 from tremorlake.sources.folder import Folder
 from tremorlake.sources.literals import no_rows
 
+_DAY = r"\d{4}-\d\d-\d\d"
+# The day in the name of a file of many records, or of one.
+_DAY_IN_NAME = rf"\A(?:day-(?={_DAY}-part-.*\.c\d+\.json\z)|.*_(?={_DAY}T\d\d-\d\d-\d\d\.json\z))({_DAY})"
+
+
+@dataclass(frozen=True)
+class WeatherStore(Folder):
+    """A flat folder whose files are named by the day of their keys."""
+
+    def append(self, rows: DataFrame, batch_id: str | None = None, confirm: Callable[[], None] | None = None) -> bool:
+        self.recover(rows.sparkSession)
+        return self._add(rows, batch_id, confirm)
+
+    def _replace_all(self, rows: DataFrame) -> None:
+        super()._replace_all(rows.limit(0))
+        self._add(rows)
+
+    def _add(self, rows: DataFrame, batch_id: str | None = None, confirm: Callable[[], None] | None = None) -> bool:
+        dated = rows.select(*self.schema.names, _day_of_key().alias("day")).hint("rebalance", "day")
+        write = self._writer(dated).partitionBy("day").save
+        return append_once(rows.sparkSession, self.path, batch_id, write, partial(re.sub, "[=/]", "-"), confirm)
+
 
 def weather_store(path: str) -> Folder:
-    return Folder(path, WEATHER_RECORD, format="json")
+    return WeatherStore(path, WEATHER_RECORD, format="json")
+
 
+def read_weather(spark: SparkSession, store: Folder, for_keys_of: DataFrame | None = None) -> DataFrame:
+    """Every record, with the time its file was written. An absent store has none.
 
-def read_weather(spark: SparkSession, store: Folder) -> DataFrame:
-    """Every record, with the time its file was written. An absent store has none."""
+    With ``for_keys_of``, files whose name shows that they hold none of these rows' keys aren't opened.
+    """
     store.require_settled(spark)
     if not store.exists(spark):
         return no_rows(spark, STORED_WEATHER_RECORD)
     file = F.col("_metadata")
+    records = spark.read.schema(store.schema).json(store.path)
+    if for_keys_of is not None:
+        days = [row[0] for row in for_keys_of.select(_day_of_key()).distinct().dropna().collect()]
+        records = records.where(F.regexp_extract(file["file_name"], _DAY_IN_NAME, 1).isin("", *days))
     # The name is percent-encoded like a URL path, where a plus sign stands for itself.
     file_name = F.url_decode(F.replace(file["file_name"], F.lit("+"), F.lit("%2B")))
-    records = spark.read.schema(store.schema).json(store.path)
     return records.withColumns(
         {
             "enrichment_key": F.coalesce("enrichment_key", F.regexp_replace(file_name, r"\.json\z", "")),
@@ -33,11 +67,15 @@ def read_weather(spark: SparkSession, store: Folder) -> DataFrame:
     )
 
 
-def read_done_keys(spark: SparkSession, store: Folder) -> DataFrame:
-    """The keys that need no further lookup."""
-    return read_weather(spark, store).select("enrichment_key")
+def read_done_keys(spark: SparkSession, store: Folder, for_keys_of: DataFrame | None = None) -> DataFrame:
+    """The keys that need no further lookup: all, or at least those of the days that some stored rows' keys are of."""
+    return read_weather(spark, store, for_keys_of).select("enrichment_key")
 
 
 def write_weather(records: DataFrame, store: Folder, batch_id: str | None = None) -> None:
-    """Add records whose keys the store lacks, in files of a reasonable size; a ``batch_id`` only once."""
-    store.append(records.select(*store.schema.names).hint("rebalance"), batch_id)
+    """Add records whose keys the store lacks; a ``batch_id`` only once."""
+    store.append(records, batch_id)
+
+
+def _day_of_key() -> Column:
+    return F.nullif(F.regexp_extract("enrichment_key", rf"_({_DAY})T\d\d-\d\d-\d\d\z", 1), F.lit(""))

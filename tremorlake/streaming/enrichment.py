@@ -39,8 +39,8 @@ def incremental_enrichment(
         store.recover(spark)
         # Copies of a delivery share their fate, so only the first goes through the joins.
         firsts = rows.groupBy(*LOOKED_UP).agg(F.min("delivery_id").alias("delivery_id"))
-        # Spark broadcasts the keys of a small batch, so the store is filtered as it is scanned, not shuffled.
-        waiting = skip_enriched(firsts, with_keys_of(read_done_keys(spark, store), rows, ["enrichment_key"]))
+        # Only the batch's days are read, and the keys of a small batch are broadcast, so the store isn't shuffled.
+        waiting = skip_enriched(firsts, with_keys_of(read_done_keys(spark, store, rows), rows, ["enrichment_key"]))
         write_weather(weather_records(match_weather(waiting, service_on(day), day), keep="first"), store)
 
     return start_batches(keyed, enrich, schedule)
