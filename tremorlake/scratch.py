@@ -7,11 +7,16 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tremorlake.sources.files import Files
 
+# Where a local session without a checkpoint folder works. It comes into being with the first write.
+_OWN_FOLDER = Path(tempfile.gettempdir(), f"tremorlake-{uuid.uuid4().hex}")
+atexit.register(shutil.rmtree, _OWN_FOLDER, ignore_errors=True)
+
 _job_folder: ContextVar[str | None] = ContextVar("job_folder", default=None)
 
 
@@ -23,10 +28,7 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    own_folder = tempfile.mkdtemp(prefix="tremorlake-")
-    atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
-    context.setCheckpointDir(own_folder)
-    return context.getCheckpointDir()
+    return f"file:{_OWN_FOLDER}"
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
