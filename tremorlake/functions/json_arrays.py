@@ -6,58 +6,80 @@ a size limit. The raw layer is the only copy of the feed, so each element is cut
 
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping, Sequence
+from decimal import Decimal
 
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import ArrayType, DataType
 
-from tremorlake.schemas import BOOLEAN, TEXT, record
+from tremorlake.schemas import BOOLEAN, LONG, TEXT, record
 
 _SPACE = re.compile(r"[ \t\r\n]*")
 
+# Values to take from each element, by name: the members that lead to one, and whether it is TEXT or LONG.
+Picks = Mapping[str, tuple[Sequence[str], DataType]]
 
-def json_elements(text: Column, member: str) -> Column:
+
+def json_elements(text: Column, member: str, **picks: tuple[Sequence[str], DataType]) -> Column:
     """A struct that is null unless the text is exactly one well-formed JSON object, of any size.
 
-    ``elements`` are those of the array under ``member``, each on one line. They are none if the member is absent or
-    null, and null if it is of another type. ``readable`` is always true.
+    ``elements`` are those of the array under ``member``: each one's text as one ``line``, and its ``picks``, which are
+    null where absent or of another JSON type. There are none if the member is absent or null, and they are null if it
+    is no array. ``readable`` is always true.
     """
+    element = record(line=TEXT, **{name: kind for name, (_, kind) in picks.items()})
+    result = record(readable=BOOLEAN, elements=ArrayType(element))
+    arrow_type = to_arrow_type(result)
 
-    @F.arrow_udf(record(readable=BOOLEAN, elements=ArrayType(TEXT)))
+    @F.arrow_udf(result)
     def cut(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        kind = pa.struct({"readable": pa.bool_(), "elements": pa.list_(pa.string())})
         for texts in batches:
-            yield pa.array([_read(body.as_py(), member) for body in texts], kind)
+            yield pa.array([_read(body.as_py(), member, picks) for body in texts], arrow_type)
 
     return cut(text)
 
 
-def _read(text: str | None, member: str) -> dict | None:
+def _read(text: str | None, member: str, picks: Picks) -> dict | None:
     if text is None:
         return None
     cursor, elements = _Cursor(text), []
     try:
         for _ in cursor.items("{", "}"):
-            name = json.loads(cursor.value(expected='"'))
+            _, name = cursor.value(expected='"')
             cursor.expect(":")
             if name == member and cursor.is_at("["):
-                elements = [cursor.value().replace("\r", " ").replace("\n", " ") for _ in cursor.items("[", "]")]
-            elif (value := cursor.value()) and name == member:
-                elements = [] if value == "null" else None
+                elements = [_element(*cursor.value(), picks) for _ in cursor.items("[", "]")]
+            else:
+                _, value = cursor.value()
+                if name == member:
+                    elements = [] if value is None else None
     except (ValueError, RecursionError):
         return None
     return {"readable": True, "elements": elements} if cursor.place == len(text) else None
 
 
+def _element(text: str, value: object, picks: Picks) -> tuple:
+    return text.replace("\r", " ").replace("\n", " "), *[_pick(value, *pick) for pick in picks.values()]
+
+
+def _pick(value: object, path: Sequence[str], kind: DataType) -> str | int | None:
+    for name in path:
+        value = value.get(name) if isinstance(value, dict) else None
+    if isinstance(value, str):
+        return value.encode(errors="replace").decode() if kind == TEXT else None
+    return int(value) if isinstance(value, Decimal) and kind == LONG and -(2**63) <= value < 2**63 else None
+
+
 class _Cursor:
     """A place in a JSON text, always past any white space. Values are checked by the standard decoder."""
 
     def __init__(self, text: str) -> None:
         self._text = text
-        # Numbers are only skipped, and NaN and Infinity, which aren't JSON, fail as integers.
-        self._decode = json.JSONDecoder(parse_int=len, parse_float=len, parse_constant=int).raw_decode
+        # Python limits the digits of an int, but not of a Decimal. NaN and Infinity, which aren't JSON, fail as ints.
+        self._decode = json.JSONDecoder(parse_int=Decimal, parse_constant=int).raw_decode
         self._move_to(0)
 
     def is_at(self, symbol: str) -> bool:
@@ -68,12 +90,13 @@ class _Cursor:
             raise ValueError(f"expected {symbol} at {self.place}")
         self._move_to(self.place + 1)
 
-    def value(self, expected: str = "") -> str:
+    def value(self, expected: str = "") -> tuple[str, object]:
+        """The next value's text, and what it decodes to."""
         if not self.is_at(expected):
             raise ValueError(f"expected {expected} at {self.place}")
-        start, (_, end) = self.place, self._decode(self._text, self.place)
+        start, (value, end) = self.place, self._decode(self._text, self.place)
         self._move_to(end)
-        return self._text[start:end]
+        return self._text[start:end], value
 
     def items(self, opening: str, closing: str) -> Iterator[None]:
         """Stops before each item of an object or array, which the caller then reads."""

@@ -33,7 +33,6 @@ _PROPERTY_COLUMNS = {
     "event_type": "type",
 }
 
-_ID_AND_TIME = record(id=VARIANT, properties=record(time=LONG))
 _UNCHECKED_FEATURE = record(
     id=VARIANT,
     properties=record(**{field.name: VARIANT if field.dataType == TEXT else field.dataType for field in PROPERTIES}),
@@ -45,7 +44,7 @@ _TIME_LIMITS_MS = (-62_135_596_800_000, 253_402_300_799_999)
 
 
 def read_responses(responses: DataFrame) -> DataFrame:
-    """Replace ``body`` by the texts of its ``features`` and a ``status_code``: landed, no events or failed.
+    """Replace ``body`` by its ``features`` and a ``status_code``: landed, no events or failed.
 
     A response is ``readable`` if the request succeeded and gave one JSON object, whatever that holds.
     """
@@ -56,7 +55,8 @@ def read_responses(responses: DataFrame) -> DataFrame:
         "features": parsed["elements"],
         "status_code": F.when(count > 0, LANDED).when(count == 0, NO_EVENTS).otherwise(FAILED),
     }
-    return responses.withColumn("parsed", json_elements(body, "features")).withColumns(columns).drop("body", "parsed")
+    features = json_elements(body, "features", id=(["id"], TEXT), time_ms=(["properties", "time"], LONG))
+    return responses.withColumn("parsed", features).withColumns(columns).drop("body", "parsed")
 
 
 def ingest_summary(responses: DataFrame) -> DataFrame:
@@ -72,10 +72,8 @@ def explode_features(responses: DataFrame, keep_empty: bool = False) -> DataFram
     one row with a null position, so that it can be reported.
     """
     explode = F.posexplode_outer if keep_empty else F.posexplode
-    elements = read_responses(responses).select("*", explode("features").alias("position", "line"))
-    parsed = elements.withColumn("feature", computed_once(json_record(F.col("line"), _ID_AND_TIME)))
-    values = {"id": json_scalar(F.col("feature.id"), TEXT), "time_ms": F.col("feature.properties.time")}
-    return parsed.withColumns(values).drop("readable", "features", "feature")
+    elements = read_responses(responses).select("*", explode("features").alias("position", "feature"))
+    return elements.select("*", "feature.*").drop("readable", "features", "feature")
 
 
 def format_event_lines(raw: DataFrame) -> DataFrame:
