@@ -149,7 +149,7 @@ def _near_links(texts: DataFrame, members: DataFrame, similarity: Similarity, bl
 
     groups = members.groupBy("pivot").agg(blocks_for(F.count("*"), F.sum("n_shingles")).alias("blocks"))
     groups = materialize(groups)
-    candidates = materialize(with_ids(texts, members.select(F.explode(F.array("pivot", "doc_id")).alias("doc_id"))))
+    candidates = materialize(with_ids(texts, members.select("doc_id").union(groups.select("pivot"))))
     links = materialize(_compare(_tiles_with_pivot(members, groups), candidates, similarity))
     divided = groups.where(F.col("blocks") > 1)
     if divided.isEmpty():
