@@ -3,6 +3,7 @@ import gzip
 import hashlib
 import io
 import random
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -20,7 +21,8 @@ def member(name, block, level=6):
 
 
 def names_read(data, split):
-    ranges = (Archive(io.BytesIO(data), len(data)).records_starting_in(at, at + split) for at in range(0, len(data), split))
+    starts = range(0, len(data), split)
+    ranges = (Archive(io.BytesIO(data), len(data)).records_starting_in(at, at + split) for at in starts)
     return [record.headers["name"] for records in ranges for record in records]
 
 
@@ -53,6 +55,12 @@ def test_damaged_members_are_passed_over(split):
     assert names_read(data, split) == ["a", "b", "c"]
 
 
+def test_a_file_that_is_compressed_as_a_whole_is_refused():
+    whole = gzip.compress(gzip.decompress(member("a", b"1") + member("b", b"2")))
+    with pytest.raises(ValueError, match="member of its own"):
+        names_read(whole, 10**6)
+
+
 def test_odd_pages_come_back_with_their_revisits(spark, tmp_path):
     pages = list(enumerate([*ODD_TEXTS, "a\r\n\r\nWARC/1.1\r\n\r\nb", "one"], -3))
     pages += [pages[3], pages[-1]]
@@ -70,7 +78,9 @@ def test_odd_pages_come_back_with_their_revisits(spark, tmp_path):
         "http://example.com/%C3%A9",
         None,
     }
-    assert all(gzip.decompress(f.read_bytes()).startswith(b"WARC/1.1\r\n") for f in (tmp_path / "odd name%20").iterdir())
+    files = list(Path(folder).iterdir())
+    assert all(gzip.decompress(file.read_bytes()).startswith(b"WARC/1.1\r\n") for file in files)
+    assert sum(row.length for row in records.select("length").collect()) == sum(file.stat().st_size for file in files)
     with pytest.raises(FileExistsError):
         write_warc(rows, folder)
 

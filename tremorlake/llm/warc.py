@@ -34,6 +34,7 @@ _RECORDS = pa.schema(
     {
         "file": pa.string(),
         "offset": pa.int64(),
+        "length": pa.int64(),
         "record_type": pa.string(),
         "record_id": pa.string(),
         "url": pa.string(),
@@ -79,10 +80,10 @@ def write_warc(
 def read_warc(spark: SparkSession, path: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:
     """One row per record of the ``.warc.gz`` files below ``path``, the same for any ``split_bytes``.
 
-    Beside ``file``, ``offset`` and all ``headers`` come ``record_type``, ``record_id``, ``url``, ``page_id``,
-    ``refers_to_record``, the ``payload`` and its base32 SHA-1 ``payload_digest``; a revisit has neither of the last
-    two. Damaged and cut-off members are passed over, and an empty folder gives no rows. Each record must be a gzip
-    member of its own, as the standard recommends.
+    Beside ``file``, ``offset``, compressed ``length`` and all ``headers`` come ``record_type``, ``record_id``, ``url``,
+    ``page_id``, ``refers_to_record``, the ``payload`` and its base32 SHA-1 ``payload_digest``; a revisit has neither of
+    the last two. Damaged and cut-off members are passed over, so a file's lengths then add up to less than its size. An
+    empty folder gives no rows. A file that is compressed as a whole, and not record by record, fails the job.
     """
     options = {"recursiveFileLookup": True, "pathGlobFilter": "*.warc.gz"}
     listing = spark.read.format("binaryFile").load(path, **options).select("path", "length")
@@ -188,6 +189,7 @@ def _batches_of(file: str, records: Iterable[Record]) -> Iterator[pa.RecordBatch
             {
                 "file": file,
                 "offset": record.offset,
+                "length": record.end - record.offset,
                 "record_type": headers.get("warc-type"),
                 "record_id": headers.get("warc-record-id"),
                 "url": headers.get("warc-target-uri"),

@@ -40,6 +40,11 @@ def encode_record(headers: Mapping[str, str], block: bytes, level: int) -> bytes
     return gzip.compress(b"".join(["\r\n".join(lines).encode(), _BLANK_LINE, block, _BLANK_LINE]), level, mtime=0)
 
 
+def _parse_headers(head: bytearray) -> dict[str, str]:
+    fields = (line.partition(":") for line in head.decode(errors="replace").split("\r\n")[1:])
+    return {name.lower(): value.strip(" \t") for name, _, value in fields}
+
+
 class Archive:
     """A seekable ``.warc.gz`` file of ``size`` bytes, read through one buffer."""
 
@@ -88,6 +93,7 @@ class Archive:
     def _record_at(self, offset: int) -> Record | None:
         """The record there, if a whole member with a right checksum, a WARC header and the stated length follows."""
         inflater, content, position = zlib.decompressobj(wbits=31), bytearray(), offset
+        headers, block_start, block_end = None, 0, 0
         while not inflater.eof:
             compressed = self._bytes_at(position, _INFLATE_BYTES)
             try:
@@ -97,13 +103,16 @@ class Archive:
             if not compressed or not b"WARC/1.".startswith(content[:7]):
                 return None
             position += len(compressed)
-        head, _, rest = bytes(content).partition(_BLANK_LINE)
-        fields = (line.partition(":") for line in head.decode(errors="replace").split("\r\n")[1:])
-        headers = {name.lower(): value.strip(" \t") for name, _, value in fields}
-        length = headers.get("content-length", "")
-        if not length.isdecimal() or int(length) > len(rest):
+            if headers is None and (blank := content.find(_BLANK_LINE)) >= 0:
+                headers, block_start = _parse_headers(content[:blank]), blank + len(_BLANK_LINE)
+                if not (length := headers.get("content-length", "")).isdecimal():
+                    return None
+                block_end = block_start + int(length)
+            if headers and offset == 0 and content.startswith(_BLANK_LINE + b"WARC/", block_end):
+                raise ValueError("the file is compressed as a whole; each record must be a gzip member of its own")
+        if headers is None or block_end > len(content):
             return None
-        return Record(offset, position - len(inflater.unused_data), headers, rest[: int(length)])
+        return Record(offset, position - len(inflater.unused_data), headers, bytes(content[block_start:block_end]))
 
     def _bytes_at(self, position: int, count: int) -> bytes:
         buffer_end = self._buffer_start + len(self._buffer)
