@@ -56,7 +56,8 @@ def test_all_words_and_the_end_share_a_probability_of_one(spark):
 
 def test_the_model_learns_word_order(spark):
     cycle = [f"w{number}" for number in range(12)] * 6
-    model = train_language_model(documents(spark, [" ".join(cycle[n % 12 :]) for n in range(1_500)]), Settings(epochs=2))
+    corpus = documents(spark, [" ".join(cycle[n % 12 :]) for n in range(1_500)])
+    model = train_language_model(corpus, Settings(epochs=2))
     scores = by_id(score_documents(documents(spark, [" ".join(cycle), " ".join(reversed(cycle))]), model))
     assert scores[0].score > scores[0].unigram_score / 4 and scores[1].score < scores[1].unigram_score
 

@@ -26,7 +26,11 @@ EXAMPLES = {
 
 
 def base_spans(text):
-    rules = [("assign", ASSIGN, re.I | re.A, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 0, 20), ("hex", "[0-9a-f]+", 0, 0, 24)]
+    rules = [
+        ("assign", ASSIGN, re.I | re.A, 2, 6),
+        ("access", "AKIA[A-Z0-9]+", 0, 0, 20),
+        ("hex", "[0-9a-f]+", 0, 0, 24),
+    ]
     spans = [
         (kind, *match.span(group))
         for kind, pattern, flags, group, least in rules
