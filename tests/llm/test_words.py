@@ -18,7 +18,7 @@ from tremorlake.llm.words import LOWER_ALPHANUMERIC, NOT_SPACE, small_batches, s
 @given(texts=st.lists(st.none() | st.text(st.sampled_from("aB1_ \n\x0b\x00é \U0001f600"))), skip=st.integers(0, 3))
 def test_words_of_any_slice_equal_the_regular_expression(letters, texts, skip):
     words = split_words(pa.array(texts, pa.string())[skip:], letters)
-    found = [words.spellings()[words.codes[start:end]].tolist() for start, end in pairwise(words.bounds)]
+    found = [words.vocabulary.take(words.codes[start:end]).to_pylist() for start, end in pairwise(words.bounds)]
     assert found == [re.findall(letters.decode() + "+", fold(text)) for text in texts[skip:]]
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tremorlake.llm.tokens import Encoder, share_encoder
+from tremorlake.llm.tokens import ENCODED_BYTES, Encoder, share_encoder
 from tremorlake.llm.words import small_batches
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
@@ -128,7 +128,7 @@ def _with_context(turns: DataFrame, history_turns: int, turns_per_section: int)
 
 
 def _measured_turns(batches: Iterable[pa.RecordBatch], encoder: Encoder) -> Iterator[tuple[tuple, _Turn]]:
-    for batch in small_batches(batches):
+    for batch in small_batches(batches, ENCODED_BYTES):
         roles = [quote(role) for role in batch["role"].to_pylist()]
         bodies = [escape(text) for text in batch["text"].to_pylist()]
         _, bounds = encoder.encode(pa.array([f"{role}\n{body}\n" for role, body in zip(roles, bodies, strict=True)]))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tremorlake.llm.documents import all_columns, id_and_text
-from tremorlake.llm.tokens import share_encoder
+from tremorlake.llm.tokens import ENCODED_BYTES, share_encoder
 from tremorlake.llm.words import offsets_of, run_positions, small_batches
 from tremorlake.scratch import materialize
 
@@ -35,7 +35,7 @@ def cut_pieces(
     encoder = share_encoder(documents.sparkSession, tokenizer_path)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
+        for batch in small_batches(batches, ENCODED_BYTES):
             ids, bounds = encoder.value.encode(batch["text"])
             ids, totals = np.insert(ids, bounds[1:], end_id).astype("<u4"), np.diff(bounds) + 1
             counts = -(-totals // capacity)

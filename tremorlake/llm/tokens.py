@@ -3,7 +3,7 @@
 import os
 from array import array
 from functools import cached_property
-from itertools import batched, compress
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -16,8 +16,10 @@ from tremorlake.llm.shared import Shared
 from tremorlake.llm.words import offsets_of, split_words
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
-REMEMBERED_WORDS = 1_000_000
-REMEMBERED_LENGTH = 32
+REMEMBERED_WORDS = 500_000
+REMEMBERED_BYTES = 32
+# Ids and their bounds take several times the memory of their text, so it is encoded in batches of this size.
+ENCODED_BYTES = 2 << 20
 
 _WORDS_AT_ONCE = 256
 _MARK = "~"
@@ -33,7 +35,7 @@ class Encoder:
 
     def __init__(self, definition: str) -> None:
         self._definition = definition
-        self._remembered: dict[str, bytes] = {}
+        self._words, self._ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
 
     @cached_property
     def tokenizer(self) -> Tokenizer:
@@ -59,17 +61,22 @@ class Encoder:
         if not self.works_by_word:
             return _joined(pa.array(self._encode_each(texts.fill_null("").to_pylist()), pa.large_binary()))
         words = split_words(texts, fold_case=False)
-        ids, bounds = _joined(self._encode_words(words.spellings()).take(words.codes))
+        ids, bounds = _joined(self._encode_words(words.vocabulary).take(words.codes))
+        # Arrow would keep the freed pages, and the worker outlives this job.
+        pa.default_memory_pool().release_unused()
         return ids, bounds[words.bounds]
 
-    def _encode_words(self, words: np.ndarray) -> pa.Array:
-        known = pa.array(list(map(self._remembered.get, words.tolist())), pa.large_binary())
-        unknown = words[known.is_null().to_numpy(zero_copy_only=False)].tolist()
-        encoded = [ids for some in batched(unknown, _WORDS_AT_ONCE) for ids in self._encode_together(list(some))]
-        if len(self._remembered) < REMEMBERED_WORDS:
-            is_short = [len(word) <= REMEMBERED_LENGTH for word in unknown]
-            self._remembered.update(compress(zip(unknown, encoded, strict=True), is_short))
-        return pc.replace_with_mask(known, known.is_null(), pa.array(encoded, pa.large_binary()))
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        # Looking the remembered words up among the batch's, rather than the reverse, keeps the hash table small.
+        remembered = self._ids.take(_inverse(pc.index_in(self._words, words), len(words)))
+        unknown = words.filter(remembered.is_null())
+        spellings = batched(unknown.to_numpy(zero_copy_only=False), _WORDS_AT_ONCE)
+        encoded = pa.array([ids for some in spellings for ids in self._encode_together(list(some))], pa.large_binary())
+        if len(self._words) < REMEMBERED_WORDS:
+            is_short = pc.less_equal(pc.binary_length(unknown), REMEMBERED_BYTES)
+            self._words = pa.concat_arrays([self._words, unknown.filter(is_short)])
+            self._ids = pa.concat_arrays([self._ids, encoded.filter(is_short)])
+        return pc.replace_with_mask(remembered, remembered.is_null(), encoded)
 
     def _encode_together(self, words: list[str]) -> list[bytes]:
         """One text costs far less than many, so words are joined by a mark, unless one of them has the mark's id."""
@@ -94,3 +101,10 @@ def _joined(encoded: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The ids in a freshly built array of byte strings, and the bounds of each string among them."""
     bounds = offsets_of(pc.binary_length(encoded).to_numpy() // 4)
     return np.frombuffer(encoded.buffers()[2] or b"", np.uint32, bounds[-1]), bounds
+
+
+def _inverse(places: pa.Array, length: int) -> pa.Array:
+    """For each of ``length`` places, the index at which ``places`` holds it, or null."""
+    indexes = np.full(length, -1)
+    indexes[places.drop_null().to_numpy()] = pc.indices_nonzero(places.is_valid()).to_numpy()
+    return pa.array(indexes, mask=indexes < 0)

@@ -30,10 +30,6 @@ class Words:
     def counts(self) -> np.ndarray:
         return np.diff(self.bounds)
 
-    def spellings(self) -> np.ndarray:
-        """The vocabulary as Python strings."""
-        return self.vocabulary.to_numpy(zero_copy_only=False)
-
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of every word, the same in any batch."""
         encoded = self.vocabulary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
