@@ -9,7 +9,7 @@ from tremorlake.operators import transform
 from tremorlake.operators.ingest import parse_event_lines
 from tremorlake.operators.monitoring import changed_dates
 from tremorlake.scratch import materialize, temporary_results
-from tremorlake.sources.folder import on_dates
+from tremorlake.sources.folder import Dates, on_dates
 from tremorlake.sources.landing import read_landing
 from tremorlake.sources.literals import small_table
 from tremorlake.sources.tables import Table, write_processed
@@ -45,15 +45,20 @@ def rebuild_changed_dates(events: DataFrame, records: DataFrame, table: Table) -
     Each stored date is compared with a checksum of what a rebuild would give it. That needs no record of earlier
     runs and repairs a stopped one. Returns each date's ``rows_before``, ``rows_after`` and ``rewritten``.
     """
-    spark = events.sparkSession
+    with temporary_results(events.sparkSession):
+        return rewrite_changed_dates(*_joinable(events, records), table)
+
+
+def rewrite_changed_dates(quakes: DataFrame, weather: DataFrame, table: Table, among: Dates | None = None) -> DataFrame:
+    """``rebuild_changed_dates`` for stored, joinable sides. With ``among``, they need to hold only those dates."""
+    spark = quakes.sparkSession
     table.folder.recover(spark)
-    with temporary_results(spark):
-        sides = _joinable(events, records)
-        comparison = changed_dates(*sides, table.folder.read(spark))
-        per_date = comparison.collect()
-        dates = {row.quake_date for row in per_date if row.rewritten}
-        if dates:
-            pairs = transform.join_cell_day(*[side.where(on_dates("quake_date", dates)) for side in sides])
-            table.folder.rewrite(transform.cast_joined(pairs), dates)
+    comparison = changed_dates(quakes, weather, table.folder.read(spark, among))
+    per_date = comparison.collect()
+    dates = {row.quake_date for row in per_date if row.rewritten}
+    if dates:
+        pairs = transform.join_cell_day(*[side.where(on_dates("quake_date", dates)) for side in (quakes, weather)])
+        emptied = [row.quake_date for row in per_date if not row.rows_after]
+        table.folder.overwrite_dates(transform.cast_joined(pairs), emptied)
     log.info("rewrote %d of %d dates", len(dates), len(per_date))
     return small_table(spark, per_date, comparison.schema)

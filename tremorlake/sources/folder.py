@@ -68,6 +68,17 @@ class Folder:
         self.recover(rows.sparkSession)
         self._write(rows, self.path)
 
+    def overwrite_dates(self, rows: DataFrame, emptied: Dates = ()) -> None:
+        """Replace the dates that the rows are of, and clear those ``emptied``. Each is written once, without staging.
+
+        As with ``overwrite``, the rows must not come from this folder, and it takes a rerun to repair a stop.
+        """
+        spark = rows.sparkSession
+        self._require_only_own_files(spark)
+        self.recover(spark)
+        self._replace_dates(rows.select(*self.schema.names).hint("rebalance", self.date_column))
+        self._clear_dates(spark, emptied)
+
     def append(self, rows: DataFrame, batch_id: str | None = None, confirm: Callable[[], None] | None = None) -> bool:
         """Add all the rows or, after a failure here or in ``confirm``, none. False if ``batch_id`` was added before."""
         self.recover(rows.sparkSession)
@@ -124,11 +135,16 @@ class Folder:
         steps = {step: [day and date.fromisoformat(day) for day in days] for step, days in entry.plan().items()}
         entry.files.make_folder(self.path)
         if steps["replaced"]:
-            writer = self._writer(staged.read(spark, steps["replaced"])).partitionBy(self.date_column)
-            writer.option("partitionOverwriteMode", "dynamic").save(self.path)
+            self._replace_dates(staged.read(spark, steps["replaced"]))
         for day in steps["added"]:
             entry.files.merge(staged._subfolder(day), self._subfolder(day))
-        for day in steps["emptied"]:
+        self._clear_dates(spark, steps["emptied"])
+
+    def _replace_dates(self, rows: DataFrame) -> None:
+        self._writer(rows).partitionBy(self.date_column).option("partitionOverwriteMode", "dynamic").save(self.path)
+
+    def _clear_dates(self, spark: SparkSession, dates: Dates) -> None:
+        for day in dates:
             self._writer(no_rows(spark, self.schema).drop(self.date_column)).save(self._subfolder(day))
 
     def _replace_all(self, rows: DataFrame) -> None:
