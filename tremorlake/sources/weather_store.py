@@ -1,7 +1,8 @@
 """The weather store: a flat folder of JSON records, one per enrichment key.
 
-Records are written many to a file, with the key as a member, and a file is named after the one day that its keys are
-of. Stores that hold one ``<key>.json`` file per record are read as well, and the two layouts may share a folder.
+Records are written many to a file, with the key as a member, and a file is named after the one day that its keys and
+times are of; the rare record whose two disagree goes to a file without a day. Stores that hold one ``<key>.json`` file
+per record are read as well, and the two layouts may share a folder.
 """
 
 import re
@@ -12,14 +13,17 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tremorlake.functions.times import parse_record_time, utc_date
 from tremorlake.schemas import STORED_WEATHER_RECORD, WEATHER_RECORD
 from tremorlake.sources.appends import append_once
-from tremorlake.sources.folder import Folder
+from tremorlake.sources.files import Files
+from tremorlake.sources.folder import Dates, Folder
 from tremorlake.sources.literals import no_rows
 
 _DAY = r"\d{4}-\d\d-\d\d"
-# The day in the name of a file of many records, or of one.
-_DAY_IN_NAME = rf"\A(?:day-(?={_DAY}-part-.*\.c\d+\.json\z)|.*_(?={_DAY}T\d\d-\d\d-\d\d\.json\z))({_DAY})"
+# What comes before the day in the name of a file of many records, and of one.
+_MANY_RECORDS = rf"day-(?={_DAY}-part-.*\.c\d+\.json\z)"
+_ONE_RECORD = rf".*_(?={_DAY}T\d\d-\d\d-\d\d\.json\z)"
 
 
 @dataclass(frozen=True)
@@ -35,7 +39,9 @@ class WeatherStore(Folder):
         self._add(rows)
 
     def _add(self, rows: DataFrame, batch_id: str | None = None, confirm: Callable[[], None] | None = None) -> bool:
-        dated = rows.select(*self.schema.names, _day_of_key().alias("day")).hint("rebalance", "day")
+        day_of_time = utc_date(parse_record_time(F.col("quake_time"))).cast("string")
+        agree = F.coalesce(day_of_time == _day_of_key(), F.lit(True))
+        dated = rows.select(*self.schema.names, F.when(agree, _day_of_key()).alias("day")).hint("rebalance", "day")
         write = self._writer(dated).partitionBy("day").save
         return append_once(rows.sparkSession, self.path, batch_id, write, partial(re.sub, "[=/]", "-"), confirm)
 
@@ -49,14 +55,23 @@ def read_weather(spark: SparkSession, store: Folder, for_keys_of: DataFrame | No
 
     With ``for_keys_of``, files whose name shows that they hold none of these rows' keys aren't opened.
     """
+    if for_keys_of is None:
+        return _read_files(spark, store, F.lit(True))
+    days = [row[0] for row in for_keys_of.select(_day_of_key()).distinct().dropna().collect()]
+    return _read_files(spark, store, _named_day(_MANY_RECORDS, _ONE_RECORD).isin("", *days))
+
+
+def read_weather_on(spark: SparkSession, store: Folder, dates: Dates) -> DataFrame:
+    """At least the records whose time is on one of ``dates``. A file of one record doesn't tell, and is always read."""
+    return _read_files(spark, store, _named_day(_MANY_RECORDS).isin("", *(day.isoformat() for day in dates if day)))
+
+
+def _read_files(spark: SparkSession, store: Folder, is_wanted: Column) -> DataFrame:
     store.require_settled(spark)
     if not store.exists(spark):
         return no_rows(spark, STORED_WEATHER_RECORD)
     file = F.col("_metadata")
-    records = spark.read.schema(store.schema).json(store.path)
-    if for_keys_of is not None:
-        days = [row[0] for row in for_keys_of.select(_day_of_key()).distinct().dropna().collect()]
-        records = records.where(F.regexp_extract(file["file_name"], _DAY_IN_NAME, 1).isin("", *days))
+    records = spark.read.schema(store.schema).json(store.path).where(is_wanted)
     # The name is percent-encoded like a URL path, where a plus sign stands for itself.
     file_name = F.url_decode(F.replace(file["file_name"], F.lit("+"), F.lit("%2B")))
     return records.withColumns(
@@ -67,6 +82,20 @@ def read_weather(spark: SparkSession, store: Folder, for_keys_of: DataFrame | No
     )
 
 
+def follow_weather(spark: SparkSession, store: Folder) -> DataFrame:
+    """The records as a stream, each with its ``file_name``. A refresh delivers them all again, in new files."""
+    store.require_settled(spark)
+    Files(spark, store.path).make_folder(store.path)
+    # A refresh may replace the files of a stopped batch before it is replayed.
+    records = spark.readStream.schema(store.schema).option("ignoreMissingFiles", "true").json(store.path)
+    return records.select("*", "_metadata.file_name")
+
+
+def weather_files(spark: SparkSession, store: Folder) -> DataFrame:
+    """The ``file_name`` of every file that the store holds now. None is opened."""
+    return spark.read.format("binaryFile").load(store.path).select("_metadata.file_name")
+
+
 def read_done_keys(spark: SparkSession, store: Folder, for_keys_of: DataFrame | None = None) -> DataFrame:
     """The keys that need no further lookup: all, or at least those of the days that some stored rows' keys are of."""
     return read_weather(spark, store, for_keys_of).select("enrichment_key")
@@ -77,5 +106,10 @@ def write_weather(records: DataFrame, store: Folder, batch_id: str | None = None
     store.append(records, batch_id)
 
 
+def _named_day(*layouts: str) -> Column:
+    """The day in a file's name, or an empty text if the file is of none of these layouts."""
+    return F.regexp_extract("_metadata.file_name", rf"\A(?:{'|'.join(layouts)})({_DAY})", 1)
+
+
 def _day_of_key() -> Column:
     return F.nullif(F.regexp_extract("enrichment_key", rf"_({_DAY})T\d\d-\d\d-\d\d\z", 1), F.lit(""))

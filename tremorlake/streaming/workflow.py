@@ -16,7 +16,7 @@ from tremorlake.schemas import GOLD, WEATHER_RECORD
 from tremorlake.scratch import materialize
 from tremorlake.sources.folder import Folder, dates_in
 from tremorlake.sources.tables import append_gold
-from tremorlake.sources.weather_store import read_weather, write_weather
+from tremorlake.sources.weather_store import read_weather_on, write_weather
 from tremorlake.streaming.batches import Schedule, start_batches
 
 
@@ -29,7 +29,7 @@ def stream_to_gold(
 ) -> StreamingQuery:
     """Store weather for each new key, and append every pair of a line and a record to gold once.
 
-    New lines meet all stored records, and new records also meet the lines of earlier batches, which are kept by date.
+    New lines meet the stored records of their dates, and new records the lines of earlier batches, kept by date.
     Lines without a record are reported in the quarantine. The job must be the only one to add weather and gold rows.
     """
     state = f"{lake.derived}/stream_to_gold"
@@ -44,7 +44,8 @@ def stream_to_gold(
 
         new_quakes, new_weather = joinable_quakes(events), joinable_weather(new_records)
         seen = Folder(f"{state}/quakes", new_quakes.schema, "quake_date")
-        weather = materialize(with_keys_of(joinable_weather(read_weather(spark, lake.weather)), new_quakes, CELL_DAY))
+        stored = read_weather_on(spark, lake.weather, dates_in(new_quakes, "quake_date"))
+        weather = materialize(with_keys_of(joinable_weather(stored), new_quakes, CELL_DAY))
         earlier = with_keys_of(seen.read(spark, dates_in(new_weather, "quake_date")), new_weather, CELL_DAY)
         pairs = [join_cell_day(*sides).select(*GOLD.names) for sides in ((new_quakes, weather), (earlier, new_weather))]
         # Gold goes first: as long as a replay has to compute the pairs, the state holds no line of this batch.
