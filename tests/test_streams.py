@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tests.support import (
     TODAY,
+    arrow_table,
     assert_same_rows,
     at,
     bag,
@@ -26,7 +27,7 @@ from tests.support import (
 from tremorlake.operators.ingest import parse_event_lines
 from tremorlake.queries import streams_sql
 from tremorlake.queries.replay import catch_up, recorded_weather, restore
-from tremorlake.schemas import WEATHER_RECORD
+from tremorlake.schemas import RAW_QUAKE, WEATHER_RECORD
 from tremorlake.sources.files import Files
 from tremorlake.sources.landing import read_landing
 from tremorlake.sources.snapshot import Snapshot
@@ -105,7 +106,7 @@ def test_enrichment(spark, lake, feeder, odd_dir):
 
 
 def test_current_versions(spark, lake, feeder, odd_dir):
-    table = versions.versions_table(lake.derived)
+    table = versions.VersionTable.under(lake.derived)
     feeder.run(
         lambda source: versions.stream_current_versions(parse_event_lines(source.lines(True)), table, catch_up(lake)),
         "raw_lines",
@@ -115,8 +116,8 @@ def test_current_versions(spark, lake, feeder, odd_dir):
 
 
 def start_daily_magnitude(lake):
-    table, daily = versions.versions_table(f"{lake.derived}/versions"), versions.daily_table(f"{lake.derived}/daily")
-    return daily, lambda source: versions.stream_daily_magnitude(source.events(True), table, daily, catch_up(lake))
+    table, trend = versions.VersionTable.under(f"{lake.derived}/versions"), versions.TrendTables.under(lake.derived)
+    return trend.daily, lambda s: versions.stream_daily_magnitude(s.events(True), table, trend, catch_up(lake))
 
 
 def test_daily_magnitude(spark, lake, feeder, odd_dir):
@@ -135,6 +136,27 @@ def test_a_revision_takes_back_its_maximum_and_may_empty_a_day(spark, lake, tmp_
     daily, start = start_daily_magnitude(lake)
     Feeder(spark, source, tmp_path / "arriving").run(start, "raw_quakes")
     assert bag(daily.read(spark)) == [(at("2024-01-11").date(), 2, 1.5, 2.0), (at("2024-01-12").date(), 1, 1.0, 1.0)]
+    table = versions.VersionTable.under(f"{lake.derived}/versions")
+    assert bag(table.read(spark, [at("2024-01-10").date()])) == []
+    assert bag(table.read(spark, [at("2024-01-11").date()]), "id", "magnitude") == [("a", 1.0), ("b", 2.0)]
+
+
+def test_a_small_batch_writes_only_its_own_rows(spark, lake, tmp_path):
+    crowd = [feature(f"e{number}", position=(number, 10.0), updated=1) for number in range(50)]
+    table, tables = versions.VersionTable.under(f"{lake.derived}/versions"), bursts.BurstTables.under(lake.derived)
+    source, written = tmp_path / "raw_quakes.parquet", []
+    source.mkdir()
+    for part, features in enumerate([crowd, [feature("e7", position=(7, 10.0), mag=5.0, updated=2)]]):
+        pq.write_table(arrow_table(deliveries(features), RAW_QUAKE), source / f"{part}.parquet")
+        arriving = Snapshot(spark, str(tmp_path)).events(True)
+        versions.stream_current_versions(arriving, table, Schedule(f"{lake.checkpoints}/v", None)).awaitTermination()
+        bursts.stream_bursts(arriving, tables, Schedule(f"{lake.checkpoints}/b", None)).awaitTermination()
+        written.append(data_files(table.updates.path) | data_files(tables.runs.path))
+
+    assert written[0].items() < written[1].items()
+    assert table.updates.read(spark).count() == tables.runs.read(spark).count() == 51
+    magnitudes = [(1.21,)] * 49 + [(5.0,)]
+    assert bag(table.read(spark), "magnitude") == bag(tables.read_runs(spark), "max_magnitude") == magnitudes
 
 
 def test_pairs(spark, lake, feeder, odd_dir):
@@ -171,4 +193,4 @@ def test_a_late_delivery_joins_two_bursts_across_midnight(spark, lake, tmp_path)
         lambda s: bursts.stream_bursts(s.events(True), tables, catch_up(lake)), "raw_quakes"
     )
     assert bag(tables.read_bursts(spark)) == [(10.46, 20.12, at("2024-01-10 22:00"), at("2024-01-11 02:00"), 5, 1.21)]
-    assert tables.runs.read(spark).count() == 2
+    assert tables.read_runs(spark).count() == 2

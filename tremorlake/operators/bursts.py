@@ -52,5 +52,12 @@ def describe_runs(extents: DataFrame, sightings: DataFrame) -> DataFrame:
     return described.withColumn("last_day", utc_date("last_time"))
 
 
+def current_runs(described: DataFrame) -> DataFrame:
+    """Each run once, from descriptions of it and its parts over time. Runs only grow, so the extremes hold."""
+    greatest = [F.max(name).alias(name) for name in ("last_time", "events", "max_magnitude")]
+    runs = number_runs(described).groupBy(*CELL, "run")
+    return runs.agg(F.min("first_time").alias("first_time"), *greatest).drop("run")
+
+
 def only_bursts(runs: DataFrame) -> DataFrame:
-    return runs.where(F.col("events") >= BURST_MIN_EVENTS).drop("last_day")
+    return runs.where(F.col("events") >= BURST_MIN_EVENTS)

@@ -28,16 +28,29 @@ def current_versions(events: DataFrame, *totals: Column) -> DataFrame:
     return greatest_per_key(events.where(F.col("id").isNotNull()), ["id"], order, *totals)
 
 
-def daily_magnitude(versions: DataFrame) -> DataFrame:
-    """Events and their mean and greatest magnitude per day."""
-    days = versions.where(has_time()).groupBy(event_date().alias("quake_day"))
-    return days.agg(
-        F.count("*").alias("events"),
-        F.avg("magnitude").alias("avg_magnitude"),
-        F.max("magnitude").alias("max_magnitude"),
+def magnitude_changes(withdrawn: DataFrame, added: DataFrame) -> DataFrame:
+    """How many ``events`` each day and magnitude gains or loses when some versions are replaced by others."""
+    signed = [
+        versions.where(has_time()).select(event_date().alias("quake_day"), "magnitude", F.lit(sign).alias("events"))
+        for versions, sign in ((withdrawn, -1), (added, 1))
+    ]
+    return _net_events(signed[0].union(signed[1]))
+
+
+def daily_magnitude(changes: DataFrame) -> DataFrame:
+    """Events and their mean and greatest magnitude per day, from all of that day's ``magnitude_changes``."""
+    events, magnitude = F.col("events"), F.col("magnitude")
+    return _net_events(changes).groupBy("quake_day").agg(
+        F.sum(events).alias("events"),
+        (F.sum(events * magnitude) / F.sum(F.when(magnitude.isNotNull(), events))).alias("avg_magnitude"),
+        F.max(magnitude).alias("max_magnitude"),
     )
 
 
+def _net_events(changes: DataFrame) -> DataFrame:
+    return changes.groupBy("quake_day", "magnitude").agg(F.sum("events").alias("events")).where(F.col("events") != 0)
+
+
 def _in_order_of_arrival(events: DataFrame, *columns: Column | str) -> DataFrame:
     """The deliveries of each id, cut into blocks for ``with_running``."""
     named = events.where(F.col("id").isNotNull()).select("id", *_ARRIVAL, *columns)

@@ -43,7 +43,7 @@ def stream_incremental_enrichment(spark: SparkSession, data_dir: str, now: datet
 def stream_latest_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of current versions that the landed lines leave."""
     lake = new_lake(spark)
-    table = versions.versions_table(f"{lake.derived}/versions")
+    table = versions.VersionTable.under(f"{lake.derived}/versions")
     events = parse_event_lines(Snapshot(spark, data_dir).lines(streaming=True))
     versions.stream_current_versions(events, table, catch_up(lake)).awaitTermination()
     return table.read(spark).drop("event_date").withColumnRenamed("delivery_id", "line_id")
@@ -52,10 +52,10 @@ def stream_latest_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_daily_magnitude(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily trend, with every revision replacing the version that it corrects."""
     lake = new_lake(spark)
-    table, daily = versions.versions_table(f"{lake.derived}/versions"), versions.daily_table(f"{lake.derived}/daily")
+    table, trend = versions.VersionTable.under(f"{lake.derived}/versions"), versions.TrendTables.under(lake.derived)
     events = Snapshot(spark, data_dir).events(streaming=True)
-    versions.stream_daily_magnitude(events, table, daily, catch_up(lake)).awaitTermination()
-    return daily.read(spark)
+    versions.stream_daily_magnitude(events, table, trend, catch_up(lake)).awaitTermination()
+    return trend.daily.read(spark)
 
 
 def stream_quake_weather_join(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,7 +25,7 @@ _RUN = record(
 
 @dataclass(frozen=True)
 class BurstTables:
-    """Every sighting by its day, and every run, even of one event, by the day on which it ends."""
+    """Every sighting by its day, and every state that a run, even of one event, has had, by the day it ended on."""
 
     sightings: Folder
     runs: Folder
@@ -34,12 +34,15 @@ class BurstTables:
     def under(cls, path: str) -> Self:
         return cls(Folder(f"{path}/sightings", _SIGHTING, "day"), Folder(f"{path}/runs", _RUN, "last_day"))
 
+    def read_runs(self, spark: SparkSession) -> DataFrame:
+        return bursts.current_runs(self.runs.read(spark))
+
     def read_bursts(self, spark: SparkSession) -> DataFrame:
-        return bursts.only_bursts(self.runs.read(spark))
+        return bursts.only_bursts(self.read_runs(spark))
 
 
 def stream_bursts(events: DataFrame, tables: BurstTables, schedule: Schedule) -> StreamingQuery:
-    """Recount only the runs that a batch touches, from the sightings of the days that they span."""
+    """Recount the runs that a batch touches, from the sightings of the days that they span, and append only those."""
 
     def update(rows: DataFrame, batch_name: str) -> None:
         spark = rows.sparkSession
@@ -50,14 +53,10 @@ def stream_bursts(events: DataFrame, tables: BurstTables, schedule: Schedule) ->
         tables.runs.recover(spark)
         # A run that ended before the eve of the earliest new day is out of reach.
         in_reach = tables.runs.read(spark, [day for day in tables.runs.dates(spark) if day >= min(new_days) - DAY])
-        touched = materialize(_touched_spans(bursts.hourly_spans(rows), in_reach))
-
-        extents = bursts.run_extents(touched)
-        superseded = touched.where(~F.col("is_new"))
+        extents = materialize(bursts.run_extents(_touched_spans(bursts.hourly_spans(rows), in_reach)))
         spanned = extents.select(F.explode(F.sequence(utc_date("first_time"), utc_date("last_time"))).alias("day"))
-        days = dates_in(spanned, "day")
-        kept = tables.runs.read(spark, days).join(superseded, [*CELL, "first_time"], "left_anti")
-        tables.runs.rewrite(kept.unionByName(bursts.describe_runs(extents, tables.sightings.read(spark, days))), days)
+        sightings = tables.sightings.read(spark, dates_in(spanned, "day"))
+        tables.runs.append(bursts.describe_runs(extents, sightings), batch_name)
 
     return start_batches(bursts.cell_sightings(events), update, schedule)
 

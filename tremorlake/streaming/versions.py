@@ -1,72 +1,97 @@
 """Keep every event's current version, and the daily magnitude trend, up to date.
 
-Spark's state holds each id's current version and the days on which it has ever been. The stored table is partitioned
-by day, so a batch rewrites only the days that its events are on or are leaving, and never searches the others.
+Spark's state holds each id's current version and the days on which it has ever been. A batch appends the versions that
+it has touched and replaces no file, so what it writes follows its own size however large the days have grown.
 """
 
-from collections.abc import Callable
+from dataclasses import dataclass
+from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DataType
 
 from tremorlake.functions.events import event_date
-from tremorlake.operators.history import current_versions, daily_magnitude
+from tremorlake.operators.history import current_versions, daily_magnitude, magnitude_changes
+from tremorlake.operators.keyed import greatest_per_key
 from tremorlake.schemas import DATE, DOUBLE, LONG, TEXT, record
 from tremorlake.sources.folder import Dates, Folder, dates_in, on_dates
 from tremorlake.streaming.batches import Schedule, start_batches
 
 DAILY = record(quake_day=DATE, events=LONG, avg_magnitude=DOUBLE, max_magnitude=DOUBLE)
 
+_VERSION = {"updated_ms": LONG, "time_ms": LONG, "magnitude": DOUBLE, "longitude": DOUBLE, "latitude": DOUBLE}
+_COLUMNS = ("id", "delivery_id", *_VERSION, "event_date")
+_TALLY = record(quake_day=DATE, magnitude=DOUBLE, events=LONG)
 
-def versions_table(path: str, delivery_id: DataType = LONG) -> Folder:
-    schema = record(
-        id=TEXT,
-        delivery_id=delivery_id,
-        updated_ms=LONG,
-        time_ms=LONG,
-        magnitude=DOUBLE,
-        longitude=DOUBLE,
-        latitude=DOUBLE,
-        event_date=DATE,
-    )
-    return Folder(path, schema, "event_date")
 
+@dataclass(frozen=True)
+class VersionTable:
+    """Updates by id, of which the one that has seen the most ``deliveries`` is current.
 
-def daily_table(path: str) -> Folder:
-    return Folder(path, DAILY)
+    An update is filed under every ``day`` that its event has been on, so each day can be read without the others.
+    """
 
+    updates: Folder
 
-def stream_current_versions(
-    events: DataFrame, table: Folder, schedule: Schedule, on_change: Callable[[Dates], None] | None = None
+    @classmethod
+    def under(cls, path: str, delivery_id: DataType = LONG) -> Self:
+        schema = record(id=TEXT, delivery_id=delivery_id, **_VERSION, event_date=DATE, deliveries=LONG, day=DATE)
+        return cls(Folder(path, schema, "day"))
+
+    def read(self, spark: SparkSession, dates: Dates | None = None, ids: DataFrame | None = None) -> DataFrame:
+        """One row per event: of all, or of those that are now on ``dates`` and whose ``id`` is among ``ids``."""
+        updates = self.updates.read(spark, dates).drop("day")
+        if ids is not None:
+            updates = updates.join(ids, "id", "left_semi")
+        current = greatest_per_key(updates, ["id"], "deliveries").select(*_COLUMNS)
+        return current if dates is None else current.where(on_dates("event_date", dates))
+
+    def upsert(self, touched: DataFrame, batch_name: str) -> None:
+        self.updates.append(touched.withColumn("day", F.explode("days.event_date")), batch_name)
+
+
+@dataclass(frozen=True)
+class TrendTables:
+    """The ``daily`` trend, and the ``tallies`` behind it: what each batch adds to the events of a day and magnitude."""
+
+    daily: Folder
+    tallies: Folder
+
+    @classmethod
+    def under(cls, path: str) -> Self:
+        return cls(Folder(f"{path}/daily", DAILY), Folder(f"{path}/tallies", _TALLY, "quake_day"))
+
+
+def stream_current_versions(events: DataFrame, table: VersionTable, schedule: Schedule) -> StreamingQuery:
+    """Insert or update ``table`` by id, without reading it."""
+    return start_batches(_touched_versions(events), table.upsert, schedule, "update")
+
+
+def stream_daily_magnitude(
+    events: DataFrame, versions: VersionTable, trend: TrendTables, schedule: Schedule
 ) -> StreamingQuery:
-    """Insert or update ``table`` by id. ``on_change`` is told the days that each batch has rewritten."""
-    deliveries = events.withColumn("event_date", event_date()).select(*table.schema.names)
-    # Inside a struct, a null day is collected too.
-    versions = current_versions(deliveries, F.collect_set(F.struct("event_date")).alias("days"))
+    """Keep the trend current. Events are tallied by magnitude, because a revision can take a day's maximum back."""
 
-    def upsert(changed: DataFrame, _: str) -> None:
-        spark = changed.sparkSession
-        table.recover(spark)
-        dates = dates_in(changed.select(F.inline("days")), "event_date")
+    def update(touched: DataFrame, batch_name: str) -> None:
+        spark = touched.sparkSession
+        dates = dates_in(touched.select(F.inline("days")), "event_date")
         if not dates:
             return
-        kept = table.read(spark, dates).join(changed, "id", "left_anti")
-        table.rewrite(kept.unionByName(changed.drop("days")), dates)
-        if on_change:
-            on_change(dates)
-
-    return start_batches(versions, upsert, schedule, "update")
+        # The tallies go first: as long as a replay has to compute them, the versions hold nothing of this batch.
+        trend.tallies.append(magnitude_changes(versions.read(spark, dates, touched.select("id")), touched), batch_name)
+        versions.upsert(touched, batch_name)
 
+        trend.daily.recover(spark)
+        kept = trend.daily.read(spark).where(~on_dates("quake_day", dates))
+        trend.daily.rewrite(kept.unionByName(daily_magnitude(trend.tallies.read(spark, dates))).hint("rebalance"))
 
-def stream_daily_magnitude(events: DataFrame, versions: Folder, daily: Folder, schedule: Schedule) -> StreamingQuery:
-    """Keep ``daily`` current. A maximum can't be taken back, so each changed day is recomputed from ``versions``."""
-    spark = events.sparkSession
+    return start_batches(_touched_versions(events), update, schedule, "update")
 
-    def recompute(dates: Dates) -> None:
-        daily.recover(spark)
-        kept = daily.read(spark).where(~on_dates("quake_day", dates))
-        daily.rewrite(kept.unionByName(daily_magnitude(versions.read(spark, dates))).hint("rebalance"))
 
-    return stream_current_versions(events, versions, schedule, recompute)
+def _touched_versions(events: DataFrame) -> DataFrame:
+    deliveries = events.withColumn("event_date", event_date()).select(*_COLUMNS)
+    # Inside a struct, a null day is collected too.
+    days = F.collect_set(F.struct("event_date")).alias("days")
+    return current_versions(deliveries, days, F.count("*").alias("deliveries"))
