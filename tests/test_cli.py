@@ -33,6 +33,8 @@ def test_the_jobs_one_by_one(spark, lake, run):
     run("ingest", *FEED)
     run("enrich", *WEATHER)
     run("refresh-weather", *WEATHER)
+    run("transform", "--new-files")
+    assert lake.processed.read(spark).count() == 9
     run("transform", "--changed-dates")
     run("audit")
     for job in ("audit", "publish"):

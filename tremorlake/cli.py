@@ -15,7 +15,7 @@ from tremorlake.functions.times import DASHBOARD_DAYS, as_utc, lookback_bounds
 from tremorlake.lake import Lake
 from tremorlake.operators.ingest import parse_event_lines
 from tremorlake.operators.quality import QualityError
-from tremorlake.plans import enrich, ingest, publish, reports, revisions, training, transform, workflow
+from tremorlake.plans import arrivals, enrich, ingest, publish, reports, revisions, training, transform, workflow
 from tremorlake.queries.catalog import QUERIES
 from tremorlake.queries.replay import LAYERS, SNAPSHOT_TIME, replaying_in, restore
 from tremorlake.scratch import temporary_results
@@ -84,7 +84,9 @@ def run_refresh_weather(spark: SparkSession, args: Arguments) -> None:
 def run_transform(spark: SparkSession, args: Arguments) -> None:
     """Build the processed layer and register it."""
     lake = _lake(args)
-    if args.changed_dates:
+    if args.new_files:
+        arrivals.add_new_files(spark, lake)
+    elif args.changed_dates:
         transform.rebuild_changed_dates(*transform.read_inputs(spark, lake), lake.processed)
     else:
         transform.rebuild_processed(*transform.read_inputs(spark, lake), lake.processed, args.one_per_event)
@@ -199,8 +201,8 @@ def run_stream(spark: SparkSession, args: Arguments) -> None:
                 events, _weather(args), lake.weather, schedule, lambda: _now(args).date()
             )
         case "trend":
-            table = versions.versions_table(f"{output}/versions", lines.schema["delivery_id"].dataType)
-            stream = versions.stream_daily_magnitude(events, table, versions.daily_table(f"{output}/daily"), schedule)
+            table = versions.VersionTable.under(f"{output}/versions", lines.schema["delivery_id"].dataType)
+            stream = versions.stream_daily_magnitude(events, table, versions.TrendTables.under(output), schedule)
         case "bursts":
             stream = bursts.stream_bursts(events, bursts.BurstTables.under(output), schedule)
         case "gold":
@@ -246,6 +248,7 @@ _OPTIONS = {
     "connections": {"type": int, "default": CONNECTIONS, "help": "most requests to a service at one time"},
     "backfill": {"action": "store_true", "help": "read every landing date, not only the latest"},
     "one-per-event": {"action": "store_true", "help": "keep one row per event instead of every pair"},
+    "new-files": {"action": "store_true", "help": "read only the files that are new since the last such run"},
     "changed-dates": {"action": "store_true", "help": "rewrite only the dates that arrivals have changed"},
     "strict": {"action": "store_true", "help": "fail on any quality finding"},
     "new-only": {"action": "store_true", "help": "publish only the events that gold lacks"},
@@ -280,7 +283,7 @@ def _parser() -> argparse.ArgumentParser:
     command("enrich", run_enrich, *_LAKE, *_WEATHER, "backfill")
     command("refresh-weather", run_refresh_weather, *_LAKE, *_WEATHER, "days")
     scope = command("transform", run_transform, *_LAKE).add_mutually_exclusive_group()
-    for option in ("one-per-event", "changed-dates"):
+    for option in ("one-per-event", "changed-dates", "new-files"):
         scope.add_argument(f"--{option}", **_OPTIONS[option])
     command("audit", run_audit, *_LAKE, "strict")
     command("publish", run_publish, *_LAKE, "mode", "run-id", "strict", *_GOLD)

@@ -64,11 +64,11 @@ def joinable_quakes(events: DataFrame) -> DataFrame:
     return standardize_events(events.where(has_position())).select("delivery_id", "time_ms", *QUAKE_COLUMNS)
 
 
-def joinable_weather(records: DataFrame) -> DataFrame:
+def joinable_weather(records: DataFrame, *carried: str) -> DataFrame:
     """Standardized records that have a day, with their cell and day also under the events' column names."""
     weather = standardize_weather(records).where(F.col("weather_time").isNotNull())
     cell_day = dict(zip(CELL_DAY, map(F.col, ("weather_date", "weather_latitude", "weather_longitude")), strict=True))
-    return weather.withColumns(cell_day).select("enrichment_key", *CELL_DAY, *WEATHER_COLUMNS)
+    return weather.withColumns(cell_day).select("enrichment_key", *CELL_DAY, *WEATHER_COLUMNS, *carried)
 
 
 def cell_day_sizes(quakes: DataFrame, weather: DataFrame, *totals: Column) -> DataFrame:
