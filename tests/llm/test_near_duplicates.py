@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose, read_rows
-from tremorlake.llm import queries
+from tremorlake.llm import near_duplicates, queries
 from tremorlake.llm.near_duplicates import (
     Similarity,
     drop_near_duplicates,
@@ -57,6 +57,22 @@ def test_classes_equal_brute_force_whatever_the_block_size(spark, similarity, bl
     assert all(row.kept == (row.doc_id == row.component_id) for row in found.values())
 
 
+def test_pages_that_only_share_a_template_are_not_compared_with_one_another(spark, monkeypatch):
+    template = prose(1, 170)
+    texts = [f"{template} {prose(100 + seed, 30, 10**6)}" for seed in range(240)]
+    texts += [f"{text} more" for text in texts[100:110]]
+    # The last id has a page of its own and a near copy of another.
+    texts, ids = [*texts, f"{texts[50]} more"], [*range(250), 239]
+    compare, tile_rows = near_duplicates._compare, []
+    monkeypatch.setattr(
+        near_duplicates, "_compare", lambda tiles, *rest: tile_rows.append(tiles.count()) or compare(tiles, *rest)
+    )
+    found = find_near_duplicates(documents(spark, texts, ids), block_documents=8)
+    dropped = {row.doc_id: row.component_id for row in found.where("NOT kept").collect()}
+    assert dropped == {239: 50, **{240 + number: 100 + number for number in range(10)}}
+    assert tile_rows[1] < tile_rows[0]
+
+
 def test_the_threshold_itself_links(spark):
     first, second = prose(1, 22, 10**6).split(), prose(2, 22, 10**6).split()
     texts = [" ".join(words) for words in (first, first[:19], second, second[:18])]

@@ -6,18 +6,19 @@
 3. Lists with one first document form a group. Groups are cut into blocks of bounded size, and a task compares the
    documents of one or two blocks: by the sketch of their union first, then exactly on their full sets.
 4. Only documents that aren't connected yet are compared, so a crowd of near copies costs one comparison per copy.
+   Where many still meet in one group, those with too much text of their own to be like any other leave it first.
 5. The links' connected components are the classes.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import accumulate, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tremorlake.llm.documents import id_and_text, with_ids, without_ids
@@ -29,6 +30,7 @@ from tremorlake.scratch import materialize
 BLOCK_DOCUMENTS = 512
 BLOCK_SHINGLES = 2_000_000
 
+_LINKS_AT_ONCE = 100_000
 _TILE = ("pivot", "left_block", "right_block")
 _NO_VALUE = np.iinfo(np.uint64).max
 
@@ -143,19 +145,28 @@ def _group_members(sketches: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _near_links(texts: DataFrame, members: DataFrame, similarity: Similarity, block_documents: int) -> DataFrame:
     """Links within every block, and then between the blocks of a group as far as they aren't connected already."""
-
-    def blocks_for(documents: Column, shingles: Column) -> Column:
-        return F.ceil(F.greatest(documents / block_documents, shingles / BLOCK_SHINGLES)).cast("int")
-
-    groups = members.groupBy("pivot").agg(blocks_for(F.count("*"), F.sum("n_shingles")).alias("blocks"))
-    groups = materialize(groups)
+    blocks = _blocks_for(F.count("*"), F.sum("n_shingles"), block_documents)
+    groups = materialize(members.groupBy("pivot").agg(blocks.alias("blocks")))
     candidates = materialize(with_ids(texts, members.select("doc_id").union(groups.select("pivot"))))
     links = materialize(_compare(_tiles_with_pivot(members, groups), candidates, similarity))
     divided = groups.where(F.col("blocks") > 1)
     if divided.isEmpty():
         return links
-    tiles = _tiles_of_strays(members.join(divided, "pivot", "left_semi"), links, blocks_for)
-    return links.union(_compare(tiles, candidates, similarity))
+
+    labels = links.groupBy(F.col("target").alias("doc_id")).agg(F.min("source").alias("label"))
+    labelled = members.join(divided, "pivot", "left_semi").join(labels, "doc_id", "left")
+    labelled = materialize(labelled.withColumn("label", F.coalesce("label", "doc_id")))
+    layouts = materialize(_layouts(labelled, block_documents))
+    scattered = layouts.where(F.col("stray_blocks") > 1)
+    if not scattered.isEmpty():
+        loners = _loners(labelled.join(scattered, "pivot", "left_semi"), candidates, similarity)
+        labelled = materialize(labelled.join(loners, ["pivot", "doc_id"], "left_anti"))
+        layouts = _layouts(labelled, block_documents)
+    return links.union(_compare(_tiles_of_strays(labelled, layouts), candidates, similarity))
+
+
+def _blocks_for(documents: Column, shingles: Column, block_documents: int) -> Column:
+    return F.ceil(F.greatest(documents / block_documents, shingles / BLOCK_SHINGLES)).cast("int")
 
 
 def _block_among(blocks: Column) -> Column:
@@ -170,20 +181,58 @@ def _tiles_with_pivot(members: DataFrame, groups: DataFrame) -> DataFrame:
     return own.union(pivots).withColumns({"label": F.col("doc_id"), "left_block": block, "right_block": block})
 
 
-def _tiles_of_strays(members: DataFrame, links: DataFrame, blocks_for: Callable[[Column, Column], Column]) -> DataFrame:
-    """What is left to compare in groups of several blocks: all outside a group's largest crowd, with all others.
+def _layouts(labelled: DataFrame, block_documents: int) -> DataFrame:
+    """Per group: its ``largest`` crowd, the blocks that this fills, and those that the strays outside it fill.
 
     A crowd is the documents with one ``label``, the least document that each is known to be connected with.
     """
-    labels = links.groupBy(F.col("target").alias("doc_id")).agg(F.min("source").alias("label"))
-    labelled = materialize(members.join(labels, "doc_id", "left").withColumn("label", F.coalesce("label", "doc_id")))
     crowds = labelled.groupBy("pivot", "label").agg(F.count("*").alias("size"), F.sum("n_shingles").alias("shingles"))
     largest = F.max(F.struct("size", "shingles", "label"))
-    layouts = crowds.groupBy("pivot").agg(
+    strays = (F.sum(name) - largest[name] for name in ("size", "shingles"))
+    return crowds.groupBy("pivot").agg(
         largest["label"].alias("largest"),
-        blocks_for(F.sum("size") - largest["size"], F.sum("shingles") - largest["shingles"]).alias("stray_blocks"),
-        blocks_for(largest["size"], largest["shingles"]).alias("other_blocks"),
+        _blocks_for(*strays, block_documents).alias("stray_blocks"),
+        _blocks_for(largest["size"], largest["shingles"], block_documents).alias("other_blocks"),
     )
+
+
+def _loners(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """``(pivot, doc_id)`` of members that provably are like no other member, as pages that only share a template are.
+
+    Shingles that only one text has are in no intersection. What is left of it gives a text its ``reach``, the size of
+    the largest set that it could be like, and two texts can be alike only if each is within the other's reach.
+    """
+    own = materialize(_own_shingles(with_ids(texts, members), similarity))
+    size, percent = F.col("n_shingles"), similarity.percent
+    reach = F.call_function("div", (size - F.zeroifnull("n_own")) * (100 + percent), F.lit(percent)) - size
+    sized = members.join(own, "doc_id", "left").select("pivot", "doc_id", size, reach.alias("reach"))
+
+    # The farthest reach among the members up to each size. A group has a row per size here, not one per member.
+    limits = sized.select("pivot", size.alias("limit"), "reach").union(sized.select("pivot", "reach", F.lit(None)))
+    farthest = F.max(F.max("reach")).over(Window.partitionBy("pivot").orderBy("limit")).alias("farthest")
+    partners = limits.groupBy("pivot", "limit").agg(farthest).withColumnRenamed("limit", "reach")
+    bounded = join_null_safe(sized, partners, ["pivot", "reach"])
+    return bounded.where(F.zeroifnull("farthest") < size).select("pivot", "doc_id")
+
+
+def _own_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """``(doc_id, n_own)``: the shingles that none of the other texts has. An id with several texts isn't listed."""
+
+    def list_owners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            sets = list(shingle_sets(batch["text"], similarity.shingle_words))
+            owners = np.repeat(batch["doc_id"].to_numpy(), [len(shingles) for shingles in sets])
+            shingles, first, counts = np.unique(np.concatenate(sets), return_index=True, return_counts=True)
+            yield pa.record_batch({"shingle": shingles.view(np.int64), "doc_id": owners[first], "texts": counts})
+
+    postings = texts.mapInArrow(list_owners, "shingle long, doc_id long, texts long")
+    owners = postings.groupBy("shingle").agg(F.min("doc_id").alias("doc_id"), F.sum("texts").alias("texts"))
+    counted = owners.where(F.col("texts") == 1).groupBy("doc_id").agg(F.count("*").alias("n_own"))
+    return counted.join(texts.groupBy("doc_id").count().where(F.col("count") > 1), "doc_id", "left_anti")
+
+
+def _tiles_of_strays(labelled: DataFrame, layouts: DataFrame) -> DataFrame:
+    """What is left to compare in groups of several blocks: all outside a group's largest crowd, with all others."""
     strays, others, block = F.col("stray_blocks"), F.col("other_blocks"), F.col("block")
     is_stray = F.col("label") != F.col("largest")
     own_block = F.when(is_stray, _block_among(strays)).otherwise(strays + _block_among(others))
@@ -208,8 +257,10 @@ def _compare(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> Data
             on_left, on_right = np.equal(blocks, left), np.equal(blocks, right)
             merged = _merge_labels(sets, np.array(labels), on_left, on_right, similarity, least_shared)
             links.update((new, old) for new, old in zip(merged.tolist(), labels, strict=True) if new != old)
-        sources, targets = np.array(sorted(links), np.int64).reshape(-1, 2).T.copy()
-        yield pa.record_batch({"source": sources, "target": targets})
+            if len(links) >= _LINKS_AT_ONCE:
+                yield _link_batch(links)
+                links.clear()
+        yield _link_batch(links)
 
     # A stated count keeps adaptive execution from merging tiles that are small in bytes but costly to compare.
     partitions = int(tiles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -218,6 +269,11 @@ def _compare(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> Data
     return in_tiles.mapInArrow(compare, "source long, target long")
 
 
+def _link_batch(links: set[tuple[int, int]]) -> pa.RecordBatch:
+    sources, targets = np.array(sorted(links), np.int64).reshape(-1, 2).T.copy()
+    return pa.record_batch({"source": sources, "target": targets})
+
+
 def _merge_labels(
     sets: tuple[np.ndarray, ...],
     labels: np.ndarray,
