@@ -86,3 +86,4 @@ def test_weather_by_date_skips_other_days_and_finds_a_record_under_another_days_
     found = read_weather_on(spark, lake.weather, [date(2024, 1, 11), None])
     assert bag(found, "enrichment_key") == [("odd_2024-01-12T10-00-00",), ("r_2024-01-11T10-00-00",)]
     assert read_weather(spark, lake.weather, misfiled).count() == 2
+    assert read_weather(spark, lake.weather, records_on(spark, 10)).count() == 1

@@ -1,8 +1,8 @@
 """The weather store: a flat folder of JSON records, one per enrichment key.
 
-Records are written many to a file, with the key as a member, and a file is named after the one day that its keys and
-times are of; the rare record whose two disagree goes to a file without a day. Stores that hold one ``<key>.json`` file
-per record are read as well, and the two layouts may share a folder.
+Records are written many to a file, with the key as a member, and a file is named after the one day that its keys are
+of. The rare records whose time is on another day get files of their own, marked as misdated. Stores that hold one
+``<key>.json`` file per record are read as well, and the two layouts may share a folder.
 """
 
 import re
@@ -21,8 +21,9 @@ from tremorlake.sources.folder import Dates, Folder
 from tremorlake.sources.literals import no_rows
 
 _DAY = r"\d{4}-\d\d-\d\d"
-# What comes before the day in the name of a file of many records, and of one.
+# What comes before the day in the name of a file of many records, of misdated ones, and of one.
 _MANY_RECORDS = rf"day-(?={_DAY}-part-.*\.c\d+\.json\z)"
+_MISDATED_RECORDS = rf"day-(?={_DAY}-misdated-part-.*\.c\d+\.json\z)"
 _ONE_RECORD = rf".*_(?={_DAY}T\d\d-\d\d-\d\d\.json\z)"
 
 
@@ -40,8 +41,8 @@ class WeatherStore(Folder):
 
     def _add(self, rows: DataFrame, batch_id: str | None = None, confirm: Callable[[], None] | None = None) -> bool:
         day_of_time = utc_date(parse_record_time(F.col("quake_time"))).cast("string")
-        agree = F.coalesce(day_of_time == _day_of_key(), F.lit(True))
-        dated = rows.select(*self.schema.names, F.when(agree, _day_of_key()).alias("day")).hint("rebalance", "day")
+        day = F.concat(_day_of_key(), F.when(day_of_time != _day_of_key(), "-misdated").otherwise(""))
+        dated = rows.select(*self.schema.names, day.alias("day")).hint("rebalance", "day")
         write = self._writer(dated).partitionBy("day").save
         return append_once(rows.sparkSession, self.path, batch_id, write, partial(re.sub, "[=/]", "-"), confirm)
 
@@ -58,11 +59,11 @@ def read_weather(spark: SparkSession, store: Folder, for_keys_of: DataFrame | No
     if for_keys_of is None:
         return _read_files(spark, store, F.lit(True))
     days = [row[0] for row in for_keys_of.select(_day_of_key()).distinct().dropna().collect()]
-    return _read_files(spark, store, _named_day(_MANY_RECORDS, _ONE_RECORD).isin("", *days))
+    return _read_files(spark, store, _named_day(_MANY_RECORDS, _MISDATED_RECORDS, _ONE_RECORD).isin("", *days))
 
 
 def read_weather_on(spark: SparkSession, store: Folder, dates: Dates) -> DataFrame:
-    """At least the records whose time is on one of ``dates``. A file of one record doesn't tell, and is always read."""
+    """At least the records whose time is on one of ``dates``. Misdated and single-record files are always read."""
     return _read_files(spark, store, _named_day(_MANY_RECORDS).isin("", *(day.isoformat() for day in dates if day)))
 
 
