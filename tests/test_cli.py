@@ -33,8 +33,6 @@ def test_the_jobs_one_by_one(spark, lake, run):
     run("ingest", *FEED)
     run("enrich", *WEATHER)
     run("refresh-weather", *WEATHER)
-    run("transform", "--new-files")
-    assert lake.processed.read(spark).count() == 9
     run("transform", "--changed-dates")
     run("audit")
     for job in ("audit", "publish"):
@@ -50,6 +48,13 @@ def test_the_jobs_one_by_one(spark, lake, run):
     assert {name.partition("/")[0] for name in data_files(lake.derived)} == {"events", "current_events", "weather"}
 
 
+def test_the_transform_of_new_files_builds_and_registers_the_layer(spark, lake, run):
+    run("ingest", *FEED)
+    run("enrich", *WEATHER)
+    run("transform", "--new-files")
+    assert lake.processed.read(spark).count() == 9
+
+
 def test_a_job_that_needs_the_weather_service_says_so(run):
     run("ingest", *FEED)
     for job in (["enrich"], ["stream", "enrichment", "--once"]):
