@@ -69,6 +69,24 @@ def join_salted(
     return left.join(salted(repeated, F.explode(F.sequence(F.lit(0), parts - 1))), [*keys, "salt"]).drop("salt")
 
 
+def join_spread(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
+    """Join ``rows`` to a table with few rows per key, without gathering the rows of any key in one task.
+
+    The rows are dealt into shares by ``spread_by``, and a key's entry goes to each share that asks for it. They are
+    read twice, so they should be stored or cheap to compute.
+    """
+    dealt = with_share(rows, spread_by)
+    asked = dealt.groupBy(key).agg(F.collect_set("share").alias("share"))
+    found = lookup.join(asked, key).withColumn("share", F.explode("share"))
+    return dealt.join(found, [key, "share"], how).drop("share")
+
+
+def with_share(rows: DataFrame, spread_by: str) -> DataFrame:
+    """Add a ``share``, one of as many as a shuffle has tasks, by the hash of a column that tells the rows apart."""
+    count = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.withColumn("share", F.pmod(F.hash(spread_by), F.lit(count)))
+
+
 def with_keys_of(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in ``other``, null equal to null."""
     return join_null_safe(rows, other.select(*keys).distinct(), keys, "left_semi")

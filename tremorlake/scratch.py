@@ -4,12 +4,13 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 from pathlib import Path
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tremorlake.sources.files import Files
 
@@ -36,13 +37,22 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_job_folder.get() or shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+def materialize(rows: DataFrame, reader: SparkSession | None = None, rows_per_file: int = 0) -> DataFrame:
     """Compute ``rows`` once and continue from the written copy, which also gives the planner their true size."""
     path = new_folder(rows.sparkSession, "rows")
-    rows.write.parquet(path)
+    rows.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
     return (reader or rows.sparkSession).read.schema(rows.schema).parquet(path)
 
 
+def materialize_observed(
+    rows: DataFrame, totals: Mapping[str, Column], rows_per_file: int = 0
+) -> tuple[DataFrame, dict[str, Any]]:
+    """``materialize``, with aggregates of bounded size that the writing tasks compute, so that they cost no job."""
+    observation = Observation()
+    observed = rows.observe(observation, *[total.alias(name) for name, total in totals.items()])
+    return materialize(observed, rows_per_file=rows_per_file), observation.get
+
+
 @contextmanager
 def temporary_results(spark: SparkSession) -> Iterator[None]:
     """Remove, at the end of the block, the intermediate results that were written inside it."""
