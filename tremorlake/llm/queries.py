@@ -1,4 +1,4 @@
-"""Named queries over a folder of Parquet tables: ``documents``, ``benchmark``, ``pages`` and ``conversations``.
+"""Named queries over the Parquet tables ``documents``, ``benchmark``, ``pages``, ``conversations`` and ``embeddings``.
 
 Each applies one operator to a whole table, and reduces long outputs to digests that are easy to compare between runs.
 """
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tremorlake.llm.chat import parse_turns, unescape
+from tremorlake.llm.collocations import mine_collocations
 from tremorlake.llm.decontamination import find_contamination
 from tremorlake.llm.language_model import score_documents, train_language_model
 from tremorlake.llm.licenses import scan_licenses
@@ -22,6 +23,7 @@ from tremorlake.llm.quality import MEASURES, judge_quality
 from tremorlake.llm.secrets import BASE_RULES, find_secrets
 from tremorlake.llm.sharding import assign_shards, text_size
 from tremorlake.llm.warc import read_warc, resolve_revisits, write_warc
+from tremorlake.llm.whitening import fit_whitening, quantise, scaled_deviation, whiten
 from tremorlake.scratch import materialize, new_folder
 
 N_SHARDS = 8
@@ -124,6 +126,37 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 most cohesive phrases of two or three words.
+
+    ``a`` counts the phrase, ``l`` and ``r`` the parts of its weakest cut, and ``n`` all words of its language.
+    """
+    top = mine_collocations(read_table(spark, data_dir, "documents")).top()
+    counts = top.withColumnsRenamed({"count": "a", "left_count": "l", "right_count": "r", "n_words": "n"})
+    return counts.select("lang", F.col("rank").cast("long"), "phrase", "a", "l", "r", "n", "score")
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every usable embedding's whitened value on each of the four leading components, with the figures of the fit.
+
+    ``deviation`` is ``scaled_deviation``. From about ten million vectors on it outgrows 64 bits and is null, while
+    ``wide_deviation`` still holds it.
+    """
+    vectors = quantise(read_table(spark, data_dir, "embeddings"))
+    fit = fit_whitening(vectors)
+    rows = whiten(vectors, fit).withColumn("wide_deviation", scaled_deviation(fit.mean))
+    return rows.select("vec_id", "wide_deviation", F.posexplode("whitened").alias("index", "whitened")).select(
+        "vec_id",
+        (F.col("index") + 1).alias("component"),
+        F.lit(fit.mean.n).cast("long").alias("n"),
+        F.col("wide_deviation").try_cast("long").alias("deviation"),
+        "whitened",
+        F.lit(fit.explained.tolist()).cast("array<double>")[F.col("index")].alias("explained"),
+        F.lit(fit.identity_error).alias("identity_error"),
+        "wide_deviation",
+    )
+
+
 def chat_digests(windows: DataFrame) -> DataFrame:
     """Reads formatted windows back: per conversation, counts and SHA-256 digests of its turns and its masked text.
 

@@ -31,9 +31,13 @@ class Words:
         return np.diff(self.bounds)
 
     def hashes(self) -> np.ndarray:
-        """A 64-bit hash of every word, the same in any batch."""
-        encoded = self.vocabulary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, encoded), np.uint64, len(encoded))[self.codes]
+        return hash_strings(self.vocabulary)[self.codes]
+
+
+def hash_strings(strings: pa.Array) -> np.ndarray:
+    """A 64-bit hash of every string, the same in any batch."""
+    encoded = strings.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, encoded), np.uint64, len(encoded))
 
 
 def split_words(texts: pa.Array, letters: bytes = NOT_SPACE, fold_case: bool = True) -> Words:
