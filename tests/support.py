@@ -2,10 +2,12 @@
 
 import json
 import math
+import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
+from types import SimpleNamespace
 
 import duckdb
 import pyarrow as pa
@@ -22,6 +24,14 @@ from tremorlake.sources.snapshot import TABLES
 NOW = datetime(2024, 1, 31, tzinfo=UTC)
 TODAY = NOW.date()
 
+# Settings under which Spark neither broadcasts a join's side nor splits or merges its tasks.
+UNAIDED = {
+    "spark.sql.adaptive.skewJoin.enabled": "false",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "16",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 
 def at(text: str) -> datetime:
     return datetime.fromisoformat(text).replace(tzinfo=UTC)
@@ -134,8 +144,9 @@ def _same_value(got, wanted) -> bool:
 
 def data_files(folder: str) -> dict[str, bytes]:
     """The content of every file that a reader of the folder would see."""
-    paths = (path for path in Path(folder).rglob("*") if path.is_file() and not path.name.startswith((".", "_")))
-    return {str(path.relative_to(folder)): path.read_bytes() for path in paths}
+    paths = (path.relative_to(folder) for path in Path(folder).rglob("*") if path.is_file())
+    visible = (path for path in paths if not any(part.startswith((".", "_")) for part in path.parts))
+    return {str(path): Path(folder, path).read_bytes() for path in visible}
 
 
 def executed_plan(result: DataFrame) -> str:
@@ -158,6 +169,22 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def spark_work(spark: SparkSession) -> Iterator[SimpleNamespace]:
+    """Once the block has ended, the number of its ``jobs`` and of the ``rows_read`` from files by them."""
+    context, group, work = spark.sparkContext, uuid.uuid4().hex, SimpleNamespace()
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield work
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = tracker.getJobIdsForGroup(group)
+    stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
+    work.jobs, work.rows_read = len(jobs), sum(store.lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
 class Killed(BaseException):
     """Stands for the end of the process: no ``except Exception`` gets to clean up."""
 

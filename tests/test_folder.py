@@ -120,14 +120,18 @@ def test_rewrite_touches_only_its_dates(spark, folder):
     assert not data_files(f"{folder.path}.journal")
 
 
-@pytest.mark.parametrize(
-    ("owner", "method", "call"), [(DataFrameWriter, "save", 2), (Files, "move", 2), (Files, "remove", 1)]
-)
-def test_a_stopped_rewrite_is_recovered_even_if_the_old_rows_are_gone(spark, folder, owner, method, call):
-    with failing(owner, method, Killed(), call), pytest.raises(Killed):
+def test_a_rewrite_writes_its_rows_once_and_keeps_the_files_that_it_replaces(spark, folder):
+    before = data_files(folder.path)
+    with failing(DataFrameWriter, "save", Killed(), call=2):
+        rewrite(spark, folder)
+    kept = {name.partition("/")[2]: content for name, content in data_files(f"{folder.path}.replaced").items()}
+    assert len(kept) == 2 and kept == {name: before[name] for name in before.keys() - data_files(folder.path).keys()}
+
+
+@pytest.mark.parametrize(("method", "call"), [("move", 2), ("move", 3), ("move", 4), ("move", 5), ("remove", 1)])
+def test_a_stopped_rewrite_is_recovered_even_if_the_old_rows_are_gone(spark, folder, method, call):
+    with failing(Files, method, Killed(), call), pytest.raises(Killed):
         rewrite(spark, folder)
-    # The worst moment to stop is when Spark has removed a date and not yet put its replacement there.
-    rows(spark, []).drop("day").write.mode("overwrite").parquet(f"{folder.path}/day={FIRST}")
     with pytest.raises(RuntimeError, match="unfinished rewrite"):
         folder.require_settled(spark)
     folder.recover(spark)

@@ -54,6 +54,11 @@ def enrichment_key() -> Column:
     return F.concat(F.coalesce("id", F.lit(UNKNOWN_ID)), F.lit("_"), format_key_time(event_time()))
 
 
+def day_of_key() -> Column:
+    """The ``yyyy-MM-dd`` near the end of an ``enrichment_key``; null if the key isn't shaped like one."""
+    return F.nullif(F.regexp_extract("enrichment_key", r"_(\d{4}-\d\d-\d\d)T\d\d-\d\d-\d\d\z", 1), F.lit(""))
+
+
 def split_enrichment_key(key: Column) -> dict[str, Column]:
     """``event_id`` and ``key_time`` of a key; both are null unless it ends in an underscore and a valid time."""
     id_length = F.length(key) - _KEY_TIME_LENGTH - 1

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 DASHBOARD_DAYS = 30
+# The years 1 to 9999 in epoch milliseconds. A time beyond them can't be a timestamp and would stop a job.
+TIME_LIMITS_MS = (-62_135_596_800_000, 253_402_300_799_999)
 
 _MINUTE_PATTERN = r"\d{4}-\d\d-\d\dT\d\d:\d\d"
 
@@ -38,6 +40,10 @@ class TimeRange:
     def contains(self, time: Column | str) -> Column:
         return (F.col(time) if isinstance(time, str) else time).between(self.start, self.end)
 
+    def dates(self) -> list[date]:
+        """The UTC dates that the period touches."""
+        return [self.start.date() + number * DAY for number in range((self.end.date() - self.start.date()).days + 1)]
+
 
 def lookback_bounds(as_of: datetime | None = None, days: float = DASHBOARD_DAYS) -> TimeRange:
     """The ``days`` that end at ``as_of``, which defaults to now."""

@@ -3,9 +3,8 @@
 from dataclasses import dataclass
 from typing import Self
 
-from tremorlake.sources.folder import Folder
 from tremorlake.sources.tables import GoldTable, Table, gold_table, processed_table
-from tremorlake.sources.weather_store import weather_store
+from tremorlake.sources.weather_store import WeatherStore, weather_store
 
 
 @dataclass(frozen=True)
@@ -13,11 +12,13 @@ class Lake:
     """The locations that the jobs share. Use ``dataclasses.replace`` to put a layer somewhere else."""
 
     landing: str
-    weather: Folder
+    feed_requests: str
+    weather: WeatherStore
     weather_answers: str
     processed: Table
     gold: GoldTable
     derived: str
+    schemas: str
     models: str
     quarantine: str
     results: str
@@ -29,11 +30,13 @@ class Lake:
         root = root.rstrip("/")
         return cls(
             landing=f"{root}/raw/quakes",
+            feed_requests=f"{root}/raw/feed_requests",
             weather=weather_store(f"{root}/raw/weather"),
             weather_answers=f"{root}/raw/weather_answers",
             processed=processed_table(f"{database}.eq_processed", f"{root}/tables/processed"),
             gold=gold_table(f"{database}.gold_quakes", f"{root}/tables/gold"),
             derived=f"{root}/derived",
+            schemas=f"{root}/schemas",
             models=f"{root}/models",
             quarantine=f"{root}/quarantine",
             results=f"{root}/results",

@@ -1,9 +1,12 @@
 """A Spark session tuned for these jobs. Results are the same in any other session, whatever its time zone."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+_TIMESTAMP_TYPE = "spark.sql.parquet.outputTimestampType"
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -15,7 +18,7 @@ SETTINGS = {
     # Skew is measured by compressed size, and copies of one row compress far better than the rest.
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     # The default INT96 timestamps have no statistics, so time filters could not skip row groups.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    _TIMESTAMP_TYPE: "TIMESTAMP_MICROS",
     # Streams keep one state row per event id for all time, which outgrows the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -28,3 +31,15 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Start or join a session. Without ``master`` the one given to spark-submit applies."""
     builder = SparkSession.builder.appName("tremorlake").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def with_time_statistics(spark: SparkSession) -> Iterator[None]:
+    """Let the Parquet files that are written inside the block have statistics for their times, in any session."""
+    if is_default := spark.conf.get(_TIMESTAMP_TYPE) == "INT96":
+        spark.conf.set(_TIMESTAMP_TYPE, SETTINGS[_TIMESTAMP_TYPE])
+    try:
+        yield
+    finally:
+        if is_default:
+            spark.conf.set(_TIMESTAMP_TYPE, "INT96")

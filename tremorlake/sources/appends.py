@@ -1,89 +1,85 @@
 """Appends that happen whole and once, however often a job is stopped and started.
 
-Spark writes the batch beside its target. A note then lists the files to move, and they are moved in, each once and
-many at a time. Before the note exists the target is untouched. If a job stops after that, the next one to write the
-target completes a named batch, so that its restart adds nothing, and takes back an unnamed one.
+Spark writes the batch into the target's journal. A note then lists the files to move, and they are moved in, each once
+and many at a time. Before the note exists the target is untouched. If a job stops after that, the next one to write
+the target completes a named batch, so that its restart adds nothing, and takes back an unnamed one. A batch gets its
+receipt only when all its files are in place.
 """
 
 from collections.abc import Callable
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 
 from pyspark.sql import SparkSession
 
 from tremorlake.sources.files import Files
-from tremorlake.sources.journal import Entry, Journal
-
-
-def append_once(
-    spark: SparkSession,
-    target: str,
-    batch_id: str | None,
-    write: Callable[[str], None],
-    rename: Callable[[str], str] | None = None,
-    confirm: Callable[[], None] | None = None,
-) -> bool:
-    """Add the files that ``write(folder)`` produces to ``target``, and tell whether they were added now.
-
-    A ``batch_id`` that was added before adds nothing. Without one, every call appends. ``rename`` gives a written
-    file's relative path in the target. ``confirm`` runs once the files are in place, and if it fails they go again.
-    """
-    files = Files(spark, target)
-    journal = Journal(files, target, "appends")
-    finish_appends(files, target)
-    if batch_id and files.exists(_receipt(journal, batch_id)):
-        return False
-
-    entry = journal.new_entry()
-    write(entry.rows)
-    files.make_folder(target)
-    names = files.walk(entry.rows) if rename else files.missing(entry.rows, target)
-    plan = {"batch_id": batch_id, "moves": {name: rename(name) if rename else name for name in names}}
-    entry.begin(plan)
-    try:
-        files.move_all(_moves(entry, target, plan))
-        if confirm:
-            confirm()
-    except Exception:
-        _take_back(entry, target, plan)
+from tremorlake.sources.journal import Entry, Journal, Rename, Write
+
+_RECEIPT = "batch-"
+
+
+class Appends:
+    """The appends to the folder ``target``. ``confirm`` runs whenever a batch's files have been put in place."""
+
+    def __init__(
+        self, spark: SparkSession, target: str, journal: str | None = None, confirm: Callable[[], None] = lambda: None
+    ) -> None:
+        self._files, self._confirm = Files(spark, target), confirm
+        self._journal = Journal(self._files, target, "appends", journal)
+
+    def add(self, batch_id: str | None, write: Write, rename: Rename | None = None) -> bool:
+        """Add the files that ``write(folder)`` produces, or after any failure none. Tell whether they were added now.
+
+        A ``batch_id`` that was added before adds nothing. Without one, every call appends.
+        """
+        self.settle()
+        if batch_id and self.has(batch_id):
+            return False
+        entry = self._journal.stage(write)
+        plan = entry.begin(rename, batch_id=batch_id)
+        try:
+            self._files.move_all(entry.moves(plan))
+            self._confirm()
+        except Exception:
+            self._take_back(entry, plan)
+            entry.discard()
+            raise
+        self._record(plan)
         entry.discard()
-        raise
-    _record(files, journal, plan)
-    entry.discard()
-    return True
-
-
-def finish_appends(files: Files, target: str) -> None:
-    """Complete or take back any append that an earlier run was stopped in."""
-    journal = Journal(files, target, "appends")
-    for entry in journal.unfinished():
-        plan = entry.plan()
+        return True
+
+    def settle(self) -> None:
+        """Complete or take back any append that an earlier run was stopped in."""
+        for entry in self._journal.unfinished():
+            plan = entry.plan()
+            if not plan["batch_id"]:
+                self._take_back(entry, plan)
+            elif not self.has(plan["batch_id"]):
+                entry.move_the_rest(plan)
+                self._confirm()
+                self._record(plan)
+            entry.mark_finished()
+
+    def has(self, batch_id: str) -> bool:
+        return self._files.exists(self._receipt(batch_id))
+
+    def batch_ids(self) -> set[str]:
+        names = self._files.names(f"{self._journal.root}/batches")
+        return {unquote(name.removeprefix(_RECEIPT)) for name in names}
+
+    def paths_of(self, batch_id: str) -> list[str]:
+        """The files and whole folders that a finished batch added, relative to the target."""
+        return self._files.read_note(self._receipt(batch_id))
+
+    def paths_under_way(self) -> set[str]:
+        """Those of the appends that are being moved in, or were stopped there."""
+        return {path for entry in self._journal.unfinished() for path in entry.plan()["moves"].values()}
+
+    def _take_back(self, entry: Entry, plan: dict) -> None:
+        self._files.move_all([(final, staged) for staged, final in entry.moves(plan) if not self._files.exists(staged)])
+
+    def _receipt(self, batch_id: str) -> str:
+        return f"{self._journal.root}/batches/{_RECEIPT}{quote(batch_id, safe='')}"
+
+    def _record(self, plan: dict) -> None:
         if plan["batch_id"]:
-            files.move_all([move for move in _moves(entry, target, plan) if files.exists(move[0])])
-            _record(files, journal, plan)
-        else:
-            _take_back(entry, target, plan)
-        entry.mark_finished()
-
-
-def appended_paths(spark: SparkSession, target: str, batch_id: str) -> list[str]:
-    """The files and whole folders that a finished batch added, relative to ``target``."""
-    files = Files(spark, target)
-    return files.read_note(_receipt(Journal(files, target, "appends"), batch_id))
-
-
-def _moves(entry: Entry, target: str, plan: dict) -> list[tuple[str, str]]:
-    return [(f"{entry.rows}/{staged}", f"{target}/{final}") for staged, final in plan["moves"].items()]
-
-
-def _take_back(entry: Entry, target: str, plan: dict) -> None:
-    moves = _moves(entry, target, plan)
-    entry.files.move_all([(final, staged) for staged, final in moves if not entry.files.exists(staged)])
-
-
-def _receipt(journal: Journal, batch_id: str) -> str:
-    return f"{journal.root}/batches/batch-{quote(batch_id, safe='')}"
-
-
-def _record(files: Files, journal: Journal, plan: dict) -> None:
-    if plan["batch_id"] and not files.exists(receipt := _receipt(journal, plan["batch_id"])):
-        files.write_note(receipt, list(plan["moves"].values()))
+            self._files.write_note(self._receipt(plan["batch_id"]), list(plan["moves"].values()))

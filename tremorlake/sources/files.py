@@ -1,14 +1,18 @@
 """Listing and moving files on whatever file system Spark reads, through its Hadoop client."""
 
 import json
-from collections.abc import Iterator, Sequence
+import re
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 from typing import Any
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _MOVES_AT_ONCE = 16
+# File systems whose folders know when an entry was last added or removed.
+_TIMED_FOLDERS = ("file", "hdfs", "viewfs")
 
 
 def time_stamp() -> str:
@@ -16,11 +20,20 @@ def time_stamp() -> str:
     return f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
 
 
+def literal_path(path: str) -> str:
+    """A path that Spark's readers won't take for a pattern."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
+def input_paths(rows: DataFrame) -> list[str]:
+    """The files that were listed for ``rows``, in order."""
+    return sorted(map(unquote, rows.inputFiles()))
+
+
 class Files:
     """The file system that holds ``path``. Only names and small notes pass through here, never rows."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._jvm = spark._jvm
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._system = self._path(path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
@@ -37,15 +50,22 @@ class Files:
 
     def names(self, folder: str) -> list[str]:
         """The entries of a folder that Spark would read, in order; none if the folder is absent."""
-        return [name for name, _ in self._entries(folder)]
-
-    def walk(self, folder: str) -> Iterator[str]:
-        """Every data file below a folder, as a relative path."""
-        for name, is_folder in self._entries(folder):
-            if is_folder:
-                yield from (f"{name}/{inner}" for inner in self.walk(f"{folder}/{name}"))
+        return list(self._entries(folder))
+
+    def sizes(self, folder: str) -> dict[str, int]:
+        """The bytes of every data file below a folder, by relative path."""
+        found = {}
+        for name, status in self._entries(folder).items():
+            if status.isDirectory():
+                found |= {f"{name}/{inner}": size for inner, size in self.sizes(f"{folder}/{name}").items()}
             else:
-                yield name
+                found[name] = status.getLen()
+        return found
+
+    def changed_at(self, folder: str) -> int | None:
+        """When the folder's own entries last changed, in epoch milliseconds. None on an object store."""
+        is_timed = self._system.getUri().getScheme() in _TIMED_FOLDERS
+        return self._system.getFileStatus(self._path(folder)).getModificationTime() if is_timed else None
 
     def move(self, source: str, target: str) -> None:
         self.make_folder(target.rpartition("/")[0])
@@ -61,43 +81,52 @@ class Files:
     def missing(self, source: str, target: str) -> list[str]:
         """The files and whole folders below ``source`` that ``target`` lacks, as relative paths."""
         found = []
-        for name, is_folder in self._entries(source):
+        for name, status in self._entries(source).items():
             if not self.exists(f"{target}/{name}"):
                 found.append(name)
-            elif is_folder:
+            elif status.isDirectory():
                 found += [f"{name}/{inner}" for inner in self.missing(f"{source}/{name}", f"{target}/{name}")]
         return found
 
-    def merge(self, source: str, target: str) -> None:
-        """Move what the folder ``source`` holds into ``target``. Repeating it after a stop moves the rest."""
-        if not self.exists(target):
-            self.move(source, target)
-        self.move_all([(f"{source}/{name}", f"{target}/{name}") for name in self.missing(source, target)])
-
     def remove(self, path: str) -> None:
         """Only for what the caller wrote itself in this run."""
         self._system.delete(self._path(path), True)
 
     def write_note(self, path: str, content: Any) -> None:
-        """Store a small JSON value so that it appears whole or not at all."""
-        draft = f"{path}.draft"
-        stream = self._system.create(self._path(draft), True)
+        """Store a small JSON value under a new name, so that it appears whole or not at all."""
+        draft = "{}/_draft-{}".format(*path.rsplit("/", 1))
+        self.write_text(draft, json.dumps(content))
+        self.move(draft, path)
+
+    def read_note(self, path: str) -> Any:
+        return json.loads(self.read_text(path))
+
+    def add_note(self, folder: str, content: Any) -> None:
+        """Store the next of a folder's numbered notes."""
+        self.write_note(f"{folder}/{int(max(self.names(folder), default=0)) + 1:09}", content)
+
+    def read_latest_note(self, folder: str) -> Any:
+        """None if the folder has no numbered note."""
+        names = self.names(folder)
+        return self.read_note(f"{folder}/{names[-1]}") if names else None
+
+    def write_text(self, path: str, text: str) -> None:
+        """Create or replace a small file in place. A stop may leave a part of the text."""
+        stream = self._system.create(self._path(path), True)
         try:
-            stream.write(bytearray(json.dumps(content), "utf-8"))
+            stream.write(bytearray(text, "utf-8"))
         finally:
             stream.close()
-        self.move(draft, path)
 
-    def read_note(self, path: str) -> Any:
+    def read_text(self, path: str) -> str:
         stream = self._system.open(self._path(path))
         try:
-            return json.loads(bytes(stream.readAllBytes()))
+            return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
 
-    def _entries(self, folder: str) -> list[tuple[str, bool]]:
+    def _entries(self, folder: str) -> dict[str, Any]:
         if not self.exists(folder):
-            return []
-        listing = self._system.listStatus(self._path(folder))
-        entries = ((status.getPath().getName(), status.isDirectory()) for status in listing)
-        return sorted(entry for entry in entries if not entry[0].startswith(("_", ".")))
+            return {}
+        listing = {status.getPath().getName(): status for status in self._system.listStatus(self._path(folder))}
+        return {name: listing[name] for name in sorted(listing) if not name.startswith(("_", "."))}

@@ -9,14 +9,16 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tremorlake.sources.appends import append_once, finish_appends
+from tremorlake.sources.appends import Appends
 from tremorlake.sources.files import Files
-from tremorlake.sources.journal import Entry, Journal
 from tremorlake.sources.literals import no_rows
+from tremorlake.sources.swaps import Swaps
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 Dates = Collection[date | None]
+# Is shown a batch as it was written, before any reader sees it, and raises to keep it out.
+Audit = Callable[[DataFrame], object]
 
 
 def dates_in(rows: DataFrame, column: str) -> set[date | None]:
@@ -37,36 +39,41 @@ def on_dates(column: str, dates: Dates) -> Column:
 
 @dataclass(frozen=True)
 class Folder:
-    """Files of one schema under ``path``. One job at a time may write them."""
+    """Files of one schema under ``path``. One job at a time may write them.
+
+    A date's files are sorted by the ``order`` columns, so that a filter on them skips most of each. Writes are staged
+    in ``journal``, by default beside the folder.
+    """
 
     path: str
     schema: StructType
     date_column: str | None = None
     format: str = "parquet"
+    order: tuple[str, ...] = ()
+    journal: str | None = None
 
     def exists(self, spark: SparkSession) -> bool:
         return Files(spark, self.path).exists(self.path)
 
     def dates(self, spark: SparkSession) -> set[date | None]:
         """The dates that have a subfolder."""
-        return partition_dates(Files(spark, self.path).names(self.path))
+        names = Files(spark, self.path).names(self.path)
+        return partition_dates(name for name in names if name.startswith(f"{self.date_column}="))
 
     def read(self, spark: SparkSession, dates: Dates | None = None) -> DataFrame:
         """All rows, or those of ``dates`` without listing the others. An absent folder has no rows."""
-        if dates is None:
-            paths = [self.path] if self.exists(spark) else []
-        else:
-            paths = [self._subfolder(day) for day in self.dates(spark).intersection(dates)]
-        if not paths:
-            return no_rows(spark, self.schema)
-        reader = spark.read.format(self.format).schema(self.schema).option("basePath", self.path)
-        return reader.load(paths).select(*self.schema.names)
+        paths = [self.path] if dates is None else [f"{self.path}/{self._subfolder(day)}" for day in set(dates)]
+        return self._read(spark, list(filter(Files(spark, self.path).exists, paths)))
+
+    def read_batch(self, spark: SparkSession, batch_id: str) -> DataFrame:
+        """The rows that were appended under ``batch_id`` to a folder without dates. No other file is listed."""
+        return self._read(spark, [f"{self.path}/{name}" for name in self.appends(spark).paths_of(batch_id)])
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace everything with rows that can be computed again, so that a rerun repairs a stop."""
         self._require_only_own_files(rows.sparkSession)
         self.recover(rows.sparkSession)
-        self._write(rows, self.path)
+        self.write_files(rows, self.path)
 
     def overwrite_dates(self, rows: DataFrame, emptied: Dates = ()) -> None:
         """Replace the dates that the rows are of, and clear those ``emptied``. Each is written once, without staging.
@@ -76,91 +83,86 @@ class Folder:
         spark = rows.sparkSession
         self._require_only_own_files(spark)
         self.recover(spark)
-        self._replace_dates(rows.select(*self.schema.names).hint("rebalance", self.date_column))
-        self._clear_dates(spark, emptied)
+        dated = self._writer(self._arranged(rows)).partitionBy(self.date_column)
+        dated.option("partitionOverwriteMode", "dynamic").save(self.path)
+        for day in emptied:
+            self._writer(no_rows(spark, self.schema).drop(self.date_column)).save(f"{self.path}/{self._subfolder(day)}")
+
+    def append(
+        self,
+        rows: DataFrame,
+        batch_id: str | None = None,
+        confirm: Callable[[], None] = lambda: None,
+        audit: Audit | None = None,
+    ) -> bool:
+        """Add all the rows or none: a failure in ``audit`` or ``confirm`` also leaves the folder as it was.
+
+        False if ``batch_id`` was added before.
+        """
+        spark = rows.sparkSession
 
-    def append(self, rows: DataFrame, batch_id: str | None = None, confirm: Callable[[], None] | None = None) -> bool:
-        """Add all the rows or, after a failure here or in ``confirm``, none. False if ``batch_id`` was added before."""
-        self.recover(rows.sparkSession)
-        return append_once(rows.sparkSession, self.path, batch_id, partial(self._write, rows), confirm=confirm)
+        def write(path: str) -> None:
+            self.write_files(rows, path)
+            if audit:
+                audit(replace(self, path=path).read(spark))
+
+        self.swaps(spark).settle()
+        return self.appends(spark, confirm).add(batch_id, write)
 
     def rewrite(self, rows: DataFrame, dates: Dates | None = None) -> None:
-        """Replace the content of ``dates`` (default: all) with rows that may be derived from that content.
+        """Replace ``dates`` (default: all) with rows of those dates, which may be derived from what they hold.
 
-        The rows are stored in full before anything is replaced, so ``recover`` can finish a rewrite that was stopped.
-        Call ``recover`` before reading what is to be rewritten.
+        Call ``recover`` before reading what is to be rewritten. It also finishes a rewrite that was stopped.
         """
-        spark = rows.sparkSession
-        self._require_only_own_files(spark)
-        self.require_settled(spark)
-        entry = self._rewrites(spark).new_entry()
-        self._write(rows, entry.rows)
-
-        steps = {}
-        if self.date_column:
-            stored, written = self.dates(spark), replace(self, path=entry.rows).dates(spark)
-            emptied = (stored if dates is None else stored.intersection(dates)) - written
-            steps = {"added": written - stored, "replaced": written & stored, "emptied": emptied}
-        entry.begin({step: [day and day.isoformat() for day in days] for step, days in steps.items()})
-        self._apply(spark, entry)
-        entry.discard()
+        self._replace_dates(rows.sparkSession, dates, partial(self.write_files, rows))
 
     def recover(self, spark: SparkSession) -> None:
         """Settle the append or rewrite that an earlier run was stopped in, if there is one."""
-        finish_appends(Files(spark, self.path), self.path)
-        for entry in self._rewrites(spark).unfinished():
-            self._apply(spark, entry)
-            entry.mark_finished()
+        self.appends(spark).settle()
+        self.swaps(spark).settle()
 
     def require_settled(self, spark: SparkSession) -> None:
-        """Fail if a rewrite is under way or was stopped, because rows may then be missing from the folder."""
-        if self._rewrites(spark).unfinished():
-            raise RuntimeError(f"{self.path} has an unfinished rewrite; run the job that writes it again")
+        self.swaps(spark).require_settled()
+
+    def appends(self, spark: SparkSession, confirm: Callable[[], None] = lambda: None) -> Appends:
+        return Appends(spark, self.path, self.journal, confirm)
+
+    def swaps(self, spark: SparkSession) -> Swaps:
+        return Swaps(spark, self.path, self.journal)
+
+    def write_files(self, rows: DataFrame, path: str) -> None:
+        """Store the rows in this folder's layout at ``path``."""
+        self._writer(self._arranged(rows)).partitionBy([self.date_column] if self.date_column else []).save(path)
+
+    def _replace_dates(self, spark: SparkSession, dates: Dates | None, write: Callable[[str], None]) -> None:
+        self._require_only_own_files(spark)
+        self.require_settled(spark)
+        files, folders = Files(spark, self.path), [""] if dates is None else {f"{self._subfolder(d)}/" for d in dates}
+        old = [folder + name for folder in folders for name in files.sizes(f"{self.path}/{folder}")]
+        self.swaps(spark).replace(old, write)
 
     def _require_only_own_files(self, spark: SparkSession) -> None:
-        """Spark replaces a folder whatever it holds, so a mistaken path must fail before that."""
+        """A replacement takes whatever the folder holds, so a mistaken path must fail before that."""
         for name in Files(spark, self.path).names(self.path):
             if not (name.startswith(f"{self.date_column}=") if self.date_column else name.endswith(f".{self.format}")):
                 raise FileExistsError(f"{self.path} is not replaced, because {name!r} in it isn't part of this dataset")
 
-    def _rewrites(self, spark: SparkSession) -> Journal:
-        return Journal(Files(spark, self.path), self.path, "rewrites")
-
-    def _apply(self, spark: SparkSession, entry: Entry) -> None:
-        """Every step can be repeated, since the staged rows of a replaced date stay until the end."""
-        staged = replace(self, path=entry.rows)
-        if not self.date_column:
-            self._replace_all(staged.read(spark))
-            return
-        steps = {step: [day and date.fromisoformat(day) for day in days] for step, days in entry.plan().items()}
-        entry.files.make_folder(self.path)
-        if steps["replaced"]:
-            self._replace_dates(staged.read(spark, steps["replaced"]))
-        for day in steps["added"]:
-            entry.files.merge(staged._subfolder(day), self._subfolder(day))
-        self._clear_dates(spark, steps["emptied"])
-
-    def _replace_dates(self, rows: DataFrame) -> None:
-        self._writer(rows).partitionBy(self.date_column).option("partitionOverwriteMode", "dynamic").save(self.path)
-
-    def _clear_dates(self, spark: SparkSession, dates: Dates) -> None:
-        for day in dates:
-            self._writer(no_rows(spark, self.schema).drop(self.date_column)).save(self._subfolder(day))
-
-    def _replace_all(self, rows: DataFrame) -> None:
-        self._writer(rows).save(self.path)
-
-    def _write(self, rows: DataFrame, path: str) -> None:
+    def _arranged(self, rows: DataFrame, watch: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
         """Rebalancing gives a quiet date one file and spreads a busy one over as many tasks as it needs."""
         rows = rows.select(*self.schema.names)
-        if self.date_column:
-            self._writer(rows.hint("rebalance", self.date_column)).partitionBy(self.date_column).save(path)
-        else:
-            self._writer(rows).save(path)
+        if not self.date_column:
+            return rows
+        return watch(rows.hint("rebalance", self.date_column)).sortWithinPartitions(self.date_column, *self.order)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         options = {"partitionOverwriteMode": "static", "ignoreNullFields": "false"}
         return rows.write.format(self.format).mode("overwrite").options(**options)
 
+    def _read(self, spark: SparkSession, paths: list[str]) -> DataFrame:
+        if not paths:
+            return no_rows(spark, self.schema)
+        reader = spark.read.format(self.format).schema(self.schema).option("basePath", self.path)
+        return reader.load(paths).select(*self.schema.names)
+
     def _subfolder(self, day: date | None) -> str:
-        return f"{self.path}/{self.date_column}={day or _NULL_PARTITION}"
+        return f"{self.date_column}={day or _NULL_PARTITION}"

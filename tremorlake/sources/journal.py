@@ -1,11 +1,17 @@
-"""Changes to a folder that are under way, kept beside it so that readers never see them and a restart finds them."""
+"""Changes to a folder that are under way, kept apart so that readers never see them and a restart finds them."""
 
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Any
 
 from tremorlake.sources.files import Files
 
+# Lets Spark write rows into a new folder.
+Write = Callable[[str], None]
+# Gives a written file's path in the target, both relative to their folders.
+Rename = Callable[[str], str]
+
 
 @dataclass(frozen=True)
 class Entry:
@@ -13,18 +19,34 @@ class Entry:
 
     files: Files
     path: str
+    target: str
 
     @property
     def rows(self) -> str:
         return f"{self.path}/rows"
 
-    def begin(self, plan: Any) -> None:
-        """From here on a run that is stopped leaves the change for the next one to settle."""
+    def begin(self, rename: Rename | None, **details: Any) -> dict:
+        """Note the plan. From here on a run that is stopped leaves the change for the next one to settle."""
+        self.files.make_folder(self.target)
+        names = self.files.sizes(self.rows) if rename else self.files.missing(self.rows, self.target)
+        plan = {"moves": {name: rename(name) if rename else name for name in names}, **details}
         self.files.write_note(f"{self.path}/plan.json", plan)
+        return plan
 
-    def plan(self) -> Any:
+    def plan(self) -> dict:
         return self.files.read_note(f"{self.path}/plan.json")
 
+    def moves(self, plan: dict) -> list[tuple[str, str]]:
+        return [(f"{self.rows}/{staged}", f"{self.target}/{final}") for staged, final in plan["moves"].items()]
+
+    def move_the_rest(self, plan: dict) -> None:
+        """Move in what a stopped run didn't. Fails, moving nothing, if some file is in neither place."""
+        waiting = {staged: final for staged, final in self.moves(plan) if self.files.exists(staged)}
+        for staged, final in self.moves(plan):
+            if staged not in waiting and not self.files.exists(final):
+                raise FileNotFoundError(f"a stopped write to {self.target} can't be finished: {staged} is lost")
+        self.files.move_all(list(waiting.items()))
+
     def is_unfinished(self) -> bool:
         return self.files.exists(f"{self.path}/plan.json") and not self.files.exists(f"{self.path}/finished.json")
 
@@ -39,15 +61,24 @@ class Entry:
 
 
 class Journal:
-    """The changes of one ``kind`` to the folder ``target``."""
-
-    def __init__(self, files: Files, target: str, kind: str) -> None:
-        self.root = f"{target.rstrip('/')}.journal"
-        self._files, self._entries = files, f"{self.root}/{kind}"
-
-    def new_entry(self) -> Entry:
-        return Entry(self._files, f"{self._entries}/{uuid.uuid4().hex}")
+    """The changes of one ``kind`` to the folder ``target``, kept in ``root`` or else in ``<target>.journal``."""
+
+    def __init__(self, files: Files, target: str, kind: str, root: str | None = None) -> None:
+        self.root = root or f"{target.rstrip('/')}.journal"
+        self._files, self._target, self._entries = files, target, f"{self.root}/{kind}"
+
+    def stage(self, write: Write) -> Entry:
+        """A new entry that holds the written rows."""
+        entry = self._entry(uuid.uuid4().hex)
+        try:
+            write(entry.rows)
+        except Exception:
+            entry.discard()
+            raise
+        return entry
 
     def unfinished(self) -> list[Entry]:
-        entries = (Entry(self._files, f"{self._entries}/{name}") for name in self._files.names(self._entries))
-        return [entry for entry in entries if entry.is_unfinished()]
+        return [entry for entry in map(self._entry, self._files.names(self._entries)) if entry.is_unfinished()]
+
+    def _entry(self, name: str) -> Entry:
+        return Entry(self._files, f"{self._entries}/{name}", self._target)

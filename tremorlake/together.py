@@ -18,3 +18,7 @@ def map_together(spark: SparkSession, action: Callable[[Item], Result], items: I
         in_job_group = inheritable_thread_target(spark)
         started = [pool.submit(copy_context().run, in_job_group(action), item) for item in items]
         return [job.result() for job in started]
+
+
+def run_together(spark: SparkSession, *actions: Callable[[], object]) -> None:
+    map_together(spark, lambda action: action(), actions)
