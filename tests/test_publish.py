@@ -4,7 +4,6 @@ import json
 from dataclasses import replace
 
 import pytest
-from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.support import (
@@ -67,7 +66,7 @@ def test_the_gold_folder_is_loaded_into_the_catalog_once_and_left_untouched(spar
     failing_rows = processed(spark, layer_row("bad")).withColumn("id", F.raise_error("bad row").cast("string"))
     with pytest.raises(Exception, match="bad row"):
         publish.publish_all(failing_rows, gold, "first")
-    with failing(CatalogTable, "_note", Killed(), matching="published"), pytest.raises(Killed):
+    with failing(Files, "write_note", Killed(), matching="batch-first"), pytest.raises(Killed):
         publish.publish_all(processed(spark, layer_row("new")), gold, "first")
     publish.publish_all(processed(spark, layer_row("new")), gold, "first")
     assert bag(gold.read(spark), "id") == [("new",), ("old",)]
@@ -155,7 +154,7 @@ def test_a_stopped_rewrite_of_gold_is_finished_by_the_rerun(spark, lake, job):
     def run():
         return publish.merge_into_gold(rows, lake.gold) if job == "merge" else publish.compact_gold(spark, lake.gold)
 
-    with failing(DataFrameWriter, "save", Killed(), call=2), pytest.raises(Killed):
+    with failing(Files, "move", Killed(), matching="/rows/"), pytest.raises(Killed):
         run()
     run()
     assert bag(lake.gold.read(spark), "id") == [("a",), ("b",)]

@@ -13,15 +13,18 @@ from tremorlake.operators.keyed import with_keys_of, without_keys_of
 from tremorlake.operators.quality import QualityError, mistyped_columns
 from tremorlake.schemas import EVENT_KEY
 from tremorlake.scratch import materialize, temporary_results
-from tremorlake.sources.folder import Folder, dates_in, on_dates
+from tremorlake.sources.folder import Audit, Dates, Folder, dates_in, on_dates
 from tremorlake.sources.tables import CatalogTable, GoldTable, Table, append_gold
 
 log = logging.getLogger(__name__)
 
 
-def publish_all(processed: DataFrame, gold: GoldTable, run_id: str | None = None) -> None:
-    """Append every row, unchecked, even if gold has it already. A ``run_id`` appends only once."""
-    append_gold(publish.project_gold(processed), gold, run_id)
+def publish_all(processed: DataFrame, gold: GoldTable, run_id: str | None = None, audit: Audit | None = None) -> bool:
+    """Append every row, even if gold has it already, or after any failure none. False if ``run_id`` was published.
+
+    ``audit`` is shown the rows as they were written, before they are committed, and raises to keep them out.
+    """
+    return append_gold(publish.project_gold(processed), gold, run_id, audit)
 
 
 def publish_new(processed: DataFrame, gold: GoldTable, run_id: str | None = None) -> None:
@@ -35,10 +38,21 @@ def move_to_catalog(spark: SparkSession, old: Folder, gold: CatalogTable) -> Non
     gold.register(spark, first_rows=old.read(spark))
 
 
+def cluster_gold(spark: SparkSession, gold: GoldTable, every_date: bool = False) -> Dates:
+    """Put the dates that were written since the last run, or all, in time order, and store their exact time bounds."""
+    table = gold.as_files(spark) if isinstance(gold, CatalogTable) else gold
+    if table is None:
+        raise ValueError(f"{gold.name} isn't a table of plain files; cluster it with its format's own command")
+    dates = table.folder.cluster(spark, table.folder.dates(spark) if every_date else None)
+    table.register(spark)
+    log.info("clustered %d dates of %s", len(dates), gold.name)
+    return dates
+
+
 def warn_of_misdated_rows(rows: DataFrame) -> int:
-    """Count and report the rows whose ``quake_date`` isn't the day of their time: reads by date pass them over."""
+    """Count and report the rows whose ``quake_date`` isn't the day of their time: they widen its time bounds."""
     if misdated := rows.where(F.col("quake_date") != utc_date("quake_time")).count():
-        log.warning("%d rows are filed under another day than their own, and a dashboard may miss them", misdated)
+        log.warning("%d rows are filed under another day than their own, which makes dashboards read more", misdated)
     return misdated
 
 

@@ -10,8 +10,8 @@ from tremorlake.operators import dashboard, maps, rankings, statistics
 from tremorlake.operators.keyed import union_all
 from tremorlake.plans import reports
 from tremorlake.queries.replay import SNAPSHOT_TIME, new_lake
+from tremorlake.sources.gold_folder import gold_folder, rows_in_range
 from tremorlake.sources.snapshot import Snapshot
-from tremorlake.sources.tables import read_gold
 
 LAST_30_DAYS = lookback_bounds(SNAPSHOT_TIME)
 MONTH_WEEK_AND_DAY = (
@@ -26,8 +26,11 @@ def _gold_name(spark: SparkSession, data_dir: str) -> str:
 
 
 def _gold(spark: SparkSession, data_dir: str, time_range: TimeRange | None = None) -> DataFrame:
-    by_date = Snapshot(spark, data_dir).is_partitioned("gold_quakes", "quake_date")
-    return read_gold(spark, _gold_name(spark, data_dir), time_range, by_date)
+    snapshot = Snapshot(spark, data_dir)
+    gold = snapshot.table("gold_quakes")
+    if time_range and snapshot.is_partitioned("gold_quakes", "quake_date"):
+        return rows_in_range(gold, time_range, gold_folder(snapshot.path("gold_quakes")).bounds(spark))
+    return gold
 
 
 def event_geomap(spark: SparkSession, data_dir: str, time_range: TimeRange = LAST_30_DAYS) -> DataFrame:

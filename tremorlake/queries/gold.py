@@ -3,13 +3,21 @@
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tremorlake.functions.times import HOUR, TimeRange, lookback_bounds, utc_date
 from tremorlake.operators import quality
+from tremorlake.operators.keyed import join_null_safe, union_all
 from tremorlake.plans import publish, revisions
-from tremorlake.queries.replay import SNAPSHOT_TIME, new_lake, restore
+from tremorlake.queries.replay import SNAPSHOT_TIME, managed_gold, new_lake, restore
+from tremorlake.schemas import DATE, TIMESTAMP, record
 from tremorlake.scratch import materialize
+from tremorlake.sources.literals import small_table
 from tremorlake.sources.snapshot import Snapshot
-from tremorlake.sources.tables import CatalogTable, read_processed
+from tremorlake.sources.tables import read_gold, read_processed
+
+_BUSY_HOUR = datetime(2024, 1, 12, 4, tzinfo=UTC)
+_PROBED_RANGES = {"hour_rows": TimeRange(_BUSY_HOUR, _BUSY_HOUR + HOUR), "month_rows": lookback_bounds(SNAPSHOT_TIME)}
 
 # When each run that follows the revisions takes place. The last one sees everything.
 _RUN_TIMES = (
@@ -60,13 +68,31 @@ def publish_gold_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Move gold into a table that the catalog manages, publish to it by name, and describe each of its dates."""
     snapshot = Snapshot(spark, data_dir)
     lake = restore(snapshot, ["gold"])
-    gold = CatalogTable(f"{lake.gold.name.partition('.')[0]}_managed.gold_quakes", database_location=lake.derived)
+    gold = managed_gold(lake)
     publish.move_to_catalog(spark, lake.gold.folder, gold)
     before = materialize(gold.read(spark).groupBy("quake_date").count())
     publish.publish_all(snapshot.table("processed_quakes"), gold)
     return quality.growth_by_date(before, gold.read(spark))
 
 
+def cluster_gold_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put gold in time order, and give each date's rows, its stored bounds, and what an hour and a month find in it."""
+    gold = restore(Snapshot(spark, data_dir), ["gold"]).gold
+    publish.cluster_gold(spark, gold)
+
+    day = F.col("quake_date")
+    is_misdated = F.col("quake_time").isNotNull() & ~day.eqNullSafe(utc_date("quake_time"))
+    found = [gold.read(spark).select(day, F.lit(True).alias("row_count"), is_misdated.alias("misdated_rows"))]
+    for name, time_range in _PROBED_RANGES.items():
+        found.append(read_gold(spark, gold.name, time_range).select(day, F.lit(True).alias(name)))
+    counted = ["row_count", "misdated_rows", *_PROBED_RANGES]
+    counts = union_all(found).groupBy(day).agg(*[F.count_if(name).alias(name) for name in counted])
+
+    stored = [(date, bounds.first, bounds.last) for date, bounds in gold.folder.bounds(spark).items()]
+    limits = small_table(spark, stored, record(quake_date=DATE, min_time=TIMESTAMP, max_time=TIMESTAMP))
+    return join_null_safe(counts, limits, ["quake_date"]).select(day, counted[0], "min_time", "max_time", *counted[1:])
+
+
 def sync_gold_with_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep gold at one current row per event through four runs, and list the changes that they log."""
     snapshot, lake = Snapshot(spark, data_dir), new_lake(spark)

@@ -4,6 +4,7 @@ from tremorlake.queries.common_sql import (
     GOLD,
     GOLD_COLUMNS,
     HISTORY,
+    IN_RANGE,
     MEASURES,
     PROCESSED,
     cell_days,
@@ -88,6 +89,15 @@ SELECT quake_date, count(*) FILTER (is_old) AS rows_before, count(*) AS rows_aft
 FROM (SELECT *, true AS is_old FROM gold UNION ALL SELECT *, false FROM processed) GROUP BY quake_date
 """
 
+CLUSTER_GOLD_BY_TIME = f"""
+WITH {GOLD}
+SELECT quake_date, count(*) AS row_count, min(quake_time) AS min_time, max(quake_time) AS max_time,
+    count(quake_time) FILTER (CAST(quake_time AS DATE) IS DISTINCT FROM quake_date) AS misdated_rows,
+    count(*) FILTER (quake_time BETWEEN '2024-01-12 04:00:00' AND '2024-01-12 05:00:00') AS hour_rows,
+    count(*) FILTER ({IN_RANGE}) AS month_rows
+FROM gold GROUP BY quake_date
+"""
+
 
 def _gold_after(run: int, until: str) -> str:
     """One row per event, rebuilt from everything that arrived before ``until``."""

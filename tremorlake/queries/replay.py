@@ -13,7 +13,7 @@ from tremorlake.operators.ingest import format_event_lines
 from tremorlake.scratch import new_folder
 from tremorlake.sources.landing import write_landing
 from tremorlake.sources.snapshot import Snapshot
-from tremorlake.sources.tables import append_gold, write_processed
+from tremorlake.sources.tables import CatalogTable, append_gold, write_processed
 from tremorlake.sources.weather_service import RecordedWeather
 from tremorlake.sources.weather_store import write_weather
 from tremorlake.streaming.batches import Schedule
@@ -70,6 +70,11 @@ def restore(snapshot: Snapshot, layers: Sequence[str], lake: Lake | None = None)
     return lake
 
 
+def managed_gold(lake: Lake) -> CatalogTable:
+    """A gold table for the catalog to manage, in a database of its own beside the lake's."""
+    return CatalogTable(f"{lake.gold.name.partition('.')[0]}_managed.gold_quakes", database_location=lake.derived)
+
+
 def recorded_weather(snapshot: Snapshot) -> RecordedWeather:
     return RecordedWeather(snapshot.table("weather_responses"))
 

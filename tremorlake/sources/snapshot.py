@@ -31,16 +31,16 @@ class Snapshot:
         if streaming:
             # A stream reads a single file only when it is named by a pattern.
             return self.spark.readStream.schema(TABLES[name]).parquet(f"{self.folder}/{{{name}.parquet}}")
-        return self.spark.read.schema(TABLES[name]).parquet(self._path(name))
+        return self.spark.read.schema(TABLES[name]).parquet(self.path(name))
 
     def is_partitioned(self, name: str, column: str) -> bool:
         """Whether a table is a folder with one subfolder per value of ``column``."""
-        path = self._path(name)
+        path = self.path(name)
         return any(entry.startswith(f"{column}=") for entry in Files(self.spark, path).names(path))
 
     def stored_table(self, name: str) -> DataFrame:
         """A table with the types that it was stored in, rather than those it should have."""
-        return self.spark.read.parquet(self._path(name))
+        return self.spark.read.parquet(self.path(name))
 
     def view(self, name: str) -> str:
         """Make a table known to the session's catalog, and return the name to read it by."""
@@ -56,5 +56,5 @@ class Snapshot:
         """The landed lines, ordered by ``delivery_id`` like every other delivery."""
         return self.table("raw_lines", streaming).withColumnRenamed("line_id", "delivery_id")
 
-    def _path(self, name: str) -> str:
+    def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"

@@ -3,49 +3,66 @@
 import logging
 import re
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tremorlake.functions.times import TimeRange
 from tremorlake.schemas import GOLD, PROCESSED
+from tremorlake.scratch import materialize
 from tremorlake.sources.files import Files
-from tremorlake.sources.folder import Folder, partition_dates
+from tremorlake.sources.folder import Audit, Folder, partition_dates
+from tremorlake.sources.gold_folder import gold_folder, rows_in_range
 from tremorlake.sources.literals import no_rows
 
 log = logging.getLogger(__name__)
 
-_BATCH = "tremorlake.batch."
+# Formats whose tables are nothing but folders of files, with no commit of their own.
+FILE_FORMATS = ("parquet", "orc", "avro", "json", "csv")
+
+
+@dataclass(frozen=True)
+class CommitLabel:
+    """How a transactional format labels a commit: the write ``option``, and the SQL and column that list the labels."""
+
+    option: str
+    history: str
+    column: str
+
+
+COMMIT_LABELS = {
+    "iceberg": CommitLabel("snapshot-property.batch-id", "SELECT * FROM {table}.snapshots", "summary['batch-id']"),
+    "delta": CommitLabel("userMetadata", "DESCRIBE HISTORY {table}", "userMetadata"),
+}
 
 
 @dataclass(frozen=True)
 class Table:
-    """A folder and the ``database.table`` name under which it is queried."""
+    """A folder and the ``[catalog.]database.table`` name under which it is queried."""
 
     name: str
     folder: Folder
 
     def __post_init__(self) -> None:
-        if not re.fullmatch(r"\w+\.\w+", self.name):
-            raise ValueError(f"expected a name such as database.table, got {self.name!r}")
+        _require_table_name(self.name)
 
     def create(self, spark: SparkSession) -> None:
         """Create the database and table if they are absent. No file is copied, and no date is listed yet."""
-        folder, name = self.folder, _identifier(self.name)
-        files = Files(spark, folder.path)
+        folder, files = self.folder, Files(spark, self.folder.path)
         location = files.qualified(folder.path)
         files.make_folder(location)
         if spark.catalog.tableExists(self.name):
-            details = {row.col_name: row.data_type for row in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}
-            if files.qualified(details["Location"]) != location:
-                raise ValueError(f"{self.name} is already registered for {details['Location']}, not {location}")
+            if files.qualified(registered := _details(spark, self.name)["Location"]) != location:
+                raise ValueError(f"{self.name} is already registered for {registered}, not {location}")
             return
         # The database gets a folder of its own, because dropping a database removes its folder.
-        database = self.name.partition(".")[0]
+        database = self.name.rpartition(".")[0]
         home = f"{location.rpartition('/')[0]}/{database}.db"
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(database)} LOCATION {_quoted(home)}")
         spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {name} ({folder.schema.toDDL()}) USING {folder.format} "
+            f"CREATE TABLE IF NOT EXISTS {_identifier(self.name)} ({folder.schema.toDDL()}) USING {folder.format} "
             f"PARTITIONED BY ({folder.date_column}) LOCATION {_quoted(location)}"
         )
 
@@ -54,14 +71,30 @@ class Table:
         self.create(spark)
         spark.sql(f"MSCK REPAIR TABLE {_identifier(self.name)} SYNC PARTITIONS")
 
-    def append(self, rows: DataFrame, batch_id: str | None = None) -> bool:
+    def redefine(self, spark: SparkSession) -> None:
+        """``register`` for a folder whose columns may have changed. Only the catalog's entry is replaced."""
+        self.create(spark)
+        if _unfit_columns(spark, self.name, self.folder.schema):
+            if _details(spark, self.name)["Type"] != "EXTERNAL":
+                raise ValueError(f"{self.name} can't be given other columns, because the catalog owns its files")
+            spark.sql(f"DROP TABLE {_identifier(self.name)}")
+        self.register(spark)
+
+    def append(self, rows: DataFrame, batch_id: str | None = None, audit: Audit | None = None) -> bool:
         """Add the rows and list their new dates, or do neither. False if ``batch_id`` was appended before."""
         spark = rows.sparkSession
         self.create(spark)
-        if not (added := self.folder.append(rows, batch_id, confirm=lambda: self._list_new_dates(spark))):
+        if not (added := self.folder.append(rows, batch_id, partial(self._list_new_dates, spark), audit)):
             self._list_new_dates(spark)
         return added
 
+    def published_batches(self, spark: SparkSession) -> set[str]:
+        """The ids of the batches whose rows are all in the table, once any stopped commit is finished."""
+        self.create(spark)
+        appends = self.folder.appends(spark, partial(self._list_new_dates, spark))
+        appends.settle()
+        return appends.batch_ids()
+
     def read(self, spark: SparkSession) -> DataFrame:
         """The table by its name. The catalog lists the date last, so the declared order is restored."""
         return spark.table(self.name).select(*self.folder.schema.names)
@@ -85,17 +118,17 @@ class Table:
 class CatalogTable:
     """A gold table whose storage the catalog manages, named ``[catalog.]database.table``. It is only appended to.
 
-    Spark's own table writer commits each append, so ``provider`` decides how atomic that is. A database that is
-    absent is created, at ``database_location`` if one is given. One job at a time may write the table.
+    If it is absent it is created in the format ``provider``, and its database at ``database_location`` if one is given.
+    ``label`` is needed for a transactional format that ``COMMIT_LABELS`` lacks. One job at a time may write the table.
     """
 
     name: str
     provider: str = "parquet"
     database_location: str | None = None
+    label: CommitLabel | None = None
 
     def __post_init__(self) -> None:
-        if not re.fullmatch(r"(\w+\.){1,2}\w+", self.name):
-            raise ValueError(f"expected a name such as database.table or catalog.database.table, got {self.name!r}")
+        _require_table_name(self.name)
 
     def register(self, spark: SparkSession, first_rows: DataFrame | None = None) -> None:
         """Create the table, holding ``first_rows``, if it is absent. If it exists, only check that its columns fit."""
@@ -103,47 +136,67 @@ class CatalogTable:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(self.name.rpartition('.')[0])}{location}")
         if not spark.catalog.tableExists(self.name):
             rows = no_rows(spark, GOLD) if first_rows is None else first_rows.to(GOLD).hint("rebalance", "quake_date")
-            rows.write.format(self.provider).partitionBy("quake_date").saveAsTable(self.name)
-        elif unfit := set(spark.table(self.name).dtypes) ^ {(f.name, f.dataType.simpleString()) for f in GOLD}:
-            raise ValueError(f"{self.name} doesn't fit the gold columns: {sorted({name for name, _ in unfit})}")
+            rows.writeTo(self.name).using(self.provider).partitionedBy("quake_date").create()
+        elif unfit := _unfit_columns(spark, self.name, GOLD):
+            raise ValueError(f"{self.name} doesn't fit the gold columns: {unfit}")
 
-    def append(self, rows: DataFrame, batch_id: str | None = None) -> bool:
-        """Add the rows, matched by name. False if ``batch_id`` was appended before.
+    def append(self, rows: DataFrame, batch_id: str | None = None, audit: Audit | None = None) -> bool:
+        """Add the rows, matched by name, all or none. False if ``batch_id`` was appended before.
 
-        The table's properties hold the batches. One is noted with the table's size before it is written, so that after
-        a stop the size tells whether it arrived.
+        A transactional format commits the id together with the rows, and knows it for as long as it keeps that commit.
+        Spark's commit of plain files can stop halfway without a trace, so these are staged and then moved in.
         """
         spark = rows.sparkSession
-        self.register(spark)
-        properties = dict(spark.sql(f"SHOW TBLPROPERTIES {_identifier(self.name)}").collect())
-        batches = {key.removeprefix(_BATCH): state for key, state in properties.items() if key.startswith(_BATCH)}
-        for earlier in [name for name, state in batches.items() if state.isdecimal()]:
-            batches[earlier] = "failed" if int(batches[earlier]) == self.read(spark).count() else "published"
-            self._note(spark, earlier, batches[earlier])
-        if batches.get(batch_id) == "published":
+        if files := self.as_files(spark):
+            return files.append(rows, batch_id, audit)
+        if batch_id and batch_id in self.published_batches(spark):
             return False
-        if batch_id:
-            self._note(spark, batch_id, str(self.read(spark).count()))
-        rows.hint("rebalance", "quake_date").select(*spark.table(self.name).columns).write.insertInto(self.name, False)
-        if batch_id:
-            self._note(spark, batch_id, "published")
+        if audit:
+            audit(rows := materialize(rows))
+        labels = {self._label(spark).option: batch_id} if batch_id else {}
+        rows.writeTo(self.name).options(**labels).append()
         return True
 
+    def published_batches(self, spark: SparkSession) -> set[str]:
+        """The ids of the batches whose rows are all in the table, once any stopped commit is finished."""
+        if files := self.as_files(spark):
+            return files.published_batches(spark)
+        label = self._label(spark)
+        commits = spark.sql(label.history.format(table=_identifier(self.name)))
+        return {row[0] for row in commits.selectExpr(f"{label.column} AS label").dropna().collect()}
+
+    def as_files(self, spark: SparkSession) -> Table | None:
+        """The table with its folder, if it is of plain files. Its journal lies inside, and is dropped with it."""
+        self.register(spark)
+        details = _details(spark, self.name)
+        if (provider := details.get("Provider", "").lower()) not in FILE_FORMATS:
+            return None
+        return Table(self.name, gold_folder(details["Location"], provider, f"{details['Location']}/_journal"))
+
     def read(self, spark: SparkSession) -> DataFrame:
         return spark.table(self.name).select(*GOLD.names)
 
     def current_rows(self, spark: SparkSession) -> DataFrame:
-        self.register(spark)
+        if files := self.as_files(spark):
+            files.folder.recover(spark)
+            files._list_new_dates(spark)
         return self.read(spark)
 
-    def _note(self, spark: SparkSession, batch_id: str, state: str) -> None:
-        entry = f"{_quoted(_BATCH + batch_id)} = {_quoted(state)}"
-        spark.sql(f"ALTER TABLE {_identifier(self.name)} SET TBLPROPERTIES ({entry})")
+    def _label(self, spark: SparkSession) -> CommitLabel:
+        provider = _details(spark, self.name).get("Provider", self.provider).lower()
+        if label := self.label or COMMIT_LABELS.get(provider):
+            return label
+        raise ValueError(f"{self.name} can't take a named batch: say how {provider} labels a commit")
 
 
 GoldTable = Table | CatalogTable
 
 
+def _require_table_name(name: str) -> None:
+    if not re.fullmatch(r"(\w+\.){1,2}\w+", name):
+        raise ValueError(f"expected a name such as database.table or catalog.database.table, got {name!r}")
+
+
 def _identifier(name: str) -> str:
     if not re.fullmatch(r"\w+(\.\w+)*", name):
         raise ValueError(f"not a plain name: {name!r}")
@@ -154,12 +207,21 @@ def _quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def _details(spark: SparkSession, name: str) -> dict[str, str]:
+    return {row.col_name: row.data_type for row in spark.sql(f"DESCRIBE TABLE EXTENDED {_identifier(name)}").collect()}
+
+
+def _unfit_columns(spark: SparkSession, name: str, schema: StructType) -> list[str]:
+    expected = {(field.name, field.dataType.simpleString()) for field in schema}
+    return sorted({column for column, _ in expected.symmetric_difference(spark.table(name).dtypes)})
+
+
 def processed_table(name: str, path: str) -> Table:
     return Table(name, Folder(path, PROCESSED, "quake_date"))
 
 
 def gold_table(name: str, path: str, provider: str = "parquet") -> Table:
-    return Table(name, Folder(path, GOLD, "quake_date", provider))
+    return Table(name, gold_folder(path, provider))
 
 
 def write_processed(rows: DataFrame, table: Table) -> None:
@@ -178,25 +240,25 @@ def read_processed(spark: SparkSession, table: Table) -> DataFrame:
     return stored.withColumn(folder.date_column, F.col(folder.date_column).cast("date"))
 
 
-def append_gold(rows: DataFrame, table: GoldTable, batch_id: str | None = None) -> None:
-    """Append the gold columns of ``rows``, matched by name, after creating or checking the table."""
-    if not table.append(rows.to(GOLD), batch_id):
+def append_gold(rows: DataFrame, table: GoldTable, batch_id: str | None = None, audit: Audit | None = None) -> bool:
+    """Append the gold columns of ``rows``, matched by name, after creating or checking the table.
+
+    False, with nothing added, if ``batch_id`` was published before.
+    """
+    if not (added := table.append(rows.to(GOLD), batch_id, audit)):
         log.warning("run %s has been published before; nothing was added to %s", batch_id, table.name)
+    return added
 
 
-def read_gold(
-    spark: SparkSession, name: str, time_range: TimeRange | None = None, by_date: bool = False
-) -> DataFrame:
-    """A gold table or view of any catalog, optionally only the rows of a time range.
+def read_gold(spark: SparkSession, name: str, time_range: TimeRange | None = None) -> DataFrame:
+    """A gold table or view of any catalog, optionally only the rows of a range. ``quake_time`` alone places a row.
 
-    Spark cannot tell that ``quake_date`` is the day of ``quake_time``, so a table that is partitioned by it also gets
-    the matching date filter; say ``by_date`` for a view of such a table. Rows without a date are still read, but a row
-    filed under another day than its own is not. The jobs make none, and ``publish`` and ``audit`` warn of any.
+    A partitioned table of plain files skips dates by their stored bounds. Any other is left to its own statistics.
     """
     gold = spark.table(name).select(*GOLD.names)
     if time_range is None:
         return gold
-    if by_date or any(c.isPartition and c.name == "quake_date" for c in spark.catalog.listColumns(name)):
-        day = F.col("quake_date")
-        gold = gold.where(day.between(time_range.start.date(), time_range.end.date()) | day.isNull())
+    details = _details(spark, name)
+    if details.get("Provider", "").lower() in FILE_FORMATS and "# Partition Information" in details:
+        return rows_in_range(gold, time_range, gold_folder(details["Location"]).bounds(spark))
     return gold.where(time_range.contains("quake_time"))
