@@ -6,85 +6,129 @@ of. The rare records whose time is on another day get files of their own, marked
 """
 
 import re
-from collections.abc import Callable
+from collections.abc import Collection
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tremorlake.functions.events import day_of_key
 from tremorlake.functions.times import parse_record_time, utc_date
-from tremorlake.schemas import STORED_WEATHER_RECORD, WEATHER_RECORD
-from tremorlake.sources.appends import append_once
+from tremorlake.schemas import STORED_WEATHER_RECORD, TEXT, WEATHER_RECORD, record
 from tremorlake.sources.files import Files
 from tremorlake.sources.folder import Dates, Folder
+from tremorlake.sources.journal import Rename, Write
+from tremorlake.sources.key_index import INDEX_FOLDER, KeyIndex, KeySpan
 from tremorlake.sources.literals import no_rows
+from tremorlake.together import run_together
 
 _DAY = r"\d{4}-\d\d-\d\d"
 # What comes before the day in the name of a file of many records, of misdated ones, and of one.
-_MANY_RECORDS = rf"day-(?={_DAY}-part-.*\.c\d+\.json\z)"
-_MISDATED_RECORDS = rf"day-(?={_DAY}-misdated-part-.*\.c\d+\.json\z)"
-_ONE_RECORD = rf".*_(?={_DAY}T\d\d-\d\d-\d\d\.json\z)"
+_MANY_RECORDS = rf"day-(?={_DAY}-part-.*\.c\d+\.json$)"
+_MISDATED_RECORDS = rf"day-(?={_DAY}-misdated-part-.*\.c\d+\.json$)"
+_ONE_RECORD = rf".*_(?={_DAY}T\d\d-\d\d-\d\d\.json$)"
 
 
 @dataclass(frozen=True)
 class WeatherStore(Folder):
-    """A flat folder whose files are named by the day of their keys."""
+    """A flat folder whose files are named by the day of their keys, with a ``KeyIndex`` once that has been needed."""
 
-    def append(self, rows: DataFrame, batch_id: str | None = None, confirm: Callable[[], None] | None = None) -> bool:
-        self.recover(rows.sparkSession)
-        return self._add(rows, batch_id, confirm)
+    def append(self, rows: DataFrame, batch_id: str | None = None) -> bool:
+        """Add records and, in the same commit, their keys to the index. They are read twice, so should be stored."""
+        spark = rows.sparkSession
+        index = KeyIndex(spark, self.path)
+        with index.following_changes() as is_indexed:
 
-    def _replace_all(self, rows: DataFrame) -> None:
-        super()._replace_all(rows.limit(0))
-        self._add(rows)
+            def write(path: str) -> None:
+                keys = [partial(index.write_files, rows, f"{path}/keys")] if is_indexed else []
+                run_together(spark, partial(self.write_files, rows, f"{path}/records"), *keys)
 
-    def _add(self, rows: DataFrame, batch_id: str | None = None, confirm: Callable[[], None] | None = None) -> bool:
-        day_of_time = utc_date(parse_record_time(F.col("quake_time"))).cast("string")
-        day = F.concat(_day_of_key(), F.when(day_of_time != _day_of_key(), "-misdated").otherwise(""))
-        dated = rows.select(*self.schema.names, day.alias("day")).hint("rebalance", "day")
-        write = self._writer(dated).partitionBy("day").save
-        return append_once(rows.sparkSession, self.path, batch_id, write, partial(re.sub, "[=/]", "-"), confirm)
+            self.swaps(spark).settle()
+            return self.appends(spark).add(batch_id, write, _final_path)
 
+    def rewrite(self, rows: DataFrame, file_names: Collection[str] | None = None) -> None:
+        """Replace some files (default: all) with records that have the same keys. No other file is touched."""
+        spark = rows.sparkSession
+        if file_names is None:
+            self._require_only_own_files(spark)
+            file_names = Files(spark, self.path).names(self.path)
+        self.replace_files(spark, file_names, partial(self.write_files, rows), _flat_name)
 
-def weather_store(path: str) -> Folder:
+    def replace_files(self, spark: SparkSession, old: Collection[str], write: Write, rename: Rename) -> None:
+        """Swap files for others that hold the same keys, which leaves the index right."""
+        self.require_settled(spark)
+        with KeyIndex(spark, self.path).following_changes():
+            self.swaps(spark).replace(old, write, rename)
+
+    def write_files(self, rows: DataFrame, path: str) -> None:
+        dated = rows.select(*self.schema.names, file_label().alias("day")).hint("rebalance", "day")
+        self._writer(dated).partitionBy("day").save(path)
+
+
+def weather_store(path: str) -> WeatherStore:
     return WeatherStore(path, WEATHER_RECORD, format="json")
 
 
+def file_label() -> Column:
+    """What the name of a record's file says of it: its key's day, and whether its time is on another. Null if odd."""
+    day_of_time = utc_date(parse_record_time(F.col("quake_time"))).cast("string")
+    return F.concat(day_of_key(), F.when(day_of_time != day_of_key(), "-misdated").otherwise(""))
+
+
+def label_in_name(file_name: str) -> str | None:
+    """The ``file_label`` that a file of many records is named after, or the day of a single record's key."""
+    found = re.match(rf"(?:{_MANY_RECORDS}|{_MISDATED_RECORDS}|{_ONE_RECORD})({_DAY}(?:-misdated)?)", file_name)
+    return found and found[1]
+
+
+def key_in_name() -> Column:
+    """The key of a record that doesn't state one: the name of its file."""
+    return F.regexp_replace(_file_name(), r"\.json\z", "")
+
+
 def read_weather(spark: SparkSession, store: Folder, for_keys_of: DataFrame | None = None) -> DataFrame:
-    """Every record, with the time its file was written. An absent store has none.
+    """Every record, with its ``file_name`` and the time that was written. An absent store has none.
 
     With ``for_keys_of``, files whose name shows that they hold none of these rows' keys aren't opened.
     """
     if for_keys_of is None:
         return _read_files(spark, store, F.lit(True))
-    days = [row[0] for row in for_keys_of.select(_day_of_key()).distinct().dropna().collect()]
+    days = [row[0] for row in for_keys_of.select(day_of_key()).distinct().dropna().collect()]
     return _read_files(spark, store, _named_day(_MANY_RECORDS, _MISDATED_RECORDS, _ONE_RECORD).isin("", *days))
 
 
-def read_weather_on(spark: SparkSession, store: Folder, dates: Dates) -> DataFrame:
-    """At least the records whose time is on one of ``dates``. Misdated and single-record files are always read."""
-    return _read_files(spark, store, _named_day(_MANY_RECORDS).isin("", *(day.isoformat() for day in dates if day)))
+def read_weather_on(spark: SparkSession, store: Folder, dates: Dates, others: bool = False) -> DataFrame:
+    """At least the records whose time is on one of ``dates``. Misdated and single-record files are always read.
+
+    With ``others``, exactly the records that this leaves out.
+    """
+    is_wanted = _named_day(_MANY_RECORDS).isin("", *(day.isoformat() for day in dates if day))
+    return _read_files(spark, store, ~is_wanted if others else is_wanted)
 
 
 def _read_files(spark: SparkSession, store: Folder, is_wanted: Column) -> DataFrame:
     store.require_settled(spark)
     if not store.exists(spark):
-        return no_rows(spark, STORED_WEATHER_RECORD)
-    file = F.col("_metadata")
-    records = spark.read.schema(store.schema).json(store.path).where(is_wanted)
-    # The name is percent-encoded like a URL path, where a plus sign stands for itself.
-    file_name = F.url_decode(F.replace(file["file_name"], F.lit("+"), F.lit("%2B")))
-    return records.withColumns(
-        {
-            "enrichment_key": F.coalesce("enrichment_key", F.regexp_replace(file_name, r"\.json\z", "")),
-            "written_at": file["file_modification_time"],
-        }
-    )
+        return no_rows(spark, STORED_WEATHER_RECORD).withColumn("file_name", F.lit(""))
+    columns = {
+        "enrichment_key": F.coalesce("enrichment_key", key_in_name()),
+        "written_at": F.col("_metadata.file_modification_time"),
+        "file_name": _file_name(),
+    }
+    return spark.read.schema(store.schema).json(store.path).where(is_wanted).withColumns(columns)
+
+
+def read_weather_lines(spark: SparkSession, store: Folder) -> DataFrame:
+    """Every record unparsed, as its ``line`` and its ``key_in_name``."""
+    store.require_settled(spark)
+    if not store.exists(spark):
+        return no_rows(spark, record(line=TEXT, key_in_name=TEXT))
+    return spark.read.text(store.path).select(F.col("value").alias("line"), key_in_name().alias("key_in_name"))
 
 
 def follow_weather(spark: SparkSession, store: Folder) -> DataFrame:
-    """The records as a stream, each with its ``file_name``. A refresh delivers them all again, in new files."""
+    """The records as a stream, each with its ``file_name``. Those of a replaced file come again, in its successor."""
     store.require_settled(spark)
     Files(spark, store.path).make_folder(store.path)
     # A refresh may replace the files of a stopped batch before it is replayed.
@@ -97,20 +141,38 @@ def weather_files(spark: SparkSession, store: Folder) -> DataFrame:
     return spark.read.format("binaryFile").load(store.path).select("_metadata.file_name")
 
 
-def read_done_keys(spark: SparkSession, store: Folder, for_keys_of: DataFrame | None = None) -> DataFrame:
-    """The keys that need no further lookup: all, or at least those of the days that some stored rows' keys are of."""
-    return read_weather(spark, store, for_keys_of).select("enrichment_key")
+def read_done_keys(spark: SparkSession, store: Folder, span: KeySpan | None = None) -> DataFrame:
+    """The keys that need no further lookup: all, or at least those in ``span``.
+
+    They come from the index. Only if that is absent or outdated is the store listed and parsed, to build it.
+    """
+    if not store.exists(spark):
+        return no_rows(spark, record(enrichment_key=TEXT))
+    index = KeyIndex(spark, store.path)
+    if not index.is_current():
+        index.rebuild(read_weather(spark, store))
+    return index.read(span)
 
 
 def write_weather(records: DataFrame, store: Folder, batch_id: str | None = None) -> None:
-    """Add records whose keys the store lacks; a ``batch_id`` only once."""
+    """Add stored records whose keys the store lacks; a ``batch_id`` only once."""
     store.append(records, batch_id)
 
 
+def _final_path(staged: str) -> str:
+    kind, _, name = staged.partition("/")
+    return f"{INDEX_FOLDER}/{name}" if kind == "keys" else _flat_name(name)
+
+
+def _flat_name(staged: str) -> str:
+    return re.sub("[=/]", "-", staged)
+
+
+def _file_name() -> Column:
+    """Spark percent-encodes the name like a URL path, where a plus sign stands for itself."""
+    return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+
+
 def _named_day(*layouts: str) -> Column:
     """The day in a file's name, or an empty text if the file is of none of these layouts."""
     return F.regexp_extract("_metadata.file_name", rf"\A(?:{'|'.join(layouts)})({_DAY})", 1)
-
-
-def _day_of_key() -> Column:
-    return F.nullif(F.regexp_extract("enrichment_key", rf"_({_DAY})T\d\d-\d\d-\d\d\z", 1), F.lit(""))
