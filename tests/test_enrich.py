@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tests.support import (
     NOW,
     TODAY,
+    UNAIDED,
     Killed,
     archive_answer,
     at,
@@ -28,6 +29,7 @@ from tests.support import (
     hourly,
     lines,
     settings,
+    spark_work,
     tuples,
     weather_record,
 )
@@ -35,11 +37,12 @@ from tremorlake.functions.times import lookback_bounds
 from tremorlake.operators.enrich import distinct_requests, filter_enrichable, match_weather, route_requests
 from tremorlake.plans import enrich
 from tremorlake.schemas import WEATHER_RECORD, WEATHER_RESPONSE
+from tremorlake.sources.files import Files
 from tremorlake.sources.folder import Folder
 from tremorlake.sources.http import HttpClient
 from tremorlake.sources.landing import write_landing
 from tremorlake.sources.weather_service import HttpWeather, RecordedWeather, StoredAnswers
-from tremorlake.sources.weather_store import read_done_keys, read_weather, write_weather
+from tremorlake.sources.weather_store import read_weather, write_weather
 
 HOURS = ["2024-01-15T09:00", "2024-01-15T10:00", "2024-01-15T11:00"]
 
@@ -123,7 +126,7 @@ def test_a_store_of_one_file_per_key_is_read_extended_and_compacted(spark, lake)
 def test_a_refresh_keeps_every_key_and_survives_a_stop(spark, lake):
     records = [weather_record(temperature_2m=9.0), weather_record("other", "junk", temperature_2m=None)]
     write_weather(frame(spark, records, WEATHER_RECORD), lake.weather)
-    with failing(DataFrameWriter, "save", Killed(), call=2), pytest.raises(Killed):
+    with failing(Files, "move", Killed(), matching="/rows/"), pytest.raises(Killed):
         enrich.refresh_from_archive(spark, service(spark), lake)
     for _ in range(2):
         enrich.refresh_from_archive(spark, service(spark), lake)
@@ -212,34 +215,80 @@ def test_complete_answers_survive_a_stop_and_midnight(spark, lake, monkeypatch):
     assert service.asked == [0.0]
 
 
-@pytest.mark.parametrize(("threshold", "shuffles"), [("10m", 0), ("-1", 1)])
-def test_series_cross_at_most_one_shuffle_and_a_hot_request_is_spread(spark, tmp_path, threshold, shuffles):
+@pytest.mark.parametrize(("threshold", "count", "shuffles"), [("10m", None, 0), ("-1", 900, 0), ("-1", None, 1)])
+def test_series_cross_at_most_one_shuffle_and_a_hot_request_is_spread(spark, tmp_path, threshold, count, shuffles):
     answers = [archive_answer(hourly(HOURS), (1.0, n / 100), response_id=n) for n in range(3_000)]
     frame(spark, answers, WEATHER_RESPONSE).write.parquet(str(tmp_path / "answers"))
     service = RecordedWeather(spark.read.parquet(str(tmp_path / "answers")))
     hot = [feature(str(n), position=(1.0, (n if n % 3 else 0) / 100)) for n in range(900)]
     keyed = filter_enrichable(events(spark, hot)).repartition(16)
-    unaided = {
-        "spark.sql.adaptive.skewJoin.enabled": "false",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.shuffle.partitions": "16",
-        "spark.sql.autoBroadcastJoinThreshold": threshold,
-    }
-    with settings(spark, unaided):
-        matches = match_weather(keyed, service, TODAY)
+    with settings(spark, UNAIDED | {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        matches = match_weather(keyed, service, TODAY, count)
         assert matches.where("temperature_2m = 1").count() == 900
         assert len(re.findall(r"Exchange hashpartitioning\(.*response_id", executed_plan(matches))) <= 2 * shuffles
         assert max(row[1] for row in matches.groupBy(F.spark_partition_id()).count().collect()) < 200
 
 
-def test_done_keys_are_read_only_from_the_files_of_the_days_in_question(spark, lake):
+def test_records_are_read_only_from_the_files_of_the_days_in_question(spark, lake):
     keys = ["a_2024-01-15T10-00-00", "b_2024-01-16T10-00-00", "odd key"]
     write_weather(frame(spark, [weather_record(key) for key in keys], WEATHER_RECORD), lake.weather)
     lake.weather.rewrite(lake.weather.read(spark))
     for key in ("c_2024-01-15T11-00-00", "d_2024-01-17T11-00-00"):
         Path(lake.weather.path, f"{key}.json").write_text('{"latitude": 1.0}')
-    done = read_done_keys(spark, lake.weather, frame(spark, [weather_record(keys[0]), {}], WEATHER_RECORD))
+    done = read_weather(spark, lake.weather, frame(spark, [weather_record(keys[0]), {}], WEATHER_RECORD))
     # A file that had been passed over can go missing without the scan noticing.
     for path in Path(lake.weather.path).glob("*2024-01-1[67]*.json"):
         path.unlink()
-    assert bag(done) == [(keys[0],), ("c_2024-01-15T11-00-00",), ("odd key",)]
+    assert bag(done, "enrichment_key") == [(keys[0],), ("c_2024-01-15T11-00-00",), ("odd key",)]
+
+
+def test_a_run_stores_two_results_on_the_way_and_counts_without_a_query(spark, lake, monkeypatch):
+    enrich.enrich_events(events(spark, [feature("done")]), service(spark), lake, TODAY)
+    arriving = events(spark, [feature("done"), feature("new"), feature("far", position=(1.0, 2.0)), feature(time=0)])
+    enrich.enrich_events(arriving.limit(0), service(spark), lake, TODAY)
+    written, parquet = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, path: written.append(path) or parquet(self, path))
+    for action in ("collect", "count", "toArrow"):
+        monkeypatch.setattr(type(arriving), action, lambda _: pytest.fail("a result was fetched"))
+    with spark_work(spark) as work:
+        run = enrich.enrich_events(arriving, service(spark), lake, TODAY)
+    assert run.outcomes == dict.fromkeys(["skipped", "enriched", "lookup_failed", "invalid"], 1)
+    assert len(written) == 2 and work.jobs <= 20
+
+
+def test_the_rows_read_for_a_queue_grow_in_proportion_to_its_chunks(spark, lake, tmp_path):
+    def rows_read(chunks: int) -> int:
+        places, path = [(1.0, float(n)) for n in range(5 * chunks)], str(tmp_path / str(chunks))
+        frame(spark, [archive_answer(hourly(HOURS), place) for place in places], WEATHER_RESPONSE).write.parquet(path)
+        keyed = filter_enrichable(events(spark, [feature(position=place) for place in places]))
+        answers = StoredAnswers(RecordedWeather(spark.read.parquet(path)), f"{path}-answers", TODAY, 5)
+        with spark_work(spark) as work:
+            assert answers.respond(distinct_requests(route_requests(keyed, TODAY))).count() == len(places)
+        return work.rows_read
+
+    one, four, sixteen = map(rows_read, (1, 4, 16))
+    assert 0 < sixteen <= 4 * four <= 16 * one
+
+
+def test_stored_answers_are_read_only_for_the_dates_asked_about(spark, lake):
+    def ask(day: str):
+        requests = distinct_requests(route_requests(filter_enrichable(events(spark, [feature(time=day)])), TODAY))
+        return StoredAnswers(service(spark), lake.weather_answers, TODAY).respond(requests).inputFiles()
+
+    opened = [{Path(name).parent.name for name in ask(day)} for day in ("2024-01-15", "2024-01-16", "2024-01-30")]
+    assert opened == [{f"asked_about=2024-01-{day}"} for day in (15, 16, 31)]
+
+
+@pytest.mark.parametrize("time_range", [None, lookback_bounds(at("2024-01-15 12:00"), days=0.5)])
+def test_refreshing_one_record_rewrites_only_its_file(spark, lake, time_range):
+    other_day = weather_record("b_2024-01-16T10-00-00", "2024-01-16T10:00:00")
+    neighbour, later = (weather_record(f"{name}_2024-01-15T10-59-59", position=(1.0, 2.0)) for name in "cd")
+    for records in ([weather_record(temperature_2m=9.0), neighbour, other_day], [later]):
+        write_weather(frame(spark, records, WEATHER_RECORD), lake.weather)
+    before = data_files(lake.weather.path)
+    refreshed = enrich.refresh_from_archive(spark, service(spark), lake, time_range)
+    assert [(key[0], flag) for key, flag in bag(refreshed, "enrichment_key", "refreshed")] == [
+        (name, name == "a") for name in "abcd"
+    ]
+    assert len(before.items() & data_files(lake.weather.path).items()) == len(before) - 1 == 2
+    assert stored(spark, lake, "temperature_2m") == [(1.0,)] * 4

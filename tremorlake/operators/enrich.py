@@ -1,5 +1,6 @@
 """Attach the nearest hourly weather reading to each event."""
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 from functools import reduce
 from operator import and_
@@ -29,9 +30,15 @@ from tremorlake.functions.times import (
     time_bucket,
     utc_date,
 )
-from tremorlake.operators.keyed import greatest_per_key, join_null_safe, least_per_key, union_all
+from tremorlake.operators.keyed import (
+    greatest_per_key,
+    join_null_safe,
+    join_spread,
+    least_per_key,
+    union_all,
+    with_share,
+)
 from tremorlake.schemas import MEASURES, POSITION, WEATHER_RECORD
-from tremorlake.scratch import materialize
 
 FORECAST, ARCHIVE = "forecast", "archive"
 FORECAST_PAST_DAYS = 1
@@ -40,6 +47,12 @@ FORECAST_PAST_DAYS = 1
 LOOKED_UP = ("enrichment_key", "latitude", "longitude", "time_ms")
 REQUEST_KEY = ("source", "latitude", "longitude", "start_date")
 
+# What may become of a delivery, in the order of the checks. One whose key is stored is skipped between the two.
+UNUSABLE_OUTCOMES = ("malformed", "invalid")
+LOOKUP_OUTCOMES = ("lookup_failed", "no_match", "incomplete", "enriched")
+
+BROADCAST_REQUESTS = 200_000
+
 
 class WeatherService(Protocol):
     def respond(self, requests: DataFrame) -> DataFrame:
@@ -62,24 +75,19 @@ def filter_enrichable(events: DataFrame) -> DataFrame:
 
 
 def skip_enriched(events: DataFrame, done_keys: DataFrame) -> DataFrame:
-    """The keyed events that have no stored record yet."""
-    return events.join(done_keys.select("enrichment_key"), "enrichment_key", "left_anti")
+    """The keyed events that have no stored record yet. The deliveries of one key are never gathered in one task."""
+    return join_spread(events, done_keys.select("enrichment_key"), "enrichment_key", "delivery_id", "left_anti")
 
 
-def route_requests(events: DataFrame, today: date, wanted: Column | None = None) -> DataFrame:
-    """Ask the forecast about events from yesterday on, and the archive, for their date, about older ones.
-
-    Rows that aren't ``wanted`` get no source and so cause no request.
-    """
-    source = F.when(is_older_than_yesterday(F.lit(today)), ARCHIVE).otherwise(FORECAST)
-    routed = events.withColumn("source", source if wanted is None else F.when(wanted, source))
+def route_requests(events: DataFrame, today: date) -> DataFrame:
+    """Ask the forecast about events from yesterday on, and the archive, for their date, about older ones."""
+    routed = events.withColumn("source", F.when(is_older_than_yesterday(F.lit(today)), ARCHIVE).otherwise(FORECAST))
     return routed.withColumn("start_date", F.when(F.col("source") == ARCHIVE, event_date()))
 
 
 def distinct_requests(routed: DataFrame) -> DataFrame:
     """Each request once, with all its parameters and the number of ``event_keys`` that wait for it."""
-    requests = routed.where(F.col("source").isNotNull()).groupBy(*REQUEST_KEY)
-    return requests.agg(F.count_distinct("enrichment_key").alias("event_keys")).select(
+    return routed.groupBy(*REQUEST_KEY).agg(F.count_distinct("enrichment_key").alias("event_keys")).select(
         *REQUEST_KEY,
         F.col("start_date").alias("end_date"),
         F.when(F.col("source") == FORECAST, FORECAST_PAST_DAYS).alias("past_days"),
@@ -101,24 +109,28 @@ def with_response_ids(requests: DataFrame, responses: DataFrame) -> DataFrame:
     return join_null_safe(requests, latest, REQUEST_KEY, "left")
 
 
-def lookup_weather(routed: DataFrame, service: WeatherService, time: Column) -> DataFrame:
+def lookup_weather(
+    routed: DataFrame, service: WeatherService, time: Column, spread_by: str, row_count: int | None = None
+) -> DataFrame:
     """Add the ``response_id`` that answers each row's request, and the reading in it that is nearest to ``time``.
 
     Answers are chosen on narrow columns. Their series are then fetched once, and matched once per request and hour.
-    A match goes back separately to each ``share`` of the rows that asked for it, so a hot request is never gathered.
-    Rows without a request stay out of all joins.
+    If ``row_count`` shows that the requests are few, they are broadcast and no series is shuffled. A match goes back
+    separately to each share of the rows that asked for it, so a hot request is never gathered. The rows are read
+    twice, so they should be stored or cheap to compute.
     """
-    rows = materialize(routed.withColumns({"hour": time_bucket(time, HOUR), "share": F.spark_partition_id()}))
-    asking, unwanted = rows.where(F.col("source").isNotNull()), rows.where(F.col("source").isNull())
-    responses = service.respond(distinct_requests(asking))
-    asked = asking.groupBy(*REQUEST_KEY, "hour").agg(F.collect_set("share").alias("shares"))
-    answered = materialize(with_response_ids(asked, responses).dropna(subset="response_id"))
+    rows = with_share(routed, spread_by).withColumn("hour", time_bucket(time, HOUR))
+    responses = service.respond(distinct_requests(rows))
+    asked = rows.groupBy(*REQUEST_KEY, "hour").agg(F.collect_set("share").alias("share"))
+    answered = with_response_ids(asked, responses).dropna(subset="response_id")
+    if row_count is not None and row_count <= BROADCAST_REQUESTS:
+        answered = F.broadcast(answered)
 
     answer = [*REQUEST_KEY, "response_id"]
     series = join_null_safe(by_request(responses).select(*answer, "hourly"), answered, answer)
-    matches = match_nearest_hour(series, F.col("hour")).withColumn("share", F.explode("shares")).drop("shares")
-    matched = join_null_safe(asking, matches, [*REQUEST_KEY, "hour", "share"], "left")
-    return union_all([matched, unwanted]).fillna(False, ["aligned"]).drop("hour", "share")
+    matches = match_nearest_hour(series, F.col("hour")).withColumn("share", F.explode("share"))
+    matched = join_null_safe(rows, matches, [*REQUEST_KEY, "hour", "share"], "left")
+    return matched.fillna(False, ["aligned"]).drop("hour", "share")
 
 
 def match_nearest_hour(series: DataFrame, time: Column, tolerance: timedelta = MATCH_TOLERANCE) -> DataFrame:
@@ -140,9 +152,9 @@ def match_nearest_hour(series: DataFrame, time: Column, tolerance: timedelta = M
     return series.withColumn("match", match).select("*", "match.*").drop("hourly", "match")
 
 
-def match_weather(events: DataFrame, service: WeatherService, today: date, wanted: Column | None = None) -> DataFrame:
+def match_weather(events: DataFrame, service: WeatherService, today: date, row_count: int | None = None) -> DataFrame:
     """Route keyed events, ask the service once per distinct request, and match every event to its reading."""
-    return lookup_weather(route_requests(events, today, wanted), service, event_time())
+    return lookup_weather(route_requests(events, today), service, event_time(), "delivery_id", row_count)
 
 
 def has_all_measures() -> Column:
@@ -173,62 +185,47 @@ def weather_records(matches: DataFrame, keep: Literal["first", "last"] = "last")
 
 
 def keyed_deliveries(events: DataFrame) -> DataFrame:
-    """Every delivery with only what enrichment needs: a usable one has a key, and any other keeps its ``line``."""
+    """Every delivery with only what enrichment needs: a key or else its ``line`` and an ``outcome``."""
     usable = has_position() & has_time()
+    malformed = F.col("malformed") if "malformed" in events.columns else F.lit(False)
     columns = {
         "enrichment_key": F.when(usable, enrichment_key()),
-        "malformed": F.col("malformed") if "malformed" in events.columns else F.lit(False),
+        "outcome": F.when(malformed, "malformed").when(~usable, "invalid"),
         "line": F.when(~usable, F.col("line")) if "line" in events.columns else F.lit(None).cast("string"),
     }
-    return events.withColumns(columns).select("delivery_id", *LOOKED_UP, "malformed", "line")
+    return events.withColumns(columns).select("delivery_id", *LOOKED_UP, "outcome", "line")
 
 
-def enrichment_outcomes(keyed: DataFrame, done_keys: DataFrame, service: WeatherService, today: date) -> DataFrame:
-    """Each of the ``keyed_deliveries`` with its match and the first ``outcome`` that applies.
-
-    These are malformed, invalid, skipped (its key is stored), lookup_failed, no_match, incomplete and enriched.
-    """
-    done = done_keys.select(F.col("enrichment_key").alias("done")).dropna().distinct()
-    # Deliveries without a key would all meet in one task, so they look for a stand-in that no record has.
-    sought = F.coalesce("enrichment_key", F.concat(F.lit("/"), F.xxhash64("delivery_id")))
-    marked = keyed.join(done, sought.eqNullSafe(F.col("done")), "left")
-    invalid, skipped = F.col("enrichment_key").isNull(), F.col("done").isNotNull()
+def with_outcomes(matches: DataFrame) -> DataFrame:
+    """The matched deliveries with what their record needs, and the first of the ``LOOKUP_OUTCOMES`` that applies."""
     outcome = (
-        F.when(F.col("malformed"), "malformed")
-        .when(invalid, "invalid")
-        .when(skipped, "skipped")
-        .when(F.col("response_id").isNull(), "lookup_failed")
+        F.when(F.col("response_id").isNull(), "lookup_failed")
         .when(~F.col("aligned"), "no_match")
         .when(~has_all_measures(), "incomplete")
         .otherwise("enriched")
     )
-    return match_weather(marked, service, today, wanted=~invalid & ~skipped).withColumn("outcome", outcome).drop("done")
+    return matches.select("delivery_id", *LOOKED_UP, "aligned", *MEASURES, outcome.alias("outcome"))
 
 
-def enrichment_summary(outcomes: DataFrame) -> DataFrame:
-    """Deliveries per outcome. A repeated event counts each time, although it is stored once."""
-    return outcomes.groupBy("outcome").agg(F.count("*").alias("line_count"))
+def enrichment_summary(outcomes: Sequence[str]) -> dict[str, Column]:
+    """Aggregates that count the deliveries of each outcome. A repeated event counts each time."""
+    return {name: F.count_if(F.col("outcome") == name) for name in outcomes}
 
 
 def refresh_from_archive(records: DataFrame, service: WeatherService, time_range: TimeRange | None = None) -> DataFrame:
-    """Every record, ``refreshed`` with the archive's reading where that is complete and otherwise as it was.
+    """Every stored record, ``refreshed`` with the archive's reading where that is complete and otherwise as it was.
 
     ``changed`` tells whether that made a difference. With a ``time_range``, only its records are asked about.
     """
     time, refreshed = F.col("record_time"), F.col("refreshed")
-    timed = records.select(
-        "enrichment_key",
-        "quake_time",
-        *POSITION,
-        F.struct(*MEASURES).alias("stored"),
-        parse_record_time(F.col("quake_time")).alias("record_time"),
-    )
-    wanted = has_position() & (time_range.contains(time) if time_range else time.isNotNull())
-    routed = timed.withColumns({"source": F.when(wanted, ARCHIVE), "start_date": utc_date(time)})
-    matches = lookup_weather(routed, service, time)
+    columns = {"stored": F.struct(*MEASURES), "record_time": parse_record_time(F.col("quake_time"))}
+    timed = records.withColumns(columns).drop(*MEASURES)
+    wanted = has_position() & time.isNotNull() & (time_range.contains(time) if time_range else F.lit(True))
+    routed = timed.where(wanted).withColumns({"source": F.lit(ARCHIVE), "start_date": utc_date(time)})
+    matches = union_all([lookup_weather(routed, service, time, "enrichment_key"), timed.where(~wanted)])
     measures = {name: F.when(refreshed, F.col(name)).otherwise(F.col("stored")[name]) for name in MEASURES}
     updated = matches.withColumn("refreshed", has_all_measures()).withColumns(measures)
-    return updated.select(*WEATHER_RECORD.names, refreshed, (F.struct(*MEASURES) != F.col("stored")).alias("changed"))
+    return updated.select(*records.columns, refreshed, (F.struct(*MEASURES) != F.col("stored")).alias("changed"))
 
 
 def type_weather_records(records: DataFrame) -> DataFrame:

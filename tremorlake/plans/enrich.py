@@ -1,8 +1,10 @@
 """Fill and maintain the weather store."""
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,23 +14,25 @@ from tremorlake.functions.times import TimeRange
 from tremorlake.lake import Lake
 from tremorlake.operators import enrich
 from tremorlake.operators.ingest import parse_event_lines
-from tremorlake.schemas import MEASURES
-from tremorlake.scratch import materialize
+from tremorlake.operators.keyed import union_all, with_keys_of
+from tremorlake.schemas import WEATHER_RECORD
+from tremorlake.scratch import materialize, materialize_observed
 from tremorlake.sources.folder import Folder
+from tremorlake.sources.key_index import KeySpan
 from tremorlake.sources.landing import read_landing, read_latest_landing
-from tremorlake.sources.weather_store import read_done_keys, read_weather, write_weather
+from tremorlake.sources.weather_store import read_done_keys, read_weather, read_weather_on, write_weather
+from tremorlake.together import run_together
 
 log = logging.getLogger(__name__)
 
-_SETTLED = ("enriched", "skipped")
-
 
 @dataclass(frozen=True)
 class Enrichment:
-    """Deliveries per outcome, and the records that the run added."""
+    """The number of deliveries per outcome, the new ``records``, and the deliveries that are ``lost`` on the way."""
 
     outcomes: dict[str, int]
     records: DataFrame
+    lost: DataFrame
 
     @property
     def enriched(self) -> int:
@@ -44,35 +48,53 @@ def enrich_events(events: DataFrame, service: enrich.WeatherService, lake: Lake,
 
     Deliveries that yield no record never stop the run; they are logged to the quarantine with their outcome.
     """
-    run = look_up(events, service, lake, today)
-    if run.enriched:
-        write_weather(run.records, lake.weather)
+    run = look_up(events, settled_keys(events.sparkSession, lake.weather), service, today)
+    storing = [partial(write_weather, run.records, lake.weather)] if run.enriched else []
+    run_together(events.sparkSession, partial(report, run, lake, today), *storing)
     return run
 
 
+def settled_keys(spark: SparkSession, store: Folder) -> Callable[[KeySpan], DataFrame]:
+    """Gives the store's keys in a span, once any write that was stopped is settled."""
+    store.recover(spark)
+    return partial(read_done_keys, spark, store)
+
+
 def look_up(
     events: DataFrame,
+    done_keys_in: Callable[[KeySpan], DataFrame],
     service: enrich.WeatherService,
-    lake: Lake,
     today: date,
     keep: Literal["first", "last"] = "last",
-    batch_id: str | None = None,
 ) -> Enrichment:
-    """Find the records that the store lacks, without adding them, and report the deliveries that yield none."""
-    spark = events.sparkSession
-    lake.weather.recover(spark)
-    logged = ["outcome", *enrich.LOOKED_UP, "line"]
-    keyed = materialize(enrich.keyed_deliveries(events))
-    outcomes = enrich.enrichment_outcomes(keyed, read_done_keys(spark, lake.weather, keyed), service, today)
-    outcomes = materialize(outcomes.select("delivery_id", *logged, "aligned", *MEASURES))
-    run = Enrichment(dict(enrich.enrichment_summary(outcomes).collect()), enrich.weather_records(outcomes, keep))
-
-    if lost := {outcome: count for outcome, count in run.outcomes.items() if outcome not in _SETTLED}:
-        rejected = outcomes.where(~F.col("outcome").isin(*_SETTLED)).select(*logged, F.lit(today).alias("run_date"))
+    """Find the records that are missing, without adding them.
+
+    Two results are stored on the way: the parsed deliveries, and the matches of those that needed a lookup. All counts
+    are observed during these two writes.
+    """
+    totals = KeySpan.totals() | enrich.enrichment_summary(enrich.UNUSABLE_OUTCOMES)
+    keyed, seen = materialize_observed(enrich.keyed_deliveries(events), totals)
+    span, usable = KeySpan.from_totals(seen), F.col("enrichment_key").isNotNull()
+    waiting = enrich.skip_enriched(keyed.where(usable), done_keys_in(span))
+    matches = enrich.with_outcomes(enrich.match_weather(waiting, service, today, span.rows))
+    matches, counts = materialize_observed(matches, enrich.enrichment_summary(enrich.LOOKUP_OUTCOMES))
+
+    counts |= {"skipped": span.rows - sum(counts.values())} | {name: seen[name] for name in enrich.UNUSABLE_OUTCOMES}
+    lost = union_all([keyed.where(~usable), matches.where(F.col("outcome") != "enriched")])
+    return Enrichment(
+        {outcome: count for outcome, count in counts.items() if count},
+        enrich.weather_records(matches, keep),
+        lost.select("outcome", *enrich.LOOKED_UP, "line"),
+    )
+
+
+def report(run: Enrichment, lake: Lake, today: date, batch_id: str | None = None) -> None:
+    """Log the counts, and add the deliveries that yielded no record to the quarantine."""
+    if lost := {outcome: count for outcome, count in run.outcomes.items() if outcome not in ("enriched", "skipped")}:
+        rejected = run.lost.withColumn("run_date", F.lit(today))
         Folder(f"{lake.quarantine}/enrichment", rejected.schema, "run_date").append(rejected, batch_id)
         log.warning("deliveries without a record: %s; see %s/enrichment", lost, lake.quarantine)
     log.info("enriched %d deliveries and skipped %d", run.enriched, run.skipped)
-    return run
 
 
 def enrich_latest_landing(
@@ -94,13 +116,22 @@ def backfill(spark: SparkSession, service: enrich.WeatherService, lake: Lake, to
 def refresh_from_archive(
     spark: SparkSession, service: enrich.WeatherService, lake: Lake, time_range: TimeRange | None = None
 ) -> DataFrame:
-    """Replace stored readings with the archive's where it has answered. Returns every record, with ``refreshed``."""
-    lake.weather.recover(spark)
-    records = materialize(enrich.refresh_from_archive(read_weather(spark, lake.weather), service, time_range))
-    if changed := records.where("changed").count():
-        lake.weather.rewrite(records)
-    log.info("the archive changed %d records", changed)
-    return records.drop("changed")
+    """Replace stored readings with the archive's where it has answered. Returns every record, with ``refreshed``.
+
+    Only the files of the range's days are read, and only those that hold a changed record are rewritten.
+    """
+    store, days = lake.weather, time_range and time_range.dates()
+    store.recover(spark)
+    stored = materialize(read_weather_on(spark, store, days) if days else read_weather(spark, store))
+    changed = F.col("changed")
+    totals = {"records": F.count_if(changed), "files": F.collect_set(F.when(changed, F.col("file_name")))}
+    records, changes = materialize_observed(enrich.refresh_from_archive(stored, service, time_range), totals)
+    # These are listed before the rewrite, which may move a record from a file of its own to one of its day.
+    others = [read_weather_on(spark, store, days, others=True)] if days else []
+    if changes["files"]:
+        store.rewrite(with_keys_of(records, records.where(changed), ["file_name"]), changes["files"])
+    log.info("the archive changed %d records in %d files", changes["records"], len(changes["files"]))
+    return union_all([records, *others]).fillna(False, ["refreshed"]).select(*WEATHER_RECORD.names, "refreshed")
 
 
 def compact_weather(records: DataFrame, lake: Lake) -> DataFrame:

@@ -10,9 +10,9 @@ from tremorlake.operators import enrich, fallback, monitoring, readings
 from tremorlake.operators.ingest import parse_event_lines
 from tremorlake.plans import enrich as jobs
 from tremorlake.queries.replay import SNAPSHOT_TIME, new_lake, recorded_weather, restore
-from tremorlake.schemas import MEASURES, WEATHER_RECORD
+from tremorlake.schemas import LONG, MEASURES, TEXT, WEATHER_RECORD, record
 from tremorlake.scratch import materialize
-from tremorlake.sources.literals import no_rows
+from tremorlake.sources.literals import no_rows, small_table
 from tremorlake.sources.snapshot import Snapshot
 from tremorlake.sources.weather_service import StoredAnswers
 from tremorlake.sources.weather_store import read_weather
@@ -34,9 +34,9 @@ def enrich_latest_landing(spark: SparkSession, data_dir: str, now: datetime = SN
 def enrichment_run_outcomes(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME) -> DataFrame:
     """What an enrichment run would do with each line of the latest landing day, as counts. Nothing is stored."""
     snapshot = Snapshot(spark, data_dir)
-    keyed = enrich.keyed_deliveries(parse_event_lines(enrich.latest_arrivals(snapshot.lines(), now.date())))
-    records, service = snapshot.table("weather_records"), recorded_weather(snapshot)
-    return enrich.enrichment_summary(enrich.enrichment_outcomes(keyed, records, service, now.date()))
+    events = parse_event_lines(enrich.latest_arrivals(snapshot.lines(), now.date()))
+    run = jobs.look_up(events, lambda _: snapshot.table("weather_records"), recorded_weather(snapshot), now.date())
+    return small_table(spark, list(run.outcomes.items()), record(outcome=TEXT, line_count=LONG))
 
 
 def enrich_backfill_history(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME) -> DataFrame:
@@ -59,7 +59,8 @@ def lookup_weather_requests(spark: SparkSession, data_dir: str, now: datetime =
     """Send each distinct request of the events without weather once, and list it with its stored answer's id."""
     snapshot = Snapshot(spark, data_dir)
     requests = materialize(enrich.distinct_requests(_routed(snapshot, now)))
-    service = StoredAnswers(recorded_weather(snapshot), new_lake(spark).weather_answers, now.date())
+    path = new_lake(spark).weather_answers
+    service = StoredAnswers(recorded_weather(snapshot), path, now.date(), requests_per_commit=None)
     return enrich.with_response_ids(requests, service.respond(requests))
 
 

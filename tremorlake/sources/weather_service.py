@@ -1,24 +1,25 @@
 """Three ways to answer weather requests: over HTTP, from a log of responses, and through a store of answers."""
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from datetime import date
-from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
 from tremorlake.operators.enrich import ARCHIVE, FORECAST, REQUEST_KEY, WeatherService, by_request
 from tremorlake.operators.keyed import greatest_per_key, join_null_safe, with_keys_of, without_keys_of
 from tremorlake.schemas import BOOLEAN, DATE, HOURLY, WEATHER_RESPONSE, record
-from tremorlake.scratch import materialize
+from tremorlake.scratch import materialize, materialize_observed
+from tremorlake.sources.files import input_paths, literal_path
 from tremorlake.sources.folder import Folder
 from tremorlake.sources.http import HttpClient
 
 REQUEST_PARAMETERS = ("latitude", "longitude", "hourly", "past_days", "start_date", "end_date")
 REQUESTS_PER_COMMIT = 50_000
 
-_STORED_ANSWER = StructType([*WEATHER_RESPONSE.fields, StructField("is_final", BOOLEAN), StructField("asked_on", DATE)])
+_STORED_ANSWER = StructType([*WEATHER_RESPONSE, *record(is_final=BOOLEAN, asked_on=DATE, asked_about=DATE)])
 
 
 @dataclass(frozen=True)
@@ -58,34 +59,59 @@ class StoredAnswers:
     """Passes on only the requests that have no stored answer, and stores what comes back, failures included.
 
     A complete answer of the archive is final. Any other counts for the day it was asked on: forecasts go stale, and
-    the archive fills its gaps later. Answers are stored in chunks, so a stop loses at most ``requests_per_commit``.
+    the archive fills its gaps later. Answers are filed by the date asked about, so a call reads only its own dates.
+
+    The open requests are written once, as a queue of chunks, and each chunk's answers are stored before the next is
+    sent. A stop therefore loses at most ``requests_per_commit`` answers. With None, all are stored at once.
     """
 
     service: WeatherService
     path: str
     today: date
-    requests_per_commit: int = REQUESTS_PER_COMMIT
+    requests_per_commit: int | None = REQUESTS_PER_COMMIT
 
     def respond(self, requests: DataFrame) -> DataFrame:
-        store = Folder(self.path, _STORED_ANSWER, "asked_on")
-        succeeded = F.col("http_status").eqNullSafe(200)
+        spark, store = requests.sparkSession, Folder(self.path, _STORED_ANSWER, "asked_about")
+        dated = requests.withColumn("asked_about", F.coalesce("start_date", F.lit(self.today)))
+        asked, totals = materialize_observed(dated, {"dates": F.collect_set("asked_about")})
 
         def valid() -> DataFrame:
-            return store.read(requests.sparkSession).where((F.col("asked_on") == self.today) | F.col("is_final"))
-
-        store.recover(requests.sparkSession)
-        unanswered = materialize(without_keys_of(requests, valid().where(succeeded), REQUEST_KEY))
-        chunks = ceil(unanswered.count() / self.requests_per_commit)
-        for number in range(chunks):
-            chunk = unanswered.where(F.pmod(F.xxhash64(*REQUEST_KEY), F.lit(chunks)) == number)
-            replies = by_request(self.service.respond(chunk)).drop("past_days", "end_date")
-            relevant = with_keys_of(replies, chunk, REQUEST_KEY)
-            best = greatest_per_key(relevant, REQUEST_KEY, F.struct(succeeded, "response_id"))
-            answers = join_null_safe(chunk.drop("hourly"), best, REQUEST_KEY, "left")
-            is_final = succeeded & (F.col("source") == ARCHIVE) & _has_whole_day(F.col("hourly"))
-            store.append(answers.withColumns({"is_final": is_final, "asked_on": F.lit(self.today)}))
+            return store.read(spark, totals["dates"]).where((F.col("asked_on") == self.today) | F.col("is_final"))
+
+        store.recover(spark)
+        for answers in self._answer_in_chunks(without_keys_of(asked, valid().where(_succeeded()), REQUEST_KEY)):
+            store.append(answers)
         return valid().select(*WEATHER_RESPONSE.names)
 
+    def _answer_in_chunks(self, requests: DataFrame) -> Iterable[DataFrame]:
+        if not self.requests_per_commit:
+            return [self._answer(materialize(requests))]
+        if isinstance(self.service, RecordedWeather):
+            # Every call scans the whole log, so it is asked only once.
+            return _in_chunks(self._answer(materialize(requests)), self.requests_per_commit)
+        return map(self._answer, _in_chunks(requests, self.requests_per_commit))
+
+    def _answer(self, requests: DataFrame) -> DataFrame:
+        """Each request with the service's best reply to it, if any."""
+        replies = by_request(self.service.respond(requests)).drop("past_days", "end_date")
+        relevant = with_keys_of(replies, requests, REQUEST_KEY)
+        best = greatest_per_key(relevant, REQUEST_KEY, F.struct(_succeeded(), "response_id"))
+        answers = join_null_safe(requests.drop("hourly"), best, REQUEST_KEY, "left")
+        is_final = _succeeded() & (F.col("source") == ARCHIVE) & _has_whole_day(F.col("hourly"))
+        return answers.withColumns({"is_final": is_final, "asked_on": F.lit(self.today)})
+
+
+def _in_chunks(rows: DataFrame, size: int) -> Iterator[DataFrame]:
+    """The rows, written once into files of at most ``size`` that each hold few dates, and read file by file."""
+    by_date = rows.hint("rebalance", "asked_about").sortWithinPartitions("asked_about")
+    queue, totals = materialize_observed(by_date, {"rows": F.count("*")}, rows_per_file=size)
+    for path in input_paths(queue) if totals["rows"] else []:
+        yield rows.sparkSession.read.schema(rows.schema).parquet(literal_path(path))
+
+
+def _succeeded() -> Column:
+    return F.col("http_status").eqNullSafe(200)
+
 
 def _has_whole_day(hourly: Column) -> Column:
     known = [F.zeroifnull(F.array_size(F.array_compact(hourly[name]))) for name in HOURLY.names]

@@ -15,9 +15,11 @@ from tremorlake.operators.enrich import (
     skip_enriched,
     weather_records,
 )
-from tremorlake.operators.keyed import with_keys_of
+from tremorlake.plans.enrich import settled_keys
+from tremorlake.scratch import materialize
 from tremorlake.sources.folder import Folder
-from tremorlake.sources.weather_store import read_done_keys, write_weather
+from tremorlake.sources.key_index import KeySpan
+from tremorlake.sources.weather_store import write_weather
 from tremorlake.streaming.batches import Schedule, start_batches
 
 
@@ -35,12 +37,9 @@ def incremental_enrichment(
     keyed = filter_enrichable(events).select("delivery_id", *LOOKED_UP)
 
     def enrich(rows: DataFrame, _: str) -> None:
-        spark, day = rows.sparkSession, today()
-        store.recover(spark)
-        # Copies of a delivery share their fate, so only the first goes through the joins.
-        firsts = rows.groupBy(*LOOKED_UP).agg(F.min("delivery_id").alias("delivery_id"))
-        # Only the batch's days are read, and the keys of a small batch are broadcast, so the store isn't shuffled.
-        waiting = skip_enriched(firsts, with_keys_of(read_done_keys(spark, store, rows), rows, ["enrichment_key"]))
-        write_weather(weather_records(match_weather(waiting, service_on(day), day), keep="first"), store)
+        day, span = today(), KeySpan.of(rows)
+        waiting = skip_enriched(rows, settled_keys(rows.sparkSession, store)(span))
+        matches = match_weather(waiting, service_on(day), day, span.rows)
+        write_weather(materialize(weather_records(matches, keep="first")), store)
 
     return start_batches(keyed, enrich, schedule)

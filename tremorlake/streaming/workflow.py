@@ -11,7 +11,7 @@ from tremorlake.operators.enrich import WeatherService
 from tremorlake.operators.ingest import parse_event_lines
 from tremorlake.operators.keyed import with_keys_of
 from tremorlake.operators.transform import CELL_DAY, join_cell_day, joinable_quakes, joinable_weather
-from tremorlake.plans.enrich import look_up
+from tremorlake.plans.enrich import look_up, report, settled_keys
 from tremorlake.schemas import GOLD, WEATHER_RECORD
 from tremorlake.scratch import materialize
 from tremorlake.sources.folder import Folder, dates_in
@@ -36,9 +36,11 @@ def stream_to_gold(
 
     def publish(events: DataFrame, batch_name: str) -> None:
         spark, day = events.sparkSession, today()
+        run = look_up(events, settled_keys(spark, lake.weather), service_on(day), day, keep="first")
+        report(run, lake, day, batch_name)
         # A replay would find its own records in the store and take them for old ones, so they are noted first.
         noted = Folder(f"{state}/records/{batch_name}", WEATHER_RECORD)
-        noted.append(look_up(events, service_on(day), lake, day, "first", batch_name).records, batch_name)
+        noted.append(run.records, batch_name)
         new_records = noted.read(spark)
         write_weather(new_records, lake.weather, batch_name)
 
