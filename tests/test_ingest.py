@@ -229,6 +229,14 @@ def test_an_element_lands_as_it_was_written(spark):
     assert tuples(landed, "line", "id") == [(element, "a" if "id" in element else None) for element in elements]
 
 
+def test_a_deeply_nested_element_lands_with_its_neighbours(spark):
+    deep = f'{{"x": {'[{"y":' * 50_000}1{"}]" * 50_000}, "id": "d\\u00e9ep", "properties": {{"time": -7}}}}'
+    elements = ['{"id": "a"}', deep, '{"id": 7, "properties": {"time": 1.0}}']
+    body = f'{{"features": [{", ".join(elements)}]}}'
+    landed = explode_features(frame(spark, [{"http_status": 200, "body": body}], FEED_RESPONSE))
+    assert tuples(landed, "line", "id", "time_ms") == list(zip(elements, ["a", "déep", None], [None, -7, None]))
+
+
 def test_a_body_beyond_the_size_of_a_variant_is_read(spark):
     elements = F.repeat(F.lit(f'{{"id": "a", "place": "{"x" * 14_000}"}},'), 10_000)
     columns = {"http_status": F.lit(200), "body": F.concat(F.lit('{"features": ['), elements, F.lit("null]}"))}

@@ -1,112 +1,174 @@
 """Cutting a JSON array into the texts of its elements.
 
-Spark's parsers can only re-encode an element, which rounds long numbers and replaces lone surrogates, and a variant has
-a size limit. The raw layer is the only copy of the feed, so each element is cut out of the body as it was written.
+Spark's parsers can only re-encode an element, which rounds long numbers and replaces lone surrogates, and they limit
+size and depth. The raw layer is the only copy of the feed, so each element is cut out of the body as it was written.
+
+No value is decoded, and nothing recurses. One pattern checks the tokens, and array arithmetic on the punctuation does
+the rest for many bodies at once: a running sum gives each mark its level, and the marks of one level frame its values.
 """
 
-import json
-import re
-from collections.abc import Iterator, Mapping, Sequence
-from decimal import Decimal
+from collections.abc import Iterator, Sequence
+from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import ArrayType, DataType
+from pyspark.sql.types import StructType
+
+from tremorlake.schemas import BOOLEAN, INT, TEXT, record
+
+BATCH_BYTES = 4 << 20
+
+# JSON's grammar (RFC 8259) for a text that opens an object, short of the rule that brackets match.
+_SPACE = r"[ \t\r\n]*"
+_STRING = r'"(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*"'
+_NUMBER = r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?"
+_NAME = rf"{_STRING}{_SPACE}:{_SPACE}"
+_LEAF = rf"(?:{_STRING}|{_NUMBER}|true|false|null|\[{_SPACE}\]|\{{{_SPACE}\}}){_SPACE}"
+_ITEM = rf"(?:\[{_SPACE}|\{{{_SPACE}{_NAME})*{_LEAF}(?:[\]}}]{_SPACE})*"
+_TOKENS = rf"^{_SPACE}\{{{_SPACE}(?:\}}{_SPACE}|{_NAME}{_ITEM}(?:,{_SPACE}(?:{_NAME})?{_ITEM})*)$"
+
+_QUOTE, _COLON, _COMMA, _BRACE, _END_BRACE, _BRACKET, _END_BRACKET = _MARKS = b'":,{}[]'
+_IS_MARK = bytes(byte in _MARKS for byte in range(256))
 
-from tremorlake.schemas import BOOLEAN, LONG, TEXT, record
+# Where some values start and end in the scanned bytes. An absent value is an empty span.
+Spans = tuple[np.ndarray, np.ndarray]
+
+
+def json_array_size(text: Column, member: str) -> Column:
+    """Whether the text is ``readable``, as exactly one well-formed JSON object, and the ``size`` of its ``member``.
+
+    That is 0 if the member is absent or null, and null if it is no array or the text isn't readable.
+    """
 
-_SPACE = re.compile(r"[ \t\r\n]*")
+    @F.arrow_udf(record(readable=BOOLEAN, size=INT))
+    def measure(texts: pa.Array) -> pa.Array:
+        scans = (_Scan(texts[part], member) for part in _in_batches(_lengths(texts), BATCH_BYTES))
+        return pa.concat_arrays(pa.StructArray.from_arrays([s.readable, s.sizes], ["readable", "size"]) for s in scans)
 
-# Values to take from each element, by name: the members that lead to one, and whether it is TEXT or LONG.
-Picks = Mapping[str, tuple[Sequence[str], DataType]]
+    return measure(text)
 
 
-def json_elements(text: Column, member: str, **picks: tuple[Sequence[str], DataType]) -> Column:
-    """A struct that is null unless the text is exactly one well-formed JSON object, of any size.
+def explode_json_array(
+    rows: DataFrame, column: str, member: str, batch_bytes: int = BATCH_BYTES, **picks: Sequence[str]
+) -> DataFrame:
+    """Replace ``column`` by the ``size`` of its array ``member``, and each element's ``position`` and ``line``.
 
-    ``elements`` are those of the array under ``member``: each one's text as one ``line``, and its ``picks``, which are
-    null where absent or of another JSON type. There are none if the member is absent or null, and they are null if it
-    is no array. ``readable`` is always true.
+    A row without elements stays, with a null position. ``picks`` name paths of members, whose JSON text is added where
+    an element has them. Of equal names the last counts. Elements leave a task in batches of about ``batch_bytes``.
     """
-    element = record(line=TEXT, **{name: kind for name, (_, kind) in picks.items()})
-    result = record(readable=BOOLEAN, elements=ArrayType(element))
-    arrow_type = to_arrow_type(result)
-
-    @F.arrow_udf(result)
-    def cut(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            yield pa.array([_read(body.as_py(), member, picks) for body in texts], arrow_type)
-
-    return cut(text)
-
-
-def _read(text: str | None, member: str, picks: Picks) -> dict | None:
-    if text is None:
-        return None
-    cursor, elements = _Cursor(text), []
-    try:
-        for _ in cursor.items("{", "}"):
-            _, name = cursor.value(expected='"')
-            cursor.expect(":")
-            if name == member and cursor.is_at("["):
-                elements = [_element(*cursor.value(), picks) for _ in cursor.items("[", "]")]
-            else:
-                _, value = cursor.value()
-                if name == member:
-                    elements = [] if value is None else None
-    except (ValueError, RecursionError):
-        return None
-    return {"readable": True, "elements": elements} if cursor.place == len(text) else None
-
-
-def _element(text: str, value: object, picks: Picks) -> tuple:
-    return text.replace("\r", " ").replace("\n", " "), *[_pick(value, *pick) for pick in picks.values()]
-
-
-def _pick(value: object, path: Sequence[str], kind: DataType) -> str | int | None:
-    for name in path:
-        value = value.get(name) if isinstance(value, dict) else None
-    if isinstance(value, str):
-        return value.encode(errors="replace").decode() if kind == TEXT else None
-    return int(value) if isinstance(value, Decimal) and kind == LONG and -(2**63) <= value < 2**63 else None
-
-
-class _Cursor:
-    """A place in a JSON text, always past any white space. Values are checked by the standard decoder."""
-
-    def __init__(self, text: str) -> None:
-        self._text = text
-        # Python limits the digits of an int, but not of a Decimal. NaN and Infinity, which aren't JSON, fail as ints.
-        self._decode = json.JSONDecoder(parse_int=Decimal, parse_constant=int).raw_decode
-        self._move_to(0)
-
-    def is_at(self, symbol: str) -> bool:
-        return self._text.startswith(symbol, self.place)
-
-    def expect(self, symbol: str) -> None:
-        if not self.is_at(symbol):
-            raise ValueError(f"expected {symbol} at {self.place}")
-        self._move_to(self.place + 1)
-
-    def value(self, expected: str = "") -> tuple[str, object]:
-        """The next value's text, and what it decodes to."""
-        if not self.is_at(expected):
-            raise ValueError(f"expected {expected} at {self.place}")
-        start, (value, end) = self.place, self._decode(self._text, self.place)
-        self._move_to(end)
-        return self._text[start:end], value
-
-    def items(self, opening: str, closing: str) -> Iterator[None]:
-        """Stops before each item of an object or array, which the caller then reads."""
-        self.expect(opening)
-        if not self.is_at(closing):
-            yield
-            while self.is_at(","):
-                self.expect(",")
-                yield
-        self.expect(closing)
-
-    def _move_to(self, place: int) -> None:
-        self.place = _SPACE.match(self._text, place).end()
+    added = record(size=INT, position=INT, line=TEXT, **dict.fromkeys(picks, TEXT))
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in _in_batches(_lengths(batch[column]), batch_bytes):
+                scan, others = _Scan(batch[column][part], member), batch.drop_columns(column)[part]
+                owners, positions, (starts, ends) = scan.elements()
+                for some in _in_batches(ends - starts + 1, batch_bytes):
+                    spans, kept = (starts[some], ends[some]), others.take(owners[some])
+                    texts = [scan.texts(scan.find(spans, path, level=3)) for path in [(), *picks.values()]]
+                    counts = scan.sizes.take(owners[some]), pa.array(positions[some], pa.int32(), positions[some] < 0)
+                    yield pa.record_batch([*kept.columns, *counts, *texts], [*kept.column_names, *added.names])
+
+    return rows.mapInArrow(cut, StructType([*rows.drop(column).schema, *added]))
+
+
+class _Scan:
+    """The punctuation of some texts' well-formed objects, and the array that each has under ``member``."""
+
+    def __init__(self, texts: pa.Array, member: str) -> None:
+        texts = texts.cast(pa.large_binary())
+        plausible = pc.indices_nonzero(pc.match_substring_regex(texts, _TOKENS)).to_numpy().astype(int)
+        joined = texts.take(plausible)
+        bounds, self._data = np.append(0, np.cumsum(_lengths(joined))), joined.buffers()[2]
+        self._places, self._symbols = _punctuation(self._data.slice(0, bounds[-1]).to_pybytes())
+        self._levels, is_sound = _levels(self._symbols, np.searchsorted(self._places, bounds))
+
+        starts, ends = np.zeros((2, len(texts)), int)
+        starts[plausible[is_sound]], ends[plausible[is_sound]] = bounds[:-1][is_sound], bounds[1:][is_sound]
+        values = self.find((starts, ends), [member], level=1)
+        openings = pc.binary_slice(self.texts(values).view(pa.binary()), 0, 1).fill_null(b"n").to_numpy(False)
+        self._cuts = self._places[self._levels == 2]
+        self._firsts, self.readable = np.searchsorted(self._cuts, values[0]), ends > starts
+        counts = (np.searchsorted(self._cuts, values[1]) - self._firsts - 1) * (openings == b"[")
+        # Two brackets without a comma frame one element or none.
+        single = np.flatnonzero(counts == 1)
+        counts[single] = _lengths(self.texts(self._after(self._firsts[single]))) > 0
+        self.sizes = pa.array(counts, pa.int32(), ~self.readable | ((openings != b"[") & (openings != b"n")))
+
+    def elements(self) -> tuple[np.ndarray, np.ndarray, Spans]:
+        """Each element's row, position and span. A row without any has one at position -1."""
+        counts = self.sizes.fill_null(0).to_numpy()
+        owners = np.repeat(np.arange(len(counts)), np.maximum(counts, 1))
+        positions = np.arange(len(owners)) - np.searchsorted(owners, owners) - (counts[owners] == 0)
+        spans = np.zeros((2, len(owners)), int)
+        spans[:, positions >= 0] = self._after((self._firsts[owners] + positions)[positions >= 0])
+        return owners, positions, tuple(spans)
+
+    def find(self, spans: Spans, path: Sequence[str], level: int) -> Spans:
+        """Follow a path of names from values whose own punctuation, if they are objects, is at ``level``."""
+        for depth, name in enumerate(path, level):
+            places, symbols = (marks[self._levels == depth] for marks in (self._places, self._symbols))
+            colons = np.flatnonzero(symbols == _COLON)
+            spelling = "".join(rf"(?:{letter}|\\u(?i:{ord(letter):04x}))" for letter in name)
+            names = self._slices((places[colons - 1] + 1, places[colons]))
+            colons = colons[pc.match_substring_regex(names, rf'^{_SPACE}"{spelling}"{_SPACE}$').to_numpy(False)]
+            starts, ends = np.append(0, places[colons] + 1), np.append(0, places[colons + 1])
+            last = np.searchsorted(starts, spans[1], "right") - 1
+            last *= starts[last] > spans[0]
+            spans = starts[last], ends[last]
+        return spans
+
+    def texts(self, spans: Spans) -> pa.Array:
+        """The values without line breaks or the white space around them; null where absent."""
+        texts = pc.ascii_trim_whitespace(self._slices(spans).cast(pa.binary()).view(pa.string()))
+        return pc.replace_substring(pc.replace_substring(texts, "\n", " "), "\r", " ")
+
+    def _after(self, cuts: np.ndarray) -> Spans:
+        return self._cuts[cuts] + 1, self._cuts[cuts + 1]
+
+    def _slices(self, spans: Spans) -> pa.Array:
+        """The spans ascend, so they and the gaps between them are a view of the bytes."""
+        present = spans[1] > spans[0]
+        offsets = np.append(0, np.column_stack(spans)[present])
+        view = pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), self._data])
+        return view.take(pa.array(2 * np.cumsum(present) - 1, mask=~present))
+
+
+def _punctuation(data: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The places and symbols of the brackets, commas and colons outside strings."""
+    plain = data.replace(b"\\\\", b"  ").replace(b'\\"', b"  ")
+    places = np.flatnonzero(np.frombuffer(plain.translate(_IS_MARK), bool))
+    symbols = np.frombuffer(plain, np.uint8)[places]
+    outside = ~np.logical_xor.accumulate(symbols == _QUOTE) & (symbols != _QUOTE)
+    return places[outside], symbols[outside]
+
+
+def _levels(symbols: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each mark's level, 1 for the outermost object and 0 in a faulty text, and which texts' brackets match."""
+    closes = (symbols == _END_BRACE) | (symbols == _END_BRACKET)
+    depths = np.cumsum(((symbols == _BRACE) | (symbols == _BRACKET)).view(np.int8) - closes, dtype=np.int32)
+    depths -= np.repeat(depths[bounds[:-1]] - 1, np.diff(bounds))
+    faulty = depths < 1
+    faulty[bounds[1:] - 1] = depths[bounds[1:] - 1] != 0
+    levels = (depths + closes) * np.repeat(~np.logical_or.reduceat(faulty, bounds[:-1]), np.diff(bounds))
+
+    # Sorted by level, each container's own marks stand together, and must read {:,:} or [,,] throughout.
+    order = np.argsort(levels.astype(np.min_scalar_type(levels.max(initial=0))), kind="stable")
+    own = symbols[order]
+    in_object_after = (own == _BRACE) | (own == _COLON) | ((own == _COMMA) & (np.roll(own, 1) == _COLON))
+    in_object_before = (own == _END_BRACE) | (own == _COLON) | ((own == _COMMA) & (np.roll(own, -1) == _COLON))
+    faulty[order] |= ~closes[order] & (in_object_after != np.roll(in_object_before, -1))
+    is_sound = ~np.logical_or.reduceat(faulty, bounds[:-1])
+    return levels * np.repeat(is_sound, np.diff(bounds)), is_sound
+
+
+def _lengths(texts: pa.Array) -> np.ndarray:
+    return pc.binary_length(texts).fill_null(0).to_numpy()
+
+
+def _in_batches(sizes: np.ndarray, batch_bytes: int) -> Iterator[slice]:
+    firsts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // batch_bytes, prepend=-1))
+    return (slice(first, end) for first, end in pairwise([*firsts.tolist(), len(sizes)]))

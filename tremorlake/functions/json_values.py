@@ -59,6 +59,18 @@ def json_scalar(value: Column, kind: DataType) -> Column:
     return F.when(F.substring(F.schema_of_variant(value), 1, 6).isin(*_ACCEPTED_TYPES[kind]), value.try_cast(kind))
 
 
+def json_string(text: Column) -> Column:
+    """The string that the text of one well-formed JSON value stands for; null if it is of another type."""
+    decoded = F.from_json(F.concat(F.lit("["), text, F.lit("]")), ArrayType(TEXT))[0]
+    unquoted = F.when(text.contains("\\"), decoded).otherwise(F.substring(text, 2, F.length(text) - 2))
+    return F.when(text.startswith('"'), unquoted)
+
+
+def json_integer(text: Column) -> Column:
+    """Likewise for a 64-bit integer, written without a fraction or an exponent."""
+    return F.when(text.rlike(r"\A-?\d+\z"), text.try_cast(LONG))
+
+
 def json_line(value: Column) -> Column:
     """A struct as one line of JSON that keeps its null members."""
     return F.coalesce(F.to_json(value, {"ignoreNullFields": "false"}), F.lit("null"))

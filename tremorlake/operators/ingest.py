@@ -12,10 +12,10 @@ from pyspark.sql.types import ArrayType
 from tremorlake.functions.binding import computed_once
 from tremorlake.functions.events import event_time, has_position, has_time, is_older_than_yesterday
 from tremorlake.functions.geo import POSITION_PARTS, point_coordinates
-from tremorlake.functions.json_arrays import json_elements
-from tremorlake.functions.json_values import json_line, json_record, json_scalar
-from tremorlake.functions.times import HOUR, time_bucket, utc_date
-from tremorlake.schemas import DOUBLE, FEATURE, LONG, PROPERTIES, TEXT, VARIANT, record
+from tremorlake.functions.json_arrays import explode_json_array, json_array_size
+from tremorlake.functions.json_values import json_integer, json_line, json_record, json_scalar, json_string
+from tremorlake.functions.times import HOUR, TIME_LIMITS_MS, time_bucket, utc_date
+from tremorlake.schemas import DOUBLE, FEATURE, PROPERTIES, TEXT, VARIANT, record
 
 LANDED, NO_EVENTS, FAILED = 200, 204, 500
 
@@ -39,41 +39,41 @@ _UNCHECKED_FEATURE = record(
     geometry=record(coordinates=ArrayType(VARIANT)),
 )
 
-# The years 1 to 9999 in epoch milliseconds. A time beyond them can't be a timestamp and would stop a job.
-_TIME_LIMITS_MS = (-62_135_596_800_000, 253_402_300_799_999)
-
 
 def read_responses(responses: DataFrame) -> DataFrame:
-    """Replace ``body`` by its ``features`` and a ``status_code``: landed, no events or failed.
+    """Replace ``body`` by the ``size`` of its ``features`` and a ``status_code``: landed, no events or failed.
 
     A response is ``readable`` if the request succeeded and gave one JSON object, whatever that holds.
     """
-    body = F.when(F.col("http_status") == 200, F.col("body"))
-    parsed, count = F.col("parsed"), F.array_size(F.col("parsed.elements"))
-    columns = {
-        "readable": parsed["readable"].eqNullSafe(True),
-        "features": parsed["elements"],
-        "status_code": F.when(count > 0, LANDED).when(count == 0, NO_EVENTS).otherwise(FAILED),
-    }
-    features = json_elements(body, "features", id=(["id"], TEXT), time_ms=(["properties", "time"], LONG))
-    return responses.withColumn("parsed", features).withColumns(columns).drop("body", "parsed")
+    measured = responses.withColumn("body", json_array_size(_delivered_body(), "features"))
+    return measured.select("*", "body.*").drop("body").withColumn("status_code", _status_code())
 
 
 def ingest_summary(responses: DataFrame) -> DataFrame:
     """For every feed request, its status and the number of features that it lands."""
-    ingested = F.zeroifnull(F.array_size("features")).cast("long")
+    ingested = F.zeroifnull("size").cast("long")
     return read_responses(responses).select("fetch_id", "feed_id", "status_code", ingested.alias("ingested"))
 
 
 def explode_features(responses: DataFrame, keep_empty: bool = False) -> DataFrame:
     """One row per element of each ``features`` array: its ``position``, ``id``, ``time_ms`` and JSON ``line``.
 
-    Nothing is validated, and a line is the element's own text. With ``keep_empty`` a response without features gives
-    one row with a null position, so that it can be reported.
+    Nothing is validated, and a line is the element's own text, of any size and depth. With ``keep_empty`` a response
+    without features gives one row with a null position, so that it can be reported.
     """
-    explode = F.posexplode_outer if keep_empty else F.posexplode
-    elements = read_responses(responses).select("*", explode("features").alias("position", "feature"))
-    return elements.select("*", "feature.*").drop("readable", "features", "feature")
+    bodies = responses.withColumn("body", _delivered_body())
+    elements = explode_json_array(bodies, "body", "features", id=["id"], time_ms=["properties", "time"])
+    columns = {"status_code": _status_code(), "id": json_string(F.col("id")), "time_ms": json_integer(F.col("time_ms"))}
+    features = elements.withColumns(columns).drop("size")
+    return features if keep_empty else features.dropna(subset="position")
+
+
+def _delivered_body() -> Column:
+    return F.when(F.col("http_status") == 200, F.col("body"))
+
+
+def _status_code() -> Column:
+    return F.when(F.col("size") > 0, LANDED).when(F.col("size") == 0, NO_EVENTS).otherwise(FAILED)
 
 
 def format_event_lines(raw: DataFrame) -> DataFrame:
@@ -88,7 +88,7 @@ def parse_event_lines(lines: DataFrame) -> DataFrame:
     texts = ["id", *[column for column, member in _PROPERTY_COLUMNS.items() if PROPERTIES[member].dataType == TEXT]]
     columns |= {name: json_scalar(columns[name], TEXT) for name in texts}
     columns |= {name: json_scalar(columns[name], DOUBLE) for name in POSITION_PARTS}
-    columns["time_ms"] = F.when(columns["time_ms"].between(*_TIME_LIMITS_MS), columns["time_ms"])
+    columns["time_ms"] = F.when(columns["time_ms"].between(*TIME_LIMITS_MS), columns["time_ms"])
     parsed = lines.withColumn("feature", computed_once(json_record(F.col("line"), _UNCHECKED_FEATURE)))
     return parsed.withColumns({"malformed": feature.isNull(), **columns}).drop("feature")
 
