@@ -4,7 +4,7 @@ import json
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -13,7 +13,7 @@ from tremorlake.functions.json_values import is_json_object
 from tremorlake.functions.times import HOUR, time_bucket, utc_date
 from tremorlake.operators.ingest import read_responses
 from tremorlake.operators.keyed import join_null_safe, union_all
-from tremorlake.operators.running import exact_quantiles, running_max, with_running
+from tremorlake.operators.running import exact_quantiles, running_max, running_sum, with_running
 from tremorlake.operators.transform import (
     CELL_DAY,
     QUAKE_COLUMNS,
@@ -70,6 +70,17 @@ def late_arrival_profile(events: DataFrame) -> DataFrame:
     return counts.join(exact_quantiles(arrivals, ["arrival_date"], "delay", quantiles), "arrival_date")
 
 
+def line_places(lines: DataFrame) -> DataFrame:
+    """Each landed line with its ``position`` in its ``ingest_date`` and the ``file_number`` there, both from 0."""
+    day, file = F.translate("folder", "/", "-").try_cast("date").alias("ingest_date"), ["ingest_date", "file_path"]
+    block = F.struct("file_path", "delivery_id.file_block_start").alias("block")
+    blocks = materialize(lines.select(day, "file_path", block, "delivery_id.row", "line"))
+    number = F.row_number().over(Window.partitionBy("ingest_date").orderBy("file_path")) - 1
+    files = blocks.select(*file).distinct().withColumn("file_number", number)
+    placed = with_running(blocks, ["ingest_date"], ["row"], position=running_sum(F.lit(1)))
+    return placed.join(files, file).select("ingest_date", "position", "file_number", "line")
+
+
 def _member_types(text: str) -> list[dict[str, str]]:
     found, objects = set(), [("", json.loads(text))]
     while objects:

@@ -45,9 +45,9 @@ def add_new_files(spark: SparkSession, lake: Lake) -> None:
         _update_layer(spark, lake, kept, dates)
 
     # All new files form one batch, because a part of them would leave a date with only some of its pairs.
-    events = parse_event_lines(follow_landing(spark, lake.landing, batch_bytes=sys.maxsize))
-    arrivals = _standardize(events, follow_weather(spark, lake.weather))
-    start_batches(arrivals, update, Schedule(f"{lake.checkpoints}/processed", every=None)).awaitTermination()
+    schedule = Schedule(f"{lake.checkpoints}/processed", every=None)
+    events = parse_event_lines(follow_landing(spark, lake.landing, sys.maxsize, schedule.checkpoint))
+    start_batches(_standardize(events, follow_weather(spark, lake.weather)), update, schedule).awaitTermination()
 
 
 def _standardize(events: DataFrame, records: DataFrame) -> DataFrame:
@@ -65,7 +65,7 @@ def _keep(new: DataFrame, lake: Lake, batch_id: str) -> tuple[Folder, Dates]:
 
 
 def _forget_replaced_records(kept: Folder, dates: Dates, files: DataFrame) -> None:
-    """A refresh writes every record to a new file and keeps its time, so the outdated ones are on these dates too."""
+    """A replaced file's records come again with the same times, so the outdated ones are on these dates too."""
     spark, is_quake = files.sparkSession, F.col("is_quake")
     origins = kept.read(spark, dates).where(~is_quake).select("quake_date", "file_name").distinct()
     if outdated := dates_in(without_keys_of(origins, files, ["file_name"]), "quake_date"):

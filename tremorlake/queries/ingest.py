@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tremorlake.functions.times import utc_date
 from tremorlake.operators import ingest, monitoring
+from tremorlake.plans.compaction import compact_landing
 from tremorlake.plans.ingest import features_of_responses, land, parse_landing
-from tremorlake.queries.replay import new_lake
+from tremorlake.queries.replay import new_lake, restore
+from tremorlake.sources.landing import read_landing
 from tremorlake.sources.snapshot import Snapshot
 
 
@@ -32,6 +34,13 @@ def parse_landed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_landing(Snapshot(spark, data_dir).lines(), new_lake(spark)).withColumnRenamed("delivery_id", "line_id")
 
 
+def compact_landing_files(spark: SparkSession, data_dir: str, target_bytes: int = 1 << 20) -> DataFrame:
+    """Merge each date's landed files into files of about ``target_bytes``, and list every line with its new place."""
+    lake = restore(Snapshot(spark, data_dir), ["landing"])
+    compact_landing(spark, lake.landing, target_bytes)
+    return monitoring.line_places(read_landing(spark, lake.landing))
+
+
 def raw_schema_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The members found in the landed JSON, and those whose type drifts."""
     return monitoring.schema_audit(Snapshot(spark, data_dir).lines())

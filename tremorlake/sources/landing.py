@@ -12,12 +12,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tremorlake.functions.scan_order import total_before
 from tremorlake.functions.times import DAY, parse_reading_time, time_bucket, utc_date
 from tremorlake.schemas import FEATURE
-from tremorlake.sources.appends import append_once, appended_paths
-from tremorlake.sources.files import Files, time_stamp
+from tremorlake.sources.appends import Appends
+from tremorlake.sources.files import Files, literal_path, time_stamp
+from tremorlake.sources.followers import register_follower
+from tremorlake.sources.swaps import Swaps
 
 BATCH_BYTES = 16 << 30
+# Merged files are named so, and then by their time stamp, which sorts them before all that lands later.
+MERGED_PREFIX = "0-merged-"
 
 _STAGED_NAME = re.compile(r"ingest_date=(\d+)-(\d\d)-(\d\d)/part-(\d+)-(.+)\.txt")
 _DATE_IN_PATH = r".*/(\d{4}/\d\d/\d\d)/"
@@ -32,8 +37,8 @@ def write_landing(lines: DataFrame, path: str, batch_id: str | None = None) -> b
     Range partitioning spreads a busy date over many tasks and numbers their files in delivery order.
     """
     spark, order = lines.sparkSession, ["ingest_date", "delivery_id"]
-    text = _replace_marks(F.col("line"), rf"\A{_MARK}+", "$0$0")
-    dated = lines.select(utc_date("arrived_at").alias("ingest_date"), "delivery_id", text.alias("line"))
+    text = stored_text(F.col("line")).alias("line")
+    dated = lines.select(utc_date("arrived_at").alias("ingest_date"), "delivery_id", text)
     ordered = dated.repartitionByRange(*order).sortWithinPartitions(*order).drop("delivery_id")
     writer, stamp = ordered.write.partitionBy("ingest_date").option("compression", "none"), time_stamp()
 
@@ -41,19 +46,31 @@ def write_landing(lines: DataFrame, path: str, batch_id: str | None = None) -> b
         year, month, day, part, suffix = _STAGED_NAME.fullmatch(staged).groups()
         return f"{year}/{month}/{day}/events-{stamp}-{part:0>9}-{suffix}.json"
 
-    return append_once(spark, path, batch_id, writer.text, final_name)
+    return Appends(spark, path).add(batch_id, writer.text, final_name)
+
+
+def stored_text(line: Column) -> Column:
+    return _replace_marks(line, rf"\A{_MARK}+", "$0$0")
 
 
 def read_landed_batch(spark: SparkSession, path: str, batch_id: str) -> DataFrame | None:
-    """The lines that were landed under ``batch_id``. None if there weren't any."""
-    landed = [f"{path}/{name}" for name in appended_paths(spark, path, batch_id)]
-    return _as_lines(spark.read.text(landed), F.monotonically_increasing_id()) if landed else None
+    """The lines that were landed under ``batch_id``, or once merged all lines of their dates. None without any."""
+    files, names = Files(spark, path), Appends(spark, path).paths_of(batch_id)
+    if not all(files.exists(f"{path}/{name}") for name in names):
+        names = {name.rpartition("/")[0] for name in names}
+    return read_landed_files(spark, path, names) if names else None
 
 
 def read_landing(spark: SparkSession, path: str, days: Iterable[date] | None = None) -> DataFrame:
     """The lines of every date, or of ``days`` alone, from folders nested to any depth."""
-    folders = [path] if days is None else [_day_folder(path, day) for day in days]
-    return _as_lines(spark.read.text(folders, recursiveFileLookup=True), F.monotonically_increasing_id())
+    return read_landed_files(spark, path, [""] if days is None else [f"{day:%Y/%m/%d}" for day in days])
+
+
+def read_landed_files(spark: SparkSession, path: str, names: Iterable[str]) -> DataFrame:
+    """The lines of some files or folders, named relative to ``path``."""
+    Swaps(spark, path).require_settled()
+    text = spark.read.text([f"{path}/{literal_path(name)}" for name in names], recursiveFileLookup=True)
+    return _as_lines(text, F.monotonically_increasing_id())
 
 
 def read_raw_events(spark: SparkSession, path: str, schema: StructType | None = FEATURE) -> DataFrame:
@@ -64,13 +81,19 @@ def read_raw_events(spark: SparkSession, path: str, schema: StructType | None =
     return spark.read.json(path, schema, recursiveFileLookup=True)
 
 
-def follow_landing(spark: SparkSession, path: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+def follow_landing(
+    spark: SparkSession, path: str, batch_bytes: int = BATCH_BYTES, checkpoint: str | None = None
+) -> DataFrame:
     """The lines as a stream, which works off a backlog in batches of ``batch_bytes``, oldest files first.
 
-    A stream can't number the lines of a file, so their text orders them.
+    As in a batch, ``delivery_id`` orders them by file and by place in the file. Name the stream's ``checkpoint`` if the
+    layer is ever compacted: the stream then gets every line once, and otherwise merged lines again.
     """
     text = spark.readStream.option("maxBytesPerTrigger", batch_bytes).text(path, recursiveFileLookup=True)
-    return _as_lines(text, F.col("value"))
+    if checkpoint:
+        name, first_start = F.col("_metadata.file_name"), register_follower(spark, path, checkpoint)
+        text = text.where(~name.startswith(MERGED_PREFIX) | (name < MERGED_PREFIX + first_start))
+    return _as_lines(text, total_before(F.lit(1), "_metadata.file_path", "_metadata.file_block_start"))
 
 
 def _as_lines(text: DataFrame, order_in_file: Column) -> DataFrame:
@@ -91,14 +114,10 @@ def read_latest_landing(spark: SparkSession, path: str, today: date) -> DataFram
     """The lines of today's folder, or of yesterday's if today has none. None if neither has any."""
     files = Files(spark, path)
     for day in (today, today - DAY):
-        if next(files.walk(_day_folder(path, day)), None):
+        if files.sizes(f"{path}/{day:%Y/%m/%d}"):
             return read_landing(spark, path, [day])
     return None
 
 
 def _replace_marks(line: Column, pattern: str, replacement: str) -> Column:
     return F.when(line.startswith(_MARK), F.regexp_replace(line, pattern, replacement)).otherwise(line)
-
-
-def _day_folder(path: str, day: date) -> str:
-    return f"{path}/{day:%Y/%m/%d}"
