@@ -5,7 +5,7 @@ from datetime import timedelta
 from math import ceil
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tremorlake.functions.events import event_date, event_time
@@ -57,19 +57,26 @@ class RecordedFeed:
         return pages.union(last_pages).withColumns({"http_status": F.lit(200), "body": body}).drop("line")
 
 
+def request_parameters(start: Column, end: Column) -> list[Column]:
+    """What the feed is asked for the features between two times."""
+    values = F.lit("geojson"), format_request_time(start), format_request_time(end)
+    return [value.alias(name) for value, name in zip(values, REQUEST_PARAMETERS, strict=True)]
+
+
+def at_slice_end() -> Column:
+    """Whether a feature lies exactly at its request's ``endtime``, so that the next slice returns it as well."""
+    return F.col("time_ms").eqNullSafe(F.unix_millis(parse_record_time(F.col("endtime"))))
+
+
 def feed_requests(spark: SparkSession, time_range: TimeRange, slice_width: timedelta = DAY) -> DataFrame:
     """One request per slice of the range, cut to whole seconds. ``is_last`` marks the slice that ends it."""
     start, end = (int(moment.replace(microsecond=0).timestamp()) for moment in (time_range.start, time_range.end))
     width = int(slice_width.total_seconds())
     slices = max(ceil((end - start) / width), 1)
     index = F.col("id")
-    return spark.range(slices).select(
-        index.alias("slice"),
-        (index == slices - 1).alias("is_last"),
-        F.lit("geojson").alias("format"),
-        format_request_time(F.timestamp_seconds(start + index * width)).alias("starttime"),
-        format_request_time(F.timestamp_seconds(F.least(start + (index + 1) * width, F.lit(end)))).alias("endtime"),
-    )
+    ends = (F.timestamp_seconds(F.least(start + place * width, F.lit(end))) for place in (index, index + 1))
+    numbers = index.alias("slice"), (index == slices - 1).alias("is_last")
+    return spark.range(slices).select(*numbers, *request_parameters(*ends))
 
 
 def read_event_feed(
@@ -85,6 +92,5 @@ def read_event_feed(
         raise FeedError(
             f"no usable answer for {failure.starttime} to {failure.endtime} (HTTP status {failure.http_status})"
         )
-    slice_end_ms = F.unix_millis(parse_record_time(F.col("endtime")))
-    in_next_slice = ~F.col("is_last") & F.col("time_ms").eqNullSafe(slice_end_ms)
+    in_next_slice = ~F.col("is_last") & at_slice_end()
     return features.where(F.col("position").isNotNull() & ~in_next_slice).drop("is_last", "status_code", "http_status")
