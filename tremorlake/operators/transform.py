@@ -59,9 +59,9 @@ def standardize_weather(records: DataFrame) -> DataFrame:
     return filter_weather_keys(records).withColumns(columns).drop("quake_time", "latitude", "longitude")
 
 
-def joinable_quakes(events: DataFrame) -> DataFrame:
-    """Standardized events that have a cell, with only the columns that the joins use."""
-    return standardize_events(events.where(has_position())).select("delivery_id", "time_ms", *QUAKE_COLUMNS)
+def joinable_quakes(events: DataFrame, *carried: str) -> DataFrame:
+    """Standardized events that have a cell, with only the columns that the joins use and those to be ``carried``."""
+    return standardize_events(events.where(has_position())).select("delivery_id", "time_ms", *QUAKE_COLUMNS, *carried)
 
 
 def joinable_weather(records: DataFrame, *carried: str) -> DataFrame:
@@ -90,7 +90,7 @@ def join_cell_day(quakes: DataFrame, weather: DataFrame, pairs_per_task: int = P
     return join_salted(quakes, weather, CELL_DAY, crowded, spread_by="delivery_id")
 
 
-def join_one_per_event(quakes: DataFrame, weather: DataFrame) -> DataFrame:
+def join_one_per_event(quakes: DataFrame, weather: DataFrame, *carried: str) -> DataFrame:
     """One row per id and time: its latest delivery that has weather, with the record of its cell-day nearest in time.
 
     No pairs are formed. Events and records share one timeline per cell-day, and each event compares the record before
@@ -98,7 +98,7 @@ def join_one_per_event(quakes: DataFrame, weather: DataFrame) -> DataFrame:
     """
     chosen = greatest_per_key(with_keys_of(quakes, weather, CELL_DAY), EVENT_KEY, "delivery_id")
     records = least_per_key(weather, [*CELL_DAY, "weather_time"], "enrichment_key")
-    quake = F.struct(*[name for name in QUAKE_COLUMNS if name not in CELL_DAY])
+    quake = F.struct(*[name for name in QUAKE_COLUMNS if name not in CELL_DAY], *carried)
     record = F.struct(F.col("weather_time").alias("time"), "enrichment_key", *WEATHER_COLUMNS)
     timeline = union_all(
         [
@@ -125,6 +125,6 @@ def join_one_per_event(quakes: DataFrame, weather: DataFrame) -> DataFrame:
     return events.select(*CELL_DAY, "quake.*", "record.*").drop("time")
 
 
-def cast_joined(joined: DataFrame) -> DataFrame:
-    """The fourteen processed columns, in their order and with their types."""
-    return joined.select(*[F.col(field.name).try_cast(field.dataType).alias(field.name) for field in PROCESSED])
+def cast_joined(joined: DataFrame, *further: Column) -> DataFrame:
+    """The fourteen processed columns, in their order and with their types, and any ``further`` ones."""
+    return joined.select(*[F.col(one.name).try_cast(one.dataType).alias(one.name) for one in PROCESSED], *further)

@@ -1,19 +1,25 @@
 """Build the processed layer from the raw events and the weather store."""
 
 import logging
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tremorlake.lake import Lake
 from tremorlake.operators import transform
 from tremorlake.operators.ingest import parse_event_lines
+from tremorlake.operators.learned_schema import MAX_MEMBERS, read_learned_events, read_learned_weather
 from tremorlake.operators.monitoring import changed_dates
+from tremorlake.schemas import PROCESSED
 from tremorlake.scratch import materialize, temporary_results
 from tremorlake.sources.folder import Dates, on_dates
 from tremorlake.sources.landing import read_landing
 from tremorlake.sources.literals import small_table
+from tremorlake.sources.schema_store import update_schema
 from tremorlake.sources.tables import Table, write_processed
-from tremorlake.sources.weather_store import read_weather
+from tremorlake.sources.weather_store import read_weather, read_weather_lines
 from tremorlake.together import map_together
 
 log = logging.getLogger(__name__)
@@ -26,17 +32,44 @@ def read_inputs(spark: SparkSession, lake: Lake) -> tuple[DataFrame, DataFrame]:
     return parse_event_lines(read_landing(spark, lake.landing)), read_weather(spark, lake.weather)
 
 
-def _joinable(events: DataFrame, records: DataFrame) -> list[DataFrame]:
+def _joinable(events: DataFrame, records: DataFrame, *carried: str) -> list[DataFrame]:
     """The joins read both sides twice, so the JSON is parsed once into a few narrow columns."""
-    sides = transform.joinable_quakes(events), transform.joinable_weather(records)
+    sides = transform.joinable_quakes(events, *carried), transform.joinable_weather(records)
     return map_together(events.sparkSession, materialize, sides)
 
 
 def rebuild_processed(events: DataFrame, records: DataFrame, table: Table, one_per_event: bool = False) -> None:
-    """Replace the layer with all pairs by cell and day or, with ``one_per_event``, with one row per id and time."""
-    join = transform.join_one_per_event if one_per_event else transform.join_cell_day
+    """Replace the layer with all pairs by cell and day or, with ``one_per_event``, with one row per id and time.
+
+    Columns that the table has beyond the fourteen come from the events' struct of ``properties``.
+    """
+    further = table.folder.schema.fields[len(PROCESSED) :]
+    columns = [F.col("properties")[field.name].alias(field.name, metadata=field.metadata) for field in further]
+    carried = ["properties"] if further else []
     with temporary_results(events.sparkSession):
-        write_processed(transform.cast_joined(join(*_joinable(events, records))), table)
+        sides = _joinable(events, records, *carried)
+        pairs = transform.join_one_per_event(*sides, *carried) if one_per_event else transform.join_cell_day(*sides)
+        write_processed(transform.cast_joined(pairs, *columns), table)
+
+
+def rebuild_with_learned_schema(
+    spark: SparkSession, lake: Lake, one_per_event: bool = False, max_members: int = MAX_MEMBERS
+) -> Table:
+    """Rebuild and register the layer with a column for every property that an event has ever had, and return it.
+
+    The schemas of events and weather records are kept in the lake, and widened by the files that are new. Beyond
+    ``max_members``, further properties share one map column, so that no line can swell the table.
+    """
+    lines, weather = read_landing(spark, lake.landing), read_weather_lines(spark, lake.weather)
+    lessons = [(lines, f"{lake.schemas}/events", ("properties", "geometry")), (weather, f"{lake.schemas}/weather", ())]
+    of_events, of_weather = map_together(spark, lambda lesson: update_schema(*lesson, max_members), lessons)
+
+    columns = StructType([*PROCESSED, *of_events.property_fields()])
+    table = replace(lake.processed, folder=replace(lake.processed.folder, schema=columns))
+    events, records = read_learned_events(lines, of_events), read_learned_weather(weather, of_weather)
+    rebuild_processed(events, records, table, one_per_event)
+    table.redefine(spark)
+    return table
 
 
 def rebuild_changed_dates(events: DataFrame, records: DataFrame, table: Table) -> DataFrame:

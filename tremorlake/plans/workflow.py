@@ -15,7 +15,7 @@ from tremorlake.operators.quality import QualityError, quality_report
 from tremorlake.plans.enrich import enrich_events
 from tremorlake.plans.ingest import Fetched, land
 from tremorlake.plans.publish import publish_all, publish_new
-from tremorlake.plans.transform import read_inputs, rebuild_processed
+from tremorlake.plans.transform import read_inputs, rebuild_processed, rebuild_with_learned_schema
 from tremorlake.scratch import temporary_results
 from tremorlake.sources.landing import read_landed_batch
 from tremorlake.sources.tables import read_gold, read_processed
@@ -25,11 +25,12 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Options:
-    """By default every pair is kept, findings are only reported, and every row is published."""
+    """By default the schema is declared, every pair is kept, findings are only reported, and all rows are published."""
 
     one_per_event: bool = False
     strict: bool = False
     new_only: bool = False
+    learn_schema: bool = False
 
 
 def audit(processed: DataFrame, strict: bool = False) -> list[Row]:
@@ -47,8 +48,11 @@ def run_workflow(spark: SparkSession, lake: Lake, run_id: str, options: Options
 
     To restart a stopped run, call it with the same ``run_id``: its rows reach gold once.
     """
-    rebuild_processed(*read_inputs(spark, lake), lake.processed, options.one_per_event)
-    lake.processed.register(spark)
+    if options.learn_schema:
+        rebuild_with_learned_schema(spark, lake, options.one_per_event)
+    else:
+        rebuild_processed(*read_inputs(spark, lake), lake.processed, options.one_per_event)
+        lake.processed.register(spark)
     processed = read_processed(spark, lake.processed)
     report = audit(processed, options.strict)
     (publish_new if options.new_only else publish_all)(processed, lake.gold, run_id)

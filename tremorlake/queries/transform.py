@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from tremorlake.functions.events import enrichment_key, has_position, has_time
 from tremorlake.operators import monitoring, quality, transform
+from tremorlake.operators.learned_schema import property_names, property_number
 from tremorlake.plans.ingest import features_of_responses
-from tremorlake.plans.transform import read_inputs, rebuild_processed
+from tremorlake.plans.transform import read_inputs, rebuild_processed, rebuild_with_learned_schema
 from tremorlake.plans.workflow import run_daily, run_workflow
 from tremorlake.queries.replay import SNAPSHOT_TIME, new_lake, recorded_weather, restore
+from tremorlake.schemas import MEASURES
+from tremorlake.sources.landing import write_landing
 from tremorlake.sources.snapshot import Snapshot
 from tremorlake.sources.tables import read_processed
 
@@ -42,6 +45,23 @@ def transform_one_per_event(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.folder.read(spark)
 
 
+def transform_inferred_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the layer by a schema learned from the first delivery, and again once the rest has widened it.
+
+    Lists the final layer with ``felt``, which no declared schema has, and the names of each row's properties.
+    """
+    snapshot = Snapshot(spark, data_dir)
+    lake, lines = restore(snapshot, ["weather"]), snapshot.lines()
+    is_first = F.col("arrived_at") == lines.select(F.min("arrived_at")).scalar()
+    for delivery in (lines.where(is_first), lines.where(~is_first)):
+        write_landing(delivery, lake.landing)
+        table = rebuild_with_learned_schema(spark, lake)
+    layer = table.folder.read(spark)
+    felt, names = property_number(layer, "felt"), F.array_join(property_names(layer), ",")
+    columns = [*transform.QUAKE_COLUMNS, "weather_time", *MEASURES]
+    return layer.select(*columns, felt.alias("felt"), names.alias("property_names"))
+
+
 def join_fanout_by_cell_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the weather join will multiply events, found without running it."""
     snapshot = Snapshot(spark, data_dir)

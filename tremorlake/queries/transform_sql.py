@@ -12,6 +12,7 @@ from tremorlake.queries.common_sql import (
     PROCESSED,
     PROCESSED_COLUMNS,
     cell_days,
+    json_object,
     new_records,
     snap,
 )
@@ -109,3 +110,28 @@ SELECT CAST(quake_date AS TIMESTAMP) AS quake_day, count(*) AS gold_rows, avg(ma
     avg(temperature_2m) AS avg_temperature
 FROM pairs WHERE {IN_RANGE} GROUP BY quake_day
 """
+
+
+def _lenient_number(path: str) -> str:
+    is_number = f"json_type(doc, '{path}') IN ('BIGINT', 'UBIGINT', 'DOUBLE')"
+    is_plain = rf"regexp_full_match(doc ->> '{path}', '[+-]?\d+(\.\d+)?')"
+    return f"CASE WHEN {is_number} OR {is_plain} THEN TRY_CAST(doc ->> '{path}' AS DOUBLE) END"
+
+
+TRANSFORM_INFERRED_SCHEMA = f"""
+WITH lenient AS (
+    SELECT line_id AS delivery_id, NULL AS enrichment_key, doc ->> '$.id' AS id,
+        doc ->> '$.properties.place' AS location,
+        {_lenient_number("$.geometry.coordinates[0]")} AS longitude,
+        {_lenient_number("$.geometry.coordinates[1]")} AS latitude,
+        {_lenient_number("$.properties.mag")} AS magnitude,
+        {_lenient_number("$.properties.felt")} AS felt,
+        CAST(trunc({_lenient_number("$.properties.time")}) AS BIGINT) AS time_ms,
+        (SELECT string_agg(key, ',' ORDER BY key) FROM json_each(doc, '$.properties') WHERE type <> 'NULL')
+            AS property_names
+    FROM (SELECT line_id, {json_object("line")} AS doc FROM raw_lines)
+), {cell_days("lenient", carry=", felt, property_names")}
+SELECT id, latitude, longitude, quake_time, quake_date, magnitude, location, weather_time, {MEASURES}, felt,
+    property_names
+FROM pairs
+"""
