@@ -19,8 +19,8 @@ from tests.support import (
 from tremorlake.operators.ingest import extract_event_fields
 from tremorlake.plans.revisions import GoldSync
 from tremorlake.schemas import RAW_QUAKE, STORED_WEATHER_RECORD, WEATHER_RESPONSE
-from tremorlake.sources.folder import Folder
 from tremorlake.sources.landing import follow_landing, write_landing
+from tremorlake.sources.swaps import Swaps
 from tremorlake.sources.weather_service import RecordedWeather
 from tremorlake.sources.weather_store import read_weather
 from tremorlake.streaming import workflow
@@ -46,7 +46,7 @@ def history(spark):
     return extract_event_fields(frame(spark, raw, RAW_QUAKE)), frame(spark, records, STORED_WEATHER_RECORD)
 
 
-@pytest.mark.parametrize(("owner", "step"), [(GoldSync, "_apply"), (Folder, "_apply")])
+@pytest.mark.parametrize(("owner", "step"), [(GoldSync, "_apply"), (Swaps, "_moves_out")])
 def test_revisions_move_and_withdraw_rows_once_even_after_a_stop(spark, lake, owner, step):
     sync, inputs = GoldSync(lake.gold, lake.derived), history(spark)
     sync.run(*inputs, FIRST_RUN)

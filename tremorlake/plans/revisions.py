@@ -3,6 +3,9 @@
 A run takes only what has arrived since the last one. It adds that to its stored state, works out the rows of the
 events that are affected, logs how they differ from gold, and then rewrites the dates that the log names. Each step
 either happens once or can be repeated, so a run that is stopped is simply started again.
+
+The known versions are filed by date and sorted by a bucket of their id. A run reads the dates of its new records and
+the buckets of its events, and of the log only its own part.
 """
 
 import logging
@@ -13,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from tremorlake.functions.buckets import bucket_of, in_buckets
 from tremorlake.functions.times import as_utc
 from tremorlake.operators.history import current_versions
 from tremorlake.operators.keyed import union_all, with_keys_of, without_keys_of
@@ -25,7 +29,7 @@ from tremorlake.operators.transform import (
     standardize_columns,
 )
 from tremorlake.schemas import DATE, GOLD, INT, TEXT
-from tremorlake.scratch import materialize, temporary_results
+from tremorlake.scratch import materialize, materialize_observed, temporary_results
 from tremorlake.sources.files import Files
 from tremorlake.sources.folder import Folder, dates_in
 from tremorlake.sources.tables import Table
@@ -74,23 +78,25 @@ class GoldSync:
         spark, batch = events.sparkSession, f"run-{number}"
         named = events.where(F.col("id").isNotNull()).withColumns(standardize_columns())
         arrivals = current_versions(named.select("delivery_id", "updated_ms", "time_ms", *QUAKE_COLUMNS))
-        new_versions, new_weather = map_together(spark, materialize, [arrivals, joinable_weather(records)])
-        versions = Folder(f"{self.path}/versions", new_versions.schema)
+        bucketed = arrivals.withColumn("bucket", bucket_of("id"))
+        new_versions, new_weather = map_together(spark, materialize, [bucketed, joinable_weather(records)])
+        versions = Folder(f"{self.path}/versions", new_versions.schema, "quake_date", order=("bucket",))
         weather = Folder(f"{self.path}/weather", new_weather.schema, "quake_date")
         additions = [(versions, new_versions), (weather, new_weather)]
         map_together(spark, lambda addition: Folder.append(*addition, batch), additions)
 
         # An event is affected by a new version of its own, or by a new record wherever it has ever been.
-        known = versions.read(spark)
-        ids = union_all([new_versions.select("id"), with_keys_of(known, new_weather, CELL_DAY).select("id")])
-        affected = materialize(with_keys_of(known, ids, ["id"]))
+        nearby = with_keys_of(versions.read(spark, dates_in(new_weather, "quake_date")), new_weather, CELL_DAY)
+        ids = union_all([new_versions, nearby]).select("id", "bucket").distinct()
+        ids, totals = materialize_observed(ids, {"buckets": F.collect_set("bucket")})
+        affected = materialize(with_keys_of(versions.read(spark).where(in_buckets(totals["buckets"])), ids, ["id"]))
         dates = dates_in(affected, "quake_date")
         located = current_versions(affected).dropna(subset=CELL_DAY)
         wanted = join_one_per_event(located, weather.read(spark, dates))
         self.gold.folder.recover(spark)
         stored = with_keys_of(self.gold.folder.read(spark, dates), affected, ["id"])
         self.log.append(row_changes(wanted, stored).withColumn("run", F.lit(number)), batch)
-        self._apply(spark, self.log.read(spark).where(F.col("run") == number))
+        self._apply(spark, self.log.read_batch(spark, batch))
 
     def _apply(self, spark: SparkSession, changes: DataFrame) -> None:
         touched = changes.select(F.explode(F.array("quake_date", "previous_date")).alias("day"))
