@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 from tests.support import NOW, TODAY, at, bag, events, feature, frame, layer_row, ms, tuples, weather_record
 from tremorlake.functions.events import event_time
 from tremorlake.models.blasts import BlastModel
-from tremorlake.models.forecast import TriggerModel, daily_counts
+from tremorlake.models.forecast import TriggerModel, covered_ages, daily_counts
 from tremorlake.models.regression import magnitude_weather_regression
 from tremorlake.models.significance import temperature_effect
 from tremorlake.models.temperature import TemperatureModel
 from tremorlake.models.zones import Zones
+from tremorlake.operators.ingest import extract_event_fields
 from tremorlake.plans import training
-from tremorlake.schemas import GOLD, MEASURES, WEATHER_RECORD
+from tremorlake.schemas import GOLD, MEASURES, RAW_QUAKE, WEATHER_RECORD
 from tremorlake.sources.model_store import load_model
 from tremorlake.sources.snapshot import Snapshot
 
@@ -259,6 +260,27 @@ def test_one_stray_old_event_hardly_moves_the_forecast(spark, sample_dir, model_
     assert tuple(strayed) == pytest.approx(tuple(plain), rel=0.01)
 
 
+def test_a_distant_swarm_costs_no_day_and_hardly_moves_the_other_squares(spark, model_path):
+    random, noon = np.random.default_rng(4), ms("2024-01-31 12:00")
+    places = [(age, 4.0 * int(square)) for age in range(1, 61) for square in random.integers(0, 40, 100)]
+    steady = [feature(str(n), noon - age * DAY_MS, (east, 10.5)) for n, (age, east) in enumerate(places)]
+    swarm = [feature(f"s{n}", noon - 20 * DAY_MS, (-100.5, -40.5)) for n in range(7_000)]
+    forecasts = (training.forecast_week(events(spark, rows), TODAY, model_path) for rows in (steady, steady + swarm))
+    plain, swarmed = (rows.where("lat_floor > 0").groupBy().sum("expected_events").first()[0] for rows in forecasts)
+    assert load_model(spark, TriggerModel, model_path).covered == list(range(1, 61))
+    assert plain == pytest.approx(700, rel=0.05) and swarmed == pytest.approx(plain, rel=0.05)
+
+
+def test_coverage_follows_the_arrivals(spark):
+    # Each pair is the age of an event and of its arrival.
+    polled, loaded, stragglers = [(1, 0), (2, 2), (6, 5), (7, 6)], [(3, 0), (8, 6), (9, 6)], [(10, 2), (10, 5), (11, 6)]
+    rows = [
+        {**feature(time=ms("2024-01-31") - age * DAY_MS), "arrived_at": NOW - timedelta(days=arrival)}
+        for age, arrival in polled + loaded + stragglers
+    ]
+    assert covered_ages(extract_event_fields(frame(spark, rows, RAW_QUAKE)), TODAY) == [1, 2, 3, 6, 7, 8, 9]
+
+
 def test_same_day_triggering_is_recovered_and_an_unfinished_fit_says_so(spark):
     random, rows = np.random.default_rng(3), []
     for square, age in product(range(0, 160, 4), range(1, 61)):

@@ -10,7 +10,6 @@ the square and day: of n events one must have another cause, and the others may
 """
 
 from bisect import bisect_left, bisect_right
-from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
@@ -23,6 +22,7 @@ from pyspark.sql import functions as F
 
 from tremorlake.functions.events import event_date, has_plausible_magnitude, on_the_map
 from tremorlake.functions.geo import square_index
+from tremorlake.functions.times import utc_date
 from tremorlake.models import MAX_PASSES
 from tremorlake.operators.history import last_deliveries
 from tremorlake.operators.keyed import union_all
@@ -35,8 +35,10 @@ HORIZON_DAYS = 7
 SIZE_EDGES = (3.0, 5.0)
 # Days after an event, both ends included, that share one weight.
 LAGS = ((0, 0), (1, 1), (2, 3), (4, 7), (8, 28))
-# A day with less than this share of a typical day's events wasn't followed by the feed; its events came as stragglers.
-COVERED_SHARE = 0.1
+# No square counts for more than this share of the fit, or one swarm would decide how events trigger everywhere.
+MAX_INFLUENCE = 0.02
+# The most direct descendants that an event may be given within the week. From 1 on, a sequence never dies out.
+MAX_BRANCHING = 0.95
 
 _AREA = ("lat_floor", "lon_floor")
 _SQUARES_IN_RING = (1, 8)
@@ -44,6 +46,7 @@ _SQUARES_ON_GLOBE = 180 * 360
 _RINGS, _SIZES = range(len(_SQUARES_IN_RING)), range(len(SIZE_EDGES) + 1)
 _WEIGHT_SHAPE = (len(_RINGS), len(_SIZES), len(LAGS))
 _LONGEST_LAG = LAGS[-1][1]
+_LONGEST_SILENCE_DAYS = 7
 
 # The share of all events first put down to chance and to the background; the rest is spread over the triggers.
 _FIRST_SHARES = (0.01, 0.7)
@@ -63,6 +66,25 @@ def daily_counts(events: DataFrame, today: date) -> DataFrame:
     return binned.where(F.col("age") >= 1).groupBy(binned.columns).agg(F.count("*").alias("events"))
 
 
+def covered_ages(events: DataFrame, today: date) -> list[int]:
+    """The ages of the days that the feed has covered, judged by when their events arrived and never by how many did.
+
+    The feed was polled for a day if anything arrived on it or the next. Another day was loaded if most of its events
+    arrived on one date. The history ends where, before polling began, events only straggle in or a week has none.
+    """
+    ages = [F.datediff(F.lit(today), day) for day in (event_date(), utc_date("arrived_at"))]
+    deliveries = events.where(on_the_map()).groupBy(*ages).count().toDF("age", "arrival", "count")
+    days = deliveries.groupBy("age").agg(2 * F.max("count") > F.sum("count"), F.collect_set("arrival")).collect()
+    polled = {arrival + back for _, _, arrivals in days for arrival in arrivals for back in (0, 1)}
+    covered, first_polled = [], max(polled, default=0)
+    for age, was_loaded, _ in sorted(day for day in days if day.age >= 1):
+        if covered and age > first_polled and (not was_loaded or age - covered[-1] > _LONGEST_SILENCE_DAYS):
+            break
+        if age in polled or was_loaded:
+            covered.append(age)
+    return covered
+
+
 @dataclass(frozen=True)
 class TriggerModel:
     """``triggered[ring][size][lag]`` is the events per day that one event adds to one square of that ring.
@@ -79,15 +101,21 @@ class TriggerModel:
     converged: bool = True
 
     @classmethod
-    def fit(cls, counts: DataFrame, max_passes: int = MAX_PASSES) -> Self:
-        """Fit on stored ``daily_counts``. Each pass is one sum over the square-days that had events."""
-        totals = counts.groupBy("age", "size").agg(F.sum("events").alias("events")).collect()
-        if not totals:
+    def fit(cls, counts: DataFrame, max_passes: int = MAX_PASSES, covered: Sequence[int] | None = None) -> Self:
+        """Fit on stored ``daily_counts``, of which by default every day is ``covered``.
+
+        Each pass is one sum over the square-days that had events.
+        """
+        influence = _influence(counts)
+        nearby = _weighted(_with_neighbours(counts), influence).groupBy("age", "ring", "size")
+        totals = nearby.agg(F.sum(F.col("events") * F.col("weight")).alias("events")).collect()
+        ages = {row.age for row in totals}
+        covered = sorted(ages if covered is None else covered)
+        if ages.isdisjoint(covered):
             return cls([], [0.0] * len(_SIZES), 0.0, np.zeros(_WEIGHT_SHAPE).tolist())
-        covered = _covered_days(totals)
-        by_size = np.array([sum(row.events for row in totals if row.size == size) for size in _SIZES])
+        by_size = np.array([sum(row.events for row in totals if row[1:3] == (0, size)) for size in _SIZES])
 
-        observed = materialize(_observed_days(counts, covered))
+        observed = materialize(_observed_days(counts, covered, influence))
         events, quiet_events = observed.agg(F.sum("events"), F.sum("quiet_events")).first()
         exposure = np.array([_SQUARES_ON_GLOBE * len(covered), quiet_events, *_trigger_exposure(totals, covered).flat])
         weights, passes, converged = _maximise_likelihood(observed, exposure, events, max_passes)
@@ -130,7 +158,8 @@ class TriggerModel:
         """
         children = np.einsum("r,s,rsd->d", _SQUARES_IN_RING, self.size_shares, self._weights_by_day())
         same_day = np.dot(self.size_shares, np.array(self.triggered)[0, :, 0])
-        family = np.ones(HORIZON_DAYS)
+        damping = MAX_BRANCHING / max(same_day + children[1:HORIZON_DAYS].sum(), MAX_BRANCHING)
+        children, same_day, family = damping * children, damping * same_day, np.ones(HORIZON_DAYS)
         for day in reversed(range(HORIZON_DAYS)):
             family[day] = (1 + children[1 : HORIZON_DAYS - day] @ family[day + 1 :]) / (1 - same_day)
         return family
@@ -152,14 +181,23 @@ def _with_neighbours(counts: DataFrame) -> DataFrame:
     return moved.where(F.col("lat_floor").between(-90, 89)).drop("north", "east")
 
 
-def _covered_days(totals: Sequence[Row]) -> list[int]:
-    """The typical day is the one that the median event falls on, so no number of stragglers can shift it far."""
-    per_day = Counter()
-    for row in totals:
-        per_day[row.age] += row.events
-    ordered = np.sort(list(per_day.values()))
-    typical = ordered[np.searchsorted(np.cumsum(ordered), ordered.sum() / 2)]
-    return sorted(age for age, events in per_day.items() if events >= COVERED_SHARE * typical)
+def _influence(counts: DataFrame) -> DataFrame:
+    """The ``weight`` in the fit of the squares that would outweigh ``MAX_INFLUENCE``, and of those around them.
+
+    All their events still count, and none is given less say than the median square. The globe bounds their number.
+    """
+    squares = counts.groupBy(*_AREA).agg(F.sum("events")).collect()
+    sizes = np.sort([size for *_, size in squares] or [0])
+    limit = float(sizes[-1])
+    while (lower := max(MAX_INFLUENCE * np.minimum(sizes, limit).sum(), sizes[(len(sizes) - 1) // 2])) < 0.99 * limit:
+        limit = float(lower)
+    heavy = [(*square, limit / size) for *square, size in squares if size > limit]
+    weights = small_table(counts.sparkSession, heavy, record(lat_floor=INT, lon_floor=INT, weight=DOUBLE))
+    return _with_neighbours(weights).groupBy(*_AREA).agg(F.min("weight").alias("weight"))
+
+
+def _weighted(squares: DataFrame, influence: DataFrame) -> DataFrame:
+    return squares.join(F.broadcast(influence), list(_AREA), "left").fillna(1.0, ["weight"])
 
 
 def _quiet_days(counts: DataFrame, covered: Sequence[int]) -> DataFrame:
@@ -174,8 +212,8 @@ def _quiet_days(counts: DataFrame, covered: Sequence[int]) -> DataFrame:
     return square_days.withColumn("quiet_events", F.least("events", median + 3 * F.sqrt(median) + 3))
 
 
-def _observed_days(counts: DataFrame, covered: Sequence[int]) -> DataFrame:
-    """The square-days with events, and their ``causes``: a constant, the background and the earlier events.
+def _observed_days(counts: DataFrame, covered: Sequence[int], influence: DataFrame) -> DataFrame:
+    """The square-days' weighted events, and their ``causes``: a constant, the background and the earlier events.
 
     A square-day's first event has a row of its own, without the causes of the same day.
     """
@@ -190,11 +228,12 @@ def _observed_days(counts: DataFrame, covered: Sequence[int]) -> DataFrame:
     # A day is left out of its own background, or the background would explain it in hindsight.
     background = (F.sum("quiet_events").over(square) - F.col("quiet_events")) / max(len(covered) - 1, 1)
     causes = F.array(F.lit(1.0), background, *[F.zeroifnull(cause).cast("double") for cause in earlier])
-    days = timeline.select("events", "quiet_events", causes.alias("causes")).where(F.col("events").isNotNull())
+    days = _weighted(timeline.withColumn("causes", causes).dropna(subset="events"), influence)
     same_day = [2 + place * len(LAGS) for place in range(len(kinds))]
     others = F.transform("causes", lambda cause, place: F.when(place.isin(same_day), 0.0).otherwise(cause))
-    first = F.struct(F.lit(1).cast("long").alias("events"), "quiet_events", others.alias("causes"))
-    rest = F.struct((F.col("events") - 1).alias("events"), F.lit(0.0).alias("quiet_events"), "causes")
+    weight, quiet_events = F.col("weight"), (F.col("weight") * F.col("quiet_events")).alias("quiet_events")
+    first = F.struct(weight.alias("events"), quiet_events, others.alias("causes"))
+    rest = F.struct((weight * (F.col("events") - 1)).alias("events"), F.lit(0.0).alias("quiet_events"), "causes")
     return days.select(F.inline(F.array(first, rest))).where(F.col("events") > 0)
 
 
@@ -203,14 +242,14 @@ def _trigger_exposure(totals: Sequence[Row], covered: Sequence[int]) -> np.ndarr
     exposure = np.zeros(_WEIGHT_SHAPE)
     for row in totals:
         days_seen = [bisect_right(covered, row.age - near) - bisect_left(covered, row.age - far) for near, far in LAGS]
-        exposure[:, row.size] += row.events * np.outer(_SQUARES_IN_RING, days_seen)
+        exposure[row.ring, row.size] += row.events * np.array(days_seen)
     # Neighbouring squares would each explain the other's events of the same day.
     exposure[1:, :, 0] = 0
     return exposure
 
 
 def _maximise_likelihood(
-    observed: DataFrame, exposure: np.ndarray, events: int, max_passes: int
+    observed: DataFrame, exposure: np.ndarray, events: float, max_passes: int
 ) -> tuple[np.ndarray, int, bool]:
     """Share every event among its causes in proportion to their rates, then set each weight to match its share."""
     triggers = len(exposure) - len(_FIRST_SHARES)

@@ -11,7 +11,7 @@ from tremorlake.functions.events import event_time
 from tremorlake.functions.times import as_utc
 from tremorlake.models import MAX_PASSES
 from tremorlake.models.blasts import BlastModel, area_under_roc, labelled_events
-from tremorlake.models.forecast import TriggerModel, daily_counts
+from tremorlake.models.forecast import TriggerModel, covered_ages, daily_counts
 from tremorlake.models.temperature import TemperatureModel, observed_temperatures
 from tremorlake.models.zones import Zones, epicentres
 from tremorlake.scratch import materialize
@@ -75,10 +75,16 @@ def learn_blasts(events: DataFrame, train_before: datetime, model_path: str) ->
     return Evaluation(scored, metrics)
 
 
-def forecast_week(events: DataFrame, today: date, model_path: str, max_passes: int = MAX_PASSES) -> DataFrame:
-    """Expected events per square for the seven days from ``today``, learned from the days before it."""
+def forecast_week(
+    events: DataFrame, today: date, model_path: str, max_passes: int = MAX_PASSES, since: date | None = None
+) -> DataFrame:
+    """Expected events per square for the seven days from ``today``, learned from the days before it.
+
+    Rates come from every day from ``since`` on or, without it, from the days that the arrivals show to be covered.
+    """
     counts = materialize(daily_counts(events, today))
-    model = TriggerModel.fit(counts, max_passes)
+    covered = range(1, (today - since).days + 1) if since else covered_ages(events, today)
+    model = TriggerModel.fit(counts, max_passes, covered)
     _report_fit("forecast", model)
     save_model(events.sparkSession, model, model_path)
     return model.forecast(counts, today)
