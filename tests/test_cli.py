@@ -71,6 +71,20 @@ def test_streams_follow_the_raw_layer(spark, lake, run):
         assert bag(spark.read.parquet(f"{lake.derived}/{table}"), column) == [(3,)]
 
 
+def test_the_feed_is_streamed_compacted_and_carried_to_a_clustered_gold_by_a_learned_schema(spark, lake, run):
+    run("stream", "landing", "--once", *FEED, "--start", "2024-01-30T18:00", "--slice-hours", "6")
+    run("ingest", *FEED)
+    run("enrich", *WEATHER)
+    for job in ("compact-files", "index-weather"):
+        run(job)
+    assert [len(text.splitlines()) for text in data_files(lake.landing).values()] == [6]
+    run("transform", "--learn-schema", "--one-per-event")
+    assert bag(spark.table(lake.processed.name), "id", "mag") == [(name, 2.0) for name in "abc"]
+    run("workflow", "--learn-schema")
+    run("cluster")
+    assert lake.gold.read(spark).count() == 18
+
+
 def test_models_are_learned_from_a_lake_and_kept(spark, lake, run, odd_dir):
     run("restore", "--snapshot", odd_dir)
     for model in ("zones", "temperature", "blasts", "forecast"):

@@ -6,7 +6,7 @@ import logging
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import replace
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 from functools import partial
 
 from pyspark.sql import SparkSession
@@ -16,13 +16,16 @@ from tremorlake.lake import Lake
 from tremorlake.operators.ingest import parse_event_lines
 from tremorlake.operators.quality import QualityError
 from tremorlake.plans import arrivals, enrich, ingest, publish, reports, revisions, training, transform, workflow
+from tremorlake.plans.compaction import TARGET_BYTES, compact_landing, compact_weather_files
 from tremorlake.queries.catalog import QUERIES
 from tremorlake.queries.replay import LAYERS, SNAPSHOT_TIME, replaying_in, restore
 from tremorlake.scratch import temporary_results
 from tremorlake.session import build_session
 from tremorlake.sources.feed import FeedError, HttpFeed
+from tremorlake.sources.feed_slices import Slices
 from tremorlake.sources.files import Files, time_stamp
 from tremorlake.sources.http import CONNECTIONS, HttpClient
+from tremorlake.sources.key_index import KeyIndex
 from tremorlake.sources.landing import BATCH_BYTES, follow_landing, read_landing
 from tremorlake.sources.results import export_result
 from tremorlake.sources.snapshot import Snapshot
@@ -31,6 +34,7 @@ from tremorlake.sources.weather_service import HttpWeather, StoredAnswers
 from tremorlake.sources.weather_store import read_weather
 from tremorlake.streaming import bursts, enrichment, landing, versions
 from tremorlake.streaming.batches import BUFFER_INTERVAL, Schedule
+from tremorlake.streaming.feed import FeedPoller, request_log
 from tremorlake.streaming.workflow import stream_to_gold
 
 Arguments = argparse.Namespace
@@ -46,9 +50,15 @@ def _now(args: Arguments) -> datetime:
     return as_utc(args.now or datetime.now(UTC))
 
 
+def _feed(args: Arguments) -> HttpFeed:
+    if not args.feed_url:
+        raise SystemExit("this job needs --feed-url")
+    return HttpFeed(args.feed_url, HttpClient(connections=args.connections))
+
+
 def _fetch(spark: SparkSession, args: Arguments) -> ingest.Fetched:
-    feed, now = HttpFeed(args.feed_url, HttpClient(connections=args.connections)), _now(args)
-    return ingest.features_of_range(spark, feed, lookback_bounds(now, args.days), now)
+    now = _now(args)
+    return ingest.features_of_range(spark, _feed(args), lookback_bounds(now, args.days), now)
 
 
 def _weather(args: Arguments) -> Callable[[date], StoredAnswers]:
@@ -60,7 +70,7 @@ def _weather(args: Arguments) -> Callable[[date], StoredAnswers]:
 
 
 def _options(args: Arguments) -> workflow.Options:
-    return workflow.Options(args.one_per_event, args.strict, args.new_only)
+    return workflow.Options(args.one_per_event, args.strict, args.new_only, args.learn_schema)
 
 
 def run_ingest(spark: SparkSession, args: Arguments) -> None:
@@ -83,8 +93,12 @@ def run_refresh_weather(spark: SparkSession, args: Arguments) -> None:
 
 def run_transform(spark: SparkSession, args: Arguments) -> None:
     """Build the processed layer and register it."""
+    if args.learn_schema and (args.new_files or args.changed_dates):
+        raise SystemExit("a learned schema may widen any column, so --learn-schema rebuilds the whole layer")
     lake = _lake(args)
-    if args.new_files:
+    if args.learn_schema:
+        transform.rebuild_with_learned_schema(spark, lake, args.one_per_event)
+    elif args.new_files:
         arrivals.add_new_files(spark, lake)
     elif args.changed_dates:
         transform.rebuild_changed_dates(*transform.read_inputs(spark, lake), lake.processed)
@@ -138,6 +152,25 @@ def run_compact(spark: SparkSession, args: Arguments) -> None:
     publish.compact_gold(spark, _lake(args).gold)
 
 
+def run_compact_files(spark: SparkSession, args: Arguments) -> None:
+    """Merge the small files of the raw layer and of the weather store."""
+    lake, days = _lake(args), lookback_bounds(_now(args), args.days).dates() if args.days else None
+    compact_landing(spark, lake.landing, args.target_bytes, days)
+    compact_weather_files(spark, lake.weather, args.target_bytes)
+
+
+def run_index_weather(spark: SparkSession, args: Arguments) -> None:
+    """Rebuild the index of stored keys, after another tool has changed the weather store on an object store."""
+    store = _lake(args).weather
+    store.recover(spark)
+    KeyIndex(spark, store.path).rebuild(read_weather(spark, store))
+
+
+def run_cluster(spark: SparkSession, args: Arguments) -> None:
+    """Put gold in time order, and store each date's time bounds."""
+    publish.cluster_gold(spark, _lake(args).gold, args.every_date)
+
+
 def run_derive(spark: SparkSession, args: Arguments) -> None:
     """Store the raw layer as typed tables: events, their current versions, and weather."""
     lake = _lake(args)
@@ -183,16 +216,26 @@ def run_learn(spark: SparkSession, args: Arguments) -> None:
         case "blasts":
             answers = training.learn_blasts(events, now - training.BLASTS_HELD_OUT, path).rows
         case "forecast":
-            answers = training.forecast_week(events, now.date(), path)
+            answers = training.forecast_week(events, now.date(), path, since=args.since)
     export_result(answers, f"{lake.results}/{time_stamp()}/{args.model}", args.format)
 
 
 def run_stream(spark: SparkSession, args: Arguments) -> None:
-    """Follow the raw layer with a continuous job."""
+    """Fill the raw layer from the feed continuously, or follow it with a continuous job."""
     lake = _lake(args)
     schedule = Schedule(f"{lake.checkpoints}/{args.job}", None if args.once else BUFFER_INTERVAL)
-    lines, output = follow_landing(spark, lake.landing, args.batch_bytes), f"{lake.derived}/{args.job}"
-    events = parse_event_lines(lines)
+    if args.job != "landing":
+        _follow_landing(spark, args, lake, schedule)
+    elif args.start:
+        slices = Slices(args.start, timedelta(hours=args.slice_hours), partial(_now, Arguments(now=args.now)))
+        FeedPoller(_feed(args), slices, lake.landing, request_log(lake.feed_requests), schedule).run(spark)
+    else:
+        raise SystemExit("this job needs --start")
+
+
+def _follow_landing(spark: SparkSession, args: Arguments, lake: Lake, schedule: Schedule) -> None:
+    lines = follow_landing(spark, lake.landing, args.batch_bytes, schedule.checkpoint)
+    events, output = parse_event_lines(lines), f"{lake.derived}/{args.job}"
     match args.job:
         case "health":
             stream = landing.stream_landing_health(lines, landing.health_table(output), schedule)
@@ -242,7 +285,9 @@ _OPTIONS = {
     "now": {"type": datetime.fromisoformat, "help": "the current time, UTC unless it names a zone"},
     "days": {"type": float, "default": DASHBOARD_DAYS, "help": "length of the range that ends now"},
     "run-id": {"help": "name of the run; repeating it finishes that run instead of appending again"},
-    "feed-url": {"required": True, "help": "query address of the GeoJSON event feed"},
+    "feed-url": {"help": "query address of the GeoJSON event feed"},
+    "start": {"type": datetime.fromisoformat, "help": "when the first slice starts; a restart goes on where it was"},
+    "slice-hours": {"type": float, "default": 24, "help": "length of the time slice that one request asks for"},
     "forecast-url": {"help": "address of the hourly forecast"},
     "archive-url": {"help": "address of the hourly archive"},
     "connections": {"type": int, "default": CONNECTIONS, "help": "most requests to a service at one time"},
@@ -250,6 +295,10 @@ _OPTIONS = {
     "one-per-event": {"action": "store_true", "help": "keep one row per event instead of every pair"},
     "new-files": {"action": "store_true", "help": "read only the files that are new since the last such run"},
     "changed-dates": {"action": "store_true", "help": "rewrite only the dates that arrivals have changed"},
+    "learn-schema": {"action": "store_true", "help": "learn the schema from the files, and keep every property"},
+    "target-bytes": {"type": int, "default": TARGET_BYTES, "help": "size of a merged file"},
+    "every-date": {"action": "store_true", "help": "also take the dates that no job has written since the last run"},
+    "since": {"type": date.fromisoformat, "help": "first day that the feed covers in full, for the forecast"},
     "strict": {"action": "store_true", "help": "fail on any quality finding"},
     "new-only": {"action": "store_true", "help": "publish only the events that gold lacks"},
     "mode": {"choices": ("append", "new-only", "gated", "merge"), "default": "append"},
@@ -265,7 +314,7 @@ _OPTIONS = {
 _LAKE = ("lake", "database", "now")
 _WEATHER = ("forecast-url", "archive-url", "connections")
 _GOLD = ("gold-table", "gold-format")
-_WORKFLOW = ("run-id", "one-per-event", "strict", "new-only", *_GOLD)
+_WORKFLOW = ("run-id", "one-per-event", "learn-schema", "strict", "new-only", *_GOLD)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -282,7 +331,7 @@ def _parser() -> argparse.ArgumentParser:
     command("ingest", run_ingest, *_LAKE, "feed-url", "connections", "days", "run-id", days=1)
     command("enrich", run_enrich, *_LAKE, *_WEATHER, "backfill")
     command("refresh-weather", run_refresh_weather, *_LAKE, *_WEATHER, "days")
-    scope = command("transform", run_transform, *_LAKE).add_mutually_exclusive_group()
+    scope = command("transform", run_transform, *_LAKE, "learn-schema").add_mutually_exclusive_group()
     for option in ("one-per-event", "changed-dates", "new-files"):
         scope.add_argument(f"--{option}", **_OPTIONS[option])
     command("audit", run_audit, *_LAKE, "strict")
@@ -290,14 +339,18 @@ def _parser() -> argparse.ArgumentParser:
     command("move-gold", run_move_gold, *_LAKE, *_GOLD)
     command("sync", run_sync, *_LAKE)
     command("compact", run_compact, *_LAKE)
+    command("compact-files", run_compact_files, *_LAKE, "target-bytes", "days", days=None)
+    command("index-weather", run_index_weather, *_LAKE)
+    command("cluster", run_cluster, *_LAKE, *_GOLD, "every-date")
     command("derive", run_derive, *_LAKE)
     command("workflow", run_workflow, *_LAKE, *_WORKFLOW)
     command("daily", run_daily, *_LAKE, "feed-url", "days", *_WEATHER, *_WORKFLOW, days=1)
     command("dashboard", run_dashboard, *_LAKE, *_GOLD, "days", "format")
-    learn = command("learn", run_learn, *_LAKE, "format")
+    learn = command("learn", run_learn, *_LAKE, "format", "since")
     learn.add_argument("model", choices=("zones", "temperature", "blasts", "forecast"))
-    stream = command("stream", run_stream, *_LAKE, *_WEATHER, *_GOLD, "once", "batch-bytes")
-    stream.add_argument("job", choices=("health", "enrichment", "trend", "bursts", "gold"))
+    polling = "feed-url", "start", "slice-hours"
+    stream = command("stream", run_stream, *_LAKE, *polling, *_WEATHER, *_GOLD, "once", "batch-bytes")
+    stream.add_argument("job", choices=("landing", "health", "enrichment", "trend", "bursts", "gold"))
     command("restore", run_restore, *_LAKE, "snapshot")
     options = "snapshot", "output", "format", "now", "days", "work-lake", "database"
     query = command("query", run_query, *options, days=None)
