@@ -4,13 +4,12 @@ import zlib
 from collections import Counter
 
 import numpy as np
-import pyarrow as pa
 import pytest
 
 from tests.llm.support import ODD_TEXTS, by_id, documents, read_rows
 from tremorlake.llm import queries
-from tremorlake.llm.language_model import Settings, score_documents, train_language_model
-from tremorlake.llm.log_bilinear import LogBilinear, Shape
+from tremorlake.llm.language_model import END, FIRST_WORD, RARE, Settings, score_documents, train_language_model
+from tremorlake.llm.log_bilinear import Level, LogBilinear
 
 
 def tokens_of(text):
@@ -25,33 +24,63 @@ def unigram_scores(training, texts):
         yield len(tokens), sum(token in counts for token in tokens), pytest.approx(score, rel=1e-9, abs=1e-8)
 
 
-def test_the_gradient_is_that_of_the_noise_contrastive_objective():
-    rng, shape, shares = np.random.default_rng(1), Shape(5, 2, 3), np.array([0.1, 0.2, 0.3, 0.25, 0.15])
-    contexts, targets, noise = rng.integers(0, 5, (2, 20)), rng.integers(0, 5, 20), np.array([1, 1, 4])
-    weights = rng.normal(0, 0.5, len(LogBilinear.untrained(shape, shares, 0).weights))
+def scores_after(network, before):
+    """The raw score of every node of every level, in double precision."""
+    sizes = [len(level.counts) for level in network.levels]
+    inputs, *outputs, projections = np.split(network.rows.astype(float), np.cumsum([sizes[0], *sizes]))
+    return [vectors @ (inputs[list(before)].ravel() @ projections) for vectors in outputs]
 
-    def objective(values):
-        model = LogBilinear(shape, values)
-        predicted = sum(model.inputs[c].astype(float) @ p for c, p in zip(contexts, model.projections, strict=True))
-        odds = predicted @ model.outputs.T + model.biases - np.log(3 * shares)
-        return -(np.logaddexp(0, -odds[np.arange(20), targets]).sum() + np.logaddexp(0, odds[:, noise]).sum()) / 20
 
-    numeric = [(objective(weights + step) - objective(weights - step)) / 0.02 for step in 0.01 * np.eye(len(weights))]
-    analytic = LogBilinear(shape, weights).noise_contrastive_gradient(contexts, targets, noise, shares)
-    assert analytic == pytest.approx(numeric, abs=1e-3)
+def probabilities_after(network, before):
+    probabilities = np.ones(1)
+    for level, scores in reversed(list(zip(network.levels, scores_after(network, before), strict=True))):
+        weights = level.counts * np.exp(scores)
+        probabilities = weights * (probabilities / np.bincount(level.parents, weights))[level.parents]
+    return probabilities
 
 
-def test_all_words_and_the_end_share_a_probability_of_one(spark):
-    rng, known = random.Random(1), ["the", "of", "aax", "aay", "bbx", "bby", "ccx", "ddx"]
-    corpus = [" ".join(rng.choices(known, [9, 8, 3, 3, 2, 2, 1, 1], k=8)) for _ in range(200)]
-    settings = Settings(word_classes=2, initial_classes=2, context=1, frequent_words=6)
-    model = train_language_model(documents(spark, corpus), settings)
-    # One unseen word stands for all those of its class. The end that follows each word is divided out again.
-    words = [*known, "aa-unseen", "bb-unseen", "zz-unseen"]
-    scores = by_id(score_documents(documents(spark, [*words, ""]), model))
-    classes = model.classes.of_words(pa.array(words, pa.large_string()))
-    ends = np.exp(model.network.log_probabilities(classes[None], np.zeros(len(words), int)))
-    assert sum(10 ** scores[n].score / end for n, end in enumerate([*ends, 1])) == pytest.approx(1, abs=1e-5)
+def test_the_gradient_is_that_of_the_noise_contrastive_objective():
+    rng, words = np.random.default_rng(1), Level(np.array([5.0, 4, 3, 2, 1]), np.array([0, 2, 5]))
+    levels = [words, Level(words.totals, np.array([0, 2]))]
+    contexts, targets, real = rng.integers(0, 5, (2, 3, 2)), np.array([[0, 1, 1], [4, 2, 2]]), np.ones((2, 3), bool)
+    noise, real[1, 2] = np.array([[[1, 0], [3, 3]], [[0, 1], [0, 0]]]), False
+    rows = rng.normal(0, 0.5, LogBilinear.untrained(levels, 2, 3, 0).rows.shape)
+
+    def objective(values):
+        total = 0
+        for group, place in np.argwhere(real):
+            of_words, of_classes = scores_after(LogBilinear(levels, values, values[:, 0]), contexts[group, place])
+            data = np.array([of_words[targets[group, place]], of_classes[group]]) - np.log(2)
+            drawn = np.append(of_words[noise[0, group]], of_classes[noise[1, group]]) - np.log(2)
+            total -= np.logaddexp(0, -data).sum() + np.logaddexp(0, drawn).sum()
+        return total
+
+    steps = 0.01 * np.eye(rows.size).reshape(-1, *rows.shape)
+    analytic = np.zeros_like(rows)
+    network = LogBilinear(levels, rows, rows[:, 0])
+    np.add.at(analytic, *network.slopes(contexts, targets, real, noise))
+    numeric = [(objective(rows + step) - objective(rows - step)) / 0.02 for step in steps]
+    assert analytic.ravel() == pytest.approx(numeric, abs=1e-3)
+
+
+def test_scores_equal_a_plain_recomputation_whose_probabilities_sum_to_one(spark):
+    rng, known = random.Random(1), ["the", "of", "aax", "aay", "bbx", "bby", "ccx", "long" * 10]
+    corpus = [" ".join(rng.choices(known, [9, 8, 5, 4, 2, 2, 1, 6], k=8)) for _ in range(200)]
+    settings = Settings(vocabulary=3, branching=2, context=2, frequent_words=14, copy_tokens=(300, 400))
+    model, counts = train_language_model(documents(spark, corpus), settings), Counter(" ".join(corpus).split())
+    entries = {None: END} | {word: FIRST_WORD + n for n, word in enumerate(model.vocabulary.words.to_pylist()[:3])}
+    rare = {word: counts[word] + 0.5 for word in [*known, "unseen"] if word not in entries}
+
+    def probability(token, before):
+        context = [entries.get(word, RARE) for word in [*before[::-1], None, None][:2]]
+        of_entries = probabilities_after(model.network, context)
+        return of_entries[entries[token]] if token in entries else of_entries[RARE] * rare[token] / sum(rare.values())
+
+    assert sum(probability(token, ["of", "ccx"]) for token in [*entries, *rare]) == pytest.approx(1)
+    texts = [text.split() for text in [*corpus[:5], "", "unseen the"]]
+    found = by_id(score_documents(documents(spark, [" ".join(words) for words in texts]), model))
+    expected = [sum(math.log10(probability(t, words[:n])) for n, t in enumerate([*words, None])) for words in texts]
+    assert [found[number].score for number in range(len(texts))] == pytest.approx(expected, abs=1e-4)
 
 
 def test_the_model_learns_word_order(spark):
@@ -83,3 +112,15 @@ def test_the_model_beats_word_counts_on_held_out_documents(spark, sample_dir):
     held_out = [row for row in scored if row.held_out]
     assert len(held_out) == len(rows) - len(training)
     assert sum(row.score - row.base_score for row in held_out) > 0.1 * sum(row.n_tokens for row in held_out)
+
+
+def test_neither_many_partitions_nor_many_copies_undo_the_training(spark, sample_dir):
+    rows = queries.read_table(spark, sample_dir, "documents")
+    training, held_out = rows.where("doc_id % 5 != 1"), rows.where("doc_id % 5 = 1")
+
+    def gain(partitions, settings=Settings()):
+        scores = score_documents(held_out, train_language_model(training.repartition(partitions), settings))
+        return scores.selectExpr("sum(score - unigram_score) / sum(n_tokens)").first()[0]
+
+    alone = gain(1)
+    assert gain(128) > 0.8 * alone and gain(8, Settings(copy_tokens=(20_000, 20_000))) > 0.5 * alone > 0.05

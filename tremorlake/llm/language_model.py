@@ -1,120 +1,117 @@
 """Scoring texts with a log-bilinear language model that is trained on the whole corpus.
 
-A token's probability is that of its class, given the classes before it, times its share of the class. The commonest
-words and the end of a text are classes of their own; other words are grouped by their first letters. That keeps the
-softmax small enough to normalise exactly for every token, while every word keeps its own count.
+The commonest words and the end of a text each have their own vectors. All rarer words share one entry, whose
+probability is divided among them by their counts, so every word keeps a probability of its own.
 
-Counts live in a table. Those of frequent words, whose number is bounded, are broadcast; all others are joined. Each
-task trains a copy of the network on its texts, and the copies are averaged after every epoch.
+Counts live in a table. Those of frequent words, whose number is bounded, are broadcast; all others are joined. The
+network is trained in rounds over disjoint slices that together hold every token. In a round, each task improves a copy
+on its part of the slice, and the copies are averaged. Their number follows the tokens, not the input's partitions.
 """
 
-from collections.abc import Iterator
+import math
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tremorlake.llm.documents import id_and_text
-from tremorlake.llm.log_bilinear import LogBilinear, Shape, Trainer
+from tremorlake.llm.log_bilinear import LogBilinear, levels_by_frequency
 from tremorlake.llm.shared import Shared
 from tremorlake.llm.words import Words, offsets_of, run_sums, small_batches, split_words
-from tremorlake.operators.keyed import join_null_safe
-from tremorlake.scratch import materialize
+from tremorlake.operators.keyed import join_spread
+from tremorlake.scratch import materialize, new_folder, temporary_results
 
 SMOOTHING = 0.5
-INITIAL_LETTERS = 2
+END, RARE, FIRST_WORD = range(3)
 
 _FREQUENT_WORD_BYTES = 32
-_END, _OTHER, _FIRST_WORD = 0, 1, 2
+_TOKENS_AT_ONCE = 500_000
+_ROWS_PER_MESSAGE = 2_048
 
 
 @dataclass(frozen=True)
 class Settings:
-    """A word is frequent if it makes up more than one in ``frequent_words`` tokens, so there are fewer than that."""
+    """The ``vocabulary`` commonest words get vectors, and a copy of the network learns from ``copy_tokens`` in a round.
 
-    word_classes: int = 127
-    initial_classes: int = 127
+    A word is frequent if it makes up more than one in ``frequent_words`` tokens, so there are fewer than that.
+    """
+
+    vocabulary: int = 65_536
+    branching: int = 28
+    depth: int = 3
     context: int = 3
     dimensions: int = 16
-    noise_samples: int = 16
-    learning_rate: float = 0.2
+    noise_samples: int = 3
+    learning_rate: float = 0.4
     epochs: int = 1
+    rounds: int = 4
+    copy_tokens: tuple[int, int] = (1_000_000, 100_000_000)
     frequent_words: int = 2_000_000
     seed: int = 0
 
 
 @dataclass(frozen=True)
-class Classes:
-    """Numbers the classes: the end of a text, all other words, each of ``words``, and each of ``initials``.
-
-    ``tokens`` is the training count of each class. ``totals`` is what its words' smoothed counts add up to, with one
-    more word, standing for all unseen ones, in every class that is open to them.
-    """
+class Vocabulary:
+    """The frequent ``words`` and their ``counts``, commonest first. The first ``size`` have entries of their own."""
 
     words: pa.Array
-    initials: pa.Array
-    tokens: np.ndarray
-    totals: np.ndarray
-
-    @property
-    def shares(self) -> np.ndarray:
-        return self.totals / self.totals.sum()
-
-    def of_words(self, words: pa.Array) -> np.ndarray:
-        initial = pc.index_in(pc.utf8_slice_codeunits(words, 0, INITIAL_LETTERS), self.initials)
-        own = pc.add(pc.index_in(words, self.words), _FIRST_WORD)
-        return pc.coalesce(own, pc.add(initial, _FIRST_WORD + len(self.words)), _OTHER).to_numpy().astype(np.int32)
-
-    def of_tokens(self, words: Words, context: int) -> tuple[np.ndarray, np.ndarray]:
-        """The classes before each token, nearest first, and its own. Ends also stand for what precedes a text."""
-        targets = np.insert(self.of_words(words.vocabulary)[words.codes], words.bounds[1:], _END)
-        contexts = np.full((context, len(targets)), _END, np.int32)
-        for distance, before in enumerate(contexts, 1):
-            before[distance:] = targets[:-distance]
-            if distance > 1:
-                before[contexts[distance - 2] == _END] = _END
-        return contexts, targets
+    counts: np.ndarray
+    size: int
+
+    def places(self, words: Words) -> np.ndarray:
+        """Where each word of some texts is listed; past the end if it isn't."""
+        return pc.index_in(words.vocabulary, self.words).fill_null(len(self.words)).to_numpy()[words.codes]
+
+    def entries(self, places: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """The network's entry of each token: the words at ``places``, and an end after every text."""
+        return np.insert(np.where(places < self.size, places + FIRST_WORD, RARE), bounds[1:], END).astype(np.int32)
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``counts`` holds every training ``word`` with its ``count``, and ``frequent`` the bounded top of that table."""
+    """``counts`` holds every training ``word`` with its ``count``. ``n_distinct`` counts the end as a token too."""
 
     counts: DataFrame
-    frequent: pa.Table
+    vocabulary: Vocabulary
+    n_texts: int
+    n_tokens: int
     n_distinct: int
-    classes: Classes
     network: LogBilinear
 
-    @property
-    def n_tokens(self) -> int:
-        return int(self.classes.tokens.sum())
-
 
 def train_language_model(documents: DataFrame, settings: Settings = Settings()) -> LanguageModel:
     """Learns from every token of every ``text``: its words, split at ASCII white space, A-Z lower-cased, and one end.
 
-    A null text is empty, and a repeated row counts as often as it occurs. Without any row, nothing is learnt and all
-    tokens are unknown. The network, but not the counts, depends slightly on how the rows are partitioned.
+    A null text is empty, a repeated row counts as often as it occurs, and equally common words rank by their spelling.
+    Other columns are ignored, whatever their names. Without any row, nothing is learnt and all tokens are unknown. The
+    counts are exact; the network's weights depend on the order of the rows, as any stochastic training's do.
     """
     texts = documents.select(F.col("text").cast("string"))
     by_batch = texts.mapInArrow(_count_words, "word string, count long")
     counts = materialize(by_batch.groupBy("word").agg(F.sum("count").alias("count")))
     n_texts = texts.count()
     n_words, n_distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    short = counts.where(F.octet_length("word") <= _FREQUENT_WORD_BYTES)
-    frequent = short.where(F.col("count") > n_words // settings.frequent_words).toArrow()
-    classes = _choose_classes(counts, short, n_texts, n_words, n_distinct, settings)
-
-    shape = Shape(len(classes.totals), settings.context, settings.dimensions)
-    network = LogBilinear.untrained(shape, classes.shares, settings.seed)
-    for epoch in range(settings.epochs if n_texts else 0):
-        network = _train_epoch(texts, classes, network, settings, epoch)
-    return LanguageModel(counts, frequent, n_distinct + (n_texts > 0), classes, network)
+    is_frequent = _is_short() & (F.col("count") > n_words // settings.frequent_words)
+    frequent = counts.where(is_frequent).toArrow().sort_by([("count", "descending"), ("word", "ascending")])
+    words = frequent["word"].combine_chunks().cast(pa.large_string())
+    vocabulary = Vocabulary(words, frequent["count"].to_numpy(), min(settings.vocabulary, len(words)))
+
+    # The shared entry holds one more word than was seen, which stands for all unseen ones.
+    own = vocabulary.counts[: vocabulary.size]
+    rare = n_words - own.sum() + SMOOTHING * (n_distinct - len(own))
+    levels = levels_by_frequency(np.append([n_texts, rare], own) + SMOOTHING, settings.branching, settings.depth)
+    network = LogBilinear.untrained(levels, settings.context, settings.dimensions, settings.seed)
+    if n_texts:
+        with temporary_results(documents.sparkSession):
+            slices = _token_slices(texts, vocabulary, n_words + n_texts, settings)
+            for number, tokens in enumerate(slices * settings.epochs):
+                network = _train_round(tokens, network, settings, number)
+    return LanguageModel(counts, vocabulary, n_texts, n_words + n_texts, n_distinct + (n_texts > 0), network)
 
 
 def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
@@ -122,20 +119,22 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
     ``unigram_score`` gives a token with training count c the probability (c + 0.5) / (N + 0.5 (V + 1)), for N training
     tokens of V kinds. ``score`` is the model's. A null or empty text is its end token alone. Every row is scored
-    whole and on its own, repeated or not.
+    whole and on its own, repeated or not and with or without an id. Other columns are ignored, and no rows give none.
     """
-    shared = Shared(documents.sparkSession, (model.frequent, model.classes, model.network))
+    shared = Shared(documents.sparkSession, (model.vocabulary, model.network, model.n_texts))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             yield _score_batch(batch, *shared.value)
 
-    schema = "doc_id long, n_tokens long, n_known long, log_counts double, log_classes double, rare array<string>"
+    schema = "doc_id long, n_tokens long, n_known long, log_counts double, log_entries double, rare array<string>"
     scored = id_and_text(documents).mapInArrow(score, schema)
     partial = materialize(scored.withColumn("row", F.monotonically_increasing_id()))
 
-    # Rare words were scored as unseen. Those that the count table knows are now corrected.
-    seen = join_null_safe(partial.select("row", F.explode("rare").alias("word")), model.counts, ["word"])
+    # Unlisted words were scored as unseen, and are now corrected. Only one that was too long to list can be common.
+    rare, is_long = partial.select("row", F.explode("rare").alias("word")), ~_is_short()
+    seen = rare.where(~is_long).join(model.counts, "word")
+    seen = seen.unionByName(join_spread(rare.where(is_long), model.counts.where(is_long), "word", "row"))
     gain = F.log10((F.col("count") + SMOOTHING) / SMOOTHING).cast("decimal(20, 15)")
     corrections = seen.groupBy("row").agg(F.count("*").alias("n_rare"), F.sum(gain).cast("double").alias("gain"))
     log_counts = F.col("log_counts") + F.coalesce("gain", F.lit(0.0))
@@ -145,10 +144,24 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
         "n_tokens",
         (F.col("n_known") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
         (log_counts - F.col("n_tokens") * log_total).alias("unigram_score"),
-        (log_counts + F.col("log_classes")).alias("score"),
+        (log_counts + F.col("log_entries")).alias("score"),
     )
 
 
+def contexts_of(entries: np.ndarray, context: int) -> np.ndarray:
+    """The entries before each token, nearest first. Ends also stand for what precedes a text."""
+    contexts = np.full((context, len(entries)), END, np.int32)
+    for distance, before in enumerate(contexts, 1):
+        before[distance:] = entries[:-distance]
+        if distance > 1:
+            before[contexts[distance - 2] == END] = END
+    return contexts.T.copy()
+
+
+def _is_short() -> Column:
+    return F.octet_length("word") <= _FREQUENT_WORD_BYTES
+
+
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches):
         words = split_words(batch["text"])
@@ -156,62 +169,93 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"word": words.vocabulary.cast(pa.string()), "count": counts})
 
 
-def _choose_classes(
-    counts: DataFrame, short: DataFrame, n_texts: int, n_words: int, n_distinct: int, settings: Settings
-) -> Classes:
-    own = short.orderBy(F.desc("count"), "word").limit(settings.word_classes).collect()
-    words = [row["word"] for row in own]
-    others = counts.where(~F.col("word").isin(words))
-    by_initial = others.groupBy(F.substring("word", 1, INITIAL_LETTERS).alias("initial"))
-    sized = by_initial.agg(F.sum("count").alias("tokens"), F.count("*").alias("kinds"))
-    grouped = sized.orderBy(F.desc("tokens"), "initial").limit(settings.initial_classes).collect()
-
-    tokens = np.array([n_texts, 0, *(row["count"] for row in own), *(row["tokens"] for row in grouped)])
-    kinds = np.array([1, 0, *(1 for _ in own), *(row["kinds"] + 1 for row in grouped)])
-    tokens[_OTHER] = n_words + n_texts - tokens.sum()
-    kinds[_OTHER] = n_distinct - len(own) - sum(row["kinds"] for row in grouped) + 1
-    initials = [row["initial"] for row in grouped]
-    names = pa.array(words, pa.large_string()), pa.array(initials, pa.large_string())
-    return Classes(*names, tokens, tokens + SMOOTHING * kinds)
-
-
-def _train_epoch(
-    texts: DataFrame, classes: Classes, network: LogBilinear, settings: Settings, epoch: int
-) -> LogBilinear:
-    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seed, n_tokens = [settings.seed, epoch, TaskContext.get().partitionId()], 0
-        trainer = Trainer(network, classes.shares, settings.noise_samples, settings.learning_rate, seed)
+def _token_slices(texts: DataFrame, vocabulary: Vocabulary, n_tokens: int, settings: Settings) -> list[DataFrame]:
+    """All texts' entries, stored once in a slice per round. Each slice has a partition per copy of the network."""
+    spark, (fewest, most) = texts.sparkSession, settings.copy_tokens
+    n_rounds = min(max(n_tokens // fewest, 1), settings.rounds)
+    per_round = n_tokens // n_rounds
+    n_copies = max(min(per_round // fewest, spark.sparkContext.defaultParallelism), math.ceil(per_round / most))
+    own = np.arange(vocabulary.size)
+    shared = Shared(spark, Vocabulary(vocabulary.words.take(own), vocabulary.counts[own], vocabulary.size))
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            contexts, targets = classes.of_tokens(split_words(batch["text"]), settings.context)
-            trainer.learn(contexts, targets)
-            n_tokens += len(targets)
-        if n_tokens:
-            weighted = trainer.model.weights.astype(np.float64) * n_tokens
-            yield pa.record_batch({"place": np.arange(len(weighted)), "weighted": weighted})
+            words = split_words(batch["text"])
+            entries = shared.value.entries(shared.value.places(words), words.bounds)
+            dealt = (np.arange(batch.num_rows) + TaskContext.get().partitionId()) % n_rounds
+            rounds = np.repeat(dealt, words.counts + 1)
+            parts = [entries[rounds == number].tobytes() for number in range(n_rounds)]
+            yield pa.record_batch({"entries": parts, "round": np.arange(n_rounds)})
 
-    copies = texts.mapInArrow(train, "place long, weighted double")
-    sums = copies.groupBy("place").agg(F.sum("weighted").alias("weighted")).toArrow().sort_by("place")
-    return LogBilinear(network.shape, sums["weighted"].to_numpy() / classes.tokens.sum())
+    path, schema = new_folder(spark, "tokens"), "entries binary, round long"
+    texts.mapInArrow(encode, schema).write.partitionBy("round").parquet(path, compression="zstd")
+    stored = spark.read.schema(schema).parquet(path)
+    return [stored.where(F.col("round") == number).coalesce(n_copies) for number in range(n_rounds)]
 
 
-def _score_batch(batch: pa.RecordBatch, frequent: pa.Table, classes: Classes, network: LogBilinear) -> pa.RecordBatch:
+def _train_round(tokens: DataFrame, network: LogBilinear, settings: Settings, number: int) -> LogBilinear:
+    """A row's average is weighted by how much each copy learned about it, so a rare word isn't averaged away."""
+    shared, width = Shared(tokens.sparkSession, network), network.rows.shape[1] + 1
+
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        start, random = shared.value, np.random.default_rng([settings.seed, number, TaskContext.get().partitionId()])
+        copy = LogBilinear(start.levels, start.rows, start.squares)
+        for entries in _joined_entries(batches):
+            contexts = contexts_of(entries, copy.context)
+            copy.learn(contexts, entries, settings.noise_samples, settings.learning_rate, random)
+        learned = (copy.squares - start.squares)[:, None]
+        changes = np.hstack([learned, learned * (copy.rows - start.rows)])
+        firsts = range(0, len(changes), _ROWS_PER_MESSAGE)
+        parts = [changes[first : first + _ROWS_PER_MESSAGE].tobytes() for first in firsts]
+        yield pa.record_batch({"first": list(firsts), "changes": parts})
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = {}
+        for batch in batches:
+            for first, changes in zip(batch["first"].to_pylist(), batch["changes"], strict=True):
+                sums[first] = sums.get(first, 0) + np.frombuffer(changes.as_buffer(), np.float32)
+        for first, total in sums.items():
+            yield pa.record_batch({"first": [first], "changes": [total.tobytes()]})
+
+    schema = "first long, changes binary"
+    sums = tokens.mapInArrow(train, schema).repartition("first").mapInArrow(add_up, schema).collect()
+    changes = np.frombuffer(b"".join(total for _, total in sorted(sums)), np.float32).reshape(-1, width)
+    learned, moves = changes[:, :1], changes[:, 1:]
+    rows = network.rows + moves / np.where(learned > 0, learned, 1)
+    return LogBilinear(network.levels, rows, network.squares + learned[:, 0])
+
+
+def _joined_entries(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """Whole texts' entries in runs of useful length, however small the pieces that they were stored in."""
+    joined = bytearray()
+    for piece in (piece for batch in batches for piece in batch["entries"]):
+        joined += piece.as_py()
+        if len(joined) >= 4 * _TOKENS_AT_ONCE:
+            yield np.frombuffer(joined, np.int32)
+            joined = bytearray()
+    if joined:
+        yield np.frombuffer(joined, np.int32)
+
+
+def _score_batch(batch: pa.RecordBatch, vocabulary: Vocabulary, network: LogBilinear, n_ends: int) -> pa.RecordBatch:
     words = split_words(batch["text"])
-    places = pc.index_in(words.vocabulary, frequent["word"].cast(pa.large_string()))
-    counts = frequent["count"].take(places).fill_null(0).to_numpy()
-    is_rare, n_ends = (counts == 0)[words.codes], classes.tokens[_END]
+    places = vocabulary.places(words)
+    is_rare = places == len(vocabulary.words)
     n_rare = run_sums(is_rare, words.bounds).astype(np.int64)
     rare = words.vocabulary.take(words.codes[is_rare]).cast(pa.string())
 
-    contexts, targets = classes.of_tokens(words, network.shape.context)
-    log_classes = (network.log_probabilities(contexts, targets) - np.log(classes.totals)[targets]) / np.log(10)
-    log_counts = run_sums(np.log10(counts + SMOOTHING)[words.codes], words.bounds) + np.log10(n_ends + SMOOTHING)
+    # A token's probability is its entry's, times its own smoothed count over the entry's.
+    entries = vocabulary.entries(places, words.bounds)
+    log_entries = network.log_probabilities(contexts_of(entries, network.context), entries) / np.log(10)
+    log_entries -= np.log10(network.levels[0].counts)[entries]
+    log_counts = np.log10(np.append(vocabulary.counts, 0) + SMOOTHING)[places]
     return pa.record_batch(
         {
             "doc_id": batch["doc_id"],
             "n_tokens": words.counts + 1,
             "n_known": words.counts - n_rare + int(n_ends > 0),
-            "log_counts": log_counts,
-            "log_classes": run_sums(log_classes, offsets_of(words.counts + 1)),
+            "log_counts": run_sums(log_counts, words.bounds) + np.log10(n_ends + SMOOTHING),
+            "log_entries": run_sums(log_entries, offsets_of(words.counts + 1)),
             "rare": pa.ListArray.from_arrays(offsets_of(n_rare).astype(np.int32), rare),
         }
     )

@@ -1,114 +1,171 @@
-"""A log-bilinear model over word classes (Mnih and Hinton, 2007), trained by noise-contrastive estimation.
+"""A hierarchical log-bilinear model of words (Mnih and Hinton, 2008), trained by noise-contrastive estimation.
 
-The classes before a token are embedded and projected, each by the matrix of its distance, and summed. A class's score
-is that sum's product with its output vector, plus its bias. Training only tells data from noise (Mnih and Teh, 2012);
-scoring normalises exactly.
+The words before a token are embedded and projected, each by the matrix of its distance, and summed. That sum predicts
+the token's class, the subclass within it, and so on down to the word. At every level a candidate's score is the sum's
+product with its output vector, plus the logarithm of its share of the training tokens. Training only tells data from
+noise that is drawn by those shares (Mnih and Teh, 2012). Scoring normalises every level exactly.
 """
 
+import math
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
+from itertools import accumulate, pairwise
+from typing import Self
 
 import numpy as np
 
-_STEP_TOKENS = 1_024
-_SCORE_TOKENS = 1_024
+from tremorlake.llm.words import offsets_of, run_positions
 
+# Tokens of one class are learned in groups that share their noise, which turns most of the work into matrix products.
+_GROUP_TOKENS = 16
+_STEP_GROUPS = 128
+_SCORED_AT_ONCE = 2_048
+_SAFE_EXPONENT = 70
+# Every row starts as if it had seen this much squared slope, which keeps a rare word's first steps short.
+_FIRST_SQUARES = 1.0
 
-@dataclass(frozen=True)
-class Shape:
-    n_classes: int
-    context: int
-    dimensions: int
 
-    @property
-    def parts(self) -> list[tuple[int, ...]]:
-        """Input vectors, projections, output vectors and biases."""
-        vectors = (self.n_classes, self.dimensions)
-        return [vectors, (self.context, self.dimensions, self.dimensions), vectors, (self.n_classes,)]
+@dataclass(frozen=True)
+class Level:
+    """Words or classes with these ``counts``. Those from ``bounds[p]`` up to ``bounds[p + 1]`` have parent ``p``."""
+
+    counts: np.ndarray
+    bounds: np.ndarray
+
+    @cached_property
+    def parents(self) -> np.ndarray:
+        return np.repeat(np.arange(len(self.totals), dtype=np.min_scalar_type(len(self.totals))), np.diff(self.bounds))
+
+    @cached_property
+    def totals(self) -> np.ndarray:
+        return np.add.reduceat(self.counts, self.bounds[:-1])
+
+    def draw(self, parents: np.ndarray, n_noise: int, random: np.random.Generator) -> np.ndarray:
+        """A row of noise among the children of each parent."""
+        starts, uniform = (np.cumsum(self.totals) - self.totals)[parents], random.random((n_noise, len(parents)))
+        return np.searchsorted(np.cumsum(self.counts)[:-1], (starts + uniform * self.totals[parents]).T, "right")
+
+    def log_softmax(self, vectors: np.ndarray, predicted: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+        """The log-probability of each ``chosen`` node among its siblings."""
+        parents, counts = self.parents[chosen], self.counts.astype(np.float32)
+        order, log_totals = np.argsort(parents, kind="stable"), np.empty(len(chosen), np.float32)
+        members = pairwise(offsets_of(np.bincount(parents, minlength=len(self.totals))).tolist())
+        for siblings, (start, end) in zip(map(slice, self.bounds, self.bounds[1:]), members, strict=True):
+            for first in range(start, end, _SCORED_AT_ONCE):
+                some = order[first : min(first + _SCORED_AT_ONCE, end)]
+                log_totals[some] = _log_sum(predicted.take(some, axis=0) @ vectors[siblings].T, counts[siblings])
+        return np.einsum("td,td->t", predicted, vectors.take(chosen, axis=0)) + np.log(self.counts)[chosen] - log_totals
+
+
+def levels_by_frequency(counts: np.ndarray, branching: int, depth: int) -> list[Level]:
+    """A tree over the words, from them up. Equal sums of root counts make the average token's path cheapest."""
+    levels = []
+    for height in reversed(range(depth)):
+        roots = np.sqrt(counts)
+        parents = (np.cumsum(roots) - roots) * branching**height // roots.sum()
+        levels.append(Level(counts, np.append(np.flatnonzero(np.diff(parents, prepend=-1)), len(counts))))
+        counts = levels[-1].totals
+    return levels
 
 
 class LogBilinear:
-    """All parameters are views of one flat array, ``weights``, which is what tasks exchange."""
-
-    def __init__(self, shape: Shape, weights: np.ndarray) -> None:
-        self.shape, self.weights = shape, weights.astype(np.float32)
-        pieces = np.split(self.weights, np.cumsum([np.prod(part) for part in shape.parts])[:-1])
-        self.inputs, self.projections, self.outputs, self.biases = map(np.reshape, pieces, shape.parts)
-
-    @classmethod
-    def untrained(cls, shape: Shape, class_shares: np.ndarray, seed: int) -> "LogBilinear":
-        """A model that predicts little more than how common each class is."""
-        size = sum(np.prod(part) for part in shape.parts)
-        model = cls(shape, np.random.default_rng(seed).normal(0, 0.05, size))
-        model.projections[:] = np.eye(shape.dimensions)
-        model.biases[:] = np.log(class_shares)
-        return model
+    """All parameters are ``rows`` of one matrix: the input vectors, each level's output vectors, and the projections.
 
-    def log_probabilities(self, contexts: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        """The natural log-probability of each target class. ``contexts`` has one row per distance."""
-        projected, result = self.inputs @ self.projections, np.empty(len(targets))
-        for first in range(0, len(targets), _SCORE_TOKENS):
-            some = slice(first, first + _SCORE_TOKENS)
-            scores = self.outputs @ _predict(projected, contexts[:, some]).T
-            scores += self.biases[:, None]
-            scores -= scores.max(axis=0)
-            chosen = scores[targets[some], np.arange(scores.shape[1])]
-            result[some] = chosen - np.log(np.exp(scores, out=scores).sum(axis=0))
-        return result
-
-    def noise_contrastive_gradient(
-        self, contexts: np.ndarray, targets: np.ndarray, noise: np.ndarray, noise_shares: np.ndarray
-    ) -> np.ndarray:
-        """The slope, by ``weights``, of the log-likelihood of telling ``targets`` from ``noise``, which they share."""
-        predicted = _predict(self.inputs @ self.projections, contexts)
-        offsets = (self.biases - np.log(len(noise) * noise_shares)).astype(np.float32)
-        target_vectors, noise_vectors = self.outputs.take(targets, axis=0), self.outputs[noise]
-        pull = 1 - _sigmoid(np.einsum("ij,ij->i", predicted, target_vectors) + offsets[targets])
-        push = _sigmoid(predicted @ noise_vectors.T + offsets[noise])
-
-        n_classes = self.shape.n_classes
-        by_prediction = pull[:, None] * target_vectors - push @ noise_vectors
-        by_projected = np.stack([_sum_by_class(classes, by_prediction, n_classes) for classes in contexts])
-        by_output = _sum_by_class(targets, pull[:, None] * predicted, n_classes)
-        np.subtract.at(by_output, noise, push.T @ predicted)
-        slopes = (
-            (by_projected @ self.projections.transpose(0, 2, 1)).sum(axis=0),
-            self.inputs.T @ by_projected,
-            by_output,
-            np.bincount(targets, pull, n_classes) - np.bincount(noise, push.sum(axis=0), n_classes),
-        )
-        return np.concatenate([slope.ravel() for slope in slopes], dtype=np.float32) / len(targets)
-
-
-class Trainer:
-    """Improves one task's copy of a model with AdaGrad steps."""
-
-    def __init__(
-        self, model: LogBilinear, noise_shares: np.ndarray, n_noise: int, rate: float, seed: list[int]
-    ) -> None:
-        self.model = LogBilinear(model.shape, model.weights)
-        self._noise_shares, self._n_noise, self._rate = noise_shares, n_noise, rate
-        self._random = np.random.default_rng(seed)
-        self._squares = np.full(len(model.weights), 1e-4, np.float32)
+    ``squares`` sums each row's squared slopes so far, which sets its step size.
+    """
 
-    def learn(self, contexts: np.ndarray, targets: np.ndarray) -> None:
-        """One pass over the tokens, in random order."""
-        steps = np.array_split(self._random.permutation(len(targets)), -(-len(targets) // _STEP_TOKENS))
-        noises = self._random.choice(len(self._noise_shares), (len(steps), self._n_noise), p=self._noise_shares)
-        for some, noise in zip(steps, noises, strict=True):
-            slope = self.model.noise_contrastive_gradient(contexts[:, some], targets[some], noise, self._noise_shares)
-            self._squares += slope * slope
-            self.model.weights += self._rate * slope / np.sqrt(self._squares)
+    def __init__(self, levels: Sequence[Level], rows: np.ndarray, squares: np.ndarray) -> None:
+        self.levels, self.rows, self.squares = levels, rows.astype(np.float32), squares.astype(np.float32)
+        *self._outputs, self._projections = np.cumsum([len(level.counts) for level in [levels[0], *levels]])
 
+    @classmethod
+    def untrained(cls, levels: Sequence[Level], context: int, dimensions: int, seed: int) -> Self:
+        """A model that predicts little more than how common each word is."""
+        shape = (sum(len(level.counts) for level in [levels[0], *levels]), dimensions)
+        rows = np.vstack([np.random.default_rng(seed).normal(0, 0.05, shape), *[np.eye(dimensions)] * context])
+        return cls(levels, rows, np.full(len(rows), _FIRST_SQUARES))
 
-def _predict(projected: np.ndarray, contexts: np.ndarray) -> np.ndarray:
-    return sum(vectors.take(classes, axis=0) for vectors, classes in zip(projected, contexts, strict=True))
+    @property
+    def context(self) -> int:
+        return (len(self.rows) - self._projections) // self.rows.shape[1]
 
+    def log_probabilities(self, contexts: np.ndarray, targets: np.ndarray) -> np.ndarray:
+        """The natural log-probability of each target. A row of ``contexts`` has the words before it, nearest first."""
+        _, predicted = self._predict(contexts)
+        steps = zip(self.levels, self._outputs, self._paths(targets), strict=False)
+        return sum(level.log_softmax(self.rows[first:], predicted, nodes) for level, first, nodes in steps)
 
-def _sum_by_class(classes: np.ndarray, vectors: np.ndarray, n_classes: int) -> np.ndarray:
-    width = vectors.shape[1]
-    cells = (classes.astype(np.intp)[:, None] * width + np.arange(width)).ravel()
-    return np.bincount(cells, vectors.ravel(), n_classes * width).reshape(n_classes, width).astype(np.float32)
+    def learn(
+        self, contexts: np.ndarray, targets: np.ndarray, n_noise: int, rate: float, random: np.random.Generator
+    ) -> None:
+        """One pass of AdaGrad steps over the tokens, in random order."""
+        groups = _groups_by_class(self.levels[0].parents[targets], random)
+        _, *parents = self._paths(targets[groups[:, 0]])
+        noise = np.stack([level.draw(own, n_noise, random) for level, own in zip(self.levels, parents, strict=True)])
+        cells = np.arange(self.rows.size).reshape(self.rows.shape)
+        for some in (slice(first, first + _STEP_GROUPS) for first in range(0, len(groups), _STEP_GROUPS)):
+            tokens = groups[some]
+            rows, slopes = self.slopes(contexts.take(tokens, axis=0), targets[tokens], tokens >= 0, noise[:, some])
+            np.add.at(self.squares, rows, np.einsum("ij,ij->i", slopes, slopes))
+            slopes *= (rate / np.sqrt(self.squares[rows]))[:, None]
+            np.add.at(self.rows.ravel(), cells.take(rows, axis=0).ravel(), slopes.ravel())
+
+    def slopes(
+        self, contexts: np.ndarray, targets: np.ndarray, real: np.ndarray, noise: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The gradient of the log-likelihood of telling the ``real`` targets from noise, as rows and their slopes.
+
+        Each row of ``targets`` is a group of sibling words, and ``noise`` has a row for it at every level.
+        """
+        width, log_odds = self.rows.shape[1], -math.log(noise.shape[2])
+        embedded, predicted = self._predict(contexts.reshape(targets.size, -1))
+        predicted = predicted.reshape(*targets.shape, width)
+        _, *classes = map(np.add, self._outputs, self._paths(targets[:, :1]))
+        own_rows, shared_rows = self._outputs[0] + targets, np.hstack([*classes, *map(np.add, self._outputs, noise)])
+        own, shared = self.rows.take(own_rows, axis=0), self.rows.take(shared_rows, axis=0)
+
+        own_errors = (_sigmoid(-np.einsum("gtd,gtd->gt", predicted, own) - log_odds) * real)[..., None]
+        errors = -_sigmoid(predicted @ shared.transpose(0, 2, 1) + log_odds)
+        errors[..., : len(classes)] += 1
+        errors[~real] = 0
+        by_prediction = (own_errors * own + errors @ shared).reshape(-1, width)
+        parts = [
+            (contexts, by_prediction @ self.rows[self._projections :].T),
+            (own_rows, own_errors * predicted),
+            (shared_rows, errors.transpose(0, 2, 1) @ predicted),
+            (np.arange(self._projections, len(self.rows)), embedded.T @ by_prediction),
+        ]
+        rows, slopes = zip(*((rows.ravel(), slopes.reshape(-1, width)) for rows, slopes in parts), strict=True)
+        return np.concatenate(rows), np.concatenate(slopes)
+
+    def _paths(self, words: np.ndarray) -> list[np.ndarray]:
+        """The words, and their ancestors level by level up to the root."""
+        return list(accumulate(self.levels, lambda nodes, level: level.parents[nodes], initial=words))
+
+    def _predict(self, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        embedded = self.rows.take(contexts, axis=0).reshape(len(contexts), -1)
+        return embedded, embedded @ self.rows[self._projections :]
+
+
+def _groups_by_class(classes: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    """The places of all tokens, in shuffled rows that each hold one class, and -1 where a class has no more."""
+    shuffled, sizes = random.permutation(len(classes)), np.bincount(classes)
+    starts = offsets_of(-(-sizes // _GROUP_TOKENS) * _GROUP_TOKENS)
+    groups = np.full(starts[-1], -1)
+    groups[run_positions(starts[:-1], sizes)] = shuffled[np.argsort(classes[shuffled], kind="stable")]
+    return random.permutation(groups.reshape(-1, _GROUP_TOKENS))
+
+
+def _log_sum(scores: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Guarding against overflow costs as much as all the rest, so it is done only for the rows that need it."""
+    with np.errstate(over="ignore", divide="ignore"):
+        sums = np.log(np.exp(scores) @ counts)
+    if len(extreme := np.flatnonzero(np.abs(sums) > _SAFE_EXPONENT)):
+        sums[extreme] = np.logaddexp.reduce(scores[extreme] + np.log(counts), axis=1)
+    return sums
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(0.5 * x)
+    with np.errstate(over="ignore"):
+        return 1 / (1 + np.exp(-x))
