@@ -1,5 +1,7 @@
 """The notices follow the licences' own wording; their holders are made up."""
 
+import random
+
 from tests.llm.support import ODD_TEXTS, by_id, documents, read_rows, runs_python
 from tremorlake.llm import queries
 from tremorlake.llm.licenses import scan_licenses
@@ -19,7 +21,24 @@ MIT = (
     "Permission is hereby granted, free of charge, to any person obtaining a copy of this software. The above copyright"
     ' notice and this permission notice shall be included in all copies. THE SOFTWARE IS PROVIDED "AS IS".'
 )
+ADVERTISING = (
+    "3. All advertising materials mentioning features or use of this software must display the following\n"
+    "acknowledgement: This product includes software developed by Example Ltd and its contributors."
+)
 NOTICES = {
+    "/* SPDX-License-Identifier: MIT AND GPL-3.0-only */\nint x;": (["GPL-3.0-only", "MIT"], "copyleft"),
+    "# SPDX-License-Identifier: (GPL-2.0+ WITH Linux-syscall-note) OR ISC": (["GPL-2.0-or-later", "ISC"], "copyleft"),
+    "SPDX-License-Identifier: MIT AND LicenseRef-Made-Up": (["NOASSERTION", "MIT"], "unrecognised"),
+    "This work is not licensed under the MIT License.": ([], "unrecognised"),
+    "Licensed under the MIT License, except for commercial use.": ([], "unrecognised"),
+    "No part of this book is in the public domain.": ([], "none"),
+    "The study ran under MIT supervision with permission.": ([], "none"),
+    "\n".join([*BSD[:3], ADVERTISING, BSD[3]]): (["BSD-4-Clause"], "permissive"),
+    "\n".join([*BSD[:3], "3. It must not be used on Sundays.", BSD[3]]): ([], "unrecognised"),
+    "Licensed under CC BY 2.5.": (["CC-BY-2.5"], "permissive"),
+    "Licensed under CC BY 2.7.": ([], "unrecognised"),
+    "Licensed under version 3 of the GNU General Public License.": (["GPL-3.0-only"], "copyleft"),
+    "MIT License\nCopyright (c) 2020 Example Ltd\nLicense: ISC\nimport x": (["MIT", "ISC"], "permissive"),
     "\n * ".join(BSD): (["BSD-3-Clause"], "permissive"),
     "\n * ".join(BSD[:3]): (["BSD-2-Clause"], "permissive"),
     "\n * ".join(reversed(BSD)): ([], "unrecognised"),
@@ -40,10 +59,33 @@ def test_sentences_in_their_order_decide_the_licence(spark):
     scanned = scan_licenses(documents(spark, list(NOTICES), clashing=True))
     found = by_id(scanned)
     assert [(found[n].licenses, found[n].category) for n in range(len(NOTICES))] == list(NOTICES.values())
-    assert found[0].sentence_ids == ["BSDGrant", "BSDSource", "BSDBinary", "BSDEndorse"]
+    three_clauses = found[list(NOTICES).index("\n * ".join(BSD))]
+    assert three_clauses.sentence_ids == ["BSDGrant", "BSDSource", "BSDBinary", "BSDEndorse"]
     assert not runs_python(scanned)
 
 
+def test_shuffled_negated_and_interleaved_sentences_equal_a_search_for_whole_runs(spark):
+    *mit, disclaimer = (f"{sentence.rstrip('.')}." for sentence in MIT.split(". "))
+    texts = {"BSD-4-Clause": [*BSD[:3], ADVERTISING, BSD[3]], "BSD-3-Clause": BSD, "BSD-2-Clause": BSD[:3], "MIT": mit}
+    notices = {"Apache-2.0": "Licensed under the Apache License, Version 2.0.", "ISC": "Released under ISC."}
+    others = ["Not licensed under the Apache License, Version 2.0.", "Do no harm.", disclaimer, *notices.values()]
+    rng, cases = random.Random(1), []
+    for _ in range(300):
+        case = [*rng.choice(list(texts.values())), disclaimer, *rng.choice(list(texts.values()))]
+        for _ in range(rng.randrange(4)):
+            moved = rng.choice(others) if rng.random() < 0.5 else case.pop(rng.randrange(len(case)))
+            case.insert(rng.randrange(len(case) + 1), moved)
+        cases.append(case)
+
+    def granted(case):
+        ends = [end for end, sentence in enumerate([*case, disclaimer]) if sentence == disclaimer]
+        whole = {name for name, run in texts.items() for end in ends if case[:end][-len(run) :] == run}
+        return whole | {name for name, notice in notices.items() if notice in case}
+
+    found = by_id(scan_licenses(documents(spark, [rng.choice([" ", "\n# "]).join(case) for case in cases])))
+    assert [set(found[number].licenses) for number in range(len(cases))] == list(map(granted, cases))
+
+
 def test_odd_and_repeated_rows_have_no_licence(spark):
     rows = documents(spark, ODD_TEXTS, [None, *[1] * (len(ODD_TEXTS) - 1)])
     assert [row[1:] for row in scan_licenses(rows).collect()] == [([], [], None, "none")] * len(ODD_TEXTS)

@@ -1,39 +1,103 @@
 """The licence sentences that are known, and the rules that turn sequences of them into licences."""
 
+import re
 from dataclasses import dataclass
 
+# What stands in a sequence for a sentence about licensing that isn't known, and for an unknown SPDX identifier.
+UNKNOWN, UNKNOWN_LICENSE = "Unknown", "NOASSERTION"
+
 
 @dataclass(frozen=True)
 class LicenseRule:
-    """``sequence`` is a regular expression over sentence identifiers that single spaces separate."""
+    """A licence is granted by a sentence that names it, or by a ``sequence`` of sentences of its own text.
+
+    That is a regular expression over sentence identifiers that single spaces separate.
+    """
 
     license: str
     category: str
-    sequence: str
+    sequence: str | None = None
+
+    @property
+    def pattern(self) -> str:
+        return "|".join(filter(None, [self.sequence, re.escape(self.license)]))
 
 
 # Every known sentence holds one of these, in either case.
-KEYWORDS = ("licen", "copy", "©", "right", "permi", "as is", "distribut", "domain", "commons", "cc[ -]?(?:by|0)")
+KEYWORDS = (
+    "licen", "copy", "©", "right", "permi", "as is", "distribut", "advertis", "domain", "commons", "cc[ -]?(?:by|0)"
+)
 
 # Variant spellings in a lower-cased sentence, and what they become.
 SPELLINGS = {
     r"\blicenc": "licens",
+    r"^\d{1,2} (?!clause)": "",
     r"\b(?:version|ver|v) ?(\d)": "$1",
-    r"\bgnu (?:lesser|library) general public license\b": "lgpl",
-    r"\bgnu affero general public license\b": "agpl",
-    r"\bgnu general public license\b": "gpl",
+    r"\b(?:lesser|library) general public license\b": "lgpl license",
+    r"\baffero general public license\b": "agpl license",
+    r"\bgeneral public license\b": "gpl license",
+    r"\bmozilla public license\b": "mpl license",
     r"\b([al]?gpl)v?(\d)": "$1 $2",
+    r" as published by the free software foundation(?: either)?": "",
+    r"(?<=\d) of the license\b": "",
+    r"\bor (?:at your option )?(?:any )?later(?: version)?": "or later",
+    r"\b(\d(?: \d)?(?: or later)?) of (the .{1,30} license)\b": "$2 $1",
     r"\bcreative commons attribution\b": "cc by",
     r"\bnon ?commercial\b": "nc",
     r"\bshare ?alike\b": "sa",
     r"\bno ?deriv(?:ative)?s\b": "nd",
 }
 
-_UNDER = r"(?:under (?:the terms of )?(?:the |an? )?(?:gnu )?|license identifier |^license )"
-_PUBLISHED = r"(?: as published by the free software foundation)?(?: either)?"
+_WORK = "(?:this|the) (?:work|file|software|program|library|project|(?:source )?code(?: form)?|content|document|text)"
+_GRANTED = "(?:licensed|released|distributed|published|provided|(?:made )?available)"
+_FREE = "is free software you can redistribute it(?: and or modify it)?"
+
+# A whole sentence that grants a licence by name, or that is nothing but its title. The group is the name.
+NOTICE = (
+    rf"(?:(?:(?:{_WORK} is )?{_GRANTED} under|{_WORK} {_FREE} under|{_WORK} is subject to) (?:the terms of )?"
+    r"|(?=cc|.*\blicense\b))(.{1,80})"
+)
+# Words of a name that don't tell licences apart, and the ".0" of a version.
+NAME_FILLERS = r"\b(?:the|an?|gnu|software|license|international|unported|generic|only|(?<=\d )0)\b| "
+OTHER_NAMES = {
+    "3 clause bsd": "BSD-3-Clause",
+    "new bsd": "BSD-3-Clause",
+    "2 clause bsd": "BSD-2-Clause",
+    "simplified bsd": "BSD-2-Clause",
+    "cc0": "CC0-1.0",
+}
+
+_CONDITIONS = "the above copyright notice(?: this list of conditions and the following disclaimer)?"
+_HOLDER = ".{1,200}"
 
-# Versions of the GNU licences, and the Creative Commons licences with their categories.
-_GNU = {"AGPL": ("3.0",), "LGPL": ("3.0", "2.1"), "GPL": ("3.0", "2.0")}
+# The wording of the licences' own texts, as patterns over whole normalised sentences.
+SENTENCES = {
+    "AllRights": f"(?:copyright {_HOLDER} )?all rights reserved",
+    "Copyright": rf"copyright (?:c |copyright )?(?:19|20)\d\d(?: {_HOLDER})?",
+    "PublicDomain": f"(?:{_WORK} is (?:hereby )?)?(?:released|dedicated|placed) (?:in|into|to) the public domain"
+    f"|{_WORK} is in the public domain",
+    "UnlicenseGrant": "this is free and unencumbered software released into the public domain",
+    "MITGrant": "permission is hereby granted free of charge to any person obtaining a copy of this software"
+    "(?: and associated documentation files the software to deal in the software without restriction including without"
+    " limitation the rights to use copy modify merge publish distribute sublicense and or sell copies of the software"
+    " and to permit persons to whom the software is furnished to do so subject to the following conditions)?",
+    "MITNotice": "the above copyright notice and this permission notice shall be included in all copies"
+    "(?: or substantial portions of the software)?",
+    "ISCGrant": "permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee"
+    " is hereby granted provided that the above copyright notice and this permission notice appear in all copies",
+    "BSDGrant": "redistribution and use in source and binary forms with or without modification are permitted provided"
+    " that(?: the following conditions are met)?",
+    "BSDSource": f"redistributions of source code must retain {_CONDITIONS}",
+    "BSDBinary": f"redistributions in binary form must reproduce {_CONDITIONS} in the documentation"
+    "(?: and or other materials provided with the distribution)?",
+    "BSDAdvertising": "all advertising materials mentioning features or use of this software must display the following"
+    f" acknowledge?ment(?: this product includes software developed by {_HOLDER})?",
+    "BSDEndorse": f"(?:neither the names? of {_HOLDER} may|the names? of {_HOLDER} may not) be used to endorse or"
+    " promote products derived from this software without specific prior written permission",
+    "AsIs": f"(?:the|this) software is provided (?:by {_HOLDER} )?as is(?: (?:without|and) .*)?",
+}
+
+_GNU = {"AGPL": ("3.0",), "GPL": ("3.0", "2.0", "1.0"), "LGPL": ("3.0", "2.1", "2.0")}
 _CREATIVE_COMMONS = {
     "CC-BY-NC-ND": "non_commercial",
     "CC-BY-NC-SA": "non_commercial",
@@ -42,74 +106,32 @@ _CREATIVE_COMMONS = {
     "CC-BY-SA": "copyleft",
     "CC-BY": "permissive",
 }
-_CREATIVE_COMMONS_VERSIONS = ("4.0", "3.0", "2.0")
-
-
-def _version(number: str) -> str:
-    return number.replace(".0", "(?: 0)?").replace(".", " ")
-
-
-def _identifier(name: str) -> str:
-    return name.replace("-", "").replace(".", "")
-
-
-# The wording of the licences' own notices, as patterns over normalised sentences.
-SENTENCES = {
-    "Copyright": r"copyright (?:c )?(?:19|20)\d\d",
-    "AllRights": "all rights reserved",
-    "PublicDomain": "(?:released|dedicated|placed|is) (?:in|into|to) the public domain",
-    "Unlicense": "this is free and unencumbered software released",
-    "CC0": f"{_UNDER}cc0|cc0 1 0",
-    "MITName": f"{_UNDER}mit",
-    "MITGrant": "permission is hereby granted free of charge to any person obtaining a copy",
-    "MITNotice": "the above copyright notice and this permission notice shall be included in all copies",
-    "ISCName": f"{_UNDER}isc",
-    "ISCGrant": "permission to use copy modify and(?: or)? distribute this software for any purpose",
-    "AsIs": "is provided (?:by [a-z ]{1,60} )?as is",
-    "BSD3Name": f"{_UNDER}(?:bsd 3 clause|3 clause bsd|new bsd)",
-    "BSD2Name": f"{_UNDER}(?:bsd 2 clause|2 clause bsd|simplified bsd)",
-    "BSDGrant": "redistribution and use in source and binary forms with or without modification are permitted",
-    "BSDSource": "redistributions of source code must retain the above copyright notice",
-    "BSDBinary": "redistributions in binary form must reproduce the above copyright notice",
-    "BSDEndorse": "be used to endorse or promote products derived from this software without specific",
-    "Apache2Name": f"{_UNDER}apache(?: software)?(?: license)? 2(?: 0)?",
-    "ApacheComply": "you may not use this file except in compliance with the license",
-    "ApacheCopy": "you may obtain a copy of the license at",
-    "MPL2Name": f"(?:{_UNDER}|subject to the terms of the )(?:mozilla public license|mpl) 2(?: 0)?",
-    "OrLater": "or (?:at your option )?(?:any )?later",
-    **{
-        _identifier(f"{family}{number}"): f"{_UNDER}{family.lower()}{_PUBLISHED} {_version(number)}"
-        for family, numbers in _GNU.items()
-        for number in numbers
-    },
-    **{
-        _identifier(f"{name}{number}"): f"{name.lower().replace('-', ' ')} {_version(number)}"
-        for name in _CREATIVE_COMMONS
-        for number in _CREATIVE_COMMONS_VERSIONS
-    },
-}
+# The conditions must run up to the disclaimer or the end of the text, or a further one may have been added.
+_NO_MORE = "(?: AsIs|(?= $))"
 
-# The first rule that matches some sentences takes them, so a longer licence precedes any that it contains.
+# Stricter licences come first, so that they lead where a text grants several.
 RULES = (
+    LicenseRule(UNKNOWN_LICENSE, "unrecognised"),
     *(
-        LicenseRule(f"{family}-{number}{suffix}", "copyleft", _identifier(f"{family}{number}") + later)
-        for family, numbers in _GNU.items()
-        for number in numbers
-        for suffix, later in (("-or-later", " OrLater"), ("-only", ""))
+        LicenseRule(f"{family}-{version}-{scope}", "copyleft")
+        for family, versions in _GNU.items()
+        for version in versions
+        for scope in ("only", "or-later")
     ),
-    LicenseRule("MPL-2.0", "copyleft", "MPL2Name"),
+    LicenseRule("MPL-2.0", "copyleft"),
     *(
-        LicenseRule(f"{name}-{number}", category, _identifier(f"{name}{number}"))
+        LicenseRule(f"{name}-{version}", category)
         for name, category in _CREATIVE_COMMONS.items()
-        for number in _CREATIVE_COMMONS_VERSIONS
+        for version in ("4.0", "3.0", "2.5", "2.0", "1.0")
     ),
-    LicenseRule("Apache-2.0", "permissive", "Apache2Name(?: ApacheComply)?(?: ApacheCopy)?"),
-    LicenseRule("BSD-3-Clause", "permissive", "BSDGrant BSDSource BSDBinary BSDEndorse(?: AsIs)?|BSD3Name"),
-    LicenseRule("BSD-2-Clause", "permissive", "BSDGrant BSDSource BSDBinary(?: AsIs)?|BSD2Name"),
-    LicenseRule("MIT", "permissive", "MITGrant MITNotice(?: AsIs)?|MITName"),
-    LicenseRule("ISC", "permissive", "ISCGrant(?: AsIs)?|ISCName"),
-    LicenseRule("Unlicense", "public_domain", "Unlicense(?: PublicDomain)?"),
-    LicenseRule("CC0-1.0", "public_domain", "CC0"),
+    LicenseRule("Apache-2.0", "permissive"),
+    LicenseRule("BSD-4-Clause", "permissive", f"BSDGrant BSDSource BSDBinary BSDAdvertising BSDEndorse{_NO_MORE}"),
+    LicenseRule("BSD-3-Clause", "permissive", f"BSDGrant BSDSource BSDBinary BSDEndorse{_NO_MORE}"),
+    LicenseRule("BSD-2-Clause", "permissive", f"BSDGrant BSDSource BSDBinary{_NO_MORE}"),
+    LicenseRule("MIT", "permissive", f"MITGrant MITNotice{_NO_MORE}"),
+    LicenseRule("ISC", "permissive", f"ISCGrant{_NO_MORE}"),
+    LicenseRule("Unlicense", "public_domain", "UnlicenseGrant"),
+    LicenseRule("CC0-1.0", "public_domain"),
     LicenseRule("Public-Domain", "public_domain", "PublicDomain"),
     LicenseRule("All-Rights-Reserved", "proprietary", "(?:Copyright )?AllRights"),
 )

@@ -1,9 +1,11 @@
 """Licence recognition by sentences (after German, Manabe and Inoue, 2010).
 
-A text is split into sentences, and those that speak of licensing are normalised and mapped to identifiers. Ordered
-rules then rewrite the sequence of identifiers into licences. It is one expression per row: nothing is shuffled.
+A text is split into sentences. Those that speak of licensing are normalised and, if known as a whole, mapped to
+identifiers; any other leaves a marker. Ordered rules then rewrite that sequence into licences. A negated notice or an
+inserted clause therefore gives no licence, rather than a wrong one. It is one expression per row: nothing is shuffled.
 """
 
+import re
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
@@ -11,12 +13,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tremorlake.functions.binding import computed_once, let
-from tremorlake.llm.license_catalog import KEYWORDS, RULES, SENTENCES, SPELLINGS, LicenseRule
+from tremorlake.llm import license_catalog as catalog
+from tremorlake.llm.license_catalog import KEYWORDS, RULES, SENTENCES, UNKNOWN, UNKNOWN_LICENSE, LicenseRule
 
-UNKNOWN = "Unknown"
-
-_SENTENCE_END = r"(?<=[.!?])(?<!\b[vV]\.)(?<!\bver\.)\s+|\n[^\p{L}\p{N}\n]{0,8}\n"
-_LEGAL_WORD = "licen[cs]e|copyright"
+_PROSE = "Prose"
+_SPDX_TAG = "SPDX-License-Identifier:"
+_MARKS = r"[^\p{L}\p{N}\n]{0,8}"
+# A tag, a copyright line or a title ends with its line, and such a line or a notice may follow one without a stop.
+_WHOLE_LINE = rf"(?m)^{_MARKS}(?:(?:{_SPDX_TAG}|Copyright |©|Licen[cs]e:).*|(?:The )?[A-Z]\S+ Licen[cs]e$)"
+_SENTENCE_END = (
+    r"\s(?:(?<=[.!?]\s)(?<!\b[vV]\.\s)(?<!\bver\.\s)"
+    rf"|(?<=\n){_MARKS}(?:\n|(?=Licen[cs]ed |Released |This (?:work|file|program) |All [rR]ights ))"
+    r"|(?<=(?:conditions|met|that):\s))"
+)
+_LEGAL_WORD = "licens|copyright"
 
 
 def scan_licenses(
@@ -27,29 +37,39 @@ def scan_licenses(
 ) -> DataFrame:
     """Per row: ``doc_id``, ``sentence_ids``, ``licenses``, the first of them as ``license``, and ``category``.
 
-    ``sentence_ids`` are the known licence sentences in the order of the text; a sentence that mentions a licence or
-    copyright and isn't known is ``Unknown``. Only sentences that hold one of the ``keywords`` are considered.
-    ``licenses`` are the distinct results of the rules, in the rules' order, so a full licence outranks a bare notice.
-    ``category`` is that of ``license``; without one it is ``unrecognised`` if there are licence sentences, else
-    ``none``, as for a null or empty text. Every row is scanned whole and on its own, repeated or not.
+    ``sentence_ids`` are the licence sentences in the order of the text: an identifier of ``sentences``, the licence
+    that a notice names, or ``Unknown`` for any other that holds one of the ``keywords`` and mentions a licence or
+    copyright. An SPDX expression gives each of its licences, whether it requires or offers them, and ``NOASSERTION``
+    for one that no rule has. ``licenses`` are the distinct results of the rules, in the rules' order, so the strictest
+    leads. ``category`` is that of ``license``; without one it is ``unrecognised`` if there are licence sentences, else
+    ``none``, as for a null or empty text. Every row is scanned whole and on its own, repeated or not and with or
+    without an id. Other columns are ignored, and no rows give no rows.
     """
-    mentions_licensing = f"(?i){'|'.join(keywords)}"
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    relevant = F.filter(F.split(text, _SENTENCE_END), lambda sentence: sentence.rlike(mentions_licensing))
-    identified = F.flatten(F.transform(F.transform(relevant, normalise), lambda plain: _identify(plain, sentences)))
-    found = documents.select("doc_id", computed_once(identified).alias("sentence_ids"))
+    licenses = [rule.license for rule in rules]
+
+    def identify(sentence: Column) -> Column:
+        known = let(normalise(sentence), lambda plain: F.array(_sentence_id(plain, sentences, licenses)))
+        relevant = F.when(sentence.contains(_SPDX_TAG), _spdx_licenses(sentence, licenses)).otherwise(known)
+        other = F.array_repeat(F.lit(_PROSE), sentence.rlike(r"\p{L}{2}").cast("int"))
+        return F.when(sentence.rlike(f"(?i){'|'.join(keywords)}"), relevant).otherwise(other)
+
+    text = F.regexp_replace(F.coalesce(F.col("text").cast("string"), F.lit("")), _WHOLE_LINE, "\n\n$0\n\n")
+    identified = F.flatten(F.transform(F.split(text, _SENTENCE_END), identify))
+    found = documents.select("doc_id", computed_once(identified).alias("sequence"))
 
     # A rule replaces what it matches by its number, so a later rule can't use the same sentences again.
-    sequence = F.concat(F.lit(" "), F.array_join("sentence_ids", " "), F.lit(" "))
+    sequence = F.regexp_replace(F.concat(F.lit(" "), F.array_join("sequence", " "), F.lit(" ")), f"( {_PROSE})++", "$1")
     rewritten = reduce(
-        lambda ids, numbered: F.regexp_replace(ids, rf"(?<= )(?:{numbered[1].sequence})(?= )", f"<{numbered[0]}>"),
+        lambda ids, numbered: F.regexp_replace(ids, rf" (?:{numbered[1].pattern})(?= )", f" <{numbered[0]}>"),
         enumerate(rules),
         sequence,
     )
+    sentence_ids = F.array_remove("sequence", _PROSE)
+    rewritten = F.when(F.size(sentence_ids) > 0, rewritten).otherwise("")
     numbers = F.array_sort(F.regexp_extract_all(rewritten, F.lit(r"<(\d+)>")).cast("array<int>"))
-    matched = found.select("*", computed_once(numbers).alias("rules"))
+    matched = found.select("doc_id", sentence_ids.alias("sentence_ids"), computed_once(numbers).alias("rules"))
 
-    names, categories = (F.lit([getattr(rule, field) for rule in rules]) for field in ("license", "category"))
+    names, categories = F.lit(licenses), F.lit([rule.category for rule in rules])
     unmatched = F.when(F.size("sentence_ids") > 0, "unrecognised").otherwise("none")
     return matched.select(
         "doc_id",
@@ -63,15 +83,30 @@ def scan_licenses(
 def normalise(sentence: Column) -> Column:
     """Lower-case words and numbers between single spaces, without comment marks, in one spelling."""
     plain = F.trim(F.regexp_replace(F.lower(F.replace(sentence, F.lit("©"), F.lit(" copyright "))), "[^a-z0-9]+", " "))
-    return reduce(lambda text, pair: F.regexp_replace(text, *pair), SPELLINGS.items(), plain)
-
-
-def _identify(sentence: Column, sentences: Mapping[str, str]) -> Column:
-    """The known sentences within a normalised one, in order: headers often run several together without a stop."""
-    places = [
-        F.struct(F.regexp_instr(sentence, F.lit(rf"\b(?:{pattern})\b")).alias("place"), F.lit(name).alias("name"))
-        for name, pattern in sentences.items()
-    ]
-    known = F.sort_array(F.filter(F.array(*places), lambda found: found["place"] > 0))["name"]
-    unknown = F.array_repeat(F.lit(UNKNOWN), sentence.rlike(_LEGAL_WORD).cast("int"))
-    return let(known, lambda names: F.when(F.size(names) > 0, names).otherwise(unknown))
+    return reduce(lambda text, pair: F.regexp_replace(text, *pair), catalog.SPELLINGS.items(), plain)
+
+
+def name_key(name: str) -> str:
+    """A licence's name or identifier, less all that doesn't tell it from others."""
+    return re.sub(catalog.NAME_FILLERS, "", re.sub("[^a-z0-9]+", " ", name.lower()))
+
+
+def _sentence_id(sentence: Column, sentences: Mapping[str, str], licenses: Sequence[str]) -> Column:
+    name = F.regexp_replace(F.regexp_extract(sentence, rf"\A(?:{catalog.NOTICE})\z", 1), catalog.NAME_FILLERS, "")
+    by_name = {name_key(spelled): known for spelled, known in [*zip(licenses, licenses), *catalog.OTHER_NAMES.items()]}
+    worded = [F.when(sentence.rlike(rf"\A(?:{pattern})\z"), known) for known, pattern in sentences.items()]
+    return F.coalesce(_look_up(name, by_name), *worded, F.when(sentence.rlike(_LEGAL_WORD), UNKNOWN), F.lit(_PROSE))
+
+
+def _spdx_licenses(line: Column, licenses: Sequence[str]) -> Column:
+    """The operands of an expression. An exception only loosens its licence, and is passed over."""
+    expression = F.regexp_replace(F.lower(F.substring_index(line, _SPDX_TAG, -1)), r"\swith\s+[\w.-]+", "")
+    operands = F.regexp_extract_all(expression, F.lit(r"(?<![\w.+-])(?!(?:and|or)\b)\w[\w.+-]*(?<!\.)"), 0)
+    # Older tags leave "-only" out, and write "+" for "-or-later".
+    older = {known.lower().removesuffix("-only").replace("-or-later", "+"): known for known in licenses}
+    spellings = older | {known.lower(): known for known in licenses}
+    return F.transform(operands, lambda operand: F.coalesce(_look_up(operand, spellings), F.lit(UNKNOWN_LICENSE)))
+
+
+def _look_up(key: Column, table: Mapping[str, str]) -> Column:
+    return F.str_to_map(F.lit(",".join(f"{name}:{value}" for name, value in table.items())))[key]
