@@ -32,8 +32,8 @@ def brute_force(texts, items):
         yield len(words), sorted(hit), sorted(map(str, found - {None}))
 
 
-@pytest.mark.parametrize("bytes_per_scan", [1 << 20, 400])
-def test_hits_equal_brute_force_where_few_words_make_many_ties(spark, bytes_per_scan):
+@pytest.mark.parametrize("broadcast_bytes", [1 << 20, 400])
+def test_hits_equal_brute_force_where_few_words_make_many_ties(spark, broadcast_bytes):
     rng = random.Random(1)
 
     def babble(n_words):
@@ -43,7 +43,7 @@ def test_hits_equal_brute_force_where_few_words_make_many_ties(spark, bytes_per_
     items += [(20, None), (21, "..."), (22, "ONE"), (None, "same text"), items[5], (5, "w7 w8 w9")]
     texts = [*ODD_TEXTS, *(babble(rng.randrange(80)) for _ in range(200)), "a " * 3_000]
     rows = documents(spark, texts, clashing=True)
-    found = by_id(find_contamination(rows, benchmark(spark, items), bytes_per_scan=bytes_per_scan))
+    found = by_id(find_contamination(rows, benchmark(spark, items), broadcast_bytes=broadcast_bytes))
     for number, (n_words, hit, item_ids) in enumerate(brute_force(texts, items)):
         row = found[number]
         assert [place for start, end in row.spans for place in range(start, end)] == hit
@@ -67,6 +67,27 @@ def test_documents_go_from_one_hit_word_in_twenty(spark):
     assert find_contamination(rows, items).count() == 5
 
 
+def test_each_row_goes_by_its_own_text_with_or_without_an_id(spark):
+    item, clean = prose(1, 13), prose(2, 13)
+    kept = drop_contaminated(documents(spark, [item, clean] * 2, [None, None, 1, 1]), benchmark(spark, [(1, item)]))
+    assert {tuple(row) for row in kept.collect()} == {(None, clean), (1, clean)}
+
+
+@pytest.mark.parametrize("broadcast_bytes", [1 << 20, 0])
+def test_documents_are_scanned_once_and_a_long_repeat_is_one_span(spark, broadcast_bytes):
+    scanned = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            scanned.add(batch.num_rows)
+            yield batch
+
+    rows = documents(spark, ["0 " * 50_000, prose(1, 99)]).mapInArrow(counted, "doc_id long, text string")
+    items = benchmark(spark, [(1, "0 " * 5_000), *((number, prose(number, 40)) for number in range(2, 50))])
+    found = by_id(find_contamination(rows, items, broadcast_bytes=broadcast_bytes))
+    assert (found[0].spans, found[0].item_ids, found[1].spans, scanned.value) == ([(0, 50_000)], ["1"], [], 2)
+
+
 def test_empty_tables(spark):
     assert find_contamination(documents(spark, []), benchmark(spark, [(1, "a")])).count() == 0
     assert [row.n_hit for row in find_contamination(documents(spark, ["a"]), benchmark(spark, [])).collect()] == [0]

@@ -1,41 +1,38 @@
 """Finding benchmark passages in documents by winnowing (Schleimer, Wilkerson and Aiken, 2003).
 
 Of every ``w`` consecutive hashes of ``k``-word grams, the least is kept as a fingerprint. Any ``w + k - 1`` words that
-a document shares with an item hold one such window, and so a common fingerprint. Fingerprints are joined inside the
-tasks that read the documents, and each hit is extended word by word, so the result is exact and no text is shuffled.
+a document shares with an item hold one such window, and so a common fingerprint. The documents are scanned once, for a
+benchmark of any size, against a Bloom filter of its fingerprints. A hit is extended to the windows that chose it, and
+these are joined with the benchmark's distinct windows: within the task if those are few, and otherwise by a shuffle.
+No text is ever shuffled, and a passage that repeats on both sides costs its length, not its square.
 """
 
-import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tremorlake.functions.binding import let
 from tremorlake.llm.arrays import merge_spans
-from tremorlake.llm.documents import id_and_text, without_ids
+from tremorlake.llm.documents import id_and_text, lookup_side
 from tremorlake.llm.shared import Shared
-from tremorlake.llm.words import (
-    LOWER_ALPHANUMERIC,
-    gram_hashes,
-    offsets_of,
-    run_positions,
-    small_batches,
-    split_words,
-)
-from tremorlake.operators.keyed import union_all
+from tremorlake.llm.words import LOWER_ALPHANUMERIC, gram_hashes, offsets_of, run_positions, small_batches, split_words
+from tremorlake.operators.keyed import join_spread
+from tremorlake.scratch import materialize, materialize_observed
 
 WINDOW_WORDS = 13
 CONTAMINATED_PERCENT = 5
-BENCHMARK_BYTES_PER_SCAN = 32 << 20
+BROADCAST_BYTES = 64 << 20
+FILTER_BITS = 1 << 29
 
-_HITS_AT_ONCE = 200_000
-_FOUND = "doc_id long, copy long, n_words long, spans array<struct<start: long, end: long>>, item_ids array<string>"
+_BITS_PER_WINDOW = 64
+_PROBE_SHIFTS = (0, 24)
+_PAIRS_AT_ONCE = 1_000_000
+_SCANNED = "doc_id long, text_hash long, n_words long"
 
 
 def find_contamination(
@@ -43,45 +40,40 @@ def find_contamination(
     benchmark: DataFrame,
     window: int = WINDOW_WORDS,
     percent: float = CONTAMINATED_PERCENT,
-    bytes_per_scan: int = BENCHMARK_BYTES_PER_SCAN,
+    broadcast_bytes: int = BROADCAST_BYTES,
 ) -> DataFrame:
-    """Per document row: ``doc_id``, ``n_words``, ``spans``, ``n_hit``, ``item_ids`` and ``contaminated``.
+    """Per row: ``doc_id``, ``text_hash``, ``n_words``, ``spans``, ``item_ids``, ``n_hit`` and ``contaminated``.
 
     Words are runs of digits, letters and non-ASCII characters, with A-Z lower-cased. A document's word is hit if it
     lies in an occurrence of ``window`` consecutive words of an item, or of the whole of a shorter item. ``spans`` are
     the maximal ranges of hit words, end exclusive; ``item_ids`` are the items found, as sorted distinct strings. A
-    document is contaminated if it has hits and they make up ``percent`` of its words.
+    document is contaminated if it has hits and they make up ``percent`` of its words, or more.
 
-    The benchmark (``item_id``, ``text``) is measured first and broadcast in parts of about ``bytes_per_scan``; the
-    documents are scanned once per part. Null and empty texts have no words on either side. Repeated items count once,
-    an item without an id hits words but isn't listed, and repeated document rows each get their result.
+    The windows of the benchmark (``item_id``, ``text``) are compared by 64-bit hashes, and broadcast if they measure at
+    most ``broadcast_bytes``. Null and empty texts have no words on either side. Repeated items count once, an item
+    without an id hits words but isn't listed, and every document row gets its own result, repeated or not and with or
+    without an id. Other columns are ignored. No documents give no rows, and no items give no hits.
     """
-    items = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("string")).dropna(subset="text")
-    size = items.agg(F.sum(F.octet_length("text") + F.coalesce(F.octet_length("item_id"), F.lit(0)))).first()[0]
-    n_parts = max(1, math.ceil((size or 0) / bytes_per_scan))
-    part = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_parts))
-    scans = [_scan(documents, items.where(part == number).distinct(), window) for number in range(n_parts)]
-
-    # Rows with one id are told apart by a hash of their words, and counted so that none is lost when the scans meet.
-    gathered = union_all(scans).groupBy("doc_id", "copy", "n_words")
-    found = gathered.agg(
-        merge_spans(F.flatten(F.collect_set("spans"))).alias("spans"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_set("item_ids")))).alias("item_ids"),
-        (F.count("*") / n_parts).cast("int").alias("rows"),
-    )
+    size = F.sum(F.zeroifnull(F.octet_length("item_id")) + 16)
+    totals = {"spans": F.collect_set("span"), "windows": F.count("*"), "bytes": F.zeroifnull(size)}
+    passages, measured = materialize_observed(_passages(benchmark, window), totals)
+    sieve = _Sieve.of(passages, measured["spans"], measured["windows"])
+    texts = id_and_text(documents).withColumn("text_hash", F.xxhash64("text"))
+    found = (_join_in_tasks if measured["bytes"] <= broadcast_bytes else _join_by_shuffle)(texts, passages, sieve)
+
     n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
     contaminated = let(n_hit, lambda hit: (hit > 0) & (100 * hit >= percent * F.col("n_words")))
-    repeated = found.withColumn("row", F.explode(F.array_repeat(F.lit(0), F.col("rows"))))
-    return repeated.select(
-        "doc_id", "n_words", "spans", n_hit.alias("n_hit"), "item_ids", contaminated.alias("contaminated")
-    )
+    return found.withColumns({"item_ids": F.sort_array("item_ids"), "n_hit": n_hit, "contaminated": contaminated})
 
 
 def drop_contaminated(
     documents: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS, percent: float = CONTAMINATED_PERCENT
 ) -> DataFrame:
-    """The documents without those that are contaminated. Rows go by ``doc_id``, so one without an id stays."""
-    return without_ids(documents, find_contamination(documents, benchmark, window, percent).where("contaminated"))
+    """The rows that aren't contaminated, with all their columns. Each is judged by its own text, even without an id."""
+    found = find_contamination(documents, benchmark, window, percent).where("contaminated")
+    listed = lookup_side(found.select("doc_id", "text_hash").distinct())
+    same_text = F.xxhash64(documents["text"].cast("string")) == listed["text_hash"]
+    return documents.join(listed, documents["doc_id"].eqNullSafe(listed["doc_id"]) & same_text, "left_anti")
 
 
 @dataclass(frozen=True)
@@ -92,118 +84,147 @@ class _Corpus:
     bounds: np.ndarray
 
     @classmethod
-    def of(cls, texts: pa.Array) -> "_Corpus":
+    def of(cls, texts: pa.Array) -> Self:
         words = split_words(texts, LOWER_ALPHANUMERIC)
         return cls(words.hashes(), words.bounds)
 
-    def text_at(self, positions: np.ndarray) -> np.ndarray:
-        return np.searchsorted(self.bounds, positions, "right") - 1
-
-    def fingerprints(self, span: int) -> tuple[np.ndarray, np.ndarray]:
-        """Positions and hashes of the grams that are least in some ``span`` words, the rightmost of equal ones.
-
-        Windows that cross from one text to the next only add fingerprints, which extension then rejects.
-        """
-        gram = _gram_size(span)
+    def windows(self, span: int, is_wanted: Callable[[np.ndarray], np.ndarray]) -> dict[str, np.ndarray]:
+        """The windows of ``span`` words within one text whose fingerprint is wanted, each with its own hash."""
+        gram, count = (span + 1) // 2, max(len(self.hashes) - span + 1, 0)
         grams = gram_hashes(self.hashes, gram)
-        count = max(len(self.hashes) - span + 1, 0)
-        least, place = grams[:count].copy(), np.zeros(count, np.int32)
+        least = grams[:count].copy()
         for shift in range(1, span - gram + 1):
-            following = grams[shift : shift + count]
-            np.maximum(place, (following <= least) * np.int32(shift), out=place)
-            np.minimum(least, following, out=least)
-        positions = place + np.arange(count)
-        positions = positions[np.diff(positions, prepend=-1) > 0]
-        return positions, grams[positions]
-
-
-class _Benchmark:
-    """Items with their fingerprints, sorted by hash, for each length of window that some item has."""
-
-    def __init__(self, items: pa.Table, window: int) -> None:
-        self.ids = items["item_id"].combine_chunks()
-        self.words = _Corpus.of(items["text"].combine_chunks())
-        spans = np.minimum(np.diff(self.words.bounds), window)
-        self.fingerprints = {}
-        for span in set(spans.tolist()) - {0}:
-            positions, hashes = self.words.fingerprints(span)
-            own = np.flatnonzero(spans[self.words.text_at(positions)] == span)
-            own = own[np.argsort(hashes[own])]
-            self.fingerprints[span] = positions[own], hashes[own]
-
-    def matches(self, texts: _Corpus) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Starts and ends of shared runs that are at least one window long, with their items, some at a time."""
-        for span, (item_positions, item_hashes) in self.fingerprints.items():
-            positions, hashes = texts.fingerprints(span)
-            first = np.searchsorted(item_hashes, hashes)
-            shared = item_hashes.take(first, mode="clip") == hashes
-            positions, first = positions[shared], first[shared]
-            partners = np.searchsorted(item_hashes, hashes[shared], "right") - first
-            cuts = np.flatnonzero(np.diff(offsets_of(partners)[:-1] // _HITS_AT_ONCE, prepend=-1))
-            for some in map(slice, cuts, [*cuts[1:], None]):
-                in_item = item_positions[run_positions(first[some], partners[some])]
-                yield self._extend(texts, np.repeat(positions[some], partners[some]), in_item, span)
-
-    def _extend(
-        self, texts: _Corpus, in_text: np.ndarray, in_item: np.ndarray, span: int
-    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Grows each hit as far as a window that holds it can reach; farther words belong to other hits."""
-        text, item = texts.text_at(in_text), self.words.text_at(in_item)
-        room_before = np.minimum(in_text - texts.bounds[text], in_item - self.words.bounds[item])
-        room_after = np.minimum(texts.bounds[text + 1] - in_text, self.words.bounds[item + 1] - in_item)
-
-        def agreeing(shifts: range, room: np.ndarray) -> np.ndarray:
-            length, going = np.zeros(len(room), np.int64), np.ones(len(room), bool)
-            for shift in shifts:
-                ours = texts.hashes.take(in_text + shift, mode="clip")
-                going &= (length < room) & (ours == self.words.hashes.take(in_item + shift, mode="clip"))
-                length += going
-            return length
-
-        before = agreeing(range(-1, _gram_size(span) - span - 1, -1), room_before)
-        after = agreeing(range(span), room_after)
-        whole = before + after >= span
-        return (in_text - before)[whole], (in_text + after)[whole], item[whole]
-
-
-def _gram_size(span: int) -> int:
-    return (span + 1) // 2
-
-
-def _scan(documents: DataFrame, items: DataFrame, window: int) -> DataFrame:
-    shared = Shared(documents.sparkSession, _Benchmark(items.toArrow(), window))
+            np.minimum(least, grams[shift : shift + count], out=least)
+        firsts = np.flatnonzero(np.diff(least, prepend=~least[:1]))
+        hit = is_wanted(least[firsts])
+
+        places = run_positions(firsts[hit], np.diff(firsts, append=count)[hit])
+        rows = np.searchsorted(self.bounds, places, "right") - 1
+        is_inside = places + span <= self.bounds[rows + 1]
+        places, rows = places[is_inside], rows[is_inside]
+        hashes, starts = gram_hashes(self.hashes, span, places).view(np.int64), places - self.bounds[rows]
+        return {"row": rows, "start": starts, "end": starts + span, "window": hashes, "fingerprint": least[places]}
+
+
+@dataclass(frozen=True)
+class _Sieve:
+    """A Bloom filter of the benchmark's fingerprints, and the lengths that its windows have."""
+
+    bits: np.ndarray
+    spans: list[int]
+
+    @classmethod
+    def of(cls, passages: DataFrame, spans: list[int], n_windows: int) -> Self:
+        """The filter is built by the cluster, and is never larger than ``FILTER_BITS``."""
+        n_bits = min(_BITS_PER_WINDOW << n_windows.bit_length(), FILTER_BITS)
+        probes = [F.shiftright("fingerprint", shift).bitwiseAND(n_bits - 1) for shift in _PROBE_SHIFTS]
+        probed = passages.select(F.explode(F.array(*probes)).alias("bit")).groupBy(F.shiftright("bit", 6))
+        places, words = probed.agg(F.bit_or(F.expr("shiftleft(1L, bit & 63)"))).toArrow().columns
+        bits = np.zeros(n_bits // 64, np.int64)
+        bits[places.to_numpy()] = words.to_numpy()
+        return cls(bits.view(np.uint64), spans or [1])
+
+    def may_hold(self, fingerprints: np.ndarray) -> np.ndarray:
+        probes = ((fingerprints >> shift) & (64 * len(self.bits) - 1) for shift in _PROBE_SHIFTS)
+        return np.logical_and.reduce([self.bits[bit >> 6] >> (bit & 63) & 1 for bit in probes])
+
+    def hits(self, texts: _Corpus) -> dict[str, np.ndarray]:
+        found = [texts.windows(span, self.may_hold) for span in self.spans]
+        return {name: np.concatenate([windows[name] for windows in found]) for name in found[0]}
+
+
+class _Passages:
+    """The benchmark's distinct windows in ascending order, each with the items that hold it."""
+
+    def __init__(self, passages: pa.Table) -> None:
+        ordered = passages.sort_by("window")
+        items = ordered["item_id"].combine_chunks().dictionary_encode(null_encoding="encode")
+        self.ids, self.items = items.dictionary, items.indices.to_numpy()
+        self.windows, counts = np.unique(ordered["window"].to_numpy(), return_counts=True)
+        self.bounds = offsets_of(counts)
+
+    def describe(self, texts: _Corpus, hits: dict[str, np.ndarray]) -> dict[str, pa.Array]:
+        """Each text's ``spans`` and ``item_ids``."""
+        places = np.searchsorted(self.windows, hits["window"])
+        shared = places < np.searchsorted(self.windows, hits["window"], "right")
+        rows, starts, ends = (hits[name][shared] for name in ("row", "start", "end"))
+        spans = _merged_spans(texts.bounds, rows, starts, ends)
+        return {"spans": spans, "item_ids": self._items(len(spans), rows, places[shared])}
+
+    def _items(self, n_rows: int, rows: np.ndarray, places: np.ndarray) -> pa.Array:
+        rows, places = np.divmod(np.unique(rows << 32 | places), 2**32)
+        counts, pairs = np.diff(self.bounds)[places], np.zeros(0, np.int64)
+        cuts = np.flatnonzero(np.diff(offsets_of(counts)[:-1] // _PAIRS_AT_ONCE, prepend=-1))
+        for some in map(slice, cuts, [*cuts[1:], None]):
+            items = self.items[run_positions(self.bounds[places[some]], counts[some])]
+            pairs = np.union1d(pairs, np.repeat(rows[some], counts[some]) << 32 | items)
+        pairs = pairs[self.ids.take(pairs % 2**32).is_valid().to_numpy(zero_copy_only=False)]
+        return _by_row(n_rows, pairs >> 32, self.ids.take(pairs % 2**32))
+
+
+def _passages(benchmark: DataFrame, window: int) -> DataFrame:
+    """Each distinct ``window`` of each item, with its ``span`` of words and its ``fingerprint``."""
+
+    def list_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            items = _Corpus.of(batch["text"])
+            spans = np.minimum(np.diff(items.bounds), window)
+            for span in set(spans.tolist()) - {0}:
+                found = items.windows(span, lambda fingerprints: np.ones(len(fingerprints), bool))
+                columns = {"window": found["window"], "fingerprint": found["fingerprint"].view(np.int64)}
+                columns |= {"span": spans[found["row"]], "item_id": batch["item_id"].take(found["row"])}
+                yield pa.record_batch(columns).filter(columns["span"] == span)
+
+    items = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("string"))
+    return items.mapInArrow(list_windows, "window long, fingerprint long, span long, item_id string").distinct()
+
+
+def _scan(texts: DataFrame, sieve: _Sieve, describe: Callable[[_Corpus, dict], dict], described: str) -> DataFrame:
+    shared = Shared(texts.sparkSession, (sieve, describe))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sieve, describe = shared.value
         for batch in small_batches(batches):
-            yield _scan_batch(batch, shared.value)
+            words = _Corpus.of(batch["text"])
+            known = {"doc_id": batch["doc_id"], "text_hash": batch["text_hash"], "n_words": np.diff(words.bounds)}
+            yield pa.record_batch(known | describe(words, sieve.hits(words)))
+
+    return texts.mapInArrow(scan, f"{_SCANNED}, {described}")
+
+
+def _join_in_tasks(texts: DataFrame, passages: DataFrame, sieve: _Sieve) -> DataFrame:
+    describe = _Passages(passages.select("window", "item_id").toArrow()).describe
+    return _scan(texts, sieve, describe, "spans array<struct<start: long, end: long>>, item_ids array<string>")
 
-    return id_and_text(documents).mapInArrow(scan, _FOUND)
 
+def _join_by_shuffle(texts: DataFrame, passages: DataFrame, sieve: _Sieve) -> DataFrame:
+    scanned = _scan(texts, sieve, _listed_hits, "hits array<struct<start: long, end: long, window: long>>")
+    scanned = materialize(scanned.withColumn("row", F.monotonically_increasing_id()))
+    holders = passages.groupBy("window").agg(F.collect_set("item_id").alias("item_ids"))
+    shared = join_spread(scanned.select("row", F.inline("hits")), holders, "window", "row")
+    blanks = scanned.select("row", F.struct("doc_id", "text_hash", "n_words").alias("document"))
+    return shared.unionByName(blanks, allowMissingColumns=True).groupBy("row").agg(
+        F.max("document").alias("document"),
+        merge_spans(F.collect_list(F.when(F.col("start").isNotNull(), F.struct("start", "end")))).alias("spans"),
+        F.array_distinct(F.flatten(F.collect_set("item_ids"))).alias("item_ids"),
+    ).select("document.*", "spans", "item_ids")
 
-def _scan_batch(batch: pa.RecordBatch, benchmark: _Benchmark) -> pa.RecordBatch:
-    texts, n_items = _Corpus.of(batch["text"]), max(len(benchmark.ids), 1)
+
+def _listed_hits(texts: _Corpus, hits: dict[str, np.ndarray]) -> dict[str, pa.Array]:
+    order, names = np.argsort(hits["row"]), ["start", "end", "window"]
+    listed = pa.StructArray.from_arrays([hits[name][order] for name in names], names)
+    return {"hits": _by_row(len(texts.bounds) - 1, hits["row"][order], listed)}
+
+
+def _merged_spans(word_bounds: np.ndarray, rows: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
     # One unused place after every text keeps the spans of neighbouring texts apart.
-    bounds = texts.bounds + np.arange(len(texts.bounds))
-    depth, pairs = np.zeros(bounds[-1] + 1, np.int64), np.zeros(0, np.int64)
-    for starts, ends, items in benchmark.matches(texts):
-        text = texts.text_at(starts)
-        np.add.at(depth, starts + text, 1)
-        np.add.at(depth, ends + text, -1)
-        pairs = np.union1d(pairs, text * n_items + items)
-
-    edges = np.flatnonzero(np.diff(np.cumsum(depth) > 0, prepend=False))
-    span_bounds = np.searchsorted(edges[0::2], bounds)
-    origin = np.repeat(bounds[:-1], np.diff(span_bounds))
-    spans = pa.StructArray.from_arrays([edges[0::2] - origin, edges[1::2] - origin], ["start", "end"])
-    pairs = pairs[benchmark.ids.take(pairs % n_items).is_valid().to_numpy(zero_copy_only=False)]
-    item_bounds = np.searchsorted(pairs, np.arange(len(bounds)) * n_items)
-    copies = [xxhash.xxh3_64_intdigest(texts.hashes[start:end]) >> 1 for start, end in pairwise(texts.bounds)]
-    return pa.record_batch(
-        {
-            "doc_id": batch["doc_id"],
-            "copy": pa.array(copies, pa.int64()),
-            "n_words": np.diff(texts.bounds),
-            "spans": pa.ListArray.from_arrays(span_bounds.astype(np.int32), spans),
-            "item_ids": pa.ListArray.from_arrays(item_bounds.astype(np.int32), benchmark.ids.take(pairs % n_items)),
-        }
-    )
+    bounds = word_bounds + np.arange(len(word_bounds))
+    opened, closed = (np.bincount(bounds[rows] + places, minlength=bounds[-1]) for places in (starts, ends))
+    edges = np.flatnonzero(np.diff(np.cumsum(opened - closed) > 0, prepend=False))
+    rows = np.searchsorted(bounds, edges[0::2], "right") - 1
+    spans = pa.StructArray.from_arrays([edges[0::2] - bounds[rows], edges[1::2] - bounds[rows]], ["start", "end"])
+    return _by_row(len(bounds) - 1, rows, spans)
+
+
+def _by_row(n_rows: int, rows: np.ndarray, values: pa.Array) -> pa.Array:
+    return pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(n_rows + 1)).astype(np.int32), values)

@@ -59,14 +59,14 @@ def split_words(texts: pa.Array, letters: bytes = NOT_SPACE, fold_case: bool = T
     return Words(words.dictionary, words.indices.to_numpy(), np.searchsorted(starts, text_bounds))
 
 
-def gram_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
-    """One hash for every run of ``size`` consecutive word hashes."""
-    count = max(len(hashes) - size + 1, 0)
-    grams = hashes[:count].copy()
+def gram_hashes(hashes: np.ndarray, size: int, starts: np.ndarray | None = None) -> np.ndarray:
+    """One hash for every run of ``size`` consecutive word hashes, or for those at ``starts``."""
+    chosen = slice(max(len(hashes) - size + 1, 0)) if starts is None else starts
+    grams = hashes[chosen].copy()
     for shift in range(1, size):
         grams *= _GOLDEN_RATIO
         grams ^= grams >> np.uint64(32)
-        grams += hashes[shift : shift + count]
+        grams += hashes[shift:][chosen]
     return grams
 
 
