@@ -73,6 +73,28 @@ def test_pages_that_only_share_a_template_are_not_compared_with_one_another(spar
     assert tile_rows[1] < tile_rows[0]
 
 
+def test_two_crawls_of_one_site_cost_in_proportion_to_their_pages(spark, monkeypatch):
+    compare, tile_rows = near_duplicates._compare, Counter()
+
+    def counting(tiles, *rest):
+        tile_rows[n_pages] += tiles.count()
+        return compare(tiles, *rest)
+
+    monkeypatch.setattr(near_duplicates, "_compare", counting)
+    for n_pages in (200, 400):
+        pages = [f"{prose(1, 170)} {prose(100 + seed, 30, 10**6)}" for seed in range(n_pages)]
+        found = by_id(find_near_duplicates(documents(spark, pages + [f"{p} more" for p in pages]), block_documents=16))
+        assert [found[number].component_id for number in range(2 * n_pages)] == [*range(n_pages)] * 2
+    assert tile_rows[400] <= 2.2 * tile_rows[200] < 4_000
+
+
+def test_one_of_the_rows_that_share_the_least_id_stays(spark):
+    a, b = prose(1, 30), prose(2, 30)
+    rows = documents(spark, [a, a, a, f"{b} z", b, None, None], [1, 1, 2, 3, 3, 4, 4], clashing=True)
+    kept = drop_near_duplicates(rows)
+    assert kept.columns == rows.columns and sorted(row[:2] for row in kept.collect()) == [(1, a), (3, b), (4, None)]
+
+
 def test_the_threshold_itself_links(spark):
     first, second = prose(1, 22, 10**6).split(), prose(2, 22, 10**6).split()
     texts = [" ".join(words) for words in (first, first[:19], second, second[:18])]

@@ -6,7 +6,7 @@
 3. Lists with one first document form a group. Groups are cut into blocks of bounded size, and a task compares the
    documents of one or two blocks: by the sketch of their union first, then exactly on their full sets.
 4. Only documents that aren't connected yet are compared, so a crowd of near copies costs one comparison per copy.
-   Where many still meet in one group, those with too much text of their own to be like any other leave it first.
+   A group in which many remain apart, as pages of one template do, is split by an exact filter on rare shingles.
 5. The links' connected components are the classes.
 """
 
@@ -21,10 +21,10 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tremorlake.llm.documents import id_and_text, with_ids, without_ids
+from tremorlake.llm.documents import all_columns, id_and_text, with_ids, without_ids
 from tremorlake.llm.words import gram_hashes, offsets_of, run_sums, small_batches, split_words
 from tremorlake.operators.components import connected_components
-from tremorlake.operators.keyed import join_null_safe
+from tremorlake.operators.keyed import join_null_safe, join_spread
 from tremorlake.scratch import materialize
 
 BLOCK_DOCUMENTS = 512
@@ -63,7 +63,7 @@ def find_near_duplicates(
     Words end at ASCII white space and A-Z is lower-cased. A text of fewer words than a shingle is one shingle. A text
     without words, a null text and a row without an id are linked with nothing and kept. Rows that share an id are one
     document, linked through any of its texts. Shingles are compared by 64-bit hashes. ``block_documents`` only divides
-    the work: the result is the same for any value.
+    the work: the result is the same for any value. Other columns are ignored, and no rows give no rows.
     """
     texts = id_and_text(documents)
     sketches = materialize(_sketch(texts, similarity))
@@ -85,8 +85,14 @@ def find_near_duplicates(
 
 
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Of every class of near duplicates, the document with the least id."""
-    return without_ids(documents, find_near_duplicates(documents, similarity).where(~F.col("kept")))
+    """Of every class of near duplicates one row, with all its columns: that with the least id, then the least text."""
+    found = find_near_duplicates(documents, similarity).dropna(subset="doc_id")
+    decided = materialize(found.groupBy("doc_id", "kept").count().where(~F.col("kept") | (F.col("count") > 1)))
+    others, repeated = without_ids(documents, decided), decided.where("kept")
+    if repeated.isEmpty():
+        return others
+    first = F.min_by(F.struct(*all_columns(documents)), F.struct("text")).alias("first")
+    return others.union(with_ids(documents, repeated).groupBy("doc_id").agg(first).select("first.*"))
 
 
 def shingle_sets(texts: pa.Array, shingle_words: int) -> Iterator[np.ndarray]:
@@ -143,7 +149,9 @@ def _group_members(sketches: DataFrame, similarity: Similarity) -> DataFrame:
     return ranked.select(F.explode(pivots).alias("pivot"), "doc_id", size).where(F.col("pivot") != F.col("doc_id"))
 
 
-def _near_links(texts: DataFrame, members: DataFrame, similarity: Similarity, block_documents: int) -> DataFrame:
+def _near_links(
+    texts: DataFrame, members: DataFrame, similarity: Similarity, block_documents: int, may_split: bool = True
+) -> DataFrame:
     """Links within every block, and then between the blocks of a group as far as they aren't connected already."""
     blocks = _blocks_for(F.count("*"), F.sum("n_shingles"), block_documents)
     groups = materialize(members.groupBy("pivot").agg(blocks.alias("blocks")))
@@ -157,11 +165,12 @@ def _near_links(texts: DataFrame, members: DataFrame, similarity: Similarity, bl
     labelled = members.join(divided, "pivot", "left_semi").join(labels, "doc_id", "left")
     labelled = materialize(labelled.withColumn("label", F.coalesce("label", "doc_id")))
     layouts = materialize(_layouts(labelled, block_documents))
-    scattered = layouts.where(F.col("stray_blocks") > 1)
-    if not scattered.isEmpty():
-        loners = _loners(labelled.join(scattered, "pivot", "left_semi"), candidates, similarity)
-        labelled = materialize(labelled.join(loners, ["pivot", "doc_id"], "left_anti"))
-        layouts = _layouts(labelled, block_documents)
+    is_scattered = F.col("stray_blocks") > 1
+    if may_split and not layouts.where(is_scattered).isEmpty():
+        crowded = with_ids(candidates, labelled.join(layouts.where(is_scattered), "pivot", "left_semi"))
+        finer = materialize(_prefix_groups(crowded, similarity))
+        links = links.union(_near_links(candidates, finer, similarity, block_documents, may_split=False))
+        layouts = layouts.where(~is_scattered)
     return links.union(_compare(_tiles_of_strays(labelled, layouts), candidates, similarity))
 
 
@@ -196,39 +205,48 @@ def _layouts(labelled: DataFrame, block_documents: int) -> DataFrame:
     )
 
 
-def _loners(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """``(pivot, doc_id)`` of members that provably are like no other member, as pages that only share a template are.
+def _prefix_groups(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Groups like those of ``_group_members``, by prefix filtering of the full sets (Xiao and others, 2008).
 
-    Shingles that only one text has are in no intersection. What is left of it gives a text its ``reach``, the size of
-    the largest set that it could be like, and two texts can be alike only if each is within the other's reach.
+    With all shingles ordered rarest first, two texts share none before their first common one. What is left of a text
+    from there on gives its ``reach``, the size of the largest set that it could still be like. Alike texts therefore
+    meet in the list of a shingle at which each is within the other's reach, and a template's shingles have no list.
+    """
+    size, reach, percent = F.col("n_shingles"), F.col("reach"), similarity.percent
+    shared = F.collect_list(F.when(F.col("texts") > 1, F.struct("texts", "shingle")))
+    by_text = _shingle_counts(texts, similarity).groupBy("doc_id", "variant")
+    sets = by_text.agg(F.count("*").alias("n_shingles"), F.sort_array(shared, asc=False)["shingle"].alias("shared"))
+    left = F.col("place") + 1
+    prefixes = sets.select("doc_id", size, F.posexplode("shared").alias("place", "shingle"))
+    prefixes = prefixes.where(100 * left >= percent * size)
+    entries = materialize(prefixes.withColumn("reach", F.floor(left.cast("long") * (100 + percent) / percent) - size))
+
+    as_smaller = entries.where(reach >= size).groupBy("shingle")
+    lists = as_smaller.agg(F.min("doc_id").alias("pivot"), F.min(size).alias("least"), F.max(reach).alias("farthest"))
+    members = join_spread(entries, lists, "shingle", "doc_id").where(F.col("pivot") != F.col("doc_id"))
+    has_partner = (reach >= F.col("least")) & (size <= F.col("farthest"))
+    return members.where(has_partner).select("pivot", "doc_id", size).distinct()
+
+
+def _shingle_counts(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Every ``shingle`` of each ``variant`` of text that a ``doc_id`` has, with the number of ``texts`` that hold it.
+
+    A shingle crosses the shuffle once per batch, with a list of its owners.
     """
-    own = materialize(_own_shingles(with_ids(texts, members), similarity))
-    size, percent = F.col("n_shingles"), similarity.percent
-    reach = F.call_function("div", (size - F.zeroifnull("n_own")) * (100 + percent), F.lit(percent)) - size
-    sized = members.join(own, "doc_id", "left").select("pivot", "doc_id", size, reach.alias("reach"))
-
-    # The farthest reach among the members up to each size. A group has a row per size here, not one per member.
-    limits = sized.select("pivot", size.alias("limit"), "reach").union(sized.select("pivot", "reach", F.lit(None)))
-    farthest = F.max(F.max("reach")).over(Window.partitionBy("pivot").orderBy("limit")).alias("farthest")
-    partners = limits.groupBy("pivot", "limit").agg(farthest).withColumnRenamed("limit", "reach")
-    bounded = join_null_safe(sized, partners, ["pivot", "reach"])
-    return bounded.where(F.zeroifnull("farthest") < size).select("pivot", "doc_id")
-
-
-def _own_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """``(doc_id, n_own)``: the shingles that none of the other texts has. An id with several texts isn't listed."""
 
     def list_owners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             sets = list(shingle_sets(batch["text"], similarity.shingle_words))
-            owners = np.repeat(batch["doc_id"].to_numpy(), [len(shingles) for shingles in sets])
-            shingles, first, counts = np.unique(np.concatenate(sets), return_index=True, return_counts=True)
-            yield pa.record_batch({"shingle": shingles.view(np.int64), "doc_id": owners[first], "texts": counts})
-
-    postings = texts.mapInArrow(list_owners, "shingle long, doc_id long, texts long")
-    owners = postings.groupBy("shingle").agg(F.min("doc_id").alias("doc_id"), F.sum("texts").alias("texts"))
-    counted = owners.where(F.col("texts") == 1).groupBy("doc_id").agg(F.count("*").alias("n_own"))
-    return counted.join(texts.groupBy("doc_id").count().where(F.col("count") > 1), "doc_id", "left_anti")
+            hashes = np.concatenate(sets).view(np.int64)
+            rows = np.repeat(np.arange(len(sets)), [len(shingles) for shingles in sets])[np.argsort(hashes)]
+            shingles, counts = np.unique(hashes, return_counts=True)
+            owners = batch.drop_columns("text").to_struct_array().take(rows)
+            yield pa.record_batch({"shingle": shingles, "owners": pa.ListArray.from_arrays(offsets_of(counts), owners)})
+
+    variants = texts.distinct().withColumn("variant", F.xxhash64("text"))
+    postings = variants.mapInArrow(list_owners, "shingle long, owners array<struct<doc_id: long, variant: long>>")
+    counted = postings.withColumn("texts", F.sum(F.size("owners")).over(Window.partitionBy("shingle")))
+    return counted.select("shingle", "texts", F.inline("owners"))
 
 
 def _tiles_of_strays(labelled: DataFrame, layouts: DataFrame) -> DataFrame:
