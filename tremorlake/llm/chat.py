@@ -2,13 +2,19 @@
 
 Prefix sums of the turns' tokens decide where a window ends, always between turns. The next window starts with the
 system turn and a few turns of history. Those repeats are context only: the loss mask covers each assistant text once.
+
+A long conversation is divided among tasks without changing its windows. Its turns are ranked and cut into sections.
+For every turn at which a section's first window could start, a task works out how much room its last window would have
+left. Chaining these small tables gives the true starts, and the sections are then cut anew exactly there.
 """
 
 import re
+from bisect import bisect_right
 from collections import deque
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import accumulate, batched, groupby
+from operator import itemgetter
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
@@ -18,25 +24,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from tremorlake.llm.shared import Shared
 from tremorlake.llm.tokens import ENCODED_BYTES, Encoder, share_encoder
 from tremorlake.llm.words import small_batches
+from tremorlake.operators.keyed import join_null_safe, with_keys_of, without_keys_of
+from tremorlake.operators.running import in_even_blocks, running_sum, with_running
+from tremorlake.scratch import materialize
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
-TURNS_PER_SECTION = 1_024
+TURNS_PER_SECTION = 8_192
 
 _CONTROL_TOKENS = 2
 _TURN = re.compile(rf"{re.escape(TURN_START)}([^\n]*)\n(.*?){re.escape(TURN_END)}\n", re.DOTALL)
+_SECTION = ["conv_id", "section"]
 _WINDOWS = pa.schema(
     {
         "conv_id": pa.int64(),
-        "section": pa.int64(),
-        "window": pa.int32(),
+        "first_turn": pa.int64(),
         "text": pa.string(),
         "loss_spans": pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()})),
         "n_repeated": pa.int32(),
         "n_tokens": pa.int64(),
     }
 )
+_NUMBERS = pa.list_(pa.int64())
+_OUTLOOKS = pa.schema({"conv_id": pa.int64(), "section": pa.int64(), "totals": _NUMBERS, "rooms": _NUMBERS})
+_STARTS = pa.schema(dict.fromkeys(["conv_id", "section", "earlier_start", "start"], pa.int64()))
 
 
 @dataclass(frozen=True)
@@ -55,6 +68,21 @@ class _Turn(NamedTuple):
     is_new: bool
 
 
+class _Context:
+    """What a window would repeat, given the turns so far."""
+
+    def __init__(self, budget: Budget) -> None:
+        self._budget, self._system, self._recent = budget, [], deque(maxlen=budget.history_turns)
+
+    def add(self, turn: _Turn) -> None:
+        (self._system if turn.role == "system" and not self._system else self._recent).append(turn)
+
+    def before(self, turn: _Turn) -> list[_Turn]:
+        room = min(self._budget.history_tokens, self._budget.tokens - _tokens([turn, *self._system]))
+        n_history = sum(total <= room for total in accumulate(t.tokens for t in reversed(self._recent)))
+        return [*self._system, *list(self._recent)[len(self._recent) - n_history :]]
+
+
 def escape(text: str) -> str:
     r"""Puts one more backslash into every ``<|``, ``<\|`` and so on, which leaves no control string in the text."""
     return re.sub(r"<(\\*)\|", r"<\\\1|", text)
@@ -75,94 +103,146 @@ def format_conversations(
     budget: Budget = Budget(),
     turns_per_section: int = TURNS_PER_SECTION,
 ) -> DataFrame:
-    """Windows over rows of ``conv_id``, ``turn``, ``role`` and ``text``, ordered by ``section`` and ``window``.
+    """Windows over rows of ``conv_id``, ``turn``, ``role`` and ``text``. ``first_turn`` counts the turns before each.
 
     A window's ``text`` holds ``<|im_start|>role\\ntext<|im_end|>\\n`` per turn, of which the first ``n_repeated`` came
     earlier. ``loss_spans`` are the code points of its new assistant texts, end exclusive. ``n_tokens`` counts a control
     string as one token. No turn is ever cut: a window exceeds the budget only if its one new turn, after the system
     turn, does. The system turn that is retained is the conversation's first.
 
-    A conversation is divided into sections of ``turns_per_section`` turn numbers, each formatted by one task with the
-    context it needs, so no task gets a long conversation whole. A null role or text is empty. Rows with one turn number
-    are all kept, ordered by role and text; rows without one come last; rows without a ``conv_id`` are one conversation.
+    Turn numbers only give the order, so they may have gaps. ``turns_per_section`` only divides the work. A null role or
+    text is empty. Rows with one turn number are all kept, ordered by role and text; rows without one come last; rows
+    without a ``conv_id`` are one conversation. Other columns are ignored, and no rows give no windows.
     """
-    if budget.history_turns > turns_per_section:
-        raise ValueError("a section must be at least as long as the history")
     encoder = share_encoder(turns.sparkSession, tokenizer_path)
+    number = F.coalesce(F.col("turn").cast("long"), F.lit(np.iinfo(np.int64).max)).alias("turn")
+    texts = (F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text"))
+    own = turns.select(F.col("conv_id").cast("long"), number, *texts, F.lit(True).alias("is_new"))
+
+    sections = own.withColumn("section", F.lit(0).cast("long"))
+    long = materialize(own.groupBy("conv_id").count().where(F.col("count") > turns_per_section))
+    if not long.isEmpty():
+        divided = _at_window_starts(with_keys_of(own, long, ["conv_id"]), encoder, budget, turns_per_section)
+        sections = without_keys_of(sections, long, ["conv_id"]).unionByName(divided)
 
     def format_sections(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sections = groupby(_measured_turns(batches, encoder.value), key=lambda row: row[0])
         windows = (
-            {"conv_id": conv_id, "section": section, "window": number, **window}
-            for (conv_id, section), rows in sections
-            for number, window in enumerate(_windows((turn for _, turn in rows), budget))
+            {"conv_id": conv_id, **window}
+            for (conv_id, section), turns in _measured_sections(batches, encoder.value)
+            for window in _windows(turns, section, budget)
         )
-        for some in batched(windows, 512):
-            yield pa.RecordBatch.from_pylist(list(some), _WINDOWS)
-
-    rows = _with_context(turns, budget.history_turns, turns_per_section).repartition("conv_id", "section")
-    ordered = rows.sortWithinPartitions("conv_id", "section", "turn", "role", "text")
-    return ordered.mapInArrow(format_sections, from_arrow_schema(_WINDOWS))
-
-
-def _with_context(turns: DataFrame, history_turns: int, turns_per_section: int) -> DataFrame:
-    """Every turn in its own section, plus copies of the system turn and of the last turns before each later section."""
-    number = F.coalesce(F.col("turn").cast("long"), F.lit(np.iinfo(np.int64).max))
-    own = turns.select(
-        F.col("conv_id").cast("long"),
-        number.alias("turn"),
-        *(F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text")),
-    )
-    place = F.pmod("turn", F.lit(turns_per_section))
-    own = own.withColumn("section", F.call_function("div", F.col("turn") - place, F.lit(turns_per_section)))
-
-    is_history = (place >= turns_per_section - history_turns) & (F.col("role") != "system")
-    history = own.where(is_history).withColumn("section", F.col("section") + 1)
-    first_system = F.min(F.struct("turn", "role", "text", "section")).alias("system")
-    systems = own.where(F.col("role") == "system").groupBy(F.col("conv_id").alias("owner")).agg(first_system)
-    sections = own.select("conv_id", "section").distinct()
-    later = F.col("conv_id").eqNullSafe(F.col("owner")) & (F.col("section") > F.col("system.section"))
-    retained = sections.join(systems, later).select("conv_id", "system.turn", "system.role", "system.text", "section")
-    context = history.unionByName(retained).withColumn("is_new", F.lit(False))
-    return own.withColumn("is_new", F.lit(True)).unionByName(context)
-
-
-def _measured_turns(batches: Iterable[pa.RecordBatch], encoder: Encoder) -> Iterator[tuple[tuple, _Turn]]:
-    for batch in small_batches(batches, ENCODED_BYTES):
+        return _as_batches(windows, _WINDOWS)
+
+    return _in_order(sections).mapInArrow(format_sections, from_arrow_schema(_WINDOWS))
+
+
+def _at_window_starts(turns: DataFrame, encoder: Shared[Encoder], budget: Budget, turns_per_section: int) -> DataFrame:
+    """The turns in sections that each begin with a window, with their context. A section is named by its first rank."""
+
+    def look_ahead(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sections = _measured_sections(batches, encoder.value)
+        outlooks = (dict(zip(_SECTION, key, strict=True)) | _outlook(turns, budget) for key, turns in sections)
+        return _as_batches(outlooks, _OUTLOOKS)
+
+    def chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        conversations = groupby((row for batch in batches for row in batch.to_pylist()), itemgetter("conv_id"))
+        return _as_batches((start for _, outlooks in conversations for start in _chain(outlooks)), _STARTS)
+
+    rank = F.col("turn")
+    even = materialize(_ranked(turns).withColumn("section", rank - rank % turns_per_section))
+    outlooks = _in_order(_with_context(even, budget)).mapInArrow(look_ahead, from_arrow_schema(_OUTLOOKS))
+    in_turn = outlooks.repartition("conv_id").sortWithinPartitions(_SECTION)
+    starts = materialize(in_turn.mapInArrow(chain, from_arrow_schema(_STARTS)))
+    section = F.when(rank < F.col("start"), F.col("earlier_start")).otherwise(F.col("start"))
+    recut = join_null_safe(even, starts, _SECTION).withColumn("section", section)
+    return _with_context(recut.select(*even.columns), budget)
+
+
+def _ranked(turns: DataFrame) -> DataFrame:
+    """The turns renumbered from 0 in each conversation, by a sort and a prefix sum that span many tasks."""
+    keyed = turns.withColumns({"key": F.struct("conv_id"), "origin": F.spark_partition_id()})
+    order = ["turn", "role", "text"]
+    blocks = in_even_blocks(keyed, ["key"], [*order, "origin"])
+    ranked = with_running(blocks, ["key"], order, rank=running_sum(F.lit(1)))
+    return ranked.withColumn("turn", F.col("rank")).select(*turns.columns)
+
+
+def _with_context(ranked: DataFrame, budget: Budget) -> DataFrame:
+    """Every turn in its own section, plus copies of the system turn and of the last turns before each later one."""
+    section, system = F.col("section"), F.col("system")
+    systems = ranked.where(F.col("role") == "system").groupBy("conv_id").agg(F.min("turn").alias("system"))
+    sections = join_null_safe(ranked.select(*_SECTION).distinct(), systems, ["conv_id"], "left")
+    # One more than the history is copied, as the system turn may be among them.
+    needed = F.array_union(F.sequence(section - budget.history_turns - 1, section - 1), F.array(system))
+    wanted = sections.select(*_SECTION, F.explode(needed).alias("turn")).where(F.col("turn") < section)
+    copies = join_null_safe(ranked.drop("section"), wanted, ["conv_id", "turn"])
+    return ranked.unionByName(copies.withColumn("is_new", F.lit(False)))
+
+
+def _in_order(sections: DataFrame) -> DataFrame:
+    return sections.repartition(*_SECTION).sortWithinPartitions(*_SECTION, "turn", "role", "text")
+
+
+def _measured_sections(batches: Iterable[pa.RecordBatch], encoder: Encoder) -> Iterator[tuple[tuple, Iterator[_Turn]]]:
+    def measured(batch: pa.RecordBatch) -> Iterator[tuple[tuple, _Turn]]:
         roles = [quote(role) for role in batch["role"].to_pylist()]
         bodies = [escape(text) for text in batch["text"].to_pylist()]
         _, bounds = encoder.encode(pa.array([f"{role}\n{body}\n" for role, body in zip(roles, bodies, strict=True)]))
-        keys = zip(batch["conv_id"].to_pylist(), batch["section"].to_pylist(), strict=True)
+        keys = zip(*(batch[name].to_pylist() for name in _SECTION), strict=True)
         tokens = (np.diff(bounds) + _CONTROL_TOKENS).tolist()
-        yield from zip(keys, map(_Turn, roles, bodies, tokens, batch["is_new"].to_pylist()), strict=True)
+        return zip(keys, map(_Turn, roles, bodies, tokens, batch["is_new"].to_pylist()), strict=True)
+
+    rows = (row for batch in small_batches(batches, ENCODED_BYTES) for row in measured(batch))
+    return ((key, map(itemgetter(1), own)) for key, own in groupby(rows, itemgetter(0)))
+
+
+def _outlook(turns: Iterable[_Turn], budget: Budget) -> dict:
+    """For each turn that may start a section's first window: the tokens up to its end, and the last window's room."""
+    context, sums, limits = _Context(budget), [0], []
+    for turn in turns:
+        if turn.is_new:
+            limits.append(sums[-1] + budget.tokens - _tokens(context.before(turn)))
+            sums.append(sums[-1] + turn.tokens)
+        context.add(turn)
+    rooms = [0] * len(limits)
+    for place, limit in reversed(list(enumerate(limits))):
+        following = max(bisect_right(sums, limit) - 1, place + 1)
+        rooms[place] = rooms[following] if following < len(rooms) else limit - sums[-1]
+    reachable = bisect_right(sums, budget.tokens)
+    return {"totals": sums[1 : reachable + 1], "rooms": rooms[:reachable]}
+
+
+def _chain(outlooks: Iterable[dict]) -> Iterator[dict]:
+    """Each section's first window ``start``, and the one before. A section without its own keeps the earlier one."""
+    room = start = 0
+    for outlook in outlooks:
+        earlier_start, fitting = start, bisect_right(outlook["totals"], room)
+        if fitting < len(outlook["rooms"]):
+            start, room = outlook["section"] + fitting, outlook["rooms"][fitting]
+        else:
+            room -= outlook["totals"][-1]
+        yield {**outlook, "earlier_start": earlier_start, "start": start}
 
 
-def _windows(turns: Iterable[_Turn], budget: Budget) -> Iterator[dict]:
+def _windows(turns: Iterable[_Turn], first_turn: int, budget: Budget) -> Iterator[dict]:
     """Holds one window at a time. ``limit`` is the prefix sum of new tokens at which the open window is full."""
-    system: list[_Turn] = []
-    recent: deque[_Turn] = deque(maxlen=budget.history_turns)
-    repeated, span, total, limit = [], [], 0, 0
+    context, repeated, span, total, limit = _Context(budget), [], [], 0, 0
     for turn in turns:
         if turn.is_new:
             if span and total + turn.tokens > limit:
-                yield _render(repeated, span)
-                span = []
+                yield _render(first_turn, repeated, span)
+                first_turn, span = first_turn + len(span), []
             if not span:
-                room = min(budget.history_tokens, budget.tokens - turn.tokens - sum(t.tokens for t in system))
-                n_history = sum(tokens <= room for tokens in accumulate(t.tokens for t in reversed(recent)))
-                repeated = [*system, *list(recent)[len(recent) - n_history :]]
-                limit = total + budget.tokens - sum(t.tokens for t in repeated)
+                repeated = context.before(turn)
+                limit = total + budget.tokens - _tokens(repeated)
             span.append(turn)
             total += turn.tokens
-        if turn.role == "system" and not system:
-            system.append(turn)
-        else:
-            recent.append(turn)
+        context.add(turn)
     if span:
-        yield _render(repeated, span)
+        yield _render(first_turn, repeated, span)
 
 
-def _render(repeated: list[_Turn], span: list[_Turn]) -> dict:
+def _render(first_turn: int, repeated: list[_Turn], span: list[_Turn]) -> dict:
     parts, loss_spans, length = [], [], 0
     for place, turn in enumerate([*repeated, *span]):
         header = f"{TURN_START}{turn.role}\n"
@@ -170,5 +250,13 @@ def _render(repeated: list[_Turn], span: list[_Turn]) -> dict:
             loss_spans.append({"start": length + len(header), "end": length + len(header) + len(turn.body)})
         parts.append(f"{header}{turn.body}{TURN_END}\n")
         length += len(parts[-1])
-    n_tokens = sum(turn.tokens for turn in [*repeated, *span])
-    return {"text": "".join(parts), "loss_spans": loss_spans, "n_repeated": len(repeated), "n_tokens": n_tokens}
+    counts = {"first_turn": first_turn, "n_repeated": len(repeated), "n_tokens": _tokens([*repeated, *span])}
+    return {"text": "".join(parts), "loss_spans": loss_spans, **counts}
+
+
+def _tokens(turns: Iterable[_Turn]) -> int:
+    return sum(turn.tokens for turn in turns)
+
+
+def _as_batches(rows: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    return (pa.RecordBatch.from_pylist(list(some), schema) for some in batched(rows, 512))

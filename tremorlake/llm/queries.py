@@ -100,13 +100,8 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every piece of every document with its place in a sequence of 2,048 tokens."""
-    return packing_plan(read_table(spark, data_dir, "documents"))
-
-
-def packing_plan(documents: DataFrame) -> DataFrame:
-    """The packed pieces of ``documents``, with a checksum in place of their ids."""
-    pieces = cut_pieces(documents)
+    """Every piece of every document with its place in a sequence of 2,048 tokens, and a checksum of its ids."""
+    pieces = cut_pieces(read_table(spark, data_dir, "documents"))
     return pack_pieces(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
 
 
@@ -180,7 +175,7 @@ def chat_digests(windows: DataFrame) -> DataFrame:
         for some in batched(conversations, 4_096):
             yield pa.RecordBatch.from_pylist(list(some), schema)
 
-    ordered = windows.repartition("conv_id").sortWithinPartitions("conv_id", "section", "window")
+    ordered = windows.repartition("conv_id").sortWithinPartitions("conv_id", "first_turn")
     return ordered.mapInArrow(digest, from_arrow_schema(schema))
 
 
