@@ -2,6 +2,7 @@ import math
 import os
 import zlib
 from collections import defaultdict
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -60,6 +61,22 @@ def test_every_item_is_packed_once_and_no_later_item_fits_an_earlier_bin(lengths
     assert all(lengths[n] > gap for at, gap in enumerate(gaps) for members in bins[at + 1 :] for n in members)
 
 
+@settings(deadline=None, database=None)
+@given(st.lists(st.integers(1, 20), min_size=1, max_size=40))
+def test_bins_equal_those_of_a_search_through_all_pairs(lengths):
+    waiting, expected = sorted(lengths, reverse=True), []
+    while waiting:
+        members = []
+        while fitting := [length for length in waiting if sum(members) + length <= 20]:
+            members.append(waiting.pop(waiting.index(max(fitting))))
+        while pairs := [p for p in combinations(waiting, 2) if sum(members) < sum(members[:-1]) + sum(p) <= 20]:
+            waiting.append(members.pop())
+            members += [waiting.pop(waiting.index(length)) for length in max(pairs, key=lambda p: (sum(p), min(p)))]
+            members.sort(reverse=True)
+        expected.append(members)
+    assert [[lengths[n] for n in members] for members in best_two_fit(lengths, 20)] == expected
+
+
 def test_sequences_hold_every_document_whole(spark):
     texts, plain = [*ODD_TEXTS, *TRICKY, "a " * 63, "a " * 64, *(prose(n, n) for n in range(30))], tokenizer()
     pieces = {}

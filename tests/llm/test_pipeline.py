@@ -1,7 +1,15 @@
+import os
+
+import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tests.llm.support import ODD_TEXTS, benchmark, documents, prose
+from tests.support import settings
+from tremorlake.llm.documents import lookup_side
+from tremorlake.llm.packing import join_sequences
+from tremorlake.llm.tokens import DEFAULT_TOKENIZER
 
 
 @pytest.fixture
@@ -10,7 +18,7 @@ def data_dir(spark, tmp_path):
     return str(tmp_path)
 
 
-def test_every_stage_takes_effect(spark, data_dir):
+def test_every_stage_takes_effect_whether_decisions_are_broadcast_or_shuffled(spark, data_dir, monkeypatch):
     # The password is made up for the test.
     secret = f"{prose(3, 50)} password: hunter2hunter2"
     texts = [prose(1, 200), "too short", f"{prose(1, 200)} more", f"{prose(2, 50)} {prose(9, 30)}", secret, None]
@@ -25,12 +33,27 @@ def test_every_stage_takes_effect(spark, data_dir):
     assert remaining == [[0, 2, 3, 4], [0, 3, 4], [0, 4], [0, 4]]
     redacted = docs.where("doc_id = 4").first()
     assert redacted.text.endswith("password: [REDACTED]") and redacted.n_chars == len(redacted.text)
-    assert sorted(row.doc_id for row in corpus_pipeline.run(spark, data_dir).collect()) == [0, 4]
+
+    monkeypatch.setattr(lookup_side, "__defaults__", (0,))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        (sequence,) = join_sequences(corpus_pipeline.run(spark, data_dir)).collect()
+    tokenizer = Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/{DEFAULT_TOKENIZER}")
+    kept = dict(docs.select("doc_id", "text").collect())
+    ids = [[*tokenizer.encode(kept.pop(piece.doc_id), add_special_tokens=False).ids, 0] for piece in sequence.pieces]
+    assert not kept and sequence.ids == np.concatenate(ids).astype("<u4").tobytes()
 
 
-@pytest.mark.parametrize(("name", "n_rows"), list(zip(dict(corpus_pipeline.STAGES), [0, 7, 8, 8, None], strict=True)))
-def test_every_stage_takes_odd_rows_and_no_rows(spark, data_dir, name, n_rows):
-    stage, rows = dict(corpus_pipeline.STAGES)[name], documents(spark, ODD_TEXTS[:-1], clashing=True)
-    result = stage(spark, rows, data_dir)
-    assert result.select("doc_id").distinct().count() == (rows.count() if n_rows is None else n_rows)
+@pytest.mark.parametrize(
+    ("name", "ids"),
+    [
+        ("quality_rules", [-1, 9, 9]),
+        ("near_duplicates", [-1, 0, 1, 2, 3, 4, 5, 7, 8, 9]),
+        *((name, [-1, *range(10), 9]) for name in ("decontamination", "secret_redaction", "packing")),
+    ],
+)
+def test_every_stage_takes_odd_rows_and_no_rows(spark, data_dir, name, ids):
+    rows = documents(spark, [*ODD_TEXTS, *[prose(1, 40)] * 3], [*range(10), 9, None], clashing=True)
+    stage = dict(corpus_pipeline.STAGES)[name]
+    result = stage(spark, rows, data_dir).where("piece = 0" if name == "packing" else "true")
+    assert sorted(row[0] for row in result.selectExpr("coalesce(doc_id, -1)").collect()) == ids
     assert stage(spark, rows.limit(0), data_dir).count() == 0

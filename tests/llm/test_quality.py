@@ -19,6 +19,14 @@ def measures_of(text):
     return len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)), n_dup_lines, len(repeated)
 
 
+def passes_every_rule(text):
+    n_words, chars, n_symbols, n_dup_lines, n_repeated = measures_of(text)
+    n_lines = sum(bool(re.search(WORD, line)) for line in text.split("\n"))
+    limits = [(n_repeated, 20, n_words), (n_symbols, 15, chars), (len(re.findall("[0-9]", text)), 50, chars)]
+    limits += [(n_words, 50, chars)] + [(n_dup_lines, 30, n_lines)] * (n_dup_lines > 1)
+    return n_words >= 10 and all(100 * part <= percent * whole for part, percent, whole in limits)
+
+
 def test_measures_equal_brute_force_on_odd_texts(spark):
     texts = [*ODD_TEXTS, "a a a a a a", "x\n \nx\n \nx\r\n#|<", "a b c d e f a b c d e g"]
     judged = by_id(judge_quality(documents(spark, texts, clashing=True), measures=MEASURES))
@@ -72,6 +80,6 @@ def test_the_sample_corpus_keeps_its_good_documents(spark, sample_dir):
     for document in read_rows(sample_dir, "documents"):
         row = judged[document["doc_id"]]
         assert tuple(row[name] for name in MEASURES) == measures_of(document["text"])
-        assert not (row.base_failed and row.kept)
+        assert not (row.base_failed and row.kept) and row.kept == passes_every_rule(document["text"])
     good = [judged[label["doc_id"]] for label in read_rows(sample_dir, "labels") if label["quality"] == 1]
     assert all(row.kept for row in good if not row.base_failed)

@@ -55,6 +55,17 @@ def test_every_further_rule_finds_its_example(spark):
     assert [[span.kind for span in found[n].spans] for n in range(len(EXAMPLES))] == [[kind] for kind in EXAMPLES]
 
 
+def test_all_rules_find_through_the_index_what_a_full_scan_finds(spark):
+    rng = random.Random(2)
+    parts = [" ", " ", "\n", "é", *(cut for e in EXAMPLES.values() for cut in (e, e[:-1], e[1:], e.upper(), e[:6]))]
+    texts = ["".join(rng.choices(parts, k=rng.randrange(8))) for _ in range(400)]
+    found = by_id(find_secrets(documents(spark, texts)))
+    for number, text in enumerate(texts):
+        matches = [(rule, match) for rule in RULES for match in re.finditer(rule.pattern, text, re.A)]
+        spans = [(rule.kind, *match.span(1)) for rule, match in matches if len(match[1]) >= rule.min_length]
+        assert found[number].spans == sorted(spans, key=lambda span: span[1])
+
+
 @pytest.mark.parametrize(
     ("pattern", "clauses"),
     [

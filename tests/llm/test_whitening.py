@@ -83,7 +83,8 @@ def test_odd_rows_far_from_the_origin_equal_a_dense_solution_when_summed_in_a_tr
 
 
 @pytest.mark.parametrize(
-    ("vectors", "n_components"), [([], 0), ([[]], 0), ([[0.5, -0.0], [0.5, 0.001]], 0), ([[1e30, 1.0], [-1e30, 1.0]], 1)]
+    ("vectors", "n_components"),
+    [([], 0), ([[]], 0), ([[0.5, -0.0], [0.5, 0.001]], 0), ([[1e30, 1.0], [-1e30, 1.0]], 1)],
 )
 def test_directions_without_variance_give_no_component(spark, vectors, n_components):
     rows = quantise(embeddings(spark, vectors))

@@ -30,7 +30,8 @@ def cut_pieces(
     """``(doc_id, piece, start, length, ids)``: each document's ids and ``end_id``, cut only if over ``capacity``.
 
     ``ids`` holds little-endian unsigned 32-bit integers, and ``start`` counts the document's ids before them. A null
-    or empty text is its end id alone. Repeated rows are each cut on their own.
+    or empty text is its end id alone. Repeated rows and rows without an id are each cut on their own. Other columns
+    are ignored, whatever their names, and no rows give no pieces.
     """
     encoder = share_encoder(documents.sparkSession, tokenizer_path)
 
@@ -59,7 +60,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, pool_size: i
     """``pieces`` with a ``sequence_id`` and a gapless ``offset`` there. Columns of those names are replaced.
 
     Only ``length`` is read, and it must lie between 1 and ``capacity``. The other columns are stored once and joined
-    to their places afterwards. Every row is placed exactly once, repeated or not.
+    to their places afterwards. Every row is placed exactly once, repeated or not, and no rows give none.
     """
     row = F.struct(*all_columns(pieces.drop("sequence_id", "offset"))).alias("row")
     # Stored numbers are stable, tell repeated rows apart, and spread them over the pools.
@@ -86,8 +87,12 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, pool_size: i
 def pack_documents(
     documents: DataFrame, tokenizer_path: str | None = None, capacity: int = SEQUENCE_TOKENS, end_id: int = 0
 ) -> DataFrame:
+    """The ``join_sequences`` of all documents' packed pieces."""
+    return join_sequences(pack_pieces(cut_pieces(documents, tokenizer_path, capacity, end_id), capacity))
+
+
+def join_sequences(placed: DataFrame) -> DataFrame:
     """One row per training sequence: ``sequence_id``, its ``ids`` as in ``cut_pieces``, and the ``pieces`` in it."""
-    placed = pack_pieces(cut_pieces(documents, tokenizer_path, capacity, end_id), capacity)
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "piece", "length", "ids")))
     sequences = placed.groupBy("sequence_id").agg(parts.alias("parts"))
     ids = F.aggregate(F.col("parts.ids"), F.lit(b""), lambda joined, more: F.concat(joined, more))

@@ -95,14 +95,18 @@ def judge_quality(
 ) -> DataFrame:
     """``doc_id``, the asked ``measures`` of ``Text``, ``kept``, and the rule that ``rejected_by`` names.
 
-    Of several rules that would reject a text, the one that the cascade tries first is named. Every row is judged on
-    its own and on its whole text, repeated or not; a null text counts as empty, and is rejected for too few words.
+    Of several rules that would reject a text, the first of ``rules`` is named, however the cascade is ordered. Every
+    row is judged on its own and on its whole text, repeated or not and with or without an id; a null text counts as
+    empty, and is rejected for too few words. Other columns are ignored, and no rows give no rows.
     """
     cascade = {name: rules[name] for name in plan_cascade(documents, rules, sample_size)}
 
+    def verdict(text: Text) -> str | None:
+        return _first_rejection(text, cascade) and _first_rejection(text, rules)
+
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            rows = [(_first_rejection(t, cascade), *(getattr(t, name) for name in measures)) for t in _texts(batch)]
+            rows = [(verdict(text), *(getattr(text, name) for name in measures)) for text in _texts(batch)]
             verdicts, *values = zip(*rows, strict=True)
             columns = [batch["doc_id"], *(pa.array(v, pa.int64()) for v in values), pa.array(verdicts, pa.string())]
             yield pa.record_batch(columns, ["doc_id", *measures, "rejected_by"])

@@ -69,7 +69,8 @@ def find_secrets(
 
     Places count code points from 0, end exclusive. Spans are ordered by start, then as the rules are listed, and those
     of different rules may overlap. A null or empty text has none. Repeated rows each get their result, and a row
-    without an id is scanned with every rule. ``index`` is a stored ``build_index`` of these documents, if there is one.
+    without an id is scanned with every rule. Other columns are ignored, and no rows give no rows. ``index`` is a stored
+    ``build_index`` of these documents, if there is one.
     """
     return _with_spans(documents.select("doc_id", "text"), rules, index).select("row.doc_id", "spans")
 

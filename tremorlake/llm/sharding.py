@@ -24,6 +24,7 @@ def assign_shards(rows: DataFrame, n_shards: int, size: Column, order: Sequence[
     Shards follow one another in ``order``, nulls first, and each is within one row's size of the mean. Rows that tie
     are ordered by size, and repeated rows take neighbouring places. A null or non-positive size counts as 1. A shard
     is empty only if a single row outweighs it. Every column is carried along, so pass only those that are needed.
+    No rows give no rows.
     """
     if n_shards < 1:
         raise ValueError("there must be at least one shard")
