@@ -10,29 +10,46 @@ from pyspark.sql import functions as F
 
 from tremorlake.llm.decontamination import drop_contaminated
 from tremorlake.llm.near_duplicates import drop_near_duplicates
+from tremorlake.llm.packing import cut_pieces, pack_pieces
 from tremorlake.llm.quality import drop_low_quality
-from tremorlake.llm.queries import packing_plan, read_table
+from tremorlake.llm.queries import read_table
 from tremorlake.llm.secrets import redact_secrets
 from tremorlake.scratch import materialize
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that no quality rule rejects. Null and empty texts go."""
+    """The documents that no quality rule rejects.
+
+    Each row is judged alone on its whole text, so equal texts and repeated rows share one verdict, and a null id plays
+    no part. Null and empty texts go. All columns pass through, whatever their names. No rows give no rows.
+    """
     return drop_low_quality(docs)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents linked by 80% of their five-word shingles, the one with the least id. Texts without words stay."""
+    """Of documents linked by 80% of the five-word shingles of their whole texts, the one with the least id.
+
+    Of rows that share that id, repeated or not, the one with the least text stays. Texts without words, null texts and
+    rows without an id are linked with nothing. All columns pass through, whatever their names. No rows give no rows.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents of whose words less than a twentieth lie in benchmark passages. Texts without words stay."""
+    """The documents of whose words less than a twentieth lie in benchmark passages; exactly a twentieth goes.
+
+    Each row is judged alone on its whole text, repeated or not and with or without an id. Null texts and those without
+    words stay. All columns pass through, whatever their names. No rows give no rows.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every document, with a placeholder for each secret and ``n_chars`` brought up to date. Null texts stay null."""
+    """Every row, repeated or not, with a placeholder for each secret in its whole text and ``n_chars`` up to date.
+
+    Secrets that overlap or tie share one placeholder. Null and empty texts stay as they are, and a null id plays no
+    part. All other columns pass through, whatever their names. No rows give no rows.
+    """
     redacted = redact_secrets(docs)
     if "n_chars" not in docs.columns:
         return redacted
@@ -41,8 +58,13 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every piece of every document with its place in a sequence of 2,048 tokens. A null text is one end token."""
-    return packing_plan(docs)
+    """Every piece of every row, with its token ``ids`` and its place in a sequence of 2,048 tokens.
+
+    ``join_sequences`` makes one row per sequence of them. Longer texts are cut into several pieces, and a null or empty
+    text is one end token. Repeated rows and rows without an id are each packed, and pieces of equal length may change
+    places. Other columns are left behind, whatever their names. No rows give no rows.
+    """
+    return pack_pieces(cut_pieces(docs).withColumn("ids_crc32", F.crc32("ids")))
 
 
 STAGES = [
@@ -55,7 +77,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Applies the stages to the ``documents`` table. Without documents, every stage returns no rows."""
+    """Applies the stages to the ``documents`` table, and returns the packed token ids of what they keep."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
