@@ -20,7 +20,6 @@ from tests.support import (
     hourly,
     lines,
     settings,
-    tuples,
     weather_record,
 )
 from tremorlake.operators.ingest import parse_event_lines

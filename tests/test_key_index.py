@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.support import UNAIDED, Killed, bag, events, failing, feature, frame, settings, spark_work, weather_record
 from tremorlake.operators.enrich import filter_enrichable, skip_enriched
+from tremorlake.plans.compaction import compact_weather_files
 from tremorlake.schemas import WEATHER_RECORD
 from tremorlake.sources.files import Files
 from tremorlake.sources.key_index import KeyIndex, KeySpan
@@ -32,8 +33,8 @@ def indexed(spark, lake):
 
 
 def test_a_batch_neither_lists_nor_parses_the_store(spark, indexed, monkeypatch):
-    listed, entries = [], Files._entries
-    monkeypatch.setattr(Files, "_entries", lambda self, folder: listed.append(folder) or entries(self, folder))
+    listed, listing = [], Files._listing
+    monkeypatch.setattr(Files, "_listing", lambda self, path: listed.append(str(path)) or listing(self, path))
     with failing(DataFrameReader, "json", Killed()):
         write_weather(records(spark, *KEYS[2:]), indexed.weather)
         found = done(spark, indexed, *KEYS[2:], "new_2024-01-17T00-00-00", None)
@@ -50,6 +51,13 @@ def test_a_few_keys_read_only_their_buckets_of_a_busy_day(spark, lake):
     assert work.rows_read < 100_000
 
 
+def test_compaction_leaves_one_file_per_day_and_the_same_keys(spark, indexed):
+    write_weather(records(spark, *KEYS[2:]), indexed.weather)
+    compact_weather_files(spark, indexed.weather)
+    index = KeyIndex(spark, indexed.weather.path)
+    assert index.is_current() and len(index.read().inputFiles()) == 3 and bag(index.read()) == [(key,) for key in KEYS]
+
+
 def test_files_that_another_tool_adds_or_removes_are_noticed(spark, indexed):
     Path(indexed.weather.path, f"{KEYS[2]}.json").write_text('{"latitude": 1.0}')
     next(Path(indexed.weather.path).glob("day-2024-01-15*")).unlink()

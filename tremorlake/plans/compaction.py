@@ -24,6 +24,7 @@ from tremorlake.scratch import materialize, temporary_results
 from tremorlake.sources.appends import Appends
 from tremorlake.sources.files import Files, literal_path, time_stamp
 from tremorlake.sources.followers import unread_files
+from tremorlake.sources.key_index import KeyIndex
 from tremorlake.sources.landing import MERGED_PREFIX, read_landed_files, stored_text
 from tremorlake.sources.swaps import Swaps
 from tremorlake.sources.weather_store import WeatherStore, file_label, key_in_name, label_in_name
@@ -77,7 +78,7 @@ def compact_landing(
 def compact_weather_files(spark: SparkSession, store: WeatherStore, target_bytes: int = TARGET_BYTES) -> int:
     """Merge each day's files of less than half the target, if it has several. Returns how many were replaced.
 
-    A record whose key was only in the name of its file gets it as a member.
+    A record whose key was only in the name of its file gets it as a member. The key index is merged as well.
     """
     store.recover(spark)
     stamp, old = time_stamp(), _small_weather_files(Files(spark, store.path).sizes(store.path), target_bytes)
@@ -89,6 +90,7 @@ def compact_weather_files(spark: SparkSession, store: WeatherStore, target_bytes
     if old:
         text = spark.read.text([literal_path(f"{store.path}/{name}") for name in old])
         store.replace_files(spark, old, partial(_write_merged, _labelled_records(text), target_bytes), final_name)
+    KeyIndex(spark, store.path).compact()
     log.info("merged %d files in %s", len(old), store.path)
     return len(old)
 

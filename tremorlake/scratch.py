@@ -45,12 +45,13 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None, rows_per_fi
 
 
 def materialize_observed(
-    rows: DataFrame, totals: Mapping[str, Column], rows_per_file: int = 0
+    rows: DataFrame, totals: Mapping[str, Column], reader: SparkSession | None = None, rows_per_file: int = 0
 ) -> tuple[DataFrame, dict[str, Any]]:
     """``materialize``, with aggregates of bounded size that the writing tasks compute, so that they cost no job."""
     observation = Observation()
-    observed = rows.observe(observation, *[total.alias(name) for name, total in totals.items()])
-    return materialize(observed, rows_per_file=rows_per_file), observation.get
+    if totals:
+        rows = rows.observe(observation, *[total.alias(name) for name, total in totals.items()])
+    return materialize(rows, reader, rows_per_file), observation.get if totals else {}
 
 
 @contextmanager

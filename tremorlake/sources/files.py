@@ -54,12 +54,14 @@ class Files:
 
     def sizes(self, folder: str) -> dict[str, int]:
         """The bytes of every data file below a folder, by relative path."""
-        found = {}
-        for name, status in self._entries(folder).items():
-            if status.isDirectory():
-                found |= {f"{name}/{inner}": size for inner, size in self.sizes(f"{folder}/{name}").items()}
-            else:
-                found[name] = status.getLen()
+        found, waiting = {}, [("", self._path(folder))] if self.exists(folder) else []
+        while waiting:
+            prefix, path = waiting.pop()
+            for name, status in self._listing(path).items():
+                if status.isDirectory():
+                    waiting.append((f"{prefix}{name}/", status.getPath()))
+                else:
+                    found[prefix + name] = status.getLen()
         return found
 
     def changed_at(self, folder: str) -> int | None:
@@ -68,13 +70,14 @@ class Files:
         return self._system.getFileStatus(self._path(folder)).getModificationTime() if is_timed else None
 
     def move(self, source: str, target: str) -> None:
-        self.make_folder(target.rpartition("/")[0])
+        """Into a folder that exists."""
         if not self._system.rename(self._path(source), self._path(target)):
             raise OSError(f"could not move {source} to {target}")
 
     def move_all(self, moves: Sequence[tuple[str, str]]) -> None:
         """Several at a time, since an object store copies each file. After a failure, none is still under way."""
         with ThreadPoolExecutor(_MOVES_AT_ONCE) as pool:
+            list(pool.map(self.make_folder, {target.rpartition("/")[0] for _, target in moves}))
             for started in [pool.submit(self.move, *move) for move in moves]:
                 started.result()
 
@@ -126,7 +129,8 @@ class Files:
             stream.close()
 
     def _entries(self, folder: str) -> dict[str, Any]:
-        if not self.exists(folder):
-            return {}
-        listing = {status.getPath().getName(): status for status in self._system.listStatus(self._path(folder))}
-        return {name: listing[name] for name in sorted(listing) if not name.startswith(("_", "."))}
+        return self._listing(self._path(folder)) if self.exists(folder) else {}
+
+    def _listing(self, path: Any) -> dict[str, Any]:
+        statuses = {status.getPath().getName(): status for status in self._system.listStatus(path)}
+        return {name: statuses[name] for name in sorted(statuses) if not name.startswith(("_", "."))}

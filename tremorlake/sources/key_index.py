@@ -6,6 +6,7 @@ Object stores don't keep that time, so there it must be rebuilt on request.
 """
 
 import json
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -17,11 +18,14 @@ from pyspark.sql import functions as F
 from tremorlake.functions.buckets import bucket_of, in_buckets
 from tremorlake.functions.events import day_of_key
 from tremorlake.schemas import DATE, INT, TEXT, record
+from tremorlake.scratch import materialize, temporary_results
 from tremorlake.sources.files import Files
-from tremorlake.sources.folder import Dates, Folder
+from tremorlake.sources.folder import Dates, Folder, partition_dates
 
 INDEX_FOLDER = "_keys"
 
+_SMALL_FILE_BYTES = 1 << 20
+
 
 @dataclass(frozen=True)
 class KeySpan:
@@ -38,12 +42,12 @@ class KeySpan:
         return {
             "days": F.collect_set(F.when(has_key, F.struct(_key_day()))),
             "buckets": F.collect_set(F.when(has_key, bucket_of("enrichment_key"))),
-            "rows": F.count_if(has_key),
+            "keyed_rows": F.count_if(has_key),
         }
 
     @classmethod
     def from_totals(cls, totals: Mapping[str, Any]) -> Self:
-        return cls({day for (day,) in totals["days"]}, totals["buckets"], totals["rows"])
+        return cls({day for (day,) in totals["days"]}, totals["buckets"], totals["keyed_rows"])
 
     @classmethod
     def of(cls, keyed: DataFrame) -> Self:
@@ -71,6 +75,17 @@ class KeyIndex:
         self._folder.overwrite(_entries(records))
         self._mark_current()
 
+    def compact(self) -> None:
+        """Merge the files of each day that has several small ones. After a stop the index is built anew."""
+        sizes = self._files.sizes(self._folder.path)
+        small = Counter(name.partition("/")[0] for name, size in sizes.items() if size < _SMALL_FILE_BYTES)
+        if (days := partition_dates(day for day, files in small.items() if files > 1)) and self.is_current():
+            with temporary_results(self._spark):
+                entries = materialize(self._folder.read(self._spark, days))
+                self._files.write_text(self._note, "")
+                self._folder.overwrite_dates(entries)
+            self._mark_current()
+
     def write_files(self, records: DataFrame, path: str) -> None:
         """Store the entries of new records at ``path``, to be moved in with them."""
         self._folder.write_files(_entries(records), path)
@@ -78,7 +93,7 @@ class KeyIndex:
     @contextmanager
     def following_changes(self) -> Iterator[bool]:
         """For a block that changes the store and keeps a current index right. Tells it whether there is one."""
-        was_current = self.is_current()
+        was_current = not self._files.exists(self._store_path) or self.is_current()
         yield was_current
         if was_current:
             self._mark_current()

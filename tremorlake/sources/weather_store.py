@@ -32,7 +32,7 @@ _ONE_RECORD = rf".*_(?={_DAY}T\d\d-\d\d-\d\d\.json$)"
 
 @dataclass(frozen=True)
 class WeatherStore(Folder):
-    """A flat folder whose files are named by the day of their keys, with a ``KeyIndex`` once that has been needed."""
+    """A flat folder whose files are named by the day of their keys, with a ``KeyIndex`` inside."""
 
     def append(self, rows: DataFrame, batch_id: str | None = None) -> bool:
         """Add records and, in the same commit, their keys to the index. They are read twice, so should be stored."""
@@ -42,7 +42,7 @@ class WeatherStore(Folder):
 
             def write(path: str) -> None:
                 keys = [partial(index.write_files, rows, f"{path}/keys")] if is_indexed else []
-                run_together(spark, partial(self.write_files, rows, f"{path}/records"), *keys)
+                run_together(spark, partial(self._write_by_day, rows, f"{path}/records"), *keys)
 
             self.swaps(spark).settle()
             return self.appends(spark).add(batch_id, write, _final_path)
@@ -53,7 +53,7 @@ class WeatherStore(Folder):
         if file_names is None:
             self._require_only_own_files(spark)
             file_names = Files(spark, self.path).names(self.path)
-        self.replace_files(spark, file_names, partial(self.write_files, rows), _flat_name)
+        self.replace_files(spark, file_names, partial(self._write_by_day, rows), _flat_name)
 
     def replace_files(self, spark: SparkSession, old: Collection[str], write: Write, rename: Rename) -> None:
         """Swap files for others that hold the same keys, which leaves the index right."""
@@ -61,7 +61,7 @@ class WeatherStore(Folder):
         with KeyIndex(spark, self.path).following_changes():
             self.swaps(spark).replace(old, write, rename)
 
-    def write_files(self, rows: DataFrame, path: str) -> None:
+    def _write_by_day(self, rows: DataFrame, path: str) -> None:
         dated = rows.select(*self.schema.names, file_label().alias("day")).hint("rebalance", "day")
         self._writer(dated).partitionBy("day").save(path)
 

@@ -1,13 +1,13 @@
 """What all streams share: a checkpoint, a trigger, and a handler that may see a micro-batch twice."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tremorlake.scratch import materialize, temporary_results
+from tremorlake.scratch import materialize_observed, temporary_results
 
 BUFFER_INTERVAL = timedelta(seconds=60)
 
@@ -24,19 +24,24 @@ class Schedule:
 
 
 def start_batches(
-    stream: DataFrame, handle: Callable[[DataFrame, str], None], schedule: Schedule, output_mode: str = "append"
+    stream: DataFrame,
+    handle: Callable[..., None],
+    schedule: Schedule,
+    output_mode: str = "append",
+    totals: Mapping[str, Column] | None = None,
 ) -> StreamingQuery:
     """Call ``handle(rows, batch_name)`` for each micro-batch. A replayed batch has the same rows and name.
 
     The rows are stored first. The handler can then read them several times, and does so in the stream's own session,
-    where adaptive execution stays on.
+    where adaptive execution stays on. Any ``totals`` are observed during that write, and passed to it by name.
     """
     spark = stream.sparkSession
 
     def run(batch: DataFrame, number: int) -> None:
         stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         with temporary_results(spark):
-            handle(materialize(batch, reader=spark), f"{stream_id}-{number}")
+            rows, observed = materialize_observed(batch, totals or {}, reader=spark)
+            handle(rows, f"{stream_id}-{number}", **observed)
 
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", schedule.checkpoint)
     return writer.foreachBatch(run).trigger(**schedule.trigger()).start()

@@ -2,9 +2,9 @@
 
 from collections.abc import Callable
 from datetime import date
+from typing import Any
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tremorlake.operators.enrich import (
@@ -36,10 +36,10 @@ def incremental_enrichment(
     """
     keyed = filter_enrichable(events).select("delivery_id", *LOOKED_UP)
 
-    def enrich(rows: DataFrame, _: str) -> None:
-        day, span = today(), KeySpan.of(rows)
+    def enrich(rows: DataFrame, _: str, **totals: Any) -> None:
+        day, span = today(), KeySpan.from_totals(totals)
         waiting = skip_enriched(rows, settled_keys(rows.sparkSession, store)(span))
         matches = match_weather(waiting, service_on(day), day, span.rows)
         write_weather(materialize(weather_records(matches, keep="first")), store)
 
-    return start_batches(keyed, enrich, schedule)
+    return start_batches(keyed, enrich, schedule, totals=KeySpan.totals())
