@@ -1,5 +1,6 @@
 """Monitoring and audit reports on a few made-up rows, with every expected value worked out by hand."""
 
+import json
 import math
 from datetime import date, timedelta
 
@@ -180,3 +181,92 @@ def test_redelivery_profile(report):
     raw.append({**raw[2], "delivery_id": 9, "arrived_at": at("2024-02-01")})
     columns = "deliveries", "new_events", "revisions", "repeats", "outdated"
     assert bag(report("redelivery_profile", raw_quakes=raw), *columns) == [(1, 0, 0, 1, 0), (5, 1, 1, 1, 2)]
+
+
+def test_orphan_weather_records(report):
+    raw = deliveries([feature("a", position=None), feature(None), feature("untimed", None)])
+    texts = [json.dumps(feature("landed")), json.dumps(feature("cut"))[:-1]]
+    landed = [{"line_id": n, "arrived_at": NOW, "line": text} for n, text in enumerate(texts)]
+    records = [weather_record(f"{name}_2024-01-15T10-59-59") for name in ("a", "A", "unknown", "landed", "cut")]
+    found = report("orphan_weather_records", raw_quakes=raw, raw_lines=landed, weather_records=records)
+    assert bag(found, "enrichment_key") == [("A_2024-01-15T10-59-59",), ("cut_2024-01-15T10-59-59",)]
+
+
+def test_flatten_hourly_readings(report):
+    series = hourly([HOURS[0], f"{HOURS[1]}Z"], [0.0, 1.5, 2.5])
+    answers = [archive_answer(series), archive_answer(series, http_status=500), archive_answer(None)]
+    found = report("flatten_hourly_readings", weather_responses=answers)
+    assert bag(found, "position", "reading_time", "temperature_2m", "wind_speed_10m", "complete") == [
+        (0, at("2024-01-15 09:00"), 0.0, 1.0, True),
+        (1, None, 1.5, 1.0, False),
+        (2, None, 2.5, None, False),
+    ]
+
+
+def test_daily_mean_repeat_bias(report):
+    magnitudes = [("a", 1.0), ("a", 1.0), ("a", 4.0), ("A", 6.0), ("A", None), (None, 9.0)]
+    rows = [layer_row(name, magnitude=magnitude) for name, magnitude in magnitudes]
+    assert tuples(report("daily_mean_repeat_bias", gold_quakes=rows)) == [(DAY, 4, 2, 3.0, 4.25, 3)]
+
+
+def test_magnitude_by_time_bucket(report):
+    times = {"2024-01-15 10:14:59": 1.0, "2024-01-15 10:15:00": None, "2024-01-15 12:00:00": 4.0, None: 9.0}
+    rows = [layer_row(time=time, magnitude=magnitude) for time, magnitude in times.items()]
+    noon = (at("2024-01-15 12:00"), 1, 4.0, 4.0)
+    assert bag(report("magnitude_by_time_bucket", gold_quakes=rows)) == [
+        *[(15, at("2024-01-15 10:00"), 1, 1.0, 1.0), (15, at("2024-01-15 10:15"), 1, None, None), (15, *noon)],
+        *[(60, at("2024-01-15 10:00"), 2, 1.0, 1.0), (60, *noon)],
+        *[(360, at("2024-01-15 06:00"), 2, 1.0, 1.0), (360, *noon)],
+        # Weeks start on a Thursday, as 1970 did.
+        *[(1_440, at("2024-01-15"), 3, 2.5, 4.0), (10_080, at("2024-01-11"), 3, 2.5, 4.0)],
+    ]
+
+
+def test_magnitude_by_temperature_band(report):
+    pairs = [(-0.1, 7.0), (0.0, 1.0), (4.9, 1.0), (2.0, 4.0), (2.0, None), (None, 3.0)]
+    rows = [layer_row(temperature_2m=temperature, magnitude=magnitude) for temperature, magnitude in pairs]
+    cold, mild = tuples(report("magnitude_by_temperature_band", gold_quakes=[*rows, layer_row(time="2023-12-31")]))
+    assert cold == (-5, 1, 7.0, 7.0, 7.0, 7.0, None) and mild == pytest.approx((0, 3, 2, 1, 3.4, 4, math.sqrt(3)))
+
+
+def test_weather_before_quake(report):
+    hours = [f"2024-01-15T{hour:02}:00" for hour in (4, 5, 7, 10, 11)]
+    older = archive_answer(hourly(hours, [50.0, None, 50.0, 6.0, 50.0], wind_speed_10m=[9.0, 3.0]))
+    newer = archive_answer(hourly([hours[2]] * 2, [2.0, 50.0], relative_humidity_2m=[0.5, 0.1]), response_id=2)
+    raw = deliveries([feature(time="2024-01-15 10:00"), feature(position=(1.0, 2.0))])
+    found = report("weather_before_quake", raw_quakes=raw, weather_responses=[older, newer])
+    assert tuples(found) == [(0, 3, 4.0, 2.0, 6.0, 0.5, 3.0)]
+
+
+def test_weather_coverage_by_day(report):
+    raw = [feature("a"), feature("a"), feature("b", position=(20.115, 10.455)), feature("a", position=(20.125, 10.456))]
+    tables = {"raw_quakes": deliveries([*raw, feature(time=-500)]), "weather_records": [weather_record()]}
+    assert bag(report("weather_coverage_by_day", **tables)) == [(date(1970, 1, 1), 1, 0, 0, 1), (DAY, 4, 2, 1, 1)]
+
+
+def test_join_fanout_by_cell_day(report):
+    raw = deliveries([feature("a"), feature("a"), feature(None), *[feature("b", position=(1.0, 2.0))] * 2])
+    records = [*map(weather_record, "12"), weather_record("3", "junk"), weather_record("4", position=(1.0, 2.0))]
+    found = report("join_fanout_by_cell_day", raw_quakes=raw, weather_records=records)
+    assert tuples(found) == [(DAY, 10.46, 20.12, 3, 2, 1, 6, 0.75)]
+
+
+def test_late_arrival_profile(report):
+    times = ["2024-01-31 00:00:00.500", "2024-01-30", "2024-01-29 23:00", "2024-01-29 22:00", 0, None]
+    (found,) = tuples(report("late_arrival_profile", raw_quakes=deliveries([feature(time=time) for time in times])))
+    assert found[:4] == (NOW.date(), 4, 2, 1) and found[4:] == pytest.approx((88_200, 93_060, 93_600))
+
+
+def test_weather_magnitude_correlation(report):
+    values = [("a", 0.0, 1.0), ("a", 0.0, 1.0), ("b", 0.0, 2.0), ("c", 3.0, 6.0)]
+    rows = [layer_row(name, temperature_2m=t, magnitude=m, wind_speed_10m=None) for name, t, m in values]
+    humidity, temperature, wind = bag(report("weather_magnitude_correlation", gold_quakes=rows))
+    assert temperature[1:] == pytest.approx((3, 9 / math.sqrt(6 * 14), math.sqrt(3) / 2))
+    assert (humidity[1:], wind[1:]) == ((3, None, None), (0, None, None))
+
+
+def test_approx_busiest_locations(report):
+    counts = {"Town": 1_990, "town": 5, "": 4, "Town ": 1, None: 50}
+    rows = [layer_row(location=place) for place, count in counts.items() for _ in range(count)]
+    found = bag(report("approx_busiest_locations", gold_quakes=rows))
+    assert found == [("", 4, 2_000), ("Town", 1_990, 2_000), ("town", 5, 2_000)]

@@ -1,6 +1,7 @@
 """Gold that follows revisions from run to run, and gold that a stream fills."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import (
     NOW,
@@ -14,6 +15,7 @@ from tests.support import (
     frame,
     hourly,
     lines,
+    spark_work,
     weather_record,
 )
 from tremorlake.operators.ingest import extract_event_fields
@@ -67,6 +69,17 @@ def test_revisions_move_and_withdraw_rows_once_even_after_a_stop(spark, lake, ow
     assert data_files(f"{lake.gold.folder.path}/quake_date=2024-01-14") == untouched
 
 
+def test_a_run_reads_only_the_buckets_of_its_own_events(spark, lake):
+    events, records = history(spark)
+    crowd = events.where("delivery_id = 2").withColumn("id", F.explode(F.sequence(F.lit(1), F.lit(200_000))))
+    events, sync = events.union(crowd.withColumn("id", F.col("id").cast("string"))), GoldSync(lake.gold, lake.derived)
+    inputs = events.where("delivery_id < 5"), records.where("enrichment_key != '14'")
+    sync.run(*inputs, FIRST_RUN)
+    with spark_work(spark) as work:
+        sync.run(*inputs, SECOND_RUN)
+    assert work.rows_read < 150_000 and lake.gold.read(spark).count() == 3
+
+
 def test_a_new_record_also_pairs_with_earlier_lines_once_even_after_a_stop(spark, lake):
     service = RecordedWeather(frame(spark, [archive_answer(hourly(["2024-01-15T10:00"], [7.5]))], WEATHER_RESPONSE))
     # The first line's lookup fails. The next batch brings a neighbour in its cell, twice, and a broken line.
