@@ -33,11 +33,12 @@ MAX_WORDS = 3
 ABSORBED_PERCENT = 50
 PHRASES_PER_LANGUAGE = 2_000
 UNKNOWN_LANGUAGE = "und"
-BLOCK_BYTES = 12 << 20
+BLOCK_BYTES = 8 << 20
 
 _PIECE_ENDS = b".,;:!?\x0a\x0b\x0c\x0d"
 _WORD_BYTES = rb"[^\x20\x09" + _PIECE_ENDS + rb"]"
 _GROUPS_PER_TASK = 1_000_000
+_LISTS_MERGED_AT_ONCE = 8
 _SCORE_SCALE = 1_000_000
 
 
@@ -51,11 +52,14 @@ class Collocations:
     def top(self, per_language: int = PHRASES_PER_LANGUAGE) -> DataFrame:
         """Each language's first phrases with their ``rank``: by falling score, falling count, and then UTF-8 order.
 
-        Every task's own best are chosen first, so no language is gathered whole.
+        The best of many shares are chosen first and then merged a few at a time, so no language is gathered whole.
         """
-        order, dealt = [F.desc("score"), F.desc("count"), "phrase"], with_share(self.phrases, "phrase")
-        best = top_per_key(dealt, ["lang", "share"], order, per_language).drop("share", "rank")
-        return top_per_key(best, ["lang"], order, per_language).join(self.languages, "lang")
+        order, best = [F.desc("score"), F.desc("count"), "phrase"], with_share(self.phrases, "phrase")
+        shares = int(best.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        while shares > 1:
+            best, shares = top_per_key(best, ["lang", "share"], order, per_language), shares // _LISTS_MERGED_AT_ONCE
+            best = best.withColumn("share", F.col("share") % max(shares, 1))
+        return top_per_key(best.drop("share"), ["lang"], order, per_language).join(self.languages, "lang")
 
 
 def mine_collocations(
@@ -145,6 +149,8 @@ def _block(
     counts = pa.array(np.bincount(groups), pa.int32())
     columns = {"left": lefts.take(codes >> 32), "right": rights.take(codes & 0xFFFFFFFF), "count": counts}
     packed = pa.array([_Occurrences(places, groups).pack()])
+    # Arrow would keep the pages of its hash tables, and the worker outlives this job.
+    pa.default_memory_pool().release_unused()
     return {"occurrences": packed, **{name: _one_list(values) for name, values in columns.items()}}
 
 
@@ -191,8 +197,8 @@ def _split_pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 def _frequent_groups(relation: _Relation, min_count: int) -> DataFrame:
     """Each ``group`` of each ``block`` whose phrase is frequent, with that phrase's ``number``.
 
-    One of a phrase's rows also holds its parts and its ``count`` over all blocks. Groups cross the shuffle as one row of
-    arrays per block and task, which takes less than half the space of a row each.
+    One of a phrase's rows also holds its parts and its ``count`` over all blocks. Groups cross the shuffle as one row
+    of arrays per block and task, which takes less than half the space of a row each.
     """
     n_tasks, kind = relation.n_tasks, relation.blocks.schema["left"].dataType.simpleString()
 
