@@ -1,6 +1,7 @@
 """Merging the small files of the raw layer and the weather store, and the streams that follow the raw layer."""
 
 import json
+import math
 from collections import defaultdict
 from datetime import timedelta
 from pathlib import Path
@@ -134,7 +135,7 @@ def test_in_a_stream_the_first_delivery_of_a_file_wins_whatever_its_text(spark,
 
 
 def test_a_hundred_batches_of_weather_become_a_few_files_with_the_same_records(spark, lake):
-    store, unnamed = lake.weather, weather_record(None) | {"unforeseen": [1]}
+    store, unnamed = lake.weather, weather_record(None) | {"unforeseen": [1], "wind_speed_10m": math.inf}
     for number in range(100):
         day = f"2024-01-{15 + number % 2}"
         text = json.dumps(weather_record(f"{number}_{day}T10-00-00", f"{day}T10:00:00"))

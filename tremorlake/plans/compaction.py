@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tremorlake.functions.binding import computed_once
-from tremorlake.functions.json_values import is_json_object
 from tremorlake.functions.scan_order import total_before
 from tremorlake.schemas import TEXT, record
 from tremorlake.scratch import materialize, temporary_results
@@ -122,7 +121,9 @@ def _with_key(line: Column, key: Column) -> Column:
     member, opened = key.alias("enrichment_key"), F.regexp_replace(line, r"\s*\}\s*\z", "")
     comma = F.when(opened.endswith("{"), "").otherwise(",")
     extended = F.concat(opened, comma, F.substr(F.to_json(F.struct(member)), F.lit(2)))
-    return F.when(is_json_object(line), extended).otherwise(F.to_json(F.struct(member, line.alias("unreadable"))))
+    is_readable = F.from_json(extended, record(enrichment_key=TEXT))["enrichment_key"] == key
+    wrapped = F.to_json(F.struct(member, line.alias("unreadable")))
+    return F.when(is_readable & (opened != line), extended).otherwise(wrapped)
 
 
 def _write_merged(lines: DataFrame, target_bytes: int, path: str) -> None:

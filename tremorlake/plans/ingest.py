@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tremorlake.functions.times import TimeRange, as_utc
 from tremorlake.lake import Lake
 from tremorlake.operators.ingest import FAILED, LANDED, NO_EVENTS, explode_features, triage_lines
-from tremorlake.scratch import materialize
+from tremorlake.scratch import materialize, materialize_observed
 from tremorlake.sources.feed import EventFeed, read_event_feed
 from tremorlake.sources.folder import Folder, dates_in
 from tremorlake.sources.landing import write_landing
@@ -33,13 +33,14 @@ class Fetched:
 def features_of_responses(responses: DataFrame) -> Fetched:
     """The features of logged feed responses. A failed or malformed response gives none and is reported."""
     columns = responses.select("fetch_id", F.col("fetched_at").alias("arrived_at"), "http_status", "body")
-    elements = materialize(explode_features(columns, keep_empty=True))
-    counts = dict(elements.groupBy("status_code").count().collect())
-    if counts.get(FAILED):
-        log.warning("%d feed responses failed or were malformed and land nothing", counts[FAILED])
+    statuses = {"feature_count": LANDED, "empty_responses": NO_EVENTS, "failed_responses": FAILED}
+    totals = {name: F.count_if(F.col("status_code") == status) for name, status in statuses.items()}
+    elements, counts = materialize_observed(explode_features(columns, keep_empty=True), totals)
     landed = elements.where(F.col("status_code") == LANDED)
-    features = landed.withColumn("delivery_id", F.struct("fetch_id", "position"))
-    return Fetched(features, counts.get(LANDED, 0), counts.get(NO_EVENTS, 0), counts.get(FAILED, 0))
+    fetched = Fetched(landed.withColumn("delivery_id", F.struct("fetch_id", "position")), **counts)
+    if fetched.failed_responses:
+        log.warning("%d feed responses failed or were malformed and land nothing", fetched.failed_responses)
+    return fetched
 
 
 def features_of_range(spark: SparkSession, feed: EventFeed, time_range: TimeRange, now: datetime) -> Fetched:

@@ -1,15 +1,18 @@
 """The feed and the raw layer."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tremorlake.functions.times import utc_date
 from tremorlake.operators import ingest, monitoring
 from tremorlake.plans.compaction import compact_landing
 from tremorlake.plans.ingest import features_of_responses, land, parse_landing
-from tremorlake.queries.replay import new_lake, restore
-from tremorlake.sources.landing import read_landing
+from tremorlake.queries.replay import new_lake
+from tremorlake.sources.landing import read_landing, write_landing
 from tremorlake.sources.snapshot import Snapshot
 
+_LANDED_FILES = 50
+
 
 def ingest_feed_to_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land every feature of the logged feed responses as a JSON line, and list the lines."""
@@ -35,8 +38,9 @@ def parse_landed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compact_landing_files(spark: SparkSession, data_dir: str, target_bytes: int = 1 << 20) -> DataFrame:
-    """Merge each date's landed files into files of about ``target_bytes``, and list every line with its new place."""
-    lake = restore(Snapshot(spark, data_dir), ["landing"])
+    """Land the lines in many files, merge those up to ``target_bytes``, and list every line with its new place."""
+    lake, lines = new_lake(spark), Snapshot(spark, data_dir).lines()
+    write_landing(lines, lake.landing, lines_per_file=lines.count() // _LANDED_FILES + 1)
     compact_landing(spark, lake.landing, target_bytes)
     return monitoring.line_places(read_landing(spark, lake.landing))
 

@@ -24,27 +24,29 @@ BATCH_BYTES = 16 << 30
 # Merged files are named so, and then by their time stamp, which sorts them before all that lands later.
 MERGED_PREFIX = "0-merged-"
 
-_STAGED_NAME = re.compile(r"ingest_date=(\d+)-(\d\d)-(\d\d)/part-(\d+)-(.+)\.txt")
+_STAGED_NAME = re.compile(r"ingest_date=(\d+)-(\d\d)-(\d\d)/part-(\d+)-(.+)\.c(\d+)\.txt")
 _DATE_IN_PATH = r".*/(\d{4}/\d\d/\d\d)/"
 
 # Readers drop a byte-order mark that opens a file, so the marks that open a line are stored doubled.
 _MARK = "\ufeff"
 
 
-def write_landing(lines: DataFrame, path: str, batch_id: str | None = None) -> bool:
+def write_landing(lines: DataFrame, path: str, batch_id: str | None = None, lines_per_file: int = 0) -> bool:
     """Append ``(delivery_id, arrived_at, line)`` rows, neither checked nor deduplicated; a ``batch_id`` only once.
 
-    Range partitioning spreads a busy date over many tasks and numbers their files in delivery order.
+    Range partitioning spreads a busy date over many tasks and numbers their files in delivery order. By default a
+    task writes one file per date.
     """
     spark, order = lines.sparkSession, ["ingest_date", "delivery_id"]
     text = stored_text(F.col("line")).alias("line")
     dated = lines.select(utc_date("arrived_at").alias("ingest_date"), "delivery_id", text)
     ordered = dated.repartitionByRange(*order).sortWithinPartitions(*order).drop("delivery_id")
-    writer, stamp = ordered.write.partitionBy("ingest_date").option("compression", "none"), time_stamp()
+    writer = ordered.write.partitionBy("ingest_date").options(compression="none", maxRecordsPerFile=lines_per_file)
+    stamp = time_stamp()
 
     def final_name(staged: str) -> str:
-        year, month, day, part, suffix = _STAGED_NAME.fullmatch(staged).groups()
-        return f"{year}/{month}/{day}/events-{stamp}-{part:0>9}-{suffix}.json"
+        year, month, day, task, job, number = _STAGED_NAME.fullmatch(staged).groups()
+        return f"{year}/{month}/{day}/events-{stamp}-{task:0>9}-{number:0>9}-{job}.json"
 
     return Appends(spark, path).add(batch_id, writer.text, final_name)
 
