@@ -31,6 +31,7 @@ from tremorlake.functions.times import (
     utc_date,
 )
 from tremorlake.operators.keyed import (
+    broadcast_if_few,
     greatest_per_key,
     join_null_safe,
     join_spread,
@@ -51,8 +52,6 @@ REQUEST_KEY = ("source", "latitude", "longitude", "start_date")
 UNUSABLE_OUTCOMES = ("malformed", "invalid")
 LOOKUP_OUTCOMES = ("lookup_failed", "no_match", "incomplete", "enriched")
 
-BROADCAST_REQUESTS = 200_000
-
 
 class WeatherService(Protocol):
     def respond(self, requests: DataFrame) -> DataFrame:
@@ -74,9 +73,10 @@ def filter_enrichable(events: DataFrame) -> DataFrame:
     return events.where(has_position() & has_time()).withColumn("enrichment_key", enrichment_key())
 
 
-def skip_enriched(events: DataFrame, done_keys: DataFrame) -> DataFrame:
+def skip_enriched(events: DataFrame, done_keys: DataFrame, row_count: int | None = None) -> DataFrame:
     """The keyed events that have no stored record yet. The deliveries of one key are never gathered in one task."""
-    return join_spread(events, done_keys.select("enrichment_key"), "enrichment_key", "delivery_id", "left_anti")
+    key = "enrichment_key"
+    return join_spread(events, done_keys.select(key), key, "delivery_id", "left_anti", row_count)
 
 
 def route_requests(events: DataFrame, today: date) -> DataFrame:
@@ -122,14 +122,12 @@ def lookup_weather(
     rows = with_share(routed, spread_by).withColumn("hour", time_bucket(time, HOUR))
     responses = service.respond(distinct_requests(rows))
     asked = rows.groupBy(*REQUEST_KEY, "hour").agg(F.collect_set("share").alias("share"))
-    answered = with_response_ids(asked, responses).dropna(subset="response_id")
-    if row_count is not None and row_count <= BROADCAST_REQUESTS:
-        answered = F.broadcast(answered)
+    answered = broadcast_if_few(with_response_ids(asked, responses).dropna(subset="response_id"), row_count)
 
     answer = [*REQUEST_KEY, "response_id"]
     series = join_null_safe(by_request(responses).select(*answer, "hourly"), answered, answer)
     matches = match_nearest_hour(series, F.col("hour")).withColumn("share", F.explode("share"))
-    matched = join_null_safe(rows, matches, [*REQUEST_KEY, "hour", "share"], "left")
+    matched = join_null_safe(rows, broadcast_if_few(matches, row_count), [*REQUEST_KEY, "hour", "share"], "left")
     return matched.fillna(False, ["aligned"]).drop("hour", "share")
 
 

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from tremorlake.scratch import materialize
 
+BROADCAST_ROWS = 200_000
+
 
 def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Column | str, *totals: Column) -> DataFrame:
     """Each key's row with the greatest non-null ``order``, plus any other aggregates.
@@ -69,16 +71,23 @@ def join_salted(
     return left.join(salted(repeated, F.explode(F.sequence(F.lit(0), parts - 1))), [*keys, "salt"]).drop("salt")
 
 
-def join_spread(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
+def join_spread(
+    rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, how: str = "inner", row_count: int | None = None
+) -> DataFrame:
     """Join ``rows`` to a table with few rows per key, without gathering the rows of any key in one task.
 
     The rows are dealt into shares by ``spread_by``, and a key's entry goes to each share that asks for it. They are
-    read twice, so they should be stored or cheap to compute.
+    read twice, so they should be stored or cheap to compute. If ``row_count`` is small, neither side is shuffled.
     """
     dealt = with_share(rows, spread_by)
     asked = dealt.groupBy(key).agg(F.collect_set("share").alias("share"))
-    found = lookup.join(asked, key).withColumn("share", F.explode("share"))
-    return dealt.join(found, [key, "share"], how).drop("share")
+    found = lookup.join(broadcast_if_few(asked, row_count), key).withColumn("share", F.explode("share"))
+    return dealt.join(broadcast_if_few(found, row_count), [key, "share"], how).drop("share")
+
+
+def broadcast_if_few(narrow: DataFrame, most_rows: int | None) -> DataFrame:
+    """Mark narrow rows for a broadcast if a count shows that there are at most ``BROADCAST_ROWS``."""
+    return F.broadcast(narrow) if most_rows is not None and most_rows <= BROADCAST_ROWS else narrow
 
 
 def with_share(rows: DataFrame, spread_by: str) -> DataFrame:

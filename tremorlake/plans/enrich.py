@@ -75,7 +75,7 @@ def look_up(
     totals = KeySpan.totals() | enrich.enrichment_summary(enrich.UNUSABLE_OUTCOMES)
     keyed, seen = materialize_observed(enrich.keyed_deliveries(events), totals)
     span, usable = KeySpan.from_totals(seen), F.col("enrichment_key").isNotNull()
-    waiting = enrich.skip_enriched(keyed.where(usable), done_keys_in(span))
+    waiting = enrich.skip_enriched(keyed.where(usable), done_keys_in(span), span.rows)
     matches = enrich.with_outcomes(enrich.match_weather(waiting, service, today, span.rows))
     matches, counts = materialize_observed(matches, enrich.enrichment_summary(enrich.LOOKUP_OUTCOMES))
 

@@ -38,7 +38,7 @@ def incremental_enrichment(
 
     def enrich(rows: DataFrame, _: str, **totals: Any) -> None:
         day, span = today(), KeySpan.from_totals(totals)
-        waiting = skip_enriched(rows, settled_keys(rows.sparkSession, store)(span))
+        waiting = skip_enriched(rows, settled_keys(rows.sparkSession, store)(span), span.rows)
         matches = match_weather(waiting, service_on(day), day, span.rows)
         write_weather(materialize(weather_records(matches, keep="first")), store)
 
