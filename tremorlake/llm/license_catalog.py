@@ -25,7 +25,8 @@ class LicenseRule:
 
 # Every known sentence holds one of these, in either case.
 KEYWORDS = (
-    "licen", "copy", "©", "right", "permi", "as is", "distribut", "advertis", "domain", "commons", "cc[ -]?(?:by|0)"
+    "licen", "copy", "©", "right", "permi", "under", "as is", "distribut", "advertis", "domain", "commons",
+    "cc[ -]?(?:by|0)",
 )
 
 # Variant spellings in a lower-cased sentence, and what they become.
