@@ -181,7 +181,8 @@ def spark_work(spark: SparkSession) -> Iterator[SimpleNamespace]:
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     jobs = tracker.getJobIdsForGroup(group)
-    stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
+    # A long session forgets the stages that were skipped, and these have read nothing.
+    stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds if tracker.getStageInfo(stage)}
     work.jobs, work.rows_read = len(jobs), sum(store.lastStageAttempt(stage).inputRecords() for stage in stages)
 
 

@@ -18,7 +18,7 @@ IDS = [(str(day),) for day in range(10, 20)]
 
 @pytest.fixture
 def gold(spark, lake) -> CatalogTable:
-    table = CatalogTable(lake.gold.name, database_location=lake.derived)
+    table = CatalogTable(lake.gold.name, database_location=f"{lake.derived}/it's 100% mine")
     table.register(spark, frame(spark, [layer_row("old")], GOLD))
     return table
 
@@ -49,7 +49,7 @@ def test_a_commit_that_stopped_halfway_is_not_recorded_and_its_retry_leaves_ever
 def test_a_half_finished_commit_whose_files_are_lost_fails_loudly(spark, lake, gold, batch):
     with failing(Files, "move", Killed(), matching="quake_date=2024-01-15"), pytest.raises(Killed):
         publish_all(batch, gold, "b")
-    next(Path(lake.derived).glob("*/_journal/appends/*/rows/*/*.parquet")).unlink()
+    next(Path(lake.derived).glob("*/*/_journal/appends/*/rows/*/*.parquet")).unlink()
     for batch_id in ("b", "c"):
         with pytest.raises(FileNotFoundError, match="is lost"):
             publish_all(batch, gold, batch_id)

@@ -3,7 +3,7 @@
 import json
 from collections import Counter
 from dataclasses import replace
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -73,6 +73,24 @@ def test_a_continuous_run_waits_an_interval_after_a_failure(spark, lake, poller,
         replace(poller("2024-01-03", refused=SECOND_SLICE), schedule=Schedule(lake.checkpoints)).run(spark)
 
 
+def test_a_running_stream_asks_for_each_slice_when_the_clock_passes_its_end(spark, lake, poller, tmp_path):
+    clock, read = tmp_path / "clock", datetime.fromisoformat
+    clock.mkdir()
+    (clock / "2024-01-01").touch()
+    slices = Slices(at("2024-01-01"), clock=lambda: read(max(clock.iterdir()).name))
+    schedule = Schedule(lake.checkpoints, timedelta(seconds=0.2))
+    stream = replace(poller("2024-01-01"), slices=slices, schedule=schedule).start(spark)
+    try:
+        for day, count in (("2024-01-02", 1), ("2024-01-03", 2)):
+            (clock / day).touch()
+            # The first wait may end with a look at the clock that began before it was set.
+            for _ in range(2):
+                stream.processAllAvailable()
+            assert landed(spark, lake) == LANDED[:count]
+    finally:
+        stream.stop()
+
+
 def test_a_slice_is_due_once_it_has_ended():
     start, width = at("2024-01-01"), timedelta(hours=6)
     ends = [Slices(start, width, lambda: start + hours * width / 6).due_until() for hours in (-1, 5.99, 6, 13)]
