@@ -1,7 +1,6 @@
 """The feed and the raw layer."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tremorlake.functions.times import utc_date
 from tremorlake.operators import ingest, monitoring

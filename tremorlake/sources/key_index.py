@@ -95,7 +95,7 @@ class KeyIndex:
         """For a block that changes the store and keeps a current index right. Tells it whether there is one."""
         was_current = not self._files.exists(self._store_path) or self.is_current()
         yield was_current
-        if was_current:
+        if was_current and self._files.exists(self._store_path):
             self._mark_current()
 
     def _mark_current(self) -> None:
