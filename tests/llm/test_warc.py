@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_TEXTS, read_rows
 from tremorlake.llm import queries
-from tremorlake.llm.warc import read_warc, resolve_revisits, write_warc
+from tremorlake.llm.warc import find_damage, read_warc, resolve_revisits, write_warc
 from tremorlake.llm.warc_records import GZIP_MAGIC, Archive, encode_record
 
 SCHEMA = "page_id long, url string, html string"
@@ -92,9 +92,40 @@ def test_small_payloads_and_pages_without_an_id_stay_responses(spark, tmp_path):
     assert kinds == {1: "response", 2: "response", 3: "revisit", 4: "response", None: "response"}
 
 
+def test_every_record_has_an_id_of_its_own_and_a_target(spark, tmp_path):
+    rows = [(1, None, "a"), (2, "", "a"), (2, "http://example.com/", "a"), (3, None, "b"), (None, None, "a")] * 5
+    rows += [(4, None, "c"), (5, None, "c")]
+    write_warc(spark.createDataFrame(rows, SCHEMA), str(tmp_path))
+    records = read_warc(spark, str(tmp_path)).collect()
+
+    by_id = {record.record_id: record for record in records}
+    assert len(by_id) == len(records) == len(rows)
+    assert all(record.headers["warc-target-uri"] for record in records)
+    assert {record.url for record in records} == {None, "http://example.com/"}
+    revisits = [(row.page_id, by_id[row.refers_to_record]) for row in records if row.record_type == "revisit"]
+    found = sorted((page_id, original.page_id, bytes(original.payload)) for page_id, original in revisits)
+    assert found == [(1, 2, b"a")] * 5 + [(4, 5, b"c")]
+
+
+def test_the_bytes_that_hold_no_record_are_listed(spark, tmp_path):
+    # Deliberately corrupted: junk before and between members, a cut-off end, and a file without any record.
+    sound, cut = member("a", b"1"), member("cut", b"2")[:-9]
+    files = {"sound": sound * 3, "mixed": b"xy" + sound + b"junk" + sound * 2 + cut, "junk": b"12345", "empty": b""}
+    for name, content in files.items():
+        (tmp_path / f"{name}.warc.gz").write_bytes(content)
+    damage = find_damage(read_warc(spark, str(tmp_path), split_bytes=50), str(tmp_path)).collect()
+    assert sorted((Path(row.file).name, row.offset, row.length) for row in damage) == [
+        ("junk.warc.gz", 0, 5),
+        ("mixed.warc.gz", 0, 2),
+        ("mixed.warc.gz", 2 + len(sound), 4),
+        ("mixed.warc.gz", 6 + 3 * len(sound), len(cut)),
+    ]
+
+
 def test_no_pages_give_an_empty_archive(spark, tmp_path):
-    write_warc(spark.createDataFrame([], SCHEMA), str(tmp_path / "none"))
-    assert read_warc(spark, str(tmp_path / "none")).count() == 0
+    folder = str(tmp_path / "none")
+    write_warc(spark.createDataFrame([], SCHEMA), folder)
+    assert read_warc(spark, folder).count() == find_damage(read_warc(spark, folder), folder).count() == 0
 
 
 def test_the_sample_pages_make_the_round_trip(spark, sample_dir):

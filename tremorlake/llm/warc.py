@@ -14,7 +14,7 @@ from urllib.parse import quote
 import pyarrow as pa
 from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -30,6 +30,8 @@ COMPRESSION_LEVEL = 4
 _BATCH_BYTES = 4 << 20
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _URI_CHARACTERS = "!#$%&'()*+,/:;=?@[]"
+# The format requires a target for every response and revisit; this one stands for none.
+_NO_URL = "about:invalid#no-url"
 _RECORDS = pa.schema(
     {
         "file": pa.string(),
@@ -54,8 +56,10 @@ def write_warc(
 
     The payload is the html in UTF-8, empty if that is null. Of the pages with equal payloads of at least
     ``min_revisit_bytes``, the one with the largest id is a response and the others are revisits that refer to it.
-    Repeated rows are all written, and a row without an id is always a response. Characters that a URI can't hold are
-    percent-encoded, and a null url is left out. A file appears whole or not at all; a retried task replaces its own.
+    Repeated rows are all written, each under a record id of its own, and a row without an id is always a response.
+    Characters that a URI can't hold are percent-encoded, and a null or empty url gets a stand-in that reads back as
+    null. Payloads of any length are written whole, other columns are ignored whatever their names, and no rows give no
+    files. A file appears whole or not at all; a retried task replaces its own.
     """
     files = Files(pages.sparkSession, folder)
     if files.names(folder):
@@ -65,16 +69,20 @@ def write_warc(
 
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
     rows = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), payload.alias("payload"))
-    revisits = lookup_side(_revisits(rows.where(F.length("payload") >= min_revisit_bytes)))
-    is_listed = (F.col("page_id") == F.col("revisit_id")) & (F.xxhash64("payload") == F.col("check"))
-    records = rows.join(revisits, is_listed, "left").select("page_id", "url", "payload", "refers_to")
+    sharing = lookup_side(_sharing_a_payload(rows.where(F.length("payload") >= min_revisit_bytes)))
+    is_listed = (F.col("page_id") == F.col("listed_id")) & (F.xxhash64("payload") == F.col("check"))
+    records = rows.join(sharing, is_listed, "left")
+    if not sharing.where("is_repeated_original").isEmpty():
+        records = _with_single_originals(records)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        members = (_member(target, date, **page) for batch in batches for page in _rows_of(batch))
-        _write_file(target, f"pages-{TaskContext.get().partitionId():06d}.warc.gz", members)
+        name = f"pages-{TaskContext.get().partitionId():06d}.warc.gz"
+        numbered = enumerate(page for batch in batches for page in _rows_of(batch))
+        _write_file(target, name, (_member(target, date, f"{name}-{number}", **page) for number, page in numbered))
         yield from ()
 
-    records.mapInArrow(write, "nothing int").write.format("noop").mode("append").save()
+    written = records.select("page_id", "url", "payload", "refers_to").mapInArrow(write, "nothing int")
+    written.write.format("noop").mode("append").save()
 
 
 def read_warc(spark: SparkSession, path: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:
@@ -82,11 +90,10 @@ def read_warc(spark: SparkSession, path: str, split_bytes: int = SPLIT_BYTES) ->
 
     Beside ``file``, ``offset``, compressed ``length`` and all ``headers`` come ``record_type``, ``record_id``, ``url``,
     ``page_id``, ``refers_to_record``, the ``payload`` and its base32 SHA-1 ``payload_digest``; a revisit has neither of
-    the last two. Damaged and cut-off members are passed over, so a file's lengths then add up to less than its size. An
-    empty folder gives no rows. A file that is compressed as a whole, and not record by record, fails the job.
+    the last two. Damaged and cut-off members are passed over, and ``find_damage`` lists them. An empty folder gives no
+    rows. A file that is compressed as a whole, and not record by record, fails the job.
     """
-    options = {"recursiveFileLookup": True, "pathGlobFilter": "*.warc.gz"}
-    listing = spark.read.format("binaryFile").load(path, **options).select("path", "length")
+    listing = _archives_below(spark, path)
     starts = F.sequence(F.lit(0).cast("long"), F.greatest(F.col("length") - 1, F.lit(0)), F.lit(split_bytes))
     ranges = listing.select("path", "length", F.explode(starts).alias("start"))
     size = listing.agg(F.sum("length")).first()[0] or 0
@@ -102,6 +109,24 @@ def read_warc(spark: SparkSession, path: str, split_bytes: int = SPLIT_BYTES) ->
     return ranges.repartition(n_tasks).mapInArrow(read, from_arrow_schema(_RECORDS))
 
 
+def find_damage(records: DataFrame, path: str) -> DataFrame:
+    """The ``file``, ``offset`` and ``length`` of each stretch below ``path`` that none of its ``records`` covers.
+
+    Neighbouring damaged members are one stretch, and sound archives give no rows. No file is opened. Where one record
+    ends and the next starts the two edges cancel out, so only the edges of damage are sorted, however large a file is.
+    """
+
+    def edges(rows: DataFrame, opens: Column, closes: Column) -> DataFrame:
+        return rows.select("file", F.stack(F.lit(2), opens, F.lit(1), closes, F.lit(-1)).alias("offset", "step"))
+
+    files = _archives_below(records.sparkSession, path).withColumnRenamed("path", "file")
+    offset, length = F.col("offset"), F.col("length")
+    both = edges(files, F.lit(0).cast("long"), length).union(edges(records, offset + length, offset))
+    unmatched = both.groupBy("file", "offset").agg(F.sum("step").alias("step")).where(F.col("step") != 0)
+    end = F.lead(offset).over(Window.partitionBy("file").orderBy(offset))
+    return unmatched.withColumn("length", end - offset).where(F.col("step") > 0).drop("step")
+
+
 def resolve_revisits(records: DataFrame, *described: Column | str) -> DataFrame:
     """Per response and revisit: ``page_id``, ``record_type``, ``refers_to`` and columns that describe the payload.
 
@@ -119,14 +144,32 @@ def resolve_revisits(records: DataFrame, *described: Column | str) -> DataFrame:
     return both.select("page_id", "record_type", "refers_to", "facts.*")
 
 
-def _revisits(pages: DataFrame) -> DataFrame:
-    """Works on digests alone, so a payload that a third of all pages share is never gathered."""
+def _archives_below(spark: SparkSession, path: str) -> DataFrame:
+    options = {"recursiveFileLookup": True, "pathGlobFilter": "*.warc.gz"}
+    return spark.read.format("binaryFile").load(path, **options).select("path", "length")
+
+
+def _sharing_a_payload(pages: DataFrame) -> DataFrame:
+    """The revisits and their originals, each with the original's id as ``refers_to``.
+
+    Works on digests alone, so a payload that a third of all pages share is never gathered.
+    """
     digest, check = F.unhex(F.sha2("payload", 256)).alias("digest"), F.xxhash64("payload").alias("check")
     digests = materialize(pages.select("page_id", digest, check))
-    latest = digests.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("copies"))
-    joined = join_null_safe(digests, latest.where(F.col("copies") > 1), ["digest"])
-    earlier = joined.where(F.col("page_id") < F.col("refers_to"))
-    return earlier.select(F.col("page_id").alias("revisit_id"), "check", "refers_to").distinct()
+    latest = digests.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.min("page_id").alias("earliest"))
+    joined = join_null_safe(digests.dropna(), latest.where(F.col("earliest") < F.col("refers_to")), ["digest"])
+    is_repeated_original = F.count_if(F.col("page_id") == F.col("refers_to")) > 1
+    per_page = joined.groupBy(F.col("page_id").alias("listed_id"), "check", "refers_to")
+    return per_page.agg(is_repeated_original.alias("is_repeated_original"))
+
+
+def _with_single_originals(records: DataFrame) -> DataFrame:
+    """Of an original's repeated rows, all but one become responses that nothing refers to. Only they are stored."""
+    is_copy = F.col("is_repeated_original").eqNullSafe(True)
+    copies = materialize(records.where(is_copy).withColumn("copy", F.monotonically_increasing_id()))
+    firsts = copies.groupBy("refers_to", "check").agg(F.min("copy").alias("copy")).drop("check")
+    settled = copies.drop("refers_to").join(lookup_side(firsts), "copy", "left").drop("copy")
+    return records.where(~is_copy).unionByName(settled)
 
 
 def _rows_of(batch: pa.RecordBatch) -> Iterator[dict]:
@@ -135,22 +178,24 @@ def _rows_of(batch: pa.RecordBatch) -> Iterator[dict]:
 
 
 def _member(
-    archive: str, date: str, page_id: int | None, url: str | None, payload: bytes, refers_to: int | None
+    archive: str, date: str, place: str, page_id: int | None, url: str | None, payload: bytes, refers_to: int | None
 ) -> bytes:
+    """An original is named after its page and payload, which its revisits know. Any other record after its place."""
     digest = payload_digest(payload)
 
-    def record_id(page: int | None) -> str:
-        return f"<{uuid.uuid5(uuid.NAMESPACE_URL, f'{archive}#{page}-{digest}').urn}>"
+    def record_id(name: str) -> str:
+        return f"<{uuid.uuid5(uuid.NAMESPACE_URL, f'{archive}#{name}').urn}>"
 
-    is_revisit = refers_to is not None
+    original = f"{refers_to}-{digest}"
+    is_revisit = refers_to not in (None, page_id)
     headers = {
         "WARC-Type": "revisit" if is_revisit else "response",
-        "WARC-Record-ID": record_id(page_id),
+        "WARC-Record-ID": record_id(place if refers_to is None or is_revisit else original),
         "WARC-Date": date,
-        "WARC-Target-URI": url and quote(url, _URI_CHARACTERS),
+        "WARC-Target-URI": quote(url, _URI_CHARACTERS) if url else _NO_URL,
         "WARC-Payload-Digest": f"sha1:{digest}",
         "WARC-Profile": _REVISIT_PROFILE if is_revisit else None,
-        "WARC-Refers-To": record_id(refers_to) if is_revisit else None,
+        "WARC-Refers-To": record_id(original) if is_revisit else None,
         "Page-ID": page_id,
         "Content-Type": "application/http; msgtype=response",
     }
@@ -184,7 +229,7 @@ def _batches_of(file: str, records: Iterable[Record]) -> Iterator[pa.RecordBatch
     for record in records:
         headers = record.headers
         payload = None if headers.get("warc-type") == "revisit" else record.payload
-        page_id = headers.get("page-id", "")
+        page_id, url = headers.get("page-id", ""), headers.get("warc-target-uri")
         rows.append(
             {
                 "file": file,
@@ -192,7 +237,7 @@ def _batches_of(file: str, records: Iterable[Record]) -> Iterator[pa.RecordBatch
                 "length": record.end - record.offset,
                 "record_type": headers.get("warc-type"),
                 "record_id": headers.get("warc-record-id"),
-                "url": headers.get("warc-target-uri"),
+                "url": None if url == _NO_URL else url,
                 "page_id": int(page_id) if page_id.removeprefix("-").isdecimal() else None,
                 "refers_to_record": headers.get("warc-refers-to"),
                 "headers": headers,
