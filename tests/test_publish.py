@@ -126,7 +126,8 @@ def test_the_gate_publishes_sound_rows_and_quarantines_the_others(spark, lake):
     ]
 
 
-def test_a_merge_replaces_inserts_and_then_changes_no_file(spark, lake):
+@pytest.mark.parametrize("broadcast_keys", [0, 10])
+def test_a_merge_replaces_inserts_and_then_changes_no_file(spark, lake, broadcast_keys):
     earlier = [
         layer_row("a"),
         layer_row("a", quake_date=None),
@@ -138,11 +139,12 @@ def test_a_merge_replaces_inserts_and_then_changes_no_file(spark, lake):
     far = layer_row("a", magnitude=0.5, weather_time=at("2024-01-15 12:00"))
     rows = processed(spark, far, layer_row("a", magnitude=2.0), layer_row("b"), layer_row(None))
 
-    assert publish.merge_into_gold(rows, lake.gold) == publish.Merged(inserted_keys=1, replaced_keys=1, ignored_rows=1)
+    merged = publish.merge_into_gold(rows, lake.gold, broadcast_keys)
+    assert merged == publish.Merged(inserted_keys=1, replaced_keys=1, ignored_rows=1)
     assert bag(lake.gold.read(spark), "id", "magnitude") == [("a", 2.0), ("b", 1.0), ("kept", 1.0), ("kept", 1.0)]
     assert data_files(f"{lake.gold.folder.path}/quake_date=2024-01-16") == untouched
     files = data_files(lake.gold.folder.path)
-    assert publish.merge_into_gold(rows, lake.gold) == publish.Merged(0, 2, 1)
+    assert publish.merge_into_gold(rows, lake.gold, broadcast_keys) == publish.Merged(0, 2, 1)
     assert data_files(lake.gold.folder.path) == files
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.odd_snapshot import odd_tables
 from tests.support import (
+    UNAIDED,
     assert_same_rows,
     bag,
     deliveries,
@@ -24,7 +25,7 @@ from tests.support import (
 from tremorlake import scratch
 from tremorlake.operators import declustering, fallback, proximity, running, seismicity
 from tremorlake.operators.components import connected_components
-from tremorlake.operators.keyed import join_null_safe, top_per_key, union_all
+from tremorlake.operators.keyed import join_null_safe, top_per_key, union_all, without_keys_spread
 from tremorlake.queries.catalog import QUERIES
 from tremorlake.queries.enrich_sql import NEAREST_WEATHER_FALLBACK
 from tremorlake.queries.events_sql import AFTERSHOCK_COUNTS, DECLUSTERED_EVENTS
@@ -157,6 +158,16 @@ def test_a_hot_key_is_split_when_rows_are_joined_to_their_aggregate(spark):
         assert "skew=true" in executed_plan(joined.groupBy("key").agg(F.max("value"), F.max("count")))
 
 
+def test_an_anti_join_leaves_the_exact_copies_of_crowded_keys_where_they_are(spark):
+    key = F.expr("CASE id % 3 WHEN 0 THEN NULL WHEN 1 THEN -1 ELSE id END").alias("key")
+    rows = spark.range(1800, numPartitions=12).select(key)
+    other = frame(spark, [{"key": -1}, {"key": 2}, {"key": 2}], record(key=LONG))
+    with settings(spark, UNAIDED):
+        kept = without_keys_spread(rows, other, ["key"], crowded_from=100)
+        assert bag(kept) == [(None,)] * 600 + [(number,) for number in range(5, 1800, 3)]
+        assert max(size for _, size in kept.groupBy(F.spark_partition_id()).count().collect()) < 100
+
+
 def test_a_top_list_is_cut_before_the_shuffle(spark):
     rows = spark.range(1000, numPartitions=4).withColumn("key", F.col("id") > 10)
     assert re.search(r"Exchange.*\n.*WindowGroupLimit .*Partial", executed_plan(top_per_key(rows, ["key"], ["id"], 3)))

@@ -7,9 +7,10 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tremorlake.scratch import materialize
+from tremorlake.scratch import materialize, materialize_observed
 
 BROADCAST_ROWS = 200_000
+CROWDED_KEY_ROWS = 500_000
 
 
 def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Column | str, *totals: Column) -> DataFrame:
@@ -106,6 +107,23 @@ def without_keys_of(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> D
     return join_null_safe(rows, other.select(*keys).distinct(), keys, "left_anti")
 
 
+def without_keys_spread(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], crowded_from: int = CROWDED_KEY_ROWS
+) -> DataFrame:
+    """``without_keys_of`` for stored rows of which one key may hold any share, even as exact copies.
+
+    The most crowded keys, as many as may be broadcast, are looked up on their own, and their rows are kept or dropped
+    where they are read. Only the other rows are shuffled.
+    """
+    counts = rows.groupBy(*keys).agg(F.count("*").alias("key_rows")).where(F.col("key_rows") >= crowded_from)
+    greatest = counts.orderBy(F.desc("key_rows")).limit(BROADCAST_ROWS).select(*keys)
+    crowded, totals = materialize_observed(greatest, {"keys": F.count("*")})
+    if not totals["keys"]:
+        return without_keys_of(rows, other, keys)
+    kept = join_null_safe(rows, F.broadcast(materialize(without_keys_of(crowded, other, keys))), keys, "left_semi")
+    return kept.unionByName(without_keys_of(join_null_safe(rows, F.broadcast(crowded), keys, "left_anti"), other, keys))
+
+
 def union_all(parts: Sequence[DataFrame]) -> DataFrame:
     """All rows of all parts, by column name; a column that a part lacks is null there."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)

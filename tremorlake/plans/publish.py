@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from tremorlake.functions.events import has_event_key
 from tremorlake.functions.times import utc_date
 from tremorlake.operators import publish
-from tremorlake.operators.keyed import with_keys_of, without_keys_of
+from tremorlake.operators.keyed import BROADCAST_ROWS, join_null_safe, without_keys_spread
 from tremorlake.operators.quality import QualityError, mistyped_columns
 from tremorlake.schemas import EVENT_KEY
-from tremorlake.scratch import materialize, temporary_results
+from tremorlake.scratch import materialize, materialize_observed, temporary_results
 from tremorlake.sources.folder import Audit, Dates, Folder, dates_in, on_dates
 from tremorlake.sources.tables import CatalogTable, GoldTable, Table, append_gold
 
@@ -89,16 +89,26 @@ class Merged:
     ignored_rows: int
 
 
-def merge_into_gold(processed: DataFrame, gold: Table) -> Merged:
-    """Make each event's best processed row its only gold row. Only the dates that change are rewritten."""
+def merge_into_gold(processed: DataFrame, gold: Table, broadcast_keys: int = BROADCAST_ROWS) -> Merged:
+    """Make each event's best processed row its only gold row. Only the dates that change are rewritten.
+
+    The keys of up to ``broadcast_keys`` events are broadcast. With more, gold's copies are counted before they are
+    shuffled, and crowded keys are decided apart. Either way the copies of one event are never gathered in one task.
+    """
     spark = processed.sparkSession
     with temporary_results(spark):
-        corrections = materialize(publish.best_row_per_event(processed))
-        # Spark broadcasts the keys of a few corrections, so only their own gold rows are shuffled.
-        affected = with_keys_of(gold.current_rows(spark), corrections, EVENT_KEY)
+        corrections, totals = materialize_observed(publish.best_row_per_event(processed), {"keys": F.count("*")})
+        are_few, keys = totals["keys"] <= broadcast_keys, corrections.select(*EVENT_KEY)
+        affected = gold.current_rows(spark)
+        if are_few:
+            affected = join_null_safe(affected, F.broadcast(keys), EVENT_KEY, "left_semi")
         inserted, replaced, dates = publish.merge_effects(corrections, affected).first()
         if dates:
-            kept = without_keys_of(gold.folder.read(spark, dates), corrections, EVENT_KEY)
+            stored = gold.folder.read(spark, dates)
+            if are_few:
+                kept = join_null_safe(stored, F.broadcast(keys), EVENT_KEY, "left_anti")
+            else:
+                kept = without_keys_spread(stored, keys, EVENT_KEY)
             gold.folder.rewrite(kept.unionByName(corrections.where(on_dates("quake_date", dates))), dates)
     gold.register(spark)
     merged = Merged(inserted, replaced, ignored_rows=processed.where(~has_event_key()).count())
