@@ -29,6 +29,13 @@ def test_the_daily_run_and_the_dashboard(spark, lake, run, capsys):
     assert bag(spark.read.csv(f"{lake.results}/*/distribution", header=True)) == [("2.0", "9")]
 
 
+def test_a_covered_range_has_nothing_missing(lake, run):
+    run("ingest", "--missing", *FEED)
+    landed = data_files(lake.landing)
+    run("ingest", "--missing", *FEED)
+    assert landed and data_files(lake.landing) == landed
+
+
 def test_the_jobs_one_by_one(spark, lake, run):
     run("ingest", *FEED)
     run("enrich", *WEATHER)

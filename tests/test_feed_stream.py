@@ -4,19 +4,23 @@ import json
 from collections import Counter
 from dataclasses import replace
 from datetime import datetime, timedelta
+from random import Random
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import at, bag, failing
+from tests.support import at, bag, failing, frame
 from tests.test_ingest import FEED_TIMES, http_feed
+from tremorlake.functions.times import HOUR, TimeRange
 from tremorlake.operators.ingest import parse_event_lines
+from tremorlake.plans import ingest
 from tremorlake.sources.feed import FeedError
 from tremorlake.sources.feed_slices import Slices
 from tremorlake.sources.landing import read_landing
+from tremorlake.sources.request_log import REQUEST, missing_periods, request_log
 from tremorlake.streaming import feed
 from tremorlake.streaming.batches import Schedule
-from tremorlake.streaming.feed import FeedPoller, request_log
+from tremorlake.streaming.feed import FeedPoller
 
 LANDED = list(zip(["2024/01/02", "2024/01/03", *["2024/01/04"] * 3], FEED_TIMES[1:], strict=True))
 SECOND_SLICE = "2024-01-02T00:00:00"
@@ -95,3 +99,40 @@ def test_a_slice_is_due_once_it_has_ended():
     start, width = at("2024-01-01"), timedelta(hours=6)
     ends = [Slices(start, width, lambda: start + hours * width / 6).due_until() for hours in (-1, 5.99, 6, 13)]
     assert [(end - start.timestamp()) / 3600 for end in ends] == [0, 0, 6, 12]
+
+
+def test_only_what_the_stream_and_single_runs_have_missed_is_fetched_again(spark, lake, poller, tmp_path):
+    whole, now = TimeRange(at("2024-01-01"), at("2024-01-05")), at("2024-01-05")
+    poller("2024-01-02").run(spark)
+    source = http_feed(tmp_path / "sent later")
+    single = TimeRange(at("2024-01-03 01:02:03"), at("2024-01-03 04:05:06"))
+    ingest.land(ingest.features_of_range(spark, source, single, now), lake)
+    for _ in range(2):
+        ingest.land(ingest.features_of_gaps(spark, source, lake, whole, now), lake)
+
+    assert sorted(name for _, name in landed(spark, lake)) == sorted(name for _, name in LANDED)
+    assert sum(features for *_, features in logged(spark, lake)) == len(LANDED)
+    sent = map(json.loads, (tmp_path / "sent later").read_text().splitlines())
+    cuts = ["02T00:00:00", "03T00:00:00", "03T01:02:03", "03T04:05:06", "04T04:05:06", "05T00:00:00"]
+    assert sorted((request["starttime"][8:], request["endtime"][8:]) for request in sent) == list(zip(cuts, cuts[1:]))
+
+
+def test_a_repeated_run_logs_nothing_because_it_lands_nothing(spark, lake, tmp_path):
+    source = http_feed(tmp_path / "sent")
+    for start, end in (("2024-01-01", "2024-01-02"), ("2024-01-02", "2024-01-03")):
+        ingest.land(ingest.features_of_range(spark, source, TimeRange(at(start), at(end)), at(end)), lake, "run")
+    assert [day for day, *_ in logged(spark, lake)] == [1]
+
+
+def test_missing_periods_equal_a_count_by_the_hour(spark, lake):
+    random, origin, requests = Random(1), at("2024-01-01"), request_log(lake.feed_requests)
+    asked = [(n, n + random.randint(1, 9), random.choice([200, 204, 500])) for n in random.choices(range(200), k=50)]
+    periods = [(origin + start * HOUR, origin + end * HOUR, status) for start, end, status in asked]
+    rows = [{"start_time": a, "end_time": b, "status_code": code, "ingest_date": b.date()} for a, b, code in periods]
+    requests.append(frame(spark, rows, REQUEST))
+
+    gaps = missing_periods(spark, requests, TimeRange(origin + 50 * HOUR, origin + 170 * HOUR))
+    found = [range((start - origin) // HOUR, (end - origin) // HOUR) for start, end, _ in bag(gaps)]
+    covered = {hour for start, end, status in asked if status != 500 for hour in range(start, end)}
+    assert len(found) > 3
+    assert [hour for gap in found for hour in gap] == [hour for hour in range(50, 170) if hour not in covered]

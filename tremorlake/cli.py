@@ -27,6 +27,7 @@ from tremorlake.sources.files import Files, time_stamp
 from tremorlake.sources.http import CONNECTIONS, HttpClient
 from tremorlake.sources.key_index import KeyIndex
 from tremorlake.sources.landing import BATCH_BYTES, follow_landing, read_landing
+from tremorlake.sources.request_log import request_log
 from tremorlake.sources.results import export_result
 from tremorlake.sources.snapshot import Snapshot
 from tremorlake.sources.tables import CatalogTable, read_processed
@@ -34,7 +35,7 @@ from tremorlake.sources.weather_service import HttpWeather, StoredAnswers
 from tremorlake.sources.weather_store import read_weather
 from tremorlake.streaming import bursts, enrichment, landing, versions
 from tremorlake.streaming.batches import BUFFER_INTERVAL, Schedule
-from tremorlake.streaming.feed import FeedPoller, request_log
+from tremorlake.streaming.feed import FeedPoller
 from tremorlake.streaming.workflow import stream_to_gold
 
 Arguments = argparse.Namespace
@@ -58,7 +59,10 @@ def _feed(args: Arguments) -> HttpFeed:
 
 def _fetch(spark: SparkSession, args: Arguments) -> ingest.Fetched:
     now = _now(args)
-    return ingest.features_of_range(spark, _feed(args), lookback_bounds(now, args.days), now)
+    time_range = lookback_bounds(now, args.days)
+    if args.missing:
+        return ingest.features_of_gaps(spark, _feed(args), _lake(args), time_range, now)
+    return ingest.features_of_range(spark, _feed(args), time_range, now)
 
 
 def _weather(args: Arguments) -> Callable[[date], StoredAnswers]:
@@ -286,6 +290,7 @@ _OPTIONS = {
     "days": {"type": float, "default": DASHBOARD_DAYS, "help": "length of the range that ends now"},
     "run-id": {"help": "name of the run; repeating it finishes that run instead of appending again"},
     "feed-url": {"help": "query address of the GeoJSON event feed"},
+    "missing": {"action": "store_true", "help": "fetch only the periods of the range that no logged request covers"},
     "start": {"type": datetime.fromisoformat, "help": "when the first slice starts; a restart goes on where it was"},
     "slice-hours": {"type": float, "default": 24, "help": "length of the time slice that one request asks for"},
     "forecast-url": {"help": "address of the hourly forecast"},
@@ -328,7 +333,7 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(run=run, **defaults)
         return subparser
 
-    command("ingest", run_ingest, *_LAKE, "feed-url", "connections", "days", "run-id", days=1)
+    command("ingest", run_ingest, *_LAKE, "feed-url", "connections", "days", "missing", "run-id", days=1)
     command("enrich", run_enrich, *_LAKE, *_WEATHER, "backfill")
     command("refresh-weather", run_refresh_weather, *_LAKE, *_WEATHER, "days")
     scope = command("transform", run_transform, *_LAKE, "learn-schema").add_mutually_exclusive_group()
@@ -344,7 +349,7 @@ def _parser() -> argparse.ArgumentParser:
     command("cluster", run_cluster, *_LAKE, *_GOLD, "every-date")
     command("derive", run_derive, *_LAKE)
     command("workflow", run_workflow, *_LAKE, *_WORKFLOW)
-    command("daily", run_daily, *_LAKE, "feed-url", "days", *_WEATHER, *_WORKFLOW, days=1)
+    command("daily", run_daily, *_LAKE, "feed-url", "days", "missing", *_WEATHER, *_WORKFLOW, days=1)
     command("dashboard", run_dashboard, *_LAKE, *_GOLD, "days", "format")
     learn = command("learn", run_learn, *_LAKE, "format", "since")
     learn.add_argument("model", choices=("zones", "temperature", "blasts", "forecast"))

@@ -43,7 +43,12 @@ def feed_coverage_gaps(responses: DataFrame) -> DataFrame:
     windows = materialize(requests.select("feed_id", start, end, F.col("readable").alias("covers")))
     # Empty windows at both ends of the span turn a gap there into a gap between two windows.
     span_ends = windows.groupBy("feed_id").agg(F.explode(F.array(F.min(start), F.max(end))).alias("start_time"))
-    covered = union_all([windows.where("covers").drop("covers"), span_ends.withColumn("end_time", start)])
+    return gaps_between(union_all([windows.where("covers").drop("covers"), span_ends.withColumn("end_time", start)]))
+
+
+def gaps_between(covered: DataFrame) -> DataFrame:
+    """Per ``feed_id``, the stretches that lie between its windows of ``start_time`` and ``end_time``, and in none."""
+    start, end = F.col("start_time"), F.col("end_time")
     longest = covered.groupBy("feed_id", start).agg(F.max(end).alias("end_time"))
     blocks = longest.withColumn("block", time_bucket(start, HOUR))
     reached = with_running(blocks, ["feed_id"], ["start_time"], gap_start=running_max(end))

@@ -7,13 +7,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tremorlake.functions.times import TimeRange, as_utc
+from tremorlake.functions.times import TimeRange, as_utc, parse_record_time
 from tremorlake.lake import Lake
 from tremorlake.operators.ingest import FAILED, LANDED, NO_EVENTS, explode_features, triage_lines
 from tremorlake.scratch import materialize, materialize_observed
-from tremorlake.sources.feed import EventFeed, read_event_feed
+from tremorlake.sources.feed import EventFeed, feed_requests, gap_requests, read_slices
 from tremorlake.sources.folder import Folder, dates_in
 from tremorlake.sources.landing import write_landing
+from tremorlake.sources.request_log import missing_periods, request_log
 
 log = logging.getLogger(__name__)
 
@@ -22,12 +23,16 @@ TYPED_COLUMNS = ("id", "longitude", "latitude", "event_time", "magnitude", "loca
 
 @dataclass(frozen=True)
 class Fetched:
-    """Features ready to land, as stored ``(delivery_id, arrived_at, line)`` rows, and what was counted on the way."""
+    """Features ready to land, as stored ``(delivery_id, arrived_at, line)`` rows, and what was counted on the way.
+
+    ``requests`` are the entries for the request log, if the features come from the feed itself.
+    """
 
     features: DataFrame
     feature_count: int
     empty_responses: int = 0
     failed_responses: int = 0
+    requests: DataFrame | None = None
 
 
 def features_of_responses(responses: DataFrame) -> Fetched:
@@ -45,15 +50,43 @@ def features_of_responses(responses: DataFrame) -> Fetched:
 
 def features_of_range(spark: SparkSession, feed: EventFeed, time_range: TimeRange, now: datetime) -> Fetched:
     """The features that the feed holds for a range, arriving ``now``. A failed request fails the run."""
-    features = read_event_feed(spark, feed, time_range).withColumns(
-        {"delivery_id": F.struct("slice", "position"), "arrived_at": F.lit(as_utc(now))}
+    return _features_of_requests(feed, feed_requests(spark, time_range), now)
+
+
+def features_of_gaps(spark: SparkSession, feed: EventFeed, lake: Lake, time_range: TimeRange, now: datetime) -> Fetched:
+    """``features_of_range`` for only those periods that missed or failed runs have left out of the lake."""
+    gaps = missing_periods(spark, request_log(lake.feed_requests), time_range)
+    return _features_of_requests(feed, materialize(gap_requests(gaps)), now)
+
+
+def _features_of_requests(feed: EventFeed, requests: DataFrame, now: datetime) -> Fetched:
+    now, count = as_utc(now), F.col("features")
+    features = read_slices(feed, requests).withColumns(
+        {"delivery_id": F.struct("slice", "position"), "arrived_at": F.lit(now)}
+    )
+    counted = requests.join(features.groupBy("slice").agg(F.count("*").alias("features")), "slice", "left")
+    entries = counted.select(
+        parse_record_time(F.col("starttime")).alias("start_time"),
+        parse_record_time(F.col("endtime")).alias("end_time"),
+        F.lit(now).alias("requested_at"),
+        F.lit(200).alias("http_status"),
+        F.when(count > 0, LANDED).otherwise(NO_EVENTS).alias("status_code"),
+        F.zeroifnull(count).alias("features"),
+        F.lit(now.date()).alias("ingest_date"),
     )
-    return Fetched(features, features.count())
+    totals = {"feature_count": F.zeroifnull(F.sum(count)), "empty_responses": F.count_if(count == 0)}
+    entries, counts = materialize_observed(entries, totals)
+    return Fetched(features, requests=entries, **counts)
 
 
 def land(fetched: Fetched, lake: Lake, run_id: str | None = None) -> bool:
-    """Append the features to the raw layer, and tell whether that happened now: a ``run_id`` lands only once."""
+    """Append the features to the raw layer, and tell whether that happened now: a ``run_id`` lands only once.
+
+    Their requests are logged afterwards, so a stop can make a landed period look missing but never the reverse.
+    """
     if landed := write_landing(fetched.features, lake.landing, run_id):
+        if fetched.requests is not None:
+            request_log(lake.feed_requests).append(fetched.requests)
         log.info("landed %d features; %d responses had none", fetched.feature_count, fetched.empty_responses)
     else:
         log.warning("run %s has landed its features before; nothing was added", run_id)

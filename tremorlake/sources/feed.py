@@ -79,6 +79,14 @@ def feed_requests(spark: SparkSession, time_range: TimeRange, slice_width: timed
     return spark.range(slices).select(*numbers, *request_parameters(*ends))
 
 
+def gap_requests(gaps: DataFrame, slice_width: timedelta = DAY) -> DataFrame:
+    """One request per slice of each period from ``gap_start`` to ``gap_end``. Its end belongs to what follows it."""
+    width, start, end = int(slice_width.total_seconds()), F.col("slice"), F.unix_seconds("gap_end")
+    slices = gaps.withColumn("slice", F.explode(F.sequence(F.unix_seconds("gap_start"), end - 1, F.lit(width))))
+    ends = map(F.timestamp_seconds, (start, F.least(start + width, end)))
+    return slices.select(start, F.lit(False).alias("is_last"), *request_parameters(*ends))
+
+
 def read_event_feed(
     spark: SparkSession, feed: EventFeed, time_range: TimeRange, slice_width: timedelta = DAY
 ) -> DataFrame:
@@ -86,8 +94,12 @@ def read_event_feed(
 
     Neighbouring slices both return a feature on their boundary; it is kept from the later one.
     """
-    responses = feed.respond(feed_requests(spark, time_range, slice_width))
-    features = materialize(explode_features(responses, keep_empty=True))
+    return read_slices(feed, feed_requests(spark, time_range, slice_width))
+
+
+def read_slices(feed: EventFeed, requests: DataFrame) -> DataFrame:
+    """``read_event_feed`` for any ``feed_requests`` or ``gap_requests``. Raises if one of them fails."""
+    features = materialize(explode_features(feed.respond(requests), keep_empty=True))
     if failure := features.where(F.col("status_code") == FAILED).first():
         raise FeedError(
             f"no usable answer for {failure.starttime} to {failure.endtime} (HTTP status {failure.http_status})"

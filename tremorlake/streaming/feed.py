@@ -17,7 +17,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tremorlake.functions.times import utc_date
 from tremorlake.operators.ingest import FAILED, LANDED, NO_EVENTS, explode_features
-from tremorlake.schemas import DATE, INT, LONG, TIMESTAMP, record
 from tremorlake.scratch import materialize
 from tremorlake.sources.appends import Appends
 from tremorlake.sources.feed import EventFeed, FeedError, at_slice_end, request_parameters
@@ -26,27 +25,14 @@ from tremorlake.sources.files import Files
 from tremorlake.sources.folder import Folder
 from tremorlake.sources.landing import write_landing
 from tremorlake.sources.literals import small_table
+from tremorlake.sources.request_log import REQUEST
 from tremorlake.streaming.batches import Schedule, start_batches
 
 log = logging.getLogger(__name__)
 
-# A request's outcome is its status_code: features landed (200), none there (204), or failed (500).
-REQUEST = record(
-    start_time=TIMESTAMP,
-    end_time=TIMESTAMP,
-    requested_at=TIMESTAMP,
-    http_status=INT,
-    status_code=INT,
-    features=LONG,
-    ingest_date=DATE,
-)
 _SLICE = ["start_time", "end_time"]
 
 
-def request_log(path: str) -> Folder:
-    return Folder(path, REQUEST, "ingest_date")
-
-
 @dataclass
 class FeedPoller:
     """Lands each feature of the ``slices`` once, unparsed, in the folder of the date on which its slice ends."""
