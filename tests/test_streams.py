@@ -3,6 +3,7 @@
 Its final result must equal the SQL over the whole snapshot.
 """
 
+from collections import Counter
 from collections.abc import Callable
 from pathlib import Path
 
@@ -159,6 +160,50 @@ def test_a_small_batch_writes_only_its_own_rows(spark, lake, tmp_path):
     assert bag(table.read(spark), "magnitude") == bag(tables.read_runs(spark), "max_magnitude") == magnitudes
 
 
+@pytest.fixture
+def eager_merges(monkeypatch) -> None:
+    monkeypatch.setattr("tremorlake.sources.folder.FILES_PER_MERGE", 2)
+
+
+def most_files_of_a_day(path: str) -> int:
+    return max(Counter(name.rpartition("/")[0] for name in data_files(path)).values())
+
+
+def test_merged_state_keeps_only_current_versions_and_net_tallies(spark, lake, tmp_path, eager_merges):
+    first = [feature("a", "2024-01-10", mag=7.0, updated=1), feature("b", "2024-01-11", mag=2.0, updated=1)]
+    second = [feature("a", "2024-01-11", mag=6.0, updated=2), feature("b", "2024-01-11", mag=3.0, updated=2)]
+    (daily, start), source = start_daily_magnitude(lake), tmp_path / "raw_quakes.parquet"
+    table, trend = versions.VersionTable.under(f"{lake.derived}/versions"), versions.TrendTables.under(lake.derived)
+    source.mkdir()
+    pq.write_table(arrow_table(deliveries(first), RAW_QUAKE), source / "0.parquet")
+    start(Snapshot(spark, str(tmp_path))).awaitTermination()
+    pq.write_table(arrow_table(deliveries(second), RAW_QUAKE), source / "1.parquet")
+    with failing(Files, "move", OSError("stopped"), matching="versions.replaced"):
+        with pytest.raises(StreamingQueryException):
+            start(Snapshot(spark, str(tmp_path))).awaitTermination()
+    with pytest.raises(RuntimeError, match="unfinished"):
+        table.read(spark)
+    start(Snapshot(spark, str(tmp_path))).awaitTermination()
+
+    day = at("2024-01-11").date()
+    assert bag(daily.read(spark)) == [(day, 2, 4.5, 6.0)]
+    assert bag(trend.tallies.read(spark)) == [(day, 3.0, 1), (day, 6.0, 1)]
+    assert bag(table.updates.read(spark), "id", "magnitude") == [("a", 6.0), ("a", 6.0), ("b", 3.0)]
+    assert most_files_of_a_day(table.updates.path) == 1
+
+
+def test_merged_state_keeps_a_growing_run_once(spark, lake, tmp_path, eager_merges):
+    tables, source = bursts.BurstTables.under(lake.derived), tmp_path / "raw_quakes.parquet"
+    source.mkdir()
+    for part, hours in enumerate([("10", "12"), ("10", "11")]):
+        features = [feature(hour, f"2024-01-10 {hour}:00") for hour in hours]
+        pq.write_table(arrow_table(deliveries(features), RAW_QUAKE), source / f"{part}.parquet")
+        bursts.stream_bursts(Snapshot(spark, str(tmp_path)).events(True), tables, catch_up(lake)).awaitTermination()
+    whole_run = (at("2024-01-10 10:00"), at("2024-01-10 12:00"), 3)
+    assert bag(tables.runs.read(spark), "first_time", "last_time", "events") == [whole_run]
+    assert (tables.sightings.read(spark).count(), most_files_of_a_day(tables.sightings.path)) == (3, 1)
+
+
 def test_pairs(spark, lake, feeder, odd_dir):
     table = pairs.pairs_table(f"{lake.derived}/pairs")
 

@@ -34,20 +34,21 @@ def magnitude_changes(withdrawn: DataFrame, added: DataFrame) -> DataFrame:
         versions.where(has_time()).select(event_date().alias("quake_day"), "magnitude", F.lit(sign).alias("events"))
         for versions, sign in ((withdrawn, -1), (added, 1))
     ]
-    return _net_events(signed[0].union(signed[1]))
+    return net_changes(signed[0].union(signed[1]))
 
 
 def daily_magnitude(changes: DataFrame) -> DataFrame:
     """Events and their mean and greatest magnitude per day, from all of that day's ``magnitude_changes``."""
     events, magnitude = F.col("events"), F.col("magnitude")
-    return _net_events(changes).groupBy("quake_day").agg(
+    return net_changes(changes).groupBy("quake_day").agg(
         F.sum(events).alias("events"),
         (F.sum(events * magnitude) / F.sum(F.when(magnitude.isNotNull(), events))).alias("avg_magnitude"),
         F.max(magnitude).alias("max_magnitude"),
     )
 
 
-def _net_events(changes: DataFrame) -> DataFrame:
+def net_changes(changes: DataFrame) -> DataFrame:
+    """The sum of the changes per day and magnitude, without those that cancel out."""
     return changes.groupBy("quake_day", "magnitude").agg(F.sum("events").alias("events")).where(F.col("events") != 0)
 
 

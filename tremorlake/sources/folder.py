@@ -1,6 +1,7 @@
 """A dataset stored as plain files, optionally one subfolder per date, with writes that survive a stop."""
 
-from collections.abc import Callable, Collection, Iterable
+from collections import defaultdict
+from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import dataclass, replace
 from datetime import date
 from functools import partial
@@ -10,10 +11,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tremorlake.sources.appends import Appends
-from tremorlake.sources.files import Files
+from tremorlake.sources.files import Files, literal_path
 from tremorlake.sources.literals import no_rows
 from tremorlake.sources.swaps import Swaps
 
+FILES_PER_MERGE = 16
+
+# Upper ends of the sizes of files that are merged with each other. Larger files stay as they are.
+_SIZE_CLASSES = (256 << 10, 4 << 20, 64 << 20)
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 Dates = Collection[date | None]
@@ -116,6 +121,23 @@ class Folder:
         """
         self._replace_dates(rows.sparkSession, dates, partial(self.write_files, rows))
 
+    def merge_small_files(
+        self, spark: SparkSession, dates: Dates, shrink: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> int:
+        """Merge the files of a date once ``FILES_PER_MERGE`` are of like size. Returns how many were replaced.
+
+        Small files don't drag large ones along, so a row is rewritten a bounded number of times however long appends
+        go on. ``shrink`` may drop or combine rows, but sees only some of a date's. For the folder's one writer to call.
+        """
+        self.recover(spark)
+        files, old = Files(spark, self.path), []
+        for folder in map(self._subfolder, set(dates)):
+            old += [f"{folder}/{name}" for name in _due_for_a_merge(files.sizes(f"{self.path}/{folder}"))]
+        if old:
+            rows = self._read(spark, [literal_path(f"{self.path}/{name}") for name in old])
+            self.swaps(spark).replace(old, partial(self.write_files, shrink(rows)))
+        return len(old)
+
     def recover(self, spark: SparkSession) -> None:
         """Settle the append or rewrite that an earlier run was stopped in, if there is one."""
         self.appends(spark).settle()
@@ -166,3 +188,11 @@ class Folder:
 
     def _subfolder(self, day: date | None) -> str:
         return f"{self.date_column}={day or _NULL_PARTITION}"
+
+
+def _due_for_a_merge(sizes: Mapping[str, int]) -> list[str]:
+    classes = defaultdict(list)
+    for name, size in sizes.items():
+        if limit := next((limit for limit in _SIZE_CLASSES if size < limit), None):
+            classes[limit].append(name)
+    return [name for names in classes.values() if len(names) >= FILES_PER_MERGE for name in names]

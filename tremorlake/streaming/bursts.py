@@ -25,7 +25,7 @@ _RUN = record(
 
 @dataclass(frozen=True)
 class BurstTables:
-    """Every sighting by its day, and every state that a run, even of one event, has had, by the day it ended on."""
+    """Every sighting by its day, and the states that a run, even of one event, has had, by the day it ended on."""
 
     sightings: Folder
     runs: Folder
@@ -35,6 +35,7 @@ class BurstTables:
         return cls(Folder(f"{path}/sightings", _SIGHTING, "day"), Folder(f"{path}/runs", _RUN, "last_day"))
 
     def read_runs(self, spark: SparkSession) -> DataFrame:
+        self.runs.require_settled(spark)
         return bursts.current_runs(self.runs.read(spark))
 
     def read_bursts(self, spark: SparkSession) -> DataFrame:
@@ -55,12 +56,18 @@ def stream_bursts(events: DataFrame, tables: BurstTables, schedule: Schedule) ->
         in_reach = tables.runs.read(spark, [day for day in tables.runs.dates(spark) if day >= min(new_days) - DAY])
         extents = materialize(bursts.run_extents(_touched_spans(bursts.hourly_spans(rows), in_reach)))
         spanned = extents.select(F.explode(F.sequence(utc_date("first_time"), utc_date("last_time"))).alias("day"))
-        sightings = tables.sightings.read(spark, dates_in(spanned, "day"))
-        tables.runs.append(bursts.describe_runs(extents, sightings), batch_name)
+        days = dates_in(spanned, "day")
+        tables.runs.append(bursts.describe_runs(extents, tables.sightings.read(spark, days)), batch_name)
+        tables.sightings.merge_small_files(spark, new_days, lambda sightings: sightings.distinct())
+        tables.runs.merge_small_files(spark, days, _latest_states)
 
     return start_batches(bursts.cell_sightings(events), update, schedule)
 
 
+def _latest_states(runs: DataFrame) -> DataFrame:
+    return bursts.current_runs(runs).withColumn("last_day", utc_date("last_time"))
+
+
 def _touched_spans(new: DataFrame, stored: DataFrame) -> DataFrame:
     """The new spans and the stored runs that they connect to, numbered by the run that they now form."""
     same_cells = stored.select(*CELL, "first_time", "last_time").join(new, list(CELL), "left_semi")

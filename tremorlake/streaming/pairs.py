@@ -44,10 +44,12 @@ def stream_pairs(
         return join_cell_day(quakes, weather_in.where(~F.col("is_quake")).select(*CELL_DAY, *_WEATHER))
 
     def pair_up(new: DataFrame, batch_name: str) -> None:
+        spark, dates = new.sparkSession, dates_in(new, "quake_date")
         # The batch's dates are scanned once, and only its own cells go on to the joins.
-        old = materialize(with_keys_of(seen.read(new.sparkSession, dates_in(new, "quake_date")), new, CELL_DAY))
+        old = materialize(with_keys_of(seen.read(spark, dates), new, CELL_DAY))
         # The pairs go first: as long as a replay has to compute them, the state holds nothing of this batch.
         pairs.append(join(new, old.unionByName(new)).unionByName(join(old, new)), batch_name)
         seen.append(new, batch_name)
+        seen.merge_small_files(spark, dates)
 
     return start_batches(arrivals, pair_up, schedule)

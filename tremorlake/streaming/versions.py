@@ -1,10 +1,12 @@
 """Keep every event's current version, and the daily magnitude trend, up to date.
 
 Spark's state holds each id's current version and the days on which it has ever been. A batch appends the versions that
-it has touched and replaces no file, so what it writes follows its own size however large the days have grown.
+it has touched, so what it writes follows its own size however large the days have grown. Once a day has gathered many
+small files they are merged, which drops the versions and tallies that later ones have overtaken.
 """
 
 from dataclasses import dataclass
+from functools import partial
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DataType
 
 from tremorlake.functions.events import event_date
-from tremorlake.operators.history import current_versions, daily_magnitude, magnitude_changes
+from tremorlake.operators.history import current_versions, daily_magnitude, magnitude_changes, net_changes
 from tremorlake.operators.keyed import greatest_per_key
 from tremorlake.schemas import DATE, DOUBLE, LONG, TEXT, record
 from tremorlake.sources.folder import Dates, Folder, dates_in, on_dates
@@ -42,14 +44,18 @@ class VersionTable:
 
     def read(self, spark: SparkSession, dates: Dates | None = None, ids: DataFrame | None = None) -> DataFrame:
         """One row per event: of all, or of those that are now on ``dates`` and whose ``id`` is among ``ids``."""
+        self.updates.require_settled(spark)
         updates = self.updates.read(spark, dates).drop("day")
         if ids is not None:
             updates = updates.join(ids, "id", "left_semi")
         current = greatest_per_key(updates, ["id"], "deliveries").select(*_COLUMNS)
         return current if dates is None else current.where(on_dates("event_date", dates))
 
-    def upsert(self, touched: DataFrame, batch_name: str) -> None:
+    def upsert(self, touched: DataFrame, batch_name: str, dates: Dates | None = None) -> None:
+        """Store a batch's versions. ``dates`` are the days that they have been on, if the caller knows them."""
         self.updates.append(touched.withColumn("day", F.explode("days.event_date")), batch_name)
+        latest = partial(greatest_per_key, keys=["id", "day"], order="deliveries")
+        self.updates.merge_small_files(touched.sparkSession, dates or _days_of(touched), latest)
 
 
 @dataclass(frozen=True)
@@ -75,13 +81,14 @@ def stream_daily_magnitude(
     """Keep the trend current. Events are tallied by magnitude, because a revision can take a day's maximum back."""
 
     def update(touched: DataFrame, batch_name: str) -> None:
-        spark = touched.sparkSession
-        dates = dates_in(touched.select(F.inline("days")), "event_date")
+        spark, dates = touched.sparkSession, _days_of(touched)
         if not dates:
             return
+        versions.updates.recover(spark)
         # The tallies go first: as long as a replay has to compute them, the versions hold nothing of this batch.
         trend.tallies.append(magnitude_changes(versions.read(spark, dates, touched.select("id")), touched), batch_name)
-        versions.upsert(touched, batch_name)
+        versions.upsert(touched, batch_name, dates)
+        trend.tallies.merge_small_files(spark, dates, net_changes)
 
         trend.daily.recover(spark)
         kept = trend.daily.read(spark).where(~on_dates("quake_day", dates))
@@ -90,6 +97,10 @@ def stream_daily_magnitude(
     return start_batches(_touched_versions(events), update, schedule, "update")
 
 
+def _days_of(touched: DataFrame) -> Dates:
+    return dates_in(touched.select(F.inline("days")), "event_date")
+
+
 def _touched_versions(events: DataFrame) -> DataFrame:
     deliveries = events.withColumn("event_date", event_date()).select(*_COLUMNS)
     # Inside a struct, a null day is collected too.

@@ -46,12 +46,14 @@ def stream_to_gold(
 
         new_quakes, new_weather = joinable_quakes(events), joinable_weather(new_records)
         seen = Folder(f"{state}/quakes", new_quakes.schema, "quake_date")
-        stored = read_weather_on(spark, lake.weather, dates_in(new_quakes, "quake_date"))
+        dates = dates_in(new_quakes, "quake_date")
+        stored = read_weather_on(spark, lake.weather, dates)
         weather = materialize(with_keys_of(joinable_weather(stored), new_quakes, CELL_DAY))
         earlier = with_keys_of(seen.read(spark, dates_in(new_weather, "quake_date")), new_weather, CELL_DAY)
         pairs = [join_cell_day(*sides).select(*GOLD.names) for sides in ((new_quakes, weather), (earlier, new_weather))]
         # Gold goes first: as long as a replay has to compute the pairs, the state holds no line of this batch.
         append_gold(pairs[0].union(pairs[1]), lake.gold, batch_name)
         seen.append(new_quakes, batch_name)
+        seen.merge_small_files(spark, dates)
 
     return start_batches(parse_event_lines(lines.select("delivery_id", "line")), publish, schedule)
