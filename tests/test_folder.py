@@ -145,3 +145,20 @@ def test_a_flat_folder_can_be_rewritten_from_its_own_rows(spark, folder):
     flat.append(rows(spark, STORED))
     flat.rewrite(flat.read(spark).where("value > 0"))
     assert bag(flat.read(spark)) == STORED[1:]
+
+
+def test_only_the_small_files_of_crowded_dates_are_merged_and_a_stop_loses_no_row(spark, folder, monkeypatch):
+    monkeypatch.setattr("tremorlake.sources.folder.FILES_PER_MERGE", 2)
+    large = spark.range(50_000).select(F.xxhash64("id").alias("value"), F.lit(FIRST).alias("day"))
+    folder.append(large)
+    folder.append(rows(spark, [(0, None), (1, FIRST)]))
+    expected, before = bag(folder.read(spark)), data_files(folder.path)
+    with failing(Files, "move", Killed(), matching="/rows/"), pytest.raises(Killed):
+        folder.merge_small_files(spark, [None])
+
+    assert folder.merge_small_files(spark, [None, FIRST, SECOND, THIRD]) == 2
+    assert folder.merge_small_files(spark, [None, FIRST, SECOND, THIRD]) == 0
+    after = data_files(folder.path)
+    assert bag(folder.read(spark)) == expected and len(after) == 4
+    untouched = {name for name, content in before.items() if len(content) > 300_000 or str(SECOND) in name}
+    assert before.keys() & after.keys() == untouched and len(untouched) == 2

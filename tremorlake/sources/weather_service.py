@@ -63,6 +63,8 @@ class StoredAnswers:
 
     The open requests are written once, as a queue of chunks, and each chunk's answers are stored before the next is
     sent. A stop therefore loses at most ``requests_per_commit`` answers. With None, all are stored at once.
+
+    A call first merges the small files that earlier ones have left, so use its responses before making the next.
     """
 
     service: WeatherService
@@ -78,7 +80,7 @@ class StoredAnswers:
         def valid() -> DataFrame:
             return store.read(spark, totals["dates"]).where((F.col("asked_on") == self.today) | F.col("is_final"))
 
-        store.recover(spark)
+        store.merge_small_files(spark, totals["dates"])
         for answers in self._answer_in_chunks(without_keys_of(asked, valid().where(_succeeded()), REQUEST_KEY)):
             store.append(answers)
         return valid().select(*WEATHER_RESPONSE.names)

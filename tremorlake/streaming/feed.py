@@ -80,6 +80,7 @@ class FeedPoller:
         failed = 0
         for part, until, dates in parts:
             attempt = self._next_attempt(due.sparkSession, f"{batch_name}-{part}")
+            self.requests.merge_small_files(due.sparkSession, dates)
             answered = self.requests.read(due.sparkSession, dates).where(F.col("status_code") != FAILED)
             failed += self._deliver(due.where(F.col("part") == part).join(answered, _SLICE, "left_anti"), attempt)
             self._reached = until
