@@ -19,12 +19,16 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tremorlake.functions.binding import let
 from tremorlake.llm.documents import id_and_text
+from tremorlake.operators.keyed import BROADCAST_ROWS, join_spread, least_per_key
+from tremorlake.scratch import materialize, materialize_observed
 
 CONTEXT_BYTES = 8
 SIGNATURE_CHUNKS = 64
 # Unrelated signatures have about a fifth of their characters in common by chance, but hardly ever this many in a row.
 COMMON_RUN = 4
+MIN_LIKENESS = 0.5
 
 _BASE64 = np.frombuffer(f"{string.ascii_uppercase}{string.ascii_lowercase}{string.digits}+/".encode(), np.uint8)
 _MULTIPLIER = 0x9E3779B1
@@ -66,6 +70,52 @@ def likeness(one: Column | str, other: Column | str) -> Column:
     return compare(one, other)
 
 
+def match_fingerprints(
+    fingerprints: DataFrame, known: DataFrame, min_likeness: float = MIN_LIKENESS, broadcast_runs: int = BROADCAST_ROWS
+) -> DataFrame:
+    """Per row: ``doc_id``, and the ``known_id`` and ``likeness`` of its best match in a list of known documents.
+
+    Both sides are as ``fingerprint_documents`` gives them. The result is that of comparing each row with the whole
+    list, but only distinct fingerprints that share a run of chunks at one block size meet. The list's runs are
+    broadcast if there are at most ``broadcast_runs``. Neither a common run nor a crowd of copies is gathered in a task.
+
+    Ties go to the least id, and known rows without an id are left out. A row with a null fingerprint, or with no
+    positive likeness of at least ``min_likeness``, gets nulls. Repeated rows each get their result, other columns are
+    ignored, and no rows give no rows.
+    """
+    rows = materialize(fingerprints.select("doc_id", "fingerprint"))
+    distinct = materialize(rows.select("fingerprint").dropna().distinct()).withColumn("key", F.xxhash64("fingerprint"))
+    listed = known.select("doc_id", F.col("fingerprint").alias("known")).dropna()
+    runs = listed.groupBy("known").agg(F.min("doc_id").alias("known_id")).withColumn("run", F.explode(_runs("known")))
+    index, totals = materialize_observed(runs, {"runs": F.count("*")})
+
+    probes = distinct.select("key", F.explode(_runs("fingerprint")).alias("run"))
+    if totals["runs"] <= broadcast_runs:
+        hits = probes.join(F.broadcast(index), "run")
+    else:
+        hits = join_spread(probes, index, "run", "key")
+    pairs = hits.drop("run").distinct().join(distinct, "key")
+    scored = pairs.select("fingerprint", "known_id", likeness("fingerprint", "known").alias("likeness"))
+    score = F.col("likeness")
+    best = least_per_key(scored, ["fingerprint"], F.struct(-score, "known_id"))
+    matched = join_spread(rows, best.where((score > 0) & (score >= min_likeness)), "fingerprint", "doc_id", "left")
+    return matched.select("doc_id", "known_id", "likeness")
+
+
+def _runs(column: str) -> Column:
+    """Hashes of a fingerprint and of each run of chunks with its block size. Fingerprints that are alike share one."""
+
+    def hashed(signature: Column, block_size: Column) -> Column:
+        overlapping = F.regexp_extract_all(signature, F.lit(f"(?=(.{{{COMMON_RUN}}}))"), 1)
+        return F.transform(overlapping, lambda run: F.xxhash64(block_size, run))
+
+    def at_both_sizes(parts: Column) -> Column:
+        size = parts[0].cast("long")
+        return F.concat(hashed(parts[1], size), hashed(parts[2], 2 * size))
+
+    return F.array_distinct(F.array_append(let(F.split(column, ":"), at_both_sizes), F.xxhash64(column)))
+
+
 def fingerprint_of(text: bytes | pa.Buffer) -> str:
     contexts = rolling_hashes(np.frombuffer(text, np.uint8))
     ordered = np.sort(contexts)
