@@ -25,14 +25,14 @@ EXAMPLES = {
 }
 
 
-def base_spans(text):
+def base_spans(text, whole_matches=False):
     rules = [
         ("assign", ASSIGN, re.I | re.A, 2, 6),
         ("access", "AKIA[A-Z0-9]+", 0, 0, 20),
         ("hex", "[0-9a-f]+", 0, 0, 24),
     ]
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_matches else group))
         for kind, pattern, flags, group, least in rules
         for match in re.finditer(pattern, text or "", flags)
         if len(match[group]) >= least
@@ -104,10 +104,27 @@ def test_redaction_keeps_everything_else(spark):
     assert redact_secrets(rows.limit(0)).count() == 0
 
 
+def test_a_reported_assignment_begins_at_its_keyword(spark, tmp_path):
+    base = {
+        '\U0001f600 PassWord = "abcdef"': "assign:2:20",
+        "password = abcde token:abcdef": "assign:17:29",
+        f"token={HEX} api_key: {ACCESS}": "assign:0:30,hex:6:30,assign:31:60,access:40:60",
+        f"{HEX}apikey=uvwxyz": "hex:0:25,assign:24:37",
+        EXAMPLES["bearer"]: "",
+        None: "",
+    }
+    documents(spark, list(base)).write.parquet(str(tmp_path / "documents.parquet"))
+    found = by_id(queries.secret_spans(spark, str(tmp_path)))
+    for number, (text, spans) in enumerate(base.items()):
+        counts = [spans.count(rule.kind) for rule in BASE_RULES]
+        all_spans = "bearer:7:27" if text == EXAMPLES["bearer"] else spans
+        assert found[number][1:] == (*counts, hashlib.sha256(spans.encode()).hexdigest(), all_spans)
+
+
 def test_the_sample_corpus_equals_brute_force(spark, sample_dir):
     found = by_id(queries.secret_spans(spark, sample_dir))
     for document in read_rows(sample_dir, "documents"):
-        spans = base_spans(document["text"])
+        spans = base_spans(document["text"], whole_matches=True)
         digest = hashlib.sha256(",".join(":".join(map(str, span)) for span in spans).encode()).hexdigest()
         counts = [sum(span[0] == rule.kind for span in spans) for rule in BASE_RULES]
         assert found[document["doc_id"]][1:5] == (*counts, digest)

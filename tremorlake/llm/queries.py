@@ -5,6 +5,7 @@ Each applies one operator to a whole table, and reduces long outputs to digests
 
 import hashlib
 from collections.abc import Iterator
+from dataclasses import replace
 from itertools import batched, groupby
 
 import pyarrow as pa
@@ -20,7 +21,7 @@ from tremorlake.llm.licenses import scan_licenses
 from tremorlake.llm.near_duplicates import Similarity, find_near_duplicates
 from tremorlake.llm.packing import cut_pieces, pack_pieces
 from tremorlake.llm.quality import MEASURES, judge_quality
-from tremorlake.llm.secrets import BASE_RULES, find_secrets
+from tremorlake.llm.secrets import BASE_RULES, RULES, find_secrets
 from tremorlake.llm.sharding import assign_shards, text_size
 from tremorlake.llm.warc import read_warc, resolve_revisits, write_warc
 from tremorlake.llm.whitening import fit_whitening, quantise, scaled_deviation, whiten
@@ -77,7 +78,10 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: counts and a digest of the spans of the three base rules, and all spans as ``kind:start:end``."""
+    """Per document: counts and a digest of the spans of the three base rules, and all spans as ``kind:start:end``.
+
+    The span of a base rule is its whole match, so that of an assignment begins at its keyword.
+    """
 
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
@@ -86,7 +90,8 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
 
     base = [rule.kind for rule in BASE_RULES]
-    return find_secrets(read_table(spark, data_dir, "documents")).select(
+    rules = [replace(rule, includes_lead=True) if rule in BASE_RULES else rule for rule in RULES]
+    return find_secrets(read_table(spark, data_dir, "documents"), rules).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in base),
         F.sha2(listed(of_kinds(*base)), 256).alias("base_sha256"),

@@ -24,12 +24,14 @@ class SecretRule:
     """A ``secret`` that follows a ``lead``, both regular expressions without capturing groups.
 
     Matches are leftmost and don't overlap. One whose secret is shorter than ``min_length`` is dropped afterwards.
+    A span is the secret alone, which is what redaction needs, or the whole match if it ``includes_lead``.
     """
 
     kind: str
     secret: str
     lead: str = ""
     min_length: int = 1
+    includes_lead: bool = False
 
     @property
     def pattern(self) -> str:
@@ -127,9 +129,13 @@ def _rule_spans(text: Column, number: int, rule: SecretRule) -> Column:
     matches, secrets = (F.regexp_extract_all(text, F.lit(rule.pattern), group) for group in (0, 1))
     steps = F.zip_with(F.split(text, rule.pattern), matches, lambda gap, match: F.length(gap) + F.length(match))
 
-    def span(end: Column, secret: Column) -> Column:
-        start = end - F.length(secret)
+    def span_length(match: Column, secret: Column) -> Column:
+        return F.when(F.length(secret) >= rule.min_length, F.length(match if rule.includes_lead else secret))
+
+    def span(end: Column, length: Column) -> Column:
+        start = end - length
         return F.struct(start.cast("long").alias("start"), F.lit(number).alias("rule"), end.cast("long").alias("end"))
 
     # There is one gap more than there are matches; its span is null, and goes with the short ones.
-    return F.filter(F.zip_with(running(steps, add), secrets, span), lambda s: s["end"] - s["start"] >= rule.min_length)
+    spans = F.zip_with(running(steps, add), F.zip_with(matches, secrets, span_length), span)
+    return F.filter(spans, lambda s: s["start"].isNotNull())
