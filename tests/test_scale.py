@@ -2,9 +2,11 @@
 
 import re
 from itertools import accumulate
+from pathlib import Path
 from random import Random
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -237,3 +239,22 @@ def test_declustering_a_dense_swarm_equals_all_pairs(spark, tmp_path, events_per
     expected = run_sql(DECLUSTERED_EVENTS, folder)
     assert 50 < sum(expected["is_mainshock"].to_pylist()) < 450
     assert_same_rows(declustering.decluster(Snapshot(spark, folder).events(), events_per_box), expected)
+
+
+def test_declustering_a_crowded_region_stores_few_rows_per_event(spark, tmp_path):
+    random, start, count = Random(6), ms("2024-01-01"), 8_000
+
+    def shock(number: int) -> dict:
+        position, magnitude = (random.gauss(20, 0.2), random.gauss(40, 0.2)), round(min(random.expovariate(1), 7), 1)
+        return feature(f"e{number}", start + random.randrange(45 * 86_400_000), position, magnitude)
+
+    shocks = [shock(number) for number in range(count - 500)]
+    strongest = max(shocks, key=lambda event: event["properties"]["mag"])
+    shocks += [{**strongest, "id": f"copy{number}"} for number in range(500)]
+    folder = write_snapshot(tmp_path, {**odd_tables(), "raw_quakes": deliveries(shocks)})
+    shared = Path(scratch.shared_folder(spark))
+    earlier = set(shared.glob("*"))
+    declustered = declustering.decluster(Snapshot(spark, folder).events())
+    assert_same_rows(declustered, run_sql(DECLUSTERED_EVENTS, folder))
+    files = [file for stored in set(shared.glob("*")) - earlier for file in stored.glob("*.parquet")]
+    assert count < sum(pq.read_metadata(file).num_rows for file in files) < 12 * count

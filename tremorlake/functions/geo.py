@@ -50,6 +50,11 @@ def chord_to_arc(chord_m: Column) -> Column:
     return 2 * EARTH_RADIUS_M * F.asin(F.least(chord_m / (2 * EARTH_RADIUS_M), F.lit(1.0)))
 
 
+def arc_to_chord(arc_m: Column) -> Column:
+    """The straight-line distance between two points that are ``arc_m`` apart, at most half way round the globe."""
+    return 2 * EARTH_RADIUS_M * F.sin(arc_m / (2 * EARTH_RADIUS_M))
+
+
 def solar_hour(time: Column | str, longitude: Column | str = "longitude") -> Column:
     """The local time of day by the sun, from 0 up to 24."""
     east = F.col(longitude) if isinstance(longitude, str) else longitude

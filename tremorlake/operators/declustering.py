@@ -1,16 +1,15 @@
 """Mainshocks and the events that follow them, by the windows of Gardner and Knopoff (1974)."""
 
-from datetime import timedelta
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tremorlake.functions.events import PLAUSIBLE_MAGNITUDES, event_time, has_plausible_magnitude, on_the_map
+from tremorlake.functions.events import event_time, has_plausible_magnitude, on_the_map
 from tremorlake.functions.times import DAY, microseconds
 from tremorlake.operators.components import describe_components
+from tremorlake.operators.covering import with_foremost_cover
 from tremorlake.operators.history import last_deliveries
-from tremorlake.operators.keyed import union_all
-from tremorlake.operators.proximity import SPACE_AND_TIME, Reach, in_space_time, search_nearby
+from tremorlake.operators.keyed import join_null_safe
+from tremorlake.operators.proximity import in_space_time
 from tremorlake.scratch import materialize
 
 # The windows' logarithms as (slope, intercept) over the magnitude: kilometres, and days below and from the break on.
@@ -27,27 +26,37 @@ def decluster(events: DataFrame, events_per_box: int = EVENTS_PER_BOX) -> DataFr
     the earliest, then the least id. A swarm is searched box by box, and its events are never all paired.
     """
     latest = last_deliveries(events, "latitude", "longitude", "time_ms", "magnitude")
-    precedence = F.struct((-F.col("magnitude")).alias("weakness"), "time_ms", "id")
-    usable = latest.where(on_the_map() & has_plausible_magnitude()).withColumn("precedence", precedence)
-    points = materialize(in_space_time(usable, event_time(), "id", "magnitude", "precedence"))
-
-    strongest = PLAUSIBLE_MAGNITUDES[1]
-    reach = Reach(1_001 * _window(_KILOMETRES, strongest), _window(_DAYS_FROM, strongest) * DAY + DAY, timedelta(0))
-    axes = {**SPACE_AND_TIME, "magnitude": ("magnitude",)}
-    nearby = search_nearby(points.drop("precedence"), points, reach, _screen, events_per_box, axes, ["precedence"])
-
-    magnitude, elapsed = F.col("point.magnitude"), F.col("probe.t") - F.col("point.t")
-    in_windows = (F.col("metres") <= _metres(magnitude)) & (elapsed > 0) & (elapsed <= _duration(magnitude))
-    covering = nearby.pairs.where((magnitude > F.col("probe.magnitude")) & in_windows)
-    candidates = [covering.select("probe.id", "point.precedence"), nearby.boxes.select("probe.id", "low.precedence")]
-    parents = materialize(union_all(candidates).groupBy("id").agg(F.min("precedence")["id"].alias("parent_id")))
-
-    nodes = points.select("id", "magnitude").join(parents, "id", "left").withColumn("node", F.col("id"))
-    links = parents.select(F.col("id").alias("source"), F.col("parent_id").alias("target"))
+    usable = latest.where(on_the_map() & has_plausible_magnitude())
+    points = materialize(in_space_time(usable, event_time(), "id", "magnitude"))
+
+    # If the strongest event whose windows hold a point is no stronger than the point, none is.
+    covered = with_foremost_cover(points, _windows(points), events_per_box)
+    parent = F.when(-F.col("precedence.weakness") > F.col("magnitude"), F.col("precedence.id"))
+    return _with_mainshocks(materialize(covered.select("id", "magnitude", parent.alias("parent_id"))))
+
+
+def _windows(points: DataFrame) -> DataFrame:
+    """The events' windows. Of events alike in place, time and magnitude, only the least id can be a parent."""
+    magnitude = F.col("magnitude")
+    distinct = materialize(points.groupBy(*"txyz", "magnitude").agg(F.min("id").alias("id")))
+    return distinct.select(
+        *"xyzt",
+        _metres(magnitude).alias("metres"),
+        (F.col("t") + F.floor(_duration(magnitude))).alias("until"),
+        F.struct((-magnitude).alias("weakness"), "t", "id").alias("precedence"),
+    )
+
+
+def _with_mainshocks(events: DataFrame) -> DataFrame:
+    """Follows the parents. Only events that are parents enter the graph; the others share their parent's mainshock."""
     is_mainshock = F.col("parent_id").isNull()
-    roots = describe_components(nodes, links, F.max(F.when(is_mainshock, F.col("id"))).alias("mainshock_id"))
-    described = nodes.join(roots, "node")
-    return described.select("id", "magnitude", is_mainshock.alias("is_mainshock"), "parent_id", "mainshock_id")
+    parents = events.select(F.col("parent_id").alias("node")).distinct()
+    nodes = materialize(events.select(F.col("id").alias("node"), "parent_id").join(parents, "node", "left_semi"))
+    links = nodes.where(~is_mainshock).select(F.col("node").alias("source"), F.col("parent_id").alias("target"))
+    roots = describe_components(nodes, links, F.max(F.when(is_mainshock, F.col("node"))).alias("root"))
+    described = join_null_safe(events, materialize(roots.withColumnRenamed("node", "parent_id")), ["parent_id"], "left")
+    mainshock = F.coalesce("root", "id").alias("mainshock_id")
+    return described.select("id", "magnitude", is_mainshock.alias("is_mainshock"), "parent_id", mainshock)
 
 
 def _window(line: tuple[float, float], magnitude: Column | float) -> Column | float:
@@ -61,24 +70,3 @@ def _metres(magnitude: Column) -> Column:
 def _duration(magnitude: Column) -> Column:
     days = F.when(magnitude < _BREAK, _window(_DAYS_BELOW, magnitude)).otherwise(_window(_DAYS_FROM, magnitude))
     return days * microseconds(DAY)
-
-
-def _screen(boxes: DataFrame) -> DataFrame:
-    """Keeps the boxes that may cover the probe and may outrank every box that surely does."""
-    weakest, strongest, time = F.col("low.magnitude"), F.col("high.magnitude"), F.col("probe.t")
-    # The time window drops a little at the break, so a box across it has its extremes there.
-    across = (weakest < _BREAK) & (strongest >= _BREAK)
-    below, above = (F.when(across, _window(line, _BREAK) * microseconds(DAY)) for line in (_DAYS_BELOW, _DAYS_FROM))
-    longest, shortest = F.greatest(_duration(strongest), below), F.least(_duration(weakest), above)
-
-    def all_in_time(duration: Column) -> Column:
-        return (F.col("high.t") < time) & (time - F.col("low.t") <= duration)
-
-    any_in_time = (F.col("low.t") < time) & (time - F.col("high.t") <= longest)
-    possible = (strongest > F.col("probe.magnitude")) & (F.col("near") <= _metres(strongest)) & any_in_time
-    sure = (weakest > F.col("probe.magnitude")) & (F.col("far") <= _metres(weakest)) & all_in_time(shortest)
-    too_wide = F.col("far") > _metres(strongest)
-    doubt = F.when(too_wide, "space").when(~all_in_time(longest), "time").otherwise("magnitude")
-    to_beat = F.min(F.when(sure, F.col("low.precedence"))).over(Window.partitionBy("probe.id"))
-    screened = boxes.where(possible).withColumns({"doubt": F.when(~sure, doubt), "to_beat": to_beat})
-    return screened.where(F.col("to_beat").isNull() | (F.col("low.precedence") <= F.col("to_beat")))

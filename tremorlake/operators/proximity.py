@@ -69,13 +69,12 @@ def search_nearby(
     screen: Callable[[DataFrame], DataFrame],
     leaf_size: int,
     axes: Axes = SPACE_AND_TIME,
-    summarised: Sequence[str] = (),
 ) -> Nearby:
     """Every point within reach of each probe, once, as a pair or as part of a box. Both come from ``in_space_time``.
 
     ``screen`` gets one row per ``probe`` and box: its ``size``, the ``low`` and ``high`` ends of each column of
-    ``axes`` and ``summarised``, and the least and greatest distance, ``near`` and ``far``. It drops the boxes that
-    can't matter, and sets ``doubt`` to the axis to split, or to null to take a box whole.
+    ``axes``, and the least and greatest distance, ``near`` and ``far``. It drops the boxes that can't matter, and
+    sets ``doubt`` to the axis to split, or to null to take a box whole.
     """
     members = points.select(F.struct("*").alias("point"), _tile_of_point(reach).alias("box"))
     members = members.withColumn("parent", F.col("box"))
@@ -84,7 +83,7 @@ def search_nearby(
     split = in_doubt & (F.col("size") > leaf_size) & _on_doubtful_axis(axes, _has_extent)
     pairs, whole = [], []
     while True:
-        screened = screen(_boxes_in_reach(visits, members, reach, [*chain(*axes.values()), *summarised]))
+        screened = screen(_boxes_in_reach(visits, members, reach, [*chain(*axes.values())]))
         screened = materialize(screened.select("probe", "box", "size", "low", "high", "doubt", split.alias("split")))
         whole.append(screened.where(~in_doubt).select("probe", "size", "low", "high"))
         pairs.append(_open(screened.where(in_doubt & ~F.col("split")), members))
